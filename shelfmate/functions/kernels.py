@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,104 +14,148 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CELLS_PER_BATCH = 200_000
 
-# One row of a product: its id, the ids or positions of its columns, and its values.
+# Column positions and their values; for one row of a product, with the row's id in front.
+Cells = tuple[np.ndarray, np.ndarray]
 ProductRow = tuple[int, np.ndarray, np.ndarray]
 
 
-def sparse_rows(tile: pa.Table) -> tuple[np.ndarray, Iterator[ProductRow]]:
-    """Multiply the ``(is_left, outer, inner, value)`` entries of a tile, one row at a time.
+class SparseTile:
+    """One tile of a sparse product, multiplied a row at a time (Gustavson, 1978).
 
-    Returns the ascending ids of the tile's columns, and rows that give positions among them.
+    Each record of the input is a left column, ``rows`` and ``left``, beside the matching right
+    row, ``columns`` and ``right``. Product rows come in ascending order, and name their columns by
+    position in ``column_ids``. Cells whose sum is NaN are left out.
     """
-    is_left, outer, inner, value = (
-        tile[name].to_numpy() for name in ("is_left", "outer", "inner", "value")
-    )
-    right = np.flatnonzero(~is_left)
-    right = right[np.argsort(inner[right], kind="stable")]
-    links, starts, lengths = np.unique(inner[right], return_index=True, return_counts=True)
-    column_ids, positions = np.unique(outer[right], return_inverse=True)
-    columns_of, values_of = np.split(positions, starts[1:]), np.split(value[right], starts[1:])
-
-    left = np.flatnonzero(is_left)
-    left = left[np.isin(inner[left], links)]
-    left = left[np.lexsort((inner[left], outer[left]))]
-    row_ids, row_starts = np.unique(outer[left], return_index=True)
-    link_of, factors = np.searchsorted(links, inner[left]), value[left]
-
-    def rows() -> Iterator[ProductRow]:
-        slot = np.zeros(len(column_ids), np.intp)
-        for row_id, start, end in zip(row_ids, row_starts, [*row_starts[1:], len(left)]):
-            used = link_of[start:end].tolist()
-            columns = np.concatenate([columns_of[link] for link in used])
-            terms = np.concatenate([values_of[link] for link in used])
-            terms *= np.repeat(factors[start:end], lengths[link_of[start:end]])
-            yield row_id, *_add_by_column(columns, terms, slot)
-
-    return column_ids, rows()
-
-
-def _add_by_column(
-    columns: np.ndarray, terms: np.ndarray, slot: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Add the terms of each column, in time proportional to their number. NaN sums are dropped."""
-    if 4 * len(terms) >= len(slot):
-        reached = np.zeros(len(slot), bool)
-        reached[columns] = True
-        distinct = np.flatnonzero(reached)
-        sums = np.bincount(columns, terms)[distinct]
-    else:
+
+    def __init__(self, records: pa.Table):
+        records = records.sort_by("inner")
+        rows, left, right = (
+            pc.list_flatten(records[name]).to_numpy() for name in ("rows", "left", "right")
+        )
+        columns = pc.list_flatten(records["columns"])
+        column_ids = columns.unique().sort()
+        positions = pc.index_in(columns, column_ids).to_numpy().astype(np.intp)
+        self.column_ids = column_ids.to_numpy()
+        self._lengths = pc.list_value_length(records["columns"]).to_numpy()
+        self._columns_of = np.split(positions, self._lengths.cumsum())
+        self._values_of = np.split(right, self._lengths.cumsum())
+        self._slot = np.zeros(len(column_ids), np.intp)
+
+        by_row = np.argsort(rows, kind="stable")
+        self._records = pc.list_parent_indices(records["rows"]).to_numpy()[by_row]
+        self._factors = left[by_row]
+        self._row_ids, starts = np.unique(rows[by_row], return_index=True)
+        self._bounds = [*starts.tolist(), len(rows)]
+
+    def all_cells(self) -> Iterator[ProductRow]:
+        for row_id, records, factors in self._left_rows():
+            yield row_id, *_defined(*self._combine(records, factors))
+
+    def best_of_each_row(self, k: int, decimals: int | None) -> Iterator[ProductRow]:
+        """Keep the ``k`` largest values of each row, largest first, ties to the smaller column."""
+        longest = self._lengths.argmax()
+        hub = _Hub(self._columns_of[longest], self._values_of[longest], len(self._slot))
+        for row_id, records, factors in self._left_rows():
+            others = records != longest
+            n_other_terms = self._lengths[records[others]].sum()
+            if decimals is None and 4 * n_other_terms < self._lengths[longest] and not others.all():
+                reached = self._combine(records[others], factors[others])
+                columns, values = _defined(*hub.add_to(*reached, factors[~others].sum(), k))
+            else:
+                columns, values = _defined(*self._combine(records, factors))
+            merit = _rounded(values, decimals)
+            if len(merit) > k:
+                close = (merit >= np.partition(merit, -k)[-k]).nonzero()
+                columns, values, merit = columns[close], values[close], merit[close]
+            best = np.lexsort((columns, -merit))[:k]
+            yield row_id, columns[best], values[best]
+
+    def contenders_of_each_column(self, k: int, decimals: int | None) -> Iterator[ProductRow]:
+        """Keep the values that are among the ``k`` largest of their column when they come up."""
+        leaders = np.full((len(self._slot), k), -np.inf)
+        to_beat = np.full(len(self._slot), -np.inf)
+        for row_id, columns, values in self.all_cells():
+            merit, bar = _rounded(values, decimals), to_beat[columns]
+            entering = ((merit > bar) | (bar == -np.inf)).nonzero()[0]
+            if len(entering):
+                columns = columns[entering]
+                leaders[columns, leaders[columns].argmin(axis=1)] = merit[entering]
+                to_beat[columns] = leaders[columns].min(axis=1)
+                yield row_id, columns, values[entering]
+
+    def _left_rows(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        for row_id, (start, end) in zip(self._row_ids, pairwise(self._bounds)):
+            yield row_id, self._records[start:end], self._factors[start:end]
+
+    def _combine(self, records: np.ndarray, factors: np.ndarray) -> Cells:
+        """Add up scaled right rows, in time proportional to the number of their entries."""
+        used = records.tolist()
+        if not used:
+            return np.empty(0, np.intp), np.empty(0)
+        columns = np.concatenate([self._columns_of[record] for record in used])
+        terms = np.concatenate([self._values_of[record] for record in used])
+        terms *= factors.repeat(self._lengths[records])
+        if 16 * len(terms) >= len(self._slot):
+            reached = np.zeros(len(self._slot), bool)
+            reached[columns] = True
+            distinct = reached.nonzero()[0]
+            return distinct, np.bincount(columns, terms)[distinct]
         numbers = np.arange(len(terms))
-        slot[columns] = numbers
-        delegates = slot[columns]
-        chosen = np.flatnonzero(delegates == numbers)
-        distinct, sums = columns[chosen], np.bincount(delegates, terms)[chosen]
-    defined = sums == sums
-    return (distinct, sums) if defined.all() else (distinct[defined], sums[defined])
+        self._slot[columns] = numbers
+        delegates = self._slot[columns]
+        chosen = (delegates == numbers).nonzero()
+        return columns[chosen], np.bincount(delegates, terms)[chosen]
 
 
-def _rounded(values: np.ndarray, decimals: int | None) -> np.ndarray:
-    return values if decimals is None else values.round(decimals)
+class _Hub:
+    """A right row so long that it is looked into rather than expanded.
 
+    An item that everybody rated co-occurs with the whole catalogue. A column that a user reaches
+    through it alone can only make their list if it is among the hub's best few.
+    """
 
-def best_of_each_row(
-    rows: Iterable[ProductRow], k: int, decimals: int | None
-) -> Iterator[ProductRow]:
-    """Keep the ``k`` largest values of each row, ties to the smaller column."""
-    for row_id, columns, values in rows:
-        if len(values) > k:
-            merit = _rounded(values, decimals)
-            best = np.flatnonzero(merit >= np.partition(merit, -k)[-k])
-            if len(best) > k:
-                best = best[np.lexsort((columns[best], -merit[best]))[:k]]
-            columns, values = columns[best], values[best]
-        yield row_id, columns, values
-
-
-def contenders_of_each_column(
-    rows: Iterable[ProductRow], k: int, decimals: int | None, n_columns: int
-) -> Iterator[ProductRow]:
-    """Keep the values that are among the ``k`` largest of their column when their row comes up."""
-    leaders = np.full((n_columns, k), -np.inf)
-    to_beat = np.full(n_columns, -np.inf)
-    for row_id, columns, values in rows:
-        merit, bar = _rounded(values, decimals), to_beat[columns]
-        entering = np.flatnonzero((merit > bar) | (bar == -np.inf))
-        columns = columns[entering]
-        leaders[columns, leaders[columns].argmin(axis=1)] = merit[entering]
-        to_beat[columns] = leaders[columns].min(axis=1)
-        yield row_id, columns, values[entering]
+    def __init__(self, columns: np.ndarray, values: np.ndarray, n_columns: int):
+        self._values = np.bincount(columns, values, n_columns)
+        self._free = np.ones(n_columns, bool)
+        columns = np.unique(columns)
+        columns, values = _defined(columns, self._values[columns])
+        self._best_first = {
+            sign: columns[np.argsort(-sign * values, kind="stable")] for sign in (-1, 0, 1)
+        }
+
+    def add_to(self, columns: np.ndarray, sums: np.ndarray, factor: float, k: int) -> Cells:
+        front = self._best_first.get(np.sign(factor), columns)[: k + len(columns)]
+        self._free[columns] = False
+        fresh = front[self._free[front]][:k]
+        self._free[columns] = True
+        columns = np.concatenate([columns, fresh])
+        totals = np.zeros(len(columns))
+        totals[: len(sums)] = sums
+        return columns, totals + factor * self._values[columns]
+
+
+def _defined(columns: np.ndarray, values: np.ndarray) -> Cells:
+    defined = values == values
+    return (columns, values) if defined.all() else (columns[defined], values[defined])
+
+
+def _rounded(values: np.ndarray, decimals: int | None) -> np.ndarray:
+    return values if decimals is None else values.round(decimals)
 
 
 def to_batches(rows: Iterable[ProductRow], column_ids: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Stream rows out as ``(row, column, value)`` batches of bounded size."""
+    """Stream rows out as batches of bounded size. ``rank`` is a cell's place in its row."""
 
     def batch(pending: list[ProductRow]) -> pa.RecordBatch:
         row_ids, columns, values = zip(*pending)
+        lengths = np.array([len(part) for part in values])
+        places = np.arange(lengths.sum()) - np.repeat(lengths.cumsum() - lengths, lengths)
         return pa.record_batch(
             {
-                "row": np.repeat(row_ids, [len(part) for part in values]),
+                "row": np.repeat(row_ids, lengths),
                 "column": column_ids[np.concatenate(columns)],
                 "value": np.concatenate(values),
+                "rank": places.astype(np.int32) + 1,
             }
         )
 

@@ -19,6 +19,11 @@ def _matches(text: Column, grammar: str) -> Column:
     return text.rlike(rf"\A{grammar}\z")
 
 
+def once(value: Column) -> Column:
+    """Select a costly value so that a later filter reads it, instead of computing it again."""
+    return F.explode(F.array(value))
+
+
 def is_finite(number: Column) -> Column:
     """Tell ordinary numbers from NaN and the infinities. Spark orders NaN above infinity."""
     return F.abs(number) < float("inf")

@@ -101,7 +101,7 @@ def _fit_together(ratings: DataFrame, models: Sequence[Settings], n_sweeps: int)
         raise ValueError("n_sweeps and regularisation must be positive")
     ratings, means = materialize_with(
         ratings.select("model", "user_id", "item_id", "rating"),
-        {str(n): F.avg(F.when(F.col("model") == n, F.col("rating"))) for n in range(len(models))},
+        {str(n): f"avg(if(model = {n}, rating, NULL))" for n in range(len(models))},
     )
     means = [means[str(n)] or 0.0 for n in range(len(models))]
     centred = ratings.withColumn("rating", F.col("rating") - F.lit(means)[F.col("model")])

@@ -25,14 +25,14 @@ def user_taste_segments(
     own. A segment is empty only if there are too few distinct vectors to fill it.
     """
     ratings = project(materialize(ratings), *PAIR)
-    sizes = {f"size_{n}": F.count_if(F.col("nearest") == n) for n in range(n_segments)}
+    sizes = {f"size_{n}": f"count_if(nearest = {n})" for n in range(n_segments)}
     users, seen = materialize_with(_seeded(ratings, n_segments), sizes)
     for _ in range(max_steps):
         counts = [seen[name] for name in sizes]
         placed = project(users, "user_id", "n_items", "fingerprint", segment="nearest")
         users, seen = materialize_with(
             _measured(ratings, placed, counts),
-            {**sizes, "unsettled": F.expr("count_if(nearest != segment)"), "spread": F.max("squared")},
+            {**sizes, "unsettled": "count_if(nearest != segment)", "spread": "max(squared)"},
         )
         empty = [n for n, count in enumerate(counts) if count == 0]
         if empty and seen["spread"]:
@@ -57,25 +57,25 @@ def _measured(ratings: DataFrame, users: DataFrame, counts: list[int]) -> DataFr
     """Add each user's ``squared`` distance to their segment's mean, and the ``nearest`` segment."""
     live = [n for n, count in enumerate(counts) if count] or [0]
     means = [f"sum(if(segment = {n}, weight, 0)) / {counts[n] or 1} AS centre_{n}" for n in live]
-    members = project(users, "user_id", "segment", weight=1 / F.sqrt("n_items"))
+    members = project(users, "user_id", "segment", weight="1 / sqrt(n_items)")
     centres, lengths = materialize_with(
         lookup(ratings, members, "user_id").groupBy("item_id").agg(*map(F.expr, means)),
-        {str(n): F.expr(f"sum(centre_{n} * centre_{n})") for n in live},
+        {str(n): f"sum(centre_{n} * centre_{n})" for n in live},
     )
 
-    def squared_distance(n: int) -> Column:
+    def squared_distance(n: int) -> str:
         if n not in live:
-            return F.lit(float("inf"))
-        dot = F.sum(f"centre_{n}") / F.sqrt(F.count("*"))
-        scale = 10.0**DISTANCE_DECIMALS
-        return F.abs(F.rint((1 - 2 * dot + (lengths[str(n)] or 0)) * scale) / scale)
+            return "double('inf')"
+        exact = f"1 - 2 * sum(centre_{n}) / sqrt(count(*)) + {lengths[str(n)] or 0}D"
+        return f"abs(rint(({exact}) * 1e{DISTANCE_DECIMALS}) / 1e{DISTANCE_DECIMALS})"
 
-    distances = lookup(ratings, centres, "item_id").groupBy("user_id")
-    distances = distances.agg(F.array(*map(squared_distance, range(len(counts)))).alias("to"))
+    gaps = f"array({', '.join(map(squared_distance, range(len(counts))))}) AS gaps"
+    distances = lookup(ratings, centres, "item_id").groupBy("user_id").agg(F.expr(gaps))
+    closest = "int(array_position(gaps, array_min(gaps))) - 1"
     return users.join(distances, "user_id").selectExpr(
         *users.columns,
-        "to[segment] AS squared",
-        "if(to[segment] = array_min(to), segment, int(array_position(to, array_min(to))) - 1) AS nearest",
+        "gaps[segment] AS squared",
+        f"if(gaps[segment] = array_min(gaps), segment, {closest}) AS nearest",
     )
 
 

@@ -8,14 +8,13 @@ one node of a smaller graph and the moves begin again.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.functions.keys import hash_fraction
 from shelfmate.operators.graph import item_degrees, item_links
 from shelfmate.operators.joins import lookup
 from shelfmate.operators.pairs import ITEM_PAIR, describe_both
-from shelfmate.sources.scratch import materialize, materialize_with, project
+from shelfmate.sources.scratch import materialize, materialize_with, project, summarize
 
 # Only some nodes may move in a sweep, or two neighbours could swap places for ever.
-MOVING_SHARE = 0.7
+MOVING_PERCENT = 70
 MAX_SWEEPS_PER_LEVEL = 30
 MAX_LEVELS = 20
 
@@ -26,7 +25,7 @@ def item_communities(ratings: DataFrame, tolerance: float = 0.02) -> DataFrame:
     The search ends when all moves together promise less than ``tolerance`` of the modularity.
     """
     ratings = materialize(ratings)
-    links, graph = materialize_with(item_links(ratings), {"weight": F.sum("weight")})
+    links, graph = materialize_with(item_links(ratings), {"weight": "sum(weight)"})
     nodes = materialize(item_degrees(ratings, links))
     labels = nodes.selectExpr("item_id", "item_id AS node")
     for _ in range(MAX_LEVELS if graph["weight"] else 0):
@@ -36,9 +35,7 @@ def item_communities(ratings: DataFrame, tolerance: float = 0.02) -> DataFrame:
         relabelled = lookup(labels, project(grouped, "community", node="item_id"), "node")
         labels = materialize(relabelled.selectExpr("item_id", "community AS node"))
         nodes, links = _coarsen(grouped, links)
-    communities = labels.groupBy("node").agg(
-        F.min("item_id").alias("community_id"), F.count("*").alias("n_items")
-    )
+    communities = summarize(labels, "node", community_id="min(item_id)", n_items="count(*)")
     return lookup(labels, communities, "node").drop("node")
 
 
@@ -48,46 +45,41 @@ def _move_nodes(
     """Group the nodes as ``(item_id, degree, community)``; None if they are best left alone."""
     links = materialize(lookup(links, nodes, "item_id"))
     grouped = project(nodes, "item_id", "degree", community="item_id")
-    degree = F.col("degree")
-    inner_weight = degree - F.col("linked")
     metrics = {
-        "modularity": F.sum(inner_weight + F.col("own_gain") - degree * degree / total_weight),
-        "promised": 2 * F.sum(F.col("best_gain") - F.col("own_gain")),
+        "modularity": f"sum(degree - linked + own_gain - degree * degree / {total_weight}D)",
+        "promised": "2 * sum(best_gain - own_gain)",
     }
     for sweep in range(MAX_SWEEPS_PER_LEVEL):
         choices, seen = materialize_with(_best_moves(grouped, links, total_weight), metrics)
         if seen["promised"] <= tolerance * max(seen["modularity"], 0):
             return grouped if sweep else None
-        moves = (F.col("best_gain") > F.col("own_gain")) & (
-            hash_fraction("item_id", F.lit(sweep)) < MOVING_SHARE
-        )
-        community = F.when(moves, F.col("best")).otherwise(F.col("own"))
-        grouped = project(choices, "item_id", "degree", community=community)
+        moves = f"best_gain > own_gain AND pmod(xxhash64(item_id, {sweep}), 100) < {MOVING_PERCENT}"
+        grouped = project(choices, "item_id", "degree", community=f"if({moves}, best, own)")
     return grouped
 
 
 def _best_moves(grouped: DataFrame, links: DataFrame, total_weight: float) -> DataFrame:
     """Find each node's ``own`` and ``best`` community, and what it gains by being in either."""
-    volumes = materialize(grouped.groupBy("community").agg(F.sum("degree").alias("volume")))
-    neighbours = lookup(links, project(grouped, "community", other_item_id="item_id"), "other_item_id")
+    volumes = summarize(grouped, "community", volume="sum(degree)")
+    theirs = project(grouped, "community", other_item_id="item_id")
     ties = (
-        neighbours.select("item_id", "degree", "community", "weight", F.lit(False).alias("is_own"))
-        .union(grouped.select("item_id", "degree", "community", F.lit(0.0), F.lit(True)))
+        lookup(links, theirs, "other_item_id")
+        .selectExpr("item_id", "degree", "community", "weight", "false AS is_own")
+        .union(grouped.selectExpr("item_id", "degree", "community", "0D", "true"))
     )
-    others_volume = F.expr("volume - if(is_own, degree, 0)")
-    return (
+    gain = f"weight - degree * (volume - if(is_own, degree, 0)) / {total_weight}D"
+    return summarize(
         lookup(ties, volumes, "community")
         .groupBy("item_id", "degree", "community", "volume")
-        .agg(F.sum("weight").alias("weight"), F.bool_or("is_own").alias("is_own"))
-        .withColumn("gain", F.col("weight") - F.col("degree") * others_volume / total_weight)
-        .groupBy("item_id", "degree")
-        .agg(
-            F.sum("weight").alias("linked"),
-            F.max_by("community", "is_own").alias("own"),
-            F.max_by("gain", "is_own").alias("own_gain"),
-            F.min(F.struct(-F.col("gain"), "community"))["community"].alias("best"),
-            F.max("gain").alias("best_gain"),
-        )
+        .agg(F.expr("sum(weight) AS weight"), F.expr("bool_or(is_own) AS is_own"))
+        .withColumn("gain", F.expr(gain)),
+        "item_id",
+        "degree",
+        linked="sum(weight)",
+        own="max_by(community, is_own)",
+        own_gain="max_by(gain, is_own)",
+        best="min(struct(-gain, community)).community",
+        best_gain="max(gain)",
     )
 
 

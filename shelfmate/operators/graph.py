@@ -11,7 +11,7 @@ from shelfmate.operators.ratings import PAIR
 from shelfmate.operators.scoring import LIST_LENGTH, ratings_of
 from shelfmate.operators.solver import solve_symmetric
 from shelfmate.operators.windows import top_k
-from shelfmate.sources.scratch import materialize, materialize_with, project
+from shelfmate.sources.scratch import materialize, materialize_with, project, summarize
 
 
 def item_links(ratings: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def item_components(ratings: DataFrame) -> DataFrame:
     Linking each item to its raters' smallest items connects as much as linking all pairs would.
     """
     ratings = materialize(ratings)
-    anchors = materialize(ratings.groupBy("user_id").agg(F.min("item_id").alias("low")))
+    anchors = summarize(ratings, "user_id", low="min(item_id)")
     links = lookup(ratings, anchors, "user_id").selectExpr("item_id AS high", "low")
     roots = _collapse_to_stars(links.where("high > low").distinct()).toDF("item_id", "root")
     anchored = ratings.select("item_id", F.lit(0).alias("n")).union(anchors.select("low", F.lit(1)))
@@ -42,9 +42,7 @@ def item_components(ratings: DataFrame) -> DataFrame:
         .join(roots, "item_id", "left")
         .select("item_id", F.coalesce("root", "item_id").alias("component_id"), "n_anchored")
     )
-    sizes = items.groupBy("component_id").agg(
-        F.count("*").alias("n_items"), F.sum("n_anchored").alias("n_users")
-    )
+    sizes = summarize(items, "component_id", n_items="count(*)", n_users="sum(n_anchored)")
     labelled = lookup(items, sizes, "component_id")
     return labelled.select("item_id", "component_id", "n_items", "n_users")
 
@@ -55,24 +53,21 @@ def _collapse_to_stars(links: DataFrame) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al. (2014), which halve long
     chains in every pass and never add links.
     """
-
-    def lowest_neighbours(table: DataFrame) -> DataFrame:
-        return materialize(table.groupBy("high").agg(F.min("low").alias("lowest")))
-
     links = materialize(links)
     while True:
-        shortcuts = project(lowest_neighbours(links), low="high", shortcut="lowest")
-        lowered = lookup(links, shortcuts, "low", "left").selectExpr(
-            "high", "coalesce(shortcut, low) AS low", "shortcut IS NOT NULL AS changed"
+        lowest = summarize(links, "high", lowest="min(low)")
+        lowered = lookup(links, project(lowest, "lowest", low="high"), "low", "left").selectExpr(
+            "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS changed"
         )
-        gathered = lookup(lowered, lowest_neighbours(lowered), "high").selectExpr(
+        lowered = materialize(lowered)
+        gathered = lookup(lowered, summarize(lowered, "high", lowest="min(low)"), "high").selectExpr(
             "if(low = lowest, high, low) AS high",
             "lowest AS low",
             "changed OR low != lowest AS changed",
         )
         rewired, seen = materialize_with(
             gathered.groupBy("high", "low").agg(F.bool_or("changed").alias("changed")),
-            {"changed": F.count_if("changed")},
+            {"changed": "count_if(changed)"},
         )
         links = project(rewired, "high", "low")
         if not seen["changed"]:
@@ -87,15 +82,13 @@ def item_pagerank(ratings: DataFrame, damping: float = 0.85, tolerance: float =
     """
     ratings = materialize(ratings)
     links = materialize(item_links(ratings))
-    nodes = materialize(
-        item_degrees(ratings, links).select(
-            "item_id", F.greatest("degree", F.lit(1.0)).alias("diagonal"), F.lit(1.0).alias("target")
-        )
+    nodes = item_degrees(ratings, links).selectExpr(
+        "item_id", "greatest(degree, 1D) AS diagonal", "1D AS target"
     )
-    damped = project(links, *ITEM_PAIR, weight=-damping * F.col("weight"))
-    solved = solve_symmetric(nodes, damped, tolerance).join(nodes, "item_id")
-    visits = F.col("diagonal") * F.col("x")
-    return solved.select("item_id", (visits / solved.select(F.sum(visits)).scalar()).alias("pagerank"))
+    damped = project(links, *ITEM_PAIR, weight=f"-{damping}D * weight")
+    visits = project(solve_symmetric(nodes, damped, tolerance), "item_id", n="diagonal * x")
+    total = visits.select(F.sum("n")).scalar()
+    return visits.select("item_id", (F.col("n") / total).alias("pagerank"))
 
 
 def recommend_random_walk(
@@ -117,7 +110,7 @@ def recommend_random_walk(
         )
     )
     rated = ratings_of(ratings, users)
-    shares = rated.groupBy("user_id").agg((1 / F.count("*")).alias("score"))
+    shares = summarize(rated, "user_id", score="1 / count(*)")
     position = lookup(rated.select(*PAIR), shares, "user_id")
     visits = position.limit(0)
     for _ in range(n_steps):

@@ -8,7 +8,7 @@ lenient mode it is skipped.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.functions.parsing import parse_id, parse_rating
+from shelfmate.functions.parsing import once, parse_id, parse_rating
 
 # The fields of each kind of shop line, in order. Their number tells the kinds apart.
 SHOP_FIELDS = {
@@ -25,7 +25,7 @@ def classify_records(lines: DataFrame) -> DataFrame:
     """
     too_many = max(map(len, SHOP_FIELDS.values())) + 1
     kinds = [F.when(F.size("fields") == len(names), kind) for kind, names in SHOP_FIELDS.items()]
-    split = lines.withColumn("fields", F.split(F.rtrim("line"), " ", too_many))
+    split = lines.withColumn("fields", once(F.split(F.rtrim("line"), " ", too_many)))
     return split.withColumn("kind", F.coalesce(*kinds, F.lit("unknown")))
 
 
@@ -65,17 +65,19 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     The reason names the first field that is missing or malformed. Further fields are ignored.
     """
     user, item, rating = (F.get("_fields", position) for position in range(3))
-    reason = (
-        F.when(F.col("user_id").isNull(), "bad_user")
-        .when(F.col("item_id").isNull(), "bad_item")
-        .when(F.col("rating").isNull(), "bad_rating")
+    values = F.struct(
+        parse_id(user, "bigint").alias("user_id"),
+        parse_id(item, "int").alias("item_id"),
+        parse_rating(rating).alias("rating"),
     )
-    values = [parse_id(user, "bigint"), parse_id(item, "int"), parse_rating(rating)]
+    reason = """CASE WHEN user_id IS NULL THEN 'bad_user'
+                     WHEN item_id IS NULL THEN 'bad_item'
+                     WHEN rating IS NULL THEN 'bad_rating' END"""
     return (
-        lines.withColumn("_fields", F.split("line", ",", len(RATING_FIELDS) + 1))
-        .withColumns(dict(zip(RATING_FIELDS, values)))
-        .withColumn("reason", reason)
-        .drop("_fields")
+        lines.withColumn("_fields", once(F.split("line", ",", len(RATING_FIELDS) + 1)))
+        .withColumn("_values", once(values))
+        .select(*lines.columns, "_values.*")
+        .withColumn("reason", F.expr(reason))
     )
 
 

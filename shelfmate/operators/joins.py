@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from shelfmate.functions.keys import hash_bucket
 from shelfmate.session import BROADCAST_BYTES, HOT_KEY_ROWS, PAIR_TILE_SIDE, parallelism
-from shelfmate.sources.scratch import materialize, size_of
+from shelfmate.sources.scratch import materialize, size_ceiling, size_of, summarize
 
 # Bounds the broadcast list of keys to split. Any further key holds under a hundred-thousandth of
 # the work, and is joined whole.
 MAX_SPLIT_KEYS = 100_000
 # Hot keys are recognised from a sample in which a key at the threshold has this many rows.
-SAMPLED_ROWS_PER_HOT_KEY = 200
+SAMPLED_ROWS_PER_HOT_KEY = 25
 # A key is cut into at most this many parts per task, enough for hashing to even them out.
 MAX_PARTS_PER_TASK = 8
 
@@ -31,23 +31,23 @@ def key_list(keys: Keys) -> list[str]:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether a table may be sent to every executor."""
-    return size_of(table).bytes <= BROADCAST_BYTES.get(table.sparkSession)
+    """Tell whether a table may be sent to every executor, measuring it if that is not known."""
+    limit, ceiling = BROADCAST_BYTES.get(table.sparkSession), size_ceiling(table)
+    return (ceiling is not None and ceiling.bytes <= limit) or size_of(table).bytes <= limit
 
 
 def hot_keys(rows: DataFrame, keys: Keys) -> DataFrame:
     """Find the keys with too many rows for one task, with an estimate of their ``n_rows``."""
     threshold = HOT_KEY_ROWS.get(rows.sparkSession)
-    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    estimates = (
-        rows.sample(fraction, seed=0)
-        .groupBy(*key_list(keys))
-        .agg((F.count("*") / fraction).alias("n_rows"))
-    )
-    hot = estimates.where(F.col("n_rows") > threshold)
+    hot = _estimated_rows(rows, key_list(keys), threshold).where(F.col("n_rows") > threshold)
     return materialize(hot.orderBy(F.desc("n_rows")).limit(MAX_SPLIT_KEYS))
 
 
+def join_unique(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+    """Join two tables that both have one row per key, so that no key can be hot."""
+    return rows.join(table.hint("broadcast" if fits_broadcast(table) else "merge"), key_list(on), how)
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Join ``rows``, however skewed, to a ``table`` that has at most a few rows per key.
 
@@ -70,28 +70,27 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> D
 
 def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Keep the rows that agree with some row of ``keys`` on all its columns. Keys may repeat."""
-    if not fits_broadcast(keys):
-        keys = materialize(keys.distinct())
-    return lookup(rows, keys, keys.columns, "left_semi").select(*rows.columns)
+    distinct = summarize(keys, *keys.columns)
+    return lookup(rows, distinct, keys.columns, "left_semi").select(*rows.columns)
 
 
-def pair_join(left: DataFrame, right: DataFrame, on: Keys, spread_by: Keys) -> DataFrame:
+def pair_join(
+    left: DataFrame, right: DataFrame, on: Keys, spread_by: Keys, tile_side: int | None = None
+) -> DataFrame:
     """Inner-join two tables that may both have many rows per key.
 
     When ``right`` can be broadcast, the work is divided by the columns of ``left`` named in
-    ``spread_by``, so an aggregation that groups by them needs no further shuffle.
+    ``spread_by``, so an aggregation that groups by them needs no further shuffle. ``tile_side``
+    overrides the rows per side of a tile, for rows that are large themselves.
     """
     keys, spark = key_list(on), left.sparkSession
-    tasks = parallelism(spark)
+    tasks = _fan_out_tasks(left)
     if fits_broadcast(right):
         return left.repartition(tasks, *key_list(spread_by)).join(F.broadcast(right), keys)
-    side = PAIR_TILE_SIDE.get(spark)
-    sizes = (
-        left.select(*keys, F.lit(1.0).alias("_left"), F.lit(0.0).alias("_right"))
-        .union(right.select(*keys, F.lit(0.0), F.lit(1.0)))
-        .groupBy(*keys)
-        .agg(F.sum("_left").alias("_left"), F.sum("_right").alias("_right"))
-    )
+    side = tile_side or PAIR_TILE_SIDE.get(spark)
+    sizes = _estimated_rows(left, keys, side).withColumnRenamed("n_rows", "_left")
+    sizes = sizes.join(_estimated_rows(right, keys, side).toDF(*keys, "_right"), keys, "full")
+    sizes = sizes.fillna(1, ["_left", "_right"])
     matches = F.col("_left") * F.col("_right")
     grid = materialize(
         sizes.where(matches > side * side)
@@ -110,6 +109,20 @@ def pair_join(left: DataFrame, right: DataFrame, on: Keys, spread_by: Keys) -> D
     return joined.drop("_tile_row", "_tile_column")
 
 
+def _estimated_rows(table: DataFrame, keys: list[str], threshold: int) -> DataFrame:
+    """Estimate ``n_rows`` per key, closely for keys near ``threshold``. It only guides the plan."""
+    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / threshold)
+    return summarize(table.sample(fraction, seed=0), *keys, n_rows=f"count(*) / {fraction}D")
+
+
+def _fan_out_tasks(table: DataFrame) -> int:
+    """Choose the task count for multiplying a table's rows; smaller tasks keep them in memory."""
+    spark, size = table.sparkSession, size_ceiling(table)
+    least = parallelism(spark)
+    waves = size.rows // (least * HOT_KEY_ROWS.get(spark)) if size else 0
+    return least * min(waves + 1, MAX_PARTS_PER_TASK)
+
+
 def _parts(table: DataFrame, n_rows: str, rows_per_part: int) -> Column:
     most = MAX_PARTS_PER_TASK * parallelism(table.sparkSession)
     return F.least(F.ceil(F.col(n_rows) / rows_per_part), F.lit(most)).cast("int")

@@ -9,22 +9,25 @@ up inside the tile and are never shuffled.
 
 import math
 from collections.abc import Iterator
+from functools import partial
 from typing import Literal
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfmate.functions import kernels
 from shelfmate.functions.keys import hash_bucket
-from shelfmate.operators.joins import lookup, pair_join
+from shelfmate.operators.joins import fits_broadcast, lookup, pair_join
 from shelfmate.operators.windows import top_k
-from shelfmate.session import MATRIX_TILE_ENTRIES
-from shelfmate.sources.scratch import materialize, size_of
+from shelfmate.session import MATRIX_TILE_ENTRIES, side_by_side
+from shelfmate.sources.scratch import materialize, project, size_of, summarize
 
-CELLS = "row bigint, column bigint, value double"
+CELLS = "row bigint, column bigint, value double, rank int"
 # A block is copied to every stripe, so it is kept smaller than the stripe beside it.
 STRIPE_TO_BLOCK_RATIO = 4
+# One task copies the slices of a much used right row to this many blocks.
+SLICES_PER_TASK = 16
 
 
 def multiply(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -35,10 +38,11 @@ def multiply(left: DataFrame, right: DataFrame) -> DataFrame:
     """
 
     def all_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        column_ids, rows = kernels.sparse_rows(pa.Table.from_batches(batches))
-        yield from kernels.to_batches(rows, column_ids)
+        tile = kernels.SparseTile(pa.Table.from_batches(batches))
+        yield from kernels.to_batches(tile.all_cells(), tile.column_ids)
 
-    return _tiles(left, right).groupBy("tile").applyInArrow(all_cells, CELLS)
+    tiles, _ = _tiles(left, right)
+    return tiles.applyInArrow(all_cells, CELLS).drop("rank")
 
 
 def multiply_top_k(
@@ -55,47 +59,49 @@ def multiply_top_k(
     """
 
     def best_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        column_ids, rows = kernels.sparse_rows(pa.Table.from_batches(batches))
-        if per == "row":
-            rows = kernels.best_of_each_row(rows, k, decimals)
-        else:
-            rows = kernels.contenders_of_each_column(rows, k, decimals, len(column_ids))
-        yield from kernels.to_batches(rows, column_ids)
-
-    cells = _tiles(left, right).groupBy("tile").applyInArrow(best_cells, CELLS)
+        tile = kernels.SparseTile(pa.Table.from_batches(batches))
+        keep = tile.best_of_each_row if per == "row" else tile.contenders_of_each_column
+        yield from kernels.to_batches(keep(k, decimals), tile.column_ids)
+
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    tiles, n_stripes = _tiles(left, right)
+    cells = tiles.applyInArrow(best_cells, CELLS)
+    if per == "row" and n_stripes == 1:
+        return cells
     value = F.col("value") if decimals is None else F.round("value", decimals)
     return top_k(cells, per, [value.desc(), F.asc("column" if per == "row" else "row")], k)
 
 
-def _tiles(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Lay the entries of both matrices out in tiles, one tile to a partition."""
-    left, right = materialize(left), materialize(right)
+def _tiles(left: DataFrame, right: DataFrame) -> tuple[GroupedData, int]:
+    """Group slices of both matrices into tiles, one to a task. Also returns the stripe count."""
+    left = _entries(materialize(left), "rows", "inner", "left")
+    right = _entries(materialize(right), "inner", "columns", "right")
     n_blocks, n_stripes = _grid(left, right)
-    blocked = _blocked(left, n_blocks)
-    wanted = blocked.select("inner", "block").distinct()
-    striped = right.toDF("inner", "outer", "value").withColumn(
-        "stripe", hash_bucket(n_stripes, "outer")
+    blocked = left.withColumn("block", hash_bucket(n_blocks, "rows"))
+    striped = _slices(right.withColumn("stripe", hash_bucket(n_stripes, "columns")), "stripe")
+    if n_stripes == 1 and fits_broadcast(right):
+        blocks = _slices(blocked.repartitionById(n_blocks, "block"), "block")
+        return blocks.join(F.broadcast(striped), "inner").groupBy("block"), n_stripes
+    writes = [partial(materialize, slices) for slices in (_slices(blocked, "block"), striped)]
+    blocks, stripes = side_by_side(left.sparkSession, writes)
+    tiles = pair_join(blocks, stripes, "inner", ["inner", "block"], SLICES_PER_TASK).selectExpr(
+        "*", f"block * {n_stripes} + stripe AS tile"
     )
+    return tiles.repartitionById(n_blocks * n_stripes, "tile").groupBy("tile"), n_stripes
 
-    def entries(side: DataFrame, is_left: bool) -> DataFrame:
-        return side.select(
-            (F.col("block") * n_stripes + F.col("stripe")).alias("tile"),
-            F.lit(is_left).alias("is_left"),
-            F.col("outer").cast("bigint"),
-            F.col("inner").cast("bigint"),
-            F.col("value").cast("double"),
-        )
-
-    every_stripe = F.explode(F.sequence(F.lit(0), F.lit(n_stripes - 1)))
-    return (
-        entries(blocked.withColumn("stripe", every_stripe), True)
-        .union(entries(pair_join(striped, wanted, "inner", ["inner", "stripe"]), False))
-        .repartitionById(n_blocks * n_stripes, "tile")
-    )
+
+def _entries(matrix: DataFrame, *names: str) -> DataFrame:
+    casts = [f"{kind}(`{c}`)" for kind, c in zip(("bigint", "bigint", "double"), matrix.columns)]
+    return project(matrix, **dict(zip(names, casts, strict=True)))
 
 
-def _blocked(left: DataFrame, n_blocks: int) -> DataFrame:
-    return left.toDF("outer", "inner", "value").withColumn("block", hash_bucket(n_blocks, "outer"))
+def _slices(entries: DataFrame, part: str) -> DataFrame:
+    """Pack entries into aligned lists, which are far cheaper to copy and hand over than rows."""
+    lists = [name for name in entries.columns if name not in ("inner", part)]
+    # A list would skip a null, and so fall out of step with the other.
+    complete = entries.where(" AND ".join(f"{name} IS NOT NULL" for name in lists))
+    return complete.groupBy("inner", part).agg(*(F.collect_list(c).alias(c) for c in lists))
 
 
 def _grid(left: DataFrame, right: DataFrame) -> tuple[int, int]:
@@ -105,10 +111,10 @@ def _grid(left: DataFrame, right: DataFrame) -> tuple[int, int]:
     n_blocks = max(1, math.ceil(size_of(left).rows * STRIPE_TO_BLOCK_RATIO / capacity))
     heaviest = size_of(right).rows
     if n_blocks > 1 and heaviest > capacity:
-        lengths = right.toDF("inner", "outer", "value").groupBy("inner").count()
-        wanted = _blocked(left, n_blocks).select("inner", "block").distinct()
-        loads = lookup(wanted, materialize(lengths), "inner").groupBy("block").sum("count")
-        heaviest = loads.agg(F.max("sum(count)")).first()[0] or 0
+        lengths = materialize(summarize(right, "inner", n="count(*)"))
+        wanted = left.select("inner", hash_bucket(n_blocks, "rows").alias("block")).distinct()
+        loads = summarize(lookup(wanted, lengths, "inner"), "block", load="sum(n)")
+        heaviest = loads.agg(F.max("load")).first()[0] or 0
     n_stripes = max(1, math.ceil(heaviest / capacity))
     # A multiple of the block count divides the measured blocks, so no tile can grow.
     cores = spark.sparkContext.defaultParallelism

@@ -51,7 +51,7 @@ def enrich_orders_as_of(orders: DataFrame, records: DataFrame) -> DataFrame:
     """
     revision = F.struct(F.col("seq").alias("product_seq"), "name", "price")
     revisions = records.select("product_key", "seq", revision.alias("_revision"))
-    timeline = orders.unionByName(revisions, allowMissingColumns=True)
+    timeline = materialize(orders.unionByName(revisions, allowMissingColumns=True))
     return (
         with_preceding(timeline, "product_key", "seq", "max", F.col("_revision"), "_current")
         .where(F.col("_revision").isNull())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfmate.operators.joins import lookup, pair_join
 from shelfmate.operators.windows import top_k
 from shelfmate.session import PAIR_TILE_SIDE
-from shelfmate.sources.scratch import materialize, project
+from shelfmate.sources.scratch import materialize, project, size_of, summarize
 
 ITEM_PAIR = ["item_id", "other_item_id"]
 # The number of giant groups that a bigint can record membership of.
@@ -30,13 +30,12 @@ def item_pairs(members: DataFrame) -> DataFrame:
 
 def mirror(pairs: DataFrame) -> DataFrame:
     """Turn a table with one row per unordered item pair into one with a row per direction."""
-    item, other, flipped = F.col("item_id"), F.col("other_item_id"), F.col("_flipped")
     return (
-        pairs.withColumn("_flipped", F.explode(F.lit([False, True])))
-        .where(~flipped | (item != other))
-        .select(
-            F.when(flipped, other).otherwise(item).alias("item_id"),
-            F.when(flipped, item).otherwise(other).alias("other_item_id"),
+        pairs.selectExpr("*", "explode(array(false, true)) AS _flipped")
+        .where("NOT _flipped OR item_id != other_item_id")
+        .selectExpr(
+            "if(_flipped, other_item_id, item_id) AS item_id",
+            "if(_flipped, item_id, other_item_id) AS other_item_id",
             *(name for name in pairs.columns if name not in ITEM_PAIR),
         )
     )
@@ -81,11 +80,12 @@ def frequent_sets(members: DataFrame, min_groups: int, max_size: int) -> DataFra
     if min_groups < 1 or max_size < 2:
         raise ValueError("min_groups must be at least 1 and max_size at least 2")
     members = materialize(members)
-    common = members.groupBy("item_id").count().where(F.col("count") >= min_groups)
-    members = materialize(lookup(members, materialize(common), "item_id", "left_semi"))
+    rare = materialize(summarize(members, "item_id", n="count(*)").where(F.col("n") < min_groups))
+    if size_of(rare).rows:
+        members = materialize(lookup(members, rare, "item_id", "left_anti"))
     ordinary, _, masks = _set_giants_aside(members, min(MASK_BITS, min_groups - 1))
     if masks is None:
-        held = project(ordinary, "group_id", item_1="item_id", giants=F.lit(0))
+        held = project(ordinary, "group_id", item_1="item_id", giants="0")
     else:
         held = lookup(ordinary, masks, "item_id", "left").fillna({"giants": 0})
         held = held.withColumnRenamed("item_id", "item_1")

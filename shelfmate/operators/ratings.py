@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfmate.functions.keys import month_of, utc_day
 from shelfmate.functions.parsing import is_finite
-from shelfmate.operators.joins import lookup
+from shelfmate.operators.joins import join_unique, lookup
 from shelfmate.operators.windows import global_rank, with_preceding
-from shelfmate.sources.scratch import materialize, project, size_of
+from shelfmate.sources.scratch import materialize, project, size_of, summarize
 
 PAIR = ["user_id", "item_id"]
 # A sketch has 2**14 registers at most, for a standard error under 1%.
@@ -16,8 +16,8 @@ SKETCH_PRECISION = 14
 
 def usable_events(events: DataFrame) -> DataFrame:
     """Keep the rating events that have a user, an item and a finite rating."""
-    identified = F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
-    return events.where(identified & is_finite(F.col("rating")))
+    identified = events.where("user_id IS NOT NULL AND item_id IS NOT NULL")
+    return identified.where(is_finite(F.col("rating")))
 
 
 def timed_events(events: DataFrame) -> DataFrame:
@@ -58,13 +58,13 @@ def hold_out_last(events: DataFrame, min_ratings: int = 5) -> tuple[DataFrame, D
         .where(F.col("n") >= min_ratings)
         .drop("n")
     )
-    training = lookup(ratings.drop("seq"), project(held_out, *PAIR), PAIR, "left_anti")
+    training = join_unique(ratings.drop("seq"), project(held_out, *PAIR), PAIR, "left_anti")
     return materialize(training), held_out
 
 
 def rater_counts(ratings: DataFrame) -> DataFrame:
     """Return ``(item_id, n_raters)``."""
-    return ratings.groupBy("item_id").agg(F.count("*").alias("n_raters"))
+    return summarize(ratings, "item_id", n_raters="count(*)")
 
 
 def with_popularity_rank(items: DataFrame) -> DataFrame:
@@ -78,19 +78,16 @@ def item_rating_stats(ratings: DataFrame) -> DataFrame:
     Everything is computed from a histogram of each item's values, so no task holds all the
     ratings of a popular item.
     """
-    rating, count, n_raters = F.col("rating"), F.col("count"), F.col("n_raters")
-    histogram = materialize(ratings.groupBy("item_id", "rating").count())
-    totals = histogram.groupBy("item_id").agg(
-        F.sum(count).alias("n_raters"), (F.sum(rating * count) / F.sum(count)).alias("mean_rating")
-    )
-    bars = lookup(histogram, materialize(totals), "item_id")
-    bars = with_preceding(bars, "item_id", "rating", "sum", count, "below").fillna({"below": 0})
-    lower_middle = F.max(F.when(2 * F.col("below") < n_raters, rating))
-    upper_middle = F.max(F.when(2 * F.col("below") <= n_raters, rating))
-    variance = F.sum(count * (rating - F.col("mean_rating")) ** 2) / n_raters
-    stats = bars.groupBy("item_id", "n_raters", "mean_rating").agg(
-        F.sqrt(variance).alias("stddev_rating"),
-        (lower_middle / 2 + upper_middle / 2).alias("median_rating"),
+    histogram = materialize(summarize(ratings, "item_id", "rating", n="count(*)"))
+    totals = summarize(histogram, "item_id", n_raters="sum(n)", mean_rating="sum(rating * n) / sum(n)")
+    bars = with_preceding(histogram, "item_id", "rating", "sum", F.col("n"), "below")
+    lower_middle = "max(rating) FILTER (WHERE 2 * below < n_raters)"
+    upper_middle = "max(rating) FILTER (WHERE 2 * below <= n_raters)"
+    stats = summarize(
+        lookup(bars.fillna({"below": 0}), totals, "item_id"),
+        *totals.columns,
+        stddev_rating="sqrt(sum(n * pow(rating - mean_rating, 2)) / n_raters)",
+        median_rating=f"{lower_middle} / 2 + {upper_middle} / 2",
     )
     return with_popularity_rank(stats)
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.functions.keys import month_of
-from shelfmate.functions.parsing import parse_day, parse_price, parse_quantity
+from shelfmate.functions.parsing import once, parse_day, parse_price, parse_quantity
 from shelfmate.operators.joins import lookup
 from shelfmate.operators.windows import top_k
 from shelfmate.sources.scratch import materialize, materialize_with
@@ -89,9 +89,9 @@ def order_value_quantiles(
         .agg(F.count("amount").alias("n_rows"), sketch.alias("values"))
         .where(F.col("n_rows") > 0)
         .select("month", "n_rows", *(F.get("values", i).alias(q) for i, q in enumerate(QUANTILES))),
-        {"largest": F.max(F.greatest(*map(F.abs, QUANTILES)).cast("double"))},
+        {q: f"max(abs(double({q})))" for q in QUANTILES},
     )
-    if (extremes["largest"] or 0) < LARGEST_EXACT_AMOUNT:
+    if all((extreme or 0) < LARGEST_EXACT_AMOUNT for extreme in extremes.values()):
         return estimates
     # The sketch holds doubles, so a huge estimate is moved to the nearest amount that occurs.
     nearest = [F.min_by("amount", F.abs(F.col("amount") - F.col(q))).alias(q) for q in QUANTILES]
@@ -111,7 +111,7 @@ def _prices(products: DataFrame) -> DataFrame:
 
 
 def _dated(orders: DataFrame) -> DataFrame:
-    dated = orders.withColumn("order_day", parse_day(F.col("order_date")))
+    dated = orders.withColumn("order_day", once(parse_day(F.col("order_date"))))
     return dated.where(F.col("order_day").isNotNull())
 
 

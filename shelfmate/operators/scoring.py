@@ -196,9 +196,7 @@ def _rating_matrix(ratings: DataFrame) -> DataFrame:
 
 def _weight_matrix(counts: DataFrame, unrated_only: bool = False) -> DataFrame:
     """A rated item reaches itself through the diagonal, so a NaN there strikes it off the list."""
-    weight = F.col("n_users")
-    if unrated_only:
-        weight = F.when(F.col("item_id") == F.col("other_item_id"), float("nan")).otherwise(weight)
+    weight = "if(item_id = other_item_id, double('NaN'), n_users)" if unrated_only else "n_users"
     return project(counts, *ITEM_PAIR, weight=weight)
 
 

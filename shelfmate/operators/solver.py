@@ -1,10 +1,15 @@
 """Solving large sparse linear systems whose unknowns stay in a table."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfmate.operators.joins import lookup
-from shelfmate.sources.scratch import materialize, materialize_with, project
+from shelfmate.sources.scratch import materialize, materialize_with, project, summarize
+
+PROGRESS = {
+    "energy": "sum(residual * residual / diagonal)",
+    "curvature": "sum(image * residual / diagonal)",
+    "worst": "max(abs(residual))",
+}
 
 
 def solve_symmetric(
@@ -14,51 +19,34 @@ def solve_symmetric(
 
     ``unknowns`` has the key columns, ``diagonal`` and ``target`` (``b``). ``links`` has the other
     entries of ``A`` in both directions: the key columns, the same prefixed ``other_``, and
-    ``weight``. Returns the keys and ``x`` once no equation is off by more than ``tolerance``.
+    ``weight``. Replaces ``target`` by an ``x`` that leaves no equation off by over ``tolerance``.
 
     The arrangement of Chronopoulos and Gear (1989) needs one pass over the links per step, and
     its two dot products are observed while the step's result is being written.
     """
     keys = [name for name in unknowns.columns if name not in ("diagonal", "target")]
-    other_keys = {f"other_{key}": key for key in keys}
     links = materialize(links)
-    scaled = F.col("residual") / F.col("diagonal")
-
-    def with_image(state: DataFrame) -> tuple[DataFrame, dict]:
-        """Add ``image``, the product of ``A`` and the scaled residual."""
-        sent = lookup(links, project(state, **other_keys, scaled=scaled), list(other_keys))
-        parts = state.withColumn("image", F.col("residual")).unionByName(
-            sent.selectExpr(*keys, "weight * scaled AS image"), allowMissingColumns=True
-        )
-        sums = [F.expr(f"sum({name}) AS {name}") for name in parts.columns if name not in keys]
-        metrics = {
-            "energy": F.sum(F.col("residual") * scaled),
-            "curvature": F.sum(F.col("image") * scaled),
-            "worst": F.max(F.abs("residual")),
-        }
-        return materialize_with(parts.groupBy(*keys).agg(*sums), metrics)
-
-    zeros = dict.fromkeys(("x", "direction", "effect"), F.lit(0.0))
-    state, now = with_image(
-        project(materialize(unknowns), *keys, "diagonal", residual="target", **zeros)
+    state = project(
+        materialize(unknowns), *keys, "diagonal", residual="target", x="0D", path="0D", effect="0D"
     )
     last_energy, step = float("inf"), 1.0
     for _ in range(max_steps):
+        state, now = materialize_with(_with_image(state, links, keys), PROGRESS)
         if (now["worst"] or 0) <= tolerance:
-            return project(state, *keys, "x")
-        momentum = now["energy"] / last_energy
+            return project(state, *keys, "diagonal", "x")
+        momentum, last_energy = now["energy"] / last_energy, now["energy"]
         step = now["energy"] / (now["curvature"] - momentum * now["energy"] / step)
-        direction = scaled + momentum * F.col("direction")
-        effect = F.col("image") + momentum * F.col("effect")
-        moved = project(
-            state,
-            *keys,
-            "diagonal",
-            residual=F.col("residual") - step * effect,
-            x=F.col("x") + step * direction,
-            direction=direction,
-            effect=effect,
-        )
-        last_energy = now["energy"]
-        state, now = with_image(moved)
+        path = f"(residual / diagonal + {momentum}D * path)"
+        effect = f"(image + {momentum}D * effect)"
+        moved = {"residual": f"residual - {step}D * {effect}", "x": f"x + {step}D * {path}"}
+        state = project(state, *keys, "diagonal", **moved, path=path, effect=effect)
     raise RuntimeError(f"no solution within {tolerance} after {max_steps} steps")
+
+
+def _with_image(state: DataFrame, links: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``image``, the product of ``A`` and the residual scaled by the diagonal."""
+    other_keys = {f"other_{key}": key for key in keys}
+    scaled = project(state, **other_keys, scaled="residual / diagonal")
+    sent = lookup(links, scaled, list(other_keys)).selectExpr(*keys, "weight * scaled AS image")
+    parts = state.selectExpr("*", "residual AS image").unionByName(sent, allowMissingColumns=True)
+    return summarize(parts, *keys, **{c: f"sum({c})" for c in parts.columns if c not in keys})

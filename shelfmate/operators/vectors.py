@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfmate.functions.keys import hash_bucket
 from shelfmate.operators.joins import lookup
-from shelfmate.sources.scratch import materialize
+from shelfmate.sources.scratch import having, materialize, summarize
 
 
 def pack(
@@ -20,8 +20,7 @@ def pack(
     keys = [key]
     if piece_size:
         rows = materialize(rows)
-        n_pieces = F.ceil(F.count("*") / piece_size).alias("n_pieces")
-        large = rows.groupBy(key).agg(n_pieces).where(F.col("n_pieces") > 1)
+        large = having(summarize(rows, key, n_pieces=f"ceil(count(*) / {piece_size})"), "n_pieces > 1")
         piece = hash_bucket(F.coalesce("n_pieces", F.lit(1)), next(iter(lists)))
         rows, keys = lookup(rows, large, key, "left").withColumn("piece", piece), [key, "piece"]
     packed = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*lists))).alias("entries"))

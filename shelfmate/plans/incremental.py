@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmate.operators.cooccurrence import added_counts
-from shelfmate.operators.joins import lookup
+from shelfmate.operators.joins import join_unique, keep_matching
 from shelfmate.operators.pairs import ITEM_PAIR, mirror
 from shelfmate.operators.ratings import PAIR, latest_ratings, usable_events
 from shelfmate.operators.scoring import LIST_LENGTH, best_items, ratings_of
@@ -24,12 +24,17 @@ class StoredUserVectors(MaintainedTables):
     LISTS = {**RATED_ITEMS, "seq": "seqs"}
 
     def changes(self, batch: DataFrame) -> dict[str, Change]:
-        events = usable_events(batch).select("user_id", *self.LISTS)
+        entries = latest_ratings(batch, "seq")
         if self.store.has("vectors"):
-            stored = self.store.read("vectors", matching=project(batch, "user_id"))
-            events = events.unionByName(unpack(stored, "user_id", self.LISTS))
-        vectors = pack(latest_ratings(events, "seq"), "user_id", self.LISTS)
-        return {"vectors": Change(["user_id"], upserted=vectors)}
+            entries = materialize(entries)
+            stored = self.store.read("vectors", matching=project(entries, "user_id"))
+            known = materialize(unpack(stored, "user_id", self.LISTS))
+            changed = materialize(newer_rows(entries, known, PAIR).drop("previous"))
+            if not size_of(changed).rows:
+                return {}
+            kept = keep_matching(known, project(changed, "user_id"))
+            entries = join_unique(kept, changed, PAIR, "left_anti").unionByName(changed)
+        return {"vectors": Change(["user_id"], upserted=pack(entries, "user_id", self.LISTS))}
 
     def vectors(self) -> DataFrame:
         """Return ``(user_id, item_ids, ratings, last_seq)``."""
@@ -85,7 +90,7 @@ class StoredRecommendations(MaintainedTables):
             return {}
         added = materialize(added_counts(known, changed.where("previous IS NULL")))
         changed = changed.drop("previous")
-        ratings = lookup(stored, changed, PAIR, "left_anti").unionByName(changed)
+        ratings = join_unique(stored, changed, PAIR, "left_anti").unionByName(changed)
         bystanders = keep_matching(stored, materialize(mirror(added).select("item_id").distinct()))
         users = materialize(bystanders.unionByName(changed).select("user_id").distinct())
         affected = ratings_of(ratings, users)

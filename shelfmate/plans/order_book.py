@@ -69,4 +69,5 @@ class OrderBook(MaintainedTables):
 
     def corrections(self, since: int) -> DataFrame:
         """Return the enriched orders written after a commit, with ``added`` or ``changed`` as action."""
-        return self.store.written_since("enriched", since)
+        written = self.store.written_since("enriched", since)
+        return written.select(*written.drop("action").columns, "action")

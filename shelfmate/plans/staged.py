@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmate.operators import vectors
 from shelfmate.operators.cooccurrence import cooccurrence_counts
-from shelfmate.operators.scoring import LIST_LENGTH, best_items
-from shelfmate.plans.recommendation import read_rating_files
+from shelfmate.operators.scoring import LIST_LENGTH, best_items, ranked_lists
+from shelfmate.plans.recommendation import read_rating_files, write_recommendations
 from shelfmate.session import HOT_KEY_ROWS
 from shelfmate.sources.folders import Folder
 from shelfmate.sources.scratch import scratch_scope
@@ -135,6 +135,13 @@ class StagedRecommendation:
                     log.info("stage %s: %s", stage, self.report.setdefault(stage, "failed"))
         return read_stage(self.spark, paths[until])
 
+    def write(self, output_path: str) -> None:
+        """Complete all stages, and write the lists as text to a new folder."""
+        Folder(self.spark, output_path).refuse_existing()
+        lists = self.run()
+        with scratch_scope(self.spark, self.folder.path):
+            write_recommendations(ranked_lists(lists), output_path)
+
     def _complete(self, stage: str, paths: dict[str, str]) -> str:
         """Return a complete attempt at a stage. A half-written one is left alone, never read."""
         folder = self.folder / stage

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmate.operators.joins import keep_matching, lookup
+from shelfmate.session import side_by_side
 from shelfmate.sources.folders import Folder
 from shelfmate.sources.scratch import scratch_scope
 
@@ -116,9 +117,11 @@ class TableStore:
         if batch is not None:
             manifest["batch"] = batch
         with self._commit_folder(number).publishing() as draft:
-            for name, change in changes.items():
-                table = manifest["tables"].get(name)
-                manifest["tables"][name] = self._write(name, table, change, number, draft)
+            writes = [
+                partial(self._write, name, manifest["tables"].get(name), change, number, draft)
+                for name, change in changes.items()
+            ]
+            manifest["tables"].update(zip(changes, side_by_side(self.spark, writes)))
             draft.write_note(MANIFEST, json.dumps(manifest))
         return number
 

@@ -62,10 +62,11 @@ def update_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GROWN_COOCCURRENCE_SQL = f"""
-WITH {RATINGS_CTE}, {MERGED_RATINGS_CTE}
-SELECT item_id, other_item_id, later.n_users, later.n_users - coalesce(earlier.n_users, 0) AS n_added
-FROM (WITH {scoring_cte("merged")} FROM counts) later
-LEFT JOIN (WITH {scoring_cte()} FROM counts) earlier USING (item_id, other_item_id)"""
+WITH {RATINGS_CTE}, {MERGED_RATINGS_CTE},
+earlier AS (WITH {scoring_cte()} FROM counts),
+later AS (WITH {scoring_cte("merged")} FROM counts)
+SELECT later.*, later.n_users - coalesce(earlier.n_users, 0) AS n_added
+FROM later LEFT JOIN earlier USING (item_id, other_item_id)"""
 
 
 def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +78,11 @@ def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RANK_CHANGES_SQL = f"""
-WITH {RATINGS_CTE}, {MERGED_RATINGS_CTE}
+WITH {RATINGS_CTE}, {MERGED_RATINGS_CTE},
+earlier AS (WITH {scoring_cte()} FROM lists),
+later AS (WITH {scoring_cte("merged")} FROM lists)
 SELECT user_id, item_id, earlier.rank AS old_rank, later.rank AS new_rank
-FROM (WITH {scoring_cte()} FROM lists) earlier
-FULL JOIN (WITH {scoring_cte("merged")} FROM lists) later USING (user_id, item_id)
+FROM earlier FULL JOIN later USING (user_id, item_id)
 WHERE earlier.rank IS DISTINCT FROM later.rank"""
 
 

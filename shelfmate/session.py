@@ -1,9 +1,26 @@
 """Spark session defaults, and the size limits by which operators choose a plan."""
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
+# None of these is needed for correct results.
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Packing sparse vectors makes many short lists, and Spark would start sorting after 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
+    # Recording a call site for every column expression slows iterative jobs down.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -38,11 +55,17 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Run a few independent Spark jobs at once. A failure is raised when all of them have ended."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        inherit = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inherit(job)) for job in jobs]
+    return [job.result() for job in running]
+
+
 def build_session(
     name: str = "shelfmate", master: str | None = None, config: dict[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(config or {})}
-    )
+    builder = SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -12,13 +12,16 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._path.toString()
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        return self._files.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

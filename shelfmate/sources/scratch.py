@@ -32,6 +32,7 @@ class Size(NamedTuple):
 _run_folders: dict[tuple[str, str], str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch scope", default=None)
 _sizes: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
+_ceilings: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
 _written: WeakSet[DataFrame] = WeakSet()
 
 
@@ -64,7 +65,8 @@ def scratch_scope(spark: SparkSession, parent: str | None = None) -> Iterator[No
 
     DataFrames made inside the block must not be used after it.
     """
-    with Folder(spark, parent or _scope.get() or _run_folder(spark)).temporary_child("work") as work:
+    parent = parent or _scope.get() or _run_folder(spark)
+    with Folder(spark, parent).temporary_child("work") as work:
         token = _scope.set(work.path)
         try:
             yield
@@ -72,27 +74,25 @@ def scratch_scope(spark: SparkSession, parent: str | None = None) -> Iterator[No
             _scope.reset(token)
 
 
-def _extra_bytes(value: Column, kind: T.DataType) -> list[Column]:
-    """Return the terms for what a value takes beyond its fixed slot in a row."""
+def _extra_bytes(value: str, kind: T.DataType) -> list[str]:
+    """Return SQL terms for what a value takes beyond its fixed slot in a row."""
     if isinstance(kind, (T.StringType, T.BinaryType)):
-        return [F.octet_length(value)]
+        return [f"octet_length({value})"]
     if isinstance(kind, T.StructType):
-        parts = [_extra_bytes(value[field.name], field.dataType) for field in kind]
-        return sum(parts, [F.lit(WORD_BYTES * (len(kind) + 1))])
+        parts = [_extra_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind]
+        return sum(parts, [str(WORD_BYTES * (len(kind) + 1))])
     if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
-        return [(F.array_size(value) + 2) * WORD_BYTES]
+        return [f"(array_size({value}) + 2L) * {WORD_BYTES}"]
     if isinstance(kind, (T.ArrayType, T.MapType)):
-        return [F.octet_length(F.to_json(value)) * WORD_BYTES]
+        return [f"octet_length(to_json({value})) * {WORD_BYTES}L"]
     return []
 
 
 def _size_metrics(table: DataFrame) -> list[Column]:
-    rows = F.count(F.lit(1))
-    size = rows * (WORD_BYTES * (len(table.schema) + 1))
-    for field in table.schema:
-        for term in _extra_bytes(table[field.name], field.dataType):
-            size += F.coalesce(F.sum(term), F.lit(0))
-    return [rows.alias("_rows"), size.alias("_bytes")]
+    extras = [term for f in table.schema for term in _extra_bytes(f"`{f.name}`", f.dataType)]
+    slots = f"count(*) * {WORD_BYTES * (len(table.schema) + 1)}"
+    size = " + ".join([slots, *(f"coalesce(sum({term}), 0)" for term in extras)])
+    return [F.expr("count(*) AS _rows"), F.expr(f"{size} AS _bytes")]
 
 
 def size_of(table: DataFrame) -> Size:
@@ -110,16 +110,16 @@ def read_written(spark: SparkSession, path: str, schema: T.StructType | None = N
 
 
 def materialize_with(
-    table: DataFrame, metrics: dict[str, Column], spark: SparkSession | None = None
+    table: DataFrame, metrics: dict[str, str], spark: SparkSession | None = None
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Write a table to scratch space, computing the aggregates in ``metrics`` on the way.
+    """Write a table to scratch space, computing the SQL aggregates in ``metrics`` on the way.
 
     Returns the written copy, opened in ``spark`` if that is given, and the aggregates' values.
     """
     spark = spark or table.sparkSession
     path = scratch_path(spark, "table")
     observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
+    named = [F.expr(f"{metric} AS `{name}`") for name, metric in metrics.items()]
     table.observe(observation, *_size_metrics(table), *named).write.parquet(path)
     values = dict(observation.get)
     written = read_written(spark, path, table.schema)
@@ -132,17 +132,46 @@ def materialize(table: DataFrame) -> DataFrame:
     return table if table in _written else materialize_with(table, {})[0]
 
 
-def project(table: DataFrame, *columns: str | Column, **named: str | Column) -> DataFrame:
-    """Select, rename or cheaply compute columns, passing on what is known about the table.
+def project(table: DataFrame, *columns: str, **named: str) -> DataFrame:
+    """Select columns and named SQL expressions, passing on what is known about the table.
 
-    The result need not be measured or written again. Computed columns must be of fixed width.
+    The result need not be measured or written again, so the expressions should be cheap, and must
+    not make values longer.
     """
-    aliased = [(F.col(c) if isinstance(c, str) else c).alias(name) for name, c in named.items()]
-    projected = table.select(*columns, *aliased)
+    projected = table.selectExpr(*columns, *(f"{sql} AS `{name}`" for name, sql in named.items()))
     if table in _written:
         _written.add(projected)
-    if table in _sizes:
-        rows, size = _sizes[table]
-        added_columns = len(projected.columns) - len(table.columns)
-        _sizes[projected] = Size(rows, size + rows * WORD_BYTES * added_columns)
+    for known in (_sizes, _ceilings):
+        if table in known:
+            known[projected] = _resized(known[table], table, projected)
     return projected
+
+
+def summarize(table: DataFrame, *keys: str, **aggregates: str) -> DataFrame:
+    """Group by ``keys`` and compute named SQL aggregates, each of a fixed-width type.
+
+    A summary has no more rows than its input, which often proves it small without measuring it.
+    """
+    columns = [F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items()]
+    summary = table.groupBy(*keys).agg(*columns) if columns else table.select(*keys).distinct()
+    if ceiling := size_ceiling(table):
+        _ceilings[summary] = _resized(ceiling, table, summary)
+    return summary
+
+
+def having(table: DataFrame, condition: str) -> DataFrame:
+    """Filter a table, passing on the size that it cannot exceed."""
+    kept = table.where(condition)
+    if ceiling := size_ceiling(table):
+        _ceilings[kept] = ceiling
+    return kept
+
+
+def size_ceiling(table: DataFrame) -> Size | None:
+    """Return a size that the table cannot exceed, if one is known without running a job."""
+    return _sizes.get(table) or _ceilings.get(table)
+
+
+def _resized(size: Size, before: DataFrame, after: DataFrame) -> Size:
+    added_columns = len(after.columns) - len(before.columns)
+    return Size(size.rows, size.bytes + size.rows * WORD_BYTES * added_columns)

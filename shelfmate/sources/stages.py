@@ -1,9 +1,11 @@
 """Stage tables: results that are written once and handed from one job to the next."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmate.session import side_by_side
 from shelfmate.sources.folders import Folder
 from shelfmate.sources.scratch import read_written
 
@@ -34,8 +36,8 @@ def persist_tables(tables: Mapping[str, DataFrame], path: str) -> None:
     """Store tables that belong together under one new path, all or nothing."""
     spark = next(iter(tables.values())).sparkSession
     with Folder(spark, path).publishing() as draft:
-        for name, table in tables.items():
-            _write_complete(table, draft / name)
+        writes = [partial(_write_complete, table, draft / name) for name, table in tables.items()]
+        side_by_side(spark, writes)
 
 
 def _write_complete(table: DataFrame, folder: Folder) -> None:

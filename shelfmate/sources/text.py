@@ -19,8 +19,9 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     ``path``, the offset of the ``split`` being read, and a ``row`` number that rises by one within
     the split. Large files are therefore read in parallel, with no pass to number their lines.
     """
+    relative = F.replace("_metadata.file_path", F.lit(f"{Folder(spark, path).uri()}/"), F.lit("/"))
     seq = F.struct(
-        _unescape(F.col("_metadata.file_path")).alias("path"),
+        _unescape(relative).alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row"),
     )

@@ -19,7 +19,7 @@ from shelfmate.streaming.sink import maintain
 
 def track_events(events: DataFrame, tables: MaintainedTables) -> DataStreamWriter:
     """Feed each timed rating event of a stream to ``tables`` once, however often it is delivered."""
-    return maintain(timed_events(events).dropDuplicates(["seq"]), tables)
+    return maintain(timed_events(events), tables, once_per="seq")
 
 
 class TrendingItems(MaintainedTables):

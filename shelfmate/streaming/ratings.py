@@ -58,4 +58,4 @@ class RequestLog(MaintainedTables):
 
 def serve_requests(requests: DataFrame, log: RequestLog) -> DataStreamWriter:
     """Answer each request of a stream once, however often and however late it is delivered again."""
-    return maintain(requests.dropDuplicates(["request_id"]), log)
+    return maintain(requests, log, once_per="request_id")

@@ -7,21 +7,27 @@ from shelfmate.plans.store import MaintainedTables
 from shelfmate.sources.scratch import materialize_with, scratch_scope
 
 
-def maintain(stream: DataFrame, tables: MaintainedTables) -> DataStreamWriter:
+def maintain(
+    stream: DataFrame, tables: MaintainedTables, once_per: str | None = None
+) -> DataStreamWriter:
     """Return a writer that applies each micro-batch to ``tables``; set a trigger and start it.
 
     A commit records its batch id, so a batch that Spark repeats after a crash is recognised and
     skipped. The checkpoint lives beside the tables, because neither is of use without the other.
+    ``once_per`` names an id column by which rows that the source delivers again are dropped.
     """
     spark = tables.store.spark
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
-            # Even a skipped batch must be read to its end, or Spark's own state would not advance.
-            rows, _ = materialize_with(batch, {}, spark)
+            if once_per:
+                # Spark's state advances by reading a batch to its end, even one that is skipped.
+                batch, _ = materialize_with(batch, {}, spark)
             if batch_id > tables.store.last_batch():
-                tables.apply(rows, batch_id)
+                tables.apply(batch, batch_id)
 
+    if once_per:
+        stream = stream.dropDuplicates([once_per])
     checkpoint = tables.store.folder / "checkpoint"
     if tables.store.last_batch() >= 0 and not checkpoint.exists():
         raise FileNotFoundError(f"{checkpoint.path} is gone, so batch ids would start again")
