@@ -182,7 +182,7 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
 
 
 def best_dot_products(users: pa.Table, items: pa.Table, k: int) -> pa.Table:
-    """Give each user of a tile the ``k`` best items whose ``slot`` is not in their ``rated`` list."""
+    """Give each user the ``k`` best items whose ``slot`` is not in their ``rated`` list."""
     items = items.sort_by("slot")
     width = len(items["vector"][0])
     item_ids, item_vectors = items["item_id"].to_numpy(), to_matrix(items["vector"], width)

@@ -9,6 +9,7 @@ from shelfmate.models.base import TableModel
 from shelfmate.operators.joins import lookup
 from shelfmate.operators.solver import solve_symmetric
 from shelfmate.sources.scratch import materialize
+from shelfmate.sources.sizes import project, summarize
 
 
 @dataclass(frozen=True)
@@ -38,12 +39,11 @@ def fit_biases(ratings: DataFrame, penalty: float = 5.0, tolerance: float = 1e-6
         "stack(2, true, user_id, item_id, false, item_id, user_id) AS (is_user, id, other_id)",
         "rating",
     )
-    unknowns = (
-        ends.withColumn("excess", F.col("rating") - mean.scalar())
-        .groupBy("is_user", "id")
-        .agg((F.count("*") + F.lit(float(penalty))).alias("diagonal"), F.sum("excess").alias("target"))
+    excesses = ends.withColumn("excess", F.col("rating") - mean.scalar())
+    unknowns = summarize(
+        excesses, "is_user", "id", diagonal=f"count(*) + {penalty}D", target="sum(excess)"
     )
-    links = ends.selectExpr("is_user", "id", "NOT is_user AS other_is_user", "other_id", "1D AS weight")
+    links = project(ends, "is_user", "id", "other_id", other_is_user="NOT is_user", weight="1D")
     biases = solve_symmetric(unknowns, links, tolerance * penalty)
     return BiasModel(
         mean,

@@ -18,6 +18,8 @@ from shelfmate.functions import kernels
 from shelfmate.functions.keys import hash_bucket, hash_fraction
 from shelfmate.models.base import TableModel
 from shelfmate.operators.joins import lookup
+from shelfmate.operators.ratings import PAIR
+from shelfmate.session import parallelism
 from shelfmate.sources.scratch import materialize, materialize_with
 
 
@@ -49,14 +51,16 @@ class FactorModel(TableModel):
         """
         rows = pairs if "model" in pairs.columns else pairs.withColumn("model", F.lit(0))
         rows = lookup(rows, self.means, "model")
-        rows = lookup(rows, self.users.withColumnRenamed("vector", "u"), ["model", "user_id"], "left")
-        rows = lookup(rows, self.items.withColumnRenamed("vector", "v"), ["model", "item_id"], "left")
+        for vectors, key, name in ((self.users, "user_id", "u"), (self.items, "item_id", "v")):
+            rows = lookup(rows, vectors.withColumnRenamed("vector", name), ["model", key], "left")
         taste = "aggregate(slice(zip_with(u, v, (a, b) -> a * b), 2, size(u)), 0D, (s, x) -> s + x)"
         prediction = f"mean + coalesce(u[0], 0) + coalesce(v[0], 0) + coalesce({taste}, 0)"
         return rows.select(*pairs.columns, F.expr(prediction).alias("prediction"))
 
 
-def fit_factors(ratings: DataFrame, settings: Settings = Settings(), n_sweeps: int = 4) -> FactorModel:
+def fit_factors(
+    ratings: DataFrame, settings: Settings = Settings(), n_sweeps: int = 4
+) -> FactorModel:
     """Fit one model to ratings."""
     return _fit_together(ratings.withColumn("model", F.lit(0)), [settings], n_sweeps)
 
@@ -68,11 +72,12 @@ def cross_validate(
 
     Every combination of settings and fold is a model of its own, and they all share each pass.
     """
-    model = F.col("model")
     models = [settings for settings in grid for _ in range(n_folds)]
-    copies = materialize(ratings).withColumn("model", F.explode(F.lit(list(range(len(models))))))
-    tested = hash_bucket(n_folds, "user_id", "item_id") == model % n_folds
-    predictions = _fit_together(copies.where(~tested), models, n_sweeps).predict(copies.where(tested))
+    spread = materialize(ratings).repartitionByRange(parallelism(ratings.sparkSession), *PAIR)
+    copies = spread.selectExpr("*", f"explode(sequence(0, {len(models) - 1})) AS model")
+    tested = hash_bucket(n_folds, *PAIR) == F.lit(list(range(n_folds)) * len(grid))[F.col("model")]
+    fitted = _fit_together(copies.where(~tested), models, n_sweeps)
+    predictions = fitted.predict(copies.where(tested))
     error = F.col("prediction") - F.col("rating")
     return predictions.groupBy(*(_setting(models, name) for name in Settings._fields)).agg(
         F.count("*").alias("n_ratings"), F.sqrt(F.avg(error * error)).alias("rmse")
@@ -87,7 +92,7 @@ def tune_factors(
     trials = materialize(cross_validate(ratings, grid, n_folds))
     best = trials.orderBy("rmse", *Settings._fields).select(*Settings._fields).first()
     winner = Settings(*best) if best else grid[0]
-    chosen = (trials.dimension == winner.dimension) & (trials.regularisation == winner.regularisation)
+    chosen = F.struct(*Settings._fields) == F.struct(*map(F.lit, winner))
     return fit_factors(ratings, winner), trials.withColumn("chosen", chosen)
 
 
@@ -106,12 +111,7 @@ def _fit_together(ratings: DataFrame, models: Sequence[Settings], n_sweeps: int)
     means = [means[str(n)] or 0.0 for n in range(len(models))]
     centred = ratings.withColumn("rating", F.col("rating") - F.lit(means)[F.col("model")])
     width = 1 + max(settings.dimension for settings in models)
-    # Entries beyond a model's dimension start at zero, and least squares leaves them there.
-    start = [
-        F.when(_setting(models, "dimension") >= n, hash_fraction("item_id", F.lit(n)) - 0.5).otherwise(0)
-        for n in range(1, width)
-    ]
-    items = ratings.select("model", "item_id").distinct().withColumn("vector", F.array(F.lit(0.0), *start))
+    items = _random_start(ratings, models, width)
     penalties = np.array([settings.regularisation for settings in models])
     for _ in range(n_sweeps):
         users = _least_squares(centred, "user_id", items, penalties, width)
@@ -120,6 +120,16 @@ def _fit_together(ratings: DataFrame, models: Sequence[Settings], n_sweeps: int)
     return FactorModel(table.toDF("model", "mean"), users, items)
 
 
+def _random_start(ratings: DataFrame, models: Sequence[Settings], width: int) -> DataFrame:
+    """Draw item vectors. Entries beyond a model's dimension start at zero, and so stay there."""
+    dimension = _setting(models, "dimension")
+    vector = F.transform(
+        F.lit(list(range(width))),
+        lambda n: F.when(n.between(1, dimension), hash_fraction("item_id", n) - 0.5).otherwise(0),
+    )
+    return ratings.select("model", "item_id").distinct().withColumn("vector", vector)
+
+
 def _least_squares(
     ratings: DataFrame, key: str, fixed: DataFrame, penalties: np.ndarray, width: int
 ) -> DataFrame:

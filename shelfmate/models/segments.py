@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from shelfmate.operators.joins import lookup
 from shelfmate.operators.ratings import PAIR, rater_counts
 from shelfmate.operators.similarity import set_fingerprint
-from shelfmate.sources.scratch import materialize, materialize_with, project, size_of
+from shelfmate.sources.scratch import materialize, materialize_with
+from shelfmate.sources.sizes import project, size_of, summarize
 
 # Squared distances are rounded, so that users with equal vectors always choose alike.
 DISTANCE_DECIMALS = 13
@@ -36,16 +37,18 @@ def user_taste_segments(
         )
         empty = [n for n, count in enumerate(counts) if count == 0]
         if empty and seen["spread"]:
-            users, seen = materialize_with(users.withColumn("nearest", _refill(users, empty)), sizes)
+            refilled = users.withColumn("nearest", _refill(users, empty))
+            users, seen = materialize_with(refilled, sizes)
         elif seen["unsettled"] <= unsettled_share * size_of(users).rows:
-            return users.select("user_id", "n_items", "segment", F.sqrt("squared").alias("distance"))
+            return project(users, "user_id", "n_items", "segment", distance="sqrt(squared)")
     raise RuntimeError(f"the segments did not settle in {max_steps} steps")
 
 
 def _seeded(ratings: DataFrame, n_segments: int) -> DataFrame:
     """Start a segment from each of the most rated items, and one from the users of none of them."""
     hits = rater_counts(ratings).orderBy(F.desc("n_raters"), "item_id").take(n_segments - 1)
-    place = F.array_position(F.lit([hit.item_id for hit in hits]).cast("array<bigint>"), F.col("item_id"))
+    chart = F.lit([hit.item_id for hit in hits]).cast("array<bigint>")
+    place = F.array_position(chart, F.col("item_id"))
     return ratings.groupBy("user_id").agg(
         F.count("*").alias("n_items"),
         set_fingerprint("item_id").alias("fingerprint"),
@@ -81,9 +84,10 @@ def _measured(ratings: DataFrame, users: DataFrame, counts: list[int]) -> DataFr
 
 def _refill(users: DataFrame, empty: list[int]) -> Column:
     """Hand each empty segment to one of the vectors that lie farthest from their centres."""
-    vectors = users.where(F.col("squared") > 0).groupBy("fingerprint").agg(F.max("squared").alias("far"))
+    vectors = summarize(users.where("squared > 0"), "fingerprint", squared="max(squared)")
+    farthest = vectors.orderBy(F.desc("squared"), "fingerprint").take(len(empty))
     segment = F.col("segment")
-    for number, vector in zip(empty, vectors.orderBy(F.desc("far"), "fingerprint").take(len(empty))):
+    for number, vector in zip(empty, farthest):
         halves = (F.lit(half).cast("bigint") for half in vector.fingerprint)
         segment = F.when(F.col("fingerprint") == F.struct(*halves), number).otherwise(segment)
     return segment

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from shelfmate.operators.graph import item_degrees, item_links
 from shelfmate.operators.joins import lookup
 from shelfmate.operators.pairs import ITEM_PAIR, describe_both
-from shelfmate.sources.scratch import materialize, materialize_with, project, summarize
+from shelfmate.sources.scratch import materialize, materialize_with
+from shelfmate.sources.sizes import project, summarize
 
 # Only some nodes may move in a sweep, or two neighbours could swap places for ever.
 MOVING_PERCENT = 70

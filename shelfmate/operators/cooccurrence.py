@@ -14,52 +14,67 @@ from shelfmate.functions.keys import rounded_desc
 from shelfmate.operators.joins import keep_matching, lookup, pair_join
 from shelfmate.operators.pairs import (
     ITEM_PAIR,
+    Giants,
     describe_both,
     frequent_sets,
     item_pairs,
     mirror,
+    set_giants_aside,
     top_partners,
 )
 from shelfmate.operators.ratings import PAIR, rater_counts
 from shelfmate.operators.windows import top_k
-from shelfmate.sources.scratch import materialize, project
+from shelfmate.sources.scratch import materialize
+from shelfmate.sources.sizes import concatenate, having, project, summarize
+
+
+def cooccurrence_counts(ratings: DataFrame) -> DataFrame:
+    """Return the whole matrix as ``(item_id, other_item_id, n_users)``."""
+    return mirror(unordered_counts(ratings))
 
 
 def unordered_counts(ratings: DataFrame) -> DataFrame:
-    """Return half of the matrix: ``(item_id, other_item_id, n_users)``, the smaller id first."""
-    return _count_users(item_pairs(_members(materialize(ratings))))
+    """Return the half of the matrix in which the smaller id comes first."""
+    return _count_users(item_pairs(_members(ratings)))
 
 
-def cooccurrence_counts(ratings: DataFrame, items: DataFrame | None = None) -> DataFrame:
-    """Return the matrix as ``(item_id, other_item_id, n_users)``, or just its rows for ``items``."""
+def counts_and_giants(
+    ratings: DataFrame, items: DataFrame | None = None
+) -> tuple[DataFrame, Giants | None]:
+    """Return the matrix in two parts: counts of ordinary users, and the items of giant accounts.
+
+    One account that rated the whole catalogue would otherwise fill every cell. ``items`` limits
+    the counts to the rows of those items.
+    """
+    members, giants = set_giants_aside(_members(ratings))
     if items is None:
-        return mirror(unordered_counts(ratings))
-    ratings = materialize(ratings)
-    wanted = keep_matching(ratings.select(*PAIR), project(items, "item_id"))
-    others = project(ratings, "user_id", other_item_id="item_id")
-    return _count_users(pair_join(wanted, others, "user_id", "item_id"))
+        return mirror(_count_users(item_pairs(members))), giants
+    wanted = keep_matching(members, project(items, "item_id"))
+    others = project(members, "group_id", other_item_id="item_id")
+    return _count_users(pair_join(wanted, others, "group_id", "item_id")), giants
 
 
-def added_counts(known: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Return what ``unordered_counts`` gains when users who rated ``known`` also rate ``fresh``.
+def added_counts(earlier: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Return what ``unordered_counts`` gains when ``fresh`` ratings join ``earlier`` ones.
 
     The work is the number of fresh ratings times their users' items, not the square of the latter.
     """
-    item, other = F.col("item_id"), F.col("other_item_id")
-    others = known.select("user_id", item.alias("other_item_id"), F.lit(True).alias("known")).union(
-        fresh.select(*PAIR, F.lit(False))
+    others = concatenate(
+        project(earlier, "user_id", other_item_id="item_id", is_fresh="false"),
+        project(fresh, "user_id", other_item_id="item_id", is_fresh="true"),
     )
-    pairs = pair_join(fresh.select(*PAIR), others, "user_id", "item_id")
+    pairs = pair_join(project(fresh, *PAIR), others, "user_id", "item_id")
     return _count_users(
-        pairs.where(F.col("known") | (item <= other)).select(
-            F.least(item, other).alias("item_id"), F.greatest(item, other).alias("other_item_id")
+        pairs.where("NOT is_fresh OR item_id <= other_item_id").selectExpr(
+            "least(item_id, other_item_id) AS item_id",
+            "greatest(item_id, other_item_id) AS other_item_id",
         )
     )
 
 
 def strongest_partners(ratings: DataFrame, k: int = 10) -> DataFrame:
     """Rank for each item the ``k`` others that share the most raters, ties to the smaller id."""
-    return top_partners(_members(materialize(ratings)), k).withColumnRenamed("n_groups", "n_users")
+    return top_partners(_members(ratings), k).withColumnRenamed("n_groups", "n_users")
 
 
 def related_items(ratings: DataFrame, k: int = 10) -> DataFrame:
@@ -73,15 +88,11 @@ def related_items(ratings: DataFrame, k: int = 10) -> DataFrame:
 def similar_items_cosine(ratings: DataFrame, k: int = 10) -> DataFrame:
     """Rank for each item the ``k`` others whose rating vectors have the highest cosine."""
     ratings = materialize(ratings)
-    norms = ratings.groupBy("item_id").agg(F.expr("sqrt(sum(rating * rating))").alias("norm"))
-    products = (
-        item_pairs(_members(ratings, "rating"))
-        .where(F.col("item_id") != F.col("other_item_id"))
-        .groupBy(*ITEM_PAIR)
-        .agg(F.count("*").alias("n_users"), F.expr("sum(rating * other_rating)").alias("dot"))
-    )
-    cosines = describe_both(materialize(products), norms.where(F.col("norm") > 0)).select(
-        *ITEM_PAIR, "n_users", F.expr("dot / (norm * other_norm)").alias("cosine")
+    norms = having(summarize(ratings, "item_id", norm="sqrt(sum(rating * rating))"), "norm > 0")
+    pairs = item_pairs(_members(ratings, "rating")).where("item_id != other_item_id")
+    products = summarize(pairs, *ITEM_PAIR, n_users="count(*)", dot="sum(rating * other_rating)")
+    cosines = describe_both(products, norms).selectExpr(
+        *ITEM_PAIR, "n_users", "dot / (norm * other_norm) AS cosine"
     )
     best = top_k(mirror(cosines), "item_id", [rounded_desc("cosine"), F.asc("other_item_id")], k)
     return best.select("item_id", "rank", "other_item_id", "n_users", "cosine")
@@ -93,8 +104,8 @@ def nearest_neighbours(ratings: DataFrame, k: int = 50) -> DataFrame:
     The weight is ``C(i, j) / sqrt(C(i, i) * C(j, j))``, which stops hits being near everything.
     """
     ratings = materialize(ratings)
-    counts = unordered_counts(ratings).where(F.col("item_id") != F.col("other_item_id"))
-    weights = describe_both(materialize(counts), rater_counts(ratings)).select(
+    counts = unordered_counts(ratings).where("item_id != other_item_id")
+    weights = describe_both(counts, rater_counts(ratings)).select(
         *ITEM_PAIR, F.expr("n_users / sqrt(double(n_raters) * other_n_raters)").alias("weight")
     )
     order = [rounded_desc("weight"), F.asc("other_item_id")]
@@ -130,23 +141,20 @@ def association_rules(ratings: DataFrame, min_users: int = 5) -> DataFrame:
 def user_scoring_load(ratings: DataFrame) -> DataFrame:
     """Give each user's number of items, share of all item pairs, and terms needed for scoring."""
     ratings = materialize(ratings)
-    row_lengths = materialize(cooccurrence_counts(ratings).groupBy("item_id").count())
-    users = materialize(
-        lookup(ratings, row_lengths, "item_id")
-        .groupBy("user_id")
-        .agg(F.count("*").alias("n_items"), F.sum("count").alias("n_terms"))
-    )
+    row_lengths = materialize(summarize(cooccurrence_counts(ratings), "item_id", n="count(*)"))
+    terms = lookup(ratings, row_lengths, "item_id")
+    users = materialize(summarize(terms, "user_id", n_items="count(*)", n_terms="sum(n)"))
     n_pairs = F.pow("n_items", 2)
     share = n_pairs / users.select(F.sum(n_pairs)).scalar()
     return users.select("user_id", "n_items", share.alias("pair_share"), "n_terms")
 
 
 def _members(ratings: DataFrame, *carried: str) -> DataFrame:
-    return project(ratings, "item_id", *carried, group_id="user_id")
+    return project(materialize(ratings), "item_id", *carried, group_id="user_id")
 
 
 def _count_users(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(*ITEM_PAIR).agg(F.count("*").alias("n_users"))
+    return summarize(pairs, *ITEM_PAIR, n_users="count(*)")
 
 
 def _n_users(ratings: DataFrame) -> int:

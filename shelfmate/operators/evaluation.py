@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.operators.cooccurrence import cooccurrence_counts
+from shelfmate.operators.cooccurrence import counts_and_giants
 from shelfmate.operators.ratings import PAIR
 from shelfmate.operators.scoring import LIST_LENGTH, popular_items, recommend, terms_behind
 from shelfmate.sources.scratch import materialize
@@ -42,7 +42,7 @@ def predict_ratings_weighted(training: DataFrame, held_out: DataFrame) -> DataFr
     The ``prediction`` is null where the item co-occurs with nothing that the user rated.
     """
     training, held_out = materialize(training), materialize(held_out)
-    terms = terms_behind(held_out, training, cooccurrence_counts(training))
+    terms = terms_behind(held_out, training, *counts_and_giants(training))
     means = terms.groupBy(*PAIR).agg(
         F.sum("n_users").alias("weight"),
         (F.sum("partial_score") / F.sum("n_users")).alias("prediction"),

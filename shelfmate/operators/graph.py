@@ -11,7 +11,8 @@ from shelfmate.operators.ratings import PAIR
 from shelfmate.operators.scoring import LIST_LENGTH, ratings_of
 from shelfmate.operators.solver import solve_symmetric
 from shelfmate.operators.windows import top_k
-from shelfmate.sources.scratch import materialize, materialize_with, project, summarize
+from shelfmate.sources.scratch import materialize, materialize_with
+from shelfmate.sources.sizes import project, summarize
 
 
 def item_links(ratings: DataFrame) -> DataFrame:
@@ -60,7 +61,8 @@ def _collapse_to_stars(links: DataFrame) -> DataFrame:
             "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS changed"
         )
         lowered = materialize(lowered)
-        gathered = lookup(lowered, summarize(lowered, "high", lowest="min(low)"), "high").selectExpr(
+        lowest = summarize(lowered, "high", lowest="min(low)")
+        gathered = lookup(lowered, lowest, "high").selectExpr(
             "if(low = lowest, high, low) AS high",
             "lowest AS low",
             "changed OR low != lowest AS changed",
@@ -77,8 +79,8 @@ def _collapse_to_stars(links: DataFrame) -> DataFrame:
 def item_pagerank(ratings: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """Rank items by weighted PageRank, each value within a relative error of twice ``tolerance``.
 
-    The graph is undirected, so the ranks are proportional to ``D x`` where ``(D - damping W) x = 1``
-    for degrees ``D`` and weights ``W``. Solving that takes a quarter of power iteration's passes.
+    With degrees ``D`` and weights ``W``, the ranks of an undirected graph are proportional to
+    ``D x`` where ``(D - damping W) x = 1``. Solving that takes far fewer passes than walking does.
     """
     ratings = materialize(ratings)
     links = materialize(item_links(ratings))

@@ -41,13 +41,13 @@ def derive_join_key(records: DataFrame) -> DataFrame:
 
 
 def ingest_products(lines: DataFrame, strict: bool = True) -> DataFrame:
-    """Return ``product_key, name, price`` for each product line, after the input's other columns."""
+    """Replace each product ``line`` by its ``product_key``, ``name`` and ``price``."""
     products = _shop_records(lines, "product", strict)
     return products.select(*_carried(lines), "product_key", "name", "price")
 
 
 def ingest_orders(lines: DataFrame, strict: bool = True) -> DataFrame:
-    """Return the fields and ``product_key`` of each order line, after the input's other columns."""
+    """Replace each order ``line`` by its four fields as written, and its ``product_key``."""
     orders = _shop_records(lines, "order", strict)
     return orders.select(*_carried(lines), *SHOP_FIELDS["order"], "product_key")
 
@@ -82,7 +82,7 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
 
 
 def ingest_ratings(lines: DataFrame, strict: bool = True) -> DataFrame:
-    """Return ``user_id, item_id, rating`` for each valid line, after the input's other columns."""
+    """Replace each valid ``line`` by its ``user_id``, ``item_id`` and ``rating``."""
     ratings = _require(parse_rating_lines(lines), RATING_FIELDS, strict, "invalid rating line")
     return ratings.select(*_carried(lines), *RATING_FIELDS)
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from shelfmate.functions.keys import hash_bucket
 from shelfmate.session import BROADCAST_BYTES, HOT_KEY_ROWS, PAIR_TILE_SIDE, parallelism
-from shelfmate.sources.scratch import materialize, size_ceiling, size_of, summarize
+from shelfmate.sources.scratch import materialize
+from shelfmate.sources.sizes import known, size_of, summarize
 
 # Bounds the broadcast list of keys to split. Any further key holds under a hundred-thousandth of
 # the work, and is joined whole.
@@ -32,7 +33,7 @@ def key_list(keys: Keys) -> list[str]:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Tell whether a table may be sent to every executor, measuring it if that is not known."""
-    limit, ceiling = BROADCAST_BYTES.get(table.sparkSession), size_ceiling(table)
+    limit, ceiling = BROADCAST_BYTES.get(table.sparkSession), known(table).ceiling
     return (ceiling is not None and ceiling.bytes <= limit) or size_of(table).bytes <= limit
 
 
@@ -45,7 +46,8 @@ def hot_keys(rows: DataFrame, keys: Keys) -> DataFrame:
 
 def join_unique(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Join two tables that both have one row per key, so that no key can be hot."""
-    return rows.join(table.hint("broadcast" if fits_broadcast(table) else "merge"), key_list(on), how)
+    strategy = "broadcast" if fits_broadcast(table) else "merge"
+    return rows.join(table.hint(strategy), key_list(on), how)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
@@ -105,8 +107,8 @@ def pair_join(
     tile = keys
     if size_of(grid).rows:
         left, right, tile = _cut_into_tiles(left, right, keys, grid)
-    joined = left.repartition(tasks, *tile).join(right.repartition(tasks, *tile).hint("merge"), tile)
-    return joined.drop("_tile_row", "_tile_column")
+    left, right = left.repartition(tasks, *tile), right.repartition(tasks, *tile)
+    return left.join(right.hint("merge"), tile).drop("_tile_row", "_tile_column")
 
 
 def _estimated_rows(table: DataFrame, keys: list[str], threshold: int) -> DataFrame:
@@ -117,7 +119,7 @@ def _estimated_rows(table: DataFrame, keys: list[str], threshold: int) -> DataFr
 
 def _fan_out_tasks(table: DataFrame) -> int:
     """Choose the task count for multiplying a table's rows; smaller tasks keep them in memory."""
-    spark, size = table.sparkSession, size_ceiling(table)
+    spark, size = table.sparkSession, known(table).ceiling
     least = parallelism(spark)
     waves = size.rows // (least * HOT_KEY_ROWS.get(spark)) if size else 0
     return least * min(waves + 1, MAX_PARTS_PER_TASK)

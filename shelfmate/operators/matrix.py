@@ -1,4 +1,4 @@
-"""The product of two large sparse matrices, computed tile by tile.
+"""Products of large sparse matrices, computed tile by tile.
 
 A join followed by a sum gives the same answer, but makes a Spark row of every term and, unless
 one matrix can be broadcast, shuffles them all. Scoring has hundreds of terms for every rating.
@@ -8,7 +8,7 @@ up inside the tile and are never shuffled.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import Literal
 
@@ -21,17 +21,23 @@ from shelfmate.functions.keys import hash_bucket
 from shelfmate.operators.joins import fits_broadcast, lookup, pair_join
 from shelfmate.operators.windows import top_k
 from shelfmate.session import MATRIX_TILE_ENTRIES, side_by_side
-from shelfmate.sources.scratch import materialize, project, size_of, summarize
+from shelfmate.sources.scratch import materialize
+from shelfmate.sources.sizes import concatenate, project, size_of, summarize
+
+# A left and a right matrix, each a table of three columns: row id, column id and value.
+Product = tuple[DataFrame, DataFrame]
 
 CELLS = "row bigint, column bigint, value double, rank int"
+# What matches a left column with a right row.
+LINK = ["product", "inner"]
 # A block is copied to every stripe, so it is kept smaller than the stripe beside it.
 STRIPE_TO_BLOCK_RATIO = 4
 # One task copies the slices of a much used right row to this many blocks.
 SLICES_PER_TASK = 16
 
 
-def multiply(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Multiply two matrices, each a table of three columns: row id, column id and value.
+def multiply(*products: Product) -> DataFrame:
+    """Multiply each pair of matrices, and add the products up.
 
     Returns ``(row, column, value)`` for every cell with at least one term, even if the terms add
     up to zero. A NaN entry strikes out every cell it contributes to.
@@ -41,31 +47,27 @@ def multiply(left: DataFrame, right: DataFrame) -> DataFrame:
         tile = kernels.SparseTile(pa.Table.from_batches(batches))
         yield from kernels.to_batches(tile.all_cells(), tile.column_ids)
 
-    tiles, _ = _tiles(left, right)
+    tiles, _ = _tiles(products)
     return tiles.applyInArrow(all_cells, CELLS).drop("rank")
 
 
 def multiply_top_k(
-    left: DataFrame,
-    right: DataFrame,
-    k: int,
-    per: Literal["row", "column"] = "row",
-    decimals: int | None = None,
+    *products: Product, k: int, per: Literal["row", "column"] = "row", decimals: int | None = None
 ) -> DataFrame:
-    """Keep the ``k`` largest cells of each row or column of the product, with their ``rank``.
+    """Like ``multiply``, but keep the ``k`` largest cells of each row or column, with a ``rank``.
 
     Values are compared after rounding to ``decimals``, if given, and ties go to the smaller id.
     The other cells never leave their tile.
     """
+    if k < 1:
+        raise ValueError("k must be at least 1")
 
     def best_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = kernels.SparseTile(pa.Table.from_batches(batches))
         keep = tile.best_of_each_row if per == "row" else tile.contenders_of_each_column
         yield from kernels.to_batches(keep(k, decimals), tile.column_ids)
 
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    tiles, n_stripes = _tiles(left, right)
+    tiles, n_stripes = _tiles(products)
     cells = tiles.applyInArrow(best_cells, CELLS)
     if per == "row" and n_stripes == 1:
         return cells
@@ -73,35 +75,41 @@ def multiply_top_k(
     return top_k(cells, per, [value.desc(), F.asc("column" if per == "row" else "row")], k)
 
 
-def _tiles(left: DataFrame, right: DataFrame) -> tuple[GroupedData, int]:
-    """Group slices of both matrices into tiles, one to a task. Also returns the stripe count."""
-    left = _entries(materialize(left), "rows", "inner", "left")
-    right = _entries(materialize(right), "inner", "columns", "right")
+def _tiles(products: Sequence[Product]) -> tuple[GroupedData, int]:
+    """Group slices of the matrices into tiles, one to a task. Also returns the stripe count."""
+    lefts, rights = zip(*products)
+    left = _entries(lefts, "rows", "inner", "left")
+    right = _entries(rights, "inner", "columns", "right")
     n_blocks, n_stripes = _grid(left, right)
     blocked = left.withColumn("block", hash_bucket(n_blocks, "rows"))
     striped = _slices(right.withColumn("stripe", hash_bucket(n_stripes, "columns")), "stripe")
     if n_stripes == 1 and fits_broadcast(right):
         blocks = _slices(blocked.repartitionById(n_blocks, "block"), "block")
-        return blocks.join(F.broadcast(striped), "inner").groupBy("block"), n_stripes
+        return blocks.join(F.broadcast(striped), LINK).groupBy("block"), n_stripes
     writes = [partial(materialize, slices) for slices in (_slices(blocked, "block"), striped)]
     blocks, stripes = side_by_side(left.sparkSession, writes)
-    tiles = pair_join(blocks, stripes, "inner", ["inner", "block"], SLICES_PER_TASK).selectExpr(
+    tiles = pair_join(blocks, stripes, LINK, ["inner", "block"], SLICES_PER_TASK).selectExpr(
         "*", f"block * {n_stripes} + stripe AS tile"
     )
     return tiles.repartitionById(n_blocks * n_stripes, "tile").groupBy("tile"), n_stripes
 
 
-def _entries(matrix: DataFrame, *names: str) -> DataFrame:
-    casts = [f"{kind}(`{c}`)" for kind, c in zip(("bigint", "bigint", "double"), matrix.columns)]
-    return project(matrix, **dict(zip(names, casts, strict=True)))
+def _entries(matrices: Sequence[DataFrame], *names: str) -> DataFrame:
+    """Put the entries of one side of all the products into one table."""
+    parts = []
+    for number, matrix in enumerate(matrices):
+        row, column, value = matrix.columns
+        typed = [f"bigint(`{row}`)", f"bigint(`{column}`)", f"double(`{value}`)"]
+        parts.append(project(materialize(matrix), product=str(number), **dict(zip(names, typed))))
+    return concatenate(*parts)
 
 
 def _slices(entries: DataFrame, part: str) -> DataFrame:
     """Pack entries into aligned lists, which are far cheaper to copy and hand over than rows."""
-    lists = [name for name in entries.columns if name not in ("inner", part)]
+    lists = [name for name in entries.columns if name not in (*LINK, part)]
     # A list would skip a null, and so fall out of step with the other.
-    complete = entries.where(" AND ".join(f"{name} IS NOT NULL" for name in lists))
-    return complete.groupBy("inner", part).agg(*(F.collect_list(c).alias(c) for c in lists))
+    complete = entries.where(" AND ".join(f"`{name}` IS NOT NULL" for name in lists))
+    return complete.groupBy(*LINK, part).agg(*(F.collect_list(c).alias(c) for c in lists))
 
 
 def _grid(left: DataFrame, right: DataFrame) -> tuple[int, int]:
@@ -111,11 +119,13 @@ def _grid(left: DataFrame, right: DataFrame) -> tuple[int, int]:
     n_blocks = max(1, math.ceil(size_of(left).rows * STRIPE_TO_BLOCK_RATIO / capacity))
     heaviest = size_of(right).rows
     if n_blocks > 1 and heaviest > capacity:
-        lengths = materialize(summarize(right, "inner", n="count(*)"))
-        wanted = left.select("inner", hash_bucket(n_blocks, "rows").alias("block")).distinct()
-        loads = summarize(lookup(wanted, lengths, "inner"), "block", load="sum(n)")
+        lengths = materialize(summarize(right, *LINK, n="count(*)"))
+        wanted = left.select(*LINK, hash_bucket(n_blocks, "rows").alias("block")).distinct()
+        loads = summarize(lookup(wanted, lengths, LINK), "block", load="sum(n)")
         heaviest = loads.agg(F.max("load")).first()[0] or 0
     n_stripes = max(1, math.ceil(heaviest / capacity))
-    # A multiple of the block count divides the measured blocks, so no tile can grow.
     cores = spark.sparkContext.defaultParallelism
+    if n_stripes > n_blocks:
+        return n_blocks, max(n_stripes, math.ceil(cores / n_blocks))
+    # A multiple of the block count divides the measured blocks, so no tile can grow.
     return n_blocks * math.ceil(cores / (n_blocks * n_stripes)), n_stripes

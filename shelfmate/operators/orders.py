@@ -8,6 +8,7 @@ from shelfmate.operators.ingest import ingest_orders, ingest_products
 from shelfmate.operators.joins import lookup
 from shelfmate.operators.windows import with_preceding
 from shelfmate.sources.scratch import materialize
+from shelfmate.sources.sizes import project, summarize
 
 # The fields of an output line, in order.
 ENRICHED_FIELDS = ["order_id", "order_date", "product_id", "name", "price", "quantity"]
@@ -18,8 +19,8 @@ def join_orders_products(orders: DataFrame, products: DataFrame, strict: bool =
 
     An order without a product fails the job if ``strict``, and is dropped otherwise.
     """
-    terms = products.select("product_key", "name", "price", F.lit(True).alias("_listed"))
-    joined = lookup(orders, materialize(terms), "product_key", "left" if strict else "inner")
+    terms = materialize(project(products, "product_key", "name", "price", _listed="true"))
+    joined = lookup(orders, terms, "product_key", "left" if strict else "inner")
     if strict:
         problem = F.format_string("order %s names unknown product %s", "order_id", "product_key")
         joined = joined.where(F.coalesce("_listed", F.raise_error(problem)))
@@ -28,7 +29,7 @@ def join_orders_products(orders: DataFrame, products: DataFrame, strict: bool =
 
 def find_orphan_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Return the orders whose key is null or matches no product."""
-    keys = products.select("product_key").distinct()
+    keys = summarize(products, "product_key")
     return lookup(orders, keys, "product_key", "left_anti").select(*orders.columns)
 
 

@@ -1,21 +1,57 @@
 """Counting the items that occur together in a group, be it a user's ratings or an order.
 
 ``members`` is always a table of distinct ``(group_id, item_id)`` rows. Pairs exist only between a
-join and the count right behind it; they are never stored or shuffled. Jobs that need just the
-strongest or the frequent pairs do not pair up giant groups at all.
+join and the count right behind it; they are never stored or shuffled. Jobs that need only the best
+or the frequent results set giant groups aside, and do not pair those up at all.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.operators.joins import lookup, pair_join
+from shelfmate.operators.joins import fits_broadcast, keep_matching, lookup, pair_join
 from shelfmate.operators.windows import top_k
 from shelfmate.session import PAIR_TILE_SIDE
-from shelfmate.sources.scratch import materialize, project, size_of, summarize
+from shelfmate.sources.scratch import materialize
+from shelfmate.sources.sizes import concatenate, having, project, size_of, summarize
 
 ITEM_PAIR = ["item_id", "other_item_id"]
-# The number of giant groups that a bigint can record membership of.
-MASK_BITS = 63
+# A group is a giant if it exceeds a tile and makes more than one in this many of all pairs.
+MAX_GIANTS = 20
+
+
+class Giants(NamedTuple):
+    """The few groups that are too large to pair up, numbered from 0.
+
+    ``members`` is ``(giant, item_id)``, and ``masks`` is ``(item_id, giants)`` with one bit set
+    for each giant that holds the item.
+    """
+
+    members: DataFrame
+    masks: DataFrame
+
+    def add_to(self, pairs: DataFrame, count: str) -> DataFrame:
+        """Raise each pair's ``count`` of ordinary groups, null for none, by the giants it is in."""
+        total = f"coalesce({count}, 0) + coalesce(bit_count(giants & other_giants), 0)"
+        described = describe_both(pairs, self.masks, "left")
+        return described.withColumn(count, F.expr(total)).select(*pairs.columns)
+
+
+def set_giants_aside(members: DataFrame, most: int = MAX_GIANTS) -> tuple[DataFrame, Giants | None]:
+    """Split members into those of ordinary groups and those of up to ``most`` giants, if any."""
+    members = materialize(members)
+    sizes = summarize(members, "group_id", n="count(*)")
+    large = sizes.where(F.col("n") > PAIR_TILE_SIDE.get(members.sparkSession))
+    largest = large.orderBy(F.desc("n"), "group_id").take(most)
+    n_pairs = sizes.agg(F.expr("sum(pow(n, 2))")).first()[0] if largest else 0
+    groups = [group for group, n in largest if n * n * MAX_GIANTS > n_pairs]
+    if not groups:
+        return members, None
+    giant = F.array_position(F.lit(groups), F.col("group_id")) - 1
+    inside = materialize(members.select(giant.alias("giant"), "item_id").where("giant >= 0"))
+    masks = summarize(inside, "item_id", giants="bit_or(shiftleft(1L, int(giant)))")
+    return having(members, giant < 0), Giants(inside, masks)
 
 
 def item_pairs(members: DataFrame) -> DataFrame:
@@ -25,7 +61,7 @@ def item_pairs(members: DataFrame) -> DataFrame:
     """
     renamed = {f"other_{name}": name for name in members.columns if name != "group_id"}
     pairs = pair_join(members, project(members, "group_id", **renamed), "group_id", "item_id")
-    return pairs.where(F.col("item_id") <= F.col("other_item_id"))
+    return pairs.where("item_id <= other_item_id")
 
 
 def mirror(pairs: DataFrame) -> DataFrame:
@@ -44,6 +80,8 @@ def mirror(pairs: DataFrame) -> DataFrame:
 def describe_both(pairs: DataFrame, items: DataFrame, how: str = "inner") -> DataFrame:
     """Add the columns of ``items`` for both items of a pair, the second's prefixed ``other_``."""
     items = materialize(items)
+    if not fits_broadcast(items):
+        pairs = materialize(pairs)
     others = project(items, **{f"other_{name}": name for name in items.columns})
     return lookup(lookup(pairs, items, "item_id", how), others, "other_item_id", how)
 
@@ -54,19 +92,16 @@ def top_partners(members: DataFrame, k: int) -> DataFrame:
     Items that lie in the same giant groups gain the same from them. Among such items only the
     ``k + 1`` smallest can win a place on that gain alone, so a giant is paired with just those.
     """
-    ordinary, giant, masks = _set_giants_aside(materialize(members), MASK_BITS)
-    counts = mirror(item_pairs(ordinary).groupBy(*ITEM_PAIR).agg(F.count("*").alias("n_groups")))
-    if masks is not None:
-        front = top_k(masks, "giants", [F.asc("item_id")], k + 1)
-        partners = lookup(giant, materialize(front), "item_id", "left_semi")
+    ordinary, giants = set_giants_aside(members)
+    counts = mirror(summarize(item_pairs(ordinary), *ITEM_PAIR, n_groups="count(*)"))
+    if giants:
+        front = materialize(top_k(giants.masks, "giants", [F.asc("item_id")], k + 1))
+        partners = keep_matching(giants.members, project(front, "item_id"))
         partners = materialize(partners.withColumnRenamed("item_id", "other_item_id"))
-        extra = pair_join(giant, partners, "group_id", "item_id").select(*ITEM_PAIR, F.lit(0))
-        counts = counts.union(extra).groupBy(*ITEM_PAIR).agg(F.sum("n_groups").alias("n_groups"))
-        shared = F.bit_count(F.col("giants").bitwiseAND(F.col("other_giants")))
-        counts = describe_both(materialize(counts), masks, "left").select(
-            *ITEM_PAIR, (F.col("n_groups") + F.coalesce(shared, F.lit(0))).alias("n_groups")
-        )
-    counts = counts.where(F.col("item_id") != F.col("other_item_id"))
+        extra = pair_join(giants.members, partners, "giant", "item_id").selectExpr(*ITEM_PAIR, "0")
+        counts = summarize(counts.union(extra), *ITEM_PAIR, n_groups="sum(n_groups)")
+        counts = giants.add_to(counts, "n_groups")
+    counts = counts.where("item_id != other_item_id")
     return top_k(counts, "item_id", [F.desc("n_groups"), F.asc("other_item_id")], k)
 
 
@@ -83,50 +118,31 @@ def frequent_sets(members: DataFrame, min_groups: int, max_size: int) -> DataFra
     rare = materialize(summarize(members, "item_id", n="count(*)").where(F.col("n") < min_groups))
     if size_of(rare).rows:
         members = materialize(lookup(members, rare, "item_id", "left_anti"))
-    ordinary, _, masks = _set_giants_aside(members, min(MASK_BITS, min_groups - 1))
-    if masks is None:
-        held = project(ordinary, "group_id", item_1="item_id", giants="0")
+    ordinary, giants = set_giants_aside(members, min(MAX_GIANTS, min_groups - 1))
+    if giants:
+        held = lookup(ordinary, giants.masks, "item_id", "left")
+        held = held.selectExpr("group_id", "item_id AS item_1", "coalesce(giants, 0) AS giants")
     else:
-        held = lookup(ordinary, masks, "item_id", "left").fillna({"giants": 0})
-        held = held.withColumnRenamed("item_id", "item_1")
+        held = project(ordinary, "group_id", item_1="item_id", giants="0")
 
-    found = None
+    found = []
     for size in range(2, max_size + 1):
-        *prefix, last, added = items = [f"item_{position}" for position in range(1, size + 1)]
-        held = materialize(held)
-        others = project(held, "group_id", *prefix, other_giants="giants", **{added: last})
-        extended = (
-            pair_join(held, others, ["group_id", *prefix], [*prefix, last])
-            .where(F.col(last) < F.col(added))
-            .select("group_id", *items, F.expr("giants & other_giants").alias("giants"))
-        )
-        frequent = materialize(
-            extended.groupBy(*items)
-            .agg((F.count("*") + F.bit_count(F.max("giants"))).alias("n_groups"))
-            .where(F.col("n_groups") >= min_groups)
-        )
-        sets = frequent.select(F.array(*items).alias("item_ids"), "n_groups")
-        found = sets if found is None else found.union(sets)
+        items = [f"item_{position}" for position in range(1, size + 1)]
+        extended = _extend_sets(materialize(held), items)
+        counts = summarize(extended, *items, n_groups="count(*) + bit_count(max(giants))")
+        frequent = materialize(counts.where(F.col("n_groups") >= min_groups))
+        found.append(frequent.select(F.array(*items).alias("item_ids"), "n_groups"))
         if size < max_size:
             held = lookup(extended, frequent, items, "left_semi")
-    return found
+    return concatenate(*found)
 
 
-def _set_giants_aside(
-    members: DataFrame, most: int
-) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
-    """Split off the ``most`` largest groups that exceed a tile.
-
-    Returns the other members, the giants' members, and ``(item_id, giants)`` with one bit for each
-    giant that holds the item. The last two are None if there is no giant.
-    """
-    spark = members.sparkSession
-    large = members.groupBy("group_id").count().where(F.col("count") > PAIR_TILE_SIDE.get(spark))
-    giants = [row.group_id for row in large.orderBy(F.desc("count"), "group_id").take(most)]
-    if not giants:
-        return members, None, None
-    is_giant = F.col("group_id").isin(giants)
-    bit = F.create_map(*(F.lit(x) for n, group in enumerate(giants) for x in (group, 1 << n)))
-    giant = members.where(is_giant)
-    masks = giant.groupBy("item_id").agg(F.bit_or(bit[F.col("group_id")]).alias("giants"))
-    return members.where(~is_giant), giant, materialize(masks)
+def _extend_sets(held: DataFrame, items: list[str]) -> DataFrame:
+    """Merge the sets of one group that differ only in their last item."""
+    *prefix, last, added = items
+    others = project(held, "group_id", *prefix, other_giants="giants", **{added: last})
+    return (
+        pair_join(held, others, ["group_id", *prefix], [*prefix, last])
+        .where(f"{last} < {added}")
+        .selectExpr("group_id", *items, "giants & other_giants AS giants")
+    )

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from shelfmate.functions.keys import month_of, utc_day
 from shelfmate.functions.parsing import is_finite
-from shelfmate.operators.joins import join_unique, lookup
+from shelfmate.operators.joins import fits_broadcast, join_unique, lookup
 from shelfmate.operators.windows import global_rank, with_preceding
-from shelfmate.sources.scratch import materialize, project, size_of, summarize
+from shelfmate.sources.scratch import materialize
+from shelfmate.sources.sizes import project, size_of, summarize
 
 PAIR = ["user_id", "item_id"]
 # A sketch has 2**14 registers at most, for a standard error under 1%.
 SKETCH_PRECISION = 14
+MAX_UNWRITTEN_REMOVALS = 4
 
 
 def usable_events(events: DataFrame) -> DataFrame:
@@ -52,12 +54,9 @@ def hold_out_last(events: DataFrame, min_ratings: int = 5) -> tuple[DataFrame, D
     Every user with at least ``min_ratings`` ratings has the last one to arrive held out.
     """
     ratings = materialize(latest_ratings(events, "seq"))
-    held_out = materialize(
-        ratings.groupBy("user_id")
-        .agg(F.count("*").alias("n"), *(F.max_by(c, "seq").alias(c) for c in ("item_id", "rating")))
-        .where(F.col("n") >= min_ratings)
-        .drop("n")
-    )
+    last = {name: f"max_by({name}, seq)" for name in ("item_id", "rating")}
+    users = summarize(ratings, "user_id", **last, n="count(*)")
+    held_out = materialize(users.where(F.col("n") >= min_ratings).drop("n"))
     training = join_unique(ratings.drop("seq"), project(held_out, *PAIR), PAIR, "left_anti")
     return materialize(training), held_out
 
@@ -79,7 +78,9 @@ def item_rating_stats(ratings: DataFrame) -> DataFrame:
     ratings of a popular item.
     """
     histogram = materialize(summarize(ratings, "item_id", "rating", n="count(*)"))
-    totals = summarize(histogram, "item_id", n_raters="sum(n)", mean_rating="sum(rating * n) / sum(n)")
+    totals = summarize(
+        histogram, "item_id", n_raters="sum(n)", mean_rating="sum(rating * n) / sum(n)"
+    )
     bars = with_preceding(histogram, "item_id", "rating", "sum", F.col("n"), "below")
     lower_middle = "max(rating) FILTER (WHERE 2 * below < n_raters)"
     upper_middle = "max(rating) FILTER (WHERE 2 * below <= n_raters)"
@@ -95,17 +96,21 @@ def item_rating_stats(ratings: DataFrame) -> DataFrame:
 def dense_core(ratings: DataFrame, min_ratings: int = 5) -> DataFrame:
     """Keep the largest subset in which every user and every item has ``min_ratings`` ratings.
 
-    Sparse users and items are removed in turn until neither side loses anything.
+    Sparse users and items are removed in turn until neither side loses anything. Small removals
+    are applied while scanning, so the ratings are only written again now and then.
     """
-    core, settled_sides = materialize(ratings), 0
-    side, other_side = PAIR
+    core, side, other_side = materialize(ratings), *PAIR
+    settled_sides = unwritten_removals = 0
     while settled_sides < 2:
-        sparse = materialize(core.groupBy(side).count().where(F.col("count") < min_ratings))
+        sparse = materialize(summarize(core, side, n="count(*)").where(F.col("n") < min_ratings))
         if size_of(sparse).rows:
-            core, settled_sides = materialize(lookup(core, sparse, side, "left_anti")), 0
+            core, settled_sides = lookup(core, sparse, side, "left_anti"), 0
+            unwritten_removals += 1
+            if unwritten_removals > MAX_UNWRITTEN_REMOVALS or not fits_broadcast(sparse):
+                core, unwritten_removals = materialize(core), 0
         settled_sides += 1
         side, other_side = other_side, side
-    return project(core, *ratings.columns)
+    return core.select(*ratings.columns)
 
 
 def rater_sketches(events: DataFrame) -> DataFrame:

@@ -9,14 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.functions.keys import RANKING_DECIMALS
-from shelfmate.operators.cooccurrence import cooccurrence_counts
+from shelfmate.operators.cooccurrence import counts_and_giants, strongest_partners
 from shelfmate.operators.joins import keep_matching, lookup, pair_join
-from shelfmate.operators.matrix import multiply, multiply_top_k
-from shelfmate.operators.pairs import ITEM_PAIR
+from shelfmate.operators.matrix import Product, multiply, multiply_top_k
+from shelfmate.operators.pairs import ITEM_PAIR, Giants
 from shelfmate.operators.ratings import PAIR, rater_counts, with_popularity_rank
 from shelfmate.operators.vectors import pack
 from shelfmate.operators.windows import top_k
-from shelfmate.sources.scratch import materialize, project
+from shelfmate.sources.scratch import materialize
+from shelfmate.sources.sizes import concatenate, project, summarize
 
 LIST_LENGTH = 10
 
@@ -38,7 +39,7 @@ def sum_scores(partials: DataFrame) -> DataFrame:
 
 def all_scores(ratings: DataFrame, counts: DataFrame) -> DataFrame:
     """Equal ``sum_scores(partial_scores(ratings, counts))``, without making rows of the terms."""
-    return multiply(_rating_matrix(ratings), _weight_matrix(counts)).select(*_score_columns(ratings))
+    return multiply(*_products(ratings, counts)).select(*_score_columns(ratings))
 
 
 def top_k_per_user(scores: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -47,11 +48,17 @@ def top_k_per_user(scores: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
 
 
 def best_items(
-    ratings: DataFrame, counts: DataFrame, k: int = LIST_LENGTH, unrated_only: bool = False
+    ratings: DataFrame,
+    counts: DataFrame,
+    k: int = LIST_LENGTH,
+    unrated_only: bool = False,
+    giants: Giants | None = None,
 ) -> DataFrame:
-    """List the ``k`` best candidates of every user in ``ratings``, using the given counts."""
-    weights = _weight_matrix(counts, unrated_only)
-    cells = multiply_top_k(_rating_matrix(ratings), weights, k)
+    """List the ``k`` best candidates of every user in ``ratings``, using the given counts.
+
+    ``giants`` are the accounts, if any, that the counts leave out.
+    """
+    cells = multiply_top_k(*_products(ratings, counts, giants, unrated_only), k=k)
     return _as_list(cells.select("rank", *_score_columns(ratings)))
 
 
@@ -67,10 +74,9 @@ def recommend(
     matrix that those users need are built.
     """
     ratings = materialize(ratings)
-    if users is None:
-        return best_items(ratings, cooccurrence_counts(ratings), k, unrated_only)
-    scored = ratings_of(ratings, users)
-    return best_items(scored, cooccurrence_counts(ratings, items=scored), k, unrated_only)
+    scored = ratings if users is None else ratings_of(ratings, users)
+    counts, giants = counts_and_giants(ratings, items=None if users is None else scored)
+    return best_items(scored, counts, k, unrated_only, giants)
 
 
 def ratings_of(ratings: DataFrame, users: DataFrame) -> DataFrame:
@@ -78,14 +84,14 @@ def ratings_of(ratings: DataFrame, users: DataFrame) -> DataFrame:
     return materialize(keep_matching(ratings, project(users, "user_id")))
 
 
-def approx_recommend(ratings: DataFrame, k: int = LIST_LENGTH, row_length: int = 40) -> DataFrame:
-    """List nearly the best items, scoring with only the ``row_length`` largest counts of each item.
+def approx_recommend(ratings: DataFrame, k: int = LIST_LENGTH, n_partners: int = 40) -> DataFrame:
+    """List nearly the best items, scoring with only each item's ``n_partners`` strongest.
 
     The scoring work per rating is then fixed, however many items a hit co-occurs with.
     """
     ratings = materialize(ratings)
-    order = [F.desc("n_users"), F.asc("other_item_id")]
-    heads = top_k(cooccurrence_counts(ratings), "item_id", order, max(row_length, k))
+    partners = strongest_partners(ratings, max(n_partners, k)).select(*ITEM_PAIR, "n_users")
+    heads = partners.union(rater_counts(ratings).select("item_id", "item_id", "n_raters"))
     return best_items(ratings, heads, k).withColumnRenamed("score", "estimated_score")
 
 
@@ -96,15 +102,15 @@ def recommend_from_neighbours(
     reachable = neighbours.select("other_item_id").distinct()
     struck_out = reachable.select("other_item_id", "other_item_id", F.lit(float("nan")))
     weights = neighbours.select(*ITEM_PAIR, "weight").union(struck_out)
-    cells = multiply_top_k(_rating_matrix(ratings), weights, k, decimals=RANKING_DECIMALS)
+    cells = multiply_top_k((_rating_matrix(ratings), weights), k=k, decimals=RANKING_DECIMALS)
     return _as_list(cells.select("rank", *_score_columns(ratings)))
 
 
 def item_audiences(ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Rank for each item the ``k`` users who score it highest and have not rated it."""
     ratings = materialize(ratings)
-    weights = _weight_matrix(cooccurrence_counts(ratings), unrated_only=True)
-    cells = multiply_top_k(_rating_matrix(ratings), weights, k, per="column")
+    products = _products(ratings, *counts_and_giants(ratings), unrated_only=True)
+    cells = multiply_top_k(*products, k=k, per="column")
     user, item, score = _score_columns(ratings)
     return cells.select(item, "rank", user, score)
 
@@ -125,7 +131,9 @@ def popular_items(ratings: DataFrame, users: DataFrame, excluded: DataFrame, k:
     return top_k(offers, "user_id", [F.asc("popularity_rank")], k).drop("popularity_rank")
 
 
-def recommend_with_fallback(ratings: DataFrame, users: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+def recommend_with_fallback(
+    ratings: DataFrame, users: DataFrame, k: int = LIST_LENGTH
+) -> DataFrame:
     """Give each of ``users``, known or not, ``k`` unrated items: candidates first, then hits."""
     ratings = materialize(ratings)
     users = users.select("user_id").dropna().distinct()
@@ -149,16 +157,24 @@ def recommend_with_fallback(ratings: DataFrame, users: DataFrame, k: int = LIST_
     )
 
 
-def terms_behind(targets: DataFrame, ratings: DataFrame, counts: DataFrame) -> DataFrame:
-    """Give each ``(user_id, item_id)`` target, a few per user, one row for each term of its score.
+def terms_behind(
+    targets: DataFrame, ratings: DataFrame, counts: DataFrame, giants: Giants | None = None
+) -> DataFrame:
+    """Repeat each ``(user_id, item_id)`` target, a few per user, for every term of its score.
 
     Adds ``source_item_id``, ``n_users`` and ``partial_score``.
     """
-    sources = ratings.selectExpr("user_id", "item_id AS source_item_id", "rating AS source_rating")
-    links = project(materialize(counts), "item_id", "n_users", source_item_id="other_item_id")
-    candidates = lookup(sources, materialize(targets), "user_id")
-    terms = lookup(candidates, links, ["item_id", "source_item_id"])
-    return terms.withColumn("partial_score", F.expr("source_rating * n_users")).drop("source_rating")
+    sources = project(ratings, "user_id", other_item_id="item_id", source_rating="rating")
+    pairs = lookup(sources, materialize(targets), "user_id")
+    terms = lookup(pairs, materialize(counts), ITEM_PAIR, "left" if giants else "inner")
+    if giants:
+        terms = giants.add_to(terms, "n_users").where("n_users > 0")
+    return terms.selectExpr(
+        *targets.columns,
+        "other_item_id AS source_item_id",
+        "n_users",
+        "source_rating * n_users AS partial_score",
+    )
 
 
 def explain_recommendations(
@@ -166,8 +182,9 @@ def explain_recommendations(
 ) -> DataFrame:
     """Show for every listed item the rated items that contribute most to its score."""
     ratings = materialize(ratings)
-    counts = materialize(cooccurrence_counts(ratings))
-    terms = terms_behind(best_items(ratings, counts, k), ratings, counts)
+    counts, giants = counts_and_giants(ratings)
+    counts = materialize(counts)
+    terms = terms_behind(best_items(ratings, counts, k, giants=giants), ratings, counts, giants)
     order = [F.desc("partial_score"), F.asc("source_item_id")]
     return top_k(terms, ["user_id", "rank"], order, n_reasons, "reason_rank").select(
         "user_id", "rank", "reason_rank", "item_id", "score", "source_item_id", "partial_score"
@@ -182,11 +199,7 @@ def ranked_lists(lists: DataFrame) -> DataFrame:
 
 def format_recommendations(ranked: DataFrame) -> DataFrame:
     """Render ranked lists as ``item:score item:score ...``, scores printed as 32-bit floats."""
-    entries = F.zip_with(
-        "item_ids",
-        "scores",
-        lambda item, score: F.concat_ws(":", item.cast("string"), score.cast("float").cast("string")),
-    )
+    entries = F.expr("zip_with(item_ids, scores, (item, score) -> item || ':' || float(score))")
     return ranked.select("user_id", F.array_join(entries, " ").alias("recommendations"))
 
 
@@ -194,10 +207,24 @@ def _rating_matrix(ratings: DataFrame) -> DataFrame:
     return project(ratings, *PAIR, "rating")
 
 
-def _weight_matrix(counts: DataFrame, unrated_only: bool = False) -> DataFrame:
-    """A rated item reaches itself through the diagonal, so a NaN there strikes it off the list."""
+def _products(
+    ratings: DataFrame, counts: DataFrame, giants: Giants | None = None, unrated_only: bool = False
+) -> list[Product]:
+    """Express the scores as a sum of matrix products.
+
+    A giant account adds one to the count of every pair of its items. So it adds the same to a
+    user's score for each of them: the total of that user's ratings among them.
+    """
+    rated, products = materialize(_rating_matrix(ratings)), []
+    if giants:
+        shared = lookup(rated, giants.members, "item_id")
+        totals = summarize(shared, "user_id", "giant", total="sum(rating)")
+        products.append((totals, project(giants.members, "giant", "item_id", one="1")))
+        diagonal = project(giants.members, "item_id", other_item_id="item_id", n_users="0L")
+        counts = concatenate(project(counts, *ITEM_PAIR, "n_users"), diagonal)
+    # A rated item reaches itself through the diagonal, so a NaN there strikes it off the list.
     weight = "if(item_id = other_item_id, double('NaN'), n_users)" if unrated_only else "n_users"
-    return project(counts, *ITEM_PAIR, weight=weight)
+    return [(rated, project(counts, *ITEM_PAIR, weight=weight)), *products]
 
 
 def _score_columns(ratings: DataFrame) -> list[Column]:

@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.operators.joins import lookup, pair_join
-from shelfmate.sources.scratch import materialize, project
+from shelfmate.sources.scratch import materialize
+from shelfmate.sources.sizes import project
 
 # The accepted chance of missing a pair that lies exactly at the threshold. Closer pairs do better.
 MISS_RATE = 0.005
+# Spark stops compiling an aggregation that is much wider than this.
+HASHES_PER_ROW = 16
 
 
 def similar_items(ratings: DataFrame, threshold: float = 0.4, min_raters: int = 5) -> DataFrame:
@@ -35,7 +38,7 @@ def similar_users(ratings: DataFrame, threshold: float = 0.8, min_items: int = 1
 
 
 def set_fingerprint(element: str) -> Column:
-    """Aggregate distinct elements to 128 bits that equal sets share and others in practice don't."""
+    """Aggregate distinct elements to 128 bits, which in practice only equal sets share."""
     halves = (F.bit_xor(F.xxhash64(F.lit(seed), element)).alias(f"half_{seed}") for seed in (0, 1))
     return F.struct(*halves)
 
@@ -67,7 +70,9 @@ def similar_sets(
 def _agreeing_bands_needed(threshold: float, band_width: int, n_bands: int) -> int:
     """Return the most agreeing bands that can be demanded within ``MISS_RATE``."""
     agree = threshold**band_width
-    chances = (math.comb(n_bands, n) * agree**n * (1 - agree) ** (n_bands - n) for n in range(n_bands))
+    chances = (
+        math.comb(n_bands, n) * agree**n * (1 - agree) ** (n_bands - n) for n in range(n_bands)
+    )
     needed = sum(at_most <= MISS_RATE for at_most in accumulate(chances))
     if needed == 0:
         raise ValueError(f"{n_bands} bands of {band_width} would miss pairs at {threshold}")
@@ -77,17 +82,7 @@ def _agreeing_bands_needed(threshold: float, band_width: int, n_bands: int) -> i
 def _proposals(elements: DataFrame, threshold: float, band_width: int, n_bands: int) -> DataFrame:
     """Return the pairs whose sizes are close and whose bands agree often, the smaller set first."""
     needed = _agreeing_bands_needed(threshold, band_width, n_bands)
-
-    def bucket(band: int) -> str:
-        seeds = range(band * band_width, (band + 1) * band_width)
-        return f"xxhash64({', '.join(f'min(xxhash64({seed}, element))' for seed in seeds)})"
-
-    signature = F.expr(f"array({', '.join(map(bucket, range(n_bands)))})")
-    buckets = materialize(
-        elements.groupBy("set_id", "size")
-        .agg(signature.alias("buckets"))
-        .select("set_id", "size", F.explode("buckets").alias("bucket"))
-    )
+    buckets = materialize(_buckets(elements, band_width, n_bands))
     others = project(buckets, "bucket", other_set_id="set_id", other_size="size")
     return (
         pair_join(buckets, others, "bucket", "set_id")
@@ -100,6 +95,23 @@ def _proposals(elements: DataFrame, threshold: float, band_width: int, n_bands:
     )
 
 
+def _buckets(elements: DataFrame, band_width: int, n_bands: int) -> DataFrame:
+    """Give each set one ``bucket`` per band. The bands are computed a few to a row, in sheets."""
+    per_sheet = math.gcd(n_bands, max(1, HASHES_PER_ROW // band_width))
+
+    def bucket(band: int) -> str:
+        hashes = (f"min(xxhash64(seed, {band * band_width + n}))" for n in range(band_width))
+        return f"xxhash64({', '.join(hashes)})"
+
+    return (
+        elements.selectExpr("*", f"explode(sequence(1, {n_bands // per_sheet})) AS sheet")
+        .withColumn("seed", F.xxhash64("element", "sheet"))
+        .groupBy("set_id", "size", "sheet")
+        .agg(F.expr(f"array({', '.join(map(bucket, range(per_sheet)))}) AS buckets"))
+        .select("set_id", "size", F.explode("buckets").alias("bucket"))
+    )
+
+
 def _checked(proposed: DataFrame, members: DataFrame) -> DataFrame:
     """Count the shared elements of each pair, by looking those of the first up in the second."""
     probes = pair_join(members, proposed, "set_id", ["set_id", "element"])
@@ -108,7 +120,8 @@ def _checked(proposed: DataFrame, members: DataFrame) -> DataFrame:
         lookup(probes, others, ["other_set_id", "element"], "left_semi")
         .groupBy("set_id", "other_set_id", "sizes")
         .agg(F.count("*").alias("n_shared"))
-        .selectExpr("set_id", "other_set_id", "n_shared", "n_shared / (sizes - n_shared) AS jaccard")
+        .withColumn("jaccard", F.expr("n_shared / (sizes - n_shared)"))
+        .drop("sizes")
     )
 
 
@@ -116,7 +129,8 @@ def _for_all_copies(pairs: DataFrame, copies: DataFrame) -> DataFrame:
     """Repeat each pair of leaders for all their copies, with the smaller id first."""
     firsts = project(copies, set_id="leader", first="set_id")
     seconds = project(copies, other_set_id="leader", second="set_id")
-    expanded = pair_join(pair_join(firsts, pairs, "set_id", "first"), seconds, "other_set_id", "first")
+    with_firsts = pair_join(firsts, pairs, "set_id", "first")
+    expanded = pair_join(with_firsts, seconds, "other_set_id", "first")
     return expanded.where("set_id != other_set_id OR first < second").select(
         F.least("first", "second").alias("set_id"),
         F.greatest("first", "second").alias("other_set_id"),

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from shelfmate.operators.joins import lookup
-from shelfmate.sources.scratch import materialize, materialize_with, project, summarize
+from shelfmate.sources.scratch import materialize, materialize_with
+from shelfmate.sources.sizes import project, summarize
 
 PROGRESS = {
     "energy": "sum(residual * residual / diagonal)",

@@ -3,11 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmate.operators.ingest import (
-    classify_records,
-    derive_join_key,
-    parse_rating_lines,
-)
+from shelfmate.operators.ingest import classify_records, derive_join_key, parse_rating_lines
 from shelfmate.operators.joins import lookup
 from shelfmate.sources.scratch import materialize
 from shelfmate.sources.text import file_name_of
@@ -67,6 +63,9 @@ def validate_rating_files(lines: DataFrame) -> DataFrame:
     return (
         splits.withColumn("first_bad", through_split - F.col("n_lines") + F.col("first_bad"))
         .groupBy("file_name")
-        .agg(*(F.sum(name).alias(name) for name in counts), F.min("first_bad").alias("first_bad_line"))
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            F.min("first_bad").alias("first_bad_line"),
+        )
         .withColumn("passes", F.col("first_bad_line").isNull())
     )

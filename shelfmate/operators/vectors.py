@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from shelfmate.functions.keys import hash_bucket
 from shelfmate.operators.joins import lookup
-from shelfmate.sources.scratch import having, materialize, summarize
+from shelfmate.sources.scratch import materialize
+from shelfmate.sources.sizes import having, summarize
+
+# For each kind of vector, the columns of the long table and the lists that they become.
+RATED_ITEMS = {"item_id": "item_ids", "rating": "ratings"}
+RATERS = {"user_id": "user_ids", "rating": "ratings"}
+COUNTS = {"other_item_id": "other_item_ids", "n_users": "n_users"}
 
 
 def pack(
@@ -20,10 +26,12 @@ def pack(
     keys = [key]
     if piece_size:
         rows = materialize(rows)
-        large = having(summarize(rows, key, n_pieces=f"ceil(count(*) / {piece_size})"), "n_pieces > 1")
+        sizes = summarize(rows, key, n_pieces=f"ceil(count(*) / {piece_size})")
+        large = having(sizes, "n_pieces > 1")
         piece = hash_bucket(F.coalesce("n_pieces", F.lit(1)), next(iter(lists)))
         rows, keys = lookup(rows, large, key, "left").withColumn("piece", piece), [key, "piece"]
-    packed = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*lists))).alias("entries"))
+    entries = F.sort_array(F.collect_list(F.struct(*lists)))
+    packed = rows.groupBy(*keys).agg(entries.alias("entries"))
     return packed.select(*keys, *(F.col("entries")[c].alias(name) for c, name in lists.items()))
 
 
@@ -32,11 +40,6 @@ def unpack(vectors: DataFrame, key: str, lists: dict[str, str]) -> DataFrame:
     return vectors.select(key, F.inline(F.arrays_zip(*lists.values())).alias(*lists))
 
 
-RATED_ITEMS = {"item_id": "item_ids", "rating": "ratings"}
-RATERS = {"user_id": "user_ids", "rating": "ratings"}
-COUNTS = {"other_item_id": "other_item_ids", "n_users": "n_users"}
-
-
 def user_vectors(ratings: DataFrame, piece_size: int | None = None) -> DataFrame:
     """Pack ratings as ``(user_id, item_ids, ratings)``."""
     return pack(ratings, "user_id", RATED_ITEMS, piece_size)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfmate.operators.joins import MAX_PARTS_PER_TASK, Keys, hot_keys, key_list
 from shelfmate.session import parallelism
-from shelfmate.sources.scratch import materialize, size_of
+from shelfmate.sources.scratch import materialize
+from shelfmate.sources.sizes import size_of
 
 # monotonically_increasing_id keeps the row's number within its partition in this many low bits.
 ROW_NUMBER_BITS = 33
@@ -59,7 +60,10 @@ def with_preceding(
     marked = rows.join(F.broadcast(hot.select(by, F.lit(True).alias("_hot"))), by, "left")
     n_stretches = MAX_PARTS_PER_TASK * parallelism(rows.sparkSession)
     cutter = QuantileDiscretizer(
-        numBuckets=n_stretches, relativeError=0.5 / n_stretches, inputCol=order, outputCol="_stretch"
+        inputCol=order,
+        outputCol="_stretch",
+        numBuckets=n_stretches,
+        relativeError=0.5 / n_stretches,
     ).fit(marked.where("_hot"))
     stretch = F.when(F.col("_hot"), F.col("_stretch").cast("int")).otherwise(0)
     cut = cutter.transform(marked).withColumn("_stretch", stretch)

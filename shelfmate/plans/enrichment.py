@@ -15,11 +15,12 @@ def enrich_order_files(
     """Write every order of a mixed feed with the last name and price listed for its product.
 
     The output folder must not exist, and appears only if the job succeeds. If ``strict``, an
-    invalid product id or an order without a product fails the job; otherwise such lines are skipped.
+    invalid product id or an order without a product fails the job; if not, the line is skipped.
     """
     Folder(spark, output_path).refuse_existing()
     with scratch_scope(spark):
-        write_enriched_orders(enrich_orders(scan_text_lines(spark, input_path), strict), output_path)
+        enriched = enrich_orders(scan_text_lines(spark, input_path), strict)
+        write_enriched_orders(enriched, output_path)
 
 
 def write_enriched_orders(enriched: DataFrame, path: str) -> None:

@@ -7,7 +7,7 @@ shuffled and rewritten. Events that are replayed or out of date change nothing.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmate.operators.cooccurrence import added_counts
+from shelfmate.operators.cooccurrence import added_counts, cooccurrence_counts, unordered_counts
 from shelfmate.operators.joins import join_unique, keep_matching
 from shelfmate.operators.pairs import ITEM_PAIR, mirror
 from shelfmate.operators.ratings import PAIR, latest_ratings, usable_events
@@ -15,7 +15,8 @@ from shelfmate.operators.scoring import LIST_LENGTH, best_items, ratings_of
 from shelfmate.operators.vectors import RATED_ITEMS, pack, unpack
 from shelfmate.plans.store import Change, MaintainedTables
 from shelfmate.plans.upserts import newer_rows
-from shelfmate.sources.scratch import materialize, project, size_of
+from shelfmate.sources.scratch import materialize
+from shelfmate.sources.sizes import having, project, size_of, summarize
 
 
 class StoredUserVectors(MaintainedTables):
@@ -28,11 +29,11 @@ class StoredUserVectors(MaintainedTables):
         if self.store.has("vectors"):
             entries = materialize(entries)
             stored = self.store.read("vectors", matching=project(entries, "user_id"))
-            known = materialize(unpack(stored, "user_id", self.LISTS))
-            changed = materialize(newer_rows(entries, known, PAIR).drop("previous"))
+            earlier = materialize(unpack(stored, "user_id", self.LISTS))
+            changed = materialize(newer_rows(entries, earlier, PAIR).drop("previous"))
             if not size_of(changed).rows:
                 return {}
-            kept = keep_matching(known, project(changed, "user_id"))
+            kept = keep_matching(earlier, project(changed, "user_id"))
             entries = join_unique(kept, changed, PAIR, "left_anti").unionByName(changed)
         return {"vectors": Change(["user_id"], upserted=pack(entries, "user_id", self.LISTS))}
 
@@ -45,15 +46,16 @@ class StoredCooccurrence(MaintainedTables):
     """Keeps who ``rated`` what, and the co-occurrence ``counts`` with the smaller id first."""
 
     def changes(self, batch: DataFrame) -> dict[str, Change]:
-        rated = usable_events(batch).select(*PAIR)
-        known = materialize(self.store.read("rated", matching=project(batch, "user_id"), like=rated))
-        fresh = materialize(rated.distinct().join(known, PAIR, "left_anti"))
-        if self.store.has("rated") and not size_of(fresh).rows:
-            return {}
-        return {
-            "rated": Change(appended=fresh),
-            "counts": Change(ITEM_PAIR, increments=added_counts(known, fresh)),
-        }
+        fresh = materialize(usable_events(batch).select(*PAIR).distinct())
+        if self.store.has("rated"):
+            earlier = materialize(self.store.read("rated", matching=project(fresh, "user_id")))
+            fresh = materialize(join_unique(fresh, earlier, PAIR, "left_anti"))
+            if not size_of(fresh).rows:
+                return {}
+            added = added_counts(earlier, fresh)
+        else:
+            added = unordered_counts(fresh)
+        return {"rated": Change(appended=fresh), "counts": Change(ITEM_PAIR, increments=added)}
 
     def counts(self) -> DataFrame:
         """Return ``(item_id, other_item_id, n_users)`` for half of the matrix."""
@@ -77,26 +79,26 @@ class StoredRecommendations(MaintainedTables):
         self.k = k
 
     def changes(self, batch: DataFrame) -> dict[str, Change]:
-        store, incoming = self.store, latest_ratings(batch, "seq")
-        if not store.has("ratings"):
-            ratings = materialize(incoming)
-            added = materialize(added_counts(ratings.limit(0), ratings))
-            return self._tables(ratings, added, best_items(ratings, mirror(added), self.k))
-
-        stored = store.read("ratings")
-        known = ratings_of(stored, batch)
-        changed = materialize(newer_rows(incoming, known, PAIR))
-        if not size_of(changed).rows:
-            return {}
-        added = materialize(added_counts(known, changed.where("previous IS NULL")))
-        changed = changed.drop("previous")
-        ratings = join_unique(stored, changed, PAIR, "left_anti").unionByName(changed)
-        bystanders = keep_matching(stored, materialize(mirror(added).select("item_id").distinct()))
-        users = materialize(bystanders.unionByName(changed).select("user_id").distinct())
-        affected = ratings_of(ratings, users)
-        before = store.read("counts", matching=project(affected, "item_id"))
-        counts = before.union(mirror(added)).groupBy(*ITEM_PAIR).agg(F.sum("n_users").alias("n_users"))
-        return self._tables(changed, added, best_items(affected, counts, self.k))
+        changed = latest_ratings(batch, "seq")
+        if self.store.has("ratings"):
+            stored = self.store.read("ratings")
+            earlier = ratings_of(stored, batch)
+            changed = materialize(newer_rows(changed, earlier, PAIR))
+            if not size_of(changed).rows:
+                return {}
+            added = materialize(mirror(added_counts(earlier, having(changed, "previous IS NULL"))))
+            changed = project(changed, *stored.columns)
+            scored = self._affected_ratings(stored, changed, added)
+            before = self.store.read("counts", matching=project(scored, "item_id"))
+            counts = summarize(before.union(added), *ITEM_PAIR, n_users="sum(n_users)")
+        else:
+            scored = changed = materialize(changed)
+            counts = added = materialize(cooccurrence_counts(changed))
+        return {
+            "ratings": Change(PAIR, upserted=changed),
+            "counts": Change(ITEM_PAIR, increments=added),
+            "lists": Change(["user_id"], upserted=best_items(scored, counts, self.k)),
+        }
 
     def lists(self) -> DataFrame:
         """Return ``(user_id, rank, item_id, score)`` as of now; later commits do not alter it."""
@@ -109,9 +111,8 @@ class StoredRecommendations(MaintainedTables):
         return old.join(new, PAIR, "full").where("NOT old_rank <=> new_rank")
 
     @staticmethod
-    def _tables(ratings: DataFrame, added: DataFrame, lists: DataFrame) -> dict[str, Change]:
-        return {
-            "ratings": Change(PAIR, upserted=ratings),
-            "counts": Change(ITEM_PAIR, increments=mirror(added)),
-            "lists": Change(["user_id"], upserted=lists),
-        }
+    def _affected_ratings(stored: DataFrame, changed: DataFrame, added: DataFrame) -> DataFrame:
+        """Return all the ratings, after the batch, of the users whose scores may have changed."""
+        bystanders = keep_matching(stored, project(added, "item_id"))
+        users = materialize(bystanders.union(changed).select("user_id").distinct())
+        return ratings_of(join_unique(stored, changed, PAIR, "left_anti").union(changed), users)

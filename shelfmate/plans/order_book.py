@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.operators.catalogue import latest_products
-from shelfmate.operators.joins import lookup
+from shelfmate.operators.orders import find_orphan_orders, join_orders_products
 from shelfmate.plans.store import Change, MaintainedTables
 from shelfmate.plans.upserts import newer_rows
-from shelfmate.sources.scratch import materialize, size_of
+from shelfmate.sources.scratch import materialize
+from shelfmate.sources.sizes import having, project, size_of
 
 KEY = ["product_key"]
 PRODUCT_COLUMNS = ["seq", "name", "price"]
@@ -18,9 +19,9 @@ def shop_feed(orders: DataFrame, products: DataFrame) -> DataFrame:
 
     Orders may have any columns besides ``product_key``. Both inputs may be streams.
     """
-    order = F.struct(*orders.drop(*KEY).columns).alias("order")
-    product = F.struct(*PRODUCT_COLUMNS).alias("product")
-    return orders.select(*KEY, order).unionByName(products.select(*KEY, product), allowMissingColumns=True)
+    orders = orders.select(*KEY, F.struct(*orders.drop(*KEY).columns).alias("order"))
+    products = products.select(*KEY, F.struct(*PRODUCT_COLUMNS).alias("product"))
+    return orders.unionByName(products, allowMissingColumns=True)
 
 
 class OrderBook(MaintainedTables):
@@ -33,28 +34,26 @@ class OrderBook(MaintainedTables):
         """Take in a batch of ``shop_feed`` rows."""
         orders = batch.where(F.col("order").isNotNull()).select(*KEY, "order.*")
         records = batch.where(F.col("product").isNotNull()).select(*KEY, "product.*")
-        stored = self.store.read("products", like=records)
+        stored = self.store.read("products", matching=batch.select(*KEY), like=records)
         revised = materialize(newer_rows(latest_products(records), stored, KEY))
         if self.store.has("products") and not size_of(revised).rows and orders.isEmpty():
             return {}
 
-        same_terms = "previous IS NOT NULL AND name <=> previous.name AND price <=> previous.price"
-        repriced = materialize(revised.where(f"NOT ({same_terms})").select(*KEY))
+        same = "previous IS NOT NULL AND name <=> previous.name AND price <=> previous.price"
+        repriced = project(having(revised, f"NOT ({same})"), *KEY)
         pending = orders.withColumn("action", F.lit("added"))
         for table, action in (("waiting", "added"), ("enriched", "changed")):
             earlier = self.store.read(table, matching=repriced, like=orders)
             pending = pending.union(earlier.select(*orders.columns, F.lit(action)))
 
         revisions = revised.drop("previous")
-        catalogue = latest_products(stored.unionByName(revisions))
-        terms = materialize(catalogue.select(*KEY, "name", "price", F.lit(True).alias("listed")))
-        placed = lookup(pending, terms, KEY, "left")
+        catalogue = materialize(latest_products(stored.unionByName(revisions)))
+        enriched = join_orders_products(pending, catalogue, strict=False)
+        waiting = find_orphan_orders(orders, catalogue)
         return {
             "products": Change(KEY, upserted=revisions),
-            "enriched": Change(KEY, appended=placed.where("listed").drop("listed"), removed=repriced),
-            "waiting": Change(
-                KEY, appended=placed.where("listed IS NULL").select(*orders.columns), removed=repriced
-            ),
+            "enriched": Change(KEY, appended=enriched, removed=repriced),
+            "waiting": Change(KEY, appended=waiting, removed=repriced),
         }
 
     def revise_products(self, records: DataFrame) -> None:
@@ -68,6 +67,6 @@ class OrderBook(MaintainedTables):
         return self.store.read("waiting")
 
     def corrections(self, since: int) -> DataFrame:
-        """Return the enriched orders written after a commit, with ``added`` or ``changed`` as action."""
+        """Return the orders that were ``added`` or ``changed`` after a commit, by ``action``."""
         written = self.store.written_since("enriched", since)
         return written.select(*written.drop("action").columns, "action")

@@ -36,7 +36,7 @@ def read_rating_files(spark: SparkSession, path: str, strict: bool = True) -> Da
 
 
 def write_recommendations(ranked: DataFrame, path: str) -> None:
-    """Write one ``user<TAB>item:score item:score ...`` line per user, ascending across the files."""
+    """Write one ``user<TAB>item:score item:score ...`` line per user, ascending across files."""
     line = F.concat_ws("\t", "user_id", "recommendations").alias("line")
     # Sorting samples its input before it reads it, which must not repeat the ranking.
     lines = materialize(format_recommendations(ranked).select("user_id", line))
@@ -45,6 +45,4 @@ def write_recommendations(ranked: DataFrame, path: str) -> None:
 
 def read_recommendations(spark: SparkSession, path: str) -> DataFrame:
     """Read the job's output as ``(user_id, recommendations)``."""
-    fields = F.split("value", "\t")
-    lines = spark.read.text(path)
-    return lines.select(fields[0].cast("bigint").alias("user_id"), fields[1].alias("recommendations"))
+    return spark.read.csv(path, "user_id bigint, recommendations string", sep="\t", mode="FAILFAST")

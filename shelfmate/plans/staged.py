@@ -58,7 +58,8 @@ def store_count_vectors(
 
 def store_item_ratings(spark: SparkSession, user_vectors_path: str, output_path: str) -> DataFrame:
     """Turn stored user vectors into a stored table of ratings keyed by item."""
-    return persist_stage(vectors.transpose_ratings(read_stage(spark, user_vectors_path)), output_path)
+    ratings = vectors.transpose_ratings(read_stage(spark, user_vectors_path))
+    return persist_stage(ratings, output_path)
 
 
 def store_item_profiles(
@@ -71,8 +72,8 @@ def store_item_profiles(
     """Combine stored count vectors and item ratings into a stored table of item profiles."""
 
     def build() -> DataFrame:
-        ratings, counts = read_stage(spark, item_ratings_path), read_stage(spark, count_vectors_path)
-        return vectors.item_profiles(ratings, counts, piece_size)
+        ratings = read_stage(spark, item_ratings_path)
+        return vectors.item_profiles(ratings, read_stage(spark, count_vectors_path), piece_size)
 
     return _run_stage(spark, output_path, build)
 
@@ -96,7 +97,14 @@ class StagedRecommendation:
     Long vectors are stored in pieces, so no user or item has to fit in one task.
     """
 
-    STAGES = ["user_vectors", "count_vectors", "item_ratings", "item_profiles", "lists"]
+    # The stages in running order, each with the tables that it reads.
+    STAGES = {
+        "user_vectors": ["input"],
+        "count_vectors": ["user_vectors"],
+        "item_ratings": ["user_vectors"],
+        "item_profiles": ["count_vectors", "item_ratings"],
+        "lists": ["item_profiles"],
+    }
 
     def __init__(
         self,
@@ -109,26 +117,24 @@ class StagedRecommendation:
         self.spark = spark
         self.input_path = input_path
         identity = repr((Folder(spark, input_path).file_versions(), strict, k))
-        self.folder = Folder(spark, scratch_path) / hashlib.sha256(identity.encode()).hexdigest()[:16]
+        digest = hashlib.sha256(identity.encode()).hexdigest()
+        self.folder = Folder(spark, scratch_path) / f"stages-{digest[:16]}"
         self.report: dict[str, str] = {}
         pieces = HOT_KEY_ROWS.get(spark)
         self._jobs = {
-            "user_vectors": (partial(store_user_vectors, strict=strict, piece_size=pieces), ["input"]),
-            "count_vectors": (partial(store_count_vectors, piece_size=pieces), ["user_vectors"]),
-            "item_ratings": (store_item_ratings, ["user_vectors"]),
-            "item_profiles": (
-                partial(store_item_profiles, piece_size=pieces),
-                ["count_vectors", "item_ratings"],
-            ),
-            "lists": (partial(store_lists, k=k), ["item_profiles"]),
+            "user_vectors": partial(store_user_vectors, strict=strict, piece_size=pieces),
+            "count_vectors": partial(store_count_vectors, piece_size=pieces),
+            "item_ratings": store_item_ratings,
+            "item_profiles": partial(store_item_profiles, piece_size=pieces),
+            "lists": partial(store_lists, k=k),
         }
 
     def run(self, until: str = "lists") -> DataFrame:
         """Complete the stages up to and including ``until``, and return that stage's table."""
-        paths = {"input": self.input_path}
+        stages, paths = list(self.STAGES), {"input": self.input_path}
         self.report = {}
         with scratch_scope(self.spark, self.folder.path):
-            for stage in self.STAGES[: self.STAGES.index(until) + 1]:
+            for stage in stages[: stages.index(until) + 1]:
                 try:
                     paths[stage] = self._complete(stage, paths)
                 finally:
@@ -151,7 +157,6 @@ class StagedRecommendation:
             return attempts[-1]
         number = int(attempts[-1].rpartition("-")[2]) + 1 if attempts else 1
         path = f"{folder.path}/attempt-{number:04d}"
-        job, inputs = self._jobs[stage]
-        job(self.spark, *(paths[name] for name in inputs), path)
+        self._jobs[stage](self.spark, *(paths[name] for name in self.STAGES[stage]), path)
         self.report[stage] = "ran"
         return path

@@ -18,6 +18,7 @@ from shelfmate.operators.joins import keep_matching, lookup
 from shelfmate.session import side_by_side
 from shelfmate.sources.folders import Folder
 from shelfmate.sources.scratch import scratch_scope
+from shelfmate.sources.sizes import summarize
 
 MANIFEST = "_manifest.json"
 MERGED = "-merged"
@@ -64,7 +65,8 @@ class TableStore:
 
     def last_commit(self) -> int:
         """Return the number of the last commit. They count from 1."""
-        return max((int(name.partition("-")[2]) for name in self.folder.names("commit-")), default=0)
+        names = self.folder.names("commit-")
+        return int(names[-1].removeprefix("commit-")) if names else 0
 
     def last_batch(self) -> int:
         """Return the id of the last streaming batch that was committed, or -1."""
@@ -101,8 +103,8 @@ class TableStore:
             for number in range(commit + 1, manifest["commit"] + 1)
             if (self._commit_folder(number) / name).exists()
         ]
-        rows = self._history(name, {**manifest["tables"][name], "commits": numbers, "merged": False})
-        return rows.where(F.col("_effect") != "removed").drop(*BOOKKEEPING)
+        table = {**manifest["tables"][name], "commits": numbers, "merged": False}
+        return self._history(name, table).where("_effect != 'removed'").drop(*BOOKKEEPING)
 
     def empty(self, name: str) -> DataFrame:
         """Return no rows, with the columns of a table."""
@@ -132,7 +134,9 @@ class TableStore:
         paths = ((self.folder / name).path for name in self.folder.names("commit-"))
         return [path for path in paths if path not in needed]
 
-    def _write(self, name: str, table: dict | None, change: Change, number: int, draft: Folder) -> dict:
+    def _write(
+        self, name: str, table: dict | None, change: Change, number: int, draft: Folder
+    ) -> dict:
         """Write one table's part of a commit, and return its new entry in the manifest."""
         rows = change.rows(number)
         table = table or {
@@ -171,22 +175,16 @@ class TableStore:
 def _current(history: DataFrame, table: dict) -> DataFrame:
     """Reduce the rows of a table's commits to its current rows."""
     key, (first_commit, *later_commits) = table["key"], table["commits"]
-    rows = history.where(F.col("_effect") != "removed")
+    rows = history.where("_effect != 'removed'")
     if not key or not later_commits:
         return rows
     if table["totals"]:
-        values = [name for name in history.columns if name not in key]
-        return rows.groupBy(*key).agg(*((F.max if c in BOOKKEEPING else F.sum)(c).alias(c) for c in values))
-    replaced = (
-        history.where((F.col("_commit") > first_commit) & (F.col("_effect") != "appended"))
-        .groupBy(*key)
-        .agg(F.max("_commit").alias("_replaced_at"))
-    )
-    return (
-        lookup(rows, replaced, key, "left")
-        .where(F.col("_commit") >= F.coalesce("_replaced_at", F.lit(0)))
-        .select(*history.columns)
-    )
+        sums = {name: f"sum({name})" for name in history.drop(*key, *BOOKKEEPING).columns}
+        return summarize(rows, *key, **sums, _effect="'increments'", _commit="max(_commit)")
+    replacing = history.where(f"_commit > {first_commit} AND _effect != 'appended'")
+    replaced = summarize(replacing, *key, _replaced_at="max(_commit)")
+    current = lookup(rows, replaced, key, "left").where("_commit >= coalesce(_replaced_at, 0)")
+    return current.select(*history.columns)
 
 
 class MaintainedTables(ABC):

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from shelfmate.operators.catalogue import latest_products
 from shelfmate.operators.ratings import PAIR, latest_ratings
 from shelfmate.plans.store import Change, MaintainedTables
-from shelfmate.sources.scratch import materialize, project, size_of
+from shelfmate.sources.scratch import materialize
+from shelfmate.sources.sizes import project, size_of
 
 
 def newer_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -56,7 +57,8 @@ class LatestRows(MaintainedTables):
             .when(F.col("written_in") > since, "updated")
             .otherwise("kept")
         )
-        return self.store.read("rows").withColumn("action", action).drop("inserted_in", "written_in")
+        rows = self.store.read("rows").withColumn("action", action)
+        return rows.drop("inserted_in", "written_in")
 
 
 class CurrentRatings(LatestRows):

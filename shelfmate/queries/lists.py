@@ -89,7 +89,8 @@ offers AS (
     FROM (SELECT DISTINCT user_id FROM score_requests WHERE user_id IS NOT NULL))
 SELECT user_id, row_number() OVER (
            PARTITION BY user_id
-           ORDER BY score DESC NULLS LAST, if(score IS NULL, n_raters, 0) DESC, item_id)::INT AS rank,
+           ORDER BY score DESC NULLS LAST, if(score IS NULL, n_raters, 0) DESC, item_id
+       )::INT AS rank,
        item_id, if(score IS NULL, 'popular', 'cooccurrence') AS source, score
 FROM offers ANTI JOIN ratings USING (user_id, item_id) LEFT JOIN scores USING (user_id, item_id)
 QUALIFY rank <= 10"""
@@ -150,7 +151,8 @@ def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 REASONS_SQL = f"""
 WITH {SCORING_CTE}
 SELECT user_id, rank, row_number() OVER (
-           PARTITION BY user_id, rank ORDER BY partial_score DESC, source_item_id)::INT AS reason_rank,
+           PARTITION BY user_id, rank ORDER BY partial_score DESC, source_item_id
+       )::INT AS reason_rank,
        item_id, score, source_item_id, partial_score
 FROM lists JOIN terms USING (user_id, item_id) QUALIFY reason_rank <= 3"""
 

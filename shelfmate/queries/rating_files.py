@@ -19,8 +19,8 @@ def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_user_vectors(spark: SparkSession, data_dir: str) -> str:
-    path = scratch_path(spark, "user_vectors")
-    staged.store_user_vectors(spark, text_folder(spark, data_dir, "rating_lines"), path, strict=False)
+    source, path = text_folder(spark, data_dir, "rating_lines"), scratch_path(spark, "user_vectors")
+    staged.store_user_vectors(spark, source, path, strict=False)
     return path
 
 
@@ -34,9 +34,9 @@ def _stored_counts_and_ratings(spark: SparkSession, data_dir: str) -> tuple[str,
 
 def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the recommendation job leniently from text files to text files, and read its output."""
-    output = scratch_path(spark, "recommendations")
     source = text_folder(spark, data_dir, "rating_lines")
-    recommendation.recommend_from_files(spark, source, output, strict=False)
+    output, scratch = scratch_path(spark, "recommendations"), scratch_path(spark, "stages")
+    recommendation.recommend_from_files(spark, source, output, scratch, strict=False)
     return recommendation.read_recommendations(spark, output)
 
 

@@ -89,7 +89,8 @@ def monthly_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MONTHLY_TOP_PRODUCTS_SQL = f"""
 WITH {SALES_CTE}
-SELECT month, row_number() OVER (PARTITION BY month ORDER BY revenue DESC, product_key)::INT AS rank,
+SELECT month,
+       row_number() OVER (PARTITION BY month ORDER BY revenue DESC, product_key)::INT AS rank,
        product_key, name, revenue
 FROM (SELECT strftime(order_day, '%Y-%m') AS month, product_key, name, sum(amount) AS revenue
       FROM sales WHERE order_day IS NOT NULL AND amount IS NOT NULL GROUP BY ALL)

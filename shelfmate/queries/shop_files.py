@@ -29,7 +29,8 @@ def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render every order that has a product as an output line, without touching any file."""
-    return orders.format_enriched_orders(orders.enrich_orders(_lines(spark, data_dir), strict=False))
+    enriched = orders.enrich_orders(_lines(spark, data_dir), strict=False)
+    return orders.format_enriched_orders(enriched)
 
 
 def write_enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:

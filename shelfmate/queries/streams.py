@@ -46,7 +46,8 @@ def stream_ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 LINE_OUTCOMES_SQL = f"""
 WITH {RATING_LINES_CTE}
 SELECT seq, 'ratings' AS target, user_id, item_id, rating FROM parsed WHERE valid
-UNION ALL BY NAME SELECT seq, 'quarantine' AS target, line AS bad_line FROM parsed WHERE NOT valid"""
+UNION ALL BY NAME
+SELECT seq, 'quarantine' AS target, line AS bad_line FROM parsed WHERE NOT valid"""
 
 
 def stream_enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +85,8 @@ def stream_user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 USER_VECTORS_SQL = f"""
 WITH {RATINGS_CTE}
-SELECT user_id, list(item_id ORDER BY item_id) AS item_ids, list(rating ORDER BY item_id) AS ratings,
-       max(seq) AS last_seq
+SELECT user_id, list(item_id ORDER BY item_id) AS item_ids,
+       list(rating ORDER BY item_id) AS ratings, max(seq) AS last_seq
 FROM ratings GROUP BY user_id"""
 
 

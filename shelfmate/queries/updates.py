@@ -34,7 +34,8 @@ def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGED_RATINGS_SQL = f"""
 WITH {RATINGS_CTE}, {MERGED_RATINGS_CTE}
 SELECT user_id, item_id, m.rating, m.seq,
-       CASE WHEN r.seq IS NULL THEN 'inserted' WHEN batch = 1 THEN 'updated' ELSE 'kept' END AS action
+       CASE WHEN r.seq IS NULL THEN 'inserted' WHEN batch = 1 THEN 'updated' ELSE 'kept' END
+           AS action
 FROM merged m LEFT JOIN ratings r USING (user_id, item_id)"""
 
 
@@ -49,7 +50,8 @@ def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGED_PRODUCTS_SQL = f"""
 WITH {PRODUCTS_CTE}, {MERGED_PRODUCTS_CTE}
 SELECT product_key, m.seq, m.name, m.price,
-       CASE WHEN p.seq IS NULL THEN 'inserted' WHEN batch = 1 THEN 'updated' ELSE 'kept' END AS action
+       CASE WHEN p.seq IS NULL THEN 'inserted' WHEN batch = 1 THEN 'updated' ELSE 'kept' END
+           AS action
 FROM merged m LEFT JOIN products p USING (product_key)"""
 
 

@@ -46,13 +46,12 @@ class Folder:
                 versions.append((str(file.getPath()), file.getLen(), file.getModificationTime()))
         return sorted(versions)
 
-    def create(self, until_exit: bool = False) -> "Folder":
-        """Make the folder, which must be new. With ``until_exit`` it goes when Spark does."""
+    def create_until_exit(self) -> "Folder":
+        """Make the folder, which must be new, and have it removed when the application ends."""
         self.refuse_existing()
         if not self._files.mkdirs(self._path):
             raise OSError(f"could not create {self.path}")
-        if until_exit:
-            self._files.deleteOnExit(self._path)
+        self._files.deleteOnExit(self._path)
         return self
 
     def move_to(self, target: "Folder") -> None:

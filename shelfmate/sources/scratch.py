@@ -9,49 +9,19 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any, NamedTuple
-from weakref import WeakKeyDictionary, WeakSet
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
 from shelfmate.sources.folders import Folder
+from shelfmate.sources.sizes import Known, Size, known, remember, size_metrics
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-WORD_BYTES = 8
-
-
-class Size(NamedTuple):
-    """How many rows a table has, and about how much memory they take uncompressed."""
-
-    rows: int
-    bytes: int
-
 
 _run_folders: dict[tuple[str, str], str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch scope", default=None)
-_sizes: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
-_ceilings: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
-_written: WeakSet[DataFrame] = WeakSet()
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    if spark.sparkContext.master.startswith("local"):
-        return f"file://{tempfile.gettempdir()}"
-    raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-
-
-def _run_folder(spark: SparkSession) -> str:
-    shared = _shared_folder(spark)
-    run = (spark.sparkContext.applicationId, shared)
-    if run not in _run_folders:
-        folder = Folder(spark, shared) / f"shelfmate-{uuid.uuid4().hex}"
-        _run_folders[run] = folder.create(until_exit=True).path
-    return _run_folders[run]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -74,39 +44,9 @@ def scratch_scope(spark: SparkSession, parent: str | None = None) -> Iterator[No
             _scope.reset(token)
 
 
-def _extra_bytes(value: str, kind: T.DataType) -> list[str]:
-    """Return SQL terms for what a value takes beyond its fixed slot in a row."""
-    if isinstance(kind, (T.StringType, T.BinaryType)):
-        return [f"octet_length({value})"]
-    if isinstance(kind, T.StructType):
-        parts = [_extra_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind]
-        return sum(parts, [str(WORD_BYTES * (len(kind) + 1))])
-    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
-        return [f"(array_size({value}) + 2L) * {WORD_BYTES}"]
-    if isinstance(kind, (T.ArrayType, T.MapType)):
-        return [f"octet_length(to_json({value})) * {WORD_BYTES}L"]
-    return []
-
-
-def _size_metrics(table: DataFrame) -> list[Column]:
-    extras = [term for f in table.schema for term in _extra_bytes(f"`{f.name}`", f.dataType)]
-    slots = f"count(*) * {WORD_BYTES * (len(table.schema) + 1)}"
-    size = " + ".join([slots, *(f"coalesce(sum({term}), 0)" for term in extras)])
-    return [F.expr("count(*) AS _rows"), F.expr(f"{size} AS _bytes")]
-
-
-def size_of(table: DataFrame) -> Size:
-    """Measure a table. This runs one job, unless the table was measured or written before."""
-    if table not in _sizes:
-        _sizes[table] = Size(*table.agg(*_size_metrics(table)).first())
-    return _sizes[table]
-
-
-def read_written(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a Parquet table that will not change, so that ``materialize`` need not copy it."""
-    table = (spark.read.schema(schema) if schema else spark.read).parquet(path)
-    _written.add(table)
-    return table
+def materialize(table: DataFrame) -> DataFrame:
+    """Write a table to scratch space and return the copy. A stored table is returned as it is."""
+    return table if known(table).stored else materialize_with(table, {})[0]
 
 
 def materialize_with(
@@ -120,58 +60,28 @@ def materialize_with(
     path = scratch_path(spark, "table")
     observation = Observation()
     named = [F.expr(f"{metric} AS `{name}`") for name, metric in metrics.items()]
-    table.observe(observation, *_size_metrics(table), *named).write.parquet(path)
+    table.observe(observation, *size_metrics(table), *named).write.parquet(path)
     values = dict(observation.get)
+    size = Size(values.pop("_rows"), values.pop("_bytes"))
     written = read_written(spark, path, table.schema)
-    _sizes[written] = Size(values.pop("_rows"), values.pop("_bytes"))
-    return written, values
-
-
-def materialize(table: DataFrame) -> DataFrame:
-    """Write a table to scratch space and return the copy. A written table is returned as it is."""
-    return table if table in _written else materialize_with(table, {})[0]
-
-
-def project(table: DataFrame, *columns: str, **named: str) -> DataFrame:
-    """Select columns and named SQL expressions, passing on what is known about the table.
-
-    The result need not be measured or written again, so the expressions should be cheap, and must
-    not make values longer.
-    """
-    projected = table.selectExpr(*columns, *(f"{sql} AS `{name}`" for name, sql in named.items()))
-    if table in _written:
-        _written.add(projected)
-    for known in (_sizes, _ceilings):
-        if table in known:
-            known[projected] = _resized(known[table], table, projected)
-    return projected
-
-
-def summarize(table: DataFrame, *keys: str, **aggregates: str) -> DataFrame:
-    """Group by ``keys`` and compute named SQL aggregates, each of a fixed-width type.
+    return remember(written, Known(size, exact=True, stored=True)), values
 
-    A summary has no more rows than its input, which often proves it small without measuring it.
-    """
-    columns = [F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items()]
-    summary = table.groupBy(*keys).agg(*columns) if columns else table.select(*keys).distinct()
-    if ceiling := size_ceiling(table):
-        _ceilings[summary] = _resized(ceiling, table, summary)
-    return summary
-
-
-def having(table: DataFrame, condition: str) -> DataFrame:
-    """Filter a table, passing on the size that it cannot exceed."""
-    kept = table.where(condition)
-    if ceiling := size_ceiling(table):
-        _ceilings[kept] = ceiling
-    return kept
 
-
-def size_ceiling(table: DataFrame) -> Size | None:
-    """Return a size that the table cannot exceed, if one is known without running a job."""
-    return _sizes.get(table) or _ceilings.get(table)
+def read_written(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a Parquet table that will not change, so that ``materialize`` need not copy it."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return remember(reader.parquet(path), Known(stored=True))
 
 
-def _resized(size: Size, before: DataFrame, after: DataFrame) -> Size:
-    added_columns = len(after.columns) - len(before.columns)
-    return Size(size.rows, size.bytes + size.rows * WORD_BYTES * added_columns)
+def _run_folder(spark: SparkSession) -> str:
+    """Return this application's own folder inside the shared one, creating it on first use."""
+    shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
+        shared = f"file://{tempfile.gettempdir()}"
+    run = (spark.sparkContext.applicationId, shared)
+    if run not in _run_folders:
+        folder = Folder(spark, shared) / f"shelfmate-{uuid.uuid4().hex}"
+        _run_folders[run] = folder.create_until_exit().path
+    return _run_folders[run]

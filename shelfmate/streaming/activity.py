@@ -13,12 +13,13 @@ from shelfmate.operators.joins import lookup
 from shelfmate.operators.ratings import timed_events
 from shelfmate.operators.windows import top_k
 from shelfmate.plans.store import Change, MaintainedTables
-from shelfmate.sources.scratch import materialize, project
+from shelfmate.sources.scratch import materialize
+from shelfmate.sources.sizes import project, summarize
 from shelfmate.streaming.sink import maintain
 
 
 def track_events(events: DataFrame, tables: MaintainedTables) -> DataStreamWriter:
-    """Feed each timed rating event of a stream to ``tables`` once, however often it is delivered."""
+    """Feed each timed rating event to ``tables`` once, however often it is delivered."""
     return maintain(timed_events(events), tables, once_per="seq")
 
 
@@ -37,14 +38,13 @@ class TrendingItems(MaintainedTables):
         daily = batch.withColumn("day", utc_day("rated_at")).groupBy(*key)
         added = materialize(daily.agg(F.count("*").alias("n_events")))
         reach = self.n_days - 1
-        starts = added.select("day").distinct().select(_days_around("day", reach, 0).alias("window_start"))
-        windows = materialize(starts.distinct().withColumn("day", _days_around("window_start", 0, reach)))
-        days = self.store.read("daily", matching=project(windows, "day"), like=added).unionByName(added)
-        totals = (
-            lookup(days, windows, "day")
-            .groupBy("window_start", "item_id")
-            .agg(F.sum("n_events").alias("n_events"))
+        starts = summarize(added, "day").select(_days_around("day", reach, 0).alias("window_start"))
+        windows = materialize(
+            starts.distinct().withColumn("day", _days_around("window_start", 0, reach))
         )
+        stored = self.store.read("daily", matching=project(windows, "day"), like=added)
+        days = lookup(stored.union(added), windows, "day")
+        totals = summarize(days, "window_start", "item_id", n_events="sum(n_events)")
         charts = top_k(totals, "window_start", [F.desc("n_events"), F.asc("item_id")], self.k)
         return {
             "daily": Change(key, increments=added),
@@ -74,30 +74,20 @@ class RatingSessions(MaintainedTables):
 
     def changes(self, batch: DataFrame) -> dict[str, Change]:
         events = batch.withColumn("slot", self._slot("rated_at"))
-        bursts = events.groupBy("user_id", "slot").agg(
-            F.min("rated_at").alias("started_at"),
-            F.max("rated_at").alias("ended_at"),
-            F.count("*").alias("n_events"),
-        ).drop("slot")
+        span = {"started_at": "min(rated_at)", "ended_at": "max(rated_at)", "n_events": "count(*)"}
+        bursts = summarize(events, "user_id", "slot", **span).drop("slot")
         stored = self.store.read("sessions", matching=project(batch, "user_id"), like=bursts)
-        pieces = bursts.withColumn("is_new", F.lit(True)).union(stored.select(*bursts.columns, F.lit(False)))
+        pieces = bursts.selectExpr("*", "true AS is_new")
+        pieces = pieces.union(stored.selectExpr(*bursts.columns, "false"))
         pieces = materialize(self._with_session_start(pieces))
-        changed = materialize(
-            pieces.groupBy("user_id", F.col("session_start").alias("started_at"))
-            .agg(
-                F.max("ended_at").alias("ended_at"),
-                F.sum("n_events").alias("n_events"),
-                F.bool_or("is_new").alias("is_new"),
-            )
-            .where("is_new")
-            .drop("is_new")
-        )
         swallowed = pieces.where("NOT is_new AND started_at != session_start").select(*self.KEY)
+
         items = events.select("user_id", "slot", "item_id")
-        all_items = self.store.read("items", like=items).unionByName(items)
+        all_items = self.store.read("items", like=items).union(items)
+        changed = self._with_n_items(materialize(self._changed_sessions(pieces)), all_items)
         return {
             "items": Change(appended=items.distinct()),
-            "sessions": Change(self.KEY, upserted=self._with_n_items(changed, all_items), removed=swallowed),
+            "sessions": Change(self.KEY, upserted=changed, removed=swallowed),
         }
 
     def sessions(self) -> DataFrame:
@@ -116,7 +106,16 @@ class RatingSessions(MaintainedTables):
         opened = pieces.withColumn("session_start", F.when(opens, F.col("started_at")))
         return opened.withColumn("session_start", F.max("session_start").over(in_order))
 
+    @staticmethod
+    def _changed_sessions(pieces: DataFrame) -> DataFrame:
+        """Merge the pieces of each session that has a new one."""
+        totals = {"ended_at": "max(ended_at)", "n_events": "sum(n_events)"}
+        sessions = summarize(pieces, "user_id", "session_start", **totals, is_new="bool_or(is_new)")
+        changed = sessions.where("is_new")
+        return changed.selectExpr("user_id", "session_start AS started_at", *totals)
+
     def _with_n_items(self, sessions: DataFrame, items: DataFrame) -> DataFrame:
+        """Count the distinct items in the slots that each session covers."""
         slot = F.explode(F.sequence(self._slot("started_at"), self._slot("ended_at")))
         covered = lookup(items, sessions.withColumn("slot", slot), ["user_id", "slot"])
         return covered.groupBy(*sessions.columns).agg(F.count_distinct("item_id").alias("n_items"))

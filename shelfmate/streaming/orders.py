@@ -7,7 +7,8 @@ from shelfmate.operators.ingest import ingest_orders, ingest_products
 from shelfmate.operators.revenue import add_daily_revenue, daily_revenue
 from shelfmate.plans.order_book import OrderBook, shop_feed
 from shelfmate.plans.store import Change, MaintainedTables
-from shelfmate.sources.scratch import materialize, project
+from shelfmate.sources.scratch import materialize
+from shelfmate.sources.sizes import project
 from shelfmate.streaming.sink import maintain
 
 
@@ -32,7 +33,7 @@ class DailyRevenue(MaintainedTables):
     def changes(self, batch: DataFrame) -> dict[str, Change]:
         added = materialize(daily_revenue(batch, self.products))
         before = self.store.read("days", matching=project(added, "order_day"), like=added)
-        return {"days": Change(["order_day"], upserted=add_daily_revenue(added.unionByName(before)))}
+        return {"days": Change(["order_day"], upserted=add_daily_revenue(added.union(before)))}
 
     def days(self) -> DataFrame:
         """Return ``(order_day, n_rows, n_priced, revenue)``."""

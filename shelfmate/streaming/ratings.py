@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfmate.operators.ingest import bad_rating_lines, ingest_ratings
-from shelfmate.operators.joins import lookup
+from shelfmate.operators.joins import keep_matching, lookup
 from shelfmate.operators.scoring import LIST_LENGTH, best_items, ranked_lists, ratings_of
 from shelfmate.plans.store import Change, MaintainedTables
 from shelfmate.sources.scratch import materialize
+from shelfmate.sources.sizes import project
 from shelfmate.streaming.sink import maintain
 
 
@@ -37,13 +38,20 @@ class RequestLog(MaintainedTables):
     """Appends an answer for each request, scored from stored ``ratings`` and ``counts``."""
 
     def __init__(
-        self, spark: SparkSession, path: str, ratings: DataFrame, counts: DataFrame, k: int = LIST_LENGTH
+        self,
+        spark: SparkSession,
+        path: str,
+        ratings: DataFrame,
+        counts: DataFrame,
+        k: int = LIST_LENGTH,
     ):
         super().__init__(spark, path)
         self.ratings, self.counts, self.k = ratings, counts, k
 
     def changes(self, batch: DataFrame) -> dict[str, Change]:
-        lists = ranked_lists(best_items(ratings_of(self.ratings, batch), self.counts, self.k))
+        rated = ratings_of(self.ratings, batch)
+        counts = keep_matching(self.counts, project(rated, "item_id"))
+        lists = ranked_lists(best_items(rated, counts, self.k))
         answers = lookup(batch, materialize(lists), "user_id", "left").select(
             "request_id",
             "user_id",
@@ -57,5 +65,5 @@ class RequestLog(MaintainedTables):
 
 
 def serve_requests(requests: DataFrame, log: RequestLog) -> DataStreamWriter:
-    """Answer each request of a stream once, however often and however late it is delivered again."""
+    """Answer each request once, however often and however late it is delivered again."""
     return maintain(requests, log, once_per="request_id")

@@ -12,9 +12,12 @@ from shelfmate.sources.folders import Folder
 from shelfmate.sources.scratch import scratch_path
 
 
-def watch_folder(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Stream the Parquet files that land in or below a folder."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(path)
+def watch_folder(
+    spark: SparkSession, path: str, schema: StructType | str, max_batch_bytes: int = 64 * 2**30
+) -> DataFrame:
+    """Stream the Parquet files that land in or below a folder, a backlog in several batches."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
+    return reader.schema(schema).parquet(path)
 
 
 def replay(

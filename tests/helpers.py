@@ -57,8 +57,8 @@ def made_up_events(seed=0, n_events=360, first_seq=0):
     for seq in range(first_seq, first_seq + n_events):
         user = 7 if draw.random() < 0.3 else draw.choice([-5, 5_000_000_000, *range(10, 40 + seed)])
         item = 0 if draw.random() < 0.3 else draw.randrange(-2, 26 if user == 7 else 16 + seed)
-        rated_at = NEW_YEAR + timedelta(days=draw.choice([0, 3, 30]), minutes=15 * draw.randrange(90))
-        event = [seq, user, item, draw.choice(values), rated_at]
+        delay = timedelta(days=draw.choice([0, 3, 30]), minutes=15 * draw.randrange(90))
+        event = [seq, user, item, draw.choice(values), NEW_YEAR + delay]
         if draw.random() < 0.08:
             event[draw.randrange(1, 5)] = None
         if draw.random() < 0.04:

@@ -66,7 +66,9 @@ def test_the_product_in_the_last_file_wins_and_zero_is_a_real_key(spark, tmp_pat
         ("2147483648 big 1", "invalid product id in product line"),
     ],
 )
-def test_a_strict_run_fails_without_output_and_a_lenient_one_skips(spark, tmp_path, output, line, problem):
+def test_a_strict_run_fails_without_output_and_a_lenient_one_skips(
+    spark, tmp_path, output, line, problem
+):
     source = write_files(tmp_path / "in", shop=[*SHOP, line])
     with pytest.raises(PySparkException, match=problem):
         enrich_order_files(spark, source, output)
@@ -100,7 +102,9 @@ def test_empty_input_gives_empty_output(spark, tmp_path, output, job):
     assert read_parts(output) == [] and (tmp_path / "out" / "_SUCCESS").exists()
 
 
-@pytest.mark.parametrize("job", [enrich_order_files, recommend_from_files, staged.store_user_vectors])
+@pytest.mark.parametrize(
+    "job", [enrich_order_files, recommend_from_files, staged.store_user_vectors]
+)
 def test_an_existing_output_folder_is_refused_and_left_alone(spark, tmp_path, job):
     existing = write_files(tmp_path / "out", keep=["earlier output"])
     before = snapshot(existing)

@@ -9,7 +9,14 @@ import pytest
 from shelfmate.operators.communities import item_communities
 from shelfmate.operators.graph import item_components, item_pagerank
 from shelfmate.operators.ratings import dense_core
-from tests.helpers import count_pairs, current_ratings, groups_of, made_up_events, rating_table, rows
+from tests.helpers import (
+    count_pairs,
+    current_ratings,
+    groups_of,
+    made_up_events,
+    rating_table,
+    rows,
+)
 
 
 def chain(items, first_user):

@@ -31,7 +31,7 @@ def apply_twice(tables, batch):
 
 def test_a_rating_is_replaced_only_by_a_greater_seq(spark, tmp_path):
     ratings = CurrentRatings(spark, str(tmp_path))
-    loaded = ratings.apply(event_table(spark, [(10 + item, 1, item, 3.0, None) for item in range(4)]))
+    loaded = ratings.apply(event_table(spark, [(10 + item, 1, item, 3.0) for item in range(4)]))
     updates = [(10, 1, 0, 5.0), (1, 1, 1, 5.0), (20, 1, 2, 3.0), (21, 1, 3, None), (2, 1, 4, 5.0)]
     apply_twice(ratings, event_table(spark, updates))
     assert set(rows(ratings.rows_with_action(loaded))) == {
@@ -95,6 +95,7 @@ def test_catalogue_changes_correct_and_admit_orders(spark, tmp_path):
 
     assert snapshot(tmp_path) == before
     pen, unnamed = (1, "a", "pen", "2.50"), (3, "c", None, None)
-    assert rows(book.enriched()) == Counter([pen, pen, (2, "b", None, "1"), unnamed, (5, "f", "pad", "4")])
+    untouched = [(2, "b", None, "1"), (5, "f", "pad", "4")]
+    assert rows(book.enriched()) == Counter([pen, pen, unnamed, *untouched])
     assert rows(book.waiting()) == Counter([(4, "d"), (None, "e")])
     assert rows(book.corrections(loaded)) == {(*pen, "changed"): 2, (*unnamed, "added"): 1}

@@ -29,7 +29,7 @@ RATING_LINES = {
     "1,2147483648,x": "bad_item",
     "1,2": "bad_rating",
     "1,2,,4": "bad_rating",
-    **{f"1,2,{text}": "bad_rating" for text in ["NaN", "Infinity", "1e999", "4f", "0x1p2", "４", "."]},
+    **{f"1,2,{r}": "bad_rating" for r in ["NaN", "Infinity", "1e999", "4f", "0x1p2", "４", "."]},
 }
 
 SHOP_LINES = {
@@ -51,7 +51,7 @@ def numbered(spark, lines):
 
 
 def test_every_rating_line_goes_to_the_table_or_the_quarantine(spark, tmp_path):
-    loaded = loading.load_ratings(numbered(spark, RATING_LINES), str(tmp_path / "out"), strict=False)
+    loaded = loading.load_ratings(numbered(spark, RATING_LINES), f"{tmp_path}/out", strict=False)
     outcomes = list(enumerate(RATING_LINES.items()))
     valid = [(seq, *result) for seq, (_, result) in outcomes if isinstance(result, tuple)]
     invalid = [(seq, line, result) for seq, (line, result) in outcomes if isinstance(result, str)]
@@ -106,7 +106,7 @@ def test_later_steps_cannot_optimise_a_strict_check_away(spark):
     "parse, valid, invalid",
     [
         (parsing.parse_quantity, {"02": 2, "-3": -3}, ["+2", " 2", "2\n", "1.5", "1234567890", ""]),
-        (parsing.parse_price, {"4": 4, "2.5": Decimal("2.50")}, ["1.999", "-1", "1e2", "2.", "2\n"]),
+        (parsing.parse_price, {"4": 4, "2.1": Decimal("2.1")}, ["1.999", "-1", "1e2", "2.", "2\n"]),
         (
             parsing.parse_day,
             {"20240229": date(2024, 2, 29), "2024-12-31": date(2024, 12, 31)},

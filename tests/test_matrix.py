@@ -29,8 +29,9 @@ def flipped(cells):
     return {(column, row): value for (row, column), value in cells.items()}
 
 
-def matrix_table(session, cells):
-    return table(session, [(*cell, v) for cell, v in cells.items()], "a bigint, b bigint, v double")
+def tables(session, *matrices):
+    records = ([(*cell, value) for cell, value in cells.items()] for cells in matrices)
+    return tuple(table(session, entries, "a bigint, b bigint, v double") for entries in records)
 
 
 @pytest.fixture(scope="module")
@@ -48,32 +49,37 @@ def matrices():
 
 
 def test_every_cell_with_a_term_is_kept(session, matrices):
-    got = multiply(*(matrix_table(session, cells) for cells in matrices))
+    got = multiply(tables(session, *matrices))
     assert rows(got) == Counter((*cell, value) for cell, value in product(*matrices).items())
 
 
 def test_best_cells_of_each_row(session, matrices):
-    got = multiply_top_k(*(matrix_table(session, cells) for cells in matrices), 4)
+    got = multiply_top_k(tables(session, *matrices), k=4)
     expected = best_per_group(product(*matrices), 4)
     assert rows(got.select("row", "rank", "column", "value")) == expected
 
 
 def test_best_cells_of_each_column(session, matrices):
-    got = multiply_top_k(*(matrix_table(session, cells) for cells in matrices), 3, per="column")
+    got = multiply_top_k(tables(session, *matrices), k=3, per="column")
     expected = best_per_group(flipped(product(*matrices)), 3)
     assert rows(got.select("column", "rank", "row", "value")) == expected
 
 
 def test_rounding_decides_ties_but_values_stay_unrounded(session):
-    right = matrix_table(session, {(1, 5): 0.3, (1, 6): 0.1 + 0.2, (1, 7): 0.2})
-    got = multiply_top_k(matrix_table(session, {(1, 1): 1.0}), right, 1, decimals=9)
-    assert rows(got) == {(1, 5, 0.3, 1): 1}
+    factors = tables(session, {(1, 1): 1.0}, {(1, 5): 0.3, (1, 6): 0.1 + 0.2, (1, 7): 0.2})
+    assert rows(multiply_top_k(factors, k=1, decimals=9)) == {(1, 5, 0.3, 1): 1}
+
+
+def test_products_are_added_without_mixing_their_inner_ids(spark):
+    first = tables(spark, {(1, 0): 2.0}, {(0, 5): 3.0})
+    second = tables(spark, {(1, 0): 10.0}, {(0, 5): 1.0, (0, 6): 4.0})
+    assert set(rows(multiply(first, second))) == {(1, 5, 16.0), (1, 6, 40.0)}
 
 
 def test_matrices_that_do_not_meet_give_no_cells(session):
-    left = matrix_table(session, {(1, 1): 1.0, (1, 2): None})
-    assert multiply(left, matrix_table(session, {(2, 1): 1.0})).count() == 0
-    assert multiply_top_k(left, matrix_table(session, {}), 3).count() == 0
+    left = {(1, 1): 1.0, (1, 2): None}
+    assert multiply(tables(session, left, {(2, 1): 1.0})).count() == 0
+    assert multiply_top_k(tables(session, left, {}), k=3).count() == 0
 
 
 def entries(first, second, values):

@@ -46,7 +46,7 @@ def sample(spark, data_root):
 
 def test_biases_are_the_ridge_optimum_and_survive_storage(spark, tmp_path):
     users, items, _ = incidence(RATINGS)
-    design = np.array([[u == x for x in users] + [i == x for x in items] for u, i in RATINGS], float)
+    design = np.array([[*np.equal(users, u), *np.equal(items, i)] for u, i in RATINGS], float)
     values = np.array(list(RATINGS.values()))
     normal = design.T @ design + 5 * np.eye(design.shape[1])
     biases = np.linalg.solve(normal, design.T @ (values - values.mean()))
@@ -103,20 +103,22 @@ def test_dot_product_search_equals_trying_every_item(session):
     rated |= {(int(u), int(i)) for u, i in draw.integers(25, size=(150, 2))}
     scores = {pair: s for pair, s in np.ndenumerate(users @ items.T) if pair not in rated}
     got = best_by_dot_product(
-        table(session, [*enumerate(users), (99, [0.0] * 3)], "user_id bigint, vector array<double>"),
+        table(session, [*enumerate(users), (99, [0] * 3)], "user_id bigint, vector array<double>"),
         table(session, enumerate(items), "item_id bigint, vector array<double>"),
         rating_table(session, dict.fromkeys(rated, 1.0)),
         k=5,
         shard_size=8,
     ).collect()
-    assert {row[:3] for row in got if row[0] != 99} == {row[:3] for row in best_per_group(scores, 5)}
+    expected = best_per_group(scores, 5)
+    assert {row[:3] for row in got if row[0] != 99} == {row[:3] for row in expected}
     assert [row.score for row in got if row[0] == 99] == [0.0] * 5
 
 
 def test_taste_vectors_beat_popularity_on_held_out_items(spark, sample):
     folder, training, held_out = sample
     lists = learning.factor_recommend(spark, folder)
-    assert lists.select(*PAIR).distinct().count() == 10 * training.select("user_id").distinct().count()
+    n_users = training.select("user_id").distinct().count()
+    assert lists.select(*PAIR).distinct().count() == 10 * n_users
     assert lists.join(training, PAIR).count() == 0
     popular = popular_items(training, held_out, training, 10)
     hits, baseline = (list_accuracy(x, held_out, "lists").first().n_hits for x in (lists, popular))

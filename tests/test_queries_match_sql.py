@@ -134,14 +134,16 @@ def made_up_tables():
 
     def product_records(first_seq, count):
         records = [
-            (seq, pick(product(), None, 40), pick("pen", "Pen", None, ""), pick("2.50", price(), None))
+            (seq, pick(product(), None, 40), pick("pen", "Pen", None, ""), pick("2", price(), None))
             for seq in range(first_seq, first_seq + count)
         ]
         return records + records[:5]
 
     def order_record():
         order_id = pick(str(draw.randrange(25)), None, "", "giant", "giant", "giant")
-        key = draw.randrange(45) if order_id == "giant" else pick(min(product(), 3) or 17, None, product())
+        key = pick(min(product(), 3) or 17, None, product())
+        if order_id == "giant":
+            key = draw.randrange(45)
         quantity = pick(str(draw.randrange(-1, 5)), None, " 2", "02", "two", "1" * 11, "999999999")
         return order_id, pick(day(), None), key, quantity
 
@@ -191,8 +193,9 @@ def runs(request, spark, cramped, data_root, tmp_path_factory):
 
 def in_order(relation):
     """Fetch rows sorted by their exact columns first, so that rounding cannot reorder them."""
-    columns = sorted(zip(relation.columns, map(str, relation.types)), key=lambda c: c[1] == "DOUBLE")
-    return relation.order(", ".join(f'"{name}"' for name, _ in columns)).fetchall()
+    types = dict(zip(relation.columns, map(str, relation.types)))
+    columns = sorted(types, key=lambda name: types[name] == "DOUBLE")
+    return relation.order(", ".join(f'"{name}"' for name in columns)).fetchall()
 
 
 def same(got, expected):

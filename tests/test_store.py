@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from shelfmate.plans.store import Change, TableStore
-from shelfmate.sources.scratch import materialize, scratch_path, scratch_scope, size_of
+from shelfmate.sources.scratch import materialize, scratch_path, scratch_scope
+from shelfmate.sources.sizes import size_of
 from shelfmate.sources.stages import read_stage
 from tests.helpers import rows, table, write_files
 
@@ -20,17 +21,24 @@ def pairs(spark, *records):
 @pytest.mark.parametrize("max_commits", [16, 2])
 def test_upserts_appends_and_removals_with_and_without_merging(spark, tmp_path, max_commits):
     store = TableStore(spark, str(tmp_path), max_commits)
-    two = pairs(spark, (2, 0)).select("key")
-    steps = [
-        ({"appended": pairs(spark, (1, 1), (1, 1), (2, 2), (None, 0))}, [(1, 1), (1, 1), (2, 2)]),
-        ({"upserted": pairs(spark, (1, 5), (1, 6))}, [(1, 5), (1, 6), (2, 2)]),
-        ({"appended": pairs(spark, (1, 7), (2, 8)), "removed": two}, [(1, 5), (1, 6), (1, 7), (2, 8)]),
-        ({"removed": two}, [(1, 5), (1, 6), (1, 7)]),
-        ({"upserted": pairs(spark, (1, 9))}, [(1, 9)]),
+    key, two = ["key"], pairs(spark, (2, 0)).select("key")
+    changes = [
+        Change(key, appended=pairs(spark, (1, 1), (1, 1), (2, 2), (None, 0))),
+        Change(key, upserted=pairs(spark, (1, 5), (1, 6))),
+        Change(key, appended=pairs(spark, (1, 7), (2, 8)), removed=two),
+        Change(key, removed=two),
+        Change(key, upserted=pairs(spark, (1, 9))),
     ]
-    for change, _ in steps:
-        store.commit({"table": Change(["key"], **change)})
-    for number, (_, expected) in enumerate(steps, 1):
+    states = [
+        [(1, 1), (1, 1), (2, 2)],
+        [(1, 5), (1, 6), (2, 2)],
+        [(1, 5), (1, 6), (1, 7), (2, 8)],
+        [(1, 5), (1, 6), (1, 7)],
+        [(1, 9)],
+    ]
+    for change in changes:
+        store.commit({"table": change})
+    for number, expected in enumerate(states, 1):
         assert rows(store.read("table", as_of=number)) == Counter([*expected, (None, 0)])
     assert rows(store.written_since("table", 2)) == Counter([(1, 7), (2, 8), (1, 9)])
     assert len(store.obsolete_paths()) == (4 if max_commits == 2 else 0)
@@ -48,7 +56,7 @@ def test_increments_add_up(spark, tmp_path, max_commits):
 def test_a_commit_that_fails_midway_changes_no_table(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     store.commit({name: Change(["key"], upserted=pairs(spark, (1, 1))) for name in "ab"})
-    failing = spark.range(9).selectExpr("int(id) AS key", "if(id < 8, id, raise_error('lost')) AS value")
+    failing = spark.range(9).selectExpr("1 AS key", "if(id < 8, id, raise_error('lost')) AS value")
     with pytest.raises(PySparkException, match="lost"):
         store.commit({"a": Change(["key"], pairs(spark, (1, 2))), "b": Change(["key"], failing)})
     assert rows(store.read("a")) == rows(store.read("b")) == {(1, 1): 1}

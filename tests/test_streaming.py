@@ -51,7 +51,7 @@ def crash_once(monkeypatch, tables, when):
 
 
 @pytest.mark.parametrize("when", ["before", "after"])
-def test_revenue_is_neither_lost_nor_doubled_by_a_crash(spark, tmp_path, deliver, monkeypatch, when):
+def test_a_crash_neither_loses_nor_doubles_revenue(spark, tmp_path, deliver, monkeypatch, when):
     products = table(spark, [(1, "2.50")], "product_key bigint, price string")
     revenue = DailyRevenue(spark, str(tmp_path / "store"), products)
     run = partial(deliver, partial(maintain, tables=revenue), SCHEMAS["order_log"])
@@ -84,9 +84,10 @@ def test_a_late_event_merges_the_sessions_that_it_bridges(spark, tmp_path, deliv
 
     def sessions():
         minutes = (f"(unix_seconds({c}) % 86400) DIV 60" for c in ("started_at", "ended_at"))
-        return sorted(rows(stored.sessions().selectExpr(*minutes, "n_events", "n_items")).elements())
+        return sorted(stored.sessions().selectExpr(*minutes, "n_events", "n_items").collect())
 
-    run([event(1, 8, minutes=10), event(2, 8, minutes=70), event(3, 8, minutes=100, microseconds=1)])
+    just_too_late = event(3, 8, minutes=100, microseconds=1)
+    run([event(1, 8, minutes=10), event(2, 8, minutes=70), just_too_late])
     assert sessions() == [(10, 10, 1, 1), (70, 70, 1, 1), (100, 100, 1, 1)]
     run([event(4, 9, minutes=40), event(5, 8, minutes=0), event(2, 8, minutes=70)])
     assert sessions() == [(0, 70, 4, 2), (100, 100, 1, 1)]

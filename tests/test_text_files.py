@@ -22,7 +22,8 @@ def lines_in_order(session, path):
 
 
 def test_seq_follows_file_name_then_position(splitting, tmp_path):
-    files = {name: [f"{name} {n}" for n in range(size)] for name, size in [("a b", 9), ("a!", 700), ("b", 3)]}
+    sizes = {"a b": 9, "a!": 700, "b": 3}
+    files = {name: [f"{name} {n}" for n in range(size)] for name, size in sizes.items()}
     files["b"] += ["", "  ", "茶杯\t"]
     assert lines_in_order(splitting, write_files(tmp_path, **files)) == sum(files.values(), [])
 
@@ -38,7 +39,7 @@ def test_an_archive_survives_the_trip_through_text_files(splitting, tmp_path, ke
 def test_output_is_sorted_by_number_across_files_and_a_hot_key_is_divided(splitting, tmp_path):
     keyed = splitting.range(0, 900, 1, 6).selectExpr("if(id % 3 > 0, 17, 50 - id DIV 9) AS key")
     write_sorted_lines(keyed.selectExpr("key", "string(key) AS line"), "key", str(tmp_path / "out"))
-    assert list(map(int, read_parts(tmp_path / "out"))) == sorted(row.key for row in keyed.collect())
+    assert [*map(int, read_parts(tmp_path / "out"))] == sorted(row.key for row in keyed.collect())
     assert max(len(part.read_text().split()) for part in (tmp_path / "out").glob("part-*")) < 400
 
 

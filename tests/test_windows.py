@@ -19,9 +19,10 @@ def skewed(session):
 @pytest.mark.parametrize("how", ["max", "sum"])
 def test_with_preceding_equals_a_plain_window(session, how):
     frame = skewed(session)
-    earlier = Window.partitionBy("key").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
-    expected = frame.withColumn("before", getattr(F, how)("value").over(earlier))
-    assert rows(with_preceding(frame, "key", "position", how, F.col("value"), "before")) == rows(expected)
+    earlier = Window.partitionBy("key").orderBy("position")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    got = with_preceding(frame, "key", "position", how, F.col("value"), "before")
+    assert rows(got) == rows(frame.withColumn("before", getattr(F, how)("value").over(earlier)))
 
 
 def test_global_rank_numbers_rows_across_partitions(spark):
