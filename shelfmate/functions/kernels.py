@@ -28,7 +28,8 @@ class SparseTile:
     """
 
     def __init__(self, records: pa.Table):
-        records = records.sort_by("inner")
+        # A fixed order of addition makes the sums repeatable.
+        records = records.sort_by([("inner", "ascending"), ("product", "ascending")])
         rows, left, right = (
             pc.list_flatten(records[name]).to_numpy() for name in ("rows", "left", "right")
         )

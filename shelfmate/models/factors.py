@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from shelfmate.functions import kernels
 from shelfmate.functions.keys import hash_bucket, hash_fraction
 from shelfmate.models.base import TableModel
-from shelfmate.operators.joins import lookup
+from shelfmate.operators.joins import fan_out_tasks, lookup
 from shelfmate.operators.ratings import PAIR
-from shelfmate.session import parallelism
 from shelfmate.sources.scratch import materialize, materialize_with
 
 
@@ -73,7 +72,8 @@ def cross_validate(
     Every combination of settings and fold is a model of its own, and they all share each pass.
     """
     models = [settings for settings in grid for _ in range(n_folds)]
-    spread = materialize(ratings).repartitionByRange(parallelism(ratings.sparkSession), *PAIR)
+    ratings = materialize(ratings)
+    spread = ratings.repartitionByRange(fan_out_tasks(ratings), *PAIR)
     copies = spread.selectExpr("*", f"explode(sequence(0, {len(models) - 1})) AS model")
     tested = hash_bucket(n_folds, *PAIR) == F.lit(list(range(n_folds)) * len(grid))[F.col("model")]
     fitted = _fit_together(copies.where(~tested), models, n_sweeps)

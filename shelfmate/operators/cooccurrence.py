@@ -126,18 +126,38 @@ def association_rules(ratings: DataFrame, min_users: int = 5) -> DataFrame:
     """Find the rules "who rates this also rates that" which hold more often than chance."""
     ratings = materialize(ratings)
     everybody = _n_users(ratings)
-    pairs = describe_both(mirror(_pairs_reaching(ratings, min_users)), rater_counts(ratings))
-    observed = F.col("n_users").cast("decimal(18,0)") * everybody
-    expected = F.col("n_raters").cast("decimal(18,0)") * F.col("other_n_raters")
-    return pairs.where(observed > expected).select(
+    return _pairs_beyond_chance(ratings, min_users, everybody).selectExpr(
         *ITEM_PAIR,
         "n_users",
-        F.try_divide("n_users", F.lit(everybody)).alias("support"),
-        (F.col("n_users") / F.col("n_raters")).alias("confidence"),
-        (observed.cast("double") / expected.cast("double")).alias("lift"),
+        f"try_divide(n_users, {everybody}) AS support",
+        "n_users / n_raters AS confidence",
+        f"double(n_users) * {everybody} / (double(n_raters) * other_n_raters) AS lift",
     )
 
 
+def significant_partners(ratings: DataFrame, k: int = 10, min_users: int = 3) -> DataFrame:
+    """Rank for each item the ``k`` others that it co-occurs with most clearly beyond chance.
+
+    Raw counts favour hits, and lift favours flukes among rare items. The log-likelihood ratio
+    (Dunning, 1993) weighs both the size of the effect and the evidence for it.
+    """
+    ratings = materialize(ratings)
+    everybody = _n_users(ratings)
+    a, b = "double(n_raters)", "double(other_n_raters)"
+    not_a, not_b = f"({everybody} - {a})", f"({everybody} - {b})"
+    cells = [
+        ("n_users", a, b),
+        (f"({a} - n_users)", a, not_b),
+        (f"({b} - n_users)", not_a, b),
+        (f"({not_a} - {b} + n_users)", not_a, not_b),
+    ]
+    terms = (f"if({n} > 0, {n} * ln({n} / {x} * {everybody} / {y}), 0)" for n, x, y in cells)
+    pairs = _pairs_beyond_chance(ratings, min_users, everybody)
+    scored = pairs.withColumn("llr", F.expr(f"2 * ({' + '.join(terms)})"))
+    best = top_k(scored, "item_id", [rounded_desc("llr"), F.asc("other_item_id")], k)
+    return best.select("item_id", "rank", "other_item_id", "n_users", "llr")
+
+
 def user_scoring_load(ratings: DataFrame) -> DataFrame:
     """Give each user's number of items, share of all item pairs, and terms needed for scoring."""
     ratings = materialize(ratings)
@@ -161,6 +181,13 @@ def _n_users(ratings: DataFrame) -> int:
     return ratings.select("user_id").distinct().count()
 
 
+def _pairs_beyond_chance(ratings: DataFrame, min_users: int, everybody: int) -> DataFrame:
+    """Return the ordered pairs that more users rated than independence would give, exactly."""
+    pairs = describe_both(mirror(_pairs_reaching(ratings, min_users)), rater_counts(ratings))
+    observed = F.col("n_users").cast("decimal(18,0)") * everybody
+    return pairs.where(observed > F.col("n_raters").cast("decimal(18,0)") * F.col("other_n_raters"))
+
+
 def _pairs_reaching(ratings: DataFrame, min_users: int) -> DataFrame:
     pairs = frequent_sets(_members(ratings), min_users, max_size=2)
     return pairs.selectExpr(

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfmate.functions.keys import hash_bucket
 from shelfmate.session import BROADCAST_BYTES, HOT_KEY_ROWS, PAIR_TILE_SIDE, parallelism
@@ -37,6 +38,19 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (ceiling is not None and ceiling.bytes <= limit) or size_of(table).bytes <= limit
 
 
+def fan_out_tasks(table: DataFrame) -> int:
+    """Choose the number of tasks for a step that turns each row of a table into many.
+
+    Adaptive execution sizes a stage by its input, and would run such a step in too few tasks.
+    """
+    spark, size = table.sparkSession, known(table).ceiling
+    if size is None:
+        return parallelism(spark)
+    cores = spark.sparkContext.defaultParallelism
+    waves = 1 + size.rows // (cores * HOT_KEY_ROWS.get(spark))
+    return min(cores * waves, MAX_PARTS_PER_TASK * parallelism(spark))
+
+
 def hot_keys(rows: DataFrame, keys: Keys) -> DataFrame:
     """Find the keys with too many rows for one task, with an estimate of their ``n_rows``."""
     threshold = HOT_KEY_ROWS.get(rows.sparkSession)
@@ -86,7 +100,7 @@ def pair_join(
     overrides the rows per side of a tile, for rows that are large themselves.
     """
     keys, spark = key_list(on), left.sparkSession
-    tasks = _fan_out_tasks(left)
+    tasks = fan_out_tasks(left)
     if fits_broadcast(right):
         return left.repartition(tasks, *key_list(spread_by)).join(F.broadcast(right), keys)
     side = tile_side or PAIR_TILE_SIDE.get(spark)
@@ -117,19 +131,22 @@ def _estimated_rows(table: DataFrame, keys: list[str], threshold: int) -> DataFr
     return summarize(table.sample(fraction, seed=0), *keys, n_rows=f"count(*) / {fraction}D")
 
 
-def _fan_out_tasks(table: DataFrame) -> int:
-    """Choose the task count for multiplying a table's rows; smaller tasks keep them in memory."""
-    spark, size = table.sparkSession, known(table).ceiling
-    least = parallelism(spark)
-    waves = size.rows // (least * HOT_KEY_ROWS.get(spark)) if size else 0
-    return least * min(waves + 1, MAX_PARTS_PER_TASK)
-
-
 def _parts(table: DataFrame, n_rows: str, rows_per_part: int) -> Column:
     most = MAX_PARTS_PER_TASK * parallelism(table.sparkSession)
     return F.least(F.ceil(F.col(n_rows) / rows_per_part), F.lit(most)).cast("int")
 
 
+def _salt(table: DataFrame) -> list[str | Column]:
+    """Return what to hash a row by, so that a retried task sends it to the same tile.
+
+    Computed fractions and gathered lists can differ between attempts, and are left out. The
+    partition id separates rows that are all equal.
+    """
+    stable = (T.IntegralType, T.StringType, T.DateType, T.TimestampType)
+    names = [field.name for field in table.schema if isinstance(field.dataType, stable)]
+    return [*names, F.spark_partition_id()]
+
+
 def _cut_into_tiles(
     left: DataFrame, right: DataFrame, keys: list[str], grid: DataFrame
 ) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -138,10 +155,10 @@ def _cut_into_tiles(
 
     def place(side: DataFrame, own: str, other: str) -> DataFrame:
         n_own, n_other = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (own, other))
-        # Comparing structs lets a null key be hot too; the partition id separates equal rows.
+        # Comparing structs lets a null key be hot too.
         return side.join(grid, F.struct(*keys) == F.col("_key"), "left").select(
             *side.columns,
-            hash_bucket(n_own, *side.columns, F.spark_partition_id()).alias(own),
+            hash_bucket(n_own, *_salt(side)).alias(own),
             F.explode(F.sequence(F.lit(0), n_other - 1)).alias(other),
         )
 

@@ -29,7 +29,7 @@ Product = tuple[DataFrame, DataFrame]
 
 CELLS = "row bigint, column bigint, value double, rank int"
 # What matches a left column with a right row.
-LINK = ["product", "inner"]
+LINK = ["inner", "product"]
 # A block is copied to every stripe, so it is kept smaller than the stripe beside it.
 STRIPE_TO_BLOCK_RATIO = 4
 # One task copies the slices of a much used right row to this many blocks.

@@ -13,6 +13,7 @@ from shelfmate.functions.parsing import once, parse_day, parse_price, parse_quan
 from shelfmate.operators.joins import lookup
 from shelfmate.operators.windows import top_k
 from shelfmate.sources.scratch import materialize, materialize_with
+from shelfmate.sources.sizes import summarize
 
 MONEY = "decimal(38,2)"
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -71,6 +72,24 @@ def add_daily_revenue(parts: DataFrame) -> DataFrame:
     )
 
 
+def repricing_error(orders_as_of: DataFrame, products: DataFrame) -> DataFrame:
+    """Show per product how far the last price misstates what its orders were worth on arrival.
+
+    ``orders_as_of`` holds each order's ``price`` at the time. Only rows that can be priced both
+    ways count, and ``n_repriced`` tells how many of them met another price than the last.
+    """
+    then = parse_price(F.col("price")).alias("price_then")
+    sales = _sales(orders_as_of, products, then).where("n_priced > 0 AND price_then IS NOT NULL")
+    return summarize(
+        sales,
+        "product_key",
+        n_priced="sum(n_priced)",
+        n_repriced="sum(if(price_then = unit_price, 0, n_priced))",
+        revenue_on_arrival=f"CAST(sum(units * price_then) AS {MONEY})",
+        overstated_by=f"CAST(sum(units * (unit_price - price_then)) AS {MONEY})",
+    )
+
+
 def order_value_quantiles(
     orders: DataFrame, products: DataFrame, rank_error: float = 0.0005
 ) -> DataFrame:

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from shelfmate.functions.keys import RANKING_DECIMALS
 from shelfmate.operators.cooccurrence import counts_and_giants, strongest_partners
-from shelfmate.operators.joins import keep_matching, lookup, pair_join
+from shelfmate.operators.joins import fan_out_tasks, join_unique, keep_matching, lookup, pair_join
 from shelfmate.operators.matrix import Product, multiply, multiply_top_k
 from shelfmate.operators.pairs import ITEM_PAIR, Giants
 from shelfmate.operators.ratings import PAIR, rater_counts, with_popularity_rank
 from shelfmate.operators.vectors import pack
 from shelfmate.operators.windows import top_k
+from shelfmate.session import HOT_KEY_ROWS
 from shelfmate.sources.scratch import materialize
 from shelfmate.sources.sizes import concatenate, project, summarize
 
@@ -118,16 +119,21 @@ def item_audiences(ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
 def popular_items(ratings: DataFrame, users: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
     """Give each of ``users`` the ``k`` most rated items outside their ``excluded`` pairs.
 
-    A user with ``n`` exclusions finds them among the first ``n + k`` of the popularity chart.
+    A user with ``n`` exclusions finds them among the first ``n + k`` of the popularity chart. That
+    stretch is dealt out in pages, because it is long for a giant account.
     """
     chart = with_popularity_rank(rater_counts(ratings)).select("popularity_rank", "item_id")
-    depth = F.coalesce("count", F.lit(0)) + k
+    exclusions = summarize(excluded, "user_id", n="count(*)")
+    page = HOT_KEY_ROWS.get(ratings.sparkSession)
     places = (
-        users.select("user_id")
-        .join(excluded.groupBy("user_id").count(), "user_id", "left")
-        .select("user_id", F.explode(F.sequence(F.lit(1), depth)).alias("popularity_rank"))
+        join_unique(users.select("user_id"), exclusions, "user_id", "left")
+        .selectExpr("user_id", f"coalesce(n, 0) + {k} AS depth")
+        .selectExpr("*", f"explode(sequence(1L, depth, {page})) AS start")
+        .repartition(fan_out_tasks(users), "user_id", "start")
+        .selectExpr("user_id", f"explode(sequence(start, least(start + {page - 1}, depth)))")
+        .toDF("user_id", "popularity_rank")
     )
-    offers = lookup(places, chart, "popularity_rank").join(excluded, PAIR, "left_anti")
+    offers = join_unique(lookup(places, chart, "popularity_rank"), excluded, PAIR, "left_anti")
     return top_k(offers, "user_id", [F.asc("popularity_rank")], k).drop("popularity_rank")
 
 
@@ -143,7 +149,7 @@ def recommend_with_fallback(
         .fillna({"n_listed": 0})
         .where(F.col("n_listed") < k)
     )
-    taken = lookup(ratings.select(*PAIR).union(listed.select(*PAIR)), short, "user_id", "left_semi")
+    taken = ratings_of(ratings.select(*PAIR).union(listed.select(*PAIR)), short)
     filling = (
         popular_items(ratings, short, taken, k)
         .join(short, "user_id")

@@ -4,7 +4,6 @@ Each stage can be run by itself. ``StagedRecommendation`` runs them all, and can
 without redoing the ones that finished.
 """
 
-import hashlib
 import logging
 from collections.abc import Callable
 from functools import partial
@@ -19,6 +18,7 @@ from shelfmate.session import HOT_KEY_ROWS
 from shelfmate.sources.folders import Folder
 from shelfmate.sources.scratch import scratch_scope
 from shelfmate.sources.stages import is_complete, persist_stage, read_stage
+from shelfmate.sources.text import files_digest
 
 log = logging.getLogger(__name__)
 
@@ -93,7 +93,7 @@ class StagedRecommendation:
     """Runs the five stages under one scratch folder, reusing those that are already complete.
 
     ``report`` tells for each stage reached whether it ``ran``, was ``reused`` or ``failed``. Stages
-    are filed under a digest of the input files and settings, so a changed input starts afresh.
+    are filed under the settings and a digest of the input files, so new input starts afresh.
     Long vectors are stored in pieces, so no user or item has to fit in one task.
     """
 
@@ -116,9 +116,8 @@ class StagedRecommendation:
     ):
         self.spark = spark
         self.input_path = input_path
-        identity = repr((Folder(spark, input_path).file_versions(), strict, k))
-        digest = hashlib.sha256(identity.encode()).hexdigest()
-        self.folder = Folder(spark, scratch_path) / f"stages-{digest[:16]}"
+        mode = "strict" if strict else "lenient"
+        self.folder = Folder(spark, scratch_path) / f"{files_digest(spark, input_path)}-{mode}-{k}"
         self.report: dict[str, str] = {}
         pieces = HOT_KEY_ROWS.get(spark)
         self._jobs = {

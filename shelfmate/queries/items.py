@@ -99,6 +99,30 @@ WHERE p.item_id <> other_item_id AND n_users >= 5
   AND n_users * everybody > a.n_raters * b.n_raters"""
 
 
+def significant_partners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List for every item the ten others that it co-occurs with most clearly beyond chance."""
+    return cooccurrence.significant_partners(current_ratings(spark, data_dir))
+
+
+SIGNIFICANT_PARTNERS_SQL = f"""
+WITH {SCORING_CTE},
+margins AS (
+    SELECT c.*, x.n_raters AS a, y.n_raters AS b, (SELECT count(DISTINCT user_id) FROM ratings) AS n
+    FROM counts c JOIN raters x ON x.item_id = c.item_id JOIN raters y ON y.item_id = other_item_id
+    WHERE c.item_id <> other_item_id AND n_users >= 3),
+cells AS (
+    SELECT *, unnest([n_users, a - n_users, b - n_users, n - a - b + n_users]) AS observed,
+           unnest([a * b, a * (n - b), (n - a) * b, (n - a) * (n - b)]) / n AS expected
+    FROM margins WHERE n_users * n > a * b),
+ratios AS (
+    SELECT item_id, other_item_id, n_users, 2 * sum(observed * ln(observed / expected)) AS llr
+    FROM cells WHERE observed > 0 GROUP BY ALL)
+SELECT item_id, row_number() OVER (
+           PARTITION BY item_id ORDER BY round(llr, 9) DESC, other_item_id)::INT AS rank,
+       other_item_id, n_users, llr
+FROM ratios QUALIFY rank <= 10"""
+
+
 def user_scoring_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which accounts dominate the co-occurrence counts and the cost of scoring."""
     return cooccurrence.user_scoring_load(current_ratings(spark, data_dir))

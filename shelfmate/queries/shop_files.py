@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmate.operators import ingest, orders, validation
+from shelfmate.operators import catalogue, ingest, orders, revenue, validation
 from shelfmate.plans import enrichment, loading
 from shelfmate.queries.common import SHOP_LINES_CTE, numbered_lines, text_folder
 from shelfmate.sources import text
-from shelfmate.sources.scratch import scratch_path
+from shelfmate.sources.scratch import materialize, scratch_path
 from shelfmate.sources.tables import read_table
 
 
@@ -137,6 +137,29 @@ FROM order_lines o ASOF LEFT JOIN product_lines p
 ON o.product_key = p.product_key AND o.seq > p.seq"""
 
 
+def repricing_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per product how much revenue the enrichment job misstates by using the last price."""
+    lines = _lines(spark, data_dir)
+    records = materialize(ingest.ingest_products(lines, strict=False))
+    order_lines = ingest.ingest_orders(lines, strict=False).select("seq", "product_key", "quantity")
+    as_of = orders.enrich_orders_as_of(order_lines, records)
+    return revenue.repricing_error(as_of, catalogue.latest_products(records))
+
+
+REPRICING_ERROR_SQL = f"""
+WITH {SHOP_LINES_CTE},
+priced AS (
+    SELECT e.product_key, try_cast(quantity AS BIGINT) AS units,
+           try_cast(p.price AS DECIMAL(19, 2)) AS earlier,
+           try_cast(e.price AS DECIMAL(19, 2)) AS later
+    FROM enriched e ASOF JOIN product_lines p ON e.product_key = p.product_key AND e.seq > p.seq
+    WHERE regexp_full_match(concat_ws(' ', quantity, p.price, e.price),
+                            '-?[0-9]{{1,9}}( [0-9]{{1,9}}([.][0-9]{{1,2}})?){{2}}'))
+SELECT product_key, count(*) AS n_priced, count(*) FILTER (earlier <> later) AS n_repriced,
+       sum(units * earlier) AS revenue_on_arrival, sum(units * (later - earlier)) AS overstated_by
+FROM priced GROUP BY product_key"""
+
+
 def repeated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the order lines that were delivered more than once."""
     lines = read_table(spark, data_dir, "shop_lines")

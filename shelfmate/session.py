@@ -51,10 +51,7 @@ MATRIX_TILE_ENTRIES = Setting("spark.shelfmate.matrixTileEntries", 4_000_000)
 
 
 def parallelism(spark: SparkSession) -> int:
-    """Return the number of tasks for a stage that produces far more rows than it reads.
-
-    Adaptive execution sizes a stage by its input, and would run such a stage in too few tasks.
-    """
+    """Return the number of tasks that a large stage has in this session."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 

@@ -36,16 +36,6 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
         return sorted(name for name in names if name.startswith(prefix))
 
-    def file_versions(self) -> list[tuple[str, int, int]]:
-        """List the path, length and modification time of every file at or below this path."""
-        versions = []
-        for match in self._files.globStatus(self._path) or []:
-            files = self._files.listFiles(match.getPath(), True)
-            while files.hasNext():
-                file = files.next()
-                versions.append((str(file.getPath()), file.getLen(), file.getModificationTime()))
-        return sorted(versions)
-
     def create_until_exit(self) -> "Folder":
         """Make the folder, which must be new, and have it removed when the application ends."""
         self.refuse_existing()

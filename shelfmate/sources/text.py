@@ -30,9 +30,17 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def file_name_of(path: Column) -> Column:
-    """Name the file at ``seq.path``. The parts in a ``file_name=...`` folder count as one file."""
-    folder = F.regexp_extract(path, r"/file_name=([^/]+)/[^/]+\z", 1)
-    return F.when(folder != "", _unescape(folder)).otherwise(F.substring_index(path, "/", -1))
+    """Name the file at ``seq.path``. The parts of a restored file count as that one file."""
+    folder = F.regexp_extract(path, r"/restored=name-([^/]*)/[^/]+\z", 1)
+    restored = F.when(path.contains("/restored=name-"), F.url_decode(_unescape(folder)))
+    return F.coalesce(restored, F.substring_index(path, "/", -1))
+
+
+def files_digest(spark: SparkSession, path: str) -> str:
+    """Digest the names, lengths and modification times of files, without reading them."""
+    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    digest = "hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))"
+    return files.selectExpr(digest).first()[0].lower()
 
 
 def order_by_key(rows: DataFrame, key: str, *tiebreak: str) -> DataFrame:
@@ -50,12 +58,13 @@ def write_sorted_lines(rows: DataFrame, key: str, path: str) -> None:
 def restore_line_files(archive: DataFrame, path: str, keep_names: bool = False) -> None:
     """Write archived ``(seq, file_name, line)`` rows back out as text, in ``seq`` order.
 
-    With ``keep_names`` each file becomes a ``file_name=...`` folder of parts, so that no single
+    With ``keep_names`` each file becomes a folder of parts that bears its name, so that no single
     task has to write a very large file.
     """
     with Folder(archive.sparkSession, path).publishing() as draft:
         if keep_names:
-            ordered = archive.orderBy("file_name", "seq").select("file_name", "line")
-            ordered.write.partitionBy("file_name").text(draft.path)
+            named = archive.withColumn("restored", F.expr("'name-' || url_encode(file_name)"))
+            ordered = named.orderBy("restored", "seq").select("restored", "line")
+            ordered.write.partitionBy("restored").text(draft.path)
         else:
             archive.orderBy("seq").select("line").write.text(draft.path)

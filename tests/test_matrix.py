@@ -101,6 +101,7 @@ def test_one_tile_keeps_the_best_cells_of_each_row(left, right, long_row, k):
         [
             {
                 "inner": inner,
+                "product": 0,
                 "rows": list(rows_of[inner]),
                 "left": [left[row, inner] for row in rows_of[inner]],
                 "columns": list(columns_of[inner]),

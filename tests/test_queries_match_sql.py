@@ -34,6 +34,7 @@ STATEMENTS = {
     shop_files.ingest_orders: shop_files.ORDER_LINES_SQL,
     shop_files.order_by_key: shop_files.ORDER_LINES_SQL,
     shop_files.enrich_orders_as_of: shop_files.ORDERS_AS_OF_SQL,
+    shop_files.repricing_error: shop_files.REPRICING_ERROR_SQL,
     shop_files.repeated_orders: shop_files.REPEATED_ORDERS_SQL,
     rating_files.recommend: rating_files.RECOMMENDATION_LINES_SQL,
     rating_files.format_recommendations: rating_files.RECOMMENDATION_LINES_SQL,
@@ -65,6 +66,7 @@ STATEMENTS = {
     items.related_items: items.RELATED_ITEMS_SQL,
     items.similar_items_cosine: items.COSINE_NEIGHBOURS_SQL,
     items.item_association_rules: items.ASSOCIATION_RULES_SQL,
+    items.significant_partners: items.SIGNIFICANT_PARTNERS_SQL,
     items.user_scoring_load: items.SCORING_LOAD_SQL,
     items.approx_frequent_pairs: items.FREQUENT_PAIRS_SQL,
     lists.partial_scores: lists.SCORE_TERMS_SQL,
@@ -130,7 +132,8 @@ def made_up_tables():
         return pick(",".join(map(str, fields)), "", "1,2", "user,item,rating")
 
     def archive(lines):
-        return [(3 * n, f"week {n // 100}+a%.txt", line) for n, line in enumerate(lines)]
+        names = ["", "_week 1+a%.txt", "week/2", "週3.txt"]
+        return [(3 * n, names[n // 110], line) for n, line in enumerate(lines)]
 
     def product_records(first_seq, count):
         records = [
