@@ -9,7 +9,7 @@ from shelfmate.models.base import TableModel
 from shelfmate.operators.joins import lookup
 from shelfmate.operators.solver import solve_symmetric
 from shelfmate.sources.scratch import materialize
-from shelfmate.sources.sizes import project, summarize
+from shelfmate.sources.sizes import summarize
 
 
 @dataclass(frozen=True)
@@ -43,8 +43,12 @@ def fit_biases(ratings: DataFrame, penalty: float = 5.0, tolerance: float = 1e-6
     unknowns = summarize(
         excesses, "is_user", "id", diagonal=f"count(*) + {penalty}D", target="sum(excess)"
     )
-    links = project(ends, "is_user", "id", "other_id", other_is_user="NOT is_user", weight="1D")
-    biases = solve_symmetric(unknowns, links, tolerance * penalty)
+
+    def other_sides(biases: DataFrame) -> DataFrame:
+        sent = lookup(ends, biases, ["is_user", "id"])
+        return sent.selectExpr("NOT is_user AS is_user", "other_id AS id", "value")
+
+    biases = solve_symmetric(unknowns, other_sides, tolerance * penalty)
     return BiasModel(
         mean,
         biases.where("is_user").selectExpr("id AS user_id", "x AS user_bias"),

@@ -8,6 +8,7 @@ one node of a smaller graph and the moves begin again.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmate.operators.cooccurrence import cooccurrence_counts
 from shelfmate.operators.graph import item_degrees, item_links
 from shelfmate.operators.joins import lookup
 from shelfmate.operators.pairs import ITEM_PAIR, describe_both
@@ -26,8 +27,9 @@ def item_communities(ratings: DataFrame, tolerance: float = 0.02) -> DataFrame:
     The search ends when all moves together promise less than ``tolerance`` of the modularity.
     """
     ratings = materialize(ratings)
-    links, graph = materialize_with(item_links(ratings), {"weight": "sum(weight)"})
-    nodes = materialize(item_degrees(ratings, links))
+    links = item_links(cooccurrence_counts(ratings))
+    links, graph = materialize_with(links, {"weight": "sum(weight)"})
+    nodes = materialize(item_degrees(ratings))
     labels = nodes.selectExpr("item_id", "item_id AS node")
     for _ in range(MAX_LEVELS if graph["weight"] else 0):
         grouped = _move_nodes(nodes, links, graph["weight"], tolerance)

@@ -10,11 +10,13 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.functions.keys import rounded_desc
-from shelfmate.operators.joins import keep_matching, lookup, pair_join
+from shelfmate.functions.keys import RANKING_DECIMALS, rounded_desc
+from shelfmate.operators.joins import join_unique, keep_matching, lookup, pair_join
 from shelfmate.operators.pairs import (
     ITEM_PAIR,
     Giants,
+    contending_pairs,
+    count_partners,
     describe_both,
     frequent_sets,
     item_pairs,
@@ -25,7 +27,12 @@ from shelfmate.operators.pairs import (
 from shelfmate.operators.ratings import PAIR, rater_counts
 from shelfmate.operators.windows import top_k
 from shelfmate.sources.scratch import materialize
-from shelfmate.sources.sizes import concatenate, having, project, summarize
+from shelfmate.sources.sizes import concatenate, having, project, size_of, summarize
+
+
+def rating_members(ratings: DataFrame, *carried: str) -> DataFrame:
+    """View ratings as group members: each user is a group of the items they rated."""
+    return project(materialize(ratings), "item_id", *carried, group_id="user_id")
 
 
 def cooccurrence_counts(ratings: DataFrame) -> DataFrame:
@@ -35,7 +42,7 @@ def cooccurrence_counts(ratings: DataFrame) -> DataFrame:
 
 def unordered_counts(ratings: DataFrame) -> DataFrame:
     """Return the half of the matrix in which the smaller id comes first."""
-    return _count_users(item_pairs(_members(ratings)))
+    return _count_users(item_pairs(rating_members(ratings)))
 
 
 def counts_and_giants(
@@ -46,7 +53,7 @@ def counts_and_giants(
     One account that rated the whole catalogue would otherwise fill every cell. ``items`` limits
     the counts to the rows of those items.
     """
-    members, giants = set_giants_aside(_members(ratings))
+    members, giants = set_giants_aside(rating_members(ratings))
     if items is None:
         return mirror(_count_users(item_pairs(members))), giants
     wanted = keep_matching(members, project(items, "item_id"))
@@ -74,7 +81,7 @@ def added_counts(earlier: DataFrame, fresh: DataFrame) -> DataFrame:
 
 def strongest_partners(ratings: DataFrame, k: int = 10) -> DataFrame:
     """Rank for each item the ``k`` others that share the most raters, ties to the smaller id."""
-    return top_partners(_members(ratings), k).withColumnRenamed("n_groups", "n_users")
+    return top_partners(rating_members(ratings), k).withColumnRenamed("n_groups", "n_users")
 
 
 def related_items(ratings: DataFrame, k: int = 10) -> DataFrame:
@@ -89,7 +96,7 @@ def similar_items_cosine(ratings: DataFrame, k: int = 10) -> DataFrame:
     """Rank for each item the ``k`` others whose rating vectors have the highest cosine."""
     ratings = materialize(ratings)
     norms = having(summarize(ratings, "item_id", norm="sqrt(sum(rating * rating))"), "norm > 0")
-    pairs = item_pairs(_members(ratings, "rating")).where("item_id != other_item_id")
+    pairs = item_pairs(rating_members(ratings, "rating")).where("item_id != other_item_id")
     products = summarize(pairs, *ITEM_PAIR, n_users="count(*)", dot="sum(rating * other_rating)")
     cosines = describe_both(products, norms).selectExpr(
         *ITEM_PAIR, "n_users", "dot / (norm * other_norm) AS cosine"
@@ -104,12 +111,23 @@ def nearest_neighbours(ratings: DataFrame, k: int = 50) -> DataFrame:
     The weight is ``C(i, j) / sqrt(C(i, i) * C(j, j))``, which stops hits being near everything.
     """
     ratings = materialize(ratings)
-    counts = unordered_counts(ratings).where("item_id != other_item_id")
-    weights = describe_both(counts, rater_counts(ratings)).select(
-        *ITEM_PAIR, F.expr("n_users / sqrt(double(n_raters) * other_n_raters)").alias("weight")
+    raters = materialize(rater_counts(ratings))
+    # Two items' weights can tie after rounding if 1 / sqrt(n_raters) differs by less than this.
+    margin = math.sqrt(size_of(ratings).rows) / 10**RANKING_DECIMALS
+
+    def least_rated(masks: DataFrame) -> DataFrame:
+        items = materialize(join_unique(masks, raters, "item_id"))
+        rarest = top_k(items, "giants", [F.asc("n_raters")], k + 1)
+        close = lookup(items, summarize(rarest, "giants", most="max(n_raters)"), "giants")
+        close = close.where(f"1 / sqrt(most) - 1 / sqrt(n_raters) <= {margin}D")
+        return top_k(close, ["giants", "n_raters"], [F.asc("item_id")], k + 1)
+
+    pairs = contending_pairs(rating_members(ratings), least_rated)
+    weights = describe_both(pairs, raters).selectExpr(
+        *ITEM_PAIR, "n_groups / sqrt(double(n_raters) * other_n_raters) AS weight"
     )
     order = [rounded_desc("weight"), F.asc("other_item_id")]
-    return top_k(mirror(weights), "item_id", order, k).drop("rank")
+    return top_k(weights, "item_id", order, k).drop("rank")
 
 
 def frequent_pairs(ratings: DataFrame, min_share: float = 0.02) -> DataFrame:
@@ -161,18 +179,14 @@ def significant_partners(ratings: DataFrame, k: int = 10, min_users: int = 3) ->
 def user_scoring_load(ratings: DataFrame) -> DataFrame:
     """Give each user's number of items, share of all item pairs, and terms needed for scoring."""
     ratings = materialize(ratings)
-    row_lengths = materialize(summarize(cooccurrence_counts(ratings), "item_id", n="count(*)"))
+    row_lengths = materialize(count_partners(rating_members(ratings)))
     terms = lookup(ratings, row_lengths, "item_id")
-    users = materialize(summarize(terms, "user_id", n_items="count(*)", n_terms="sum(n)"))
+    users = materialize(summarize(terms, "user_id", n_items="count(*)", n_terms="sum(n_partners)"))
     n_pairs = F.pow("n_items", 2)
     share = n_pairs / users.select(F.sum(n_pairs)).scalar()
     return users.select("user_id", "n_items", share.alias("pair_share"), "n_terms")
 
 
-def _members(ratings: DataFrame, *carried: str) -> DataFrame:
-    return project(materialize(ratings), "item_id", *carried, group_id="user_id")
-
-
 def _count_users(pairs: DataFrame) -> DataFrame:
     return summarize(pairs, *ITEM_PAIR, n_users="count(*)")
 
@@ -189,7 +203,7 @@ def _pairs_beyond_chance(ratings: DataFrame, min_users: int, everybody: int) ->
 
 
 def _pairs_reaching(ratings: DataFrame, min_users: int) -> DataFrame:
-    pairs = frequent_sets(_members(ratings), min_users, max_size=2)
+    pairs = frequent_sets(rating_members(ratings), min_users, max_size=2)
     return pairs.selectExpr(
         "item_ids[0] AS item_id", "item_ids[1] AS other_item_id", "n_groups AS n_users"
     )

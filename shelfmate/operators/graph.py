@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.functions.keys import rounded_desc
-from shelfmate.operators.cooccurrence import cooccurrence_counts, strongest_partners
+from shelfmate.operators.cooccurrence import counts_and_giants, strongest_partners
 from shelfmate.operators.joins import lookup
 from shelfmate.operators.pairs import ITEM_PAIR
 from shelfmate.operators.ratings import PAIR
@@ -15,16 +15,16 @@ from shelfmate.sources.scratch import materialize, materialize_with
 from shelfmate.sources.sizes import project, summarize
 
 
-def item_links(ratings: DataFrame) -> DataFrame:
-    """Return the links between different items, in both directions, with their ``weight``."""
-    links = cooccurrence_counts(ratings).where(F.col("item_id") != F.col("other_item_id"))
-    return links.select(*ITEM_PAIR, F.col("n_users").cast("double").alias("weight"))
+def item_links(counts: DataFrame) -> DataFrame:
+    """Turn co-occurrence counts into the links between different items, with their ``weight``."""
+    links = counts.where("item_id != other_item_id")
+    return links.selectExpr(*ITEM_PAIR, "double(n_users) AS weight")
 
 
-def item_degrees(ratings: DataFrame, links: DataFrame) -> DataFrame:
-    """Give every rated item its ``degree``, the total weight of its links."""
-    ends = links.select("item_id", "weight").union(ratings.select("item_id", F.lit(0.0)))
-    return ends.groupBy("item_id").agg(F.sum("weight").alias("degree"))
+def item_degrees(ratings: DataFrame) -> DataFrame:
+    """Give every rated item its ``degree``, the total weight of its links, without pairing."""
+    sized = lookup(ratings, summarize(ratings, "user_id", n_others="count(*) - 1D"), "user_id")
+    return summarize(sized, "item_id", degree="sum(n_others)")
 
 
 def item_components(ratings: DataFrame) -> DataFrame:
@@ -83,12 +83,22 @@ def item_pagerank(ratings: DataFrame, damping: float = 0.85, tolerance: float =
     ``D x`` where ``(D - damping W) x = 1``. Solving that takes far fewer passes than walking does.
     """
     ratings = materialize(ratings)
-    links = materialize(item_links(ratings))
-    nodes = item_degrees(ratings, links).selectExpr(
-        "item_id", "greatest(degree, 1D) AS diagonal", "1D AS target"
-    )
-    damped = project(links, *ITEM_PAIR, weight=f"-{damping}D * weight")
-    visits = project(solve_symmetric(nodes, damped, tolerance), "item_id", n="diagonal * x")
+    counts, giants = counts_and_giants(ratings)
+    links = materialize(item_links(counts))
+
+    def damped_links(vector: DataFrame) -> DataFrame:
+        sent = lookup(links, vector, "item_id")
+        sent = sent.selectExpr("other_item_id AS item_id", "weight * value AS value")
+        if giants:
+            # Through a giant account, an item receives the total of that account's other items.
+            inside = lookup(giants.members, vector, "item_id")
+            totals = materialize(summarize(inside, "giant", total="sum(value)"))
+            shared = lookup(inside, totals, "giant")
+            sent = sent.union(shared.selectExpr("item_id", "total - value"))
+        return sent.selectExpr("item_id", f"-{damping}D * value AS value")
+
+    nodes = project(item_degrees(ratings), "item_id", diagonal="greatest(degree, 1D)", target="1D")
+    visits = project(solve_symmetric(nodes, damped_links, tolerance), "item_id", n="diagonal * x")
     total = visits.select(F.sum("n")).scalar()
     return visits.select("item_id", (F.col("n") / total).alias("pagerank"))
 

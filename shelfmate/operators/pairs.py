@@ -5,6 +5,8 @@ join and the count right behind it; they are never stored or shuffled. Jobs that
 or the frequent results set giant groups aside, and do not pair those up at all.
 """
 
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -37,6 +39,15 @@ class Giants(NamedTuple):
         described = describe_both(pairs, self.masks, "left")
         return described.withColumn(count, F.expr(total)).select(*pairs.columns)
 
+    def reach(self) -> DataFrame:
+        """Count as ``n`` the items that each shares a giant with, working on distinct masks."""
+        kinds = summarize(self.masks, "giants", item_id="min(item_id)", n="count(*)")
+        placed = materialize(lookup(self.members, kinds, "item_id"))
+        others = project(placed, "giant", "n", other_giants="giants")
+        meeting = pair_join(project(placed, "giant", "giants"), others, "giant", "giants")
+        totals = summarize(meeting.drop("giant").distinct(), "giants", n="sum(n)")
+        return lookup(self.masks, materialize(totals), "giants").select("item_id", "n")
+
 
 def set_giants_aside(members: DataFrame, most: int = MAX_GIANTS) -> tuple[DataFrame, Giants | None]:
     """Split members into those of ordinary groups and those of up to ``most`` giants, if any."""
@@ -86,23 +97,39 @@ def describe_both(pairs: DataFrame, items: DataFrame, how: str = "inner") -> Dat
     return lookup(lookup(pairs, items, "item_id", how), others, "other_item_id", how)
 
 
-def top_partners(members: DataFrame, k: int) -> DataFrame:
-    """Rank for each item the ``k`` others that share the most groups, ties to the smaller id.
+def contending_pairs(members: DataFrame, front_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Count ``n_groups`` for the ordered pairs of different items that could make a top list.
 
-    Items that lie in the same giant groups gain the same from them. Among such items only the
-    ``k + 1`` smallest can win a place on that gain alone, so a giant is paired with just those.
+    Those are all pairs within ordinary groups. Items that lie in the same giants gain the same
+    from them, so a giant's members are paired only with the front runners among such items, which
+    ``front_of`` picks from the masks.
     """
     ordinary, giants = set_giants_aside(members)
     counts = mirror(summarize(item_pairs(ordinary), *ITEM_PAIR, n_groups="count(*)"))
     if giants:
-        front = materialize(top_k(giants.masks, "giants", [F.asc("item_id")], k + 1))
-        partners = keep_matching(giants.members, project(front, "item_id"))
-        partners = materialize(partners.withColumnRenamed("item_id", "other_item_id"))
+        front = materialize(front_of(giants.masks).select("item_id"))
+        partners = materialize(keep_matching(giants.members, front).toDF("giant", "other_item_id"))
         extra = pair_join(giants.members, partners, "giant", "item_id").selectExpr(*ITEM_PAIR, "0")
         counts = summarize(counts.union(extra), *ITEM_PAIR, n_groups="sum(n_groups)")
         counts = giants.add_to(counts, "n_groups")
-    counts = counts.where("item_id != other_item_id")
-    return top_k(counts, "item_id", [F.desc("n_groups"), F.asc("other_item_id")], k)
+    return counts.where("item_id != other_item_id")
+
+
+def top_partners(members: DataFrame, k: int) -> DataFrame:
+    """Rank for each item the ``k`` others that share the most groups, ties to the smaller id."""
+    smallest = partial(top_k, by="giants", order=[F.asc("item_id")], k=k + 1)
+    pairs = contending_pairs(members, smallest)
+    return top_k(pairs, "item_id", [F.desc("n_groups"), F.asc("other_item_id")], k)
+
+
+def count_partners(members: DataFrame) -> DataFrame:
+    """Count as ``n_partners`` the items that each shares a group with, itself included."""
+    ordinary, giants = set_giants_aside(members)
+    partners = mirror(summarize(item_pairs(ordinary), *ITEM_PAIR)).withColumn("n", F.lit(1))
+    if giants:
+        partners = giants.add_to(partners, "n").where("n = 1")
+        partners = partners.select("item_id", "n").union(giants.reach())
+    return summarize(partners, "item_id", n_partners="sum(n)")
 
 
 def frequent_sets(members: DataFrame, min_groups: int, max_size: int) -> DataFrame:

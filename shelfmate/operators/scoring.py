@@ -85,6 +85,12 @@ def ratings_of(ratings: DataFrame, users: DataFrame) -> DataFrame:
     return materialize(keep_matching(ratings, project(users, "user_id")))
 
 
+def totals_per_giant(values: DataFrame, giants: Giants) -> DataFrame:
+    """Add up a ``(user_id, item_id, value)`` matrix per user over the items of each giant."""
+    shared = lookup(values.toDF(*PAIR, "value"), giants.members, "item_id")
+    return summarize(shared, "user_id", "giant", total="sum(value)")
+
+
 def approx_recommend(ratings: DataFrame, k: int = LIST_LENGTH, n_partners: int = 40) -> DataFrame:
     """List nearly the best items, scoring with only each item's ``n_partners`` strongest.
 
@@ -223,9 +229,7 @@ def _products(
     """
     rated, products = materialize(_rating_matrix(ratings)), []
     if giants:
-        shared = lookup(rated, giants.members, "item_id")
-        totals = summarize(shared, "user_id", "giant", total="sum(rating)")
-        products.append((totals, project(giants.members, "giant", "item_id", one="1")))
+        products.append((totals_per_giant(rated, giants), project(giants.members, "*", one="1")))
         diagonal = project(giants.members, "item_id", other_item_id="item_id", n_users="0L")
         counts = concatenate(project(counts, *ITEM_PAIR, "n_users"), diagonal)
     # A rated item reaches itself through the diagonal, so a NaN there strikes it off the list.

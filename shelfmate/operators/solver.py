@@ -1,11 +1,16 @@
 """Solving large sparse linear systems whose unknowns stay in a table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
-from shelfmate.operators.joins import lookup
 from shelfmate.sources.scratch import materialize, materialize_with
 from shelfmate.sources.sizes import project, summarize
 
+# Multiplies a vector by a matrix without its diagonal. Both tables have the key columns and
+# ``value``; in the result, a key may have any number of rows, which are added up.
+OffDiagonal = Callable[[DataFrame], DataFrame]
+
 PROGRESS = {
     "energy": "sum(residual * residual / diagonal)",
     "curvature": "sum(image * residual / diagonal)",
@@ -14,25 +19,23 @@ PROGRESS = {
 
 
 def solve_symmetric(
-    unknowns: DataFrame, links: DataFrame, tolerance: float, max_steps: int = 1000
+    unknowns: DataFrame, off_diagonal: OffDiagonal, tolerance: float, max_steps: int = 1000
 ) -> DataFrame:
     """Solve ``A x = b`` for a symmetric, positive definite ``A`` by conjugate gradients.
 
-    ``unknowns`` has the key columns, ``diagonal`` and ``target`` (``b``). ``links`` has the other
-    entries of ``A`` in both directions: the key columns, the same prefixed ``other_``, and
-    ``weight``. Replaces ``target`` by an ``x`` that leaves no equation off by over ``tolerance``.
+    ``unknowns`` has the key columns, the ``diagonal`` of ``A``, and ``b`` as ``target``. In the
+    result, an ``x`` that leaves no equation off by more than ``tolerance`` replaces ``target``.
 
-    The arrangement of Chronopoulos and Gear (1989) needs one pass over the links per step, and
+    The arrangement of Chronopoulos and Gear (1989) needs one multiplication per step, and
     its two dot products are observed while the step's result is being written.
     """
     keys = [name for name in unknowns.columns if name not in ("diagonal", "target")]
-    links = materialize(links)
     state = project(
         materialize(unknowns), *keys, "diagonal", residual="target", x="0D", path="0D", effect="0D"
     )
     last_energy, step = float("inf"), 1.0
     for _ in range(max_steps):
-        state, now = materialize_with(_with_image(state, links, keys), PROGRESS)
+        state, now = materialize_with(_with_image(state, off_diagonal, keys), PROGRESS)
         if (now["worst"] or 0) <= tolerance:
             return project(state, *keys, "diagonal", "x")
         momentum, last_energy = now["energy"] / last_energy, now["energy"]
@@ -44,10 +47,9 @@ def solve_symmetric(
     raise RuntimeError(f"no solution within {tolerance} after {max_steps} steps")
 
 
-def _with_image(state: DataFrame, links: DataFrame, keys: list[str]) -> DataFrame:
+def _with_image(state: DataFrame, off_diagonal: OffDiagonal, keys: list[str]) -> DataFrame:
     """Add ``image``, the product of ``A`` and the residual scaled by the diagonal."""
-    other_keys = {f"other_{key}": key for key in keys}
-    scaled = project(state, **other_keys, scaled="residual / diagonal")
-    sent = lookup(links, scaled, list(other_keys)).selectExpr(*keys, "weight * scaled AS image")
+    scaled = project(state, *keys, value="residual / diagonal")
+    sent = off_diagonal(scaled).withColumnRenamed("value", "image")
     parts = state.selectExpr("*", "residual AS image").unionByName(sent, allowMissingColumns=True)
     return summarize(parts, *keys, **{c: f"sum({c})" for c in parts.columns if c not in keys})

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmate.operators.cooccurrence import cooccurrence_counts
+from shelfmate.operators.cooccurrence import counts_and_giants
 from shelfmate.operators.orders import ENRICHED_FIELDS
 from shelfmate.plans.incremental import StoredCooccurrence, StoredRecommendations, StoredUserVectors
 from shelfmate.plans.order_book import OrderBook
@@ -115,8 +115,9 @@ UPDATED_LISTS_SQL = f"WITH {MERGED_RATINGS_CTE}, {scoring_cte('merged')} FROM li
 def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer a stream of requests with lists scored from stored ratings and counts."""
     ratings = persist_stage(current_ratings(spark, data_dir), scratch_path(spark, "ratings"))
-    counts = persist_stage(cooccurrence_counts(ratings), scratch_path(spark, "counts"))
-    log = RequestLog(spark, scratch_path(spark, "answers"), ratings, counts)
+    counts, giants = counts_and_giants(ratings)
+    counts = persist_stage(counts, scratch_path(spark, "counts"))
+    log = RequestLog(spark, scratch_path(spark, "answers"), ratings, counts, giants)
     replay(read_table(spark, data_dir, "score_requests"), partial(serve_requests, log=log))
     return log.answers()
 

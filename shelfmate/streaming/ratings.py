@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfmate.operators.ingest import bad_rating_lines, ingest_ratings
 from shelfmate.operators.joins import keep_matching, lookup
+from shelfmate.operators.pairs import Giants
 from shelfmate.operators.scoring import LIST_LENGTH, best_items, ranked_lists, ratings_of
 from shelfmate.plans.store import Change, MaintainedTables
 from shelfmate.sources.scratch import materialize
@@ -35,7 +36,10 @@ class RatingInbox(MaintainedTables):
 
 
 class RequestLog(MaintainedTables):
-    """Appends an answer for each request, scored from stored ``ratings`` and ``counts``."""
+    """Appends an answer for each request, scored from stored ``ratings`` and ``counts``.
+
+    ``giants`` are the accounts, if any, that the counts leave out.
+    """
 
     def __init__(
         self,
@@ -43,15 +47,16 @@ class RequestLog(MaintainedTables):
         path: str,
         ratings: DataFrame,
         counts: DataFrame,
+        giants: Giants | None = None,
         k: int = LIST_LENGTH,
     ):
         super().__init__(spark, path)
-        self.ratings, self.counts, self.k = ratings, counts, k
+        self.ratings, self.counts, self.giants, self.k = ratings, counts, giants, k
 
     def changes(self, batch: DataFrame) -> dict[str, Change]:
         rated = ratings_of(self.ratings, batch)
         counts = keep_matching(self.counts, project(rated, "item_id"))
-        lists = ranked_lists(best_items(rated, counts, self.k))
+        lists = ranked_lists(best_items(rated, counts, self.k, giants=self.giants))
         answers = lookup(batch, materialize(lists), "user_id", "left").select(
             "request_id",
             "user_id",

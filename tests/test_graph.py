@@ -71,8 +71,9 @@ def test_pagerank_is_the_long_run_share_of_the_walk(spark):
     assert got == pytest.approx(exact_pagerank(RATINGS), rel=2e-8)
 
 
-def test_pagerank_around_a_hub(cramped):
+def test_pagerank_with_a_hub_and_a_giant_account(cramped):
     star = {(user, item): 1.0 for user in range(1, 30) for item in (0, user)} | {(99, 99): 1.0}
+    star |= {(-1, item): 1.0 for item in range(20, 60)}
     got = dict(item_pagerank(rating_table(cramped, star)).collect())
     assert got == pytest.approx(exact_pagerank(star), rel=2e-8)
 

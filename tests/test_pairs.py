@@ -6,7 +6,14 @@ from itertools import combinations
 
 import pytest
 
-from shelfmate.operators.pairs import frequent_sets, item_pairs, mirror, top_partners
+from shelfmate.operators.cooccurrence import nearest_neighbours
+from shelfmate.operators.pairs import (
+    count_partners,
+    frequent_sets,
+    item_pairs,
+    mirror,
+    top_partners,
+)
 from tests.helpers import best_per_group, count_pairs, groups_of, rows, table
 
 
@@ -36,6 +43,21 @@ def test_top_partners_with_giant_groups(cramped, n_large):
     assert rows(got) == best_per_group(counts, 2)
 
 
+def test_partners_are_counted_once_however_many_giants_hold_them(cramped):
+    members = made_up_members(3)
+    expected = {item: len(others) for item, others in groups_of(count_pairs(members)).items()}
+    assert dict(count_partners(member_table(cramped, members)).collect()) == expected
+
+
+def test_nearest_neighbours_with_giant_accounts(cramped):
+    members = made_up_members(2)
+    counts = count_pairs(members)
+    weights = {(i, j): n / (counts[i, i] * counts[j, j]) ** 0.5 for (i, j), n in counts.items()}
+    best = best_per_group({(i, j): round(w, 9) for (i, j), w in weights.items() if i != j}, 2)
+    got = nearest_neighbours(member_table(cramped, members).toDF("user_id", "item_id"), 2)
+    assert rows(got.drop("weight")) == Counter((item, other) for item, _, other, _ in best)
+
+
 @pytest.mark.parametrize("n_large, min_groups", [(2, 3), (5, 3), (1, 1)])
 def test_frequent_sets_with_giant_groups(cramped, n_large, min_groups):
     members = made_up_members(n_large)
