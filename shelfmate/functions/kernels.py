@@ -2,7 +2,6 @@
 
 import sys
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +12,9 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CELLS_PER_BATCH = 200_000
+# The longest right row is not expanded for the left rows that owe it this share of their terms.
+HUB_SHARE = 0.7
+SIGNS = (-1, 0, 1)
 
 # Column positions and their values; for one row of a product, with the row's id in front.
 Cells = tuple[np.ndarray, np.ndarray]
@@ -48,22 +50,26 @@ class SparseTile:
         self._row_ids, starts = np.unique(rows[by_row], return_index=True)
         self._bounds = [*starts.tolist(), len(rows)]
 
+        longest = self._hub_record = self._lengths.argmax()
+        self._hub = _Hub(self._columns_of[longest], self._values_of[longest], len(column_ids))
+        uses_hub = (self._records == longest) & np.isfinite(self._factors)
+        n_terms = np.add.reduceat(self._lengths[self._records], starts, dtype=np.int64)
+        mostly_hub = self._lengths[longest] > HUB_SHARE * n_terms
+        self._hub_rows = set((np.logical_or.reduceat(uses_hub, starts) & mostly_hub).nonzero()[0])
+
     def all_cells(self) -> Iterator[ProductRow]:
-        for row_id, records, factors in self._left_rows():
-            yield row_id, *_defined(*self._combine(records, factors))
+        for row, row_id in enumerate(self._row_ids):
+            yield row_id, *_defined(*self._combine(*self._left_row(row)))
 
     def best_of_each_row(self, k: int, decimals: int | None) -> Iterator[ProductRow]:
         """Keep the ``k`` largest values of each row, largest first, ties to the smaller column."""
-        longest = self._lengths.argmax()
-        hub = _Hub(self._columns_of[longest], self._values_of[longest], len(self._slot))
-        for row_id, records, factors in self._left_rows():
-            others = records != longest
-            n_other_terms = self._lengths[records[others]].sum()
-            if decimals is None and 4 * n_other_terms < self._lengths[longest] and not others.all():
-                reached = self._combine(records[others], factors[others])
-                columns, values = _defined(*hub.add_to(*reached, factors[~others].sum(), k))
-            else:
-                columns, values = _defined(*self._combine(records, factors))
+        for row, row_id in enumerate(self._row_ids):
+            columns, values, hub_factor = self._cells_beside_hub(row, decimals)
+            if hub_factor is not None:
+                more = self._hub.best_outside(columns, hub_factor, k)
+                columns = np.concatenate([columns, more])
+                values = np.concatenate([values, self._hub.times(hub_factor, more)])
+            columns, values = _defined(columns, values)
             merit = _rounded(values, decimals)
             if len(merit) > k:
                 close = (merit >= np.partition(merit, -k)[-k]).nonzero()
@@ -72,10 +78,15 @@ class SparseTile:
             yield row_id, columns[best], values[best]
 
     def contenders_of_each_column(self, k: int, decimals: int | None) -> Iterator[ProductRow]:
-        """Keep the values that are among the ``k`` largest of their column when they come up."""
+        """Keep a few values of each column, among which are its ``k`` largest."""
         leaders = np.full((len(self._slot), k), -np.inf)
         to_beat = np.full(len(self._slot), -np.inf)
-        for row_id, columns, values in self.all_cells():
+        hub_factors = {}
+        for row, row_id in enumerate(self._row_ids):
+            columns, values, hub_factor = self._cells_beside_hub(row, decimals)
+            if hub_factor is not None:
+                hub_factors[row] = hub_factor
+            columns, values = _defined(columns, values)
             merit, bar = _rounded(values, decimals), to_beat[columns]
             entering = ((merit > bar) | (bar == -np.inf)).nonzero()[0]
             if len(entering):
@@ -83,10 +94,40 @@ class SparseTile:
                 leaders[columns, leaders[columns].argmin(axis=1)] = merit[entering]
                 to_beat[columns] = leaders[columns].min(axis=1)
                 yield row_id, columns, values[entering]
-
-    def _left_rows(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        for row_id, (start, end) in zip(self._row_ids, pairwise(self._bounds)):
-            yield row_id, self._records[start:end], self._factors[start:end]
+        yield from self._contenders_by_hub_alone(hub_factors, k)
+
+    def _contenders_by_hub_alone(self, factors: dict[int, float], k: int) -> Iterator[ProductRow]:
+        """Give each column its ``k`` best cells whose only term is the hub's."""
+        for sign in SIGNS:
+            columns = self._hub.columns_with_sign(sign)
+            vacancies = np.full(len(columns), k)
+            for row in sorted(factors, key=lambda row, sign=sign: -sign * factors[row]):
+                if not len(columns):
+                    break
+                alone = self._hub.outside(self._cells_beside_hub(row, None)[0], columns)
+                values = self._hub.times(factors[row], columns[alone])
+                yield self._row_ids[row], columns[alone], values
+                vacancies -= alone
+                columns, vacancies = columns[vacancies > 0], vacancies[vacancies > 0]
+
+    def _left_row(self, row: int) -> tuple[np.ndarray, np.ndarray]:
+        entries = slice(self._bounds[row], self._bounds[row + 1])
+        return self._records[entries], self._factors[entries]
+
+    def _cells_beside_hub(
+        self, row: int, decimals: int | None
+    ) -> tuple[np.ndarray, np.ndarray, float | None]:
+        """Compute a row's cells, but for those that only the hub reaches if they are the bulk.
+
+        The last result is the row's factor for the hub if cells were left out, and else None.
+        """
+        records, factors = self._left_row(row)
+        if decimals is None and row in self._hub_rows:
+            others = records != self._hub_record
+            hub_factor = factors[~others].sum()
+            columns, sums = self._combine(records[others], factors[others])
+            return columns, sums + self._hub.times(hub_factor, columns), hub_factor
+        return *self._combine(records, factors), None
 
     def _combine(self, records: np.ndarray, factors: np.ndarray) -> Cells:
         """Add up scaled right rows, in time proportional to the number of their entries."""
@@ -111,28 +152,36 @@ class SparseTile:
 class _Hub:
     """A right row so long that it is looked into rather than expanded.
 
-    An item that everybody rated co-occurs with the whole catalogue. A column that a user reaches
-    through it alone can only make their list if it is among the hub's best few.
+    An item that everybody rated co-occurs with the whole catalogue. The cells that it alone
+    reaches are plain multiples of its entries, so the best of them are found by sorting once.
     """
 
     def __init__(self, columns: np.ndarray, values: np.ndarray, n_columns: int):
         self._values = np.bincount(columns, values, n_columns)
         self._free = np.ones(n_columns, bool)
         columns = np.unique(columns)
-        columns, values = _defined(columns, self._values[columns])
+        self._columns, values = _defined(columns, self._values[columns])
         self._best_first = {
-            sign: columns[np.argsort(-sign * values, kind="stable")] for sign in (-1, 0, 1)
+            sign: self._columns[np.argsort(-sign * values, kind="stable")] for sign in SIGNS
         }
 
-    def add_to(self, columns: np.ndarray, sums: np.ndarray, factor: float, k: int) -> Cells:
-        front = self._best_first.get(np.sign(factor), columns)[: k + len(columns)]
-        self._free[columns] = False
-        fresh = front[self._free[front]][:k]
-        self._free[columns] = True
-        columns = np.concatenate([columns, fresh])
-        totals = np.zeros(len(columns))
-        totals[: len(sums)] = sums
-        return columns, totals + factor * self._values[columns]
+    def times(self, factor: float, columns: np.ndarray) -> np.ndarray:
+        # Adding zero turns a negative zero, which would print as such, into a plain one.
+        return factor * self._values[columns] + 0.0
+
+    def columns_with_sign(self, sign: int) -> np.ndarray:
+        return self._columns[np.sign(self._values[self._columns]) == sign]
+
+    def outside(self, taken: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """Tell for each of ``columns`` whether it is not among ``taken``."""
+        self._free[taken] = False
+        free = self._free[columns]
+        self._free[taken] = True
+        return free
+
+    def best_outside(self, taken: np.ndarray, factor: float, k: int) -> np.ndarray:
+        front = self._best_first[np.sign(factor)][: k + len(taken)]
+        return front[self.outside(taken, front)][:k]
 
 
 def _defined(columns: np.ndarray, values: np.ndarray) -> Cells:

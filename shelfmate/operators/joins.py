@@ -96,8 +96,9 @@ def pair_join(
     """Inner-join two tables that may both have many rows per key.
 
     When ``right`` can be broadcast, the work is divided by the columns of ``left`` named in
-    ``spread_by``, so an aggregation that groups by them needs no further shuffle. ``tile_side``
-    overrides the rows per side of a tile, for rows that are large themselves.
+    ``spread_by``, so an aggregation that groups by them needs no further shuffle. Each of their
+    values should have one row per key; it then makes at most as many rows as ``right`` has.
+    ``tile_side`` overrides the rows per side of a tile, for rows that are large themselves.
     """
     keys, spark = key_list(on), left.sparkSession
     tasks = fan_out_tasks(left)

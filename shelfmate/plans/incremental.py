@@ -1,7 +1,7 @@
 """Stored vectors, counts and top lists that follow batches of rating events.
 
-A batch costs a scan of the stored tables, but only the users and items that it touches are
-shuffled and rewritten. Events that are replayed or out of date change nothing.
+A batch reads the stored tables, but only the users and items that it touches are paired, scored
+and rewritten. Events that are replayed or out of date change nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -56,14 +56,16 @@ class OrderBook(MaintainedTables):
             "waiting": Change(KEY, appended=waiting, removed=repriced),
         }
 
-    def revise_products(self, records: DataFrame) -> None:
+    def revise_products(self, records: DataFrame) -> int:
         """Apply a batch that holds only product records."""
-        self.apply(shop_feed(self.store.empty("waiting"), records))
+        return self.apply(shop_feed(self.store.empty("waiting"), records))
 
     def enriched(self) -> DataFrame:
+        """Return the orders that have a product, with its current ``name`` and ``price``."""
         return self.store.read("enriched").drop("action")
 
     def waiting(self) -> DataFrame:
+        """Return the orders whose product has not arrived."""
         return self.store.read("waiting")
 
     def corrections(self, since: int) -> DataFrame:

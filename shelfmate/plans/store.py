@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
 from shelfmate.operators.joins import keep_matching, lookup
 from shelfmate.session import side_by_side
@@ -48,10 +48,34 @@ class Change(NamedTuple):
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
+class Layout(NamedTuple):
+    """Where a table's rows are: in ``commits``, the first of which may hold a ``merged`` copy."""
+
+    schema: dict
+    key: list[str]
+    is_totals: bool
+    commits: list[int]
+    merged: bool = False
+
+    def current(self, history: DataFrame) -> DataFrame:
+        """Reduce the rows of these commits to the table's current rows."""
+        rows = history.where("_effect != 'removed'")
+        if not self.key or len(self.commits) == 1:
+            return rows
+        if self.is_totals:
+            sums = {name: f"sum({name})" for name in rows.drop(*self.key, *BOOKKEEPING).columns}
+            totals = summarize(rows, *self.key, **sums, _commit="max(_commit)")
+            return totals.withColumn("_effect", F.lit("increments"))
+        replacing = history.where(f"_commit > {self.commits[0]} AND _effect != 'appended'")
+        replaced = summarize(replacing, *self.key, _replaced_at="max(_commit)")
+        dated = lookup(rows, replaced, self.key, "left")
+        return dated.where("_commit >= coalesce(_replaced_at, 0)").select(*history.columns)
+
+
 class TableStore:
     """A group of tables under one folder, with one writer at a time.
 
-    A table that is spread over ``max_commits`` commits is written out whole by the next one,
+    A table that is spread over ``max_commits`` commits is also written out whole by the next one,
     which keeps reads cheap.
     """
 
@@ -61,7 +85,7 @@ class TableStore:
         self.max_commits = max_commits
 
     def has(self, name: str) -> bool:
-        return name in self._manifest()["tables"]
+        return name in self._layouts()
 
     def last_commit(self) -> int:
         """Return the number of the last commit. They count from 1."""
@@ -85,76 +109,75 @@ class TableStore:
         be part of the key. A table that was never written reads as empty with the columns of
         ``like``.
         """
-        table = self._manifest(as_of)["tables"].get(name)
-        if table is None:
+        layout = self._layouts(as_of).get(name)
+        if layout is None:
             if like is None:
                 raise FileNotFoundError(f"{self.folder.path} holds no table {name!r}")
             return like.limit(0)
-        rows = self._history(name, table)
+        rows = self._history(name, layout)
         if matching is not None:
             rows = keep_matching(rows, matching)
-        return _current(rows, table).drop(*BOOKKEEPING)
+        return layout.current(rows).drop(*BOOKKEEPING)
 
     def written_since(self, name: str, commit: int) -> DataFrame:
         """Read the rows that later commits upserted, appended or incremented by."""
-        manifest = self._manifest()
-        numbers = [
-            number
-            for number in range(commit + 1, manifest["commit"] + 1)
-            if (self._commit_folder(number) / name).exists()
-        ]
-        table = {**manifest["tables"][name], "commits": numbers, "merged": False}
-        return self._history(name, table).where("_effect != 'removed'").drop(*BOOKKEEPING)
+        later = range(commit + 1, self.last_commit() + 1)
+        numbers = [number for number in later if (self._commit_folder(number) / name).exists()]
+        layout = self._layouts()[name]._replace(commits=numbers, merged=False)
+        return self._history(name, layout).where("_effect != 'removed'").drop(*BOOKKEEPING)
 
     def empty(self, name: str) -> DataFrame:
         """Return no rows, with the columns of a table."""
         return self.written_since(name, self.last_commit())
 
-    def commit(self, changes: Mapping[str, Change], batch: int | None = None) -> int:
-        """Apply changes to several tables at once, and return the number of the last commit."""
-        manifest = self._manifest()
+    def commit(
+        self, changes: Mapping[str, Change], batch: int | None = None, after: int | None = None
+    ) -> int:
+        """Apply changes to several tables at once, and return the number of the last commit.
+
+        ``after`` is the commit that the changes were worked out from. If another writer has
+        committed since, this fails and changes nothing.
+        """
+        after = self.last_commit() if after is None else after
         if not changes:
-            return manifest["commit"]
-        number = manifest["commit"] = manifest["commit"] + 1
-        if batch is not None:
-            manifest["batch"] = batch
+            return after
+        layouts, number = self._layouts(after), after + 1
         with self._commit_folder(number).publishing() as draft:
             writes = [
-                partial(self._write, name, manifest["tables"].get(name), change, number, draft)
+                partial(self._write, name, layouts.get(name), change, number, draft)
                 for name, change in changes.items()
             ]
-            manifest["tables"].update(zip(changes, side_by_side(self.spark, writes)))
+            layouts.update(zip(changes, side_by_side(self.spark, writes)))
+            manifest = {
+                "batch": self.last_batch() if batch is None else batch,
+                "tables": {name: layout._asdict() for name, layout in layouts.items()},
+            }
             draft.write_note(MANIFEST, json.dumps(manifest))
         return number
 
     def obsolete_paths(self) -> list[str]:
         """List the commits that no current row depends on, for a retention job to remove."""
-        tables = self._manifest()["tables"].values()
-        needed = {self._commit_folder(number).path for t in tables for number in t["commits"]}
+        numbers = {number for layout in self._layouts().values() for number in layout.commits}
+        needed = {self._commit_folder(number).path for number in numbers}
         paths = ((self.folder / name).path for name in self.folder.names("commit-"))
         return [path for path in paths if path not in needed]
 
     def _write(
-        self, name: str, table: dict | None, change: Change, number: int, draft: Folder
-    ) -> dict:
-        """Write one table's part of a commit, and return its new entry in the manifest."""
-        rows = change.rows(number)
-        table = table or {
-            "schema": rows.schema.toNullable().jsonValue(),
-            "key": list(change.key),
-            "totals": change.increments is not None,
-            "commits": [],
-            "merged": False,
-        }
-        schema = T.StructType.fromJson(table["schema"])
-        rows.to(schema).write.parquet(f"{draft.path}/{name}")
-        grown = {**table, "commits": [*table["commits"], number]}
-        if len(grown["commits"]) <= self.max_commits:
+        self, name: str, layout: Layout | None, change: Change, number: int, draft: Folder
+    ) -> Layout:
+        """Write one table's part of a commit, and return the table's new layout."""
+        rows, path = change.rows(number), f"{draft.path}/{name}"
+        if layout is None:
+            is_totals = change.increments is not None
+            layout = Layout(rows.schema.toNullable().jsonValue(), list(change.key), is_totals, [])
+        schema = StructType.fromJson(layout.schema)
+        rows.to(schema).write.parquet(path)
+        grown = layout._replace(commits=[*layout.commits, number])
+        if len(grown.commits) <= self.max_commits:
             return grown
-        written = self.spark.read.schema(schema).parquet(f"{draft.path}/{name}")
-        merged = _current(self._history(name, table).union(written), grown)
-        merged.to(schema).write.parquet(f"{draft.path}/{name}{MERGED}")
-        return {**table, "commits": [number], "merged": True}
+        history = self._history(name, layout).union(self.spark.read.schema(schema).parquet(path))
+        grown.current(history).to(schema).write.parquet(path + MERGED)
+        return layout._replace(commits=[number], merged=True)
 
     def _commit_folder(self, number: int) -> Folder:
         return self.folder / f"commit-{number:010d}"
@@ -162,29 +185,17 @@ class TableStore:
     def _manifest(self, number: int | None = None) -> dict:
         number = self.last_commit() if number is None else number
         if not number:
-            return {"commit": 0, "batch": -1, "tables": {}}
+            return {"batch": -1, "tables": {}}
         return json.loads(self._commit_folder(number).read_note(MANIFEST))
 
-    def _history(self, name: str, table: dict) -> DataFrame:
-        paths = [f"{self._commit_folder(number).path}/{name}" for number in table["commits"]]
-        if table["merged"]:
-            paths[0] += MERGED
-        return self.spark.read.schema(T.StructType.fromJson(table["schema"])).parquet(*paths)
+    def _layouts(self, number: int | None = None) -> dict[str, Layout]:
+        return {name: Layout(**entry) for name, entry in self._manifest(number)["tables"].items()}
 
-
-def _current(history: DataFrame, table: dict) -> DataFrame:
-    """Reduce the rows of a table's commits to its current rows."""
-    key, (first_commit, *later_commits) = table["key"], table["commits"]
-    rows = history.where("_effect != 'removed'")
-    if not key or not later_commits:
-        return rows
-    if table["totals"]:
-        sums = {name: f"sum({name})" for name in history.drop(*key, *BOOKKEEPING).columns}
-        return summarize(rows, *key, **sums, _effect="'increments'", _commit="max(_commit)")
-    replacing = history.where(f"_commit > {first_commit} AND _effect != 'appended'")
-    replaced = summarize(replacing, *key, _replaced_at="max(_commit)")
-    current = lookup(rows, replaced, key, "left").where("_commit >= coalesce(_replaced_at, 0)")
-    return current.select(*history.columns)
+    def _history(self, name: str, layout: Layout) -> DataFrame:
+        paths = [f"{self._commit_folder(number).path}/{name}" for number in layout.commits]
+        if layout.merged:
+            paths[0] += MERGED
+        return self.spark.read.schema(StructType.fromJson(layout.schema)).parquet(*paths)
 
 
 class MaintainedTables(ABC):
@@ -199,5 +210,6 @@ class MaintainedTables(ABC):
 
     def apply(self, batch: DataFrame, batch_id: int | None = None) -> int:
         """Bring all the tables up to date with a batch at once. Returns the commit they are at."""
+        start = self.store.last_commit()
         with scratch_scope(self.store.spark):
-            return self.store.commit(self.changes(batch), batch_id)
+            return self.store.commit(self.changes(batch), batch_id, start)

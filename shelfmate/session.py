@@ -12,17 +12,19 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 # None of these is needed for correct results.
+STARTUP_CONFIG = {
+    "spark.ui.enabled": "false",
+    # Recording a call site for every column expression slows iterative jobs down.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
     # Packing sparse vectors makes many short lists, and Spark would start sorting after 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
     # The ids that a stream has seen never expire, so they belong on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Recording a call site for every column expression slows iterative jobs down.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -67,6 +69,11 @@ def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> l
 def build_session(
     name: str = "shelfmate", master: str | None = None, config: dict[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(config or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or reuse a session. Session defaults yield to what ``spark-submit`` was given."""
+    builder = SparkSession.builder.appName(name).config(map={**STARTUP_CONFIG, **(config or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for key, value in SESSION_DEFAULTS.items():
+        if not submitted.contains(key):
+            spark.conf.set(key, (config or {}).get(key, value))
+    return spark

@@ -3,8 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmate.session import parallelism
 from shelfmate.sources.folders import Folder
 
+# Part files are numbered with five digits, so the names of any more would not sort in order.
+MAX_PARTS = 100_000
+
 
 def _unescape(text: Column) -> Column:
     """Undo percent-encoding, in which Spark reports paths and names partition folders."""
@@ -46,7 +50,10 @@ def files_digest(spark: SparkSession, path: str) -> str:
 def order_by_key(rows: DataFrame, key: str, *tiebreak: str) -> DataFrame:
     """Sort across partitions. Even rows that are all equal can be divided among tasks."""
     located = rows.withColumn("_source", F.spark_partition_id())
-    return located.orderBy(key, *tiebreak, "_source").drop("_source")
+    order = [key, *tiebreak, "_source"]
+    if parallelism(rows.sparkSession) <= MAX_PARTS:
+        return located.orderBy(*order).drop("_source")
+    return located.repartitionByRange(MAX_PARTS, *order).sortWithinPartitions(order).drop("_source")
 
 
 def write_sorted_lines(rows: DataFrame, key: str, path: str) -> None:
@@ -64,7 +71,7 @@ def restore_line_files(archive: DataFrame, path: str, keep_names: bool = False)
     with Folder(archive.sparkSession, path).publishing() as draft:
         if keep_names:
             named = archive.withColumn("restored", F.expr("'name-' || url_encode(file_name)"))
-            ordered = named.orderBy("restored", "seq").select("restored", "line")
+            ordered = order_by_key(named, "restored", "seq").select("restored", "line")
             ordered.write.partitionBy("restored").text(draft.path)
         else:
-            archive.orderBy("seq").select("line").write.text(draft.path)
+            order_by_key(archive, "seq").select("line").write.text(draft.path)

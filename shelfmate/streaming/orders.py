@@ -20,7 +20,7 @@ def enrich_order_stream(lines: DataFrame, book: OrderBook) -> DataStreamWriter:
     """
     lines = lines.select("seq", "line")
     feed = shop_feed(ingest_orders(lines, strict=False), ingest_products(lines, strict=False))
-    return maintain(feed, book)
+    return maintain(feed, book, costly=True)
 
 
 class DailyRevenue(MaintainedTables):

@@ -8,20 +8,24 @@ from shelfmate.sources.scratch import materialize_with, scratch_scope
 
 
 def maintain(
-    stream: DataFrame, tables: MaintainedTables, once_per: str | None = None
+    stream: DataFrame,
+    tables: MaintainedTables,
+    once_per: str | None = None,
+    costly: bool = False,
 ) -> DataStreamWriter:
     """Return a writer that applies each micro-batch to ``tables``; set a trigger and start it.
 
     A commit records its batch id, so a batch that Spark repeats after a crash is recognised and
     skipped. The checkpoint lives beside the tables, because neither is of use without the other.
-    ``once_per`` names an id column by which rows that the source delivers again are dropped.
+    ``once_per`` names an id column by which rows that the source delivers again are dropped. The
+    batches of a ``costly`` stream are written down, so that they are computed only once.
     """
     spark = tables.store.spark
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
-            if once_per:
-                # Spark's state advances by reading a batch to its end, even one that is skipped.
+            # Spark's state advances by reading a batch to its end, even one that is skipped.
+            if once_per or costly:
                 batch, _ = materialize_with(batch, {}, spark)
             if batch_id > tables.store.last_batch():
                 tables.apply(batch, batch_id)

@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
-    started = settings.build_session("tests", "local[*]", config)
+    # A failed task is tried once more, as it would be on a cluster.
+    started = settings.build_session("tests", "local[*,2]", config)
     started.sparkContext.setLogLevel("OFF")
     yield started
     started.stop()

@@ -93,7 +93,7 @@ def entries(first, second, values):
     long_row=st.lists(st.sampled_from([*VALUES, math.nan]), min_size=1, max_size=200),
     k=st.integers(1, 4),
 )
-def test_one_tile_keeps_the_best_cells_of_each_row(left, right, long_row, k):
+def test_one_tile_keeps_the_best_cells_of_each_row_and_column(left, right, long_row, k):
     left = {(0, 0): 1.0, **left}
     right = {**{(0, column): value for column, value in enumerate(long_row)}, **right}
     rows_of, columns_of = groups_of(flipped(left)), groups_of(right)
@@ -111,7 +111,15 @@ def test_one_tile_keeps_the_best_cells_of_each_row(left, right, long_row, k):
         ]
     )
     tile = kernels.SparseTile(records)
-    batches = kernels.to_batches(tile.best_of_each_row(k, None), tile.column_ids)
-    cells = [cell for batch in batches for cell in batch.to_pylist()]
-    got = Counter((c["row"], c["rank"], c["column"], c["value"]) for c in cells)
-    assert got == best_per_group(product(left, right), k)
+
+    def cells(product_rows):
+        batches = kernels.to_batches(product_rows, tile.column_ids)
+        return [tuple(cell.values()) for batch in batches for cell in batch.to_pylist()]
+
+    best = cells(tile.best_of_each_row(k, None))
+    expected = product(left, right)
+    assert Counter((r, rank, c, value) for r, c, value, rank in best) == best_per_group(expected, k)
+    contenders = cells(tile.contenders_of_each_column(k, None))
+    by_column = {(column, row): value for row, column, value, _ in contenders}
+    assert len(by_column) == len(contenders)
+    assert best_per_group(by_column, k) == best_per_group(flipped(expected), k)

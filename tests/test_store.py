@@ -63,6 +63,14 @@ def test_a_commit_that_fails_midway_changes_no_table(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) == 1
 
 
+def test_changes_worked_out_from_an_older_commit_are_refused(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.commit({"table": Change(appended=pairs(spark, (1, 1)))}, after=0)
+    with pytest.raises(FileExistsError):
+        store.commit({"table": Change(appended=pairs(spark, (2, 2)))}, after=0)
+    assert rows(store.read("table")) == {(1, 1): 1}
+
+
 def test_missing_and_half_written_tables_are_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         TableStore(spark, str(tmp_path)).read("nothing")
