@@ -49,7 +49,8 @@ class FactorModel(TableModel):
         Whatever is unknown about a user or item counts as zero, so the result is always finite.
         """
         rows = pairs if "model" in pairs.columns else pairs.withColumn("model", F.lit(0))
-        rows = lookup(rows, self.means, "model")
+        means = self.means.selectExpr("map_from_entries(collect_list(struct(model, mean)))")
+        rows = rows.withColumn("mean", means.scalar()[F.col("model")])
         for vectors, key, name in ((self.users, "user_id", "u"), (self.items, "item_id", "v")):
             rows = lookup(rows, vectors.withColumnRenamed("vector", name), ["model", key], "left")
         taste = "aggregate(slice(zip_with(u, v, (a, b) -> a * b), 2, size(u)), 0D, (s, x) -> s + x)"

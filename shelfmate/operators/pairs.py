@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfmate.operators.joins import fits_broadcast, keep_matching, lookup, pair_join
 from shelfmate.operators.windows import top_k
 from shelfmate.session import PAIR_TILE_SIDE
-from shelfmate.sources.scratch import materialize
+from shelfmate.sources.scratch import materialize, materialize_with
 from shelfmate.sources.sizes import concatenate, having, project, size_of, summarize
 
 ITEM_PAIR = ["item_id", "other_item_id"]
@@ -141,10 +141,7 @@ def frequent_sets(members: DataFrame, min_groups: int, max_size: int) -> DataFra
     """
     if min_groups < 1 or max_size < 2:
         raise ValueError("min_groups must be at least 1 and max_size at least 2")
-    members = materialize(members)
-    rare = materialize(summarize(members, "item_id", n="count(*)").where(F.col("n") < min_groups))
-    if size_of(rare).rows:
-        members = materialize(lookup(members, rare, "item_id", "left_anti"))
+    members = _without_rare_items(materialize(members), min_groups)
     ordinary, giants = set_giants_aside(members, min(MAX_GIANTS, min_groups - 1))
     if giants:
         held = lookup(ordinary, giants.masks, "item_id", "left")
@@ -164,6 +161,17 @@ def frequent_sets(members: DataFrame, min_groups: int, max_size: int) -> DataFra
     return concatenate(*found)
 
 
+def _without_rare_items(members: DataFrame, min_groups: int) -> DataFrame:
+    """Filter by the list of rare items or by that of common ones, whichever is shorter."""
+    items = summarize(members, "item_id", rare=f"count(*) < {min_groups}")
+    items, seen = materialize_with(items, {"n_rare": "count_if(rare)"})
+    if not seen["n_rare"]:
+        return members
+    if 2 * seen["n_rare"] < size_of(items).rows:
+        return lookup(members, having(items, "rare"), "item_id", "left_anti")
+    return lookup(members, having(items, "NOT rare"), "item_id", "left_semi")
+
+
 def _extend_sets(held: DataFrame, items: list[str]) -> DataFrame:
     """Merge the sets of one group that differ only in their last item."""
     *prefix, last, added = items

@@ -1,4 +1,4 @@
-"""Queries on ``rating_log`` that score items for users, and that judge the resulting lists."""
+"""Queries on ``rating_log`` that score items for users, and that measure the resulting lists."""
 
 from pyspark.sql import DataFrame, SparkSession
 

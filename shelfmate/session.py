@@ -19,8 +19,6 @@ STARTUP_CONFIG = {
 }
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Packing sparse vectors makes many short lists, and Spark would start sorting after 128.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
     # The ids that a stream has seen never expire, so they belong on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
