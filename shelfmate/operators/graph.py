@@ -35,7 +35,7 @@ def item_components(ratings: DataFrame) -> DataFrame:
     ratings = materialize(ratings)
     anchors = summarize(ratings, "user_id", low="min(item_id)")
     links = lookup(ratings, anchors, "user_id").selectExpr("item_id AS high", "low")
-    roots = _collapse_to_stars(links.where("high > low").distinct()).toDF("item_id", "root")
+    roots = collapse_to_stars(links.where("high > low").distinct()).toDF("item_id", "root")
     anchored = ratings.select("item_id", F.lit(0).alias("n")).union(anchors.select("low", F.lit(1)))
     items = materialize(
         anchored.groupBy("item_id")
@@ -48,7 +48,7 @@ def item_components(ratings: DataFrame) -> DataFrame:
     return labelled.select("item_id", "component_id", "n_items", "n_users")
 
 
-def _collapse_to_stars(links: DataFrame) -> DataFrame:
+def collapse_to_stars(links: DataFrame) -> DataFrame:
     """Rewire ``(high, low)`` links until each node points at the smallest of its component.
 
     This alternates the large-star and small-star steps of Kiveris et al. (2014), which halve long

@@ -52,13 +52,16 @@ class Folder:
         if not moved or (target / self._path.getName()).exists():
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def write_note(self, name: str, text: str) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         stream = self._files.create((self / name)._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_note(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
     def read_note(self, name: str) -> str:
         stream = self._files.open((self / name)._path)
         try:

@@ -26,7 +26,7 @@ _scope: ContextVar[str | None] = ContextVar("scratch scope", default=None)
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """Return an unused path that lasts until the enclosing scope, or else the application, ends."""
-    return f"{_scope.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or run_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -35,7 +35,7 @@ def scratch_scope(spark: SparkSession, parent: str | None = None) -> Iterator[No
 
     DataFrames made inside the block must not be used after it.
     """
-    parent = parent or _scope.get() or _run_folder(spark)
+    parent = parent or _scope.get() or run_folder(spark)
     with Folder(spark, parent).temporary_child("work") as work:
         token = _scope.set(work.path)
         try:
@@ -73,7 +73,7 @@ def read_written(spark: SparkSession, path: str, schema: StructType | None = Non
     return remember(reader.parquet(path), Known(stored=True))
 
 
-def _run_folder(spark: SparkSession) -> str:
+def run_folder(spark: SparkSession) -> str:
     """Return this application's own folder inside the shared one, creating it on first use."""
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
