@@ -19,6 +19,7 @@ from shelfmate.llm.tokens import Encoded, SliceCache
 from shelfmate.llm.workers import flat_bytes, offsets_of, per_chunk, slice_bytes, whole_text
 
 ENCODING = "struct<ids: array<int>, offsets: array<int>>"
+ROUND_TRIP = "struct<ids: array<int>, offsets: array<int>, decoded: binary>"
 # A longer slice would need too many passes, and is merged by itself with a heap.
 LONGEST_BATCHED_SLICE = 64
 NO_MERGE = np.iinfo(np.int32).max
@@ -41,6 +42,17 @@ def bpe_decode(ids: Column, ranks_path: str) -> Column:
     return per_chunk(lambda lists: _codec(ranks_path).decode(lists), "binary", ids)
 
 
+def bpe_round_trip(text: Column | str, ranks_path: str) -> Column:
+    """Encode like ``bpe_encode``, and add the ids ``decoded`` again, without a second worker."""
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids, offsets = _codec(ranks_path).encode(texts).flatten()
+        fields = {"ids": ids, "offsets": offsets, "decoded": _codec(ranks_path).decode(ids)}
+        return pa.record_batch(fields).to_struct_array()
+
+    return per_chunk(there_and_back, ROUND_TRIP, whole_text(text))
+
+
 class BytePairCodec:
     """A vocabulary in which a token's id is also the rank of the merge that makes it."""
 

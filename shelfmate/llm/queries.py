@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmate.llm import exact_dedup, packing, quality, simhash
-from shelfmate.llm.byte_bpe import bpe_decode, bpe_encode
+from shelfmate.llm.byte_bpe import bpe_round_trip
 from shelfmate.llm.html_text import main_text
 from shelfmate.llm.tables import read_documents, read_labels, read_pages
 from shelfmate.llm.token_files import read_token_files, write_token_files
@@ -52,14 +52,13 @@ def store_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report digests of its ids and of the decoded bytes."""
-    ranks, ids = vocabulary_file(BYTE_RANKS), F.col("encoding.ids")
-    docs = read_documents(spark, data_dir)
-    encoded = docs.select("doc_id", bpe_encode("text", ranks).alias("encoding"))
-    return encoded.select(
+    trip = bpe_round_trip("text", vocabulary_file(BYTE_RANKS)).alias("trip")
+    trips = read_documents(spark, data_dir).select("doc_id", trip)
+    return trips.select(
         "doc_id",
-        F.array_size(ids).cast("bigint").alias("n_tokens"),
-        F.sha2(F.btrim(F.to_json(ids), F.lit("[]")), 256).alias("ids_sha256"),
-        F.sha2(bpe_decode(ids, ranks), 256).alias("decoded_sha256"),
+        F.array_size("trip.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.btrim(F.to_json("trip.ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

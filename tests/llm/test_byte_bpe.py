@@ -20,7 +20,7 @@ from shelfmate.llm.pretokenize import SURROGATES, slice_offsets
 from shelfmate.llm.tokens import vocabulary_file
 from shelfmate.llm.workers import flat_bytes, slice_bytes
 from tests.helpers import rows
-from tests.llm.helpers import odd_records, sample, with_clashing_columns
+from tests.llm.helpers import odd_records, plan_of, sample, with_clashing_columns
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TRICKY = st.text(st.sampled_from([*"'strevmldS1!é  \n\u00a0\x1c"]), max_size=25)
@@ -91,4 +91,5 @@ def test_the_query_digests_the_ids_and_the_decoded_bytes(spark, data_root):
 
     records = sample(data_root, "documents", "doc_id", "text")
     result = queries.byte_bpe_round_trip(spark, f"{data_root}/sf0.01")
+    assert plan_of(result).count("ArrowEvalPython") == 1
     assert rows(result) == Counter(expected(*record) for record in records)
