@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.llm.workers import ship_package
+from shelfmate.llm.workers import prepare_workers
 from shelfmate.operators.graph import collapse_to_stars
 from shelfmate.sources.scratch import materialize
 from shelfmate.sources.sizes import project, size_of
@@ -41,7 +41,7 @@ def connected_components(links: DataFrame, block_links: int = BLOCK_LINKS) -> Da
         if block:
             yield _stars(block)
 
-    ship_package()
+    prepare_workers()
     n_blocks = max(1, math.ceil(size_of(ordered).rows / block_links))
     blocks = ordered.repartitionByRange(n_blocks, "low", "high")
     stars = collapse_to_stars(blocks.mapInArrow(contract, ordered.schema))

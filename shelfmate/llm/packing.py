@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.llm.tokens import token_ids
-from shelfmate.llm.workers import ship_package
+from shelfmate.llm.workers import prepare_workers
 from shelfmate.operators.joins import join_unique
 from shelfmate.operators.windows import global_rank
 from shelfmate.session import parallelism
@@ -109,7 +109,7 @@ def pack_token_ids(
         ids = numbers * n_shards + shard["shard"].to_numpy()
         return pa.table({"piece_key": shard["piece_key"], "sequence_id": ids, "offset": offsets})
 
-    ship_package()
+    prepare_workers()
     shards = dealt.repartition(min(n_shards, parallelism(encoded.sparkSession)), "shard")
     places = shards.groupBy("shard").applyInArrow(
         place, "piece_key bigint, sequence_id bigint, offset bigint"

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from shelfmate.llm.components import connected_components, smallest_reachable
-from shelfmate.llm.workers import per_text, ship_package
+from shelfmate.llm.workers import per_text, prepare_workers
 from shelfmate.operators.joins import fan_out_tasks, lookup
 from shelfmate.operators.windows import top_k
 from shelfmate.sources.scratch import materialize, materialize_with
@@ -112,7 +112,7 @@ def fingerprint_links(
         crowded = having(members, F.col("size") > cell_size)
         points = project(crowded, "fingerprint", scope="cell", bits="other_bits")
 
-    ship_package()
+    prepare_workers()
     cells = reduce(DataFrame.union, settled).groupBy("cell").agg(F.collect_list("fingerprint"))
     verify = partial(_spanning_links, max_distance=max_distance)
     return cells.drop("cell").mapInArrow(verify, "fingerprint bigint, linked bigint")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmate.llm.tokens import text_encoder
-from shelfmate.llm.workers import chunks, offsets_of, ship_package, whole_text
+from shelfmate.llm.workers import chunks, offsets_of, prepare_workers, whole_text
 from shelfmate.operators.joins import lookup
 from shelfmate.operators.windows import with_preceding
 from shelfmate.session import parallelism
@@ -86,7 +86,7 @@ def write_token_files(
         .sortWithinPartitions(*order)
         .select("doc_id", F.spark_partition_id().alias("shard"), whole_text("text").alias("text"))
     )
-    ship_package()
+    prepare_workers()
     with Folder(spark, path).publishing() as draft:
         tokens = (draft / "tokens").path
         ranges.mapInArrow(encode, TOKENS).write.options(**layout.options()).orc(tokens)

@@ -16,8 +16,8 @@ from tokenizers import Tokenizer
 from shelfmate.llm.workers import flat_bytes, offsets_of, per_chunk, slice_bytes, whole_text
 
 ID_BYTES = 4
-# A worker remembers this many slices of at most this length, in about 150 MB.
-CACHED_SLICES = 1_000_000
+# A worker remembers this many slices of at most this length, in about 110 MB.
+CACHED_SLICES = 650_000
 CACHED_SLICE_BYTES = 32
 WORDS_PER_CALL = 256
 # Words are cached only for a vocabulary that gives this text the same ids with and without that.

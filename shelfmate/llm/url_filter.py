@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfmate.llm.components import connected_components
 from shelfmate.llm.html_lines import TolerantParser
 from shelfmate.llm.urls import canonical_url, url_host, url_path
-from shelfmate.llm.workers import ship_package, whole_text
+from shelfmate.llm.workers import prepare_workers, whole_text
 from shelfmate.operators.joins import lookup
 from shelfmate.sources.scratch import materialize, materialize_with
 from shelfmate.sources.sizes import having, summarize
@@ -81,7 +81,7 @@ def declared_aliases(pages: DataFrame) -> DataFrame:
         found = [_AliasReader(url.as_py(), html.as_py()).targets for url, html in zip(urls, markup)]
         return pa.array(found, pa.list_(pa.string()))
 
-    ship_package()
+    prepare_workers()
     likely = pages.where(F.isnotnull("url") & F.col("html").rlike("(?i)canonical|refresh"))
     declared = targets(whole_text("url"), whole_text("html"))
     return likely.select("url", F.explode(declared).alias("target"))

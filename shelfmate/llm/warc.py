@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmate.llm.workers import CHUNK_LENGTH, ship_package
+from shelfmate.llm.workers import CHUNK_LENGTH, prepare_workers
 
 GZIP_MAGIC = b"\x1f\x8b"
 CONTENT_LENGTH = re.compile(rb"content-length:\s*([0-9]{1,18})\s*", re.IGNORECASE)
@@ -38,7 +38,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                     records, n_bytes = [], 0
         yield pa.record_batch({"record": pa.array(records, pa.binary())})
 
-    ship_package()
+    prepare_workers()
     files = spark.read.format("binaryFile").load(path).select("content")
     return parse_records(files.mapInArrow(split, "record binary"))
 

@@ -23,6 +23,10 @@ from shelfmate.sources.scratch import run_folder
 
 # Array routines take about this many bytes or ids at a time, which bounds their working memory.
 CHUNK_LENGTH = 1 << 21
+# A batch on its way to a worker exists several times over, outside the executor's heap. With
+# Spark's default size, long texts would take more memory there than all the work on them does.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 * CHUNK_LENGTH
 
 
 def whole_text(text: Column | str) -> Column:
@@ -32,7 +36,7 @@ def whole_text(text: Column | str) -> Column:
 
 def per_text(function: Callable[[str], Any], result_type: str, text: Column | str) -> Column:
     """Apply a function to each whole text."""
-    ship_package()
+    prepare_workers()
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     @F.arrow_udf(result_type)
@@ -44,7 +48,7 @@ def per_text(function: Callable[[str], Any], result_type: str, text: Column | st
 
 def per_chunk(function: Callable[[pa.Array], pa.Array], result_type: str, values: Column) -> Column:
     """Apply an array function to a column of texts or lists, a chunk of whole rows at a time."""
-    ship_package()
+    prepare_workers()
 
     @F.arrow_udf(result_type)
     def each_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -84,9 +88,12 @@ def slice_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-def ship_package() -> None:
-    """Let the workers of the active application import this package."""
-    _ship_to(SparkSession.active().sparkContext)
+def prepare_workers() -> None:
+    """Let the active session's workers import this package, and size its batches if unset."""
+    spark = SparkSession.active()
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_to(spark.sparkContext)
 
 
 @cache
