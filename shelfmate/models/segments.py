@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfmate.operators.joins import lookup
 from shelfmate.operators.ratings import PAIR, rater_counts
 from shelfmate.operators.similarity import set_fingerprint
-from shelfmate.sources.scratch import materialize, materialize_with
+from shelfmate.sources.scratch import LoopState, materialize
 from shelfmate.sources.sizes import project, size_of, summarize
 
 # Squared distances are rounded, so that users with equal vectors always choose alike.
@@ -27,18 +27,19 @@ def user_taste_segments(
     """
     ratings = project(materialize(ratings), *PAIR)
     sizes = {f"size_{n}": f"count_if(nearest = {n})" for n in range(n_segments)}
-    users, seen = materialize_with(_seeded(ratings, n_segments), sizes)
+    loop, means = LoopState(ratings.sparkSession), LoopState(ratings.sparkSession)
+    users, seen = loop.advance(_seeded(ratings, n_segments), sizes)
     for _ in range(max_steps):
         counts = [seen[name] for name in sizes]
         placed = project(users, "user_id", "n_items", "fingerprint", segment="nearest")
-        users, seen = materialize_with(
-            _measured(ratings, placed, counts),
+        users, seen = loop.advance(
+            _measured(ratings, placed, counts, means),
             {**sizes, "unsettled": "count_if(nearest != segment)", "spread": "max(squared)"},
         )
         empty = [n for n, count in enumerate(counts) if count == 0]
         if empty and seen["spread"]:
             refilled = users.withColumn("nearest", _refill(users, empty))
-            users, seen = materialize_with(refilled, sizes)
+            users, seen = loop.advance(refilled, sizes)
         elif seen["unsettled"] <= unsettled_share * size_of(users).rows:
             return project(users, "user_id", "n_items", "segment", distance="sqrt(squared)")
     raise RuntimeError(f"the segments did not settle in {max_steps} steps")
@@ -56,12 +57,14 @@ def _seeded(ratings: DataFrame, n_segments: int) -> DataFrame:
     )
 
 
-def _measured(ratings: DataFrame, users: DataFrame, counts: list[int]) -> DataFrame:
+def _measured(
+    ratings: DataFrame, users: DataFrame, counts: list[int], loop: LoopState
+) -> DataFrame:
     """Add each user's ``squared`` distance to their segment's mean, and the ``nearest`` segment."""
     live = [n for n, count in enumerate(counts) if count] or [0]
     means = [f"sum(if(segment = {n}, weight, 0)) / {counts[n] or 1} AS centre_{n}" for n in live]
     members = project(users, "user_id", "segment", weight="1 / sqrt(n_items)")
-    centres, lengths = materialize_with(
+    centres, lengths = loop.advance(
         lookup(ratings, members, "user_id").groupBy("item_id").agg(*map(F.expr, means)),
         {str(n): f"sum(centre_{n} * centre_{n})" for n in live},
     )

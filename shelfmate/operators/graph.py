@@ -11,7 +11,7 @@ from shelfmate.operators.ratings import PAIR
 from shelfmate.operators.scoring import LIST_LENGTH, ratings_of
 from shelfmate.operators.solver import solve_symmetric
 from shelfmate.operators.windows import top_k
-from shelfmate.sources.scratch import materialize, materialize_with
+from shelfmate.sources.scratch import LoopState, materialize
 from shelfmate.sources.sizes import project, summarize
 
 
@@ -54,20 +54,20 @@ def collapse_to_stars(links: DataFrame) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al. (2014), which halve long
     chains in every pass and never add links.
     """
-    links = materialize(links)
+    loop, links = LoopState(links.sparkSession), materialize(links)
     while True:
         lowest = summarize(links, "high", lowest="min(low)")
         lowered = lookup(links, project(lowest, "lowest", low="high"), "low", "left").selectExpr(
             "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS changed"
         )
-        lowered = materialize(lowered)
+        lowered, _ = loop.advance(lowered, {})
         lowest = summarize(lowered, "high", lowest="min(low)")
         gathered = lookup(lowered, lowest, "high").selectExpr(
             "if(low = lowest, high, low) AS high",
             "lowest AS low",
             "changed OR low != lowest AS changed",
         )
-        rewired, seen = materialize_with(
+        rewired, seen = loop.advance(
             gathered.groupBy("high", "low").agg(F.bool_or("changed").alias("changed")),
             {"changed": "count_if(changed)"},
         )

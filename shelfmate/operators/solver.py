@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from shelfmate.sources.scratch import materialize, materialize_with
+from shelfmate.sources.scratch import LoopState, materialize
 from shelfmate.sources.sizes import project, summarize
 
 # Multiplies a vector by a matrix without its diagonal. Both tables have the key columns and
@@ -33,9 +33,9 @@ def solve_symmetric(
     state = project(
         materialize(unknowns), *keys, "diagonal", residual="target", x="0D", path="0D", effect="0D"
     )
-    last_energy, step = float("inf"), 1.0
+    loop, last_energy, step = LoopState(unknowns.sparkSession), float("inf"), 1.0
     for _ in range(max_steps):
-        state, now = materialize_with(_with_image(state, off_diagonal, keys), PROGRESS)
+        state, now = loop.advance(_with_image(state, off_diagonal, keys), PROGRESS)
         if (now["worst"] or 0) <= tolerance:
             return project(state, *keys, "diagonal", "x")
         momentum, last_energy = now["energy"] / last_energy, now["energy"]

@@ -69,6 +69,10 @@ class Folder:
         finally:
             stream.close()
 
+    def remove(self) -> None:
+        """Delete the folder. This is only for one that the caller has named and filled itself."""
+        self._files.delete(self._path, True)
+
     @contextmanager
     def temporary_child(self, prefix: str) -> Iterator["Folder"]:
         """Name a new folder inside this one, and remove what the block leaves under that name."""
@@ -76,7 +80,7 @@ class Folder:
         try:
             yield child
         finally:
-            self._files.delete(child._path, True)
+            child.remove()
 
     @contextmanager
     def publishing(self) -> Iterator["Folder"]:

@@ -57,7 +57,31 @@ def materialize_with(
     Returns the written copy, opened in ``spark`` if that is given, and the aggregates' values.
     """
     spark = spark or table.sparkSession
-    path = scratch_path(spark, "table")
+    return _write(table, metrics, spark, scratch_path(spark, "table"))
+
+
+class LoopState:
+    """Writes the successive states of one loop, and keeps only the latest of them."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._latest: Folder | None = None
+
+    def advance(
+        self, table: DataFrame, metrics: dict[str, str]
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """Act like ``materialize_with``, then remove the copy that the last call made."""
+        folder = Folder(self._spark, scratch_path(self._spark, "state"))
+        written = _write(table, metrics, self._spark, folder.path)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return written
+
+
+def _write(
+    table: DataFrame, metrics: dict[str, str], spark: SparkSession, path: str
+) -> tuple[DataFrame, dict[str, Any]]:
     observation = Observation()
     named = [F.expr(f"{metric} AS `{name}`") for name, metric in metrics.items()]
     table.observe(observation, *size_metrics(table), *named).write.parquet(path)
