@@ -1,7 +1,8 @@
 """Array routines for one tile of a matrix product. Spark cuts, ships and merges the tiles."""
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,241 +12,199 @@ from pyspark import cloudpickle
 # These routines travel with their tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CELLS_PER_BATCH = 200_000
-# The longest right row is not expanded for the left rows that owe it this share of their terms.
-HUB_SHARE = 0.7
-SIGNS = (-1, 0, 1)
+CELLS_PER_BATCH = 100_000
+# The longest right row, the hub, is not expanded for left rows whose other terms are this many
+# times fewer. An item that everybody rated, or a giant account, reaches the whole catalogue.
+HUB_RATIO = 3
+# Factors are cut into digits of this many bits, one of which straddles the binary point. Sums of
+# digits are exact while the whole-number weights behind a cell total less than 2**33.
+DIGIT_BITS = 20
 
-# Column positions and their values; for one row of a product, with the row's id in front.
-Cells = tuple[np.ndarray, np.ndarray]
-ProductRow = tuple[int, np.ndarray, np.ndarray]
+# The row numbers, column numbers and values of cells.
+Cells = tuple[np.ndarray, np.ndarray, np.ndarray]
+# Hub columns, and for each row the start and length of the stretch of them that it needs.
+Front = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class SparseTile:
-    """One tile of a sparse product, multiplied a row at a time (Gustavson, 1978).
+    """One tile of a sparse product, multiplied many rows at a time.
 
     Each record of the input is a left column, ``rows`` and ``left``, beside the matching right
-    row, ``columns`` and ``right``. Product rows come in ascending order, and name their columns by
-    position in ``column_ids``. Cells whose sum is NaN are left out.
+    row, ``columns`` and ``right``. With ``unseen_only``, a cell is left out if the first left
+    matrix has an entry in the same place.
     """
 
-    def __init__(self, records: pa.Table):
-        # A fixed order of addition makes the sums repeatable.
+    def __init__(self, records: pa.Table, unseen_only: bool = False):
         records = records.sort_by([("inner", "ascending"), ("product", "ascending")])
-        rows, left, right = (
+        rows, left, self._weights = (
             pc.list_flatten(records[name]).to_numpy() for name in ("rows", "left", "right")
         )
+        self._whole = np.array_equal(self._weights, np.rint(self._weights))
         columns = pc.list_flatten(records["columns"])
         column_ids = columns.unique().sort()
-        positions = pc.index_in(columns, column_ids).to_numpy().astype(np.intp)
-        self.column_ids = column_ids.to_numpy()
-        self._lengths = pc.list_value_length(records["columns"]).to_numpy()
-        self._columns_of = np.split(positions, self._lengths.cumsum())
-        self._values_of = np.split(right, self._lengths.cumsum())
-        self._slot = np.zeros(len(column_ids), np.intp)
+        self._column_ids, self._width = column_ids.to_numpy(), len(column_ids)
+        self._columns = pc.index_in(columns, column_ids).to_numpy()
+        self._sizes = pc.list_value_length(records["columns"]).to_numpy().astype(np.int64)
+        self._starts = self._sizes.cumsum() - self._sizes
 
+        # These have one element per left entry, in the order of the rows.
         by_row = np.argsort(rows, kind="stable")
         self._records = pc.list_parent_indices(records["rows"]).to_numpy()[by_row]
-        self._factors = left[by_row]
-        self._row_ids, starts = np.unique(rows[by_row], return_index=True)
-        self._bounds = [*starts.tolist(), len(rows)]
-
-        longest = self._hub_record = self._lengths.argmax()
-        self._hub = _Hub(self._columns_of[longest], self._values_of[longest], len(column_ids))
-        uses_hub = (self._records == longest) & np.isfinite(self._factors)
-        n_terms = np.add.reduceat(self._lengths[self._records], starts, dtype=np.int64)
-        mostly_hub = self._lengths[longest] > HUB_SHARE * n_terms
-        self._hub_rows = set((np.logical_or.reduceat(uses_hub, starts) & mostly_hub).nonzero()[0])
-
-    def all_cells(self) -> Iterator[ProductRow]:
-        for row, row_id in enumerate(self._row_ids):
-            yield row_id, *_defined(*self._combine(*self._left_row(row)))
-
-    def best_of_each_row(self, k: int, decimals: int | None) -> Iterator[ProductRow]:
-        """Keep the ``k`` largest values of each row, largest first, ties to the smaller column."""
-        for row, row_id in enumerate(self._row_ids):
-            columns, values, hub_factor = self._cells_beside_hub(row, decimals)
-            if hub_factor is not None:
-                more = self._hub.best_outside(columns, hub_factor, k)
-                columns = np.concatenate([columns, more])
-                values = np.concatenate([values, self._hub.times(hub_factor, more)])
-            columns, values = _defined(columns, values)
-            merit = _rounded(values, decimals)
-            if len(merit) > k:
-                close = (merit >= np.partition(merit, -k)[-k]).nonzero()
-                columns, values, merit = columns[close], values[close], merit[close]
-            best = np.lexsort((columns, -merit))[:k]
-            yield row_id, columns[best], values[best]
-
-    def contenders_of_each_column(self, k: int, decimals: int | None) -> Iterator[ProductRow]:
-        """Keep a few values of each column, among which are its ``k`` largest."""
-        leaders = np.full((len(self._slot), k), -np.inf)
-        to_beat = np.full(len(self._slot), -np.inf)
-        hub_factors = {}
-        for row, row_id in enumerate(self._row_ids):
-            columns, values, hub_factor = self._cells_beside_hub(row, decimals)
-            if hub_factor is not None:
-                hub_factors[row] = hub_factor
-            columns, values = _defined(columns, values)
-            merit, bar = _rounded(values, decimals), to_beat[columns]
-            entering = ((merit > bar) | (bar == -np.inf)).nonzero()[0]
-            if len(entering):
-                columns = columns[entering]
-                leaders[columns, leaders[columns].argmin(axis=1)] = merit[entering]
-                to_beat[columns] = leaders[columns].min(axis=1)
-                yield row_id, columns, values[entering]
-        yield from self._contenders_by_hub_alone(hub_factors, k)
-
-    def _contenders_by_hub_alone(self, factors: dict[int, float], k: int) -> Iterator[ProductRow]:
-        """Give each column its ``k`` best cells whose only term is the hub's."""
-        for sign in SIGNS:
-            columns = self._hub.columns_with_sign(sign)
-            vacancies = np.full(len(columns), k)
-            for row in sorted(factors, key=lambda row, sign=sign: -sign * factors[row]):
-                if not len(columns):
-                    break
-                alone = self._hub.outside(self._cells_beside_hub(row, None)[0], columns)
-                values = self._hub.times(factors[row], columns[alone])
-                yield self._row_ids[row], columns[alone], values
-                vacancies -= alone
-                columns, vacancies = columns[vacancies > 0], vacancies[vacancies > 0]
-
-    def _left_row(self, row: int) -> tuple[np.ndarray, np.ndarray]:
-        entries = slice(self._bounds[row], self._bounds[row + 1])
-        return self._records[entries], self._factors[entries]
-
-    def _cells_beside_hub(
-        self, row: int, decimals: int | None
-    ) -> tuple[np.ndarray, np.ndarray, float | None]:
-        """Compute a row's cells, but for those that only the hub reaches if they are the bulk.
-
-        The last result is the row's factor for the hub if cells were left out, and else None.
-        """
-        records, factors = self._left_row(row)
-        if decimals is None and row in self._hub_rows:
-            others = records != self._hub_record
-            hub_factor = factors[~others].sum()
-            columns, sums = self._combine(records[others], factors[others])
-            return columns, sums + self._hub.times(hub_factor, columns), hub_factor
-        return *self._combine(records, factors), None
-
-    def _combine(self, records: np.ndarray, factors: np.ndarray) -> Cells:
-        """Add up scaled right rows, in time proportional to the number of their entries."""
-        used = records.tolist()
-        if not used:
-            return np.empty(0, np.intp), np.empty(0)
-        columns = np.concatenate([self._columns_of[record] for record in used])
-        terms = np.concatenate([self._values_of[record] for record in used])
-        terms *= factors.repeat(self._lengths[records])
-        if 16 * len(terms) >= len(self._slot):
-            reached = np.zeros(len(self._slot), bool)
-            reached[columns] = True
-            distinct = reached.nonzero()[0]
-            return distinct, np.bincount(columns, terms)[distinct]
-        numbers = np.arange(len(terms))
-        self._slot[columns] = numbers
-        delegates = self._slot[columns]
-        chosen = (delegates == numbers).nonzero()
-        return columns[chosen], np.bincount(delegates, terms)[chosen]
-
-
-class _Hub:
-    """A right row so long that it is looked into rather than expanded.
-
-    An item that everybody rated co-occurs with the whole catalogue. The cells that it alone
-    reaches are plain multiples of its entries, so the best of them are found by sorting once.
-    """
-
-    def __init__(self, columns: np.ndarray, values: np.ndarray, n_columns: int):
-        self._values = np.bincount(columns, values, n_columns)
-        self._free = np.ones(n_columns, bool)
-        columns = np.unique(columns)
-        self._columns, values = _defined(columns, self._values[columns])
-        self._best_first = {
-            sign: self._columns[np.argsort(-sign * values, kind="stable")] for sign in SIGNS
-        }
-
-    def times(self, factor: float, columns: np.ndarray) -> np.ndarray:
-        # Adding zero turns a negative zero, which would print as such, into a plain one.
-        return factor * self._values[columns] + 0.0
-
-    def columns_with_sign(self, sign: int) -> np.ndarray:
-        return self._columns[np.sign(self._values[self._columns]) == sign]
-
-    def outside(self, taken: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        """Tell for each of ``columns`` whether it is not among ``taken``."""
-        self._free[taken] = False
-        free = self._free[columns]
-        self._free[taken] = True
-        return free
-
-    def best_outside(self, taken: np.ndarray, factor: float, k: int) -> np.ndarray:
-        front = self._best_first[np.sign(factor)][: k + len(taken)]
-        return front[self.outside(taken, front)][:k]
-
-
-def _defined(columns: np.ndarray, values: np.ndarray) -> Cells:
-    defined = values == values
-    return (columns, values) if defined.all() else (columns[defined], values[defined])
-
-
-def _rounded(values: np.ndarray, decimals: int | None) -> np.ndarray:
-    return values if decimals is None else values.round(decimals)
-
-
-def to_batches(rows: Iterable[ProductRow], column_ids: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Stream rows out as batches of bounded size. ``rank`` is a cell's place in its row."""
-
-    def batch(pending: list[ProductRow]) -> pa.RecordBatch:
-        row_ids, columns, values = zip(*pending)
-        lengths = np.array([len(part) for part in values])
-        places = np.arange(lengths.sum()) - np.repeat(lengths.cumsum() - lengths, lengths)
-        return pa.record_batch(
-            {
-                "row": np.repeat(row_ids, lengths),
-                "column": column_ids[np.concatenate(columns)],
-                "value": np.concatenate(values),
-                "rank": places.astype(np.int32) + 1,
-            }
-        )
-
-    pending, n_cells = [], 0
-    for row in rows:
-        pending.append(row)
-        n_cells += len(row[2])
-        if n_cells >= CELLS_PER_BATCH:
-            yield batch(pending)
-            pending, n_cells = [], 0
-    if pending:
-        yield batch(pending)
-
-
-def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """View a column of equally long lists as a matrix."""
-    return pc.list_flatten(vectors).to_numpy().reshape(-1, width)
-
-
-def to_lists(matrix: np.ndarray) -> pa.Array:
-    """Turn a matrix into a column of lists."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
-def best_dot_products(users: pa.Table, items: pa.Table, k: int) -> pa.Table:
-    """Give each user the ``k`` best items whose ``slot`` is not in their ``rated`` list."""
-    items = items.sort_by("slot")
-    width = len(items["vector"][0])
-    item_ids, item_vectors = items["item_id"].to_numpy(), to_matrix(items["vector"], width)
-    k = min(k, len(item_ids))
-    found = []
-    for batch in users.to_batches(max_chunksize=max(1, CELLS_PER_BATCH // len(item_ids))):
-        scores = to_matrix(batch["vector"], width) @ item_vectors.T
-        rated = batch["rated"]
-        scores[rated.value_parent_indices().to_numpy(), rated.flatten().to_numpy()] = -np.inf
-        slots = np.argpartition(scores, -k, axis=1)[:, -k:]
-        best = np.take_along_axis(scores, slots, axis=1)
-        unrated = best > -np.inf
-        user_ids = np.repeat(batch["user_id"].to_numpy(), unrated.sum(axis=1))
-        columns = {"user_id": user_ids, "item_id": item_ids[slots[unrated]], "score": best[unrated]}
-        found.append(pa.record_batch(columns))
-    return pa.Table.from_batches(found)
+        self._factors = np.nan_to_num(left[by_row])
+        self._row_ids, self._rows = np.unique(rows[by_row], return_inverse=True)
+        seen = pc.index_in(records["inner"], column_ids).fill_null(-1).to_numpy()
+        masking = unseen_only & (records["product"].to_numpy() == 0)
+        self._seen = np.where(masking, seen, -1)[self._records]
+
+        hub = self._sizes.argmax()
+        span = slice(self._starts[hub], self._starts[hub] + self._sizes[hub])
+        self._hub_columns = np.unique(self._columns[span])
+        self._hub_weights = np.bincount(self._columns[span], self._weights[span], self._width)
+        at_hub = (self._records == hub) & (self._hub_weights[self._hub_columns] > 0).all()
+        self._n_others = np.bincount(self._rows, self._sizes[self._records] * ~at_hub).astype(int)
+        self._at_hub = at_hub & (HUB_RATIO * self._n_others < self._sizes[hub])[self._rows]
+
+    def all_cells(self) -> Iterator[pa.RecordBatch]:
+        return map(self._record_batch, self._batches(None))
+
+    def best_of_each_row(self, k: int, decimals: int | None) -> Iterator[pa.RecordBatch]:
+        """Rank the ``k`` largest values of each row, ties to the smaller column."""
+        for cells in self._batches(self._front_of_rows(k) if decimals is None else None):
+            merit = _merit(cells[2], decimals)
+            close = _contenders(cells[0], merit, k)
+            best, ranks = _best(cells[0][close], merit[close], k)
+            yield self._record_batch(_take(cells, close[best]), rank=ranks)
+
+    def best_of_each_column(self, k: int, decimals: int | None) -> Iterator[pa.RecordBatch]:
+        """Rank the ``k`` largest values of each column, ties to the smaller row."""
+
+        def leaders(parts: list[Cells]) -> tuple[Cells, np.ndarray]:
+            cells = tuple(map(np.concatenate, zip(*parts)))
+            best, ranks = _best(cells[1], _merit(cells[2], decimals), k)
+            return _take(cells, best), ranks
+
+        held, n_new, to_beat = [], 0, np.full(self._width, np.nan)
+        for cells in self._batches(self._front_of_columns(k) if decimals is None else None):
+            held.append(_take(cells, ~(_merit(cells[2], decimals) <= to_beat[cells[1]])))
+            n_new += len(held[-1][0])
+            if n_new > k * self._width:
+                best, ranks = leaders(held)
+                _, full, lowest = _take(best, ranks == k)
+                held, n_new, to_beat[full] = [best], 0, _merit(lowest, decimals)
+        best, ranks = leaders(held)
+        yield self._record_batch(best, rank=ranks)
+
+    def _front_of_rows(self, k: int) -> Front:
+        """Cells that only the hub reaches are multiples of its weights, so its best ones suffice."""
+        columns, weights = self._hub_columns, self._hub_weights[self._hub_columns]
+        orders = [columns[np.argsort(-sign * weights, kind="stable")] for sign in (-1, 0, 1)]
+        starts = (np.sign(self._hub_factors()).astype(int) + 1) * len(columns)
+        return np.concatenate(orders), starts, np.minimum(k + 1 + self._n_others, len(columns))
+
+    def _front_of_columns(self, k: int) -> Front:
+        """A hub column needs the rows with the largest factors, ``k`` more than it has otherwise."""
+        by_hub = np.bincount(self._rows, self._at_hub) > 0
+        uses = np.bincount(self._records, by_hub[self._rows] & ~self._at_hub, len(self._sizes))
+        depths = k + np.bincount(self._columns, uses.repeat(self._sizes))
+        columns = self._hub_columns[np.argsort(-depths[self._hub_columns])]
+        places = np.lexsort((-self._hub_factors(), ~by_hub)).argsort()
+        return columns, np.zeros_like(places), np.searchsorted(-depths[columns], -places)
+
+    def _hub_factors(self) -> np.ndarray:
+        return _exactly(partial(np.bincount, self._rows), self._factors * self._at_hub)
+
+    def _batches(self, front: Front | None) -> Iterator[Cells]:
+        """Compute whole rows in order. With a ``front``, the hub is expanded only that far."""
+        columns, weights = self._columns, self._weights
+        starts, sizes = self._starts[self._records], self._sizes[self._records]
+        looked_up = self._at_hub & (front is not None)
+        if looked_up.any():
+            starts = np.where(looked_up, len(columns) + front[1][self._rows], starts)
+            sizes = np.where(looked_up, front[2][self._rows], sizes)
+            columns, weights = np.append(columns, front[0]), np.append(weights, 0 * front[0])
+
+        def cells_of(entries: slice) -> Cells:
+            first, counts, seen = self._rows[entries.start], sizes[entries], self._seen[entries]
+            rows, factors = self._rows[entries] - first, self._factors[entries]
+            terms, origins = ranges(starts[entries], counts), rows * self._width
+            keys, cell_of = _distinct(origins.repeat(counts) + columns[terms])
+            cell_rows, cell_columns = np.divmod(keys, self._width)
+            expanded, at_hub = weights[terms], self._hub_weights[cell_columns]
+
+            def add(scales: np.ndarray) -> np.ndarray:
+                by_hub = np.bincount(rows, scales * looked_up[entries])[cell_rows] * at_hub
+                return np.bincount(cell_of, scales.repeat(counts) * expanded) + by_hub
+
+            values = _exactly(add, factors) if self._whole else add(factors)
+            cells = first + cell_rows, cell_columns, values
+            masked = (origins + seen)[seen >= 0]
+            return _take(cells, ~np.isin(keys, masked)) if len(masked) else cells
+
+        firsts = np.flatnonzero(np.diff(self._rows, prepend=-1))
+        batch_of = (sizes.cumsum() - sizes)[firsts] // CELLS_PER_BATCH
+        cuts = [*firsts[np.diff(batch_of, prepend=-1) > 0], len(sizes)]
+        return map(cells_of, map(slice, cuts, cuts[1:]))
+
+    def _record_batch(self, cells: Cells, **more: np.ndarray) -> pa.RecordBatch:
+        ids = {"row": self._row_ids[cells[0]], "column": self._column_ids[cells[1]]}
+        return pa.record_batch({**ids, "value": cells[2], **more})
+
+
+def _exactly(add: Callable[[np.ndarray], np.ndarray], factors: np.ndarray) -> np.ndarray:
+    """Apply a whole-number linear map digit by digit, so that no order of addition can show."""
+    exponent = int(np.frexp(np.abs(factors).max())[1]) - 1
+    place = exponent - (exponent + DIGIT_BITS // 2) % DIGIT_BITS
+    sums = {}
+    while not sums or factors.any():
+        digits = np.trunc(np.ldexp(factors, -place))
+        sums[place], factors = add(digits), factors - np.ldexp(digits, place)
+        place -= DIGIT_BITS
+    for place in sorted(sums)[:-1]:
+        carry = np.floor(sums[place] / 2**DIGIT_BITS)
+        sums[place] -= carry * 2**DIGIT_BITS
+        sums[place + DIGIT_BITS] += carry
+    with np.errstate(over="ignore"):
+        return sum(total * 2.0**place for place, total in sums.items())
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Return the ranges with these starts and lengths, end to end."""
+    return np.repeat(starts - lengths.cumsum() + lengths, lengths) + np.arange(lengths.sum())
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the sorted distinct keys and each key's place among them; dense ones need no sort."""
+    size = keys.max(initial=0) + 1
+    if size > 16 * len(keys):
+        return np.unique(keys, return_inverse=True)
+    present, places = np.zeros(size, bool), np.empty(size, np.intp)
+    present[keys] = True
+    distinct = np.flatnonzero(present)
+    places[distinct] = np.arange(len(distinct))
+    return distinct, places[keys]
+
+
+def _contenders(rows: np.ndarray, merit: np.ndarray, k: int) -> np.ndarray:
+    """Cut each row into ``k`` stretches. A cell below the best of every stretch cannot make it."""
+    firsts = np.flatnonzero(np.diff(rows, prepend=-1))
+    if len(rows) <= k * len(firsts):
+        return np.arange(len(rows))
+    lengths = np.diff(firsts, append=len(rows))
+    cuts = firsts[:, None] + lengths[:, None] * np.arange(k) // k
+    bars = np.maximum.reduceat(merit, cuts.ravel()).reshape(-1, k).min(axis=1)
+    return np.flatnonzero(merit >= bars.repeat(lengths))
+
+
+def _best(groups: np.ndarray, merit: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return the places and ranks of each group's ``k`` best, ties to the earlier."""
+    order = np.lexsort((-merit, groups))
+    ranks = np.arange(1, len(order) + 1) - groups[order].searchsorted(groups[order])
+    return order[ranks <= k], ranks[ranks <= k].astype(np.int32)
+
+
+def _merit(values: np.ndarray, decimals: int | None) -> np.ndarray:
+    return np.fmax(values if decimals is None else values.round(decimals), -np.inf)
+
+
+def _take(cells: Cells, chosen: np.ndarray) -> Cells:
+    return tuple(part[chosen] for part in cells)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.functions import kernels
+from shelfmate.functions import dense
 from shelfmate.functions.keys import hash_bucket, hash_fraction
 from shelfmate.models.base import TableModel
 from shelfmate.operators.joins import fan_out_tasks, lookup
@@ -143,10 +143,10 @@ def _least_squares(
     @F.arrow_udf("array<double>")
     def solve(model: pa.Array, products: pa.Array, targets: pa.Array) -> pa.Array:
         systems = np.empty((len(model), width, width))
-        systems[:, *upper] = systems[:, *upper[::-1]] = kernels.to_matrix(products, len(upper[0]))
+        systems[:, *upper] = systems[:, *upper[::-1]] = dense.to_matrix(products, len(upper[0]))
         systems += penalties[model.to_numpy(), None, None] * np.eye(width)
-        solutions = np.linalg.solve(systems, kernels.to_matrix(targets, width)[:, :, None])
-        return kernels.to_lists(solutions[:, :, 0])
+        solutions = np.linalg.solve(systems, dense.to_matrix(targets, width)[:, :, None])
+        return dense.to_lists(solutions[:, :, 0])
 
     return materialize(
         lookup(ratings, fixed, fixed.columns[:2])

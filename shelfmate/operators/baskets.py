@@ -3,23 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.operators.joins import lookup, pair_join
+from shelfmate.operators.joins import fits_broadcast, lookup, pair_join
 from shelfmate.operators.pairs import ITEM_PAIR, frequent_sets, top_partners
 from shelfmate.operators.windows import top_k
 from shelfmate.sources.scratch import materialize
 
 
+def basket_rows(orders: DataFrame) -> DataFrame:
+    """View order rows as ``(group_id, item_id)``, with their repeats."""
+    return orders.selectExpr("order_id AS group_id", "product_key AS item_id").dropna()
+
+
 def baskets(orders: DataFrame) -> DataFrame:
-    """Reduce order rows to the distinct ``(group_id, item_id)`` members of each basket."""
-    members = orders.selectExpr("order_id AS group_id", "product_key AS item_id")
-    return materialize(members.dropna().distinct())
+    """Reduce order rows to the distinct members of each basket."""
+    return materialize(basket_rows(orders).distinct())
 
 
 def bought_together(orders: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """Rank for each product the ``k`` others most often in the same basket, with their names."""
-    partners = materialize(top_partners(baskets(orders), k))
-    names = products.selectExpr("product_key AS other_item_id", "name")
-    return lookup(partners, materialize(names), "other_item_id", "left").selectExpr(
+    partners = top_partners(basket_rows(orders), k)
+    names = materialize(products.selectExpr("product_key AS other_item_id", "name"))
+    if not fits_broadcast(names):
+        partners = materialize(partners)
+    return lookup(partners, names, "other_item_id", "left").selectExpr(
         "item_id AS product_key",
         "rank",
         "other_item_id AS other_product_key",

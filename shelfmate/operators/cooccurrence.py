@@ -7,7 +7,7 @@ user and item.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.functions.keys import RANKING_DECIMALS, rounded_desc
@@ -96,15 +96,58 @@ def similar_items_cosine(ratings: DataFrame, k: int = 10) -> DataFrame:
     """Rank for each item the ``k`` others whose rating vectors have the highest cosine."""
     ratings = materialize(ratings)
     norms = having(summarize(ratings, "item_id", norm="sqrt(sum(rating * rating))"), "norm > 0")
-    pairs = item_pairs(rating_members(ratings, "rating")).where("item_id != other_item_id")
-    products = summarize(pairs, *ITEM_PAIR, n_users="count(*)", dot="sum(rating * other_rating)")
-    cosines = describe_both(products, norms).selectExpr(
+    members, giants = set_giants_aside(rating_members(ratings, "rating"), few_kinds=True)
+    sums = {"n_users": "count(*)", "dot": "sum(rating * other_rating)"}
+    products = mirror(summarize(item_pairs(members), *ITEM_PAIR, **sums))
+    if giants:
+        extra = giants.pairs_with(_cosine_front(giants, norms, k)).selectExpr("*", "0L", "0D")
+        products = summarize(products.union(extra), *ITEM_PAIR, n="sum(n_users)", dot="sum(dot)")
+        lists = describe_both(products, giants.holders, "left").withColumn("terms", _giant_terms())
+        products = lists.selectExpr(
+            *ITEM_PAIR,
+            "n + array_size(terms) AS n_users",
+            "aggregate(terms, dot, (total, term) -> total + term) AS dot",
+        )
+    cosines = describe_both(products.where("item_id != other_item_id"), norms).selectExpr(
         *ITEM_PAIR, "n_users", "dot / (norm * other_norm) AS cosine"
     )
-    best = top_k(mirror(cosines), "item_id", [rounded_desc("cosine"), F.asc("other_item_id")], k)
+    best = top_k(cosines, "item_id", [rounded_desc("cosine"), F.asc("other_item_id")], k)
     return best.select("item_id", "rank", "other_item_id", "n_users", "cosine")
 
 
+def _giant_terms() -> Column:
+    """List the products of two items' ratings by the giants that hold both."""
+    one, other = (F.map_from_arrays(f"{side}giants", f"{side}rating") for side in ("", "other_"))
+    terms = F.map_values(F.map_zip_with(one, other, lambda _, a, b: a * b))
+    return F.coalesce(F.array_compact(terms), F.array().cast("array<double>"))
+
+
+def _cosine_front(giants: Giants, norms: DataFrame, k: int) -> DataFrame:
+    """Pick the items that can be among the nearest to one with which they share only giants.
+
+    All items of one kind have the same dot product with it. So the best of them have the smallest
+    norms if that is positive, the largest if it is negative, and the smallest ids if it is zero.
+    """
+    kind, by_id = ["giants", "rating"], [F.asc("item_id")]
+    items = materialize(join_unique(giants.holders, norms, "item_id"))
+    kinds = summarize(items, *kind, norm="max(norm)").withColumn("giant", F.explode("giants"))
+    kinds = materialize(kinds)
+    others = project(kinds, "giant", other_giants="giants", other_rating="rating")
+    scale = F.abs(F.aggregate(_giant_terms(), F.lit(0.0), lambda a, b: a + b)) / F.col("norm")
+    least = pair_join(kinds, others, "giant", kind).agg(F.min(F.nullif(scale, F.lit(0)))).first()[0]
+    # Two cosines can tie after rounding if 1 / norm differs by less than this.
+    margin = 2 / 10**RANKING_DECIMALS / (least or 1)
+
+    fronts = [top_k(items, kind, by_id, k + 1)]
+    for sign in ("+", "-"):
+        merits = project(items, "item_id", *kind, merit=f"{sign}1 / norm")
+        leaders = top_k(merits, kind, [F.desc("merit")], k + 1)
+        close = lookup(merits, summarize(leaders, *kind, bar="min(merit)"), kind)
+        close = close.where(F.col("merit") >= F.col("bar") - margin)
+        fronts.append(top_k(close, [*kind, "merit"], by_id, k + 1))
+    return concatenate(*(front.select("item_id") for front in fronts))
+
+
 def nearest_neighbours(ratings: DataFrame, k: int = 50) -> DataFrame:
     """Return each item's ``k`` nearest as ``(item_id, other_item_id, weight)``.
 
@@ -115,8 +158,8 @@ def nearest_neighbours(ratings: DataFrame, k: int = 50) -> DataFrame:
     # Two items' weights can tie after rounding if 1 / sqrt(n_raters) differs by less than this.
     margin = math.sqrt(size_of(ratings).rows) / 10**RANKING_DECIMALS
 
-    def least_rated(masks: DataFrame) -> DataFrame:
-        items = materialize(join_unique(masks, raters, "item_id"))
+    def least_rated(holders: DataFrame) -> DataFrame:
+        items = materialize(join_unique(holders, raters, "item_id"))
         rarest = top_k(items, "giants", [F.asc("n_raters")], k + 1)
         close = lookup(items, summarize(rarest, "giants", most="max(n_raters)"), "giants")
         close = close.where(f"1 / sqrt(most) - 1 / sqrt(n_raters) <= {margin}D")

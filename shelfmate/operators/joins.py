@@ -58,6 +58,12 @@ def hot_keys(rows: DataFrame, keys: Keys) -> DataFrame:
     return materialize(hot.orderBy(F.desc("n_rows")).limit(MAX_SPLIT_KEYS))
 
 
+def large_keys(rows: DataFrame, keys: Keys, threshold: int) -> DataFrame:
+    """Find all the keys with more than about ``threshold`` rows, however many there are."""
+    sizes = _estimated_rows(rows, key_list(keys), threshold)
+    return materialize(sizes.where(F.col("n_rows") > threshold).drop("n_rows"))
+
+
 def join_unique(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Join two tables that both have one row per key, so that no key can be hot."""
     strategy = "broadcast" if fits_broadcast(table) else "merge"
@@ -90,6 +96,12 @@ def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, distinct, keys.columns, "left_semi").select(*rows.columns)
 
 
+def drop_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep the rows that ``keep_matching`` does not."""
+    distinct = summarize(keys, *keys.columns)
+    return lookup(rows, distinct, keys.columns, "left_anti").select(*rows.columns)
+
+
 def pair_join(
     left: DataFrame, right: DataFrame, on: Keys, spread_by: Keys, tile_side: int | None = None
 ) -> DataFrame:

@@ -27,7 +27,7 @@ from shelfmate.sources.sizes import concatenate, project, size_of, summarize
 # A left and a right matrix, each a table of three columns: row id, column id and value.
 Product = tuple[DataFrame, DataFrame]
 
-CELLS = "row bigint, column bigint, value double, rank int"
+CELLS = "row bigint, column bigint, value double"
 # What matches a left column with a right row.
 LINK = ["inner", "product"]
 # A block is copied to every stripe, so it is kept smaller than the stripe beside it.
@@ -36,43 +36,51 @@ STRIPE_TO_BLOCK_RATIO = 4
 SLICES_PER_TASK = 16
 
 
-def multiply(*products: Product) -> DataFrame:
+def multiply(*products: Product, unseen_only: bool = False) -> DataFrame:
     """Multiply each pair of matrices, and add the products up.
 
     Returns ``(row, column, value)`` for every cell with at least one term, even if the terms add
-    up to zero. A NaN entry strikes out every cell it contributes to.
+    up to zero. If the right matrices hold whole numbers, terms are added without rounding, so a
+    value depends neither on the tiling nor on how it is divided among the products.
+
+    ``unseen_only`` masks the cells in which the first left matrix has an entry. The first right
+    matrix then needs a diagonal entry, zero if need be, for every column that can be reached.
     """
 
     def all_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = kernels.SparseTile(pa.Table.from_batches(batches))
-        yield from kernels.to_batches(tile.all_cells(), tile.column_ids)
+        yield from kernels.SparseTile(pa.Table.from_batches(batches), unseen_only).all_cells()
 
     tiles, _ = _tiles(products)
-    return tiles.applyInArrow(all_cells, CELLS).drop("rank")
+    return tiles.applyInArrow(all_cells, CELLS)
 
 
 def multiply_top_k(
-    *products: Product, k: int, per: Literal["row", "column"] = "row", decimals: int | None = None
+    *products: Product,
+    k: int,
+    per: Literal["row", "column"] = "row",
+    decimals: int | None = None,
+    unseen_only: bool = False,
 ) -> DataFrame:
     """Like ``multiply``, but keep the ``k`` largest cells of each row or column, with a ``rank``.
 
-    Values are compared after rounding to ``decimals``, if given, and ties go to the smaller id.
-    The other cells never leave their tile.
+    Values are compared after rounding to ``decimals``, if given; ties go to the smaller id, and a
+    sum that is not a number comes last. The other cells never leave their tile.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
 
     def best_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = kernels.SparseTile(pa.Table.from_batches(batches))
-        keep = tile.best_of_each_row if per == "row" else tile.contenders_of_each_column
-        yield from kernels.to_batches(keep(k, decimals), tile.column_ids)
+        tile = kernels.SparseTile(pa.Table.from_batches(batches), unseen_only)
+        keep = tile.best_of_each_row if per == "row" else tile.best_of_each_column
+        yield from keep(k, decimals)
 
     tiles, n_stripes = _tiles(products)
-    cells = tiles.applyInArrow(best_cells, CELLS)
+    cells = tiles.applyInArrow(best_cells, f"{CELLS}, rank int")
     if per == "row" and n_stripes == 1:
         return cells
     value = F.col("value") if decimals is None else F.round("value", decimals)
-    return top_k(cells, per, [value.desc(), F.asc("column" if per == "row" else "row")], k)
+    merit = F.nanvl(value, F.lit(-math.inf))
+    return top_k(cells, per, [merit.desc(), F.asc("column" if per == "row" else "row")], k)
 
 
 def _tiles(products: Sequence[Product]) -> tuple[GroupedData, int]:

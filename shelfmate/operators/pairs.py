@@ -6,63 +6,117 @@ or the frequent results set giant groups aside, and do not pair those up at all.
 """
 
 from collections.abc import Callable
-from functools import partial
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.operators.joins import fits_broadcast, keep_matching, lookup, pair_join
+from shelfmate.operators.joins import (
+    fan_out_tasks,
+    fits_broadcast,
+    keep_matching,
+    large_keys,
+    lookup,
+    pair_join,
+)
+from shelfmate.operators.vectors import pack
 from shelfmate.operators.windows import top_k
 from shelfmate.session import PAIR_TILE_SIDE
 from shelfmate.sources.scratch import materialize, materialize_with
 from shelfmate.sources.sizes import concatenate, having, project, size_of, summarize
 
 ITEM_PAIR = ["item_id", "other_item_id"]
-# A group is a giant if it exceeds a tile and makes more than one in this many of all pairs.
-MAX_GIANTS = 20
 
 
-class Giants(NamedTuple):
-    """The few groups that are too large to pair up, numbered from 0.
-
-    ``members`` is ``(giant, item_id)``, and ``masks`` is ``(item_id, giants)`` with one bit set
-    for each giant that holds the item.
-    """
+@dataclass(frozen=True)
+class Giants:
+    """The groups that are too large to pair up, as ``(giant, item_id)`` and any carried columns."""
 
     members: DataFrame
-    masks: DataFrame
+
+    @cached_property
+    def holders(self) -> DataFrame:
+        """List for each item the ``giants`` that hold it, ascending, and their carried values.
+
+        Items with equal lists are of one kind: the giants cannot tell them apart.
+        """
+        carried = {name: name for name in self.members.columns if name not in ("giant", "item_id")}
+        return materialize(pack(self.members, "item_id", {"giant": "giants", **carried}))
 
     def add_to(self, pairs: DataFrame, count: str) -> DataFrame:
         """Raise each pair's ``count`` of ordinary groups, null for none, by the giants it is in."""
-        total = f"coalesce({count}, 0) + coalesce(bit_count(giants & other_giants), 0)"
-        described = describe_both(pairs, self.masks, "left")
-        return described.withColumn(count, F.expr(total)).select(*pairs.columns)
+        shared = "array_size(array_intersect(giants, other_giants))"
+        described = describe_both(pairs, project(self.holders, "item_id", "giants"), "left")
+        total = F.expr(f"coalesce({count}, 0) + coalesce({shared}, 0)")
+        return described.withColumn(count, total).select(*pairs.columns)
+
+    def pairs_with(self, front: DataFrame) -> DataFrame:
+        """Pair the members of each giant with the items of ``front`` in it. Pairs may repeat."""
+        leading = keep_matching(self.members, materialize(front.select("item_id")))
+        partners = materialize(leading.selectExpr("giant", "item_id AS other_item_id"))
+        return pair_join(self.members, partners, "giant", "item_id").select(*ITEM_PAIR)
 
     def reach(self) -> DataFrame:
-        """Count as ``n`` the items that each shares a giant with, working on distinct masks."""
-        kinds = summarize(self.masks, "giants", item_id="min(item_id)", n="count(*)")
+        """Count as ``n`` the items that each shares a giant with, working on their kinds."""
+        kinds = summarize(self.holders, "giants", item_id="min(item_id)", n="count(*)")
         placed = materialize(lookup(self.members, kinds, "item_id"))
         others = project(placed, "giant", "n", other_giants="giants")
         meeting = pair_join(project(placed, "giant", "giants"), others, "giant", "giants")
         totals = summarize(meeting.drop("giant").distinct(), "giants", n="sum(n)")
-        return lookup(self.masks, materialize(totals), "giants").select("item_id", "n")
+        return lookup(self.holders, materialize(totals), "giants").select("item_id", "n")
 
 
-def set_giants_aside(members: DataFrame, most: int = MAX_GIANTS) -> tuple[DataFrame, Giants | None]:
-    """Split members into those of ordinary groups and those of up to ``most`` giants, if any."""
-    members = materialize(members)
+def find_giants(
+    members: DataFrame, sharing: Callable[[DataFrame], DataFrame] | None = None
+) -> Giants | None:
+    """Find the groups that exceed a tile and cost more to pair up than to keep aside.
+
+    A group that is kept aside meets the other groups once for each item that they share with it.
+    Each group is judged by its own two costs, so there can be any number of giants. If ``members``
+    are only some of the groups, ``sharing`` fetches all memberships of the items it is given.
+    """
     sizes = summarize(members, "group_id", n="count(*)")
-    large = sizes.where(F.col("n") > PAIR_TILE_SIDE.get(members.sparkSession))
-    largest = large.orderBy(F.desc("n"), "group_id").take(most)
-    n_pairs = sizes.agg(F.expr("sum(pow(n, 2))")).first()[0] if largest else 0
-    groups = [group for group, n in largest if n * n * MAX_GIANTS > n_pairs]
-    if not groups:
+    large = having(sizes, F.col("n") > PAIR_TILE_SIDE.get(members.sparkSession))
+    if large.isEmpty():
+        return None
+    inside = lookup(members, large, "group_id", "left_semi")
+    inside = materialize(inside.withColumnRenamed("group_id", "giant"))
+    everybody = sharing(project(inside, "item_id")) if sharing else members
+    spread = lookup(inside, summarize(everybody, "item_id", n_groups="count(*)"), "item_id")
+    costs = summarize(spread, "giant", n_pairs="pow(count(*), 2)", n_meetings="sum(n_groups)")
+    return _only(inside, having(costs, "n_pairs > n_meetings"))
+
+
+def set_giants_aside(
+    members: DataFrame, few_kinds: bool = False, most: int | None = None
+) -> tuple[DataFrame, Giants | None]:
+    """Split members into those of ordinary groups and those of giants, if there are any.
+
+    Jobs that pair a giant's items kind by kind ask for ``few_kinds``. They gain nothing from a
+    giant whose items nearly all differ in kind, so it stays among the ordinary groups. ``most``
+    limits the giants to the largest.
+    """
+    members = materialize(members)
+    giants = find_giants(members)
+    if giants and few_kinds:
+        lists = ", ".join(giants.holders.drop("item_id").columns)
+        kinds = project(giants.holders, "item_id", kind=f"xxhash64({lists})")
+        few = "pow(count(DISTINCT kind), 2) <= count(*)"
+        variety = summarize(lookup(giants.members, kinds, "item_id"), "giant", few=few)
+        giants = _only(giants.members, having(variety, "few"))
+    if giants and most is not None:
+        sizes = summarize(giants.members, "giant", n="count(*)")
+        giants = _only(giants.members, sizes.orderBy(F.desc("n"), "giant").limit(most))
+    if not giants:
         return members, None
-    giant = F.array_position(F.lit(groups), F.col("group_id")) - 1
-    inside = materialize(members.select(giant.alias("giant"), "item_id").where("giant >= 0"))
-    masks = summarize(inside, "item_id", giants="bit_or(shiftleft(1L, int(giant)))")
-    return having(members, giant < 0), Giants(inside, masks)
+    groups = project(summarize(giants.members, "giant"), group_id="giant")
+    return materialize(lookup(members, groups, "group_id", "left_anti")), giants
+
+
+def _only(members: DataFrame, chosen: DataFrame) -> Giants | None:
+    kept = materialize(lookup(members, project(chosen, "giant"), "giant", "left_semi"))
+    return Giants(kept) if size_of(kept).rows else None
 
 
 def item_pairs(members: DataFrame) -> DataFrame:
@@ -97,34 +151,57 @@ def describe_both(pairs: DataFrame, items: DataFrame, how: str = "inner") -> Dat
     return lookup(lookup(pairs, items, "item_id", how), others, "other_item_id", how)
 
 
-def contending_pairs(members: DataFrame, front_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def contending_pairs(
+    members: DataFrame,
+    front_of: Callable[[DataFrame], DataFrame],
+    counted: DataFrame | None = None,
+) -> DataFrame:
     """Count ``n_groups`` for the ordered pairs of different items that could make a top list.
 
     Those are all pairs within ordinary groups. Items that lie in the same giants gain the same
     from them, so a giant's members are paired only with the front runners among such items, which
-    ``front_of`` picks from the masks.
+    ``front_of`` picks from the holders. ``counted`` are the unordered pairs of further groups.
     """
-    ordinary, giants = set_giants_aside(members)
-    counts = mirror(summarize(item_pairs(ordinary), *ITEM_PAIR, n_groups="count(*)"))
+    ordinary, giants = set_giants_aside(members, few_kinds=True)
+    pairs = item_pairs(ordinary).select(*ITEM_PAIR)
+    pairs = pairs if counted is None else pairs.union(counted)
+    counts = mirror(summarize(pairs, *ITEM_PAIR, n_groups="count(*)"))
     if giants:
-        front = materialize(front_of(giants.masks).select("item_id"))
-        partners = materialize(keep_matching(giants.members, front).toDF("giant", "other_item_id"))
-        extra = pair_join(giants.members, partners, "giant", "item_id").selectExpr(*ITEM_PAIR, "0")
+        extra = giants.pairs_with(front_of(giants.holders)).selectExpr("*", "0")
         counts = summarize(counts.union(extra), *ITEM_PAIR, n_groups="sum(n_groups)")
         counts = giants.add_to(counts, "n_groups")
     return counts.where("item_id != other_item_id")
 
 
 def top_partners(members: DataFrame, k: int) -> DataFrame:
-    """Rank for each item the ``k`` others that share the most groups, ties to the smaller id."""
-    smallest = partial(top_k, by="giants", order=[F.asc("item_id")], k=k + 1)
-    pairs = contending_pairs(members, smallest)
+    """Rank for each item the ``k`` others that share the most groups, ties to the smaller id.
+
+    Here members may repeat. A group of about a tile's side at most is gathered into a list in one
+    shuffle and paired from that; only larger ones are stored and joined.
+    """
+    large = large_keys(members, "group_id", PAIR_TILE_SIDE.get(members.sparkSession))
+    if size_of(large).rows:
+        listed = _pairs_from_lists(lookup(members, large, "group_id", "left_anti"))
+        joined = lookup(members, large, "group_id", "left_semi").distinct()
+        smallest = partial(top_k, by="giants", order=[F.asc("item_id")], k=k + 1)
+        pairs = contending_pairs(joined, smallest, listed)
+    else:
+        pairs = mirror(summarize(_pairs_from_lists(members), *ITEM_PAIR, n_groups="count(*)"))
     return top_k(pairs, "item_id", [F.desc("n_groups"), F.asc("other_item_id")], k)
 
 
+def _pairs_from_lists(members: DataFrame) -> DataFrame:
+    """Match each item with every greater item of its group. Aggregate the result straight away."""
+    gathered = members.repartition(fan_out_tasks(members), "group_id").groupBy("group_id")
+    lists = gathered.agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+    return lists.selectExpr("items", "posexplode(items) AS (place, other_item_id)").selectExpr(
+        "explode(slice(items, 1, place)) AS item_id", "other_item_id"
+    )
+
+
 def count_partners(members: DataFrame) -> DataFrame:
     """Count as ``n_partners`` the items that each shares a group with, itself included."""
-    ordinary, giants = set_giants_aside(members)
+    ordinary, giants = set_giants_aside(members, few_kinds=True)
     partners = mirror(summarize(item_pairs(ordinary), *ITEM_PAIR)).withColumn("n", F.lit(1))
     if giants:
         partners = giants.add_to(partners, "n").where("n = 1")
@@ -137,23 +214,24 @@ def frequent_sets(members: DataFrame, min_groups: int, max_size: int) -> DataFra
 
     Returns ``(item_ids, n_groups)`` with ascending ids. A set is only counted in groups that hold
     two frequent sets which it extends. Fewer giant groups than ``min_groups`` are set aside, so
-    every frequent set still shows up in an ordinary group, and has its giants added from masks.
+    every frequent set still shows up in an ordinary group, and has its giants added afterwards.
     """
     if min_groups < 1 or max_size < 2:
         raise ValueError("min_groups must be at least 1 and max_size at least 2")
     members = _without_rare_items(materialize(members), min_groups)
-    ordinary, giants = set_giants_aside(members, min(MAX_GIANTS, min_groups - 1))
+    ordinary, giants = set_giants_aside(members, most=min_groups - 1)
     if giants:
-        held = lookup(ordinary, giants.masks, "item_id", "left")
-        held = held.selectExpr("group_id", "item_id AS item_1", "coalesce(giants, 0) AS giants")
+        held = lookup(ordinary, giants.holders, "item_id", "left")
+        held = held.selectExpr("group_id", "item_id AS item_1", "giants")
     else:
-        held = project(ordinary, "group_id", item_1="item_id", giants="0")
+        held = project(ordinary, "group_id", item_1="item_id")
+    n_groups = "count(*) + coalesce(max(array_size(giants)), 0)" if giants else "count(*)"
 
     found = []
     for size in range(2, max_size + 1):
         items = [f"item_{position}" for position in range(1, size + 1)]
         extended = _extend_sets(materialize(held), items)
-        counts = summarize(extended, *items, n_groups="count(*) + bit_count(max(giants))")
+        counts = summarize(extended, *items, n_groups=n_groups)
         frequent = materialize(counts.where(F.col("n_groups") >= min_groups))
         found.append(frequent.select(F.array(*items).alias("item_ids"), "n_groups"))
         if size < max_size:
@@ -175,9 +253,11 @@ def _without_rare_items(members: DataFrame, min_groups: int) -> DataFrame:
 def _extend_sets(held: DataFrame, items: list[str]) -> DataFrame:
     """Merge the sets of one group that differ only in their last item."""
     *prefix, last, added = items
-    others = project(held, "group_id", *prefix, other_giants="giants", **{added: last})
+    giants = {"other_giants": "giants"} if "giants" in held.columns else {}
+    shared = ["array_intersect(giants, other_giants) AS giants"] if giants else []
+    others = project(held, "group_id", *prefix, **giants, **{added: last})
     return (
         pair_join(held, others, ["group_id", *prefix], [*prefix, last])
         .where(f"{last} < {added}")
-        .selectExpr("group_id", *items, "giants & other_giants AS giants")
+        .selectExpr("group_id", *items, *shared)
     )

@@ -3,13 +3,15 @@
 A user's score for item ``j`` is the sum of ``rating(i) * C(i, j)`` over the items ``i`` they
 rated. An item is a candidate if it has at least one such term, even when the sum is zero or
 negative. Lists are ``(user_id, rank, item_id, score)``: score descending, ties to the smaller item.
+Terms are added exactly and rounded at the end, so no division of the work can change a list.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmate.functions.kernels import DIGIT_BITS
 from shelfmate.functions.keys import RANKING_DECIMALS
-from shelfmate.operators.cooccurrence import counts_and_giants, strongest_partners
+from shelfmate.operators.cooccurrence import counts_and_giants
 from shelfmate.operators.joins import fan_out_tasks, join_unique, keep_matching, lookup, pair_join
 from shelfmate.operators.matrix import Product, multiply, multiply_top_k
 from shelfmate.operators.pairs import ITEM_PAIR, Giants
@@ -38,9 +40,12 @@ def sum_scores(partials: DataFrame) -> DataFrame:
     return partials.groupBy(*PAIR).agg(F.sum("partial_score").alias("score"))
 
 
-def all_scores(ratings: DataFrame, counts: DataFrame) -> DataFrame:
+def all_scores(
+    ratings: DataFrame, counts: DataFrame, unrated_only: bool = False, giants: Giants | None = None
+) -> DataFrame:
     """Equal ``sum_scores(partial_scores(ratings, counts))``, without making rows of the terms."""
-    return multiply(*_products(ratings, counts)).select(*_score_columns(ratings))
+    cells = multiply(*_products(ratings, counts, giants), unseen_only=unrated_only)
+    return cells.select(*score_columns(ratings))
 
 
 def top_k_per_user(scores: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -59,8 +64,8 @@ def best_items(
 
     ``giants`` are the accounts, if any, that the counts leave out.
     """
-    cells = multiply_top_k(*_products(ratings, counts, giants, unrated_only), k=k)
-    return _as_list(cells.select("rank", *_score_columns(ratings)))
+    cells = multiply_top_k(*_products(ratings, counts, giants), k=k, unseen_only=unrated_only)
+    return _as_list(cells.select("rank", *score_columns(ratings)))
 
 
 def recommend(
@@ -86,20 +91,24 @@ def ratings_of(ratings: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def totals_per_giant(values: DataFrame, giants: Giants) -> DataFrame:
-    """Add up a ``(user_id, item_id, value)`` matrix per user over the items of each giant."""
-    shared = lookup(values.toDF(*PAIR, "value"), giants.members, "item_id")
-    return summarize(shared, "user_id", "giant", total="sum(value)")
+    """Add up a ``(user_id, item_id, value)`` matrix per user over the items of each giant.
 
+    Values are cut into binary digits, whose sums are exact, so a total may take a few rows.
+    """
+    top = f"coalesce(floor(log2(abs(value)) / {DIGIT_BITS} + 0.5), 0)"
 
-def approx_recommend(ratings: DataFrame, k: int = LIST_LENGTH, n_partners: int = 40) -> DataFrame:
-    """List nearly the best items, scoring with only each item's ``n_partners`` strongest.
+    def below(place: str) -> str:
+        return f"value % pow(2, greatest(({place} - 0.5D) * {DIGIT_BITS}, -1074))"
 
-    The scoring work per rating is then fixed, however many items a hit co-occurs with.
-    """
-    ratings = materialize(ratings)
-    partners = strongest_partners(ratings, max(n_partners, k)).select(*ITEM_PAIR, "n_users")
-    heads = partners.union(rater_counts(ratings).select("item_id", "item_id", "n_raters"))
-    return best_items(ratings, heads, k).withColumnRenamed("score", "estimated_score")
+    digit = f"if(n = 0, value, {below('top - n + 1')}) - if(n = 3, 0, {below('top - n')})"
+    digits = (
+        values.toDF(*PAIR, "value")
+        .selectExpr("*", f"{top} AS top", "explode(array(0, 1, 2, 3)) AS n")
+        .selectExpr(*PAIR, "n", "top - n AS place", f"{digit} AS digit")
+        .where("n = 0 OR digit != 0")
+    )
+    shared = pair_join(digits, project(giants.members, "giant", "item_id"), "item_id", PAIR)
+    return summarize(shared, "user_id", "giant", "place", total="sum(digit)").drop("place")
 
 
 def recommend_from_neighbours(
@@ -107,18 +116,18 @@ def recommend_from_neighbours(
 ) -> DataFrame:
     """List each user's best unrated items by a model of ``(item_id, other_item_id, weight)``."""
     reachable = neighbours.select("other_item_id").distinct()
-    struck_out = reachable.select("other_item_id", "other_item_id", F.lit(float("nan")))
-    weights = neighbours.select(*ITEM_PAIR, "weight").union(struck_out)
-    cells = multiply_top_k((_rating_matrix(ratings), weights), k=k, decimals=RANKING_DECIMALS)
-    return _as_list(cells.select("rank", *_score_columns(ratings)))
+    diagonal = reachable.select("other_item_id", "other_item_id", F.lit(0.0))
+    product = _rating_matrix(ratings), neighbours.select(*ITEM_PAIR, "weight").union(diagonal)
+    cells = multiply_top_k(product, k=k, decimals=RANKING_DECIMALS, unseen_only=True)
+    return _as_list(cells.select("rank", *score_columns(ratings)))
 
 
 def item_audiences(ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Rank for each item the ``k`` users who score it highest and have not rated it."""
     ratings = materialize(ratings)
-    products = _products(ratings, *counts_and_giants(ratings), unrated_only=True)
-    cells = multiply_top_k(*products, k=k, per="column")
-    user, item, score = _score_columns(ratings)
+    products = _products(ratings, *counts_and_giants(ratings))
+    cells = multiply_top_k(*products, k=k, per="column", unseen_only=True)
+    user, item, score = score_columns(ratings)
     return cells.select(item, "rank", user, score)
 
 
@@ -189,14 +198,19 @@ def terms_behind(
     )
 
 
+def listed_terms(ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """Repeat each entry of every user's list for the terms of its score: ``k`` rows per rating."""
+    ratings = materialize(ratings)
+    counts, giants = counts_and_giants(ratings)
+    counts = materialize(counts)
+    return terms_behind(best_items(ratings, counts, k, giants=giants), ratings, counts, giants)
+
+
 def explain_recommendations(
     ratings: DataFrame, k: int = LIST_LENGTH, n_reasons: int = 3
 ) -> DataFrame:
     """Show for every listed item the rated items that contribute most to its score."""
-    ratings = materialize(ratings)
-    counts, giants = counts_and_giants(ratings)
-    counts = materialize(counts)
-    terms = terms_behind(best_items(ratings, counts, k, giants=giants), ratings, counts, giants)
+    terms = listed_terms(ratings, k)
     order = [F.desc("partial_score"), F.asc("source_item_id")]
     return top_k(terms, ["user_id", "rank"], order, n_reasons, "reason_rank").select(
         "user_id", "rank", "reason_rank", "item_id", "score", "source_item_id", "partial_score"
@@ -219,9 +233,7 @@ def _rating_matrix(ratings: DataFrame) -> DataFrame:
     return project(ratings, *PAIR, "rating")
 
 
-def _products(
-    ratings: DataFrame, counts: DataFrame, giants: Giants | None = None, unrated_only: bool = False
-) -> list[Product]:
+def _products(ratings: DataFrame, counts: DataFrame, giants: Giants | None) -> list[Product]:
     """Express the scores as a sum of matrix products.
 
     A giant account adds one to the count of every pair of its items. So it adds the same to a
@@ -229,15 +241,15 @@ def _products(
     """
     rated, products = materialize(_rating_matrix(ratings)), []
     if giants:
-        products.append((totals_per_giant(rated, giants), project(giants.members, "*", one="1")))
-        diagonal = project(giants.members, "item_id", other_item_id="item_id", n_users="0L")
+        members = project(giants.members, "giant", "item_id", one="1")
+        products.append((totals_per_giant(rated, giants), members))
+        items = summarize(giants.members, "item_id")
+        diagonal = project(items, "item_id", other_item_id="item_id", n_users="0L")
         counts = concatenate(project(counts, *ITEM_PAIR, "n_users"), diagonal)
-    # A rated item reaches itself through the diagonal, so a NaN there strikes it off the list.
-    weight = "if(item_id = other_item_id, double('NaN'), n_users)" if unrated_only else "n_users"
-    return [(rated, project(counts, *ITEM_PAIR, weight=weight)), *products]
+    return [(rated, project(counts, *ITEM_PAIR, "n_users")), *products]
 
 
-def _score_columns(ratings: DataFrame) -> list[Column]:
+def score_columns(ratings: DataFrame) -> list[Column]:
     """Name the cells of a product, and give their ids the types they have in ``ratings``."""
     return [
         F.col("row").cast(ratings.schema["user_id"].dataType).alias("user_id"),

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.functions.keys import hash_bucket
-from shelfmate.operators.joins import lookup
+from shelfmate.operators.joins import Keys, key_list, lookup
 from shelfmate.sources.scratch import materialize
 from shelfmate.sources.sizes import having, summarize
 
+# A suitable number of entries for one piece of a stored vector.
+VECTOR_PIECE = 50_000
+
 # For each kind of vector, the columns of the long table and the lists that they become.
 RATED_ITEMS = {"item_id": "item_ids", "rating": "ratings"}
 RATERS = {"user_id": "user_ids", "rating": "ratings"}
@@ -20,24 +23,24 @@ COUNTS = {"other_item_id": "other_item_ids", "n_users": "n_users"}
 
 
 def pack(
-    rows: DataFrame, key: str, lists: dict[str, str], piece_size: int | None = None
+    rows: DataFrame, key: Keys, lists: dict[str, str], piece_size: int | None = None
 ) -> DataFrame:
     """Gather the columns named by the keys of ``lists`` into lists, sorted by the first of them."""
-    keys = [key]
+    keys = key_list(key)
     if piece_size:
         rows = materialize(rows)
-        sizes = summarize(rows, key, n_pieces=f"ceil(count(*) / {piece_size})")
+        sizes = summarize(rows, *keys, n_pieces=f"ceil(count(*) / {piece_size})")
         large = having(sizes, "n_pieces > 1")
         piece = hash_bucket(F.coalesce("n_pieces", F.lit(1)), next(iter(lists)))
-        rows, keys = lookup(rows, large, key, "left").withColumn("piece", piece), [key, "piece"]
+        rows, keys = lookup(rows, large, keys, "left").withColumn("piece", piece), [*keys, "piece"]
     entries = F.sort_array(F.collect_list(F.struct(*lists)))
     packed = rows.groupBy(*keys).agg(entries.alias("entries"))
     return packed.select(*keys, *(F.col("entries")[c].alias(name) for c, name in lists.items()))
 
 
-def unpack(vectors: DataFrame, key: str, lists: dict[str, str]) -> DataFrame:
+def unpack(vectors: DataFrame, key: Keys, lists: dict[str, str]) -> DataFrame:
     """Undo ``pack``: give one row per list entry."""
-    return vectors.select(key, F.inline(F.arrays_zip(*lists.values())).alias(*lists))
+    return vectors.select(*key_list(key), F.inline(F.arrays_zip(*lists.values())).alias(*lists))
 
 
 def user_vectors(ratings: DataFrame, piece_size: int | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmate.operators import evaluation, graph, scoring
+from shelfmate.operators import evaluation, graph, pruning, scoring
 from shelfmate.operators.cooccurrence import cooccurrence_counts, nearest_neighbours
 from shelfmate.queries.common import (
     HOLD_OUT_CTE,
@@ -19,26 +19,24 @@ from shelfmate.sources.tables import read_table
 SCORING_CTE = f"{RATINGS_CTE}, {scoring_cte()}"
 
 
-def _ratings_and_counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    ratings = materialize(current_ratings(spark, data_dir))
-    return ratings, cooccurrence_counts(ratings)
-
-
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "score_requests")
 
 
 def partial_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spell out every rating-times-count term behind every score."""
-    return scoring.partial_scores(*_ratings_and_counts(spark, data_dir))
+    """Spell out every rating-times-count term behind the scores in each user's top ten."""
+    terms = scoring.listed_terms(current_ratings(spark, data_dir))
+    return terms.select("user_id", "source_item_id", "item_id", "partial_score")
 
 
-SCORE_TERMS_SQL = f"WITH {SCORING_CTE} SELECT * EXCLUDE (n_users) FROM terms"
+SCORE_TERMS_SQL = f"""
+WITH {SCORING_CTE} SELECT * EXCLUDE (n_users) FROM terms SEMI JOIN lists USING (user_id, item_id)"""
 
 
 def sum_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every user's score for every candidate item."""
-    return scoring.all_scores(*_ratings_and_counts(spark, data_dir))
+    ratings = materialize(current_ratings(spark, data_dir))
+    return scoring.all_scores(ratings, cooccurrence_counts(ratings))
 
 
 ALL_SCORES_SQL = f"WITH {SCORING_CTE} FROM scores"
@@ -140,7 +138,7 @@ visits AS (SELECT user_id, item_id, sum(share) AS score FROM walk WHERE step > 0
 
 def approx_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce nearly the exact top-ten lists at a fraction of the scoring work."""
-    return scoring.approx_recommend(current_ratings(spark, data_dir))
+    return pruning.approx_recommend(current_ratings(spark, data_dir))
 
 
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

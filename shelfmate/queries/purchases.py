@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmate.operators import baskets
+from shelfmate.operators.pruning import recommend_sparse
 from shelfmate.operators.ratings import purchase_ratings
-from shelfmate.operators.scoring import recommend
 from shelfmate.queries.common import PRODUCTS_CTE, current_products, scoring_cte
 from shelfmate.sources.tables import read_table
 
@@ -70,7 +70,8 @@ FROM held WHERE len(product_keys) > 1 GROUP BY product_keys"""
 def recommend_from_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """List ten parts for every customer, rating a part by the number of orders that hold it."""
     tables = (read_table(spark, data_dir, name) for name in ("lineitem", "orders"))
-    return recommend(purchase_ratings(*tables)).withColumn("score", F.col("score").cast("bigint"))
+    lists = recommend_sparse(purchase_ratings(*tables))
+    return lists.withColumn("score", F.col("score").cast("bigint"))
 
 
 PURCHASE_LISTS_SQL = f"""

@@ -36,6 +36,14 @@ def cramped(spark):
     return other
 
 
+@pytest.fixture(scope="session")
+def giant_prone(spark):
+    """A session in which a dozen ratings can make a giant account, and all else is as usual."""
+    other = spark.newSession()
+    other.conf.set(settings.PAIR_TILE_SIDE.key, 10)
+    return other
+
+
 @pytest.fixture(params=["spark", "cramped"])
 def session(request):
     """Run a test once with the plans for small tables and once with those for large ones."""
@@ -45,4 +53,6 @@ def session(request):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return os.environ["TEST_DATA_DIR"]

@@ -3,6 +3,8 @@
 import math
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -14,15 +16,16 @@ from shelfmate.operators.matrix import multiply, multiply_top_k
 from tests.helpers import best_per_group, groups_of, rows, table
 
 VALUES = [-2.0, -1.0, 0.0, 0.5, 1.0, 1.0, 1.0, 3.0]
+POSITIVE = [1.0, 1.0, 2.0, 7.0]
 
 
-def product(left, right):
+def product(left, right, unseen_only=False):
     cells = defaultdict(float)
     for (row, inner), a in left.items():
         for (other_inner, column), b in right.items():
             if inner == other_inner:
                 cells[row, column] += a * b
-    return {cell: value for cell, value in cells.items() if not math.isnan(value)}
+    return {cell: value for cell, value in cells.items() if not (unseen_only and cell in left)}
 
 
 def flipped(cells):
@@ -36,15 +39,15 @@ def tables(session, *matrices):
 
 @pytest.fixture(scope="module")
 def matrices():
-    """A left matrix with a full column, and a right one with a full row and a few NaN."""
+    """A left matrix with a full column, and a right one with a full row and a diagonal."""
     draw = random.Random(0)
     left = {(draw.randrange(-9, 60) << 33, draw.randrange(30)) for _ in range(200)}
     left |= {(row, 0) for row, _ in left}
     right = {(draw.randrange(28), draw.randrange(-5, 300)) for _ in range(400)}
-    right |= {(0, column) for column in range(300)}
+    right |= {(0, column) for column in range(300)} | {(inner, inner) for inner in range(30)}
     return (
         {cell: draw.choice(VALUES) for cell in sorted(left)},
-        {cell: draw.choice([*VALUES * 5, math.nan]) for cell in sorted(right)},
+        {cell: draw.choice(VALUES if cell[0] else POSITIVE) for cell in sorted(right)},
     )
 
 
@@ -53,18 +56,25 @@ def test_every_cell_with_a_term_is_kept(session, matrices):
     assert rows(got) == Counter((*cell, value) for cell, value in product(*matrices).items())
 
 
-def test_best_cells_of_each_row(session, matrices):
-    got = multiply_top_k(tables(session, *matrices), k=4)
-    expected = best_per_group(product(*matrices), 4)
+@pytest.mark.parametrize("unseen_only", [False, True])
+def test_best_cells_of_each_row(session, matrices, unseen_only):
+    got = multiply_top_k(tables(session, *matrices), k=4, unseen_only=unseen_only)
+    expected = best_per_group(product(*matrices, unseen_only), 4)
     assert rows(got.select("row", "rank", "column", "value")) == expected
 
 
 def test_best_cells_of_each_column(session, matrices):
-    got = multiply_top_k(tables(session, *matrices), k=3, per="column")
-    expected = best_per_group(flipped(product(*matrices)), 3)
+    got = multiply_top_k(tables(session, *matrices), k=3, per="column", unseen_only=True)
+    expected = best_per_group(flipped(product(*matrices, unseen_only=True)), 3)
     assert rows(got.select("column", "rank", "row", "value")) == expected
 
 
+def test_a_sum_that_is_not_a_number_stays_and_comes_last(spark):
+    left, right = {(1, 1): 1e308, (1, 2): -1e308}, {(1, 5): 2.5, (2, 5): 2.5, (2, 6): 0.5}
+    first, last = multiply_top_k(tables(spark, left, right), k=2).orderBy("rank").collect()
+    assert (first.column, last.column) == (6, 5) and math.isnan(last.value)
+
+
 def test_rounding_decides_ties_but_values_stay_unrounded(session):
     factors = tables(session, {(1, 1): 1.0}, {(1, 5): 0.3, (1, 6): 0.1 + 0.2, (1, 7): 0.2})
     assert rows(multiply_top_k(factors, k=1, decimals=9)) == {(1, 5, 0.3, 1): 1}
@@ -86,40 +96,62 @@ def entries(first, second, values):
     return st.dictionaries(st.tuples(first, second), st.sampled_from(values), max_size=60)
 
 
-@settings(max_examples=300, deadline=None, database=None)
+def tile_of(left, right, unseen_only=False):
+    rows_of, columns_of = groups_of(flipped(left)), groups_of(right)
+    records = [
+        {
+            "inner": inner,
+            "product": 0,
+            "rows": list(rows_of[inner]),
+            "left": [left[row, inner] for row in rows_of[inner]],
+            "columns": list(columns_of[inner]),
+            "right": [right[inner, column] for column in columns_of[inner]],
+        }
+        for inner in rows_of.keys() & columns_of.keys()
+    ]
+    return kernels.SparseTile(pa.Table.from_pylist(records), unseen_only)
+
+
+def cells(batches, *columns):
+    return Counter(tuple(map(cell.get, columns)) for batch in batches for cell in batch.to_pylist())
+
+
+@settings(max_examples=400, deadline=None, database=None)
 @given(
-    left=entries(st.integers(0, 6), st.integers(0, 8), VALUES),
-    right=entries(st.integers(0, 8), st.integers(0, 50), [*VALUES, math.nan]),
-    long_row=st.lists(st.sampled_from([*VALUES, math.nan]), min_size=1, max_size=200),
+    left=entries(st.integers(0, 12), st.integers(0, 8), VALUES),
+    right=entries(st.integers(1, 8), st.integers(0, 50), VALUES),
+    long_row=st.lists(st.sampled_from(POSITIVE), min_size=60, max_size=90)
+    | st.lists(st.sampled_from(VALUES), min_size=1),
     k=st.integers(1, 4),
+    unseen_only=st.booleans(),
+    batch_size=st.sampled_from([1, 40, 10_000]),
 )
-def test_one_tile_keeps_the_best_cells_of_each_row_and_column(left, right, long_row, k):
-    left = {(0, 0): 1.0, **left}
-    right = {**{(0, column): value for column, value in enumerate(long_row)}, **right}
-    rows_of, columns_of = groups_of(flipped(left)), groups_of(right)
-    records = pa.Table.from_pylist(
-        [
-            {
-                "inner": inner,
-                "product": 0,
-                "rows": list(rows_of[inner]),
-                "left": [left[row, inner] for row in rows_of[inner]],
-                "columns": list(columns_of[inner]),
-                "right": [right[inner, column] for column in columns_of[inner]],
-            }
-            for inner in rows_of.keys() & columns_of.keys()
-        ]
-    )
-    tile = kernels.SparseTile(records)
-
-    def cells(product_rows):
-        batches = kernels.to_batches(product_rows, tile.column_ids)
-        return [tuple(cell.values()) for batch in batches for cell in batch.to_pylist()]
-
-    best = cells(tile.best_of_each_row(k, None))
-    expected = product(left, right)
-    assert Counter((r, rank, c, value) for r, c, value, rank in best) == best_per_group(expected, k)
-    contenders = cells(tile.contenders_of_each_column(k, None))
-    by_column = {(column, row): value for row, column, value, _ in contenders}
-    assert len(by_column) == len(contenders)
-    assert best_per_group(by_column, k) == best_per_group(flipped(expected), k)
+def test_one_tile_keeps_the_best_cells_of_each_row_and_column(
+    left, right, long_row, k, unseen_only, batch_size
+):
+    left = {(row, 0): VALUES[row % 8] for row in range(10)} | left
+    diagonal = {(inner, inner): 0.0 for inner in range(9)}
+    right = diagonal | {(0, column): value for column, value in enumerate(long_row)} | right
+    tile, expected = tile_of(left, right, unseen_only), product(left, right, unseen_only)
+    with patch.object(kernels, "CELLS_PER_BATCH", batch_size):
+        by_row = cells(tile.best_of_each_row(k, None), "row", "rank", "column", "value")
+        by_column = cells(tile.best_of_each_column(k, None), "column", "rank", "row", "value")
+    assert by_row == best_per_group(expected, k)
+    assert by_column == best_per_group(flipped(expected), k)
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(
+    terms=st.lists(st.tuples(st.floats(-1e9, 1e9), st.integers(0, 10**6)), min_size=1),
+    neighbour=st.floats(allow_nan=False, allow_infinity=False),
+)
+def test_a_sum_depends_neither_on_its_order_nor_on_the_rows_beside_it(terms, neighbour):
+    def total(terms, others):
+        left = {(0, n): factor for n, (factor, _) in enumerate(terms)} | others
+        right = {(n, 0): float(count) for n, (_, count) in enumerate(terms)}
+        return next(tile_of(left, right).all_cells())["value"][0].as_py()
+
+    halves = [(f, part) for f, count in reversed(terms) for part in (count // 2, count - count // 2)]
+    exact = float(sum(Fraction(factor) * count for factor, count in terms))
+    assert total(terms, {}) == total(halves, {(1, 0): neighbour})
+    assert total(terms, {}) == pytest.approx(exact, rel=1e-15, abs=1e-300)

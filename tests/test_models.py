@@ -11,21 +11,23 @@ from shelfmate.models.bias import BiasModel, fit_biases
 from shelfmate.models.factors import FactorModel, Settings, fit_factors, tune_factors
 from shelfmate.models.rerank import fit_reranker
 from shelfmate.models.segments import user_taste_segments
-from shelfmate.models.spectral import item_embeddings
+from shelfmate.models.spectral import fit_tastes, item_embeddings
 from shelfmate.operators.evaluation import list_accuracy
 from shelfmate.operators.ratings import PAIR, hold_out_last
-from shelfmate.operators.retrieval import best_by_dot_product
+from shelfmate.operators.retrieval import best_by_dot_product, index_by_direction, shards_to_search
 from shelfmate.operators.scoring import popular_items, recommend
 from shelfmate.queries import learning
 from shelfmate.sources.tables import read_table
 from tests.helpers import (
     best_per_group,
     current_ratings,
+    event_table,
     groups_of,
     made_up_events,
     rating_table,
     rows,
     table,
+    usable,
 )
 
 RATINGS = current_ratings(made_up_events())
@@ -86,6 +88,26 @@ def test_factors_beat_the_mean_on_held_out_ratings(spark, sample):
     assert error < 0.7 * np.linalg.norm([mean - row.rating for row in got])
 
 
+def test_held_out_values_never_influence_a_prediction(spark, tmp_path):
+    events = made_up_events()
+    held_out = {row[:2] for row in hold_out_last(event_table(spark, events))[1].collect()}
+
+    def predictions(shift):
+        shifted = [(*e[:3], e[3] + shift * (e[1:3] in held_out), e[4]) for e in usable(events)]
+        event_table(spark, shifted).write.parquet(f"{tmp_path}/{shift}/rating_log.parquet")
+        got = learning.factor_rating_model(spark, f"{tmp_path}/{shift}").collect()
+        return {row[:2]: row.prediction for row in got}
+
+    assert held_out and predictions(0) == pytest.approx(predictions(100))
+
+
+def test_the_tuned_winner_is_stored_where_asked_and_can_be_loaded(spark, data_root, tmp_path):
+    folder, path = f"{data_root}/sf0.001", str(tmp_path / "winner")
+    (chosen,) = learning.tune_factor_model(spark, folder, path).where("chosen").collect()
+    assert len(FactorModel.load(spark, path).items.first().vector) == 1 + chosen.dimension
+    assert 0 < chosen.training_rmse < chosen.rmse
+
+
 def test_tuning_picks_the_settings_that_fit_the_planted_tastes(spark):
     training, _ = planted_tastes()
     grid = [Settings(1, 0.5), Settings(2, 0.5), Settings(2, 500.0)]
@@ -95,7 +117,7 @@ def test_tuning_picks_the_settings_that_fit_the_planted_tastes(spark):
     assert {len(row.vector) for row in winner.items.collect()} == {3}
 
 
-def test_dot_product_search_equals_trying_every_item(session):
+def test_the_broadest_dot_product_search_equals_trying_every_item(session):
     draw = np.random.default_rng(0)
     items = draw.normal(size=(90, 3)) * draw.lognormal(size=(90, 1))
     users = draw.normal(size=(25, 3))
@@ -107,13 +129,39 @@ def test_dot_product_search_equals_trying_every_item(session):
         table(session, enumerate(items), "item_id bigint, vector array<double>"),
         rating_table(session, dict.fromkeys(rated, 1.0)),
         k=5,
-        shard_size=8,
+        breadth=10,
     ).collect()
     expected = best_per_group(scores, 5)
     assert {row[:3] for row in got if row[0] != 99} == {row[:3] for row in expected}
     assert [row.score for row in got if row[0] == 99] == [0.0] * 5
 
 
+def test_the_items_that_a_user_meets_grow_with_the_root_of_the_catalogue(spark):
+    def items_met(n_items):
+        vectors = np.random.default_rng(0).normal(size=(n_items, 4))
+        vectors[::3] = vectors[0]
+        items = table(spark, enumerate(vectors), "item_id bigint, vector array<double>")
+        _, summaries, sizes = index_by_direction(items)
+        users, rated = items.toDF("user_id", "vector").where("user_id < 50"), rating_table(spark, {})
+        visits = shards_to_search(users, rated, summaries, sizes, 3 * math.sqrt(n_items))
+        assert sizes.sum() == n_items and sizes.max() <= math.sqrt(n_items)
+        return sum(sizes[row.shard] for row in visits.collect()) / 50
+
+    assert items_met(16_000) < 4.5 * items_met(1000) < 600
+
+
+def test_the_index_finds_nearly_all_of_the_best_items(sample):
+    _, training, _ = sample
+    model = fit_tastes(training)
+    (users, tastes), (items, traits) = (zip(*side.collect()) for side in (model.users, model.items))
+    scores = np.array(tastes) @ np.array(traits).T
+    for user, item, _ in training.collect():
+        scores[users.index(user), items.index(item)] = -np.inf
+    tenth = dict(zip(users, np.sort(scores)[:, -10]))
+    found = model.recommend(training).collect()
+    assert np.mean([row.score >= tenth[row.user_id] - 1e-12 for row in found]) >= 0.95
+
+
 def test_taste_vectors_beat_popularity_on_held_out_items(spark, sample):
     folder, training, held_out = sample
     lists = learning.factor_recommend(spark, folder)
@@ -125,11 +173,9 @@ def test_taste_vectors_beat_popularity_on_held_out_items(spark, sample):
     assert hits > 2 * baseline
 
 
-@pytest.mark.parametrize("ratings, dimension", [(RATINGS, 4), ({(1, 1): 1.0, (1, 2): 0.0}, 16)])
-def test_embeddings_come_close_to_the_least_possible_loss(spark, ratings, dimension):
+def check_embeddings(got, ratings, dimension):
     _, items, rated = incidence(ratings)
     counts = rated.T @ rated
-    got = sorted(item_embeddings(rating_table(spark, ratings), dimension).collect())
     embeddings = np.array([row.embedding for row in got])
     assert [row[:2] for row in got] == list(zip(items, counts.diagonal()))
     assert embeddings.shape == (len(items), dimension)
@@ -137,6 +183,18 @@ def test_embeddings_come_close_to_the_least_possible_loss(spark, ratings, dimens
     assert ((counts - embeddings @ embeddings.T) ** 2).sum() <= 1.05 * least + 1e-9
 
 
+@pytest.mark.parametrize("ratings, dimension", [(RATINGS, 4), ({(1, 1): 1.0, (1, 2): 0.0}, 16)])
+def test_embeddings_come_close_to_the_least_possible_loss(spark, ratings, dimension):
+    got = item_embeddings(rating_table(spark, ratings), dimension)
+    check_embeddings(sorted(got.collect()), ratings, dimension)
+
+
+def test_embeddings_of_the_sample_come_close_to_the_least_possible_loss(spark, sample):
+    folder, training, held_out = sample
+    ratings = {row[:2] for row in training.union(held_out).collect()}
+    check_embeddings(sorted(learning.item_embeddings(spark, folder).collect()), ratings, 16)
+
+
 def check_segments(got, ratings, n_segments):
     users, _, rated = incidence(ratings)
     points = rated / np.linalg.norm(rated, axis=1, keepdims=True)
@@ -148,6 +206,13 @@ def check_segments(got, ratings, n_segments):
     to_own = distances[np.arange(len(users)), own]
     assert [row.distance for row in got] == pytest.approx(to_own, abs=5e-7)
     assert np.mean(to_own <= distances.min(axis=1) + 1e-6) >= 0.95
+    assert np.square(to_own).sum() <= 0.98 * np.square(points - points.mean(axis=0)).sum()
+
+
+def test_segments_of_the_sample_are_tighter_than_no_segments(spark, sample):
+    folder, training, held_out = sample
+    ratings = {row[:2] for row in training.union(held_out).collect()}
+    check_segments(sorted(learning.user_taste_segments(spark, folder).collect()), ratings, 12)
 
 
 def test_segments_are_all_filled_and_settled(spark):
@@ -167,6 +232,7 @@ def test_reranking_improves_lists_on_ratings_that_it_never_saw(spark, sample):
     plain = recommend(training, unrated_only=True)
     gain, baseline = (list_accuracy(x, held_out, "lists").first().ndcg for x in (reranked, plain))
     assert gain > baseline
+    assert not reranked.where("candidate_rank > 50").isEmpty()
 
 
 def test_a_reranker_with_nothing_to_learn_keeps_the_order(spark):

@@ -6,15 +6,16 @@ from itertools import combinations
 
 import pytest
 
-from shelfmate.operators.cooccurrence import nearest_neighbours
+from shelfmate.operators.cooccurrence import nearest_neighbours, similar_items_cosine
 from shelfmate.operators.pairs import (
     count_partners,
     frequent_sets,
     item_pairs,
     mirror,
+    set_giants_aside,
     top_partners,
 )
-from tests.helpers import best_per_group, count_pairs, groups_of, rows, table
+from tests.helpers import best_per_group, count_pairs, groups_of, rating_table, rows, table
 
 
 def made_up_members(n_large):
@@ -58,6 +59,38 @@ def test_nearest_neighbours_with_giant_accounts(cramped):
     assert rows(got.drop("weight")) == Counter((item, other) for item, _, other, _ in best)
 
 
+def test_more_giants_than_a_word_has_bits_give_exact_partners(giant_prone):
+    members = made_up_members(0) + [(f"big{g}", 40 * (g % 35) + n) for g in range(70) for n in range(40)]
+    frame = member_table(giant_prone, members)
+    assert set_giants_aside(frame, few_kinds=True)[1].members.count() == 70 * 40
+    counts = {(i, j): n for (i, j), n in count_pairs(members).items() if i != j}
+    got = top_partners(frame.union(frame), 2).select("item_id", "rank", "other_item_id", "n_groups")
+    assert rows(got) == best_per_group(counts, 2)
+
+
+def test_cosines_with_giant_accounts(giant_prone):
+    draw = random.Random(0)
+    ratings = {(draw.randrange(60), draw.randrange(110)): draw.randint(1, 9) / 2 for _ in range(150)}
+    ratings |= {(-1, item): draw.choice([-1.0, 0.0, 2.0]) for item in range(100)}
+    ratings |= {(-2, item): 3.0 for item in range(70, 120)}
+    frame = rating_table(giant_prone, ratings)
+    _, giants = set_giants_aside(frame.withColumnRenamed("user_id", "group_id"), few_kinds=True)
+    assert giants.members.count() == 150
+
+    raters = groups_of((item, user) for user, item in ratings)
+    dots = {
+        (i, j): sum(ratings[user, i] * ratings[user, j] for user in raters[i] & raters[j])
+        for i, j in count_pairs(ratings)
+    }
+    cosines = {
+        (i, j): round(dot / (dots[i, i] * dots[j, j]) ** 0.5, 9)
+        for (i, j), dot in dots.items()
+        if i != j and dots[i, i] and dots[j, j]
+    }
+    expected = ((i, rank, j, len(raters[i] & raters[j])) for i, rank, j, _ in best_per_group(cosines, 3))
+    assert rows(similar_items_cosine(frame, 3).drop("cosine")) == Counter(expected)
+
+
 @pytest.mark.parametrize("n_large, min_groups", [(2, 3), (5, 3), (1, 1)])
 def test_frequent_sets_with_giant_groups(cramped, n_large, min_groups):
     members = made_up_members(n_large)
