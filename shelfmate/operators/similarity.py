@@ -1,10 +1,13 @@
 """Pairs of users or items with a high Jaccard similarity, found without comparing all pairs.
 
-MinHash bands (Broder, 1997) propose pairs, and every proposal is then checked exactly. A
-qualifying pair is missed with a small, known probability; a reported pair is always right.
+A filter proposes pairs, and every proposal is then checked exactly. Items are proposed by their
+rarest raters, which loses no pair. Users, whose rarest items may still be hits, are proposed by
+MinHash bands (Broder, 1997), which miss a qualifying pair with a small, known probability.
 """
 
 import math
+from collections.abc import Callable
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -12,18 +15,22 @@ from pyspark.sql import functions as F
 
 from shelfmate.operators.joins import lookup, pair_join
 from shelfmate.sources.scratch import materialize
-from shelfmate.sources.sizes import project
+from shelfmate.sources.sizes import having, project, summarize
 
 # The accepted chance of missing a pair that lies exactly at the threshold. Closer pairs do better.
 MISS_RATE = 0.005
 # Spark stops compiling an aggregation that is much wider than this.
 HASHES_PER_ROW = 16
 
+# Takes ``(set_id, size, element)`` rows and the threshold. Returns each set's ``bucket`` rows for
+# when it is the smaller of a pair, with the number ``needed`` in common, and for when the larger.
+Filter = Callable[[DataFrame, float], tuple[DataFrame, DataFrame]]
+
 
 def similar_items(ratings: DataFrame, threshold: float = 0.4, min_raters: int = 5) -> DataFrame:
-    """Find the pairs of items that have largely the same raters."""
+    """Find all the pairs of items that have largely the same raters."""
     members = project(ratings, set_id="item_id", element="user_id")
-    pairs = similar_sets(members, threshold, min_raters, band_width=2, n_bands=96)
+    pairs = similar_sets(members, threshold, min_raters, rarest_elements)
     return pairs.toDF("item_id", "other_item_id", "n_users", "jaccard")
 
 
@@ -33,7 +40,8 @@ def similar_users(ratings: DataFrame, threshold: float = 0.8, min_items: int = 1
     The bands are wide, so that a few shared hits are not enough to propose a pair.
     """
     members = project(ratings, set_id="user_id", element="item_id")
-    pairs = similar_sets(members, threshold, min_items, band_width=8, n_bands=32)
+    bands = partial(minhash_bands, band_width=8, n_bands=32)
+    pairs = similar_sets(members, threshold, min_items, bands)
     return pairs.toDF("user_id", "other_user_id", "n_items", "jaccard")
 
 
@@ -43,13 +51,11 @@ def set_fingerprint(element: str) -> Column:
     return F.struct(*halves)
 
 
-def similar_sets(
-    members: DataFrame, threshold: float, min_size: int, band_width: int, n_bands: int
-) -> DataFrame:
+def similar_sets(members: DataFrame, threshold: float, min_size: int, keys: Filter) -> DataFrame:
     """Turn distinct ``(set_id, element)`` rows into ``(set_id, other_set_id, n_shared, jaccard)``.
 
     Equal sets are searched for once, through the one with the smallest id, so that a crowd of
-    copies does not fill every band's bucket.
+    copies does not fill every bucket.
     """
     members = materialize(members)
     sets = materialize(
@@ -59,7 +65,7 @@ def similar_sets(
     )
     leaders = materialize(sets.groupBy("fingerprint", "size").agg(F.min("set_id").alias("leader")))
     elements = lookup(members, project(leaders, "size", set_id="leader"), "set_id")
-    proposed = _proposals(elements, threshold, band_width, n_bands)
+    proposed = _proposals(*keys(elements, threshold), threshold)
     similar = _checked(materialize(proposed), members).where(F.col("jaccard") >= threshold)
 
     alike = similar.union(leaders.select("leader", "leader", "size", F.lit(1.0)))
@@ -67,6 +73,41 @@ def similar_sets(
     return _for_all_copies(materialize(alike), materialize(copies))
 
 
+def rarest_elements(elements: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """File each set under its rarest elements (Wang, Li and Feng, 2012).
+
+    If two sets share ``n`` elements, the ``c`` rarest of those are among the ``size - n + c``
+    rarest of each set. An element that is in every set comes last, and so is left out.
+    """
+    spread = summarize(elements, "element", n_sets="count(*)")
+    elements = materialize(lookup(elements, materialize(spread), "element"))
+    levels = summarize(elements, "set_id", "size", "n_sets", n="count(*)")
+    levels = levels.selectExpr("*", "sum(n) OVER (PARTITION BY set_id ORDER BY n_sets) - n AS rarer")
+    needed = f"ceil({threshold / 2}D * size)"
+
+    def commonest(least_share: float) -> str:
+        shared = f"ceil({least_share}D * size - 1e-6)"
+        return f"max(if(rarer < size - {shared} + {needed}, n_sets, 0))"
+
+    limits = {"short": commonest(2 * threshold / (1 + threshold)), "long": commonest(threshold)}
+    filed = lookup(elements, materialize(summarize(levels, "set_id", **limits)), "set_id")
+    filed = materialize(
+        filed.where("n_sets BETWEEN 2 AND long").selectExpr(
+            "set_id", "size", "element AS bucket", f"{needed} AS needed", "n_sets <= short AS early"
+        )
+    )
+    return having(filed, "early"), filed
+
+
+def minhash_bands(
+    elements: DataFrame, threshold: float, band_width: int, n_bands: int
+) -> tuple[DataFrame, DataFrame]:
+    """File each set under the hashes of its bands."""
+    needed = _agreeing_bands_needed(threshold, band_width, n_bands)
+    buckets = materialize(_buckets(elements, band_width, n_bands))
+    return project(buckets, "*", needed=str(needed)), buckets
+
+
 def _agreeing_bands_needed(threshold: float, band_width: int, n_bands: int) -> int:
     """Return the most agreeing bands that can be demanded within ``MISS_RATE``."""
     agree = threshold**band_width
@@ -79,19 +120,17 @@ def _agreeing_bands_needed(threshold: float, band_width: int, n_bands: int) -> i
     return needed
 
 
-def _proposals(elements: DataFrame, threshold: float, band_width: int, n_bands: int) -> DataFrame:
-    """Return the pairs whose sizes are close and whose bands agree often, the smaller set first."""
-    needed = _agreeing_bands_needed(threshold, band_width, n_bands)
-    buckets = materialize(_buckets(elements, band_width, n_bands))
-    others = project(buckets, "bucket", other_set_id="set_id", other_size="size")
+def _proposals(smaller: DataFrame, larger: DataFrame, threshold: float) -> DataFrame:
+    """Return the pairs whose sizes are close and that share enough buckets, the smaller first."""
+    others = project(larger, "bucket", other_set_id="set_id", other_size="size")
     return (
-        pair_join(buckets, others, "bucket", "set_id")
+        pair_join(smaller, others, "bucket", "set_id")
         .where("size < other_size OR (size = other_size AND set_id < other_set_id)")
         .where(F.col("size") / F.col("other_size") >= threshold)
-        .groupBy("set_id", "other_set_id", F.expr("size + other_size").alias("sizes"))
+        .groupBy("set_id", "other_set_id", F.expr("size + other_size").alias("sizes"), "needed")
         .count()
-        .where(F.col("count") >= needed)
-        .drop("count")
+        .where("count >= needed")
+        .drop("count", "needed")
     )
 
 
