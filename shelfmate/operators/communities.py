@@ -2,83 +2,106 @@
 
 This is the Louvain scheme (Blondel et al., 2008) with moves made in parallel. Nodes move to the
 neighbouring community that suits them best; once little is left to gain, each community becomes
-one node of a smaller graph and the moves begin again.
+one node of a smaller graph and the moves begin again. The links that a giant account makes are
+never listed: between two sets of items, they are the product of how many it holds of each.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.operators.cooccurrence import cooccurrence_counts
+from shelfmate.operators.cooccurrence import counts_and_giants
 from shelfmate.operators.graph import item_degrees, item_links
-from shelfmate.operators.joins import lookup
+from shelfmate.operators.joins import lookup, pair_join
 from shelfmate.operators.pairs import ITEM_PAIR, describe_both
-from shelfmate.sources.scratch import materialize, materialize_with
-from shelfmate.sources.sizes import project, summarize
+from shelfmate.operators.windows import top_k
+from shelfmate.sources.scratch import LoopState, materialize
+from shelfmate.sources.sizes import project, size_of, summarize
+
+# Only some nodes may move in a sweep, or two neighbours could swap places for ever. The share is
+# halved whenever a sweep has done harm.
+MOVING_SHARE = 0.7
+# Through a giant, a node is offered this many communities besides those it has other links to.
+OFFERS_PER_GIANT = 2
+
 
-# Only some nodes may move in a sweep, or two neighbours could swap places for ever.
-MOVING_PERCENT = 70
-MAX_SWEEPS_PER_LEVEL = 30
-MAX_LEVELS = 20
+class Graph(NamedTuple):
+    """Nodes with their ``degree``, the ordinary links, and how many items of a node each giant has."""
 
+    nodes: DataFrame
+    links: DataFrame
+    held: DataFrame | None
+    total_weight: float
 
-def item_communities(ratings: DataFrame, tolerance: float = 0.02) -> DataFrame:
+
+def item_communities(
+    ratings: DataFrame, tolerance: float = 0.02, max_sweeps: int = 300
+) -> DataFrame:
     """Label each item with the smallest item of its community, and the community's size.
 
-    The search ends when all moves together promise less than ``tolerance`` of the modularity.
+    The search ends when all moves together promise less than ``tolerance`` of the modularity, and
+    raises an error if one level does not get there in ``max_sweeps``.
     """
     ratings = materialize(ratings)
-    links = item_links(cooccurrence_counts(ratings))
-    links, graph = materialize_with(links, {"weight": "sum(weight)"})
+    counts, giants = counts_and_giants(ratings)
     nodes = materialize(item_degrees(ratings))
-    labels = nodes.selectExpr("item_id", "item_id AS node")
-    for _ in range(MAX_LEVELS if graph["weight"] else 0):
-        grouped = _move_nodes(nodes, links, graph["weight"], tolerance)
-        if grouped is None:
-            break
+    held = project(giants.members, "giant", "item_id", n_held="1D") if giants else None
+    graph = Graph(nodes, item_links(counts), held, nodes.agg(F.sum("degree")).first()[0])
+    loop, labels = LoopState(ratings.sparkSession), nodes.selectExpr("item_id", "item_id AS node")
+    while graph.total_weight and (grouped := _move_nodes(graph, tolerance, max_sweeps)):
         relabelled = lookup(labels, project(grouped, "community", node="item_id"), "node")
-        labels = materialize(relabelled.selectExpr("item_id", "community AS node"))
-        nodes, links = _coarsen(grouped, links)
+        labels, _ = loop.advance(relabelled.selectExpr("item_id", "community AS node"), {})
+        n_nodes, graph = size_of(graph.nodes).rows, _coarsen(grouped, graph)
+        if size_of(graph.nodes).rows == n_nodes:
+            break
     communities = summarize(labels, "node", community_id="min(item_id)", n_items="count(*)")
     return lookup(labels, communities, "node").drop("node")
 
 
-def _move_nodes(
-    nodes: DataFrame, links: DataFrame, total_weight: float, tolerance: float
-) -> DataFrame | None:
+def _move_nodes(graph: Graph, tolerance: float, max_sweeps: int) -> DataFrame | None:
     """Group the nodes as ``(item_id, degree, community)``; None if they are best left alone."""
-    links = materialize(lookup(links, nodes, "item_id"))
-    grouped = project(nodes, "item_id", "degree", community="item_id")
+    graph = graph._replace(links=materialize(lookup(graph.links, graph.nodes, "item_id")))
+    grouped = project(graph.nodes, "item_id", "degree", community="item_id")
     metrics = {
-        "modularity": f"sum(degree - linked + own_gain - degree * degree / {total_weight}D)",
+        "modularity": f"sum(degree - linked + own_gain - degree * degree / {graph.total_weight}D)",
         "promised": "2 * sum(best_gain - own_gain)",
     }
-    for sweep in range(MAX_SWEEPS_PER_LEVEL):
-        choices, seen = materialize_with(_best_moves(grouped, links, total_weight), metrics)
-        if seen["promised"] <= tolerance * max(seen["modularity"], 0):
-            return grouped if sweep else None
-        moves = f"best_gain > own_gain AND pmod(xxhash64(item_id, {sweep}), 100) < {MOVING_PERCENT}"
+    by_giants, rounding = _weight_between_nodes(graph.held), 1e-9 * graph.total_weight
+    loop, share, before = LoopState(grouped.sparkSession), MOVING_SHARE, float("-inf")
+    for sweep in range(max_sweeps):
+        choices, seen = loop.advance(_best_moves(grouped, graph), metrics)
+        modularity = seen["modularity"] - by_giants
+        if seen["promised"] <= max(tolerance * modularity, rounding):
+            return project(choices, "item_id", "degree", community="own") if sweep else None
+        share = share / 2 if modularity < before - rounding else min(1.5 * share, MOVING_SHARE)
+        moves = f"best_gain > own_gain AND xxhash64(item_id, {sweep}) / pow(2, 64) + 0.5 < {share}D"
         grouped = project(choices, "item_id", "degree", community=f"if({moves}, best, own)")
-    return grouped
+        before = modularity
+    raise RuntimeError(f"the communities did not settle in {max_sweeps} sweeps")
 
 
-def _best_moves(grouped: DataFrame, links: DataFrame, total_weight: float) -> DataFrame:
+def _best_moves(grouped: DataFrame, graph: Graph) -> DataFrame:
     """Find each node's ``own`` and ``best`` community, and what it gains by being in either."""
     volumes = summarize(grouped, "community", volume="sum(degree)")
     theirs = project(grouped, "community", other_item_id="item_id")
+    place = ["item_id", "degree", "community"]
     ties = (
-        lookup(links, theirs, "other_item_id")
-        .selectExpr("item_id", "degree", "community", "weight", "false AS is_own")
-        .union(grouped.selectExpr("item_id", "degree", "community", "0D", "true"))
+        lookup(graph.links, theirs, "other_item_id")
+        .selectExpr(*place, "weight", "weight AS linked", "false AS is_own")
+        .union(grouped.selectExpr(*place, "0D", "0D", "true"))
     )
-    gain = f"weight - degree * (volume - if(is_own, degree, 0)) / {total_weight}D"
+    if graph.held:
+        by_giants = _giant_ties(ties.select(*place), grouped, volumes, graph)
+        ties = ties.union(by_giants.selectExpr(*place, "weight", "0D", "false"))
+    sums = {"weight": "sum(weight)", "linked": "sum(linked)", "is_own": "bool_or(is_own)"}
+    totals = summarize(lookup(ties, volumes, "community"), *place, "volume", **sums)
+    gain = f"weight - degree * (volume - if(is_own, degree, 0)) / {graph.total_weight}D"
     return summarize(
-        lookup(ties, volumes, "community")
-        .groupBy("item_id", "degree", "community", "volume")
-        .agg(F.expr("sum(weight) AS weight"), F.expr("bool_or(is_own) AS is_own"))
-        .withColumn("gain", F.expr(gain)),
+        totals.withColumn("gain", F.expr(gain)),
         "item_id",
         "degree",
-        linked="sum(weight)",
+        linked="sum(linked)",
         own="max_by(community, is_own)",
         own_gain="max_by(gain, is_own)",
         best="min(struct(-gain, community)).community",
@@ -86,13 +109,41 @@ def _best_moves(grouped: DataFrame, links: DataFrame, total_weight: float) -> Da
     )
 
 
-def _coarsen(grouped: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return the nodes and links of the graph whose nodes are the communities."""
+def _giant_ties(near: DataFrame, grouped: DataFrame, volumes: DataFrame, graph: Graph) -> DataFrame:
+    """Weigh the giants' links from nodes to the communities ``near`` them, and to a few more."""
+    held = lookup(graph.held, grouped, "item_id")
+    present = summarize(held, "giant", "community", n_present="sum(n_held)")
+    typical = summarize(held, "giant", usual_degree="sum(degree) / sum(n_held)")
+    described = lookup(lookup(present, volumes, "community"), typical, "giant")
+    pull = F.expr(f"n_present - usual_degree * volume / {graph.total_weight}D")
+    offers = top_k(described, "giant", [pull.desc(), F.asc("community")], OFFERS_PER_GIANT)
+    offered = lookup(held.drop("community"), materialize(offers["giant", "community"]), "giant")
+
+    near = near.union(offered.select(*near.columns)).distinct()
+    own = project(held, "item_id", "giant", "n_held", own="community")
+    ties = lookup(pair_join(near, own, "item_id", near.columns), present, ["giant", "community"])
+    return ties.withColumn("weight", F.expr("n_held * (n_present - if(community = own, n_held, 0))"))
+
+
+def _weight_between_nodes(held: DataFrame | None) -> float:
+    if not held:
+        return 0
+    giants = summarize(held, "giant", weight="pow(sum(n_held), 2) - sum(n_held * n_held)")
+    return giants.agg(F.sum("weight")).first()[0]
+
+
+def _coarsen(grouped: DataFrame, graph: Graph) -> Graph:
+    """Return the graph whose nodes are the communities."""
+    labels = project(grouped, "item_id", "community")
     nodes = grouped.groupBy("community").agg(F.sum("degree")).toDF("item_id", "degree")
     between = (
-        describe_both(links, project(grouped, "item_id", "community"))
+        describe_both(graph.links, labels)
         .where("community != other_community")
         .groupBy("community", "other_community")
         .agg(F.sum("weight"))
     )
-    return materialize(nodes), between.toDF(*ITEM_PAIR, "weight")
+    graph = graph._replace(nodes=materialize(nodes), links=between.toDF(*ITEM_PAIR, "weight"))
+    if not graph.held:
+        return graph
+    held = summarize(lookup(graph.held, labels, "item_id"), "giant", "community", n="sum(n_held)")
+    return graph._replace(held=materialize(held.toDF(*graph.held.columns)))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmate.operators import communities, cooccurrence, graph, ratings, similarity
+from shelfmate.operators import communities, cooccurrence, graph, peeling, ratings, similarity
 from shelfmate.queries.common import RATINGS_CTE, current_ratings, scoring_cte
 from shelfmate.sources.scratch import scratch_path
 from shelfmate.sources.stages import persist_stage
@@ -34,7 +34,7 @@ FROM ratings GROUP BY item_id"""
 
 def ratings_dense_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the core in which every user and every item has at least five ratings."""
-    return ratings.dense_core(current_ratings(spark, data_dir))
+    return peeling.dense_core(current_ratings(spark, data_dir))
 
 
 def approx_item_raters(spark: SparkSession, data_dir: str) -> DataFrame:

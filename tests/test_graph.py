@@ -1,14 +1,16 @@
 """Graph measures against brute force."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from shelfmate.operators.communities import item_communities
 from shelfmate.operators.graph import item_components, item_pagerank
-from shelfmate.operators.ratings import dense_core
+from shelfmate.operators.peeling import dense_core
+from shelfmate.queries import common
+from shelfmate.queries import items as item_queries
 from tests.helpers import (
     count_pairs,
     current_ratings,
@@ -93,6 +95,55 @@ def test_communities_recover_planted_genres_and_never_span_islands(spark):
     assert modularity(ratings, {row.item_id: row.community_id for row in got}) >= 0.95 * planted
 
 
+def louvain(ratings):
+    """Group items by the sequential method: move nodes one at a time, merge, and start again."""
+    links = {(i, j): n for (i, j), n in count_pairs(ratings).items() if i != j}
+    labels, total = {item: item for _, item in ratings}, sum(links.values())
+    while True:
+        near = defaultdict(Counter)
+        for (i, j), weight in links.items():
+            near[labels[i]][labels[j]] += weight
+        own, volumes = {n: n for n in near}, {n: ties.total() for n, ties in near.items()}
+        before = None
+        while own != before:
+            before = dict(own)
+            for node in sorted(near):
+                degree, ties = near[node].total(), Counter({own[node]: 0})
+                for other in near[node].keys() - {node}:
+                    ties[own[other]] += near[node][other]
+                volumes[own[node]] -= degree
+                gains = {c: weight * total - degree * volumes[c] for c, weight in ties.items()}
+                own[node] = max(gains, key=gains.get)
+                volumes[own[node]] += degree
+        if len(set(own.values())) == len(own):
+            return labels
+        labels = {item: own.get(label, label) for item, label in labels.items()}
+
+
+def share_of_louvain(ratings, communities):
+    found = modularity(ratings, {row.item_id: row.community_id for row in communities.collect()})
+    return found / modularity(ratings, louvain(ratings))
+
+
+def test_communities_of_the_sample_come_close_to_sequential_louvain(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    ratings = [row[:2] for row in common.current_ratings(spark, folder).collect()]
+    assert share_of_louvain(ratings, item_queries.item_communities(spark, folder)) >= 0.9
+
+
+def test_communities_are_found_through_giants_without_pairing_them(giant_prone):
+    spans = {-1: range(40), -2: range(35, 80), -3: range(100, 130)}
+    ratings = {(user, item): 1.0 for user, span in spans.items() for item in span}
+    ratings |= {(user, 200 + (user + n) % 6): 1.0 for user in range(40) for n in range(4)}
+    ratings |= chain([3, 105, 201], 1000)
+    assert share_of_louvain(ratings, item_communities(rating_table(giant_prone, ratings))) >= 0.95
+
+
+def test_communities_that_do_not_settle_are_an_error(spark):
+    with pytest.raises(RuntimeError, match="did not settle"):
+        item_communities(rating_table(spark, RATINGS), max_sweeps=1)
+
+
 @pytest.mark.parametrize("measure", [item_components, item_pagerank, item_communities])
 @pytest.mark.parametrize("n_items", [0, 3])
 def test_graphs_without_links(spark, measure, n_items):
@@ -113,3 +164,16 @@ def peel(ratings, least):
 def test_the_dense_core_is_what_repeated_peeling_leaves(spark, least):
     ratings = current_ratings(made_up_events()) | chain(range(1000, 1008), 1000)
     assert rows(dense_core(rating_table(spark, ratings), least)) == peel(ratings, least)
+
+
+def test_the_dense_core_is_peeled_across_blocks(cramped):
+    ratings = current_ratings(made_up_events()) | chain(range(1000, 1090), 1000)
+    assert rows(dense_core(rating_table(cramped, ratings), 2)) == peel(ratings, 2)
+
+
+def test_a_long_chain_is_peeled_in_a_few_jobs(spark):
+    context = spark.sparkContext
+    context.setJobGroup("peeling", "")
+    core = dense_core(rating_table(spark, chain(random.Random(0).sample(range(999), 400), 0)), 2)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert core.isEmpty() and len(context.statusTracker().getJobIdsForGroup("peeling")) < 20
