@@ -1,11 +1,14 @@
 """Queries on ``rating_lines``, the archive of ``user,item,rating`` text files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmate.operators import ingest, scoring, validation, vectors
 from shelfmate.operators.ratings import latest_ratings
 from shelfmate.plans import loading, recommendation, staged
 from shelfmate.queries.common import RATING_LINES_CTE, numbered_lines, scoring_cte, text_folder
+from shelfmate.session import HOT_KEY_ROWS, side_by_side
 from shelfmate.sources import stages
 from shelfmate.sources.scratch import scratch_path
 from shelfmate.sources.text import scan_text_lines
@@ -18,17 +21,24 @@ def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_ratings(ingest.ingest_ratings(lines, strict=False))
 
 
-def _stored_user_vectors(spark: SparkSession, data_dir: str) -> str:
+def _stored_user_vectors(spark: SparkSession, data_dir: str, whole: bool = False) -> str:
+    """Store the user vectors; in bounded pieces, unless they are needed ``whole``."""
     source, path = text_folder(spark, data_dir, "rating_lines"), scratch_path(spark, "user_vectors")
-    staged.store_user_vectors(spark, source, path, strict=False)
+    piece_size = None if whole else HOT_KEY_ROWS.get(spark)
+    staged.store_user_vectors(spark, source, path, strict=False, piece_size=piece_size)
     return path
 
 
-def _stored_counts_and_ratings(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+def _stored_counts_and_ratings(
+    spark: SparkSession, data_dir: str, piece_size: int | None = None
+) -> tuple[str, str]:
     source = _stored_user_vectors(spark, data_dir)
     counts, ratings = scratch_path(spark, "count_vectors"), scratch_path(spark, "item_ratings")
-    staged.store_count_vectors(spark, source, counts)
-    staged.store_item_ratings(spark, source, ratings)
+    jobs = [
+        partial(staged.store_count_vectors, spark, source, counts, piece_size),
+        partial(staged.store_item_ratings, spark, source, ratings),
+    ]
+    side_by_side(spark, jobs)
     return counts, ratings
 
 
@@ -95,14 +105,17 @@ WITH {RATING_LINES_CTE} SELECT seq, user_id, item_id, rating FROM parsed WHERE v
 
 def user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the first stage, from text files to one stored rating vector per user."""
-    return stages.read_stage(spark, _stored_user_vectors(spark, data_dir))
+    return stages.read_stage(spark, _stored_user_vectors(spark, data_dir, whole=True))
 
 
 def persist_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store user vectors made from the archive as a stage table, and load them again."""
-    path = scratch_path(spark, "user_vectors")
-    stages.persist_stage(vectors.user_vectors(_ratings(spark, data_dir)), path)
-    return stages.read_stage(spark, path)
+    """Store user vectors made from the archive as a stage table, and load them again.
+
+    A user with more than ``VECTOR_PIECE`` ratings has several rows, each with a share of them.
+    """
+    path, ratings = scratch_path(spark, "user_vectors"), _ratings(spark, data_dir)
+    stages.persist_stage(vectors.user_vectors(ratings, vectors.VECTOR_PIECE), path)
+    return stages.read_stage(spark, path).drop("piece")
 
 
 USER_VECTORS_SQL = f"""
@@ -134,8 +147,11 @@ ITEM_RATINGS_SQL = f"WITH {RATING_LINES_CTE} SELECT item_id, user_id, rating FRO
 
 
 def union_item_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the stored count vectors and item ratings in one table, tagged by origin."""
-    paths = _stored_counts_and_ratings(spark, data_dir)
+    """Put the stored count vectors and item ratings in one table, tagged by origin.
+
+    A count vector with more than ``VECTOR_PIECE`` entries is spread over several records.
+    """
+    paths = _stored_counts_and_ratings(spark, data_dir, vectors.VECTOR_PIECE)
     return vectors.union_item_records(*(stages.read_stage(spark, path) for path in paths))
 
 

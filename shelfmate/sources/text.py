@@ -3,11 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmate.operators.joins import lookup
+from shelfmate.operators.windows import ROW_NUMBER_BITS
 from shelfmate.session import parallelism
 from shelfmate.sources.folders import Folder
+from shelfmate.sources.scratch import materialize
+from shelfmate.sources.sizes import summarize
 
 # Part files are numbered with five digits, so the names of any more would not sort in order.
 MAX_PARTS = 100_000
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def _unescape(text: Column) -> Column:
@@ -66,12 +71,19 @@ def restore_line_files(archive: DataFrame, path: str, keep_names: bool = False)
     """Write archived ``(seq, file_name, line)`` rows back out as text, in ``seq`` order.
 
     With ``keep_names`` each file becomes a folder of parts that bears its name, so that no single
-    task has to write a very large file.
+    task has to write a very large file. Readers drop a byte order mark at the start of a part, so
+    a first line that begins with that character is given another one.
     """
+    opens_part = F.monotonically_increasing_id().bitwiseAND((1 << ROW_NUMBER_BITS) - 1) == 0
+    if keep_names:
+        firsts = materialize(summarize(archive, "file_name", first="min(seq)"))
+        named = lookup(archive, firsts, "file_name")
+        named = named.withColumn("restored", F.expr("'name-' || url_encode(file_name)"))
+        ordered, folders = order_by_key(named, "restored", "seq"), ["restored"]
+        opens_part |= F.col("seq") == F.col("first")
+    else:
+        ordered, folders = order_by_key(archive, "seq"), []
+    mark = F.when(opens_part & F.col("line").startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
+    lines = ordered.select(*folders, F.concat_ws("", mark, "line").alias("line"))
     with Folder(archive.sparkSession, path).publishing() as draft:
-        if keep_names:
-            named = archive.withColumn("restored", F.expr("'name-' || url_encode(file_name)"))
-            ordered = order_by_key(named, "restored", "seq").select("restored", "line")
-            ordered.write.partitionBy("restored").text(draft.path)
-        else:
-            order_by_key(archive, "seq").select("line").write.text(draft.path)
+        lines.write.partitionBy(*folders).option("maxRecordsPerFile", 0).text(draft.path)

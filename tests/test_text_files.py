@@ -36,6 +36,14 @@ def test_an_archive_survives_the_trip_through_text_files(splitting, tmp_path, ke
     assert lines_in_order(splitting, str(tmp_path / "out")) == lines
 
 
+@pytest.mark.parametrize("keep_names", [False, True])
+def test_lines_keep_a_leading_byte_order_mark(splitting, tmp_path, keep_names):
+    lines = [f"\ufeff{n}" for n in range(60)]
+    archive = [(n, f"week{n // 11}.txt", line) for n, line in enumerate(lines)]
+    restore_line_files(table(splitting, archive, LINES), str(tmp_path / "out"), keep_names)
+    assert lines_in_order(splitting, str(tmp_path / "out")) == lines
+
+
 def test_output_is_sorted_by_number_across_files_and_a_hot_key_is_divided(splitting, tmp_path):
     keyed = splitting.range(0, 900, 1, 6).selectExpr("if(id % 3 > 0, 17, 50 - id DIV 9) AS key")
     write_sorted_lines(keyed.selectExpr("key", "string(key) AS line"), "key", str(tmp_path / "out"))
