@@ -38,8 +38,8 @@ def product_revenue(orders: DataFrame, products: DataFrame) -> DataFrame:
 def monthly_top_products(orders: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """Rank the ``k`` products with the highest revenue in each month, ties to the smaller key."""
     products = materialize(products)
-    sales = _sales(_dated(orders), products, month_of(F.col("order_day")).alias("month"))
-    sales = sales.where(F.col("n_priced") > 0)
+    month = month_of(F.col("order_day")).alias("month")
+    sales = _sales(_dated(orders), price_list(products), month).where(F.col("n_priced") > 0)
     best = top_k(sales, "month", [F.desc("amount"), F.asc("product_key")], k)
     return lookup(best, products, "product_key").select(
         "month", "rank", "product_key", "name", F.col("amount").cast(MONEY).alias("revenue")
@@ -48,7 +48,7 @@ def monthly_top_products(orders: DataFrame, products: DataFrame, k: int = 10) ->
 
 def order_totals(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Total each order, and count the rows that could not be priced."""
-    sales = _sales(orders.where(F.col("order_id").isNotNull()), products, F.col("order_id"))
+    sales = _sales(orders.where("order_id IS NOT NULL"), price_list(products), F.col("order_id"))
     return sales.groupBy("order_id").agg(
         F.sum("n_rows").alias("n_rows"),
         F.count("product_key").alias("n_products"),
@@ -57,9 +57,14 @@ def order_totals(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def daily_revenue(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Total the rows, priced rows and revenue of each order day."""
-    sales = _sales(_dated(orders), products, F.col("order_day"))
+def price_list(products: DataFrame) -> DataFrame:
+    """Parse the catalogue's prices once, as a stored table of ``(product_key, unit_price)``."""
+    return materialize(products.select("product_key", _unit_price()))
+
+
+def daily_revenue(orders: DataFrame, prices: DataFrame) -> DataFrame:
+    """Total the rows, priced rows and revenue of each order day, by a ``price_list``."""
+    sales = _sales(_dated(orders), prices, F.col("order_day"))
     return add_daily_revenue(sales.withColumn("revenue", _or_zero(F.col("amount"))))
 
 
@@ -79,9 +84,9 @@ def repricing_error(orders_as_of: DataFrame, products: DataFrame) -> DataFrame:
     ways count, and ``n_repriced`` tells how many of them met another price than the last.
     """
     then = parse_price(F.col("price")).alias("price_then")
-    sales = _sales(orders_as_of, products, then).where("n_priced > 0 AND price_then IS NOT NULL")
+    sales = _sales(orders_as_of, price_list(products), then)
     return summarize(
-        sales,
+        sales.where("n_priced > 0 AND price_then IS NOT NULL"),
         "product_key",
         n_priced="sum(n_priced)",
         n_repriced="sum(if(price_then = unit_price, 0, n_priced))",
@@ -99,7 +104,7 @@ def order_value_quantiles(
     """
     amount = parse_quantity(F.col("quantity")).cast("decimal(9,0)") * F.col("unit_price")
     amounts = (
-        lookup(_dated(orders), _prices(products), "product_key")
+        lookup(_dated(orders), price_list(products), "product_key")
         .select(month_of(F.col("order_day")).alias("month"), amount.cast(MONEY).alias("amount"))
     )
     sketch = F.percentile_approx("amount", list(QUANTILES.values()), round(1 / rank_error))
@@ -125,10 +130,6 @@ def _unit_price() -> Column:
     return parse_price(F.col("price")).alias("unit_price")
 
 
-def _prices(products: DataFrame) -> DataFrame:
-    return materialize(products.select("product_key", _unit_price()))
-
-
 def _dated(orders: DataFrame) -> DataFrame:
     dated = orders.withColumn("order_day", once(parse_day(F.col("order_date"))))
     return dated.where(F.col("order_day").isNotNull())
@@ -152,7 +153,7 @@ def _priced(units: DataFrame) -> DataFrame:
     return amounts.withColumn("n_priced", n_priced)
 
 
-def _sales(orders: DataFrame, products: DataFrame, group: Column) -> DataFrame:
+def _sales(orders: DataFrame, prices: DataFrame, group: Column) -> DataFrame:
     """Return ``n_rows``, ``n_priced`` and ``amount`` per group and product, known or not."""
     units = _units_per_product(orders, group)
-    return _priced(lookup(units, _prices(products), "product_key", "left"))
+    return _priced(lookup(units, prices, "product_key", "left"))

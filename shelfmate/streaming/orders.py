@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfmate.operators.ingest import ingest_orders, ingest_products
-from shelfmate.operators.revenue import add_daily_revenue, daily_revenue
+from shelfmate.operators.revenue import add_daily_revenue, daily_revenue, price_list
 from shelfmate.plans.order_book import OrderBook, shop_feed
 from shelfmate.plans.store import Change, MaintainedTables
 from shelfmate.sources.scratch import materialize
@@ -28,10 +28,10 @@ class DailyRevenue(MaintainedTables):
 
     def __init__(self, spark: SparkSession, path: str, products: DataFrame):
         super().__init__(spark, path)
-        self.products = products
+        self.prices = price_list(products)
 
     def changes(self, batch: DataFrame) -> dict[str, Change]:
-        added = materialize(daily_revenue(batch, self.products))
+        added = materialize(daily_revenue(batch, self.prices))
         before = self.store.read("days", matching=project(added, "order_day"), like=added)
         return {"days": Change(["order_day"], upserted=add_daily_revenue(added.union(before)))}
 
