@@ -1,45 +1,61 @@
 """Stored vectors, counts and top lists that follow batches of rating events.
 
-A batch reads the stored tables, but only the users and items that it touches are paired, scored
-and rewritten. Events that are replayed or out of date change nothing.
+A batch reads the partitions of the users and items that it touches, and only those are paired,
+scored and rewritten. Events that are replayed or out of date change nothing.
 """
 
+from collections.abc import Mapping
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmate.operators.cooccurrence import added_counts, cooccurrence_counts, unordered_counts
-from shelfmate.operators.joins import join_unique, keep_matching
-from shelfmate.operators.pairs import ITEM_PAIR, mirror
+from shelfmate.operators.cooccurrence import (
+    added_counts,
+    counts_and_giants,
+    rating_members,
+    unordered_counts,
+)
+from shelfmate.operators.joins import drop_matching, join_unique, keep_matching
+from shelfmate.operators.pairs import ITEM_PAIR, Giants, find_giants, mirror
 from shelfmate.operators.ratings import PAIR, latest_ratings, usable_events
-from shelfmate.operators.scoring import LIST_LENGTH, best_items, ratings_of
-from shelfmate.operators.vectors import RATED_ITEMS, pack, unpack
+from shelfmate.operators.scoring import LIST_LENGTH, best_items
+from shelfmate.operators.vectors import RATED_ITEMS, VECTOR_PIECE, pack, unpack
 from shelfmate.plans.store import Change, MaintainedTables
 from shelfmate.plans.upserts import newer_rows
-from shelfmate.sources.scratch import materialize
-from shelfmate.sources.sizes import having, project, size_of, summarize
+from shelfmate.sources.scratch import materialize, scratch_scope
+from shelfmate.sources.sizes import concatenate, having, project, size_of, summarize
 
 
 class StoredUserVectors(MaintainedTables):
-    """Keeps each user's rating vector, with the ``seq`` behind every entry."""
+    """Keeps each user's rating vector, with the ``seq`` behind every entry.
+
+    A vector is stored in pieces that each span ``PIECE_SPAN`` item ids, so a row is bounded and a
+    batch rewrites only the pieces that it changes.
+    """
 
+    KEY = ["user_id", "piece"]
     LISTS = {**RATED_ITEMS, "seq": "seqs"}
+    PIECE_SPAN = VECTOR_PIECE
 
     def changes(self, batch: DataFrame) -> dict[str, Change]:
-        entries = latest_ratings(batch, "seq")
+        piece = F.expr(f"item_id DIV {self.PIECE_SPAN} - int(item_id < 0)")
+        entries = latest_ratings(batch, "seq").withColumn("piece", piece)
         if self.store.has("vectors"):
             entries = materialize(entries)
-            stored = self.store.read("vectors", matching=project(entries, "user_id"))
-            earlier = materialize(unpack(stored, "user_id", self.LISTS))
+            stored = self.store.read("vectors", matching=project(entries, *self.KEY))
+            earlier = materialize(unpack(stored, self.KEY, self.LISTS))
             changed = materialize(newer_rows(entries, earlier, PAIR).drop("previous"))
             if not size_of(changed).rows:
                 return {}
-            kept = keep_matching(earlier, project(changed, "user_id"))
+            kept = keep_matching(earlier, project(changed, *self.KEY))
             entries = join_unique(kept, changed, PAIR, "left_anti").unionByName(changed)
-        return {"vectors": Change(["user_id"], upserted=pack(entries, "user_id", self.LISTS))}
+        return {"vectors": Change(self.KEY, upserted=pack(entries, self.KEY, self.LISTS))}
 
     def vectors(self) -> DataFrame:
-        """Return ``(user_id, item_ids, ratings, last_seq)``."""
-        return self.store.read("vectors").withColumn("last_seq", F.array_max("seqs")).drop("seqs")
+        """Return whole vectors as ``(user_id, item_ids, ratings, last_seq)``."""
+        whole = pack(unpack(self.store.read("vectors"), "user_id", self.LISTS), "user_id", self.LISTS)
+        return whole.withColumn("last_seq", F.array_max("seqs")).drop("seqs")
 
 
 class StoredCooccurrence(MaintainedTables):
@@ -68,8 +84,80 @@ class StoredCooccurrence(MaintainedTables):
         return mirror(self.counts().join(added, ITEM_PAIR, "left").fillna({"n_added": 0}))
 
 
-class StoredRecommendations(MaintainedTables):
-    """Keeps the current ``ratings``, their ``counts``, and every user's top ``lists``.
+class StoredModel(MaintainedTables):
+    """Keeps all that scoring needs, so that any process can score from the path alone.
+
+    The tables are the current ``ratings`` by user, the ``raters`` by item, the ``counts`` of
+    ordinary accounts, and the items of the ``giants``, which the counts leave out.
+    """
+
+    def changes(self, batch: DataFrame) -> dict[str, Change]:
+        changed = materialize(latest_ratings(batch, "seq"))
+        if not self.store.has("ratings"):
+            counts, giants = counts_and_giants(changed)
+            held = giants and project(giants.members, user_id="giant", item_id="item_id")
+            return self._model_changes(changed, changed, counts, held)
+        earlier = materialize(self.store.read("ratings", matching=project(changed, "user_id")))
+        changed = materialize(newer_rows(changed, earlier, PAIR))
+        if not size_of(changed).rows:
+            return {}
+        fresh = project(having(changed, "previous IS NULL"), *PAIR)
+        counts, held = self._grown(project(earlier, *PAIR), fresh)
+        return self._model_changes(project(changed, *earlier.columns), fresh, mirror(counts), held)
+
+    def score(
+        self, users: DataFrame, k: int = LIST_LENGTH, pending: Mapping[str, Change] | None = None
+    ) -> DataFrame:
+        """List the best items of ``users``, from the stored tables and any ``pending`` changes."""
+        pending, commit = pending or {}, self.store.last_commit()
+
+        def read(name: str, matching: DataFrame | None = None) -> DataFrame:
+            rows = self.store.read(name, matching, as_of=commit, pending=pending.get(name))
+            return materialize(rows)
+
+        rated = read("ratings", project(users, "user_id"))
+        giants = None
+        if self.store.has("giants") or "giants" in pending:
+            giants = Giants(project(read("giants"), giant="user_id", item_id="item_id"))
+        return best_items(rated, read("counts", project(rated, "item_id")), k, giants=giants)
+
+    def _grown(self, earlier: DataFrame, fresh: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """Return what fresh ratings add to the unordered counts, and to the giants' items.
+
+        An account that grows into a giant takes its earlier pairs back out of the counts.
+        """
+        held = []
+        if self.store.has("giants"):
+            stored = self.store.read("giants", matching=project(fresh, "user_id"))
+            known = materialize(summarize(stored, "user_id"))
+            held.append(keep_matching(fresh, known))
+            earlier, fresh = (materialize(drop_matching(rows, known)) for rows in (earlier, fresh))
+
+        def sharing(items: DataFrame) -> DataFrame:
+            return self.store.read("raters", matching=items).unionByName(fresh)
+
+        promoted = find_giants(rating_members(concatenate(earlier, fresh)), sharing)
+        if not promoted:
+            return added_counts(earlier, fresh), concatenate(*held) if held else None
+        users = project(promoted.members, user_id="giant")
+        counts = added_counts(*(materialize(drop_matching(rows, users)) for rows in (earlier, fresh)))
+        held.append(project(promoted.members, user_id="giant", item_id="item_id"))
+        return counts.union(_negated_counts(keep_matching(earlier, users))), concatenate(*held)
+
+    @staticmethod
+    def _model_changes(
+        changed: DataFrame, fresh: DataFrame, counts: DataFrame, held: DataFrame | None
+    ) -> dict[str, Change]:
+        changes = {
+            "ratings": Change(PAIR, upserted=changed),
+            "raters": Change(["item_id"], appended=project(fresh, "item_id", "user_id")),
+            "counts": Change(ITEM_PAIR, increments=materialize(counts)),
+        }
+        return changes | ({"giants": Change(["user_id"], appended=held)} if held else {})
+
+
+class StoredRecommendations(StoredModel):
+    """Keeps a stored model, and every user's top ``lists``.
 
     A user is scored again if one of their ratings changed, or the counts of one of their items.
     """
@@ -79,26 +167,15 @@ class StoredRecommendations(MaintainedTables):
         self.k = k
 
     def changes(self, batch: DataFrame) -> dict[str, Change]:
-        changed = latest_ratings(batch, "seq")
+        changes = super().changes(batch)
+        if not changes:
+            return {}
+        users = project(changes["ratings"].upserted, "user_id")
         if self.store.has("ratings"):
-            stored = self.store.read("ratings")
-            earlier = ratings_of(stored, batch)
-            changed = materialize(newer_rows(changed, earlier, PAIR))
-            if not size_of(changed).rows:
-                return {}
-            added = materialize(mirror(added_counts(earlier, having(changed, "previous IS NULL"))))
-            changed = project(changed, *stored.columns)
-            scored = self._affected_ratings(stored, changed, added)
-            before = self.store.read("counts", matching=project(scored, "item_id"))
-            counts = summarize(before.union(added), *ITEM_PAIR, n_users="sum(n_users)")
-        else:
-            scored = changed = materialize(changed)
-            counts = added = materialize(cooccurrence_counts(changed))
-        return {
-            "ratings": Change(PAIR, upserted=changed),
-            "counts": Change(ITEM_PAIR, increments=added),
-            "lists": Change(["user_id"], upserted=best_items(scored, counts, self.k)),
-        }
+            fresh = project(changes["raters"].appended, *PAIR)
+            earlier = self.store.read("ratings", matching=project(fresh, "user_id"))
+            users = materialize(users.union(self._raters_of(earlier.select(*PAIR).union(fresh))))
+        return changes | {"lists": Change(["user_id"], self.score(users, self.k, changes))}
 
     def lists(self) -> DataFrame:
         """Return ``(user_id, rank, item_id, score)`` as of now; later commits do not alter it."""
@@ -110,9 +187,45 @@ class StoredRecommendations(MaintainedTables):
         new = self.lists().select(*PAIR, F.col("rank").alias("new_rank"))
         return old.join(new, PAIR, "full").where("NOT old_rank <=> new_rank")
 
-    @staticmethod
-    def _affected_ratings(stored: DataFrame, changed: DataFrame, added: DataFrame) -> DataFrame:
-        """Return all the ratings, after the batch, of the users whose scores may have changed."""
-        bystanders = keep_matching(stored, project(added, "item_id"))
-        users = materialize(bystanders.union(changed).select("user_id").distinct())
-        return ratings_of(join_unique(stored, changed, PAIR, "left_anti").union(changed), users)
+    def without_users(self, users: DataFrame, path: str) -> Self:
+        """Store under ``path`` the tables as they would be had ``users`` never rated anything.
+
+        Their pairs are subtracted, and only those who shared an item with them are scored again.
+        The successor has no history, so none of its files holds their rows; removing this store's
+        folder completes the erasure. It appears all at once, so a stopped run can be repeated. If
+        none of the users is known, nothing is written and these tables are returned.
+        """
+        spark = self.store.spark
+        successor = type(self)(spark, path, self.k)
+        with scratch_scope(spark):
+            if successor.store.last_commit():
+                if not successor.store.read("ratings", project(users, "user_id")).isEmpty():
+                    raise FileExistsError(f"{path} holds tables that still have these users")
+                return successor
+            gone = materialize(self.store.read("ratings", matching=project(users, "user_id")))
+            if not size_of(gone).rows:
+                return self
+            successor.store.commit(self._remainder(project(gone, *PAIR), successor))
+        return successor
+
+    def _remainder(self, gone: DataFrame, successor: StoredModel) -> dict[str, Change]:
+        erased = materialize(summarize(gone, "user_id"))
+        ratings = materialize(drop_matching(self.store.read("ratings"), erased))
+        paired, held = gone, None
+        if self.store.has("giants"):
+            paired = drop_matching(gone, self.store.read("giants").select("user_id"))
+            held = materialize(drop_matching(self.store.read("giants"), erased))
+        parts = self.store.read("counts").union(mirror(_negated_counts(paired)))
+        counts = summarize(parts, *ITEM_PAIR, n_users="sum(n_users)").where("n_users > 0")
+        changes = self._model_changes(ratings, ratings, counts, held)
+        affected = materialize(self._raters_of(gone))
+        lists = drop_matching(self.lists(), affected).union(successor.score(affected, self.k, changes))
+        return changes | {"lists": Change(["user_id"], lists)}
+
+    def _raters_of(self, rows: DataFrame) -> DataFrame:
+        items = materialize(summarize(rows, "item_id"))
+        return summarize(self.store.read("raters", matching=items), "user_id")
+
+
+def _negated_counts(ratings: DataFrame) -> DataFrame:
+    return unordered_counts(ratings).withColumn("n_users", -F.col("n_users"))

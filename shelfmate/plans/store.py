@@ -2,6 +2,8 @@
 
 A commit is one folder holding only the changed rows of each table. It is published by a rename,
 so the tables of a store change together or not at all, and nothing is ever overwritten.
+A keyed table is partitioned by a hash of its first key column, so a batch reads and merges only
+the partitions of its own keys.
 """
 
 import json
@@ -10,19 +12,22 @@ from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfmate.functions.keys import hash_bucket
 from shelfmate.operators.joins import keep_matching, lookup
 from shelfmate.session import side_by_side
 from shelfmate.sources.folders import Folder
 from shelfmate.sources.scratch import scratch_scope
 from shelfmate.sources.sizes import summarize
 
+COMMIT = "commit-{:010d}"
 MANIFEST = "_manifest.json"
 MERGED = "-merged"
 BOOKKEEPING = ["_effect", "_commit"]
+BUCKET = "_bucket"
 
 
 class Change(NamedTuple):
@@ -30,7 +35,7 @@ class Change(NamedTuple):
 
     ``upserted`` rows replace all earlier rows with their key, ``removed`` keys lose their earlier
     rows, and ``appended`` rows join whatever is there. A table of totals takes only
-    ``increments``, which are added to the row with their key.
+    ``increments``, which are added to the row with their key; a row whose totals reach zero goes.
     """
 
     key: Sequence[str] = ()
@@ -49,40 +54,48 @@ class Change(NamedTuple):
 
 
 class Layout(NamedTuple):
-    """Where a table's rows are: in ``commits``, the first of which may hold a ``merged`` copy."""
+    """Where a table's rows are: for each partition, its runs from the oldest to the newest.
+
+    A run is the number of the commit that wrote it, and how many commits' rows it holds.
+    """
 
     schema: dict
     key: list[str]
     is_totals: bool
-    commits: list[int]
-    merged: bool = False
-
-    def current(self, history: DataFrame) -> DataFrame:
-        """Reduce the rows of these commits to the table's current rows."""
-        rows = history.where("_effect != 'removed'")
-        if not self.key or len(self.commits) == 1:
-            return rows
+    runs: list[list[tuple[int, int]]]
+
+    def bucket(self) -> Column:
+        kind = StructType.fromJson(self.schema)[self.key[0]].dataType
+        return hash_bucket(len(self.runs), F.col(self.key[0]).cast(kind)).alias(BUCKET)
+
+    def in_force(self, history: DataFrame, since: int = 0) -> DataFrame:
+        """Add up totals, or drop the rows that a commit after ``since`` replaces or removes."""
         if self.is_totals:
-            sums = {name: f"sum({name})" for name in rows.drop(*self.key, *BOOKKEEPING).columns}
-            totals = summarize(rows, *self.key, **sums, _commit="max(_commit)")
+            sums = {name: f"sum({name})" for name in history.drop(*self.key, *BOOKKEEPING).columns}
+            totals = summarize(history, *self.key, **sums, _commit="max(_commit)")
+            totals = totals.where(" OR ".join(f"{name} != 0" for name in sums))
             return totals.withColumn("_effect", F.lit("increments"))
-        replacing = history.where(f"_commit > {self.commits[0]} AND _effect != 'appended'")
+        replacing = history.where(f"_commit > {since} AND _effect != 'appended'")
         replaced = summarize(replacing, *self.key, _replaced_at="max(_commit)")
-        dated = lookup(rows, replaced, self.key, "left")
+        dated = lookup(history, replaced, self.key, "left")
         return dated.where("_commit >= coalesce(_replaced_at, 0)").select(*history.columns)
 
 
 class TableStore:
     """A group of tables under one folder, with one writer at a time.
 
-    A table that is spread over ``max_commits`` commits is also written out whole by the next one,
-    which keeps reads cheap.
+    When a partition has ``fan_in`` runs of like size after its first, they are merged into one, so
+    reads stay cheap and no table is ever rewritten whole. A table without a key is only appended
+    to. New tables get ``n_buckets`` partitions, by default one for each core of the cluster.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_commits: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, fan_in: int = 8, n_buckets: int | None = None
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.max_commits = max_commits
+        self.fan_in = fan_in
+        self.n_buckets = n_buckets or spark.sparkContext.defaultParallelism
 
     def has(self, name: str) -> bool:
         return name in self._layouts()
@@ -102,29 +115,38 @@ class TableStore:
         matching: DataFrame | None = None,
         like: DataFrame | None = None,
         as_of: int | None = None,
+        pending: Change | None = None,
     ) -> DataFrame:
-        """Read the rows of a table as of a commit, by default the last.
+        """Read the rows of a table as of a commit, by default the last, and a ``pending`` change.
 
         ``matching`` keeps the rows that agree with one of its rows on all its columns, which must
-        be part of the key. A table that was never written reads as empty with the columns of
-        ``like``.
+        be part of the key and include its first. A table that was never written reads as empty with
+        the columns of ``like``.
         """
-        layout = self._layouts(as_of).get(name)
+        number = self.last_commit() if as_of is None else as_of
+        layout = self._layouts(number).get(name) or (pending and self._new_layout(pending))
         if layout is None:
             if like is None:
                 raise FileNotFoundError(f"{self.folder.path} holds no table {name!r}")
             return like.limit(0)
-        rows = self._history(name, layout)
+        buckets = range(len(layout.runs))
+        if matching is not None and any(layout.runs):
+            buckets = [row[0] for row in matching.select(layout.bucket()).distinct().collect()]
+        runs = {bucket: layout.runs[bucket] for bucket in buckets}
+        rows = self._scan(layout, self._paths(name, runs))
+        if pending:
+            rows = rows.union(pending.rows(number + 1).to(rows.schema))
         if matching is not None:
             rows = keep_matching(rows, matching)
-        return layout.current(rows).drop(*BOOKKEEPING)
+        if layout.key and any(len(own) + bool(pending) > 1 for own in runs.values()):
+            rows = layout.in_force(rows, min(own[0][0] for own in runs.values() if own))
+        return rows.where("_effect != 'removed'").drop(*BOOKKEEPING)
 
     def written_since(self, name: str, commit: int) -> DataFrame:
         """Read the rows that later commits upserted, appended or incremented by."""
-        later = range(commit + 1, self.last_commit() + 1)
-        numbers = [number for number in later if (self._commit_folder(number) / name).exists()]
-        layout = self._layouts()[name]._replace(commits=numbers, merged=False)
-        return self._history(name, layout).where("_effect != 'removed'").drop(*BOOKKEEPING)
+        later = (self._commit_folder(n) / name for n in range(commit + 1, self.last_commit() + 1))
+        rows = self._scan(self._layouts()[name], [part.path for part in later if part.exists()])
+        return rows.where("_effect != 'removed'").drop(*BOOKKEEPING)
 
     def empty(self, name: str) -> DataFrame:
         """Return no rows, with the columns of a table."""
@@ -157,7 +179,8 @@ class TableStore:
 
     def obsolete_paths(self) -> list[str]:
         """List the commits that no current row depends on, for a retention job to remove."""
-        numbers = {number for layout in self._layouts().values() for number in layout.commits}
+        runs = (run for layout in self._layouts().values() for own in layout.runs for run in own)
+        numbers = {self.last_commit(), *(number for number, _ in runs)}
         needed = {self._commit_folder(number).path for number in numbers}
         paths = ((self.folder / name).path for name in self.folder.names("commit-"))
         return [path for path in paths if path not in needed]
@@ -166,21 +189,44 @@ class TableStore:
         self, name: str, layout: Layout | None, change: Change, number: int, draft: Folder
     ) -> Layout:
         """Write one table's part of a commit, and return the table's new layout."""
-        rows, path = change.rows(number), f"{draft.path}/{name}"
-        if layout is None:
-            is_totals = change.increments is not None
-            layout = Layout(rows.schema.toNullable().jsonValue(), list(change.key), is_totals, [])
-        schema = StructType.fromJson(layout.schema)
-        rows.to(schema).write.parquet(path)
-        grown = layout._replace(commits=[*layout.commits, number])
-        if len(grown.commits) <= self.max_commits:
-            return grown
-        history = self._history(name, layout).union(self.spark.read.schema(schema).parquet(path))
-        grown.current(history).to(schema).write.parquet(path + MERGED)
-        return layout._replace(commits=[number], merged=True)
+        layout, folder = layout or self._new_layout(change), draft / name
+        self._write_buckets(change.rows(number), layout, folder.path)
+        runs, merging = [list(own) for own in layout.runs], {}
+        for bucket in (int(entry.partition("=")[2]) for entry in folder.names(BUCKET)):
+            kept, size = self._merge_point(runs[bucket]) if layout.key else (len(runs[bucket]), 1)
+            if size > 1:
+                merging[bucket] = runs[bucket][kept:]
+            runs[bucket][kept:] = [(number, size)]
+        if merging:
+            fresh = [f"{folder.path}/{BUCKET}={bucket}" for bucket in merging]
+            history = self._scan(layout, self._paths(name, merging) + fresh)
+            self._write_buckets(layout.in_force(history), layout, folder.path + MERGED)
+        return layout._replace(runs=runs)
+
+    def _new_layout(self, change: Change) -> Layout:
+        schema = change.rows(0).schema.toNullable().jsonValue()
+        runs = [[] for _ in range(self.n_buckets if change.key else 1)]
+        return Layout(schema, list(change.key), change.increments is not None, runs)
+
+    def _merge_point(self, runs: list[tuple[int, int]]) -> tuple[int, int]:
+        """Add a run like a digit to a counter. Returns how many runs stay, and the new one's size."""
+        kept, size, carry = len(runs), 1, self.fan_in - 1
+        while kept > carry > 0 and runs[kept - carry][1] <= size:
+            size += sum(n_commits for _, n_commits in runs[kept - carry : kept])
+            kept -= carry
+        return kept, size
+
+    @staticmethod
+    def _write_buckets(rows: DataFrame, layout: Layout, path: str) -> None:
+        rows = rows.to(StructType.fromJson(layout.schema))
+        if layout.key:
+            placed = rows.select("*", layout.bucket()).hint("rebalance", BUCKET)
+            placed.write.partitionBy(BUCKET).parquet(path)
+        else:
+            rows.write.parquet(f"{path}/{BUCKET}=0")
 
     def _commit_folder(self, number: int) -> Folder:
-        return self.folder / f"commit-{number:010d}"
+        return self.folder / COMMIT.format(number)
 
     def _manifest(self, number: int | None = None) -> dict:
         number = self.last_commit() if number is None else number
@@ -191,11 +237,17 @@ class TableStore:
     def _layouts(self, number: int | None = None) -> dict[str, Layout]:
         return {name: Layout(**entry) for name, entry in self._manifest(number)["tables"].items()}
 
-    def _history(self, name: str, layout: Layout) -> DataFrame:
-        paths = [f"{self._commit_folder(number).path}/{name}" for number in layout.commits]
-        if layout.merged:
-            paths[0] += MERGED
-        return self.spark.read.schema(StructType.fromJson(layout.schema)).parquet(*paths)
+    def _paths(self, name: str, runs: Mapping[int, Sequence[tuple[int, int]]]) -> list[str]:
+        root = self.folder.path
+        return [
+            f"{root}/{COMMIT.format(number)}/{name}{MERGED if size > 1 else ''}/{BUCKET}={bucket}"
+            for bucket, own in runs.items()
+            for number, size in own
+        ]
+
+    def _scan(self, layout: Layout, paths: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(layout.schema))
+        return reader.parquet(*paths, recursiveFileLookup=True)
 
 
 class MaintainedTables(ABC):

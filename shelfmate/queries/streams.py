@@ -7,9 +7,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmate.operators.cooccurrence import counts_and_giants
 from shelfmate.operators.orders import ENRICHED_FIELDS
-from shelfmate.plans.incremental import StoredCooccurrence, StoredRecommendations, StoredUserVectors
+from shelfmate.operators.scoring import recommend
+from shelfmate.plans.incremental import (
+    StoredCooccurrence,
+    StoredModel,
+    StoredRecommendations,
+    StoredUserVectors,
+)
 from shelfmate.plans.order_book import OrderBook
 from shelfmate.queries.common import (
     RATING_LINES_CTE,
@@ -27,6 +32,7 @@ from shelfmate.sources.scratch import scratch_path
 from shelfmate.sources.stages import persist_stage
 from shelfmate.sources.tables import read_table
 from shelfmate.streaming.activity import RatingSessions, TrendingItems, track_events
+from shelfmate.streaming.attribution import Attributions, attribute_ratings
 from shelfmate.streaming.orders import DailyRevenue, enrich_order_stream
 from shelfmate.streaming.ratings import RatingInbox, RequestLog, serve_requests
 from shelfmate.streaming.replay import replay
@@ -114,10 +120,9 @@ UPDATED_LISTS_SQL = f"WITH {MERGED_RATINGS_CTE}, {scoring_cte('merged')} FROM li
 
 def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer a stream of requests with lists scored from stored ratings and counts."""
-    ratings = persist_stage(current_ratings(spark, data_dir), scratch_path(spark, "ratings"))
-    counts, giants = counts_and_giants(ratings)
-    counts = persist_stage(counts, scratch_path(spark, "counts"))
-    log = RequestLog(spark, scratch_path(spark, "answers"), ratings, counts, giants)
+    model_path = scratch_path(spark, "model")
+    StoredModel(spark, model_path).apply(read_table(spark, data_dir, "rating_log"))
+    log = RequestLog(spark, scratch_path(spark, "answers"), model_path)
     replay(read_table(spark, data_dir, "score_requests"), partial(serve_requests, log=log))
     return log.answers()
 
@@ -129,6 +134,27 @@ SELECT DISTINCT request_id, user_id, coalesce(item_ids, []) AS item_ids,
 FROM score_requests LEFT JOIN ranked USING (user_id)"""
 
 
+def stream_attribute_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit each new rating to the request of the day before it, and to its place in the list."""
+    lists = persist_stage(recommend(current_ratings(spark, data_dir)), scratch_path(spark, "lists"))
+    tables = Attributions(spark, scratch_path(spark, "attributions"), lists)
+    feeds = [read_table(spark, data_dir, name) for name in ("score_requests", "rating_updates")]
+    replay(feeds, partial(attribute_ratings, tables=tables))
+    return tables.ratings()
+
+
+ATTRIBUTED_RATINGS_SQL = f"""
+WITH {RATINGS_CTE}, {scoring_cte()},
+credited AS (
+    SELECT seq, u.user_id, item_id, request_id
+    FROM (FROM rating_updates WHERE {USABLE}) u LEFT JOIN score_requests r
+    ON r.user_id = u.user_id
+       AND epoch_us(rated_at) - epoch_us(requested_at) BETWEEN 0 AND 86400000000
+    QUALIFY row_number() OVER (PARTITION BY seq ORDER BY requested_at DESC, request_id DESC) = 1)
+SELECT seq, user_id, item_id, request_id, if(request_id IS NULL, NULL, rank) AS rank
+FROM credited LEFT JOIN lists USING (user_id, item_id)"""
+
+
 def stream_trending_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the ten most rated items over a sliding week of event time."""
     trending = TrendingItems(spark, scratch_path(spark, "trending"))

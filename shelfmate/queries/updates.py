@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmate.operators.ratings import PAIR
 from shelfmate.plans import upserts
 from shelfmate.plans.incremental import StoredCooccurrence, StoredRecommendations
 from shelfmate.plans.order_book import OrderBook, shop_feed
 from shelfmate.queries.common import PRODUCTS_CTE, RATINGS_CTE, USABLE, scoring_cte
 from shelfmate.queries.sales import ENRICHED_COLUMNS
-from shelfmate.sources.scratch import scratch_path
+from shelfmate.sources.scratch import materialize, scratch_path
 from shelfmate.sources.tables import read_table
 
 MERGED_RATINGS_CTE = f"""
@@ -88,6 +89,30 @@ FROM earlier FULL JOIN later USING (user_id, item_id)
 WHERE earlier.rank IS DISTINCT FROM later.rank"""
 
 
+def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the requesting users from stored tables, and show everybody else's new and old ranks.
+
+    The tables that held them are made by this query, which removes them once they have a successor.
+    """
+    requests, path = read_table(spark, data_dir, "score_requests"), scratch_path(spark, "lists")
+    before = StoredRecommendations(spark, scratch_path(spark, "lists"))
+    before.apply(read_table(spark, data_dir, "rating_log"))
+    after = before.without_users(requests, path)
+    old = before.lists().selectExpr(*PAIR, "rank AS old_rank")
+    report = materialize(after.lists().join(old, PAIR, "left"))
+    if after is not before:
+        before.store.folder.remove()
+    return report.select("user_id", "rank", "item_id", "score", "old_rank")
+
+
+LISTS_AFTER_ERASURE_SQL = f"""
+WITH {RATINGS_CTE},
+remaining AS (FROM ratings ANTI JOIN score_requests USING (user_id)),
+earlier AS (WITH {scoring_cte()} FROM lists),
+later AS (WITH {scoring_cte("remaining")} FROM lists)
+SELECT later.*, earlier.rank AS old_rank FROM later LEFT JOIN earlier USING (user_id, item_id)"""
+
+
 def reenrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct stored enriched orders after catalogue changes, and report the rows affected."""
     book = OrderBook(spark, scratch_path(spark, "order_book"))

@@ -17,13 +17,7 @@ STARTUP_CONFIG = {
     # Recording a call site for every column expression slows iterative jobs down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-SESSION_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # The ids that a stream has seen never expire, so they belong on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-}
+SESSION_DEFAULTS = {"spark.sql.session.timeZone": "UTC"}
 
 
 @dataclass(frozen=True)

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfmate.operators.ingest import bad_rating_lines, ingest_ratings
-from shelfmate.operators.joins import keep_matching, lookup
-from shelfmate.operators.pairs import Giants
-from shelfmate.operators.scoring import LIST_LENGTH, best_items, ranked_lists, ratings_of
+from shelfmate.operators.joins import lookup
+from shelfmate.operators.scoring import LIST_LENGTH, ranked_lists
+from shelfmate.plans.incremental import StoredModel
 from shelfmate.plans.store import Change, MaintainedTables
 from shelfmate.sources.scratch import materialize
-from shelfmate.sources.sizes import project
 from shelfmate.streaming.sink import maintain
 
 
@@ -36,27 +35,14 @@ class RatingInbox(MaintainedTables):
 
 
 class RequestLog(MaintainedTables):
-    """Appends an answer for each request, scored from stored ``ratings`` and ``counts``.
+    """Appends an answer for each request, scored from the ``StoredModel`` at ``model_path``."""
 
-    ``giants`` are the accounts, if any, that the counts leave out.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        ratings: DataFrame,
-        counts: DataFrame,
-        giants: Giants | None = None,
-        k: int = LIST_LENGTH,
-    ):
+    def __init__(self, spark: SparkSession, path: str, model_path: str, k: int = LIST_LENGTH):
         super().__init__(spark, path)
-        self.ratings, self.counts, self.giants, self.k = ratings, counts, giants, k
+        self.model, self.k = StoredModel(spark, model_path), k
 
     def changes(self, batch: DataFrame) -> dict[str, Change]:
-        rated = ratings_of(self.ratings, batch)
-        counts = keep_matching(self.counts, project(rated, "item_id"))
-        lists = ranked_lists(best_items(rated, counts, self.k, giants=self.giants))
+        lists = ranked_lists(self.model.score(batch, self.k))
         answers = lookup(batch, materialize(lists), "user_id", "left").select(
             "request_id",
             "user_id",

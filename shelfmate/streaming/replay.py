@@ -1,6 +1,6 @@
 """Running a streaming job over an archived table, to backfill its tables or to rehearse it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,28 +21,28 @@ def watch_folder(
 
 
 def replay(
-    archive: DataFrame, job: Callable[[DataFrame], DataStreamWriter], n_deliveries: int = 3
+    archives: DataFrame | Sequence[DataFrame],
+    job: Callable[..., DataStreamWriter],
+    n_deliveries: int = 3,
 ) -> None:
-    """Deliver all rows of ``archive`` to a job in several lots, restarting it for each.
+    """Deliver all rows of each archive, as a stream of its own, to a job in several lots.
 
     Rows are dealt out regardless of their order, so the job meets late and repeated ones. After
     each delivery it runs until it has caught up, stops, and later resumes from its checkpoint.
     """
-    spark = archive.sparkSession
-    work = Folder(spark, scratch_path(spark, "replay"))
-    waiting, landing = work / "waiting", work / "landing"
-    delivery = hash_bucket(n_deliveries, F.monotonically_increasing_id())
-    archive.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)
-    # An empty file makes sure of a first batch, and so of the job's tables, whatever the archive.
-    archive.limit(0).write.parquet(landing.path)
-
-    def catch_up() -> None:
-        writer = job(watch_folder(spark, landing.path, archive.schema))
-        writer.trigger(availableNow=True).start().awaitTermination()
-
-    deliveries = waiting.names("delivery=")
-    for name in deliveries:
-        (waiting / name).move_to(landing / name)
-        catch_up()
-    if not deliveries:
-        catch_up()
+    archives = [archives] if isinstance(archives, DataFrame) else archives
+    spark = archives[0].sparkSession
+    works = [Folder(spark, scratch_path(spark, "replay")) for _ in archives]
+    delivery = hash_bucket(n_deliveries, F.monotonically_increasing_id()).alias("delivery")
+    streams = []
+    for archive, work in zip(archives, works):
+        archive.select("*", delivery).write.partitionBy("delivery").parquet((work / "waiting").path)
+        # An empty file makes sure of a first batch, and so of the job's tables, in any case.
+        archive.limit(0).write.parquet((work / "landing").path)
+        streams.append(watch_folder(spark, (work / "landing").path, archive.schema))
+
+    for name in (f"delivery={number}" for number in range(n_deliveries)):
+        for work in works:
+            if (work / "waiting" / name).exists():
+                (work / "waiting" / name).move_to(work / "landing" / name)
+        job(*streams).trigger(availableNow=True).start().awaitTermination()

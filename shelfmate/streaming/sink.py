@@ -6,6 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from shelfmate.plans.store import MaintainedTables
 from shelfmate.sources.scratch import materialize_with, scratch_scope
 
+# The ids that a stream has seen never expire, so they belong on disk and not on the heap.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def maintain(
     stream: DataFrame,
@@ -17,8 +21,9 @@ def maintain(
 
     A commit records its batch id, so a batch that Spark repeats after a crash is recognised and
     skipped. The checkpoint lives beside the tables, because neither is of use without the other.
-    ``once_per`` names an id column by which rows that the source delivers again are dropped. The
-    batches of a ``costly`` stream are written down, so that they are computed only once.
+    ``once_per`` names an id column by which rows that the source delivers again are dropped; unless
+    the session names a state store, it is given RocksDB for those ids. The batches of a ``costly``
+    stream are written down, so that they are computed only once.
     """
     spark = tables.store.spark
 
@@ -31,6 +36,8 @@ def maintain(
                 tables.apply(batch, batch_id)
 
     if once_per:
+        if stream.sparkSession.conf.get(STATE_STORE, None) is None:
+            stream.sparkSession.conf.set(STATE_STORE, ON_DISK)
         stream = stream.dropDuplicates([once_per])
     checkpoint = tables.store.folder / "checkpoint"
     if tables.store.last_batch() >= 0 and not checkpoint.exists():

@@ -58,6 +58,16 @@ def test_only_changed_vectors_are_written(spark, tmp_path):
     assert [row.user_id for row in stored.store.written_since("vectors", loaded).collect()] == [2]
 
 
+def test_a_batch_rewrites_one_bounded_piece_of_a_long_vector(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(StoredUserVectors, "PIECE_SPAN", 10)
+    stored, items = StoredUserVectors(spark, str(tmp_path)), range(-25, 100)
+    loaded = stored.apply(event_table(spark, [(100 + item, 1, item, 1.0) for item in items]))
+    stored.apply(event_table(spark, [(500, 1, 99, 2.0)]))
+    assert rows(stored.vectors()) == {(1, tuple(items), (*[1.0] * 124, 2.0), 500): 1}
+    assert max(len(row.item_ids) for row in stored.store.read("vectors").collect()) == 10
+    assert stored.store.written_since("vectors", loaded).count() == 1
+
+
 def test_counts_grow_by_exactly_the_new_pairs(spark, tmp_path):
     matrix = StoredCooccurrence(spark, str(tmp_path))
     loaded = matrix.apply(event_table(spark, LOG))
@@ -78,6 +88,35 @@ def test_lists_equal_a_fresh_run_and_unaffected_users_are_not_scored_again(spark
     assert {row.user_id for row in stored.store.written_since("lists", before).collect()} == {91}
 
 
+def test_an_account_that_grows_into_a_giant_leaves_the_stored_counts(giant_prone, tmp_path):
+    small = [(n, n // 2, n % 7, 1.0 + n % 3, None) for n in range(20)]
+    growth = [(100 + item, 99, item, 0.5, None) for item in range(40)]
+    stored, events = StoredRecommendations(giant_prone, str(tmp_path), k=50), []
+    for batch in (small + growth[:4], growth[4:39], [growth[39], (200, 0, 39, 2.0, None)]):
+        stored.apply(event_table(giant_prone, batch))
+        events += batch
+        assert rows(stored.lists()) == best_per_group(score_all(current_ratings(events)), 50)
+    ordinary = count_pairs(current_ratings([event for event in events if event[1] != 99]))
+    assert rows(stored.store.read("counts")) == Counter((*pair, n) for pair, n in ordinary.items())
+
+
+def test_erased_users_leave_no_trace_in_the_successor(spark, tmp_path):
+    stored = StoredRecommendations(spark, str(tmp_path / "old"))
+    stored.apply(event_table(spark, LOG))
+    users = table(spark, [(7,), (7,), (91,), (12345,), (None,)], "user_id bigint")
+    after = stored.without_users(users, str(tmp_path / "new"))
+    ratings = {pair: r for pair, r in current_ratings(LOG).items() if pair[0] not in (7, 91)}
+    assert rows(after.lists()) == best_per_group(score_all(ratings))
+    assert {row[:2]: row.n_users for row in after.store.read("counts").collect()} == count_pairs(ratings)
+    files = spark.read.schema("user_id bigint").parquet(str(tmp_path / "new"), recursiveFileLookup=True)
+    assert files.where("user_id IN (7, 91)").isEmpty()
+
+    before = snapshot(tmp_path)
+    assert after.without_users(users, str(tmp_path / "newer")) is after
+    stored.without_users(users, str(tmp_path / "new"))
+    assert snapshot(tmp_path) == before
+
+
 def test_catalogue_changes_correct_and_admit_orders(spark, tmp_path):
     book = OrderBook(spark, str(tmp_path))
     orders = [("a", 1), ("a", 1), ("b", 2), ("c", 3), ("d", 4), ("e", None), ("f", 5)]

@@ -87,6 +87,7 @@ STATEMENTS = {
     updates.upsert_products: updates.MERGED_PRODUCTS_SQL,
     updates.update_cooccurrence: updates.GROWN_COOCCURRENCE_SQL,
     updates.refresh_recommendations: updates.RANK_CHANGES_SQL,
+    updates.erase_users: updates.LISTS_AFTER_ERASURE_SQL,
     updates.reenrich_orders: updates.CORRECTED_ORDERS_SQL,
     streams.stream_ingest_ratings: streams.LINE_OUTCOMES_SQL,
     streams.stream_enrich_orders: streams.ENRICHED_FIELDS_SQL,
@@ -95,6 +96,7 @@ STATEMENTS = {
     streams.stream_cooccurrence: streams.UNORDERED_COUNTS_SQL,
     streams.stream_recommendations: streams.UPDATED_LISTS_SQL,
     streams.stream_serve_requests: streams.ANSWERS_SQL,
+    streams.stream_attribute_ratings: streams.ATTRIBUTED_RATINGS_SQL,
     streams.stream_trending_items: streams.WEEKLY_CHARTS_SQL,
     streams.stream_rating_sessions: streams.SESSIONS_SQL,
 }

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from shelfmate.plans.store import Change, TableStore
-from shelfmate.sources.scratch import materialize, scratch_path, scratch_scope
+from shelfmate.sources.scratch import LoopState, materialize, scratch_path, scratch_scope
 from shelfmate.sources.sizes import size_of
 from shelfmate.sources.stages import read_stage
 from tests.helpers import rows, table, write_files
@@ -18,9 +18,9 @@ def pairs(spark, *records):
     return table(spark, records, "key int, value bigint")
 
 
-@pytest.mark.parametrize("max_commits", [16, 2])
-def test_upserts_appends_and_removals_with_and_without_merging(spark, tmp_path, max_commits):
-    store = TableStore(spark, str(tmp_path), max_commits)
+@pytest.mark.parametrize("fan_in", [8, 2])
+def test_upserts_appends_and_removals_with_and_without_merging(spark, tmp_path, fan_in):
+    store = TableStore(spark, str(tmp_path), fan_in, n_buckets=fan_in - 1)
     key, two = ["key"], pairs(spark, (2, 0)).select("key")
     changes = [
         Change(key, appended=pairs(spark, (1, 1), (1, 1), (2, 2), (None, 0))),
@@ -41,18 +41,50 @@ def test_upserts_appends_and_removals_with_and_without_merging(spark, tmp_path,
     for number, expected in enumerate(states, 1):
         assert rows(store.read("table", as_of=number)) == Counter([*expected, (None, 0)])
     assert rows(store.written_since("table", 2)) == Counter([(1, 7), (2, 8), (1, 9)])
-    assert len(store.obsolete_paths()) == (4 if max_commits == 2 else 0)
+    assert len(store.obsolete_paths()) == (3 if fan_in == 2 else 0)
 
 
-@pytest.mark.parametrize("max_commits", [16, 2])
-def test_increments_add_up(spark, tmp_path, max_commits):
-    store = TableStore(spark, str(tmp_path), max_commits)
+@pytest.mark.parametrize("fan_in", [8, 2])
+def test_increments_add_up(spark, tmp_path, fan_in):
+    store = TableStore(spark, str(tmp_path), fan_in)
     for n in range(1, 5):
         store.commit({"totals": Change(["key"], increments=pairs(spark, (0, n), (n, 1)))})
     assert dict(store.read("totals").collect()) == {0: 10, 1: 1, 2: 1, 3: 1, 4: 1}
     assert rows(store.read("totals", matching=pairs(spark, (0, 0)).select("key"))) == {(0, 10): 1}
 
 
+def test_one_key_reads_writes_and_merges_only_its_partition(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), fan_in=2, n_buckets=16)
+    store.commit({"table": Change(["key"], pairs(spark, *((key, 0) for key in range(300))))})
+    for value in (1, 2):
+        store.commit({"table": Change(["key"], pairs(spark, (7, value)))})
+    found = store.read("table", matching=table(spark, [(7,)], "key bigint"))
+    assert rows(found) == {(7, 2): 1}
+    assert len(list(tmp_path.glob("commit-*1/table/_bucket=*"))) == 16
+    touched = {Path(uri).parent.name for uri in found.inputFiles()}
+    assert len(touched) == 1
+    assert {folder.name for folder in tmp_path.glob("commit-*[23]/*/_bucket=*")} == touched
+
+
+@pytest.mark.parametrize("key", [[], ["key"]])
+def test_an_append_only_table_is_never_rewritten_whole(spark, tmp_path, key):
+    store = TableStore(spark, str(tmp_path), fan_in=2, n_buckets=1)
+    for value in range(6):
+        store.commit({"log": Change(key, appended=pairs(spark, (1, value)))})
+    assert rows(store.read("log")) == Counter((1, value) for value in range(6))
+    on_disk = spark.read.parquet(str(tmp_path), recursiveFileLookup=True)
+    assert on_disk.where("value = 0").count() == 1 and on_disk.count() == (12 if key else 6)
+
+
+def test_a_loop_keeps_only_its_latest_state(spark, tmp_path):
+    with scratch_scope(spark, str(tmp_path)):
+        loop, state = LoopState(spark), spark.range(1)
+        for _ in range(3):
+            state, seen = loop.advance(state.selectExpr("id + 1 AS id"), {"id": "max(id)"})
+        assert seen == {"id": 3} and rows(state) == {(3,): 1}
+        assert len(list(tmp_path.glob("*/*"))) == 1
+
+
 def test_a_commit_that_fails_midway_changes_no_table(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     store.commit({name: Change(["key"], upserted=pairs(spark, (1, 1))) for name in "ab"})

@@ -7,15 +7,16 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfmate.operators.cooccurrence import cooccurrence_counts
+from shelfmate.plans.incremental import StoredModel
 from shelfmate.plans.order_book import OrderBook
 from shelfmate.sources.tables import RATING_EVENTS, SCHEMAS
 from shelfmate.streaming.activity import RatingSessions, TrendingItems, track_events
+from shelfmate.streaming.attribution import Attributions, attribute_ratings
 from shelfmate.streaming.orders import DailyRevenue, enrich_order_stream
 from shelfmate.streaming.ratings import RatingInbox, RequestLog, serve_requests
 from shelfmate.streaming.replay import replay, watch_folder
 from shelfmate.streaming.sink import maintain
-from tests.helpers import NEW_YEAR, rating_table, rows, table
+from tests.helpers import NEW_YEAR, event_table, rows, table
 
 NUMBERED_LINES = "seq bigint, line string"
 
@@ -105,14 +106,38 @@ def test_orders_wait_for_their_product_and_are_corrected_later(spark, tmp_path,
     assert book.waiting().count() == 0
 
 
-def test_a_request_is_answered_once_even_if_it_comes_again(spark, tmp_path, deliver):
-    ratings = rating_table(spark, {(1, 8): 2.0})
-    log = RequestLog(spark, str(tmp_path / "store"), ratings, cooccurrence_counts(ratings))
+def test_requests_are_answered_once_from_stored_paths_alone(spark, giant_prone, tmp_path, deliver):
+    events = [(0, 1, 8, 2.0), *((item, 2, item, 1.0) for item in range(1, 31))]
+    model = StoredModel(giant_prone, str(tmp_path / "model"))
+    model.apply(event_table(giant_prone, events))
+    assert rows(model.store.read("counts")) == {(8, 8, 1): 1}
+
+    log = RequestLog(spark, str(tmp_path / "store"), str(tmp_path / "model"), k=3)
     run = partial(deliver, partial(serve_requests, log=log), SCHEMAS["score_requests"])
     run([(1, 1), (1, 1), (2, None)])
     run([(1, 1), (3, 99)])
-    expected = [(1, 1, (8,), (2.0,)), (2, None, (), ()), (3, 99, (), ())]
+    expected = [(1, 1, (8, 1, 2), (4.0, 2.0, 2.0)), (2, None, (), ()), (3, 99, (), ())]
     assert rows(log.answers()) == Counter(expected)
+    assert "RocksDB" in (tmp_path / "store" / "checkpoint" / "offsets" / "0").read_text()
+
+
+def test_a_late_request_corrects_the_ratings_that_followed_it(spark, tmp_path):
+    lists = table(spark, [(1, 8, 4)], "user_id bigint, item_id bigint, rank int")
+    stored = Attributions(spark, str(tmp_path / "store"), lists)
+
+    def run(*deliveries):
+        streams = []
+        for name, records in zip(("score_requests", "rating_updates"), deliveries):
+            table(spark, records, SCHEMAS[name]).write.mode("append").parquet(str(tmp_path / name))
+            streams.append(watch_folder(spark, str(tmp_path / name), SCHEMAS[name]))
+        attribute_ratings(*streams, stored).trigger(availableNow=True).start().awaitTermination()
+        return sorted(stored.ratings().select("seq", "request_id", "rank").collect())
+
+    events = [event(1, 8), event(2, 9, hours=24), event(3, 8, hours=24, microseconds=1), (4, 1, 8, 1.0)]
+    first = run([(5, 1, NEW_YEAR), (6, 1, NEW_YEAR), (7, 1, None), (8, 2, NEW_YEAR)], events)
+    assert first == [(1, 6, 4), (2, 6, None), (3, None, None), (4, None, None)]
+    second = run([(2, 1, NEW_YEAR + timedelta(hours=1)), (6, 1, NEW_YEAR)], events[:2])
+    assert second == [(1, 6, 4), (2, 2, None), (3, 2, 4), (4, None, None)]
 
 
 def test_replaying_an_empty_table_leaves_empty_tables(spark, tmp_path):
