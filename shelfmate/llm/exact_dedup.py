@@ -75,7 +75,10 @@ def frequent_values(rows: DataFrame, column: str, counters: int) -> DataFrame:
     partial = partial.groupBy("batch").agg(
         F.expr(f"approx_top_k_accumulate(`{column}`, {counters}) AS summary")
     )
-    merged = partial.agg(F.expr(f"approx_top_k_combine(summary, {counters}) AS summary"))
+    # Without a key, a task that has no rows would send an empty summary, on which Spark fails.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(summary, {counters}) AS summary")
+    )
     listed = merged.selectExpr(f"inline(approx_top_k_estimate(summary, {counters}))")
     return listed.select(F.col("item").alias(column))
 
@@ -94,9 +97,7 @@ def _heavy_winners(digests: DataFrame, counters: int | None) -> DataFrame:
     """Return the exact ``winner`` and ``group_size`` of at most ``counters`` frequent digests."""
     by_tasks = max(MIN_COUNTERS, COUNTERS_PER_TASK * parallelism(digests.sparkSession))
     counters, n_rows = min(counters or by_tasks, MAX_COUNTERS), size_of(digests).rows
-    candidates = digests.select("text_sha256")
-    if n_rows:
-        candidates = frequent_values(candidates, "text_sha256", counters)
+    candidates = frequent_values(digests, "text_sha256", counters)
     verified = (
         digests.join(F.broadcast(candidates), "text_sha256", "left_semi")
         .groupBy("text_sha256")

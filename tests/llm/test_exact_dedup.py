@@ -47,7 +47,9 @@ def test_odd_rows_and_heavy_groups(spark, counters):
 
 
 def test_the_summary_is_bounded_and_misses_no_frequent_value(spark):
-    values = spark.range(0, 60_000, 1, 130).selectExpr(
+    with_idle_tasks = spark.newSession()
+    with_idle_tasks.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    values = with_idle_tasks.range(0, 60_000, 1, 130).selectExpr(
         "string(CASE WHEN id % 3 = 0 THEN -1 WHEN id >= 54000 THEN -2 ELSE id END) AS value"
     )
     found = [row.value for row in frequent_values(values, "value", 128).collect()]
