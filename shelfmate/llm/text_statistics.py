@@ -18,6 +18,8 @@ PROSE_MARKS = SENTENCE_ENDS + ",;:'\"()-–—‘’“”«»¿¡、，"
 LOWER, UPPER, DIGIT, SPACE, PROSE_MARK, SYMBOL = KINDS = range(6)
 # Words up to this length are mostly articles, prepositions and the like.
 SHORT_WORD = 3
+# Distinct words are counted per passage of this many, or long texts would look repetitive.
+PASSAGE_WORDS = 100
 
 
 class TextStatistics(NamedTuple):
@@ -58,7 +60,7 @@ def measure(text: str) -> TextStatistics:
     lengths = gaps[gaps > 1] - 1
     shares = (np.bincount(kinds, minlength=len(KINDS)) / lengths.sum()).tolist()
     lines = [line for line in map(str.strip, text.split("\n")) if line]
-    counts = Counter(words)
+    passages = (words[n : n + PASSAGE_WORDS] for n in range(0, len(words), PASSAGE_WORDS))
     return TextStatistics(
         n_words=float(len(words)),
         n_lines=float(len(lines)),
@@ -71,8 +73,8 @@ def measure(text: str) -> TextStatistics:
         mark_share=shares[PROSE_MARK],
         symbol_share=shares[SYMBOL],
         short_word_share=np.count_nonzero(lengths <= SHORT_WORD) / len(words),
-        distinct_word_share=len(counts) / len(words),
-        top_word_share=max(counts.values()) / len(words),
+        distinct_word_share=sum(map(len, map(set, passages))) / len(words),
+        top_word_share=max(Counter(words).values()) / len(words),
         doubled_word_share=sum(map(operator.eq, words, words[1:])) / len(words),
         repeated_line_share=1 - len(set(lines)) / len(lines),
         ended_line_share=sum(line[-1] in SENTENCE_ENDS for line in lines) / len(lines),
