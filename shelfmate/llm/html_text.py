@@ -7,7 +7,9 @@ the threshold then select regions: the elements that hold them, so that a short
 heading stays with its article.
 """
 
-from collections import defaultdict
+from collections import Counter
+from collections.abc import Iterable
+from itertools import compress, takewhile
 
 import numpy as np
 from pyspark.sql import Column
@@ -18,10 +20,16 @@ from shelfmate.llm.workers import per_text
 # The width of the Gaussian, in lines.
 SIGMA = 1.0
 KERNEL = np.exp(-0.5 * np.square(np.arange(-3, 4) / SIGMA))
+# From this many characters per tag a line is plainly prose, and longer ones count no more.
+PROSE_RATIO = 30
 # A line with more of its text in links than this is navigation, unless it lies amid content.
 MAX_LINK_SHARE = 0.8
 # Article elements without a main heading are teasers if they hold less of the text than this.
 MIN_ARTICLE_SHARE = 0.25
+# The region right below the main heading wins unless another has this many times its text.
+TITLE_ADVANTAGE = 10
+# Elements that may wrap a whole page, whatever they are or are called.
+WRAPPERS = {"article", "div", "form", "section"}
 
 
 def main_text(html: Column | str) -> Column:
@@ -41,22 +49,25 @@ def extract(html: str) -> str:
     n_chars, n_tags, link_share = np.array(
         [(len(line.text), line.n_tags, line.link_share) for line in page.lines]
     ).T
-    tags = np.array([line.element.tag for line in page.lines])
-    headings = np.array([tag in HEADINGS for tag in tags.tolist()])
+    headings = np.array([line.element.tag in HEADINGS for line in page.lines])
+    titles = np.array([line.element.tag == "h1" for line in page.lines])
     prose = n_chars * np.where(headings, 1, 1 - link_share)
 
-    eligible = ~_furniture(page, prose, tags == "h1", headings)
-    article = _marked_article(page, prose * eligible, (tags == "h1") & eligible)
-    eligible &= article if article.any() else True
-    prose *= eligible
+    eligible = ~_furniture(page, prose, titles, headings)
+    articles = _marked_articles(page, prose * eligible, titles & eligible)
+    eligible &= _lines_of(articles, page) if articles else True
+    prose, titles = prose * eligible, titles & eligible
     if not prose.any():
         return ""
 
-    smoothed = gaussian_smooth(np.log1p(prose / np.maximum(n_tags, 1)))
-    dense = smoothed >= min(two_means_threshold(smoothed), smoothed[prose > 0].max())
-    regions = _regions(page, np.flatnonzero(dense & (prose > 0)), prose, article)
+    ratios = np.log1p(np.minimum(prose / np.maximum(n_tags, 1), PROSE_RATIO))
+    smoothed = gaussian_smooth(ratios)
+    dense = np.maximum(ratios, smoothed) >= min(two_means_threshold(smoothed), ratios.max())
+    seeds = dense & (prose > 0)
+    chosen = [block for block in articles if block.tag == "article" and seeds[block.lines].any()]
+    regions = _lines_of(chosen, page) if chosen else _unmarked_article(page, seeds, prose, titles)
     navigation = (link_share > MAX_LINK_SHARE) & ~dense & ~headings
-    kept = np.flatnonzero(_with_title(regions & eligible & ~navigation, (tags == "h1") & eligible))
+    kept = np.flatnonzero(_with_title(regions & eligible & ~navigation, titles))
     return "\n\n".join(page.lines[number].text for number in kept)
 
 
@@ -81,10 +92,11 @@ def _furniture(
 ) -> np.ndarray:
     """Mark the lines of menus, adverts and the like, but not an article that one of them wraps."""
     marked, most = np.zeros(len(page.lines), bool), prose.sum() / 2
+    central = titles | _lines_of((block for block in page.blocks if block.tag == "main"), page)
     for block in (block for block in page.blocks if block.furniture):
         lines = block.lines
-        if block.tag in ("div", "form", "section", "article"):
-            if titles[lines].any() and prose[lines][~headings[lines]].sum() > most:
+        if block.tag in WRAPPERS and central[lines].any():
+            if prose[lines][~headings[lines]].sum() > most:
                 continue
         header = block.tag == "header" or "header" in block.names
         heads_article = header and block.container.tag in ("article", "main", "section")
@@ -92,54 +104,78 @@ def _furniture(
     return marked
 
 
-def _marked_article(page: LineReader, prose: np.ndarray, titles: np.ndarray) -> np.ndarray:
-    """Mark the lines that the page itself declares to be its article, if it is credible."""
-    articles = [b for b in page.blocks if b.tag == "article" and prose[b.lines].any()]
-    mains = [b for b in page.blocks if b.tag == "main" and prose[b.lines].any()]
-    if sum(prose[b.lines].sum() for b in articles) < MIN_ARTICLE_SHARE * prose.sum():
-        untitled = []
-    else:
-        untitled = articles
-    marked = np.zeros(len(page.lines), bool)
-    for block in [b for b in articles if titles[b.lines].any()] or untitled or mains:
-        marked[block.lines] = True
-    return marked
+def _marked_articles(page: LineReader, prose: np.ndarray, titles: np.ndarray) -> list[Element]:
+    """Return the elements that the page itself declares to be its article, if that is credible."""
+    articles, mains = (
+        [block for block in page.blocks if block.tag == tag and prose[block.lines].any()]
+        for tag in ("article", "main")
+    )
+    if titled := [block for block in articles if titles[block.lines].any()]:
+        return titled
+    teasers = prose[_lines_of(articles, page)].sum() <= MIN_ARTICLE_SHARE * prose.sum()
+    return mains if teasers else articles
 
 
-def _regions(page: LineReader, seeds: np.ndarray, prose: np.ndarray, article: np.ndarray) -> np.ndarray:
-    """Mark the regions that the dense lines in ``seeds`` select."""
-    selected = np.zeros(len(page.lines), bool)
-    selected[seeds] = True
-    articles = [b for b in page.blocks if b.tag == "article" and article[b.first]]
-    if articles := [block for block in articles if selected[block.lines].any()]:
-        for block in articles:
-            selected[block.lines] = True
-        return selected
-
-    held: dict[Element, list[int]] = defaultdict(list)
-    for seed in seeds.tolist():
-        held[_holder(page.lines[seed].element)].append(seed)
-    richest = max(held, key=lambda holder: prose[held[holder]].sum())
-    parts = {block for block in page.blocks if _same_kind(block, richest)}
-    inside = np.zeros(len(page.lines), bool)
-    for part in parts:
-        inside[part.lines] = True
-    first, last = seeds[inside[seeds]][[0, -1]]
-    selected = np.array([_holder(line.element) in parts for line in page.lines])
-    selected[first : last + 1] = True
-    return selected
+def _unmarked_article(
+    page: LineReader, seeds: np.ndarray, prose: np.ndarray, titles: np.ndarray
+) -> np.ndarray:
+    """Mark the container with the most dense text, and those that continue it."""
+    holders = [_holder(line.element) for line in page.lines]
+    weights: Counter[Element] = Counter()
+    for seed in np.flatnonzero(seeds).tolist():
+        weights[holders[seed]] += prose[seed]
+    body = seeds & ~titles & (titles.cumsum() == titles.sum())
+    titled = holders[body.argmax()] if titles.any() and body.any() else None
+    best = max(weights, key=lambda each: weights[each] * (TITLE_ADVANTAGE if each is titled else 1))
+
+    parts = _like_parts(best, page, Counter(compress(holders, prose)))
+    first, last = np.flatnonzero(seeds & [holder in parts for holder in holders])[[0, -1]]
+    shapes = {_shape(line.element) for line in page.lines[first : last + 1]}
+    selected = [
+        holder in parts and (_is_paragraph(line.element, holder) or _shape(line.element) in shapes)
+        for line, holder in zip(page.lines, holders)
+    ]
+    selected[first : last + 1] = [True] * (last + 1 - first)
+    return np.array(selected)
+
+
+def _like_parts(best: Element, page: LineReader, plain: Counter[Element]) -> set[Element]:
+    """Add to a container its namesakes; if it is nameless, its neighbours that are plain text."""
+    alike = [block for block in page.blocks if block.container is best.container]
+    alike = [block for block in alike if (block.tag, block.names) == (best.tag, best.names)]
+    if best.names:
+        return set(alike)
+
+    def is_plain(block: Element) -> bool:
+        return plain[block] == block.end - block.first
+
+    place = alike.index(best)
+    sides = alike[place + 1 :], reversed(alike[:place])
+    return {best}.union(*(takewhile(is_plain, side) for side in sides))
 
 
 def _holder(element: Element) -> Element:
-    """Return the container in which a line is one paragraph among others."""
-    holds_several = element.tag in CONTAINERS and element.end - element.first > 1
-    return element if holds_several or element.container is None else element.container
+    """Return the innermost container in which a line is one among several."""
+    while element.container and (element.tag not in CONTAINERS or element.end - element.first == 1):
+        element = element.container
+    return element
+
+
+def _is_paragraph(element: Element, holder: Element) -> bool:
+    """Tell whether a line stands in its holder without a box of its own."""
+    return element is holder or (element.tag not in CONTAINERS and element.container is holder)
 
 
-def _same_kind(one: Element, other: Element) -> bool:
-    """Tell whether two elements are like parts of one whole, such as the sections of an article."""
-    alike = one.tag == other.tag and (one.tag == "section" or one.names == other.names != "")
-    return one is other or (alike and one.container is other.container)
+def _shape(element: Element) -> tuple[str, ...]:
+    around = element.container or element
+    return element.tag, element.names, around.tag, around.names
+
+
+def _lines_of(blocks: Iterable[Element], page: LineReader) -> np.ndarray:
+    marked = np.zeros(len(page.lines), bool)
+    for block in blocks:
+        marked[block.lines] = True
+    return marked
 
 
 def _with_title(kept: np.ndarray, titles: np.ndarray) -> np.ndarray:

@@ -36,6 +36,12 @@ LAYOUTS = {
     "wrapped in a form": f'<form><div class="has-sidebar"><nav>{LINKS}</nav><div>{TITLE}{BODY}</div>'
     "</div><button>Send</button></form>",
     "title apart": f"<div>{LINKS}</div><div><div>{TITLE}</div><div>{BODY}</div></div>",
+    "boxed paragraphs": f"<div>{LINKS}</div><div>{TITLE}"
+    + "".join(f"<div><p>{block}</p></div>" for block in BLOCKS[1:])
+    + "</div><div>Imprint</div>",
+    "in sections": f"<div>{LINKS}</div><div><div>{TITLE}{BODY.replace('<h2>', '</div><div><h2>')}"
+    "</div></div>",
+    "long nameless thread": f"<div><div>{TITLE}{BODY}</div>{LINKS}</div><div>{f'<p>{NOISE}' * 9}",
     "with teasers": f"<div>{TITLE}{BODY}</div><div><article><a href=/x>Other</a> story</article></div>",
     "clutter inside": f"<article><header>{TITLE}<p>By somebody</p></header>"
     f'<div class="ad">{NOISE}</div>{BODY}<form><label>Mail</label><input></form>{LINKS}'
