@@ -12,10 +12,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from shelfmate.llm.pretokenize import slice_offsets
-from shelfmate.llm.tokens import Encoded, SliceCache
+from shelfmate.llm.slice_cache import Encoded, SliceCache
 from shelfmate.llm.workers import flat_bytes, offsets_of, per_chunk, slice_bytes, whole_text
 
 ENCODING = "struct<ids: array<int>, offsets: array<int>>"

@@ -1,8 +1,7 @@
-"""Token ids from a ``tokenizers`` vocabulary, and the cache that spares encoding a word twice."""
+"""Token ids from a ``tokenizers`` vocabulary."""
 
 import os
 import zlib
-from collections.abc import Callable
 from functools import cache
 from itertools import pairwise
 
@@ -13,18 +12,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfmate.llm.workers import flat_bytes, offsets_of, per_chunk, slice_bytes, whole_text
+from shelfmate.llm.slice_cache import Encoded, SliceCache
+from shelfmate.llm.workers import flat_bytes, per_chunk, slice_bytes, whole_text
 
-ID_BYTES = 4
-# A worker remembers this many slices of at most this length, in about 110 MB.
-CACHED_SLICES = 650_000
-CACHED_SLICE_BYTES = 32
 WORDS_PER_CALL = 256
+# The Latin, Greek and Cyrillic code points. No two of their letters combine into one.
+ALPHABETS = range(0x530)
 # Words are cached only for a vocabulary that gives this text the same ids with and without that.
-PROBE_TEXT = " A word,\tit's  12.5 e.g., So...\r\n\n( é\v\u0301b\f) qwzxjvk. "
-
-# Ids end to end, and the offsets that divide them among the texts or slices they came from.
-Encoded = tuple[np.ndarray, np.ndarray]
+PROBE_TEXT = " A word,\tit's  12.5 e.g., So...\r\n\n( é\v\u0301b\f) Qwzxjvk ÜBER straße. "
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -55,35 +50,6 @@ def ids_crc32(ids: str) -> Column:
     return per_chunk(checksums, "bigint", F.col(ids))
 
 
-class SliceCache:
-    """Encodes slices of text, passing only those it has not met before to ``encode_new``."""
-
-    def __init__(self, encode_new: Callable[[list[bytes]], Encoded]):
-        self._encode_new = encode_new
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, slices: pa.Array) -> Encoded:
-        distinct = slices.dictionary_encode()
-        keys = _as_bytes(distinct.dictionary)
-        packed = list(map(self._known.get, keys))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        if missing:
-            self._make_room(len(missing))
-            ids, offsets = self._encode_new([keys[place] for place in missing])
-            for place, value in zip(missing, _as_bytes(slice_bytes(ids, offsets * ID_BYTES))):
-                packed[place] = value
-                if len(keys[place]) <= CACHED_SLICE_BYTES:
-                    self._known[keys[place]] = value
-        data, offsets = flat_bytes(pa.array(packed, pa.large_binary()).take(distinct.indices))
-        return data.view(np.int32), offsets // ID_BYTES
-
-    def _make_room(self, n_new: int) -> None:
-        """Forget the latest entries. Frequent slices are met early, so these are the rarest."""
-        if len(self._known) + n_new > CACHED_SLICES:
-            while len(self._known) > CACHED_SLICES * 3 // 4:
-                self._known.popitem()
-
-
 class TextEncoder:
     """A ``tokenizers`` vocabulary. If it treats words separately, each is encoded only once."""
 
@@ -91,6 +57,8 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._spelling = self._spellings()
+        self._letters = frozenset(map(chr, self._spelling))
         self._words = SliceCache(self._encode_words)
         probe = pa.array([PROBE_TEXT])
         self.by_words = np.array_equal(self._by_words(probe)[0], self._whole(probe)[0])
@@ -106,18 +74,31 @@ class TextEncoder:
 
     def _by_words(self, texts: pa.Array) -> Encoded:
         words = pc.ascii_split_whitespace(_detach_stops(texts))
-        ids, word_offsets = self._words.encode(words.values.cast(pa.large_binary()))
+        ids, word_offsets = self._words.encode(words.values)
         return ids, word_offsets[words.offsets.to_numpy()]
 
+    def _spellings(self) -> dict[int, str]:
+        """Find the plain letters, which reach the model spelled alike wherever they stand."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def prepared(word: str) -> str:
+            word = normalizer.normalize_str(word) if normalizer else word
+            parts = splitter.pre_tokenize_str(word) if splitter else [(word, None)]
+            return " ".join(part for part, _ in parts)
+
+        spelled = ((letter, prepared(letter)) for letter in map(chr, ALPHABETS) if letter.isalpha())
+        return {ord(x): y for x, y in spelled if prepared(f"{x}a{x}{x}") == f"{y}a{y}{y}"}
+
     def _encode_words(self, words: list[bytes]) -> Encoded:
-        """Words of a-z alone need no normalising or splitting, and go straight to the model."""
-        tokenize, lists, others = self._tokenizer.model.tokenize, [], []
-        for place, word in enumerate(words):
-            if word.isalpha() and word.islower():
-                lists.append([token.id for token in tokenize(word.decode())])
+        """Words of plain letters need no normalising or splitting, and go straight to the model."""
+        tokenize, is_plain = self._tokenizer.model.tokenize, self._letters.issuperset
+        lists, others = [], []
+        for word in map(bytes.decode, words):
+            if is_plain(word):
+                lists.append([token.id for token in tokenize(word.translate(self._spelling))])
             else:
+                others.append(len(lists))
                 lists.append([])
-                others.append(place)
         for first in range(0, len(others), WORDS_PER_CALL):
             places = others[first : first + WORDS_PER_CALL]
             batch = [words[place].decode() for place in places]
@@ -145,7 +126,3 @@ def _detach_stops(texts: pa.Array) -> pa.Array:
 def _joined(lists: list[list[int]]) -> Encoded:
     joined = pa.array(lists, pa.large_list(pa.int32()))
     return joined.values.to_numpy(), joined.offsets.to_numpy()
-
-
-def _as_bytes(values: pa.Array) -> list[bytes]:
-    return values.to_numpy(zero_copy_only=False).tolist()

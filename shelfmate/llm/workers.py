@@ -22,11 +22,11 @@ from shelfmate.sources.folders import Folder
 from shelfmate.sources.scratch import run_folder
 
 # Array routines take about this many bytes or ids at a time, which bounds their working memory.
-CHUNK_LENGTH = 1 << 21
+CHUNK_LENGTH = 1 << 18
 # A batch on its way to a worker exists several times over, outside the executor's heap. With
 # Spark's default size, long texts would take more memory there than all the work on them does.
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 2 * CHUNK_LENGTH
+BATCH_BYTES = 4 * 1024 * 1024
 
 
 def whole_text(text: Column | str) -> Column:

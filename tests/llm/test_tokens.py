@@ -1,16 +1,20 @@
 """The word cache gives the library's ids, and chunking never changes them."""
 
+import random
+
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfmate.llm import tokens, workers
+from shelfmate.llm import workers
 from shelfmate.llm.queries import WORD_VOCABULARY
-from shelfmate.llm.tokens import TextEncoder, text_encoder, token_ids, vocabulary_file
+from shelfmate.llm.slice_cache import SliceCache
+from shelfmate.llm.tokens import text_encoder, token_ids, vocabulary_file
 from tests.llm.helpers import AWKWARD_TEXTS, library_ids, made_up_prose
 
-TRICKY = st.text(st.sampled_from([*"abstIJ.,'1<|> \t\n\v\u00a0\u0301\u030c\u0338é"]), max_size=30)
+TRICKY = st.text("abstIJ.,'1<|> \t\n\v\u00a0\u0301\u030c\u0338éİΣßЖ", max_size=30)
 
 
 def encode(texts, name=WORD_VOCABULARY):
@@ -23,19 +27,37 @@ def test_cached_words_give_the_ids_of_the_whole_text(texts):
     assert encode(texts) == [library_ids(text, 7) for text in texts]
 
 
-@pytest.mark.parametrize(("name", "by_words"), [(WORD_VOCABULARY, True), ("byte_bpe_50k.json", False)])
+def test_words_of_every_european_letter_give_the_ids_of_the_library():
+    draw, letters = random.Random(0), [x for x in map(chr, range(0x530)) if x.isalpha()]
+    text = " ".join(draw.choice(letters) + letter + draw.choice(letters) for letter in letters * 5)
+    assert encode([text]) == [library_ids(text, 7)]
+
+
+@pytest.mark.parametrize("name, by_words", [(WORD_VOCABULARY, True), ("byte_bpe_50k.json", False)])
 def test_words_are_cached_only_where_white_space_plays_no_part(name, by_words):
     texts = [text or "" for text in AWKWARD_TEXTS]
     assert text_encoder(vocabulary_file(name)).by_words == by_words
     assert encode(texts, name) == [library_ids(text, 7, name) for text in texts]
 
 
-def test_a_full_cache_forgets_words_and_stays_right(monkeypatch):
-    monkeypatch.setattr(tokens, "CACHED_SLICES", 400)
-    encoder = TextEncoder(vocabulary_file(WORD_VOCABULARY))
-    for text in map(made_up_prose, range(30)):
-        assert encoder.encode(pa.array([text]), 7).to_pylist() == [library_ids(text, 7)]
-        assert len(encoder._words._known) <= 400
+@pytest.mark.parametrize("n_entries", [1, 50, 100_000])
+def test_the_cache_is_right_however_crowded_and_spares_repeated_work(n_entries):
+    asked = []
+
+    def every_other_byte(slices):
+        asked.append(set(slices))
+        lists = pa.array([list(piece[::2]) for piece in slices], pa.large_list(pa.int32()))
+        return lists.values.to_numpy(), lists.offsets.to_numpy()
+
+    short = [b"", b"\0", b"\0\0\0", b"a" * 18, *made_up_prose(0).encode().split()]
+    long = [b"a" * 19, b"a" * 23, b"a" * 24, b"a" * 24 + b"b", b"a" * 24 + b"c"]
+    cache = SliceCache(every_other_byte, n_entries)
+    for slices in (short + long, long + short):
+        ids, offsets = cache.encode(pa.array(slices))
+        assert [bytes(part.tolist()) for part in np.split(ids, offsets[1:-1])] == [
+            piece[::2] for piece in slices
+        ]
+    assert asked[1] == set(long) or n_entries < len(short)
 
 
 def test_chunks_cover_every_row_once(monkeypatch):
