@@ -57,7 +57,8 @@ def exact_duplicates(docs: DataFrame, counters: int | None = None) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame, counters: int | None = None) -> DataFrame:
     """Keep one row of every text, with all its columns unchanged."""
     heavy = F.broadcast(_heavy_winners(_digests(docs), counters))
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", text_digest("text").alias("text_sha256"))
+    digest = text_digest("text").alias("text_sha256")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", digest)
     contenders = rows.join(heavy, "text_sha256", "left").where(
         "winner IS NULL OR doc_id <=> winner.doc_id"
     )

@@ -10,8 +10,10 @@ from html.parser import HTMLParser
 
 # HTML elements by the part they play.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = set("audio canvas iframe noscript object script style svg template title video".split())
-CONTROLS = set("button datalist select textarea".split())
+UNSEEN = set(
+    "audio button canvas datalist iframe noscript object script select style svg template "
+    "textarea title video".split()
+)
 FURNITURE = set("aside dialog footer form header menu nav".split())
 CONTAINERS = set("article body center div html main section td".split()) | FURNITURE
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
@@ -138,11 +140,9 @@ class LineReader(TolerantParser):
         furniture = tag in FURNITURE or (tag == "article" and self._depth[tag] > 0)
         furniture = furniture or (tag not in ("html", "body", "main") and _names_furniture(names))
         hidden = "hidden" in attrs or bool(HIDING_STYLE.search(attrs.get("style") or ""))
-        unseen = hidden or tag in UNSEEN or tag in CONTROLS or (furniture and tag not in BLOCKS)
+        unseen = parent.unseen or hidden or tag in UNSEEN or (furniture and tag not in BLOCKS)
         container = parent if parent.tag in CONTAINERS else parent.container
-        return Element(
-            tag, names, self._block(), container, parent.unseen or unseen, furniture, len(self.lines)
-        )
+        return Element(tag, names, self._block(), container, unseen, furniture, len(self.lines))
 
     def _block(self) -> Element:
         innermost = self._open[-1]
@@ -165,7 +165,8 @@ class LineReader(TolerantParser):
     def _end_line(self) -> None:
         if self._n_chars:
             text = " ".join("".join(self._parts).split())
-            self.lines.append(Line(text, self._n_tags, self._n_linked / self._n_chars, self._block()))
+            link_share = self._n_linked / self._n_chars
+            self.lines.append(Line(text, self._n_tags, link_share, self._block()))
             self._n_tags = self._n_chars = self._n_linked = 0
         self._parts.clear()
 

@@ -165,7 +165,8 @@ def _cut(encoded: DataFrame, longest: int) -> DataFrame:
     """Cut id lists into pieces, each under a ``piece_key`` that is unique once it is stored."""
     n_ids = F.array_size("token_ids")
     starts = F.when(n_ids > 0, F.sequence(F.lit(0), n_ids - 1, F.lit(longest)))
-    return encoded.select("doc_id", "token_ids", F.posexplode(starts).alias("piece", "start")).select(
+    cuts = encoded.select("doc_id", "token_ids", F.posexplode(starts).alias("piece", "start"))
+    return cuts.select(
         "doc_id",
         "piece",
         F.col("start").cast("bigint"),

@@ -32,7 +32,8 @@ SURROGATES = range(0xD800, 0xE000)
 LETTER, NUMBER, OTHER, BLANK, LAST_BLANK, LAST_SPACE, QUOTE_1, QUOTE_2 = CLASSES = range(8)
 # States. The first four continue a run of the class with the same number, and OWES_n is inside a
 # contraction with n letters to come.
-IN_LETTERS, IN_NUMBERS, IN_OTHERS, IN_BLANKS, BETWEEN, AFTER_SPACE, OWES_1, OWES_2 = STATES = range(8)
+STATES = range(8)
+IN_LETTERS, IN_NUMBERS, IN_OTHERS, IN_BLANKS, BETWEEN, AFTER_SPACE, OWES_1, OWES_2 = STATES
 
 
 class Transitions(NamedTuple):
@@ -72,7 +73,7 @@ def slice_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
 def code_point_classes() -> np.ndarray:
     """Tell for every code point whether it is a LETTER, a NUMBER, a BLANK or OTHER."""
     every = range(sys.maxunicode + 1)
-    characters = pa.array((" " if point in SURROGATES else chr(point) for point in every), pa.utf8())
+    characters = pa.array((" " if n in SURROGATES else chr(n) for n in every), pa.string())
     classes = np.full(len(every), OTHER, np.uint8)
     classes[np.asarray(pc.utf8_is_alpha(characters))] = LETTER
     classes[np.asarray(pc.utf8_is_numeric(characters))] = NUMBER

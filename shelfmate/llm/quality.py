@@ -46,10 +46,12 @@ def train_quality_model(
 
 
 def quality_score(text: Column | str, model: RuleEnsemble) -> Column:
-    """Return the chance that a whole text is of good quality. A null text scores as an empty one."""
+    """Return the chance that a whole text is of good quality. A null text scores as empty."""
     return model.probability(text_statistics(text))
 
 
-def drop_low_quality(docs: DataFrame, model: RuleEnsemble, min_score: float = MIN_SCORE) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: RuleEnsemble, min_score: float = MIN_SCORE
+) -> DataFrame:
     """Keep the rows that reach ``min_score``, with all their columns unchanged."""
     return docs.where(quality_score("text", model) >= min_score)

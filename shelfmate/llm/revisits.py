@@ -61,7 +61,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
     judged = materialize(_judge(_with_originals(index)))
 
-    payloads = records.where(full).select(payload_key.alias("payload_key"), payload.alias("payload"))
+    payloads = records.where(full).select(payload_key, payload).toDF("payload_key", "payload")
     wanted = summarize(having(judged, "payload_key IS NOT NULL"), "payload_key")
     if fits_broadcast(wanted):
         payloads = payloads.join(F.broadcast(wanted), "payload_key", "left_semi")

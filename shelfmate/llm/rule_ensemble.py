@@ -50,7 +50,8 @@ class RuleEnsemble:
 
     def probability(self, features: Column) -> Column:
         """Compile the model into built-in expressions over a struct of features."""
-        terms = (F.when(_meets(rule, features), w).otherwise(0.0) for rule, w in self.weights.items())
+        rules = self.weights.items()
+        terms = (F.when(_meets(rule, features), weight).otherwise(0.0) for rule, weight in rules)
         return 1 / (1 + F.exp(-_balanced_sum([F.lit(self.intercept), *terms])))
 
     def describe(self) -> list[str]:
@@ -95,7 +96,7 @@ def fit_rule_ensemble(
 
 
 def lasso_logistic(design: np.ndarray, labels: np.ndarray, cost: float) -> np.ndarray:
-    """Minimise the logistic loss plus ``cost`` times the absolute weights of all but the first term.
+    """Minimise the logistic loss plus ``cost`` times the absolute weights, except the first.
 
     ``design`` has one row of truth values per term. Each Newton step takes the terms in use and
     those that most want to join them, and solves their weighted lasso by coordinate descent.
@@ -159,8 +160,8 @@ def _tree_paths(
         names = draw.permutation(list(features))[: 1 + int(TREE_SHARE * len(features))].tolist()
         nodes: list[tuple[Rule, np.ndarray]] = [((), np.arange(len(labels)))]
         for path, rows in nodes:
-            sample = rows[seen[rows]]
-            split = _best_split(features, bins, names, sample, sums) if len(path) < max_depth else None
+            sample, is_deepest = rows[seen[rows]], len(path) == max_depth
+            split = None if is_deepest else _best_split(features, bins, names, sample, sums)
             if split is None:
                 slope, bend, _ = sums[:, sample].sum(axis=1)
                 margins[rows] += LEARNING_RATE * slope / (bend + 1)

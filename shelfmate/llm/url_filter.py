@@ -27,7 +27,7 @@ REFRESH_TARGET = re.compile(r"""[0-9.]*\s*[;,]\s*(?:url\s*=\s*)?['"]?(.*?)['"]?"
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Give each row of ``pages`` its ``host``, ``path``, ``rule``, ``verdict`` and ``blocked_alias``.
+    """Give each page its ``host``, ``path``, ``rule``, ``verdict`` and ``blocked_alias``.
 
     ``pages`` has ``page_id`` and ``url``, which are returned too. ``rules`` has ``host``, ``path``
     and ``verdict``. A rule fits its host and all subdomains, if the URL's path starts with the
@@ -131,7 +131,8 @@ class _AliasReader(TolerantParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         values = {name: (value or "").strip() for name, value in attrs}
-        if tag == "base" or (tag == "link" and "canonical" in values.get("rel", "").lower().split()):
+        canonical = tag == "link" and "canonical" in values.get("rel", "").lower().split()
+        if canonical or tag == "base":
             self._found.setdefault(tag, values.get("href", ""))
         elif tag == "meta" and values.get("http-equiv", "").lower() == "refresh":
             target = REFRESH_TARGET.fullmatch(values.get("content", ""))

@@ -29,7 +29,8 @@ def test_junk_then_exact_then_near_copies_go(spark, tmp_path):
     folder = write_tables(spark, tmp_path, list((clean | junk | exact | near).items()), labels)
 
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for (_, stage), left in zip(corpus_pipeline.STAGES, [clean | exact | near, clean | near, clean]):
+    remainders = [clean | exact | near, clean | near, clean]
+    for (_, stage), left in zip(corpus_pipeline.STAGES, remainders):
         columns, docs = docs.columns, materialize(stage(spark, docs, folder))
         assert docs.columns == columns
         assert sorted(docs.select("doc_id", "text").collect()) == sorted(left.items())
@@ -41,7 +42,7 @@ def test_junk_then_exact_then_near_copies_go(spark, tmp_path):
     assert packed == {n: library_ids(text, 0) for n, text in clean.items()}
 
 
-@pytest.mark.parametrize(("records", "n_documents"), [(odd_records(), 19), ([], 0)], ids=["odd", "empty"])
+@pytest.mark.parametrize(("records", "n_documents"), [(odd_records(), 19), ([], 0)])
 def test_odd_and_empty_tables_pass_through(spark, tmp_path, records, n_documents):
     pieces = corpus_pipeline.run(spark, write_tables(spark, tmp_path, records, []))
     assert pieces.where("piece = 0").count() == n_documents

@@ -41,7 +41,8 @@ def test_odd_rows_and_heavy_groups(spark, counters):
     survivors = kept.collect()
     assert kept.columns == docs.columns
     assert all(row[:2] in records and list(row[2:]) == CLASHING for row in survivors)
-    assert Counter((n, digest) for n, *_, digest in by_sql([row[:2] for row in survivors]).elements()) == Counter(
+    digests = by_sql([row[:2] for row in survivors]).elements()
+    assert Counter((n, digest) for n, *_, digest in digests) == Counter(
         (n, digest) for n, _, _, stays, digest in expected if stays
     )
 

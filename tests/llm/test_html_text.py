@@ -22,7 +22,7 @@ BODY = (
 )
 TITLE = "<h1>The title</h1>"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(6)) + "</ul>"
-COMMENTS = "".join(f"<div><div><a href=/u>user</a> today</div><p>{NOISE}</p></div>" for _ in range(2))
+COMMENTS = f"<div><div><a href=/u>user</a> today</div><p>{NOISE}</p></div>" * 2
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{TITLE}{BODY}"
@@ -33,7 +33,7 @@ LAYOUTS = {
     f"</div><div>{COMMENTS}</div><div>&copy; 2024 <a href=/t>Terms</a></div>",
     "table": f"<table><tr><td>{LINKS}<td>{TITLE}{BODY}<td>{LINKS}<tr><td>&copy; 2024</table>",
     "bare": f"{LINKS}{TITLE}{BODY}",
-    "wrapped in a form": f'<form><div class="has-sidebar"><nav>{LINKS}</nav><div>{TITLE}{BODY}</div>'
+    "in a form": f'<form><div class="has-sidebar"><nav>{LINKS}</nav><div>{TITLE}{BODY}</div>'
     "</div><button>Send</button></form>",
     "title apart": f"<div>{LINKS}</div><div><div>{TITLE}</div><div>{BODY}</div></div>",
     "boxed paragraphs": f"<div>{LINKS}</div><div>{TITLE}"
@@ -42,12 +42,13 @@ LAYOUTS = {
     "in sections": f"<div>{LINKS}</div><div><div>{TITLE}{BODY.replace('<h2>', '</div><div><h2>')}"
     "</div></div>",
     "long nameless thread": f"<div><div>{TITLE}{BODY}</div>{LINKS}</div><div>{f'<p>{NOISE}' * 9}",
-    "with teasers": f"<div>{TITLE}{BODY}</div><div><article><a href=/x>Other</a> story</article></div>",
+    "teasers": f"<div>{TITLE}{BODY}</div><div><article><a href=/x>Other</a> story</article></div>",
     "clutter inside": f"<article><header>{TITLE}<p>By somebody</p></header>"
     f'<div class="ad">{NOISE}</div>{BODY}<form><label>Mail</label><input></form>{LINKS}'
     f'<p hidden>{NOISE}</p><p style="display: none">x</p><script>var t="</p>";</script>'
     f"<footer>Tags</footer><article><p>{NOISE}</p></article></article>",
 }
+FRAGMENTS = re.findall("<[^>]*>|[^<]{1,9}", "".join(LAYOUTS.values()))
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -79,7 +80,7 @@ def test_very_long_and_very_deep_pages_are_whole():
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from(re.findall("<[^>]*>|[^<]{1,9}", "".join(LAYOUTS.values()))) | st.text("<>/!&#[-x")))
+@given(st.lists(st.sampled_from(FRAGMENTS) | st.text("<>/!&#[-x")))
 def test_no_tag_soup_raises(parts):
     extract("<html>" * (len(parts) % 2) + "".join(parts) + "</html></body>x")
 

@@ -87,7 +87,8 @@ def test_odd_rows_are_all_packed_and_can_be_assembled(session):
     records, capacity = odd_records(), Capacity(512, 4, 400**2)
     docs = with_clashing_columns(session, records)
     packed = pack_documents(docs, vocabulary_file(queries.WORD_VOCABULARY), 0, capacity)
-    assert rows(packed.select("doc_id", "piece", "start", "token_ids")) == expected_pieces(records, 400)
+    pieces = packed.select("doc_id", "piece", "start", "token_ids")
+    assert rows(pieces) == expected_pieces(records, 400)
     sequences = sound_sequences(packed.collect(), capacity)
     assert {row.sequence_id: row.token_ids for row in assemble_sequences(packed).collect()} == {
         number: [token for piece in members for token in piece.token_ids]

@@ -24,7 +24,8 @@ def is_held_out(doc_id):
 def labelled_records():
     """Made-up prose, with every third text deliberately corrupted for the test."""
     texts = {n: made_up_prose(n) for n in range(100, 250)}
-    records = [(n, text if n % 3 else text.upper().replace(" ", "$$ ")) for n, text in texts.items()]
+    junk = {n: text.upper().replace(" ", "$$ ") for n, text in texts.items() if n % 3 == 0}
+    records = list((texts | junk).items())
     return records, [(n, int(n % 3 > 0)) for n in texts]
 
 
@@ -103,7 +104,8 @@ def test_held_out_labels_repeats_and_odd_labels_have_no_influence(spark):
 def test_without_both_labels_every_text_gets_the_prior(spark, labels, score):
     docs = with_clashing_columns(spark, odd_records())
     model = train_quality_model(docs, table(spark, labels, LABELS))
-    assert all(math.isclose(row[0], score) for row in docs.select(quality_score("text", model)).collect())
+    scores = docs.select(quality_score("text", model)).collect()
+    assert all(math.isclose(row[0], score) for row in scores)
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark, data_root):

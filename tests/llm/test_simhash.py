@@ -81,9 +81,9 @@ def test_links_connect_what_all_close_pairs_connect(spark, distance, cell_size):
 
 def test_three_bits_link_and_four_do_not_wherever_they_lie(spark):
     draw, places = random.Random(0), [0, 1, 30, 31, 32, 33, 62, 63]
-    masks = [sum(1 << n for n in chosen) for size in (3, 4) for chosen in combinations(places, size)]
+    masks = [sum(1 << n for n in bits) for size in (3, 4) for bits in combinations(places, size)]
     pairs = [(base := draw.getrandbits(64), base ^ mask) for mask in masks]
-    prints = table(spark, [(signed(value),) for pair in pairs for value in pair], "fingerprint long")
+    prints = table(spark, [(signed(n),) for pair in pairs for n in pair], "fingerprint bigint")
     assert set(map(frozenset, fingerprint_links(prints).collect())) == {
         frozenset(map(signed, (a, b))) for a, b in pairs if (a ^ b).bit_count() == 3
     }

@@ -29,7 +29,8 @@ def write(docs, path, **options):
 def test_odd_rows_come_back_in_order_without_gaps(session, tmp_path):
     records = odd_records() + [(12, "the same row")] * 40
     stored = write(with_clashing_columns(session, records), tmp_path / "out", n_files=9)
-    expected = table(session, [(n, library_ids(text, 2)) for n, text in records], "a long, b array<int>")
+    encoded = [(doc_id, library_ids(text, 2)) for doc_id, text in records]
+    expected = table(session, encoded, "doc_id bigint, token_ids array<int>")
     assert rows(stored.select("doc_id", "token_ids")) == rows(expected)
     stream = sorted(stored.collect(), key=lambda row: row.start)
     assert [row.start for row in stream] == [0, *accumulate(row.n_tokens for row in stream[:-1])]

@@ -89,7 +89,8 @@ def test_pages_declare_canonical_links_and_refreshes(spark):
         '<link rel="canonical" href="http://[broken">',
         None,
     ]
-    pages = table(spark, [*((page, html) for html in markup), (None, markup[0])], "url string, html string")
+    records = [*((page, html) for html in markup), (None, markup[0])]
+    pages = table(spark, records, "url string, html string")
     assert rows(declared_aliases(pages)) == Counter(
         [(page, "http://a.test/x?a=1&b=2"), (page, "http://b.test/new"), (page, None)]
     )
