@@ -95,14 +95,14 @@ class SparseTile:
         yield self._record_batch(best, rank=ranks)
 
     def _front_of_rows(self, k: int) -> Front:
-        """Cells that only the hub reaches are multiples of its weights, so its best ones suffice."""
+        """Cells that only the hub reaches are multiples of its weights, so the best suffice."""
         columns, weights = self._hub_columns, self._hub_weights[self._hub_columns]
         orders = [columns[np.argsort(-sign * weights, kind="stable")] for sign in (-1, 0, 1)]
         starts = (np.sign(self._hub_factors()).astype(int) + 1) * len(columns)
         return np.concatenate(orders), starts, np.minimum(k + 1 + self._n_others, len(columns))
 
     def _front_of_columns(self, k: int) -> Front:
-        """A hub column needs the rows with the largest factors, ``k`` more than it has otherwise."""
+        """A hub column needs the rows with the largest factors: ``k``, and one per other term."""
         by_hub = np.bincount(self._rows, self._at_hub) > 0
         uses = np.bincount(self._records, by_hub[self._rows] & ~self._at_hub, len(self._sizes))
         depths = k + np.bincount(self._columns, uses.repeat(self._sizes))

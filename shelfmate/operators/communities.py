@@ -27,7 +27,7 @@ OFFERS_PER_GIANT = 2
 
 
 class Graph(NamedTuple):
-    """Nodes with their ``degree``, the ordinary links, and how many items of a node each giant has."""
+    """Nodes with their ``degree``, ordinary links, and how many of a node's items a giant has."""
 
     nodes: DataFrame
     links: DataFrame
@@ -122,7 +122,8 @@ def _giant_ties(near: DataFrame, grouped: DataFrame, volumes: DataFrame, graph:
     near = near.union(offered.select(*near.columns)).distinct()
     own = project(held, "item_id", "giant", "n_held", own="community")
     ties = lookup(pair_join(near, own, "item_id", near.columns), present, ["giant", "community"])
-    return ties.withColumn("weight", F.expr("n_held * (n_present - if(community = own, n_held, 0))"))
+    weight = "n_held * (n_present - if(community = own, n_held, 0))"
+    return ties.withColumn("weight", F.expr(weight))
 
 
 def _weight_between_nodes(held: DataFrame | None) -> float:

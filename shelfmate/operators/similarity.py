@@ -82,7 +82,8 @@ def rarest_elements(elements: DataFrame, threshold: float) -> tuple[DataFrame, D
     spread = summarize(elements, "element", n_sets="count(*)")
     elements = materialize(lookup(elements, materialize(spread), "element"))
     levels = summarize(elements, "set_id", "size", "n_sets", n="count(*)")
-    levels = levels.selectExpr("*", "sum(n) OVER (PARTITION BY set_id ORDER BY n_sets) - n AS rarer")
+    rarer = F.expr("sum(n) OVER (PARTITION BY set_id ORDER BY n_sets) - n")
+    levels = levels.withColumn("rarer", rarer)
     needed = f"ceil({threshold / 2}D * size)"
 
     def commonest(least_share: float) -> str:

@@ -54,7 +54,8 @@ class StoredUserVectors(MaintainedTables):
 
     def vectors(self) -> DataFrame:
         """Return whole vectors as ``(user_id, item_ids, ratings, last_seq)``."""
-        whole = pack(unpack(self.store.read("vectors"), "user_id", self.LISTS), "user_id", self.LISTS)
+        entries = unpack(self.store.read("vectors"), "user_id", self.LISTS)
+        whole = pack(entries, "user_id", self.LISTS)
         return whole.withColumn("last_seq", F.array_max("seqs")).drop("seqs")
 
 
@@ -140,7 +141,8 @@ class StoredModel(MaintainedTables):
         if not promoted:
             return added_counts(earlier, fresh), concatenate(*held) if held else None
         users = project(promoted.members, user_id="giant")
-        counts = added_counts(*(materialize(drop_matching(rows, users)) for rows in (earlier, fresh)))
+        ordinary = (materialize(drop_matching(rows, users)) for rows in (earlier, fresh))
+        counts = added_counts(*ordinary)
         held.append(project(promoted.members, user_id="giant", item_id="item_id"))
         return counts.union(_negated_counts(keep_matching(earlier, users))), concatenate(*held)
 
@@ -219,7 +221,8 @@ class StoredRecommendations(StoredModel):
         counts = summarize(parts, *ITEM_PAIR, n_users="sum(n_users)").where("n_users > 0")
         changes = self._model_changes(ratings, ratings, counts, held)
         affected = materialize(self._raters_of(gone))
-        lists = drop_matching(self.lists(), affected).union(successor.score(affected, self.k, changes))
+        rescored = successor.score(affected, self.k, changes)
+        lists = drop_matching(self.lists(), affected).union(rescored)
         return changes | {"lists": Change(["user_id"], lists)}
 
     def _raters_of(self, rows: DataFrame) -> DataFrame:

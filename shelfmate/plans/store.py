@@ -209,7 +209,7 @@ class TableStore:
         return Layout(schema, list(change.key), change.increments is not None, runs)
 
     def _merge_point(self, runs: list[tuple[int, int]]) -> tuple[int, int]:
-        """Add a run like a digit to a counter. Returns how many runs stay, and the new one's size."""
+        """Add a run as a counter carries. Returns how many runs stay, and the new one's size."""
         kept, size, carry = len(runs), 1, self.fan_in - 1
         while kept > carry > 0 and runs[kept - carry][1] <= size:
             size += sum(n_commits for _, n_commits in runs[kept - carry : kept])

@@ -33,7 +33,7 @@ class Attributions(MaintainedTables):
         users = materialize(summarize(batch, "user_id"))
         asked = batch.where("request_id IS NOT NULL").select(*REQUEST_KEY, "moment").distinct()
         requests = self.store.read("requests", users, like=asked).unionByName(asked)
-        rated = batch.where("seq IS NOT NULL").select(*RATING_KEY, "item_id", "moment", "request_id")
+        rated = batch.dropna(subset="seq").select(*RATING_KEY, "item_id", "moment", "request_id")
         stored = self.store.read("ratings", users, like=rated).select(*rated.columns)
         ratings = summarize(
             stored.selectExpr("*", "true AS stored").union(rated.selectExpr("*", "false")),

@@ -107,8 +107,10 @@ def test_erased_users_leave_no_trace_in_the_successor(spark, tmp_path):
     after = stored.without_users(users, str(tmp_path / "new"))
     ratings = {pair: r for pair, r in current_ratings(LOG).items() if pair[0] not in (7, 91)}
     assert rows(after.lists()) == best_per_group(score_all(ratings))
-    assert {row[:2]: row.n_users for row in after.store.read("counts").collect()} == count_pairs(ratings)
-    files = spark.read.schema("user_id bigint").parquet(str(tmp_path / "new"), recursiveFileLookup=True)
+    counts = after.store.read("counts").collect()
+    assert {row[:2]: row.n_users for row in counts} == count_pairs(ratings)
+    reader = spark.read.schema("user_id bigint")
+    files = reader.parquet(str(tmp_path / "new"), recursiveFileLookup=True)
     assert files.where("user_id IN (7, 91)").isEmpty()
 
     before = snapshot(tmp_path)

@@ -151,7 +151,7 @@ def test_a_sum_depends_neither_on_its_order_nor_on_the_rows_beside_it(terms, nei
         right = {(n, 0): float(count) for n, (_, count) in enumerate(terms)}
         return next(tile_of(left, right).all_cells())["value"][0].as_py()
 
-    halves = [(f, part) for f, count in reversed(terms) for part in (count // 2, count - count // 2)]
+    halves = [(factor, part) for factor, n in reversed(terms) for part in (n // 2, n - n // 2)]
     exact = float(sum(Fraction(factor) * count for factor, count in terms))
     assert total(terms, {}) == total(halves, {(1, 0): neighbour})
     assert total(terms, {}) == pytest.approx(exact, rel=1e-15, abs=1e-300)

@@ -142,7 +142,8 @@ def test_the_items_that_a_user_meets_grow_with_the_root_of_the_catalogue(spark):
         vectors[::3] = vectors[0]
         items = table(spark, enumerate(vectors), "item_id bigint, vector array<double>")
         _, summaries, sizes = index_by_direction(items)
-        users, rated = items.toDF("user_id", "vector").where("user_id < 50"), rating_table(spark, {})
+        users = items.toDF("user_id", "vector").where("user_id < 50")
+        rated = rating_table(spark, {})
         visits = shards_to_search(users, rated, summaries, sizes, 3 * math.sqrt(n_items))
         assert sizes.sum() == n_items and sizes.max() <= math.sqrt(n_items)
         return sum(sizes[row.shard] for row in visits.collect()) / 50

@@ -60,7 +60,8 @@ def test_nearest_neighbours_with_giant_accounts(cramped):
 
 
 def test_more_giants_than_a_word_has_bits_give_exact_partners(giant_prone):
-    members = made_up_members(0) + [(f"big{g}", 40 * (g % 35) + n) for g in range(70) for n in range(40)]
+    large = [(f"big{g}", 40 * (g % 35) + n) for g in range(70) for n in range(40)]
+    members = made_up_members(0) + large
     frame = member_table(giant_prone, members)
     assert set_giants_aside(frame, few_kinds=True)[1].members.count() == 70 * 40
     counts = {(i, j): n for (i, j), n in count_pairs(members).items() if i != j}
@@ -70,7 +71,8 @@ def test_more_giants_than_a_word_has_bits_give_exact_partners(giant_prone):
 
 def test_cosines_with_giant_accounts(giant_prone):
     draw = random.Random(0)
-    ratings = {(draw.randrange(60), draw.randrange(110)): draw.randint(1, 9) / 2 for _ in range(150)}
+    pairs = [(draw.randrange(60), draw.randrange(110)) for _ in range(150)]
+    ratings = {pair: draw.randint(1, 9) / 2 for pair in pairs}
     ratings |= {(-1, item): draw.choice([-1.0, 0.0, 2.0]) for item in range(100)}
     ratings |= {(-2, item): 3.0 for item in range(70, 120)}
     frame = rating_table(giant_prone, ratings)
@@ -87,7 +89,8 @@ def test_cosines_with_giant_accounts(giant_prone):
         for (i, j), dot in dots.items()
         if i != j and dots[i, i] and dots[j, j]
     }
-    expected = ((i, rank, j, len(raters[i] & raters[j])) for i, rank, j, _ in best_per_group(cosines, 3))
+    best = best_per_group(cosines, 3)
+    expected = ((i, rank, j, len(raters[i] & raters[j])) for i, rank, j, _ in best)
     assert rows(similar_items_cosine(frame, 3).drop("cosine")) == Counter(expected)
 
 

@@ -133,7 +133,8 @@ def test_a_late_request_corrects_the_ratings_that_followed_it(spark, tmp_path):
         attribute_ratings(*streams, stored).trigger(availableNow=True).start().awaitTermination()
         return sorted(stored.ratings().select("seq", "request_id", "rank").collect())
 
-    events = [event(1, 8), event(2, 9, hours=24), event(3, 8, hours=24, microseconds=1), (4, 1, 8, 1.0)]
+    just_too_late, untimed = event(3, 8, hours=24, microseconds=1), (4, 1, 8, 1.0, None)
+    events = [event(1, 8), event(2, 9, hours=24), just_too_late, untimed]
     first = run([(5, 1, NEW_YEAR), (6, 1, NEW_YEAR), (7, 1, None), (8, 2, NEW_YEAR)], events)
     assert first == [(1, 6, 4), (2, 6, None), (3, None, None), (4, None, None)]
     second = run([(2, 1, NEW_YEAR + timedelta(hours=1)), (6, 1, NEW_YEAR)], events[:2])

@@ -16,7 +16,7 @@ from tests.helpers import rating_table, table
 
 A, B, C, D = 10, 20, 30, 40
 # The counts are AA 3, BB 2, CC 1, DD 1, AB 2 and AC 1.
-RATINGS = {(1, A): 3.0, (1, B): 4.0, (2, A): 4.0, (2, B): 3.0, (3, A): 12.0, (3, C): 2.0, (4, D): 5.0}
+RATINGS = {(1, A): 3, (1, B): 4, (2, A): 4, (2, B): 3, (3, A): 12, (3, C): 2, (4, D): 5}
 ORDERS = [
     ("x", "20240105", 1, "2"),
     ("x", "20240105", 2, "1"),
