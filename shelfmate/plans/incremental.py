@@ -72,7 +72,10 @@ class StoredCooccurrence(MaintainedTables):
             added = added_counts(earlier, fresh)
         else:
             added = unordered_counts(fresh)
-        return {"rated": Change(appended=fresh), "counts": Change(ITEM_PAIR, increments=added)}
+        return {
+            "rated": Change(["user_id"], appended=fresh),
+            "counts": Change(ITEM_PAIR, increments=added),
+        }
 
     def counts(self) -> DataFrame:
         """Return ``(item_id, other_item_id, n_users)`` for half of the matrix."""
