@@ -130,7 +130,7 @@ class StoredModel(MaintainedTables):
 
         An account that grows into a giant takes its earlier pairs back out of the counts.
         """
-        held = []
+        earlier, held = materialize(keep_matching(earlier, project(fresh, "user_id"))), []
         if self.store.has("giants"):
             stored = self.store.read("giants", matching=project(fresh, "user_id"))
             known = materialize(summarize(stored, "user_id"))

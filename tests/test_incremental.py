@@ -92,7 +92,8 @@ def test_an_account_that_grows_into_a_giant_leaves_the_stored_counts(giant_prone
     small = [(n, n // 2, n % 7, 1.0 + n % 3, None) for n in range(20)]
     growth = [(100 + item, 99, item, 0.5, None) for item in range(40)]
     stored, events = StoredRecommendations(giant_prone, str(tmp_path), k=50), []
-    for batch in (small + growth[:4], growth[4:39], [growth[39], (200, 0, 39, 2.0, None)]):
+    rerating = [(200, 0, 39, 2.0, None), (201, 99, 5, 4.0, None)]
+    for batch in (small + growth[:4], growth[4:39], growth[39:], rerating):
         stored.apply(event_table(giant_prone, batch))
         events += batch
         assert rows(stored.lists()) == best_per_group(score_all(current_ratings(events)), 50)
