@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmate.functions.parsing import once
 from shelfmate.llm.workers import CHUNK_LENGTH, prepare_workers
 
 GZIP_MAGIC = b"\x1f\x8b"
@@ -50,22 +51,23 @@ def parse_records(records: DataFrame) -> DataFrame:
     ``status``, ``headers`` (names and values, in order) and ``payload`` from the HTTP response.
     A block that is no HTTP response is the payload itself. What is missing or unreadable is null.
     """
-    outer = records.select("record", _head(F.col("record")).alias("head"))
-    outer = outer.select("record", "head", _fields(F.col("head")).alias("fields"))
-    length = F.coalesce(header("fields", "content-length").try_cast("int"), F.length("record"))
+    outer = records.select("record", once(_head(F.col("record"))).alias("head"))
+    outer = outer.withColumn("warc", once(_as_text(F.col("head"))))
+    length = F.coalesce(_warc_field("content-length").try_cast("int"), F.length("record"))
     block = F.substring("record", F.length("head") + len(BLANK_LINE) + 1, length)
-    inner = outer.select("fields", block.alias("block"))
+    inner = outer.select("warc", once(block).alias("block"))
     is_http = F.substring("block", 1, 5) == F.lit(b"HTTP/")
-    inner = inner.withColumn("head", F.when(is_http, _head(F.col("block"))))
+    inner = inner.withColumn("head", once(F.when(is_http, _head(F.col("block")))))
+    inner = inner.withColumn("http", once(_as_text(F.col("head"))))
     body_start = F.coalesce(F.length("head") + len(BLANK_LINE) + 1, F.lit(1))
     return inner.select(
-        header("fields", "warc-record-id").alias("record_id"),
-        F.lower(header("fields", "warc-type")).alias("type"),
-        F.btrim(header("fields", "warc-target-uri"), F.lit("<>")).alias("url"),
-        header("fields", "warc-date").try_cast("timestamp").alias("date"),
-        header("fields", "warc-profile").alias("profile"),
-        F.regexp_extract("head", r"^\S+ +([0-9]{3})", 1).try_cast("int").alias("status"),
-        _fields(F.col("head")).alias("headers"),
+        _warc_field("warc-record-id").alias("record_id"),
+        F.lower(_warc_field("warc-type")).alias("type"),
+        F.btrim(_warc_field("warc-target-uri"), F.lit("<>")).alias("url"),
+        _warc_field("warc-date").try_cast("timestamp").alias("date"),
+        _warc_field("warc-profile").alias("profile"),
+        F.regexp_extract("http", r"^\S+ +([0-9]{3})", 1).try_cast("int").alias("status"),
+        _fields(F.col("http")).alias("headers"),
         F.substring("block", body_start, F.length("block")).alias("payload"),
     )
 
@@ -87,10 +89,20 @@ def _head(message: Column) -> Column:
     return F.substring_index(enough, BLANK_LINE, 1)
 
 
-def _fields(head: Column) -> Column:
-    """Return the ``name: value`` lines after a head's first line as UTF-8, unfolded."""
+def _as_text(head: Column) -> Column:
+    """Read a head's bytes as UTF-8, and join its folded lines."""
     text = F.make_valid_utf8(F.encode(head, "ISO-8859-1").cast("string"))
-    lines = F.split(F.regexp_replace(text, r"\r\n[ \t]+", " "), r"\r\n")
+    return F.regexp_replace(text, r"\r\n[ \t]+", " ")
+
+
+def _warc_field(name: str) -> Column:
+    value = F.get(F.regexp_extract_all("warc", F.lit(rf"\n(?i:{name}):([^\r]*)")), 0)
+    return F.btrim(value, F.lit(" \t"))
+
+
+def _fields(head: Column) -> Column:
+    """Return the ``name: value`` lines after a head's first line."""
+    lines = F.split(head, r"\r\n")
 
     def field(line: Column) -> Column:
         value = F.substring(line, F.instr(line, ":") + 1, F.length(line))
