@@ -7,6 +7,7 @@ from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmate.functions.keys import hash_fraction
 from shelfmate.operators.joins import MAX_PARTS_PER_TASK, Keys, hot_keys, key_list
 from shelfmate.session import parallelism
 from shelfmate.sources.scratch import materialize
@@ -28,6 +29,16 @@ def top_k(rows: DataFrame, by: Keys, order: list[Column], k: int, name: str = "r
     return rows.withColumn(name, rank).where(F.col(name) <= k)
 
 
+def hash_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """Pick at most ``most`` distinct rows, the same ones every time: those whose key hashes lowest.
+
+    Rows that stand no chance are filtered first, so the sort is small however large the table is.
+    """
+    n_keys = rows.agg(F.approx_count_distinct(key)).first()[0]
+    likely = rows.where(hash_fraction(key) * n_keys <= 2 * most + 100).distinct()
+    return likely.orderBy(F.xxhash64(key), *rows.columns).limit(most)
+
+
 def global_rank(rows: DataFrame, order: list[Column], name: str) -> DataFrame:
     """Number all rows from 1. Each task numbers a sorted range, offset by the ranges before it."""
     ranges = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from shelfmate.functions.keys import hash_bucket
 from shelfmate.operators.joins import keep_matching, lookup
-from shelfmate.session import side_by_side
+from shelfmate.session import STORE_BUCKETS, side_by_side
 from shelfmate.sources.folders import Folder
 from shelfmate.sources.scratch import scratch_scope
 from shelfmate.sources.sizes import summarize
@@ -86,7 +86,7 @@ class TableStore:
 
     When a partition has ``fan_in`` runs of like size after its first, they are merged into one, so
     reads stay cheap and no table is ever rewritten whole. A table without a key is only appended
-    to. New tables get ``n_buckets`` partitions, by default one for each core of the cluster.
+    to. New tables get ``n_buckets`` partitions, by default as the session's setting says.
     """
 
     def __init__(
@@ -95,7 +95,8 @@ class TableStore:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.fan_in = fan_in
-        self.n_buckets = n_buckets or spark.sparkContext.defaultParallelism
+        cores = spark.sparkContext.defaultParallelism
+        self.n_buckets = n_buckets or STORE_BUCKETS.get(spark) or cores
 
     def has(self, name: str) -> bool:
         return name in self._layouts()

@@ -42,6 +42,8 @@ HOT_KEY_ROWS = Setting("spark.shelfmate.hotKeyRows", 50_000)
 PAIR_TILE_SIDE = Setting("spark.shelfmate.pairTileSide", 512)
 # About how many matrix entries one task holds while multiplying.
 MATRIX_TILE_ENTRIES = Setting("spark.shelfmate.matrixTileEntries", 4_000_000)
+# The partitions of a new stored table; zero stands for one per core of the cluster.
+STORE_BUCKETS = Setting("spark.shelfmate.storeBuckets", 0)
 
 
 def parallelism(spark: SparkSession) -> int:

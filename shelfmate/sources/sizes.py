@@ -45,7 +45,7 @@ def remember(table: DataFrame, facts: Known) -> DataFrame:
 
 def size_metrics(table: DataFrame) -> list[Column]:
     """Return the aggregates ``_rows`` and ``_bytes`` that make up a table's ``Size``."""
-    extras = [term for f in table.schema for term in _extra_bytes(f"`{f.name}`", f.dataType)]
+    extras = [term for f in table.schema for term in _extra_bytes(_quoted(f), f.dataType)]
     slots = f"count(*) * {WORD_BYTES * (len(table.schema) + 1)}"
     size = " + ".join([slots, *(f"coalesce(sum({term}), 0)" for term in extras)])
     return [F.expr("count(*) AS _rows"), F.expr(f"{size} AS _bytes")]
@@ -93,12 +93,16 @@ def _ceiling(source: DataFrame, derived: DataFrame) -> Size | None:
     return Size(size.rows, size.bytes + size.rows * WORD_BYTES * added_columns)
 
 
+def _quoted(field: T.StructField) -> str:
+    return f"`{field.name.replace('`', '``')}`"
+
+
 def _extra_bytes(value: str, kind: T.DataType) -> list[str]:
     """Return SQL terms for what a value takes beyond its fixed slot in a row."""
     if isinstance(kind, (T.StringType, T.BinaryType)):
         return [f"octet_length({value})"]
     if isinstance(kind, T.StructType):
-        parts = [_extra_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind]
+        parts = [_extra_bytes(f"{value}.{_quoted(field)}", field.dataType) for field in kind]
         return sum(parts, [str(WORD_BYTES * (len(kind) + 1))])
     if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
         return [f"(array_size({value}) + 2L) * {WORD_BYTES}"]

@@ -76,17 +76,18 @@ class RatingSessions(MaintainedTables):
         events = batch.withColumn("slot", self._slot("rated_at"))
         span = {"started_at": "min(rated_at)", "ended_at": "max(rated_at)", "n_events": "count(*)"}
         bursts = summarize(events, "user_id", "slot", **span).drop("slot")
-        stored = self.store.read("sessions", matching=project(batch, "user_id"), like=bursts)
+        users = project(batch, "user_id")
+        stored = self.store.read("sessions", matching=users, like=bursts)
         pieces = bursts.selectExpr("*", "true AS is_new")
         pieces = pieces.union(stored.selectExpr(*bursts.columns, "false"))
         pieces = materialize(self._with_session_start(pieces))
         swallowed = pieces.where("NOT is_new AND started_at != session_start").select(*self.KEY)
 
         items = events.select("user_id", "slot", "item_id")
-        all_items = self.store.read("items", like=items).union(items)
+        all_items = self.store.read("items", matching=users, like=items).union(items)
         changed = self._with_n_items(materialize(self._changed_sessions(pieces)), all_items)
         return {
-            "items": Change(appended=items.distinct()),
+            "items": Change(["user_id"], appended=items.distinct()),
             "sessions": Change(self.KEY, upserted=changed, removed=swallowed),
         }
 

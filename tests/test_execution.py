@@ -1,17 +1,18 @@
 """The plans have the shape that they need at scale, and results survive failing tasks."""
 
 import pytest
-from pyspark import TaskContext
 
 from shelfmate.operators.cooccurrence import cooccurrence_counts
 from shelfmate.operators.joins import lookup
 from shelfmate.operators.scoring import recommend
-from shelfmate.queries import sales
-from shelfmate.sources.scratch import materialize
+from shelfmate.queries import rating_files, sales
+from shelfmate.session import HOT_KEY_ROWS
+from shelfmate.sources.scratch import materialize, scratch_scope
 from shelfmate.sources.sizes import size_of
 from tests.helpers import (
     best_per_group,
     current_ratings,
+    failing_at_first,
     made_up_events,
     rating_table,
     rows,
@@ -30,17 +31,6 @@ def plan_of(capsys):
     return explain
 
 
-def failing_at_first(frame):
-    """Make every task that reads a table fail at the end of its first attempt."""
-
-    def pass_on(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise ConnectionError("made-up loss of an executor")
-
-    return frame.mapInArrow(pass_on, frame.schema)
-
-
 def test_retried_tasks_change_neither_measured_sizes_nor_results(cramped):
     ratings = failing_at_first(rating_table(cramped, RATINGS))
     assert size_of(materialize(ratings)).rows == len(RATINGS)
@@ -72,3 +62,15 @@ def test_item_pairs_are_counted_before_any_shuffle(session, plan_of):
     tree = plan_of(cooccurrence_counts(rating_table(session, RATINGS))).split("\n\n")[0]
     just_above_the_join = tree.split("Join")[0].split("Exchange")[-1]
     assert "HashAggregate" in just_above_the_join
+
+
+def test_a_hot_user_is_stored_in_short_pieces_on_the_way_to_item_ratings(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_ROWS.key, 100)
+    lines = "id AS seq", "'a.txt' AS file_name", "concat('7,', id, ',2') AS line"
+    session.range(3000).selectExpr(*lines).write.parquet(f"{tmp_path}/rating_lines.parquet")
+    with scratch_scope(session, str(tmp_path)):
+        got = rows(rating_files.transpose_ratings(session, str(tmp_path)))
+        (stored,) = tmp_path.glob("work-*/user_vectors-*")
+        assert session.read.parquet(str(stored)).where("size(item_ids) > 150").isEmpty()
+    assert got == {(item, 7, 2.0): 1 for item in range(3000)}

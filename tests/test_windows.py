@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfmate.operators.windows import global_rank, top_k, with_preceding
+from shelfmate.operators.windows import global_rank, hash_sample, top_k, with_preceding
 from tests.helpers import rows
 
 
@@ -38,3 +38,9 @@ def test_top_k_cuts_groups_before_the_shuffle(spark, capsys):
     top_k(skewed(spark), "key", [F.desc("position")], 3).explain()
     above, _, below = capsys.readouterr().out.partition("Exchange")
     assert "WindowGroupLimit" in above and "WindowGroupLimit" in below
+
+
+def test_a_hash_sample_is_bounded_and_ignores_repeats_and_partitioning(spark):
+    ids = spark.range(5000)
+    expected = ids.orderBy(F.xxhash64("id")).take(40)
+    assert hash_sample(ids.union(ids).repartition(7), "id", 40).collect() == expected
