@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shelfmate.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
 from shelfmate.llm.text_statistics import TextStatistics, text_statistics
+from shelfmate.operators.windows import hash_sample
 
 # The most labelled documents that a model is fitted on; their statistics take 7 MB.
 MAX_EXAMPLES = 50_000
@@ -29,14 +30,13 @@ def train_quality_model(
     both labels counts for both. With no examples at all, every document scores one half.
     """
     usable = labels.where(F.col("quality").isin(0, 1) & F.isnotnull("doc_id") & ~held_out())
-    order = [F.xxhash64("doc_id"), "doc_id", "quality"]
-    chosen = usable.select("doc_id", "quality").distinct().orderBy(*order).limit(max_examples)
+    chosen = hash_sample(usable.select("doc_id", "quality"), "doc_id", max_examples)
     examples = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .select("doc_id", "quality", text_statistics("text").alias("statistics"))
         .distinct()
-        .orderBy(*order, "statistics")
+        .orderBy(F.xxhash64("doc_id"), "quality", "statistics")
         .limit(max_examples)
         .select("quality", "statistics.*")
         .toArrow()
