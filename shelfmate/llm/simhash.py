@@ -184,8 +184,9 @@ def _spanning_links(
             members = np.sort(cell.values.to_numpy())
             unsigned = members.view(np.uint64)
             close = np.bitwise_count(unsigned[:, None] ^ unsigned) <= max_distance
-            roots = members[smallest_reachable(len(members), *np.nonzero(close))]
-            links.append(np.stack([members, roots])[:, members != roots])
+            if np.count_nonzero(close) > len(members):
+                roots = members[smallest_reachable(len(members), *np.nonzero(close))]
+                links.append(np.stack([members, roots])[:, members != roots])
         yield pa.record_batch(list(np.hstack(links)), ["fingerprint", "linked"])
 
 
