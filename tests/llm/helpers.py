@@ -15,7 +15,7 @@ from tests.helpers import table
 # Names that the operators use for their own columns, and names that need quoting.
 CLASHING = [
     "row", "key", "rank", "winner", "fingerprint", "text_sha256", "token_ids", "score", "quality",
-    "shard", "root", "length", "start", "verdict", "host", "resource", "a.b", "with space",
+    "shard", "root", "length", "start", "verdict", "host", "resource", "a.b", "with `space`",
 ]
 AWKWARD_TEXTS = [
     None,
@@ -53,7 +53,7 @@ def odd_records():
 
 
 def with_clashing_columns(spark, records, ddl="doc_id bigint, text string"):
-    extras = "".join(f", `{name}` string" for name in CLASHING)
+    extras = "".join(f", `{name.replace('`', '``')}` string" for name in CLASHING)
     return table(spark, [(*record, *CLASHING) for record in records], ddl + extras).repartition(3)
 
 

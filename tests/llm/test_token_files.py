@@ -68,6 +68,11 @@ def test_files_have_stripes_run_lengths_indexes_and_bloom_filters(spark, tmp_pat
     assert 0 < rows_scanned(spark, path, "doc_id = 5000") <= 1000
     assert rows_scanned(spark, path, "doc_id = 5001") == 0
 
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    tasks = read_token_files(splitting, str(tmp_path / "out")).selectExpr("spark_partition_id()")
+    assert len(rows(tasks)) == orc.ORCFile(path).nstripes
+
 
 def rows_scanned(spark, path, condition):
     found = spark.read.orc(str(path)).where(condition)
