@@ -6,8 +6,12 @@ the corpus tables. All but the last return some of their rows with all columns u
 
 A null text counts as empty, a null id loses to any other, one of several repeated rows stays, and
 an empty table passes through as an empty table.
+
+    python corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmate.llm.exact_dedup import drop_exact_duplicates
@@ -17,7 +21,10 @@ from shelfmate.llm.queries import PACKED_END_ID, WORD_VOCABULARY, with_checksums
 from shelfmate.llm.simhash import drop_near_duplicates
 from shelfmate.llm.tables import read_documents, read_labels
 from shelfmate.llm.tokens import vocabulary_file
+from shelfmate.session import build_session
+from shelfmate.sources.folders import Folder
 from shelfmate.sources.scratch import materialize
+from shelfmate.sources.stages import persist_stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack documents.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the packed pieces, which must not exist")
+    arguments, spark = parser.parse_args(), build_session()
+    Folder(spark, arguments.output).refuse_existing()
+    persist_stage(run(spark, arguments.tables), arguments.output)
+
+
+if __name__ == "__main__":
+    main()
