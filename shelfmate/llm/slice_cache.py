@@ -16,6 +16,8 @@ KEY_BYTES = 24
 MAX_IDS = 9
 ENTRY = np.dtype([("key", "<u8", 3), ("n_ids", "<i4"), ("ids", "<i4", MAX_IDS)])
 N_ENTRIES = 1_500_000
+# Bounds the working memory for a very long text.
+SLICES_PER_STEP = 100_000
 # For each length, the bits of a key that the slice covers.
 KEY_MASKS = (np.tri(KEY_BYTES + 1, KEY_BYTES, -1, np.uint8) * 0xFF).view("<u8")
 MIXER = 0x9E3779B97F4A7C15
@@ -33,6 +35,12 @@ class SliceCache:
         self._entries = np.zeros(n_entries, f"V{ENTRY.itemsize}")
 
     def encode(self, slices: pa.Array) -> Encoded:
+        starts = range(0, max(1, len(slices)), SLICES_PER_STEP)
+        ids, counts = zip(*(self._look_up(slices[n : n + SLICES_PER_STEP]) for n in starts))
+        return np.concatenate(ids), offsets_of(np.concatenate(counts))
+
+    def _look_up(self, slices: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Return the ids of some slices and how many each has, remembering the new ones."""
         keys, fitting = _keys(slices)
         places = self._places(keys)
         found = self._entries.take(places).view(ENTRY)
@@ -53,7 +61,7 @@ class SliceCache:
         starts = np.arange(len(new_ids) + stride - MAX_IDS, len(pool), stride)
         counts = found["n_ids"].astype(np.int64)
         starts[missing], counts[missing] = new_starts, new_counts
-        return pool.take(ranges(starts, counts)), offsets_of(counts)
+        return pool.take(ranges(starts, counts)), counts
 
     def _places(self, keys: np.ndarray) -> np.ndarray:
         hashes = np.zeros(len(keys), np.uint64)

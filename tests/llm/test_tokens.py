@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfmate.llm import workers
+from shelfmate.llm import slice_cache, workers
 from shelfmate.llm.queries import WORD_VOCABULARY
 from shelfmate.llm.slice_cache import SliceCache
 from shelfmate.llm.tokens import text_encoder, token_ids, vocabulary_file
@@ -60,6 +60,12 @@ def test_the_cache_is_right_however_crowded_and_spares_repeated_work(n_entries):
     assert asked[1] == set(long) or n_entries < len(short)
 
 
+def test_a_very_long_text_is_looked_up_in_steps(monkeypatch):
+    monkeypatch.setattr(slice_cache, "SLICES_PER_STEP", 7)
+    texts = [made_up_prose(0), "", made_up_prose(1)]
+    assert encode(texts) == [library_ids(text, 7) for text in texts]
+
+
 def test_chunks_cover_every_row_once(monkeypatch):
     monkeypatch.setattr(workers, "CHUNK_LENGTH", 10)
     texts = pa.array(["abcd", "", "efghijk", "l" * 50, "m", "n"])
