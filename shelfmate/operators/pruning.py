@@ -7,13 +7,21 @@ to tell whose lists can be trusted, and give only the other users the full treat
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.operators.cooccurrence import counts_and_giants, strongest_partners
-from shelfmate.operators.joins import join_unique, lookup
+from shelfmate.operators.cooccurrence import counts_and_giants
+from shelfmate.operators.joins import join_unique, keep_matching, lookup
 from shelfmate.operators.matrix import multiply_top_k
 from shelfmate.operators.pairs import ITEM_PAIR
-from shelfmate.operators.ratings import PAIR, rater_counts
-from shelfmate.operators.scoring import LIST_LENGTH, best_items, recommend, score_columns
-from shelfmate.sources.scratch import materialize
+from shelfmate.operators.ratings import PAIR
+from shelfmate.operators.scoring import (
+    LIST_LENGTH,
+    best_items,
+    giant_products,
+    ratings_of,
+    recommend,
+    score_columns,
+)
+from shelfmate.operators.windows import top_k
+from shelfmate.sources.scratch import materialize, materialize_with
 from shelfmate.sources.sizes import having, project, size_of, summarize
 
 
@@ -44,7 +52,8 @@ def recommend_sparse(ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     )
     settled = lookup(lists, having(users, "settled"), "user_id")
     settled = settled.selectExpr("user_id", "rank", "item_id", "score + total AS score")
-    return _with_exact_lists(settled, having(users, "NOT settled"), ratings, k)
+    others = having(users, "NOT settled")
+    return settled.union(recommend(ratings, k, others)) if size_of(others).rows else settled
 
 
 def approx_recommend(
@@ -59,47 +68,57 @@ def approx_recommend(
     doubtful items are scored exactly, so ``n_partners`` affects the work and not the guarantee.
     """
     ratings = materialize(ratings)
-    heads, tails = _heads_and_tails(ratings, max(n_partners, k))
-    rated = materialize(lookup(ratings, tails, "item_id", "left").fillna(0, "tail"))
-    matrix = project(rated, *PAIR, "rating")
+    counts, giants = counts_and_giants(ratings)
+    counts = materialize(counts)
+    heads = _heads(counts, max(n_partners, k))
+    matrix = project(ratings, *PAIR, "rating")
     cells = multiply_top_k(
-        (having(matrix, "rating > 0"), project(heads, *ITEM_PAIR, "excess")),
-        (having(matrix, "rating <= 0"), project(heads, *ITEM_PAIR, "n")),
+        (having(matrix, "rating > 0"), project(heads, *ITEM_PAIR, excess="n_users - tail")),
+        (having(matrix, "rating <= 0"), project(heads, *ITEM_PAIR, "n_users")),
+        *giant_products(matrix, giants),
         k=k + 1,
     )
     ranked = materialize(cells.select("rank", *score_columns(ratings)))
 
-    sources = project(rated, "user_id", "rating", "tail", source="item_id")
-    terms = lookup(sources, ranked, "user_id")
-    known = project(heads, "n", source="item_id", item_id="other_item_id")
-    bounds = summarize(
-        lookup(terms, known, ["source", "item_id"], "left"),
-        *ranked.columns,
-        lower="sum(rating * coalesce(n, if(rating < 0, tail, 0)))",
-        slack="sum(greatest(rating, 0) * tail)",
-        cut="bool_or(tail > 0)",
-    )
     runner_up = f"max(if(rank > {k}, score, NULL)) OVER (PARTITION BY user_id)"
-    doubtful = f"(lower < slack + greatest({runner_up}, if(cut, 0, NULL))) <=> true"
-    judged = materialize(
-        bounds.withColumn("doubtful", F.expr(doubtful))
+    doubtful = f"(score - gap < greatest({runner_up}, 0)) <=> true"
+    judged, seen = materialize_with(
+        ranked.join(_tail_bounds(ratings, ranked, heads), PAIR, "left")
+        .withColumn("doubtful", F.expr(doubtful))
         .where(F.col("rank") <= k)
-        .withColumn("doubt", F.expr("avg(int(doubtful)) OVER (PARTITION BY user_id)"))
+        .withColumn("doubt", F.expr("avg(int(doubtful)) OVER (PARTITION BY user_id)")),
+        {"worst": "coalesce(max(doubt), 0)"},
+    )
+    settled = judged.where(F.col("doubt") <= doubtful_share).selectExpr(
+        "user_id", "rank", "item_id", "score + coalesce(slack, 0) AS estimated_score"
     )
-    settled = judged.where(F.col("doubt") <= doubtful_share)
-    settled = settled.selectExpr("user_id", "rank", "item_id", "score + slack AS estimated_score")
-    return _with_exact_lists(settled, having(judged, F.col("doubt") > doubtful_share), ratings, k)
+    if seen["worst"] <= doubtful_share:
+        return settled
+    unsettled = ratings_of(ratings, having(judged, F.col("doubt") > doubtful_share))
+    rows = keep_matching(counts, project(unsettled, "item_id"))
+    return settled.union(best_items(unsettled, rows, k, giants=giants))
 
 
-def _heads_and_tails(ratings: DataFrame, n_partners: int) -> tuple[DataFrame, DataFrame]:
-    """Return each row's largest counts ``n`` with their ``excess`` over its ``tail``, the next."""
-    partners = materialize(strongest_partners(ratings, n_partners + 1))
-    tails = project(having(partners, F.col("rank") > n_partners), "item_id", tail="n_users")
-    heads = partners.where(F.col("rank") <= n_partners).selectExpr(*ITEM_PAIR, "n_users AS n")
-    heads = heads.union(rater_counts(ratings).select("item_id", "item_id", "n_raters"))
-    heads = lookup(heads, tails, "item_id", "left")
-    return materialize(heads.selectExpr(*ITEM_PAIR, "n", "n - coalesce(tail, 0) AS excess")), tails
+def _heads(counts: DataFrame, n_partners: int) -> DataFrame:
+    """Keep each row's largest counts, with the row's ``tail``: the next count, or else zero."""
+    order = [F.desc("n_users"), F.asc("other_item_id")]
+    tail = F.expr(f"max(if(rank > {n_partners}, n_users, 0)) OVER (PARTITION BY item_id)")
+    largest = top_k(counts, "item_id", order, n_partners + 1).withColumn("tail", tail)
+    return materialize(largest.where(F.col("rank") <= n_partners))
 
 
-def _with_exact_lists(lists: DataFrame, users: DataFrame, ratings: DataFrame, k: int) -> DataFrame:
-    return lists.union(recommend(ratings, k, users)) if size_of(users).rows else lists
+def _tail_bounds(ratings: DataFrame, listed: DataFrame, heads: DataFrame) -> DataFrame:
+    """Bound the listed scores of the users who rated an item with a tail.
+
+    A score plus its ``slack`` is the upper bound, and that less its ``gap`` is the lower one.
+    """
+    tails = project(having(heads, "rank = 1 AND tail > 0"), "tail", source="item_id")
+    sources = lookup(project(ratings, "user_id", "rating", source="item_id"), tails, "source")
+    known = project(heads, source="item_id", item_id="other_item_id", known="true")
+    terms = lookup(sources, project(listed, *PAIR), "user_id")
+    return summarize(
+        lookup(terms, known, ["source", "item_id"], "left"),
+        *PAIR,
+        slack="sum(greatest(rating, 0) * tail)",
+        gap="sum(if(known, 0, abs(rating) * tail))",
+    )

@@ -233,20 +233,24 @@ def _rating_matrix(ratings: DataFrame) -> DataFrame:
     return project(ratings, *PAIR, "rating")
 
 
-def _products(ratings: DataFrame, counts: DataFrame, giants: Giants | None) -> list[Product]:
-    """Express the scores as a sum of matrix products.
+def giant_products(rated: DataFrame, giants: Giants | None) -> list[Product]:
+    """Express what giant accounts add to the scores as a matrix product, if there are any.
 
-    A giant account adds one to the count of every pair of its items. So it adds the same to a
-    user's score for each of them: the total of that user's ratings among them.
+    A giant adds one to the count of every pair of its items. So it adds the same to a user's score
+    for each of them: the total of that user's ratings among them.
     """
-    rated, products = materialize(_rating_matrix(ratings)), []
+    if not giants:
+        return []
+    return [(totals_per_giant(rated, giants), project(giants.members, "giant", "item_id", one="1"))]
+
+
+def _products(ratings: DataFrame, counts: DataFrame, giants: Giants | None) -> list[Product]:
+    """Express the scores as a sum of products, the first of which has a full diagonal."""
+    rated, weights = materialize(_rating_matrix(ratings)), project(counts, *ITEM_PAIR, "n_users")
     if giants:
-        members = project(giants.members, "giant", "item_id", one="1")
-        products.append((totals_per_giant(rated, giants), members))
         items = summarize(giants.members, "item_id")
-        diagonal = project(items, "item_id", other_item_id="item_id", n_users="0L")
-        counts = concatenate(project(counts, *ITEM_PAIR, "n_users"), diagonal)
-    return [(rated, project(counts, *ITEM_PAIR, "n_users")), *products]
+        weights = concatenate(weights, project(items, "item_id", other="item_id", n_users="0L"))
+    return [(rated, weights), *giant_products(rated, giants)]
 
 
 def score_columns(ratings: DataFrame) -> list[Column]:
