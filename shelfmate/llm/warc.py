@@ -1,9 +1,9 @@
 """Reading WARC files, and parsing their records into columns with built-in functions."""
 
-import gzip
 import io
 import re
 from collections.abc import Iterator
+from itertools import groupby
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 
 from shelfmate.functions.parsing import once
 from shelfmate.llm.workers import CHUNK_LENGTH, prepare_workers
+from shelfmate.operators.joins import fits_broadcast
+from shelfmate.sources.scratch import materialize
+from shelfmate.sources.sizes import size_of
 
-GZIP_MAGIC = b"\x1f\x8b"
+# Leads into every record but the first of a file. A payload may contain it as well.
+RECORD_START = b"\nWARC/"
 CONTENT_LENGTH = re.compile(rb"content-length:\s*([0-9]{1,18})\s*", re.IGNORECASE)
 BLANK_LINE = "\r\n\r\n"
 # Headers are looked for in this many leading bytes first, and in the whole record only if need be.
@@ -21,27 +25,26 @@ USUAL_HEAD_BYTES = 1024
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """Read plain or gzipped WARC files as ``parse_records`` returns them.
+    """Read plain WARC files, and gzipped ones named ``.gz``, as ``parse_records`` returns them.
 
-    A task holds one file, so a file must be under 2 GB. A damaged file fails the job.
+    Files are streamed, so they may have any size, and a plain one is divided among tasks where a
+    record seems to start. A first pass over the plain files finds those in which such a division
+    would tear a record; each of these is streamed through one task. A damaged file fails the job.
     """
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records, n_bytes = [], 0
-        for content in (value.as_buffer() for batch in batches for value in batch["content"]):
-            stream = io.BufferedReader(pa.BufferReader(content))
-            zipped = content[:2].to_pybytes() == GZIP_MAGIC
-            for record in _records(gzip.GzipFile(fileobj=stream) if zipped else stream):
-                records.append(record)
-                n_bytes += len(record)
-                if n_bytes >= CHUNK_LENGTH:
-                    yield pa.record_batch({"record": records})
-                    records, n_bytes = [], 0
-        yield pa.record_batch({"record": pa.array(records, pa.binary())})
-
     prepare_workers()
-    files = spark.read.format("binaryFile").load(path).select("content")
-    return parse_records(files.mapInArrow(split, "record binary"))
+    pieces = spark.read.text(path, lineSep=RECORD_START.decode()).selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
+        "binary(value) AS piece",
+    )
+    plain = pieces.where(~F.col("file").endswith(".gz"))
+    torn = materialize(plain.mapInArrow(_torn_files, "file string").distinct())
+    if size_of(torn).rows == 0:
+        return _parse_pieces(pieces)
+    if not fits_broadcast(torn):
+        return _parse_pieces(_undivided(pieces))
+    intact, others = (pieces.join(F.broadcast(torn), "file", how) for how in ("anti", "semi"))
+    return _parse_pieces(intact).union(_parse_pieces(_undivided(others)))
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -112,17 +115,78 @@ def _fields(head: Column) -> Column:
     return F.transform(F.filter(lines, lambda line, n: (n > 0) & line.contains(":")), field)
 
 
+def _undivided(pieces: DataFrame) -> DataFrame:
+    """Line up the pieces of each file as one split."""
+    numbered = pieces.withColumn("row", F.monotonically_increasing_id())
+    ordered = numbered.repartition("file").sortWithinPartitions("file", "split", "row")
+    return ordered.selectExpr("file", "0L AS split", "piece")
+
+
+def _parse_pieces(pieces: DataFrame) -> DataFrame:
+    return parse_records(pieces.mapInArrow(_whole_records, "record binary"))
+
+
+def _whole_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    records, n_bytes = [], 0
+    for _, stream in _splits(batches):
+        for record in _records(stream):
+            records.append(record)
+            n_bytes += len(record)
+            if n_bytes >= CHUNK_LENGTH:
+                yield pa.record_batch({"record": records})
+                records, n_bytes = [], 0
+    yield pa.record_batch({"record": pa.array(records, pa.binary())})
+
+
+def _torn_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Name the file of each split that is not a series of whole records."""
+    for file, stream in _splits(batches):
+        try:
+            for _ in _records(stream):
+                pass
+        except ValueError:
+            yield pa.record_batch({"file": [file]})
+
+
+def _splits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, BinaryIO]]:
+    """Give the file and the bytes of each split, with the separators put back between pieces."""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for (file, split), pieces in groupby(rows, lambda row: row[:2]):
+        parts = (RECORD_START + row[2] if split or n else row[2] for n, row in enumerate(pieces))
+        yield file, io.BufferedReader(_Concatenation(parts))
+
+
+class _Concatenation(io.RawIOBase):
+    """Reads a series of byte strings as one stream."""
+
+    def __init__(self, parts: Iterator[bytes]):
+        self._parts, self._rest = filter(None, parts), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        rest = self._rest or memoryview(next(self._parts, b""))
+        n_bytes = min(len(buffer), len(rest))
+        buffer[:n_bytes], self._rest = rest[:n_bytes], rest[n_bytes:]
+        return n_bytes
+
+
 def _records(stream: BinaryIO) -> Iterator[bytes]:
     while first := stream.readline():
         if not first.strip():
             continue
-        lines = [first]
-        while lines[-1].strip():
-            lines.append(stream.readline())
-        lengths = [int(found[1]) for found in map(CONTENT_LENGTH.fullmatch, lines) if found]
+        parts = [first]
+        while parts[-1].strip():
+            parts.append(stream.readline())
+        lengths = [int(found[1]) for found in map(CONTENT_LENGTH.fullmatch, parts) if found]
         if not first.startswith(b"WARC/") or not lengths:
             raise ValueError(f"not the start of a WARC record: {first[:80]!r}")
-        block = stream.read(lengths[0])
-        if len(block) < lengths[0]:
+        missing = lengths[0]
+        # A damaged length may be huge, so the block is read in steps.
+        while missing and (step := stream.read(min(missing, CHUNK_LENGTH))):
+            parts.append(step)
+            missing -= len(step)
+        if missing:
             raise ValueError("a WARC file ends inside a record")
-        yield b"".join([*lines, block])
+        yield b"".join(parts)
