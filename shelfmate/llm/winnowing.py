@@ -9,12 +9,15 @@ from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfmate.llm.workers import per_text
+from shelfmate.llm.workers import per_text, prepare_workers
 
 FINGERPRINT = "struct<positions: array<int>, hashes: array<bigint>>"
+MATCHES = "array<struct<position: int, other_position: int>>"
 # A hash takes the upper 48 bits of a word. The others hold its place in a block of the text,
 # counted backwards, so that one minimum finds the smallest hash and its rightmost position.
 PLACE_BITS = 16
@@ -81,15 +84,19 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def matches(one: Column, other: Column) -> Column:
-    """List each ``position`` in one text whose hash is in the other, and the first place there."""
+    """List each ``position`` in one text whose hash is in the other, and the first place there.
 
-    def counterpart(position: Column, value: Column) -> Column:
-        place = F.array_position(other["hashes"], value).cast("int") - 1
-        there = F.get(other["positions"], place)
-        return F.struct(position.alias("position"), there.alias("other_position"))
+    The work is linear in the two texts. The list is null if either fingerprint is.
+    """
+
+    # Spark's own search in an array or a map reads through it for every value that is sought.
+    @F.arrow_udf(MATCHES)
+    def match_each(ones: pa.Array, others: pa.Array) -> pa.Array:
+        pair = pa.struct({"position": pa.int32(), "other_position": pa.int32()})
+        return pa.array(list(map(_matches, ones, others)), pa.list_(pair))
 
-    paired = F.zip_with(one["positions"], one["hashes"], counterpart)
-    return F.filter(paired, lambda pair: pair["other_position"].isNotNull())
+    prepare_workers()
+    return match_each(one, other)
 
 
 def fingerprint_text(fingerprint: Column) -> Column:
@@ -117,6 +124,15 @@ def rolling_hashes(points: np.ndarray, k: int) -> np.ndarray:
     return hashes >> PLACE_BITS
 
 
+def _matches(one: pa.StructScalar, other: pa.StructScalar) -> list[tuple[int, int]] | None:
+    if not (one.is_valid and other.is_valid):
+        return None
+    places = pc.index_in(one["hashes"].values, other["hashes"].values)
+    here = one["positions"].values.filter(places.is_valid())
+    there = other["positions"].values.take(places.drop_null())
+    return list(zip(here.to_pylist(), there.to_pylist()))
+
+
 @cache
 def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return for each place in a block the power of the base, its inverse, and the countdown."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfmate.llm.winnowing import (
     BLOCK,
+    FINGERPRINT,
     Winnowing,
     fingerprint_text,
     likeness,
@@ -76,6 +77,22 @@ def test_likeness_and_matches_compare_fingerprints(spark):
     assert {there - here for here, there in compared[1][1]} == {len(other)}
 
 
+def test_matches_name_first_places_even_in_very_long_texts(spark):
+    def expected(one, other):
+        positions, hashes = selected(other or "", dense)
+        first = dict(zip(reversed(hashes), reversed(positions)))
+        sought = zip(*selected(one or "", dense))
+        return [(position, first[value]) for position, value in sought if value in first]
+
+    dense, long = Winnowing(12, 2), made_up_prose(3, 40_000)
+    pairs = [(long, made_up_prose(4, 40_000) + long * 2), ("", long), ("short", None)]
+    one, two = dense.fingerprint("a"), dense.fingerprint("b")
+    missing = F.lit(None).cast(FINGERPRINT)
+    texts = table(spark, pairs, "a string, b string")
+    got = texts.select(matches(one, two), matches(one, missing)).collect()
+    assert got == [(expected(*pair), None) for pair in pairs]
+
+
 def test_odd_rows_are_fingerprinted(spark):
     def written(records):
         docs = with_clashing_columns(spark, records)
