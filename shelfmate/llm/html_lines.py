@@ -47,6 +47,8 @@ NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A decimal character reference of thousands of digits is more than Python converts to a number.
 OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+COMMENT = re.compile(r"<!--(?:-?>|.*?--(?:!|\s*)>)", re.DOTALL)
+MARKUP_START = re.compile(r"<[a-zA-Z/!?]")
 
 
 @dataclass(eq=False, slots=True)
@@ -61,6 +63,7 @@ class Element:
     furniture: bool = False
     first: int = 0
     end: int = 0
+    has_end_tag: bool = False
 
     @property
     def lines(self) -> slice:
@@ -78,11 +81,18 @@ class Line:
 
 
 class TolerantParser(HTMLParser):
-    """The standard parser, mended where it raises on markup that browsers accept."""
+    """The standard parser, mended where it raises or stalls on markup that browsers accept."""
 
     def read(self, html: str) -> None:
         self.feed(OVERLONG_REFERENCE.sub(r"&#\1", html))
-        self.close()
+        # As in a browser, a tag or comment that never ends takes the rest of the page. The parser
+        # would search that rest anew from each of its brackets, which can take hours.
+        if not MARKUP_START.match(self.rawdata):
+            self.close()
+
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        found = COMMENT.match(self.rawdata, i)
+        return found.end() if found else -1
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         return self.parse_bogus_comment(i, report)
@@ -122,7 +132,7 @@ class LineReader(TolerantParser):
     def handle_endtag(self, tag: str) -> None:
         self._n_tags += 1
         if self._depth[tag]:
-            self._close(tag)
+            self._close(tag).has_end_tag = True
         elif tag == "p":
             self._end_line()
 
@@ -148,9 +158,10 @@ class LineReader(TolerantParser):
         innermost = self._open[-1]
         return innermost if innermost.tag in BLOCKS else innermost.block
 
-    def _close(self, tag: str) -> None:
-        while self._pop().tag != tag:
+    def _close(self, tag: str) -> Element:
+        while (element := self._pop()).tag != tag:
             pass
+        return element
 
     def _pop(self) -> Element:
         element = self._open[-1]

@@ -120,7 +120,8 @@ def _unmarked_article(
     page: LineReader, seeds: np.ndarray, prose: np.ndarray, titles: np.ndarray
 ) -> np.ndarray:
     """Mark the container with the most dense text, and those that continue it."""
-    holders = [_holder(line.element) for line in page.lines]
+    runs = _unclosed_runs(page)
+    holders = [runs.get(line.element) or _holder(line.element) for line in page.lines]
     weights: Counter[Element] = Counter()
     for seed in np.flatnonzero(seeds).tolist():
         weights[holders[seed]] += prose[seed]
@@ -154,6 +155,18 @@ def _like_parts(best: Element, page: LineReader, plain: Counter[Element]) -> set
     return {best}.union(*(takewhile(is_plain, side) for side in sides))
 
 
+def _unclosed_runs(page: LineReader) -> dict[Element, Element]:
+    """Map boxed paragraphs that nest only because their end tags are missing to the first one."""
+    firsts: dict[Element, Element] = {}
+    for block in reversed(page.blocks):
+        around = block.container
+        if not around or block.has_end_tag or block.first != around.first + 1:
+            continue
+        if (block.tag, block.names) == (around.tag, around.names):
+            firsts[block] = firsts.get(around, around)
+    return firsts
+
+
 def _holder(element: Element) -> Element:
     """Return the innermost container in which a line is one among several."""
     while element.container and (element.tag not in CONTAINERS or element.end - element.first == 1):

@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -113,3 +114,24 @@ def test_the_query_returns_the_article_of_every_sample_page(spark, data_root):
     pages = sample(data_root, "pages", "page_id", "url", "html", scale="sf0.1")
     result = queries.extract_main_text(spark, f"{data_root}/sf0.1")
     assert rows(result) == Counter(expected(*page) for page in pages)
+
+
+@pytest.mark.parametrize("opening", ['<a b="', "<a ", "<!--", "<!-- >", "</", "<?", "<!", "<!["])
+def test_markup_that_never_ends_is_dropped_in_linear_time(opening):
+    text, started = made_up_prose(1, 30), time.process_time()
+    assert extract(f"<article><p>{text}</p>{opening * 50_000}") == text
+    assert time.process_time() - started < 5
+
+
+@pytest.mark.parametrize("comment", ["<!-->", "<!--->", "<!---->", "<!-- a --!>", "<!-- <p>b -->"])
+def test_a_comment_ends_where_a_browser_ends_it(comment):
+    assert extract(f"<p>Before {comment}and after, 1 < 2 &amp") == "Before and after, 1 < 2 &"
+
+
+@pytest.mark.parametrize("n_paragraphs", [2, 5, 3000])
+@pytest.mark.parametrize("box", ["<div>", '<div class="text">'])
+def test_boxed_paragraphs_without_end_tags_are_all_kept(box, n_paragraphs):
+    paragraphs = [made_up_prose(n, 30) for n in range(n_paragraphs)]
+    boxed = "".join(box + paragraph for paragraph in paragraphs)
+    page = f'<body><nav><a href="/">Home</a></nav>{boxed}<footer>Small print</footer></body>'
+    assert extract(page) == "\n\n".join(paragraphs)
