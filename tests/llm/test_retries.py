@@ -1,8 +1,8 @@
-"""Tasks that fail and run again neither lose nor double a row."""
+"""Tasks and stages that fail and run again neither lose nor double a row."""
 
 import pytest
 
-from shelfmate.llm.exact_dedup import drop_exact_duplicates
+from shelfmate.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from shelfmate.llm.packing import pack_documents
 from shelfmate.llm.queries import WORD_VOCABULARY
 from shelfmate.llm.simhash import drop_near_duplicates
@@ -11,6 +11,7 @@ from shelfmate.llm.tokens import vocabulary_file
 from shelfmate.sources.scratch import scratch_path
 from tests.helpers import failing_at_first, rows, table
 from tests.llm.helpers import made_up_prose
+from tests.losses import losing_shuffle_output
 
 
 def packed(docs):
@@ -28,3 +29,14 @@ def test_the_result_is_that_of_an_undisturbed_run(spark, job):
     records = [(n % 50, made_up_prose(n % 25)) for n in range(60)]
     docs = table(spark, records, "doc_id bigint, text string").coalesce(3)
     assert rows(job(failing_at_first(docs))) == rows(job(docs))
+
+
+@pytest.mark.parametrize(
+    "job", [exact_duplicates, drop_exact_duplicates, drop_near_duplicates, packed, stored]
+)
+def test_lost_shuffle_output_changes_no_result(spark, job):
+    records = [(n % 50, made_up_prose(n % 25, 900) + " more" * (n % 2)) for n in range(60)]
+    docs = table(spark, records, "doc_id bigint, text string").coalesce(3)
+    with losing_shuffle_output(spark):
+        disturbed = rows(job(docs))
+    assert disturbed == rows(job(docs))
