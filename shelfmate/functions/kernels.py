@@ -150,6 +150,14 @@ class SparseTile:
         return pa.record_batch({**ids, "value": cells[2], **more})
 
 
+def gather_rows(ranked: pa.RecordBatch) -> pa.RecordBatch:
+    """Turn a batch of ``best_of_each_row`` into one list of ``columns`` and ``values`` per row."""
+    firsts = np.flatnonzero(ranked["rank"].to_numpy() == 1)
+    listed = partial(pa.ListArray.from_arrays, np.append(firsts, len(ranked)))
+    lists = {"columns": listed(ranked["column"]), "values": listed(ranked["value"])}
+    return pa.record_batch({"row": ranked["row"].take(firsts), **lists})
+
+
 def _exactly(add: Callable[[np.ndarray], np.ndarray], factors: np.ndarray) -> np.ndarray:
     """Apply a whole-number linear map digit by digit, so that no order of addition can show."""
     exponent = int(np.frexp(np.abs(factors).max())[1]) - 1

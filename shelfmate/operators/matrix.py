@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shelfmate.functions import kernels
 from shelfmate.functions.keys import hash_bucket
 from shelfmate.operators.joins import fits_broadcast, lookup, pair_join
+from shelfmate.operators.vectors import pack, unpack
 from shelfmate.operators.windows import top_k
 from shelfmate.session import MATRIX_TILE_ENTRIES, side_by_side
 from shelfmate.sources.scratch import materialize
@@ -28,6 +29,7 @@ from shelfmate.sources.sizes import concatenate, project, size_of, summarize
 Product = tuple[DataFrame, DataFrame]
 
 CELLS = "row bigint, column bigint, value double"
+ROW_LISTS = "row bigint, columns array<bigint>, values array<double>"
 # What matches a left column with a right row.
 LINK = ["inner", "product"]
 # A block is copied to every stripe, so it is kept smaller than the stripe beside it.
@@ -76,8 +78,32 @@ def multiply_top_k(
 
     tiles, n_stripes = _tiles(products)
     cells = tiles.applyInArrow(best_cells, f"{CELLS}, rank int")
-    if per == "row" and n_stripes == 1:
-        return cells
+    return cells if per == "row" and n_stripes == 1 else _best_of_tiles(cells, k, per, decimals)
+
+
+def multiply_top_lists(*products: Product, k: int) -> DataFrame:
+    """Give each ``row`` of ``multiply_top_k`` as lists of ``columns`` and ``values``, best first.
+
+    With one stripe a row lies whole in its tile, so its list is made there and never shuffled.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+
+    def best_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = kernels.SparseTile(pa.Table.from_batches(batches))
+        yield from map(kernels.gather_rows, tile.best_of_each_row(k, None))
+
+    tiles, n_stripes = _tiles(products)
+    lists = tiles.applyInArrow(best_lists, ROW_LISTS)
+    if n_stripes == 1:
+        return lists
+    names = {"column": "columns", "value": "values"}
+    best = _best_of_tiles(unpack(lists, "row", names), k, "row", None)
+    return pack(best, "row", {"rank": "ranks", **names}).drop("ranks")
+
+
+def _best_of_tiles(cells: DataFrame, k: int, per: str, decimals: int | None) -> DataFrame:
+    """Merge the best cells that each tile has found for a row or column."""
     value = F.col("value") if decimals is None else F.round("value", decimals)
     merit = F.nanvl(value, F.lit(-math.inf))
     return top_k(cells, per, [merit.desc(), F.asc("column" if per == "row" else "row")], k)

@@ -13,7 +13,7 @@ from shelfmate.functions.kernels import DIGIT_BITS
 from shelfmate.functions.keys import RANKING_DECIMALS
 from shelfmate.operators.cooccurrence import counts_and_giants
 from shelfmate.operators.joins import fan_out_tasks, join_unique, keep_matching, lookup, pair_join
-from shelfmate.operators.matrix import Product, multiply, multiply_top_k
+from shelfmate.operators.matrix import Product, multiply, multiply_top_k, multiply_top_lists
 from shelfmate.operators.pairs import ITEM_PAIR, Giants
 from shelfmate.operators.ratings import PAIR, rater_counts, with_popularity_rank
 from shelfmate.operators.vectors import pack
@@ -85,6 +85,17 @@ def recommend(
     return best_items(scored, counts, k, unrated_only, giants)
 
 
+def recommend_lists(ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """Equal ``ranked_lists(recommend(ratings, k))``, without making rows of the entries."""
+    ratings = materialize(ratings)
+    user, item = (ratings.schema[name].dataType.simpleString() for name in PAIR)
+    return multiply_top_lists(*_products(ratings, *counts_and_giants(ratings)), k=k).select(
+        F.col("row").cast(user).alias("user_id"),
+        F.col("columns").cast(f"array<{item}>").alias("item_ids"),
+        F.col("values").alias("scores"),
+    )
+
+
 def ratings_of(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Keep the ratings of the users that appear in ``users``."""
     return materialize(keep_matching(ratings, project(users, "user_id")))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfmate.operators.ingest import ingest_ratings
 from shelfmate.operators.ratings import latest_ratings
-from shelfmate.operators.scoring import LIST_LENGTH, format_recommendations, ranked_lists, recommend
+from shelfmate.operators.scoring import LIST_LENGTH, format_recommendations, recommend_lists
 from shelfmate.sources.folders import Folder
 from shelfmate.sources.scratch import materialize, scratch_scope
 from shelfmate.sources.text import scan_text_lines, write_sorted_lines
@@ -27,7 +27,7 @@ def recommend_from_files(
     Folder(spark, output_path).refuse_existing()
     with scratch_scope(spark, scratch_path):
         ratings = read_rating_files(spark, input_path, strict)
-        write_recommendations(ranked_lists(recommend(ratings, k)), output_path)
+        write_recommendations(recommend_lists(ratings, k), output_path)
 
 
 def read_rating_files(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:

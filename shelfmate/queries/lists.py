@@ -52,7 +52,7 @@ TOP_LISTS_SQL = f"WITH {SCORING_CTE} FROM lists"
 
 def ranked_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every user's ten best items as one row, ready to serve."""
-    return scoring.ranked_lists(top_k_per_user(spark, data_dir))
+    return scoring.recommend_lists(current_ratings(spark, data_dir))
 
 
 RANKED_LISTS_SQL = f"WITH {SCORING_CTE} FROM ranked"

@@ -52,15 +52,14 @@ def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render every user's list as ``item:score`` entries, without touching any text file."""
-    lists = scoring.recommend(_ratings(spark, data_dir))
-    return scoring.format_recommendations(scoring.ranked_lists(lists))
+    return scoring.format_recommendations(scoring.recommend_lists(_ratings(spark, data_dir)))
 
 
 def write_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export lists made from the archive as sorted text files, and read them back."""
     output = scratch_path(spark, "recommendations")
-    lists = scoring.recommend(_ratings(spark, data_dir))
-    recommendation.write_recommendations(scoring.ranked_lists(lists), output)
+    lists = scoring.recommend_lists(_ratings(spark, data_dir))
+    recommendation.write_recommendations(lists, output)
     return recommendation.read_recommendations(spark, output)
 
 

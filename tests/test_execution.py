@@ -4,7 +4,7 @@ import pytest
 
 from shelfmate.operators.cooccurrence import cooccurrence_counts
 from shelfmate.operators.joins import lookup
-from shelfmate.operators.scoring import recommend
+from shelfmate.operators.scoring import ranked_lists, recommend, recommend_lists
 from shelfmate.queries import rating_files, sales
 from shelfmate.session import HOT_KEY_ROWS
 from shelfmate.sources.scratch import materialize, scratch_scope
@@ -64,6 +64,19 @@ def test_item_pairs_are_counted_before_any_shuffle(session, plan_of):
     assert "HashAggregate" in just_above_the_join
 
 
+def test_lists_made_in_the_tiles_equal_regrouped_ones(session):
+    ratings = rating_table(session, RATINGS)
+    direct, regrouped = recommend_lists(ratings, 3), ranked_lists(recommend(ratings, 3))
+    assert direct.dtypes == regrouped.dtypes
+    assert sorted(direct.collect()) == sorted(regrouped.collect())
+
+
+def test_lists_from_a_single_stripe_are_not_shuffled(spark, plan_of):
+    tree = plan_of(recommend_lists(rating_table(spark, RATINGS))).split("\n\n")[0]
+    above_the_tiles, _ = tree.split("FlatMapGroupsInArrow")
+    assert "Exchange" not in above_the_tiles
+
+
 def test_a_hot_user_is_stored_in_short_pieces_on_the_way_to_item_ratings(spark, tmp_path):
     session = spark.newSession()
     session.conf.set(HOT_KEY_ROWS.key, 100)
