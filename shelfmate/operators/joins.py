@@ -34,8 +34,13 @@ def key_list(keys: Keys) -> list[str]:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Tell whether a table may be sent to every executor, measuring it if that is not known."""
-    limit, ceiling = BROADCAST_BYTES.get(table.sparkSession), known(table).ceiling
-    return (ceiling is not None and ceiling.bytes <= limit) or size_of(table).bytes <= limit
+    return known_to_fit(table) or size_of(table).bytes <= BROADCAST_BYTES.get(table.sparkSession)
+
+
+def known_to_fit(table: DataFrame) -> bool:
+    """Tell whether an earlier measurement already proves that a table may be broadcast."""
+    ceiling = known(table).ceiling
+    return ceiling is not None and ceiling.bytes <= BROADCAST_BYTES.get(table.sparkSession)
 
 
 def fan_out_tasks(table: DataFrame) -> int:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfmate.operators.catalogue import latest_products
 from shelfmate.operators.ingest import ingest_orders, ingest_products
-from shelfmate.operators.joins import lookup
+from shelfmate.operators.joins import known_to_fit, lookup
 from shelfmate.operators.windows import with_preceding
 from shelfmate.sources.scratch import materialize
 from shelfmate.sources.sizes import project, summarize
@@ -19,7 +19,8 @@ def join_orders_products(orders: DataFrame, products: DataFrame, strict: bool =
 
     An order without a product fails the job if ``strict``, and is dropped otherwise.
     """
-    terms = materialize(project(products, "product_key", "name", "price", _listed="true"))
+    terms = project(products, "product_key", "name", "price", _listed="true")
+    terms = terms if known_to_fit(terms) else materialize(terms)
     joined = lookup(orders, terms, "product_key", "left" if strict else "inner")
     if strict:
         problem = F.format_string("order %s names unknown product %s", "order_id", "product_key")

@@ -1,12 +1,30 @@
 """The order enrichment job, from a folder of text to a folder of text."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmate.operators.orders import ENRICHED_FIELDS, enrich_orders, format_enriched_orders
+from shelfmate.functions.keys import hash_bucket
+from shelfmate.operators.catalogue import latest_products
+from shelfmate.operators.ingest import (
+    classify_records,
+    derive_join_key,
+    ingest_orders,
+    ingest_products,
+)
+from shelfmate.operators.orders import ENRICHED_FIELDS, format_enriched_orders, join_orders_products
+from shelfmate.session import parallelism
 from shelfmate.sources.folders import Folder
-from shelfmate.sources.scratch import scratch_scope
-from shelfmate.sources.text import scan_text_lines, write_sorted_lines
+from shelfmate.sources.scratch import materialize_with, scratch_scope
+from shelfmate.sources.sizes import Known, remember, size_of
+from shelfmate.sources.text import MAX_PARTS, key_position, scan_text_lines, write_sorted_lines
+
+# One order in this many helps to choose where the output files begin.
+ORDERS_PER_SAMPLE = 200
+# A file needs this many sampled orders for its size to be predictable.
+SAMPLES_PER_FILE = 20
 
 
 def enrich_order_files(
@@ -16,16 +34,19 @@ def enrich_order_files(
 
     The output folder must not exist, and appears only if the job succeeds. If ``strict``, an
     invalid product id or an order without a product fails the job; if not, the line is skipped.
+    The feed is read once for the products and once for the orders, which are joined once.
     """
     Folder(spark, output_path).refuse_existing()
     with scratch_scope(spark):
-        enriched = enrich_orders(scan_text_lines(spark, input_path), strict)
-        write_enriched_orders(enriched, output_path)
+        lines = scan_text_lines(spark, input_path)
+        products, bounds = _catalogue_and_bounds(lines, strict)
+        enriched = join_orders_products(ingest_orders(lines, strict), products, strict)
+        write_enriched_orders(enriched, output_path, bounds)
 
 
-def write_enriched_orders(enriched: DataFrame, path: str) -> None:
+def write_enriched_orders(enriched: DataFrame, path: str, bounds: Sequence[float] = ()) -> None:
     """Write ``id date pid name price num`` lines, ascending by product key across the files."""
-    write_sorted_lines(format_enriched_orders(enriched), "product_key", path)
+    write_sorted_lines(format_enriched_orders(enriched), "product_key", path, bounds)
 
 
 def read_enriched_orders(spark: SparkSession, path: str) -> DataFrame:
@@ -33,3 +54,24 @@ def read_enriched_orders(spark: SparkSession, path: str) -> DataFrame:
     product_id = F.split("value", " ")[ENRICHED_FIELDS.index("product_id")]
     lines = spark.read.text(path)
     return lines.select(product_id.cast("int").alias("product_key"), F.col("value").alias("line"))
+
+
+def _catalogue_and_bounds(lines: DataFrame, strict: bool) -> tuple[DataFrame, list[float]]:
+    """Find in one pass the latest products, and bounds that divide the orders evenly by key."""
+    n_files = min(parallelism(lines.sparkSession), MAX_PARTS)
+    sampled = hash_bucket(ORDERS_PER_SAMPLE, "seq.row") == 0
+    kept = derive_join_key(classify_records(lines).where((F.col("kind") == "product") | sampled))
+    position = F.when(F.col("kind") == "order", key_position("product_key", "line"))
+    shares = ", ".join(f"{(n + 1) / n_files}D" for n in range(n_files))
+    stored, seen = materialize_with(
+        kept.select("seq", "line", position.alias("position")),
+        {
+            "n_samples": "count(position)",
+            "ends": f"percentile_approx(position, array({shares}), {10 * n_files})",
+        },
+    )
+    step = math.ceil(n_files * SAMPLES_PER_FILE / max(seen["n_samples"], 1))
+    bounds = sorted(set((seen["ends"] or [])[step - 1 : -1 : step]))
+    products = latest_products(ingest_products(stored.drop("position"), strict))
+    # The catalogue is no larger than the lines that it comes from.
+    return remember(products, Known(size_of(stored))), bounds

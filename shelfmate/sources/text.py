@@ -1,8 +1,13 @@
 """Folders of headerless text files, one record to a line."""
 
+import math
+from collections.abc import Sequence
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmate.functions.keys import hash_fraction
 from shelfmate.operators.joins import lookup
 from shelfmate.operators.windows import ROW_NUMBER_BITS
 from shelfmate.session import parallelism
@@ -61,10 +66,26 @@ def order_by_key(rows: DataFrame, key: str, *tiebreak: str) -> DataFrame:
     return located.repartitionByRange(MAX_PARTS, *order).sortWithinPartitions(order).drop("_source")
 
 
-def write_sorted_lines(rows: DataFrame, key: str, path: str) -> None:
-    """Write the ``line`` column to a new folder, ascending by ``key`` across the files."""
+def key_position(key: str, *salt: str) -> Column:
+    """Spread the rows of a 32-bit key over half a unit, so that a range can end amid them."""
+    return F.col(key) + hash_fraction(*salt, F.spark_partition_id()) / 2
+
+
+def write_sorted_lines(rows: DataFrame, key: str, path: str, bounds: Sequence[float] = ()) -> None:
+    """Write the ``line`` column to a new folder, ascending by ``key`` across the files.
+
+    ``bounds`` are ascending values of ``key_position`` at which a new file starts. Without them,
+    Spark computes the rows an extra time to choose its own.
+    """
+    if bounds:
+        cutter = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="at", outputCol="part")
+        placed = cutter.transform(rows.select(key, "line", key_position(key, "line").alias("at")))
+        parts = placed.drop("at").repartitionById(len(bounds) + 1, F.col("part").cast("int"))
+        ordered = parts.sortWithinPartitions(key, "line")
+    else:
+        ordered = order_by_key(rows, key, "line")
     with Folder(rows.sparkSession, path).publishing() as draft:
-        order_by_key(rows, key, "line").select("line").write.text(draft.path)
+        ordered.select("line").write.text(draft.path)
 
 
 def restore_line_files(archive: DataFrame, path: str, keep_names: bool = False) -> None:

@@ -8,7 +8,9 @@ from shelfmate.plans import staged
 from shelfmate.plans.enrichment import enrich_order_files
 from shelfmate.plans.recommendation import recommend_from_files
 from shelfmate.sources.stages import persist_stage
+from shelfmate.sources.text import scan_text_lines
 from tests.helpers import read_parts, rows, snapshot, table, write_files
+from tests.losses import losing_shuffle_output
 
 SHOP = [
     "1 pen 2.50",
@@ -82,6 +84,40 @@ def test_a_strict_run_fails_when_there_are_no_products_at_all(session, tmp_path,
         enrich_order_files(session, write_files(tmp_path / "in", shop=["7 day 1 1"]), output)
 
 
+def test_a_large_feed_is_read_twice_and_a_hot_product_spans_files(spark, tmp_path, monkeypatch):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    def counted_scan(*arguments):
+        lines = scan_text_lines(*arguments)
+        return lines.mapInArrow(counted, lines.schema)
+
+    keys = [-(2**31), *range(-50, 50), 2**31 - 2, 2**31 - 1]
+    ordered = [keys[n % len(keys)] if n % 2 else keys[-2] for n in range(60_000)]
+    feed = [*(f"{n} day {key} 1" for n, key in enumerate(ordered)), *(f"{k} pen 2" for k in keys)]
+    monkeypatch.setattr("shelfmate.plans.enrichment.scan_text_lines", counted_scan)
+    enrich_order_files(spark, write_files(tmp_path / "in", shop=feed), str(tmp_path / "out"))
+    assert n_read.value == 2 * len(feed)
+
+    written = read_parts(str(tmp_path / "out"))
+    assert sorted(written) == sorted(f"{n} day {key} pen 2 1" for n, key in enumerate(ordered))
+    assert [int(line.split()[2]) for line in written] == sorted(ordered)
+    sizes = [part.read_text().count("\n") for part in (tmp_path / "out").glob("part-*")]
+    assert max(sizes) < len(ordered) / 4
+
+
+def test_both_jobs_survive_the_loss_of_their_shuffle_output(spark, tmp_path):
+    shop, ratings = write_files(tmp_path / "a", shop=SHOP), write_files(tmp_path / "b", **RATINGS)
+    with losing_shuffle_output(spark):
+        enrich_order_files(spark, shop, f"{shop}-out")
+        recommend_from_files(spark, ratings, f"{ratings}-out")
+    assert (read_parts(f"{shop}-out"), read_parts(f"{ratings}-out")) == (ENRICHED, RECOMMENDED)
+
+
 def test_each_user_gets_one_line_of_best_items(session, tmp_path, output):
     scratch = write_files(tmp_path / "scratch", keep=["somebody else's file"])
     recommend_from_files(session, write_files(tmp_path / "in", **RATINGS), output, scratch)
