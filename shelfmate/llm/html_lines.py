@@ -4,7 +4,7 @@ Pages are often minified, so a line ends where a browser would end it: at a bloc
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -32,6 +32,8 @@ ENDED_BY = {
     "th": {"td", "th", "tr"},
     "tr": {"tr"},
 }
+# A block inside one of these does not end the elements around it.
+SCOPES = ("button", "noscript", "object", "template")
 # Words in a class, id or role by which pages name what surrounds an article.
 FURNITURE_WORDS = set(
     "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner "
@@ -49,6 +51,8 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 COMMENT = re.compile(r"<!--(?:-?>|.*?--(?:!|\s*)>)", re.DOTALL)
 MARKUP_START = re.compile(r"<[a-zA-Z/!?]")
+# Besides scripts and styles, these elements hold text in which a bracket starts no markup.
+RAW_TEXT_TAG = re.compile(r"<(?:/(?=[a-z]+\s*>))?(iframe|textarea|title)[\s>]", re.IGNORECASE)
 
 
 @dataclass(eq=False, slots=True)
@@ -84,6 +88,9 @@ class TolerantParser(HTMLParser):
     """The standard parser, mended where it raises or stalls on markup that browsers accept."""
 
     def read(self, html: str) -> None:
+        last_tags = {found[1].lower(): found[0] for found in RAW_TEXT_TAG.finditer(html)}
+        ended = (name for name, last in last_tags.items() if last.startswith("</"))
+        self.CDATA_CONTENT_ELEMENTS = ("script", "style", *ended)
         self.feed(OVERLONG_REFERENCE.sub(r"&#\1", html))
         # As in a browser, a tag or comment that never ends takes the rest of the page. The parser
         # would search that rest anew from each of its brackets, which can take hours.
@@ -106,7 +113,7 @@ class LineReader(TolerantParser):
         self.lines: list[Line] = []
         self.blocks: list[Element] = []
         self._open = [Element("html")]
-        self._depth: Counter[str] = Counter()
+        self._by_tag: dict[str, list[Element]] = defaultdict(list)
         self._parts: list[str] = []
         self._n_tags = self._n_chars = self._n_linked = 0
         self._after_break = False
@@ -116,24 +123,30 @@ class LineReader(TolerantParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
-            while tag in ENDED_BY.get(self._block().tag, ()):
-                self._close(self._block().tag)
+            while tag in ENDED_BY.get(self._block().tag, ()) and not self._in_scope():
+                self._close(self._block())
         parent = self._open[-1]
-        if not parent.unseen and (tag in BLOCKS or (tag == "br" and self._after_break)):
+        element = parent if tag in VOID else self._element(tag, dict(attrs), parent)
+        if not element.unseen and (tag in BLOCKS or (tag == "br" and self._after_break)):
             self._end_line()
         self._n_tags += 1
         if tag == "br":
             self._parts.append(" ")
             self._after_break = True
         if tag not in VOID:
-            self._open.append(self._element(tag, dict(attrs), parent))
-            self._depth[tag] += 1
+            element.first = len(self.lines)
+            self._open.append(element)
+            self._by_tag[tag].append(element)
 
     def handle_endtag(self, tag: str) -> None:
         self._n_tags += 1
-        if self._depth[tag]:
-            self._close(tag).has_end_tag = True
-        elif tag == "p":
+        if self._by_tag[tag]:
+            element = self._by_tag[tag].pop()
+            element.has_end_tag = True
+            # The end of an inline element, as in <b><p></b>, leaves the blocks in it open.
+            if tag in BLOCKS or element.unseen or element.block is self._block():
+                self._close(element)
+        elif tag == "p" and not self._open[-1].unseen:
             self._end_line()
 
     def handle_data(self, data: str) -> None:
@@ -142,26 +155,29 @@ class LineReader(TolerantParser):
             if n_chars := len(data.strip()):
                 self._after_break = False
                 self._n_chars += n_chars
-                self._n_linked += n_chars if self._depth["a"] else 0
+                self._n_linked += n_chars if self._by_tag["a"] else 0
 
     def _element(self, tag: str, attrs: dict[str, str | None], parent: Element) -> Element:
         names = " ".join(filter(None, map(attrs.get, ("class", "id", "role"))))
         # By the HTML standard, an article inside an article is a comment on it.
-        furniture = tag in FURNITURE or (tag == "article" and self._depth[tag] > 0)
+        furniture = tag in FURNITURE or (tag == "article" and bool(self._by_tag[tag]))
         furniture = furniture or (tag not in ("html", "body", "main") and _names_furniture(names))
         hidden = "hidden" in attrs or bool(HIDING_STYLE.search(attrs.get("style") or ""))
         unseen = parent.unseen or hidden or tag in UNSEEN or (furniture and tag not in BLOCKS)
         container = parent if parent.tag in CONTAINERS else parent.container
-        return Element(tag, names, self._block(), container, unseen, furniture, len(self.lines))
+        return Element(tag, names, self._block(), container, unseen, furniture)
 
     def _block(self) -> Element:
         innermost = self._open[-1]
         return innermost if innermost.tag in BLOCKS else innermost.block
 
-    def _close(self, tag: str) -> Element:
-        while (element := self._pop()).tag != tag:
+    def _in_scope(self) -> bool:
+        innermost = (self._by_tag[tag][-1] for tag in SCOPES if self._by_tag[tag])
+        return any(element.block is self._block() for element in innermost)
+
+    def _close(self, element: Element) -> None:
+        while self._pop() is not element:
             pass
-        return element
 
     def _pop(self) -> Element:
         element = self._open[-1]
@@ -170,7 +186,8 @@ class LineReader(TolerantParser):
             element.end = len(self.lines)
             if element.end > element.first:
                 self.blocks.append(element)
-        self._depth[element.tag] -= 1
+        if element in self._by_tag[element.tag][-1:]:
+            self._by_tag[element.tag].pop()
         return self._open.pop()
 
     def _end_line(self) -> None:

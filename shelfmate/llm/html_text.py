@@ -36,7 +36,8 @@ def main_text(html: Column | str) -> Column:
     """Return a page's article: its blocks in page order, joined by blank lines.
 
     Character references are decoded, and white space inside a block becomes one space. A page
-    that is null, empty or without an article gives an empty text. Broken markup is tolerated.
+    that is null, empty or without an article gives an empty text. Broken markup is tolerated; as
+    in a browser, a tag or comment that never ends hides the rest of the page.
     """
     return per_text(extract, "string", html)
 

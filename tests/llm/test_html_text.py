@@ -1,6 +1,7 @@
 """The article is found with and without helpful markup. All pages here are made up."""
 
 import html
+import random
 import re
 import time
 from collections import Counter
@@ -135,3 +136,44 @@ def test_boxed_paragraphs_without_end_tags_are_all_kept(box, n_paragraphs):
     boxed = "".join(box + paragraph for paragraph in paragraphs)
     page = f'<body><nav><a href="/">Home</a></nav>{boxed}<footer>Small print</footer></body>'
     assert extract(page) == "\n\n".join(paragraphs)
+
+
+@pytest.mark.parametrize(
+    "before",
+    [
+        "<textarea><!-- a note</textarea>",
+        '<TITLE>if a <b c="d</TITLE >',
+        "<iframe><?</iframe>",
+        "<head><title>Never closed</head>",
+        "<font><nav><a>Home</a></font> and the many other words of a rather long menu</nav>",
+    ],
+)
+def test_broken_markup_before_the_article_neither_hides_nor_joins_it(before):
+    assert extract(f"{before}<p>{A}</p>") == A
+
+
+@pytest.mark.parametrize(
+    "paragraph",
+    [
+        "<b><p>{} </b>{}</p>",
+        "<span><div><p>{} </span>{}</p></div>",
+        "<p>{} <button><div>Click here</div></button> {}</p>",
+    ],
+)
+def test_misnested_tags_do_not_break_a_paragraph(paragraph):
+    assert extract(f"<article>{paragraph.format(A, B)}<p>{C}</article>") == f"{A} {B}\n\n{C}"
+
+
+def test_a_stray_end_tag_in_a_hidden_block_ends_nothing():
+    assert extract(f"{A} <div hidden></p>unseen</div>{B}") == f"{A} {B}"
+
+
+def test_any_jumble_of_tags_gives_its_words_in_page_order():
+    draw = random.Random(0)
+    names = "a article b body br button div form h1 header li main nav p span td title tr".split()
+    forms = ["<{}>", "<{}>", "</{}>", "</{}>", "<{}/>", "<{} class=ad>", "<{} hidden>"]
+    for _ in range(5000):
+        tags = (draw.choice(forms).format(draw.choice(names)) for _ in range(25))
+        page = "".join(tag + f" {n} " * draw.choice([0, 0, 1, 20]) for n, tag in enumerate(tags))
+        numbers = list(map(int, extract(page).split()))
+        assert numbers == sorted(numbers)
