@@ -6,6 +6,7 @@ cache; the others are merged together, each at its lowest-ranked pair in every p
 
 import base64
 import heapq
+from array import array
 from functools import cache
 
 import numpy as np
@@ -132,27 +133,29 @@ class BytePairCodec:
         return np.where(self._pair_keys[places] == keys, self._pair_ids[places], NO_MERGE)
 
     def _merge_by_heap(self, piece: bytes, token_at: np.ndarray) -> None:
-        end_of = {start: start + 1 for start in range(len(piece))}
-        start_of = {end: start for start, end in end_of.items()}
-        pairs: list[tuple[int, int, int, int]] = []
-
-        def offer(middle: int) -> None:
-            if 0 < middle < len(piece):
-                start, end = start_of[middle], end_of[middle]
-                if (rank := self._ranks.get(piece[start:end])) is not None:
-                    heapq.heappush(pairs, (rank, start, middle, end))
-
-        for middle in range(1, len(piece)):
-            offer(middle)
-        while pairs:
-            _, start, middle, end = heapq.heappop(pairs)
-            if end_of.get(start) == middle and end_of[middle] == end:
-                del end_of[middle], start_of[middle]
+        """A pair is queued as one number, its rank and start, and skipped if it has changed."""
+        size, queue = len(piece), []
+        end_of, start_of = array("i", range(1, size + 1)), array("i", range(-1, size))
+        pair_at = array("i", [NO_MERGE]) * size
+
+        def offer(start: int) -> None:
+            pair = piece[start : end_of[end_of[start]]] if end_of[start] < size else None
+            pair_at[start] = self._ranks.get(pair, NO_MERGE)
+            if pair_at[start] != NO_MERGE:
+                heapq.heappush(queue, pair_at[start] * size + start)
+
+        token_at[:] = self._byte_ids[np.frombuffer(piece, np.uint8)]
+        for start in range(size):
+            offer(start)
+        while queue:
+            rank, start = divmod(heapq.heappop(queue), size)
+            if pair_at[start] == rank:
+                middle, end = end_of[start], end_of[end_of[start]]
+                token_at[start], token_at[middle], pair_at[middle] = rank, -1, NO_MERGE
                 end_of[start], start_of[end] = end, start
                 offer(start)
-                offer(end)
-        for start, end in end_of.items():
-            token_at[start] = self._ranks[piece[start:end]]
+                if start:
+                    offer(start_of[start])
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
