@@ -13,17 +13,15 @@ from pyspark.sql import functions as F
 
 from shelfmate.operators.cooccurrence import counts_and_giants
 from shelfmate.operators.graph import item_degrees, item_links
-from shelfmate.operators.joins import lookup, pair_join
+from shelfmate.operators.joins import join_unique, lookup, pair_join
 from shelfmate.operators.pairs import ITEM_PAIR, describe_both
 from shelfmate.operators.windows import top_k
 from shelfmate.sources.scratch import LoopState, materialize
-from shelfmate.sources.sizes import project, size_of, summarize
+from shelfmate.sources.sizes import having, project, summarize
 
 # Only some nodes may move in a sweep, or two neighbours could swap places for ever. The share is
-# halved whenever a sweep has done harm.
+# halved whenever a sweep has done harm. A level's first sweep moves nodes to heavier ones instead.
 MOVING_SHARE = 0.7
-# Through a giant, a node is offered this many communities besides those it has other links to.
-OFFERS_PER_GIANT = 2
 
 
 class Graph(NamedTuple):
@@ -40,8 +38,9 @@ def item_communities(
 ) -> DataFrame:
     """Label each item with the smallest item of its community, and the community's size.
 
-    The search ends when all moves together promise less than ``tolerance`` of the modularity, and
-    raises an error if one level does not get there in ``max_sweeps``.
+    A level ends once it has raised the modularity and all moves together promise less than
+    ``tolerance`` of it; one that does not get there in ``max_sweeps`` is an error. The search ends
+    only when no two communities gain by merging, since slight merges can lead on to large ones.
     """
     ratings = materialize(ratings)
     counts, giants = counts_and_giants(ratings)
@@ -52,9 +51,7 @@ def item_communities(
     while graph.total_weight and (grouped := _move_nodes(graph, tolerance, max_sweeps)):
         relabelled = lookup(labels, project(grouped, "community", node="item_id"), "node")
         labels, _ = loop.advance(relabelled.selectExpr("item_id", "community AS node"), {})
-        n_nodes, graph = size_of(graph.nodes).rows, _coarsen(grouped, graph)
-        if size_of(graph.nodes).rows == n_nodes:
-            break
+        graph = _coarsen(grouped, graph)
     communities = summarize(labels, "node", community_id="min(item_id)", n_items="count(*)")
     return lookup(labels, communities, "node").drop("node")
 
@@ -62,6 +59,8 @@ def item_communities(
 def _move_nodes(graph: Graph, tolerance: float, max_sweeps: int) -> DataFrame | None:
     """Group the nodes as ``(item_id, degree, community)``; None if they are best left alone."""
     graph = graph._replace(links=materialize(lookup(graph.links, graph.nodes, "item_id")))
+    if graph.held:
+        graph = graph._replace(held=_held_by_kind(graph))
     grouped = project(graph.nodes, "item_id", "degree", community="item_id")
     metrics = {
         "modularity": f"sum(degree - linked + own_gain - degree * degree / {graph.total_weight}D)",
@@ -72,10 +71,15 @@ def _move_nodes(graph: Graph, tolerance: float, max_sweeps: int) -> DataFrame |
     for sweep in range(max_sweeps):
         choices, seen = loop.advance(_best_moves(grouped, graph), metrics)
         modularity = seen["modularity"] - by_giants
-        if seen["promised"] <= max(tolerance * modularity, rounding):
+        if not sweep:
+            start = modularity
+        negligible = tolerance * modularity if modularity > start + rounding else 0
+        if seen["promised"] <= max(negligible, rounding):
             return project(choices, "item_id", "degree", community="own") if sweep else None
         share = share / 2 if modularity < before - rounding else min(1.5 * share, MOVING_SHARE)
-        moves = f"best_gain > own_gain AND xxhash64(item_id, {sweep}) / pow(2, 64) + 0.5 < {share}D"
+        drawn = f"xxhash64(item_id, {sweep}) / pow(2, 64) + 0.5 < {share}D"
+        lighter = "(degree < best_volume OR degree = best_volume AND own > best)"
+        moves = f"best_gain > own_gain AND {drawn if sweep else lighter}"
         grouped = project(choices, "item_id", "degree", community=f"if({moves}, best, own)")
         before = modularity
     raise RuntimeError(f"the communities did not settle in {max_sweeps} sweeps")
@@ -105,19 +109,16 @@ def _best_moves(grouped: DataFrame, graph: Graph) -> DataFrame:
         own="max_by(community, is_own)",
         own_gain="max_by(gain, is_own)",
         best="min(struct(-gain, community)).community",
+        best_volume="min(struct(-gain, community, volume)).volume",
         best_gain="max(gain)",
     )
 
 
 def _giant_ties(near: DataFrame, grouped: DataFrame, volumes: DataFrame, graph: Graph) -> DataFrame:
-    """Weigh the giants' links from nodes to the communities ``near`` them, and to a few more."""
-    held = lookup(graph.held, grouped, "item_id")
+    """Weigh the giants' links from nodes to the communities ``near`` them and the best others."""
+    held = materialize(lookup(graph.held, project(grouped, "item_id", "community"), "item_id"))
     present = summarize(held, "giant", "community", n_present="sum(n_held)")
-    typical = summarize(held, "giant", usual_degree="sum(degree) / sum(n_held)")
-    described = lookup(lookup(present, volumes, "community"), typical, "giant")
-    pull = F.expr(f"n_present - usual_degree * volume / {graph.total_weight}D")
-    offers = top_k(described, "giant", [pull.desc(), F.asc("community")], OFFERS_PER_GIANT)
-    offered = lookup(held.drop("community"), materialize(offers["giant", "community"]), "giant")
+    offered = lookup(graph.held, _best_for_kinds(present, volumes, graph), "kind")
 
     near = near.union(offered.select(*near.columns)).distinct()
     own = project(held, "item_id", "giant", "n_held", own="community")
@@ -126,6 +127,32 @@ def _giant_ties(near: DataFrame, grouped: DataFrame, volumes: DataFrame, graph:
     return ties.withColumn("weight", F.expr(weight))
 
 
+def _held_by_kind(graph: Graph) -> DataFrame:
+    """Add ``degree`` and ``kind``: the first node with that degree and the same holdings."""
+    holdings = F.sort_array(F.collect_list(F.struct("giant", "n_held"))).alias("holdings")
+    nodes = join_unique(graph.held.groupBy("item_id").agg(holdings), graph.nodes, "item_id")
+    nodes, traits = materialize(nodes), ["holdings", "degree"]
+    nodes = lookup(nodes, summarize(nodes, *traits, kind="min(item_id)"), traits)
+    return materialize(nodes.select("item_id", "degree", "kind", F.inline("holdings")))
+
+
+def _best_for_kinds(present: DataFrame, volumes: DataFrame, graph: Graph) -> DataFrame:
+    """Find each kind's best community by the giants' links, and the next for nodes already in it.
+
+    Ordinary links only add to a gain, so a node's best move is to one of these or along such a
+    link. Of the communities in which every giant has equally many items, the lightest gain most.
+    """
+    holdings = F.sort_array(F.collect_list(F.struct("giant", "n_present"))).alias("holdings")
+    communities = join_unique(present.groupBy("community").agg(holdings), volumes, "community")
+    lightest = top_k(communities, "holdings", [F.asc("volume"), F.asc("community")], 2)
+    lightest = lightest.select("community", "volume", F.inline("holdings"))
+    meetings = pair_join(lightest, having(graph.held, "item_id = kind"), "giant", "community")
+    gain = f"sum(n_held * n_present) - degree * volume / {graph.total_weight}D"
+    gains = summarize(meetings, "kind", "degree", "community", "volume", gain=gain)
+    best = top_k(gains, "kind", [F.desc("gain"), F.asc("community")], 2)
+    return materialize(best.select("kind", "community"))
+
+
 def _weight_between_nodes(held: DataFrame | None) -> float:
     if not held:
         return 0

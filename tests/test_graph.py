@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from shelfmate.operators.communities import item_communities
+from shelfmate.operators.communities import Graph, _best_moves, _held_by_kind, item_communities
 from shelfmate.operators.graph import item_components, item_pagerank
 from shelfmate.operators.peeling import dense_core
 from shelfmate.queries import common
@@ -18,6 +18,7 @@ from tests.helpers import (
     made_up_events,
     rating_table,
     rows,
+    table,
 )
 
 
@@ -139,6 +140,41 @@ def test_communities_are_found_through_giants_without_pairing_them(giant_prone):
     assert share_of_louvain(ratings, item_communities(rating_table(giant_prone, ratings))) >= 0.95
 
 
+def test_a_long_tail_that_only_a_giant_links_becomes_one_community(spark):
+    ratings = {(item // 3, item): 1.0 for item in range(1500)}
+    ratings |= {(user, item): 1.0 for user in range(500, 1500) for item in range(1500, 1550)}
+    ratings |= {(-1, item): 1.0 for item in range(1550)}
+    got = item_communities(rating_table(spark, ratings))
+    assert {row[1:] for row in got.collect()} == {(0, 1500), (1500, 50)}
+    assert share_of_louvain(ratings, got) == pytest.approx(1)
+
+
+def test_every_node_finds_its_best_move_through_overlapping_giants(session):
+    draw, total = random.Random(0), 5000.0
+    spans = {-1: range(60), -2: range(20, 50), -3: range(40, 60)}
+    held = {(giant, n): draw.choice([1.0, 2.0]) for giant, span in spans.items() for n in span}
+    degrees = {n: draw.choice([40.0, 60.0, 150.0]) for n in range(60)}
+    own = {n: draw.randrange(25) for n in degrees}
+
+    def gain(node, community):
+        others = [n for n in own if own[n] == community and n != node]
+        weight = sum(held.get((g, node), 0) * held.get((g, n), 0) for g in spans for n in others)
+        return weight - degrees[node] * sum(degrees[n] for n in others) / total
+
+    placed = [(n, degrees[n], own[n]) for n in own]
+    grouped = table(session, placed, "item_id bigint, degree double, community bigint")
+    holdings = [(*pair, n) for pair, n in held.items()]
+    graph = Graph(
+        grouped.drop("community"),
+        table(session, [], "item_id bigint, other_item_id bigint, weight double, degree double"),
+        table(session, holdings, "giant bigint, item_id bigint, n_held double"),
+        total,
+    )
+    moves = _best_moves(grouped, graph._replace(held=_held_by_kind(graph))).collect()
+    expected = {n: max(gain(n, community) for community in set(own.values())) for n in own}
+    assert {row.item_id: row.best_gain for row in moves} == pytest.approx(expected)
+
+
 def test_communities_that_do_not_settle_are_an_error(spark):
     with pytest.raises(RuntimeError, match="did not settle"):
         item_communities(rating_table(spark, RATINGS), max_sweeps=1)
