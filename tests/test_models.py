@@ -136,6 +136,20 @@ def test_the_broadest_dot_product_search_equals_trying_every_item(session):
     assert [row.score for row in got if row[0] == 99] == [0.0] * 5
 
 
+def test_the_search_finds_the_best_items_beyond_the_most_promising_shards(spark):
+    draw = np.random.default_rng(0)
+    users, items = draw.normal(size=(30, 16)), draw.normal(size=(1500, 16))
+    rated = {(user, int(item)) for user, item in enumerate((users @ items.T).argmax(axis=1))}
+    scores = {pair: s for pair, s in np.ndenumerate(users @ items.T) if pair not in rated}
+    got = best_by_dot_product(
+        table(spark, enumerate(users), "user_id bigint, vector array<double>"),
+        table(spark, enumerate(items), "item_id bigint, vector array<double>"),
+        rating_table(spark, dict.fromkeys(rated, 1.0)),
+        k=10,
+    )
+    assert {row[:3] for row in got.collect()} == {row[:3] for row in best_per_group(scores, 10)}
+
+
 def test_the_items_that_a_user_meets_grow_with_the_root_of_the_catalogue(spark):
     def items_met(n_items):
         vectors = np.random.default_rng(0).normal(size=(n_items, 4))
