@@ -4,7 +4,8 @@ Each line's ratio of characters to tags is smoothed with a Gaussian, and two-mea
 the threshold between content and clutter. What the markup itself calls a menu, an advert or a
 comment counts as tags without text, as does all that lies outside a marked article. The lines above
 the threshold then select regions: the elements that hold them, so that a short paragraph or a
-heading stays with its article.
+heading stays with its article. They do so inside an article element too, where ratios weigh more
+and what is marked up as a paragraph, heading, list or table always counts as content.
 """
 
 from collections import Counter
@@ -22,6 +23,8 @@ SIGMA = 1.0
 KERNEL = np.exp(-0.5 * np.square(np.arange(-3, 4) / SIGMA))
 # From this many characters per tag a line is plainly prose, and longer ones count no more.
 PROSE_RATIO = 30
+# Inside an article element a ratio counts this many times, so that verse and the like is content.
+ARTICLE_WEIGHT = 5
 # A line with more of its text in links than this is navigation, unless it lies amid content.
 MAX_LINK_SHARE = 0.8
 # Article elements without a main heading are teasers if they hold less of the text than this.
@@ -30,6 +33,8 @@ MIN_ARTICLE_SHARE = 0.25
 TITLE_ADVANTAGE = 10
 # Elements that may wrap a whole page, whatever they are or are called.
 WRAPPERS = {"article", "div", "form", "section"}
+# Elements that say nothing about the text in them.
+BOXES = {"center", "div", "section"}
 
 
 def main_text(html: Column | str) -> Column:
@@ -63,10 +68,17 @@ def extract(html: str) -> str:
 
     ratios = np.log1p(np.minimum(prose / np.maximum(n_tags, 1), PROSE_RATIO))
     smoothed = gaussian_smooth(ratios)
-    dense = np.maximum(ratios, smoothed) >= min(two_means_threshold(smoothed), ratios.max())
+    threshold = min(two_means_threshold(smoothed), ratios.max())
+    dense = np.maximum(ratios, smoothed) >= threshold
     seeds = dense & (prose > 0)
     chosen = [block for block in articles if block.tag == "article" and seeds[block.lines].any()]
-    regions = _lines_of(chosen, page) if chosen else _unmarked_article(page, seeds, prose, titles)
+    if chosen:
+        weighted = np.log1p(ARTICLE_WEIGHT * np.expm1(ratios))
+        marked_up = np.array([line.element.tag not in BOXES for line in page.lines])
+        content = eligible & (dense | (weighted >= threshold) | marked_up)
+        regions = _article_regions(page, chosen, content)
+    else:
+        regions = _unmarked_article(page, seeds, prose, titles)
     navigation = (link_share > MAX_LINK_SHARE) & ~dense & ~headings
     kept = np.flatnonzero(_with_title(regions & eligible & ~navigation, titles))
     return "\n\n".join(page.lines[number].text for number in kept)
@@ -117,6 +129,18 @@ def _marked_articles(page: LineReader, prose: np.ndarray, titles: np.ndarray) ->
     return mains if teasers else articles
 
 
+def _article_regions(page: LineReader, articles: list[Element], content: np.ndarray) -> np.ndarray:
+    """Mark each article from its first to its last content, and the containers that hold any."""
+    selected = np.zeros(len(page.lines), bool)
+    for article in articles:
+        first, last = article.first + np.flatnonzero(content[article.lines])[[0, -1]]
+        holders = [_holder(line.element) for line in page.lines[article.lines]]
+        regions = {article, *compress(holders, content[article.lines])}
+        selected[article.lines] |= [holder in regions for holder in holders]
+        selected[first : last + 1] = True
+    return selected
+
+
 def _unmarked_article(
     page: LineReader, seeds: np.ndarray, prose: np.ndarray, titles: np.ndarray
 ) -> np.ndarray:

@@ -76,6 +76,25 @@ def test_small_pages_by_hand(page, text):
     assert extract(page) == text
 
 
+def test_ratios_drop_nameless_clutter_inside_a_marked_article():
+    counters = "<div>" + "<div><span><i></i><b>12</b></span></div>" * 4 + "</div>"
+    page = f"<article>{TITLE}{BODY}<p>{A}</p>{counters}</article>"
+    assert extract(page).split("\n\n") == [*BLOCKS, A]
+
+
+@pytest.mark.parametrize(
+    ("box", "blocks"),
+    [
+        ("<table><tr><td>1<td>2<tr><td>3<td>4</table>", ["1", "2", "3", "4"]),
+        ("<ul><li>a<li>b</ul>", ["a", "b"]),
+        ("<div>Roses are red</div>" * 6, ["Roses are red"] * 6),
+    ],
+)
+def test_short_lines_that_end_a_marked_article_are_kept(box, blocks):
+    page = f"<article>{TITLE}<p>{A}<p>{B}</p><div>{box}</div></article>"
+    assert extract(page).split("\n\n") == ["The title", A, B, *blocks]
+
+
 def test_very_long_and_very_deep_pages_are_whole():
     assert extract(f"<article>{f'<p><b>{A}' * 5000}</article>") == "\n\n".join([A] * 5000)
     assert extract("<div>" * 20_000 + A) == A
