@@ -1,8 +1,8 @@
-"""Array routines for one tile of a matrix product. Spark cuts, ships and merges the tiles."""
+"""A plain product and top-k for one tile of a matrix. Spark cuts, ships and merges the tiles."""
 
 import sys
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,167 +12,53 @@ from pyspark import cloudpickle
 # These routines travel with their tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CELLS_PER_BATCH = 100_000
-# The longest right row, the hub, is not expanded for left rows whose other terms are this many
-# times fewer. An item that everybody rated, or a giant account, reaches the whole catalogue.
-HUB_RATIO = 3
-# Factors are cut into digits of this many bits, one of which straddles the binary point. Sums of
-# digits are exact while the whole-number weights behind a cell total less than 2**33.
-DIGIT_BITS = 20
+TERMS_PER_BATCH = 100_000
 
-# The row numbers, column numbers and values of cells.
-Cells = tuple[np.ndarray, np.ndarray, np.ndarray]
-# Hub columns, and for each row the start and length of the stretch of them that it needs.
-Front = tuple[np.ndarray, np.ndarray, np.ndarray]
 
+def multiply_tile(records: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Yield the ``(row, column, value)`` cells of a tile in order, some whole rows at a time.
 
-class SparseTile:
-    """One tile of a sparse product, multiplied many rows at a time.
-
-    Each record of the input is a left column, ``rows`` and ``left``, beside the matching right
-    row, ``columns`` and ``right``. With ``unseen_only``, a cell is left out if the first left
-    matrix has an entry in the same place.
+    Each record is a left column, ``rows`` and ``factors``, beside the matching right row,
+    ``columns`` and ``weights``. Terms are added in the order of the records.
     """
-
-    def __init__(self, records: pa.Table, unseen_only: bool = False):
-        records = records.sort_by([("inner", "ascending"), ("product", "ascending")])
-        rows, left, self._weights = (
-            pc.list_flatten(records[name]).to_numpy() for name in ("rows", "left", "right")
-        )
-        self._whole = np.array_equal(self._weights, np.rint(self._weights))
-        columns = pc.list_flatten(records["columns"])
-        column_ids = columns.unique().sort()
-        self._column_ids, self._width = column_ids.to_numpy(), len(column_ids)
-        self._columns = pc.index_in(columns, column_ids).to_numpy()
-        self._sizes = pc.list_value_length(records["columns"]).to_numpy().astype(np.int64)
-        self._starts = self._sizes.cumsum() - self._sizes
-
-        # These have one element per left entry, in the order of the rows.
-        by_row = np.argsort(rows, kind="stable")
-        self._records = pc.list_parent_indices(records["rows"]).to_numpy()[by_row]
-        self._factors = np.nan_to_num(left[by_row])
-        self._row_ids, self._rows = np.unique(rows[by_row], return_inverse=True)
-        seen = pc.index_in(records["inner"], column_ids).fill_null(-1).to_numpy()
-        masking = unseen_only & (records["product"].to_numpy() == 0)
-        self._seen = np.where(masking, seen, -1)[self._records]
-
-        hub = self._sizes.argmax()
-        span = slice(self._starts[hub], self._starts[hub] + self._sizes[hub])
-        self._hub_columns = np.unique(self._columns[span])
-        self._hub_weights = np.bincount(self._columns[span], self._weights[span], self._width)
-        at_hub = (self._records == hub) & (self._hub_weights[self._hub_columns] > 0).all()
-        self._n_others = np.bincount(self._rows, self._sizes[self._records] * ~at_hub).astype(int)
-        self._at_hub = at_hub & (HUB_RATIO * self._n_others < self._sizes[hub])[self._rows]
-
-    def all_cells(self) -> Iterator[pa.RecordBatch]:
-        return map(self._record_batch, self._batches(None))
-
-    def best_of_each_row(self, k: int, decimals: int | None) -> Iterator[pa.RecordBatch]:
-        """Rank the ``k`` largest values of each row, ties to the smaller column."""
-        for cells in self._batches(self._front_of_rows(k) if decimals is None else None):
-            merit = _merit(cells[2], decimals)
-            close = _contenders(cells[0], merit, k)
-            best, ranks = _best(cells[0][close], merit[close], k)
-            yield self._record_batch(_take(cells, close[best]), rank=ranks)
-
-    def best_of_each_column(self, k: int, decimals: int | None) -> Iterator[pa.RecordBatch]:
-        """Rank the ``k`` largest values of each column, ties to the smaller row."""
-
-        def leaders(parts: list[Cells]) -> tuple[Cells, np.ndarray]:
-            cells = tuple(map(np.concatenate, zip(*parts)))
-            best, ranks = _best(cells[1], _merit(cells[2], decimals), k)
-            return _take(cells, best), ranks
-
-        held, n_new, to_beat = [], 0, np.full(self._width, np.nan)
-        for cells in self._batches(self._front_of_columns(k) if decimals is None else None):
-            held.append(_take(cells, ~(_merit(cells[2], decimals) <= to_beat[cells[1]])))
-            n_new += len(held[-1][0])
-            if n_new > k * self._width:
-                best, ranks = leaders(held)
-                _, full, lowest = _take(best, ranks == k)
-                held, n_new, to_beat[full] = [best], 0, _merit(lowest, decimals)
-        best, ranks = leaders(held)
-        yield self._record_batch(best, rank=ranks)
-
-    def _front_of_rows(self, k: int) -> Front:
-        """Cells that only the hub reaches are multiples of its weights, so the best suffice."""
-        columns, weights = self._hub_columns, self._hub_weights[self._hub_columns]
-        orders = [columns[np.argsort(-sign * weights, kind="stable")] for sign in (-1, 0, 1)]
-        starts = (np.sign(self._hub_factors()).astype(int) + 1) * len(columns)
-        return np.concatenate(orders), starts, np.minimum(k + 1 + self._n_others, len(columns))
-
-    def _front_of_columns(self, k: int) -> Front:
-        """A hub column needs the rows with the largest factors: ``k``, and one per other term."""
-        by_hub = np.bincount(self._rows, self._at_hub) > 0
-        uses = np.bincount(self._records, by_hub[self._rows] & ~self._at_hub, len(self._sizes))
-        depths = k + np.bincount(self._columns, uses.repeat(self._sizes))
-        columns = self._hub_columns[np.argsort(-depths[self._hub_columns])]
-        places = np.lexsort((-self._hub_factors(), ~by_hub)).argsort()
-        return columns, np.zeros_like(places), np.searchsorted(-depths[columns], -places)
-
-    def _hub_factors(self) -> np.ndarray:
-        return _exactly(partial(np.bincount, self._rows), self._factors * self._at_hub)
-
-    def _batches(self, front: Front | None) -> Iterator[Cells]:
-        """Compute whole rows in order. With a ``front``, the hub is expanded only that far."""
-        columns, weights = self._columns, self._weights
-        starts, sizes = self._starts[self._records], self._sizes[self._records]
-        looked_up = self._at_hub & (front is not None)
-        if looked_up.any():
-            starts = np.where(looked_up, len(columns) + front[1][self._rows], starts)
-            sizes = np.where(looked_up, front[2][self._rows], sizes)
-            columns, weights = np.append(columns, front[0]), np.append(weights, 0 * front[0])
-
-        def cells_of(entries: slice) -> Cells:
-            first, counts, seen = self._rows[entries.start], sizes[entries], self._seen[entries]
-            rows, factors = self._rows[entries] - first, self._factors[entries]
-            terms, origins = ranges(starts[entries], counts), rows * self._width
-            keys, cell_of = _distinct(origins.repeat(counts) + columns[terms])
-            cell_rows, cell_columns = np.divmod(keys, self._width)
-            expanded, at_hub = weights[terms], self._hub_weights[cell_columns]
-
-            def add(scales: np.ndarray) -> np.ndarray:
-                by_hub = np.bincount(rows, scales * looked_up[entries])[cell_rows] * at_hub
-                return np.bincount(cell_of, scales.repeat(counts) * expanded) + by_hub
-
-            values = _exactly(add, factors) if self._whole else add(factors)
-            cells = first + cell_rows, cell_columns, values
-            masked = (origins + seen)[seen >= 0]
-            return _take(cells, ~np.isin(keys, masked)) if len(masked) else cells
-
-        firsts = np.flatnonzero(np.diff(self._rows, prepend=-1))
-        batch_of = (sizes.cumsum() - sizes)[firsts] // CELLS_PER_BATCH
-        cuts = [*firsts[np.diff(batch_of, prepend=-1) > 0], len(sizes)]
-        return map(cells_of, map(slice, cuts, cuts[1:]))
-
-    def _record_batch(self, cells: Cells, **more: np.ndarray) -> pa.RecordBatch:
-        ids = {"row": self._row_ids[cells[0]], "column": self._column_ids[cells[1]]}
-        return pa.record_batch({**ids, "value": cells[2], **more})
-
-
-def gather_rows(ranked: pa.RecordBatch) -> pa.RecordBatch:
-    """Turn a batch of ``best_of_each_row`` into one list of ``columns`` and ``values`` per row."""
-    firsts = np.flatnonzero(ranked["rank"].to_numpy() == 1)
-    listed = partial(pa.ListArray.from_arrays, np.append(firsts, len(ranked)))
-    lists = {"columns": listed(ranked["column"]), "values": listed(ranked["value"])}
-    return pa.record_batch({"row": ranked["row"].take(firsts), **lists})
-
-
-def _exactly(add: Callable[[np.ndarray], np.ndarray], factors: np.ndarray) -> np.ndarray:
-    """Apply a whole-number linear map digit by digit, so that no order of addition can show."""
-    exponent = int(np.frexp(np.abs(factors).max())[1]) - 1
-    place = exponent - (exponent + DIGIT_BITS // 2) % DIGIT_BITS
-    sums = {}
-    while not sums or factors.any():
-        digits = np.trunc(np.ldexp(factors, -place))
-        sums[place], factors = add(digits), factors - np.ldexp(digits, place)
-        place -= DIGIT_BITS
-    for place in sorted(sums)[:-1]:
-        carry = np.floor(sums[place] / 2**DIGIT_BITS)
-        sums[place] -= carry * 2**DIGIT_BITS
-        sums[place + DIGIT_BITS] += carry
-    with np.errstate(over="ignore"):
-        return sum(total * 2.0**place for place, total in sums.items())
+    rows, factors, columns, weights = (
+        pc.list_flatten(records[name]) for name in ("rows", "factors", "columns", "weights")
+    )
+    column_ids = columns.unique().sort()
+    columns, weights = pc.index_in(columns, column_ids).to_numpy(), weights.to_numpy()
+    lengths = pc.list_value_length(records["columns"]).to_numpy().astype(np.int64)
+
+    by_row = np.argsort(rows.to_numpy(), kind="stable")
+    row_ids, firsts, rows = np.unique(rows.to_numpy()[by_row], True, True)
+    factors, links = factors.to_numpy()[by_row], pc.list_parent_indices(records["rows"]).to_numpy()
+    starts, sizes = (lengths.cumsum() - lengths)[links[by_row]], lengths[links[by_row]]
+
+    batch_of = (sizes.cumsum() - sizes)[firsts] // TERMS_PER_BATCH
+    for first, end in pairwise([*firsts[np.diff(batch_of, prepend=-1) > 0], len(rows)]):
+        counts, origins = sizes[first:end], (rows[first:end] - rows[first]) * len(column_ids)
+        terms = ranges(starts[first:end], counts)
+        keys, cell_of = _distinct(origins.repeat(counts) + columns[terms])
+        with np.errstate(over="ignore", invalid="ignore"):
+            values = np.bincount(cell_of, factors[first:end].repeat(counts) * weights[terms])
+        row = keys // len(column_ids)
+        column = column_ids.to_numpy()[keys - row * len(column_ids)]
+        yield pa.record_batch({"row": row_ids[rows[first] + row], "column": column, "value": values})
+
+
+def best_of_rows(cells: pa.RecordBatch, k: int, decimals: int | None = None) -> pa.RecordBatch:
+    """Keep each row's ``k`` largest cells, ties to the earlier. What is not a number is last."""
+    rows, values = cells["row"].to_numpy(), cells["value"].to_numpy()
+    merit = np.fmax(values if decimals is None else values.round(decimals), -np.inf)
+    firsts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+    lengths = np.diff(firsts, append=len(rows))
+    close = np.arange(len(rows))
+    if len(rows) > k * len(firsts):
+        # Cut into k stretches, a row has k cells as good as the worst of their maxima.
+        cuts = firsts[:, None] + lengths[:, None] * np.arange(k) // k
+        bars = np.maximum.reduceat(merit, cuts.ravel()).reshape(-1, k).min(axis=1)
+        close = np.flatnonzero(merit >= bars.repeat(lengths))
+    order = close[np.lexsort((np.isnan(values[close]), -merit[close], rows[close]))]
+    return cells.take(order[np.arange(len(order)) - rows[order].searchsorted(rows[order]) < k])
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -190,29 +76,3 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     distinct = np.flatnonzero(present)
     places[distinct] = np.arange(len(distinct))
     return distinct, places[keys]
-
-
-def _contenders(rows: np.ndarray, merit: np.ndarray, k: int) -> np.ndarray:
-    """Cut each row into ``k`` stretches. A cell below the best of every stretch cannot make it."""
-    firsts = np.flatnonzero(np.diff(rows, prepend=-1))
-    if len(rows) <= k * len(firsts):
-        return np.arange(len(rows))
-    lengths = np.diff(firsts, append=len(rows))
-    cuts = firsts[:, None] + lengths[:, None] * np.arange(k) // k
-    bars = np.maximum.reduceat(merit, cuts.ravel()).reshape(-1, k).min(axis=1)
-    return np.flatnonzero(merit >= bars.repeat(lengths))
-
-
-def _best(groups: np.ndarray, merit: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return the places and ranks of each group's ``k`` best, ties to the earlier."""
-    order = np.lexsort((-merit, groups))
-    ranks = np.arange(1, len(order) + 1) - groups[order].searchsorted(groups[order])
-    return order[ranks <= k], ranks[ranks <= k].astype(np.int32)
-
-
-def _merit(values: np.ndarray, decimals: int | None) -> np.ndarray:
-    return np.fmax(values if decimals is None else values.round(decimals), -np.inf)
-
-
-def _take(cells: Cells, chosen: np.ndarray) -> Cells:
-    return tuple(part[chosen] for part in cells)

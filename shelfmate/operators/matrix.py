@@ -4,11 +4,12 @@ A join followed by a sum gives the same answer, but makes a Spark row of every t
 one matrix can be broadcast, shuffles them all. Scoring has hundreds of terms for every rating.
 Here the left rows are hashed into blocks and the right columns into stripes. A tile receives one
 block, and once each the stripe's part of the right rows that the block refers to. Terms are added
-up inside the tile and are never shuffled.
+up inside the tile, in ordinary floating point, and are never shuffled.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from typing import Literal
 
@@ -18,42 +19,99 @@ from pyspark.sql import functions as F
 
 from shelfmate.functions import kernels
 from shelfmate.functions.keys import hash_bucket
-from shelfmate.operators.joins import fits_broadcast, lookup, pair_join
-from shelfmate.operators.vectors import pack, unpack
+from shelfmate.operators.joins import fits_broadcast, keep_matching, lookup, pair_join
 from shelfmate.operators.windows import top_k
 from shelfmate.session import MATRIX_TILE_ENTRIES, side_by_side
 from shelfmate.sources.scratch import materialize
-from shelfmate.sources.sizes import concatenate, project, size_of, summarize
+from shelfmate.sources.sizes import concatenate, most_rows, project, summarize
 
-# A left and a right matrix, each a table of three columns: row id, column id and value.
+# A left and a right matrix, each a table of row id, column id and value.
 Product = tuple[DataFrame, DataFrame]
 
-CELLS = "row bigint, column bigint, value double"
-ROW_LISTS = "row bigint, columns array<bigint>, values array<double>"
 # What matches a left column with a right row.
 LINK = ["inner", "product"]
+LEFT = [*LINK, "row", "factor"]
+RIGHT = [*LINK, "column", "weight"]
+CELL = ["row", "column"]
 # A block is copied to every stripe, so it is kept smaller than the stripe beside it.
 STRIPE_TO_BLOCK_RATIO = 4
 # One task copies the slices of a much used right row to this many blocks.
 SLICES_PER_TASK = 16
 
 
-def multiply(*products: Product, unseen_only: bool = False) -> DataFrame:
-    """Multiply each pair of matrices, and add the products up.
-
-    Returns ``(row, column, value)`` for every cell with at least one term, even if the terms add
-    up to zero. If the right matrices hold whole numbers, terms are added without rounding, so a
-    value depends neither on the tiling nor on how it is divided among the products.
+@dataclass(frozen=True)
+class Factors:
+    """A sum of matrix products, as one table of ``LEFT`` entries and one of ``RIGHT`` entries.
 
-    ``unseen_only`` masks the cells in which the first left matrix has an entry. The first right
-    matrix then needs a diagonal entry, zero if need be, for every column that can be reached.
+    Further whole-number columns on the left are labels. Entries with different labels are
+    multiplied separately, and the cells bear their labels. The ``(row, column)`` cells listed in
+    ``excluded`` are left out of every result.
     """
 
-    def all_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from kernels.SparseTile(pa.Table.from_batches(batches), unseen_only).all_cells()
+    left: DataFrame
+    right: DataFrame
+    excluded: DataFrame | None = None
+
+    @classmethod
+    def of(cls, *products: Product, unseen_only: bool = False) -> "Factors":
+        """Store the matrices. ``unseen_only`` excludes the cells that the first left one fills."""
+        matrices = [partial(materialize, matrix) for product in products for matrix in product]
+        stored = side_by_side(products[0][0].sparkSession, matrices)
+        lefts = [_entries(m, n, "row", "inner", "factor") for n, m in enumerate(stored[::2])]
+        rights = [_entries(m, n, "inner", "column", "weight") for n, m in enumerate(stored[1::2])]
+        excluded = project(lefts[0], "row", column="inner") if unseen_only else None
+        return cls(concatenate(*lefts), concatenate(*rights), excluded)
+
+    def transposed(self) -> "Factors":
+        return Factors(
+            project(self.right, *LINK, row="column", factor="weight"),
+            project(self.left, *LINK, column="row", weight="factor"),
+            self.excluded and project(self.excluded, row="column", column="row"),
+        )
+
+    def of_rows(self, rows: DataFrame) -> "Factors":
+        """Keep only what the given rows of the result need."""
+        ids = project(rows, "row")
+        left = materialize(lookup(self.left, ids, "row", "left_semi"))
+        return Factors(
+            left,
+            materialize(keep_matching(self.right, project(left, *LINK))),
+            self.excluded and materialize(lookup(self.excluded, ids, "row", "left_semi")),
+        )
+
+    def cells(self, best: int | None = None, decimals: int | None = None) -> DataFrame:
+        """Return ``(row, column, value)`` for every cell with a term, even if the sum is zero.
+
+        With ``best``, a tile gives only that many cells of each row: the largest after rounding to
+        ``decimals``, ties to the smaller column. A row may span tiles, so rank them afterwards.
+        """
+        labels = [name for name in self.left.columns if name not in LEFT]
+        order = [(name, "ascending") for name in LINK]
+
+        def cells_of_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            records = pa.Table.from_batches(batches).sort_by(order)
+            for cells in kernels.multiply_tile(records):
+                cells = kernels.best_of_rows(cells, best, decimals) if best else cells
+                for name in labels:
+                    cells = cells.append_column(name, pa.repeat(records[name][0], len(cells)))
+                yield cells
+
+        left, right = project(self.left, *labels, *LEFT), project(self.right, *RIGHT)
+        if self.excluded:
+            # One more product adds NaN to the excluded cells, which keeps them from the best.
+            link = {"inner": "column", "product": "-1"}
+            spoilt = project(self.excluded, **link, row="row", factor="double('NaN')")
+            columns = summarize(self.excluded, "column")
+            identity = project(columns, **link, column="column", weight="1D")
+            left, right = concatenate(left, spoilt), concatenate(right, identity)
+        schema = "row bigint, column bigint, value double" + "".join(f", {n} int" for n in labels)
+        cells = _tiles(left, right, labels).applyInArrow(cells_of_tile, schema)
+        return cells.where("NOT isnan(value)") if self.excluded else cells
 
-    tiles, _ = _tiles(products)
-    return tiles.applyInArrow(all_cells, CELLS)
+
+def multiply(*products: Product, unseen_only: bool = False) -> DataFrame:
+    """Multiply each pair of matrices, and add the products up to ``(row, column, value)``."""
+    return Factors.of(*products, unseen_only=unseen_only).cells()
 
 
 def multiply_top_k(
@@ -68,93 +126,66 @@ def multiply_top_k(
     Values are compared after rounding to ``decimals``, if given; ties go to the smaller id, and a
     sum that is not a number comes last. The other cells never leave their tile.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-
-    def best_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = kernels.SparseTile(pa.Table.from_batches(batches), unseen_only)
-        keep = tile.best_of_each_row if per == "row" else tile.best_of_each_column
-        yield from keep(k, decimals)
+    factors = Factors.of(*products, unseen_only=unseen_only)
+    if per == "row":
+        return rank_cells(factors.cells(k, decimals), k, decimals)
+    ranked = rank_cells(factors.transposed().cells(k, decimals), k, decimals)
+    return ranked.selectExpr("column AS row", "row AS column", "value", "rank")
 
-    tiles, n_stripes = _tiles(products)
-    cells = tiles.applyInArrow(best_cells, f"{CELLS}, rank int")
-    return cells if per == "row" and n_stripes == 1 else _best_of_tiles(cells, k, per, decimals)
 
+def rank_cells(cells: DataFrame, k: int, decimals: int | None = None) -> DataFrame:
+    """Merge the best cells that the tiles have found for each row."""
+    value = F.col("value") if decimals is None else F.round("value", decimals)
+    return top_k(cells, "row", [F.isnan(value), value.desc(), F.asc("column")], k)
 
-def multiply_top_lists(*products: Product, k: int) -> DataFrame:
-    """Give each ``row`` of ``multiply_top_k`` as lists of ``columns`` and ``values``, best first.
 
-    With one stripe a row lies whole in its tile, so its list is made there and never shuffled.
-    """
-    if k < 1:
-        raise ValueError("k must be at least 1")
+def block_entries(table: DataFrame) -> int:
+    """Return about how many left entries one tile holds."""
+    return max(1, MATRIX_TILE_ENTRIES.get(table.sparkSession) // STRIPE_TO_BLOCK_RATIO)
 
-    def best_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = kernels.SparseTile(pa.Table.from_batches(batches))
-        yield from map(kernels.gather_rows, tile.best_of_each_row(k, None))
 
-    tiles, n_stripes = _tiles(products)
-    lists = tiles.applyInArrow(best_lists, ROW_LISTS)
-    if n_stripes == 1:
-        return lists
-    names = {"column": "columns", "value": "values"}
-    best = _best_of_tiles(unpack(lists, "row", names), k, "row", None)
-    return pack(best, "row", {"rank": "ranks", **names}).drop("ranks")
+def _entries(matrix: DataFrame, number: int, *names: str) -> DataFrame:
+    row, column, value, *labels = matrix.columns
+    typed = [f"bigint(`{row}`)", f"bigint(`{column}`)", f"double(`{value}`)"]
+    columns = dict(zip(names, typed)) | {name: f"int({name})" for name in labels}
+    return project(matrix, product=str(number), **columns)
 
 
-def _best_of_tiles(cells: DataFrame, k: int, per: str, decimals: int | None) -> DataFrame:
-    """Merge the best cells that each tile has found for a row or column."""
-    value = F.col("value") if decimals is None else F.round("value", decimals)
-    merit = F.nanvl(value, F.lit(-math.inf))
-    return top_k(cells, per, [merit.desc(), F.asc("column" if per == "row" else "row")], k)
-
-
-def _tiles(products: Sequence[Product]) -> tuple[GroupedData, int]:
-    """Group slices of the matrices into tiles, one to a task. Also returns the stripe count."""
-    lefts, rights = zip(*products)
-    left = _entries(lefts, "rows", "inner", "left")
-    right = _entries(rights, "inner", "columns", "right")
-    n_blocks, n_stripes = _grid(left, right)
-    blocked = left.withColumn("block", hash_bucket(n_blocks, "rows"))
-    striped = _slices(right.withColumn("stripe", hash_bucket(n_stripes, "columns")), "stripe")
+def _tiles(left: DataFrame, right: DataFrame, labels: list[str]) -> GroupedData:
+    """Group slices of the matrices into tiles, each block and stripe in a task of its own."""
+    n_blocks, n_stripes = _grid(left, right, labels)
+    blocked = left.withColumn("block", hash_bucket(n_blocks, "row", *labels))
+    striped = right.withColumn("stripe", hash_bucket(n_stripes, "column"))
+    stripes = _slices(striped, "column", "weight")
     if n_stripes == 1 and fits_broadcast(right):
-        blocks = _slices(blocked.repartitionById(n_blocks, "block"), "block")
-        return blocks.join(F.broadcast(striped), LINK).groupBy("block"), n_stripes
-    writes = [partial(materialize, slices) for slices in (_slices(blocked, "block"), striped)]
+        blocks = _slices(blocked.repartitionById(n_blocks, "block"), "row", "factor")
+        return blocks.join(F.broadcast(stripes), LINK).groupBy("block", *labels)
+    writes = [partial(materialize, side) for side in (_slices(blocked, "row", "factor"), stripes)]
     blocks, stripes = side_by_side(left.sparkSession, writes)
     tiles = pair_join(blocks, stripes, LINK, ["inner", "block"], SLICES_PER_TASK).selectExpr(
         "*", f"block * {n_stripes} + stripe AS tile"
     )
-    return tiles.repartitionById(n_blocks * n_stripes, "tile").groupBy("tile"), n_stripes
-
-
-def _entries(matrices: Sequence[DataFrame], *names: str) -> DataFrame:
-    """Put the entries of one side of all the products into one table."""
-    parts = []
-    for number, matrix in enumerate(matrices):
-        row, column, value = matrix.columns
-        typed = [f"bigint(`{row}`)", f"bigint(`{column}`)", f"double(`{value}`)"]
-        parts.append(project(materialize(matrix), product=str(number), **dict(zip(names, typed))))
-    return concatenate(*parts)
+    return tiles.repartitionById(n_blocks * n_stripes, "tile").groupBy("tile", *labels)
 
 
-def _slices(entries: DataFrame, part: str) -> DataFrame:
+def _slices(entries: DataFrame, *listed: str) -> DataFrame:
     """Pack entries into aligned lists, which are far cheaper to copy and hand over than rows."""
-    lists = [name for name in entries.columns if name not in (*LINK, part)]
     # A list would skip a null, and so fall out of step with the other.
-    complete = entries.where(" AND ".join(f"`{name}` IS NOT NULL" for name in lists))
-    return complete.groupBy(*LINK, part).agg(*(F.collect_list(c).alias(c) for c in lists))
+    complete = entries.where(" AND ".join(f"`{name}` IS NOT NULL" for name in listed))
+    lists = (F.collect_list(name).alias(f"{name}s") for name in listed)
+    return complete.groupBy(*(name for name in entries.columns if name not in listed)).agg(*lists)
 
 
-def _grid(left: DataFrame, right: DataFrame) -> tuple[int, int]:
+def _grid(left: DataFrame, right: DataFrame, labels: list[str]) -> tuple[int, int]:
     """Choose enough blocks and stripes for every tile to fit a task and every core to have one."""
     spark = left.sparkSession
     capacity = MATRIX_TILE_ENTRIES.get(spark)
-    n_blocks = max(1, math.ceil(size_of(left).rows * STRIPE_TO_BLOCK_RATIO / capacity))
-    heaviest = size_of(right).rows
+    n_blocks = max(1, math.ceil(most_rows(left) / block_entries(left)))
+    heaviest = most_rows(right)
     if n_blocks > 1 and heaviest > capacity:
         lengths = materialize(summarize(right, *LINK, n="count(*)"))
-        wanted = left.select(*LINK, hash_bucket(n_blocks, "rows").alias("block")).distinct()
+        block = hash_bucket(n_blocks, "row", *labels).alias("block")
+        wanted = left.select(*LINK, block).distinct()
         loads = summarize(lookup(wanted, lengths, LINK), "block", load="sum(n)")
         heaviest = loads.agg(F.max("load")).first()[0] or 0
     n_stripes = max(1, math.ceil(heaviest / capacity))

@@ -3,31 +3,46 @@
 A user's score for item ``j`` is the sum of ``rating(i) * C(i, j)`` over the items ``i`` they
 rated. An item is a candidate if it has at least one such term, even when the sum is zero or
 negative. Lists are ``(user_id, rank, item_id, score)``: score descending, ties to the smaller item.
-Terms are added exactly and rounded at the end, so no division of the work can change a list.
+
+No division of the work can change a score. Ratings such as half stars add up exactly as they are.
+A user with ratings such as 3.7 has them cut into digits, which are multiplied and added separately.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.functions.kernels import DIGIT_BITS
-from shelfmate.functions.keys import RANKING_DECIMALS
+from shelfmate.functions.keys import RANKING_DECIMALS, hash_bucket
 from shelfmate.operators.cooccurrence import counts_and_giants
+from shelfmate.operators.digits import add_digits, split_digits
 from shelfmate.operators.joins import fan_out_tasks, join_unique, keep_matching, lookup, pair_join
-from shelfmate.operators.matrix import Product, multiply, multiply_top_k, multiply_top_lists
+from shelfmate.operators.matrix import Factors, Product, block_entries, multiply_top_k
 from shelfmate.operators.pairs import ITEM_PAIR, Giants
 from shelfmate.operators.ratings import PAIR, rater_counts, with_popularity_rank
+from shelfmate.operators.threshold import find_contenders, measure_rows, outline
 from shelfmate.operators.vectors import pack
 from shelfmate.operators.windows import top_k
 from shelfmate.session import HOT_KEY_ROWS
 from shelfmate.sources.scratch import materialize
-from shelfmate.sources.sizes import concatenate, project, summarize
+from shelfmate.sources.sizes import concatenate, having, project, summarize
 
 LIST_LENGTH = 10
 
 
-def partial_scores(ratings: DataFrame, counts: DataFrame) -> DataFrame:
-    """Spell out every term as ``(user_id, source_item_id, item_id, partial_score)``."""
-    return pair_join(materialize(ratings), materialize(counts), "item_id", "user_id").select(
+def partial_scores(
+    ratings: DataFrame, counts: DataFrame, giants: Giants | None = None
+) -> DataFrame:
+    """Spell out every term as ``(user_id, source_item_id, item_id, partial_score)``.
+
+    Only the count rows of the rated items are shuffled or broadcast, and only those rows get the
+    share of the ``giants`` that the counts leave out.
+    """
+    ratings = materialize(_rating_matrix(ratings))
+    items = materialize(summarize(ratings, "item_id"))
+    needed = lookup(project(counts, *ITEM_PAIR, "n_users"), items, "item_id", "left_semi")
+    if giants:
+        shared = giants.pairs_with(items).selectExpr("other_item_id", "item_id", "1L")
+        needed = summarize(needed.union(shared), *ITEM_PAIR, n_users="sum(n_users)")
+    return pair_join(ratings, materialize(needed), "item_id", PAIR).select(
         "user_id",
         F.col("item_id").alias("source_item_id"),
         F.col("other_item_id").alias("item_id"),
@@ -36,16 +51,21 @@ def partial_scores(ratings: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def sum_scores(partials: DataFrame) -> DataFrame:
-    """Add terms up to ``(user_id, item_id, score)``, for callers who filter or reweight them."""
-    return partials.groupBy(*PAIR).agg(F.sum("partial_score").alias("score"))
+    """Add finite terms up to ``(user_id, item_id, score)``, the same in whatever order they come.
+
+    Terms that have a ``place`` are digits already, as ``digits.split_digits`` makes them.
+    """
+    if "place" not in partials.columns:
+        partials = split_digits(partials.select(*PAIR, "partial_score"), "partial_score")
+    return add_digits(partials, PAIR, "partial_score").toDF(*PAIR, "score")
 
 
 def all_scores(
     ratings: DataFrame, counts: DataFrame, unrated_only: bool = False, giants: Giants | None = None
 ) -> DataFrame:
-    """Equal ``sum_scores(partial_scores(ratings, counts))``, without making rows of the terms."""
-    cells = multiply(*_products(ratings, counts, giants), unseen_only=unrated_only)
-    return cells.select(*score_columns(ratings))
+    """Give every candidate its ``(user_id, item_id, score)``, without making rows of the terms."""
+    plain, others = _plain_factors_and_other_scores(ratings, counts, unrated_only, giants)
+    return concatenate(plain.cells().select(*score_columns(ratings)), *others)
 
 
 def top_k_per_user(scores: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -64,8 +84,33 @@ def best_items(
 
     ``giants`` are the accounts, if any, that the counts leave out.
     """
-    cells = multiply_top_k(*_products(ratings, counts, giants), k=k, unseen_only=unrated_only)
-    return _as_list(cells.select("rank", *score_columns(ratings)))
+    rated = materialize(_rating_matrix(ratings))
+    scores = contending_scores(rated, counts, k, unrated_only, giants)
+    # The tiles have made the cut that a window would otherwise repeat before its shuffle.
+    return top_k_per_user(scores.repartition(fan_out_tasks(rated), "user_id"), k)
+
+
+def contending_scores(
+    ratings: DataFrame, counts: DataFrame, k: int, unrated_only: bool, giants: Giants | None
+) -> DataFrame:
+    """Return a few rows of ``all_scores`` per user, among which are their ``k`` best.
+
+    However many hits and giants there are, their long rows are read only as far as a bound on the
+    rest leaves a list in doubt.
+    """
+    rated = materialize(_rating_matrix(ratings))
+    factors = _factors(rated, counts, giants, unrated_only)
+    found = find_contenders(factors, k)
+    user, item, score = score_columns(ratings)
+    scores = [found.cells.select(user, item, score)]
+    if found.shortlisted:
+        targets = materialize(found.shortlisted.select(user, item))
+        digits = split_digits(rated, "rating")
+        terms = terms_behind(targets, digits, _stored_counts(factors), giants, "place")
+        scores.append(sum_scores(terms))
+    if found.unsettled:
+        scores.append(_scores_by_digits(rated, found.unsettled, factors, giants))
+    return concatenate(*scores)
 
 
 def recommend(
@@ -85,17 +130,6 @@ def recommend(
     return best_items(scored, counts, k, unrated_only, giants)
 
 
-def recommend_lists(ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Equal ``ranked_lists(recommend(ratings, k))``, without making rows of the entries."""
-    ratings = materialize(ratings)
-    user, item = (ratings.schema[name].dataType.simpleString() for name in PAIR)
-    return multiply_top_lists(*_products(ratings, *counts_and_giants(ratings)), k=k).select(
-        F.col("row").cast(user).alias("user_id"),
-        F.col("columns").cast(f"array<{item}>").alias("item_ids"),
-        F.col("values").alias("scores"),
-    )
-
-
 def ratings_of(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Keep the ratings of the users that appear in ``users``."""
     return materialize(keep_matching(ratings, project(users, "user_id")))
@@ -104,42 +138,36 @@ def ratings_of(ratings: DataFrame, users: DataFrame) -> DataFrame:
 def totals_per_giant(values: DataFrame, giants: Giants) -> DataFrame:
     """Add up a ``(user_id, item_id, value)`` matrix per user over the items of each giant.
 
-    Values are cut into binary digits, whose sums are exact, so a total may take a few rows.
+    Further columns are labels, which get separate totals.
     """
-    top = f"coalesce(floor(log2(abs(value)) / {DIGIT_BITS} + 0.5), 0)"
-
-    def below(place: str) -> str:
-        return f"value % pow(2, greatest(({place} - 0.5D) * {DIGIT_BITS}, -1074))"
-
-    digit = f"if(n = 0, value, {below('top - n + 1')}) - if(n = 3, 0, {below('top - n')})"
-    digits = (
-        values.toDF(*PAIR, "value")
-        .selectExpr("*", f"{top} AS top", "explode(array(0, 1, 2, 3)) AS n")
-        .selectExpr(*PAIR, "n", "top - n AS place", f"{digit} AS digit")
-        .where("n = 0 OR digit != 0")
-    )
-    shared = pair_join(digits, project(giants.members, "giant", "item_id"), "item_id", PAIR)
-    return summarize(shared, "user_id", "giant", "place", total="sum(digit)").drop("place")
+    user, item, value, *labels = values.columns
+    entries = project(values, *labels, user_id=user, item_id=item, value=value)
+    shared = pair_join(entries, project(giants.members, "giant", "item_id"), "item_id", PAIR)
+    totals = summarize(shared, "user_id", "giant", *labels, total="sum(value)")
+    return totals.select("user_id", "giant", "total", *labels)
 
 
 def recommend_from_neighbours(
     ratings: DataFrame, neighbours: DataFrame, k: int = LIST_LENGTH
 ) -> DataFrame:
     """List each user's best unrated items by a model of ``(item_id, other_item_id, weight)``."""
-    reachable = neighbours.select("other_item_id").distinct()
-    diagonal = reachable.select("other_item_id", "other_item_id", F.lit(0.0))
-    product = _rating_matrix(ratings), neighbours.select(*ITEM_PAIR, "weight").union(diagonal)
+    product = _rating_matrix(ratings), project(neighbours, *ITEM_PAIR, "weight")
     cells = multiply_top_k(product, k=k, decimals=RANKING_DECIMALS, unseen_only=True)
     return _as_list(cells.select("rank", *score_columns(ratings)))
 
 
 def item_audiences(ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Rank for each item the ``k`` users who score it highest and have not rated it."""
+    """Rank for each item the ``k`` users who score it highest and have not rated it.
+
+    This is the transposed product, whose long rows are the raters of the hits.
+    """
     ratings = materialize(ratings)
-    products = _products(ratings, *counts_and_giants(ratings))
-    cells = multiply_top_k(*products, k=k, per="column", unseen_only=True)
-    user, item, score = score_columns(ratings)
-    return cells.select(item, "rank", user, score)
+    counts, giants = counts_and_giants(ratings)
+    plain, others = _plain_factors_and_other_scores(ratings, counts, True, giants)
+    cells = find_contenders(plain.transposed(), k, exact=True).cells.toDF("column", "row", "value")
+    scores = concatenate(cells.select(*score_columns(ratings)), *others)
+    best = top_k(scores, "item_id", [F.desc("score"), F.asc("user_id")], k)
+    return best.select("item_id", "rank", "user_id", "score")
 
 
 def popular_items(ratings: DataFrame, users: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
@@ -190,13 +218,17 @@ def recommend_with_fallback(
 
 
 def terms_behind(
-    targets: DataFrame, ratings: DataFrame, counts: DataFrame, giants: Giants | None = None
+    targets: DataFrame,
+    ratings: DataFrame,
+    counts: DataFrame,
+    giants: Giants | None = None,
+    *carried: str,
 ) -> DataFrame:
     """Repeat each ``(user_id, item_id)`` target, a few per user, for every term of its score.
 
-    Adds ``source_item_id``, ``n_users`` and ``partial_score``.
+    Adds ``source_item_id``, ``n_users``, ``partial_score`` and the ratings' ``carried`` columns.
     """
-    sources = project(ratings, "user_id", other_item_id="item_id", source_rating="rating")
+    sources = project(ratings, "user_id", *carried, other_item_id="item_id", source_rating="rating")
     pairs = lookup(sources, materialize(targets), "user_id")
     terms = lookup(pairs, materialize(counts), ITEM_PAIR, "left" if giants else "inner")
     if giants:
@@ -206,6 +238,7 @@ def terms_behind(
         "other_item_id AS source_item_id",
         "n_users",
         "source_rating * n_users AS partial_score",
+        *carried,
     )
 
 
@@ -255,13 +288,47 @@ def giant_products(rated: DataFrame, giants: Giants | None) -> list[Product]:
     return [(totals_per_giant(rated, giants), project(giants.members, "giant", "item_id", one="1"))]
 
 
-def _products(ratings: DataFrame, counts: DataFrame, giants: Giants | None) -> list[Product]:
-    """Express the scores as a sum of products, the first of which has a full diagonal."""
-    rated, weights = materialize(_rating_matrix(ratings)), project(counts, *ITEM_PAIR, "n_users")
-    if giants:
-        items = summarize(giants.members, "item_id")
-        weights = concatenate(weights, project(items, "item_id", other="item_id", n_users="0L"))
-    return [(rated, weights), *giant_products(rated, giants)]
+def _factors(
+    rated: DataFrame, counts: DataFrame, giants: Giants | None, unrated_only: bool = False
+) -> Factors:
+    """Express the scores as a sum of products, the first of which is with the counts."""
+    product = rated, project(counts, *ITEM_PAIR, "n_users")
+    return Factors.of(product, *giant_products(rated, giants), unseen_only=unrated_only)
+
+
+def _stored_counts(factors: Factors) -> DataFrame:
+    first = having(factors.right, "product = 0")
+    return project(first, item_id="inner", other_item_id="column", n_users="weight")
+
+
+def _plain_factors_and_other_scores(
+    ratings: DataFrame, counts: DataFrame, unrated_only: bool, giants: Giants | None
+) -> tuple[Factors, list[DataFrame]]:
+    """Return the factors of the users whom a tile scores exactly, and all scores of any others."""
+    rated = materialize(_rating_matrix(ratings))
+    factors = _factors(rated, counts, giants, unrated_only)
+    if outline(factors).plain:
+        return factors, []
+    work = measure_rows(factors)
+    others = _scores_by_digits(rated, having(work.rows, "NOT plain"), factors, giants)
+    return factors.of_rows(having(work.rows, "plain")), [others]
+
+
+def _scores_by_digits(
+    rated: DataFrame, rows: DataFrame, factors: Factors, giants: Giants | None
+) -> DataFrame:
+    """Score all candidates of some measured ``rows``, multiplying each place of digits by itself.
+
+    Since Spark adds the results up, a user with too many ratings for a tile can be cut into parts.
+    """
+    users = project(rows, user_id="row", n_parts=f"ceil(n_factors / {block_entries(rows)})")
+    own = lookup(rated, users, "user_id")
+    parts = own.select(*PAIR, "rating", hash_bucket(F.col("n_parts"), "item_id").alias("part"))
+    digits = materialize(split_digits(parts, "rating"))
+    cells = _factors(digits, _stored_counts(factors), giants).cells()
+    user, item, _ = score_columns(rated)
+    scores = sum_scores(cells.select(user, item, "place", F.col("value").alias("partial_score")))
+    return join_unique(scores, rated, PAIR, "left_anti") if factors.excluded else scores
 
 
 def score_columns(ratings: DataFrame) -> list[Column]:

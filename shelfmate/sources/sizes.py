@@ -59,6 +59,11 @@ def size_of(table: DataFrame) -> Size:
     return known(table).ceiling
 
 
+def most_rows(table: DataFrame) -> int:
+    """Return a number of rows that a table does not exceed, measuring it only if none is known."""
+    return (known(table).ceiling or size_of(table)).rows
+
+
 def project(table: DataFrame, /, *columns: str, **named: str) -> DataFrame:
     """Select columns and named SQL expressions, which must be cheap and not lengthen any value."""
     projected = table.selectExpr(*columns, *(f"{sql} AS `{name}`" for name, sql in named.items()))
@@ -69,7 +74,12 @@ def summarize(table: DataFrame, /, *keys: str, **aggregates: str) -> DataFrame:
     """Group by ``keys`` and compute named SQL aggregates, each of a fixed-width type."""
     columns = [F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items()]
     summary = table.groupBy(*keys).agg(*columns) if columns else table.select(*keys).distinct()
-    return remember(summary, Known(_ceiling(table, summary)))
+    return no_larger_than(table, summary)
+
+
+def no_larger_than(source: DataFrame, derived: DataFrame) -> DataFrame:
+    """Declare that a table has at most the rows of another, and no longer values."""
+    return remember(derived, Known(_ceiling(source, derived)))
 
 
 def having(table: DataFrame, condition: str | Column) -> DataFrame:

@@ -1,10 +1,12 @@
 """The plans have the shape that they need at scale, and results survive failing tasks."""
 
+from collections import defaultdict
+
 import pytest
 
 from shelfmate.operators.cooccurrence import cooccurrence_counts
 from shelfmate.operators.joins import lookup
-from shelfmate.operators.scoring import ranked_lists, recommend, recommend_lists
+from shelfmate.operators.scoring import ranked_lists, recommend
 from shelfmate.queries import rating_files, sales
 from shelfmate.session import HOT_KEY_ROWS
 from shelfmate.sources.scratch import materialize, scratch_scope
@@ -64,17 +66,19 @@ def test_item_pairs_are_counted_before_any_shuffle(session, plan_of):
     assert "HashAggregate" in just_above_the_join
 
 
-def test_lists_made_in_the_tiles_equal_regrouped_ones(session):
-    ratings = rating_table(session, RATINGS)
-    direct, regrouped = recommend_lists(ratings, 3), ranked_lists(recommend(ratings, 3))
-    assert direct.dtypes == regrouped.dtypes
-    assert sorted(direct.collect()) == sorted(regrouped.collect())
+def test_gathered_lists_are_in_the_order_of_their_ranks(session):
+    expected = defaultdict(lambda: ([], []))
+    for user, _, item, score in sorted(best_per_group(score_all(RATINGS), 3)):
+        expected[user][0].append(item)
+        expected[user][1].append(score)
+    got = ranked_lists(recommend(rating_table(session, RATINGS), 3)).collect()
+    assert sorted(got) == [(user, *lists) for user, lists in expected.items()]
 
 
-def test_lists_from_a_single_stripe_are_not_shuffled(spark, plan_of):
-    tree = plan_of(recommend_lists(rating_table(spark, RATINGS))).split("\n\n")[0]
+def test_spark_ranks_and_gathers_the_lists_in_one_shuffle(spark, plan_of):
+    tree = plan_of(ranked_lists(recommend(rating_table(spark, RATINGS)))).split("\n\n")[0]
     above_the_tiles, _ = tree.split("FlatMapGroupsInArrow")
-    assert "Exchange" not in above_the_tiles
+    assert above_the_tiles.count("Exchange") == 1 and "WindowGroupLimit" in above_the_tiles
 
 
 def test_a_hot_user_is_stored_in_short_pieces_on_the_way_to_item_ratings(spark, tmp_path):

@@ -3,7 +3,6 @@
 import math
 import random
 from collections import Counter, defaultdict
-from fractions import Fraction
 from unittest.mock import patch
 
 import pyarrow as pa
@@ -17,6 +16,7 @@ from tests.helpers import best_per_group, groups_of, rows, table
 
 VALUES = [-2.0, -1.0, 0.0, 0.5, 1.0, 1.0, 1.0, 3.0]
 POSITIVE = [1.0, 1.0, 2.0, 7.0]
+LABELLED = "a bigint, b bigint, v double, label int"
 
 
 def product(left, right, unseen_only=False):
@@ -96,24 +96,22 @@ def entries(first, second, values):
     return st.dictionaries(st.tuples(first, second), st.sampled_from(values), max_size=60)
 
 
-def tile_of(left, right, unseen_only=False):
+def tile_of(left, right):
     rows_of, columns_of = groups_of(flipped(left)), groups_of(right)
     records = [
         {
-            "inner": inner,
-            "product": 0,
             "rows": list(rows_of[inner]),
-            "left": [left[row, inner] for row in rows_of[inner]],
+            "factors": [left[row, inner] for row in rows_of[inner]],
             "columns": list(columns_of[inner]),
-            "right": [right[inner, column] for column in columns_of[inner]],
+            "weights": [right[inner, column] for column in columns_of[inner]],
         }
         for inner in rows_of.keys() & columns_of.keys()
     ]
-    return kernels.SparseTile(pa.Table.from_pylist(records), unseen_only)
+    return pa.Table.from_pylist(records)
 
 
-def cells(batches, *columns):
-    return Counter(tuple(map(cell.get, columns)) for batch in batches for cell in batch.to_pylist())
+def cells(batches):
+    return Counter(tuple(cell.values()) for batch in batches for cell in batch.to_pylist())
 
 
 @settings(max_examples=400, deadline=None, database=None)
@@ -123,35 +121,20 @@ def cells(batches, *columns):
     long_row=st.lists(st.sampled_from(POSITIVE), min_size=60, max_size=90)
     | st.lists(st.sampled_from(VALUES), min_size=1),
     k=st.integers(1, 4),
-    unseen_only=st.booleans(),
     batch_size=st.sampled_from([1, 40, 10_000]),
 )
-def test_one_tile_keeps_the_best_cells_of_each_row_and_column(
-    left, right, long_row, k, unseen_only, batch_size
-):
+def test_one_tile_gives_all_cells_and_the_best_of_each_row(left, right, long_row, k, batch_size):
     left = {(row, 0): VALUES[row % 8] for row in range(10)} | left
-    diagonal = {(inner, inner): 0.0 for inner in range(9)}
-    right = diagonal | {(0, column): value for column, value in enumerate(long_row)} | right
-    tile, expected = tile_of(left, right, unseen_only), product(left, right, unseen_only)
-    with patch.object(kernels, "CELLS_PER_BATCH", batch_size):
-        by_row = cells(tile.best_of_each_row(k, None), "row", "rank", "column", "value")
-        by_column = cells(tile.best_of_each_column(k, None), "column", "rank", "row", "value")
-    assert by_row == best_per_group(expected, k)
-    assert by_column == best_per_group(flipped(expected), k)
-
-
-@settings(max_examples=200, deadline=None, database=None)
-@given(
-    terms=st.lists(st.tuples(st.floats(-1e9, 1e9), st.integers(0, 10**6)), min_size=1),
-    neighbour=st.floats(allow_nan=False, allow_infinity=False),
-)
-def test_a_sum_depends_neither_on_its_order_nor_on_the_rows_beside_it(terms, neighbour):
-    def total(terms, others):
-        left = {(0, n): factor for n, (factor, _) in enumerate(terms)} | others
-        right = {(n, 0): float(count) for n, (_, count) in enumerate(terms)}
-        return next(tile_of(left, right).all_cells())["value"][0].as_py()
-
-    halves = [(factor, part) for factor, n in reversed(terms) for part in (n // 2, n - n // 2)]
-    exact = float(sum(Fraction(factor) * count for factor, count in terms))
-    assert total(terms, {}) == total(halves, {(1, 0): neighbour})
-    assert total(terms, {}) == pytest.approx(exact, rel=1e-15, abs=1e-300)
+    right = {(0, column): value for column, value in enumerate(long_row)} | right
+    expected = product(left, right)
+    with patch.object(kernels, "TERMS_PER_BATCH", batch_size):
+        batches = list(kernels.multiply_tile(tile_of(left, right)))
+    assert cells(batches) == Counter((*cell, value) for cell, value in expected.items())
+    best = Counter((row, column, value) for row, _, column, value in best_per_group(expected, k))
+    assert cells(kernels.best_of_rows(batch, k) for batch in batches) == best
+
+
+def test_entries_with_different_labels_are_multiplied_separately(session):
+    left = table(session, [(1, 0, 2.0, 7), (1, 1, 3.0, 7), (1, 1, 5.0, -1)], LABELLED)
+    (right,) = tables(session, {(0, 9): 10.0, (1, 9): 100.0})
+    assert set(rows(multiply((left, right)))) == {(1, 9, 320.0, 7), (1, 9, 500.0, -1)}
