@@ -16,6 +16,7 @@ from shelfmate.operators.pairs import (
     ITEM_PAIR,
     Giants,
     contending_pairs,
+    count_pairs,
     count_partners,
     describe_both,
     frequent_sets,
@@ -42,7 +43,7 @@ def cooccurrence_counts(ratings: DataFrame) -> DataFrame:
 
 def unordered_counts(ratings: DataFrame) -> DataFrame:
     """Return the half of the matrix in which the smaller id comes first."""
-    return _count_users(item_pairs(rating_members(ratings)))
+    return count_pairs(rating_members(ratings))[0].toDF(*ITEM_PAIR, "n_users")
 
 
 def counts_and_giants(
@@ -53,9 +54,10 @@ def counts_and_giants(
     One account that rated the whole catalogue would otherwise fill every cell. ``items`` limits
     the counts to the rows of those items.
     """
-    members, giants = set_giants_aside(rating_members(ratings))
     if items is None:
-        return mirror(_count_users(item_pairs(members))), giants
+        counts, giants = count_pairs(rating_members(ratings), spare_giants=True)
+        return mirror(counts.toDF(*ITEM_PAIR, "n_users")), giants
+    members, giants = set_giants_aside(rating_members(ratings))
     wanted = keep_matching(members, project(items, "item_id"))
     others = project(members, "group_id", other_item_id="item_id")
     return _count_users(pair_join(wanted, others, "group_id", "item_id")), giants

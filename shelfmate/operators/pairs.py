@@ -2,7 +2,8 @@
 
 ``members`` is always a table of distinct ``(group_id, item_id)`` rows. Pairs exist only between a
 join and the count right behind it; they are never stored or shuffled. Jobs that need only the best
-or the frequent results set giant groups aside, and do not pair those up at all.
+or the frequent results set giant groups aside, and do not pair those up at all. Groups with the
+same items, such as copies of an account, are paired once for all of them.
 """
 
 from collections.abc import Callable
@@ -13,9 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.operators.joins import (
+    drop_matching,
     fan_out_tasks,
     fits_broadcast,
     keep_matching,
+    known_to_fit,
     large_keys,
     lookup,
     pair_join,
@@ -24,9 +27,16 @@ from shelfmate.operators.vectors import pack
 from shelfmate.operators.windows import top_k
 from shelfmate.session import PAIR_TILE_SIDE
 from shelfmate.sources.scratch import materialize, materialize_with
-from shelfmate.sources.sizes import concatenate, having, project, size_of, summarize
+from shelfmate.sources.sizes import concatenate, having, no_larger_than, project, size_of, summarize
 
 ITEM_PAIR = ["item_id", "other_item_id"]
+# The aggregates that identify a set of items.
+SET_DIGEST = {
+    "n": "count(*)",
+    "first_hash": "bit_xor(xxhash64(item_id))",
+    "second_hash": "sum(hash(item_id))",
+    "third_hash": "sum(shiftright(xxhash64(0, item_id), 32))",
+}
 
 
 @dataclass(frozen=True)
@@ -76,10 +86,17 @@ def find_giants(
     Each group is judged by its own two costs, so there can be any number of giants. If ``members``
     are only some of the groups, ``sharing`` fetches all memberships of the items it is given.
     """
-    sizes = summarize(members, "group_id", n="count(*)")
-    large = having(sizes, F.col("n") > PAIR_TILE_SIDE.get(members.sparkSession))
-    if large.isEmpty():
-        return None
+    large = _large(summarize(members, "group_id", n="count(*)"))
+    return None if large.isEmpty() else _giants_among(large, members, sharing)
+
+
+def _large(sizes: DataFrame) -> DataFrame:
+    return having(sizes, F.col("n") > PAIR_TILE_SIDE.get(sizes.sparkSession))
+
+
+def _giants_among(
+    large: DataFrame, members: DataFrame, sharing: Callable[[DataFrame], DataFrame] | None = None
+) -> Giants | None:
     inside = lookup(members, large, "group_id", "left_semi")
     inside = materialize(inside.withColumnRenamed("group_id", "giant"))
     everybody = sharing(project(inside, "item_id")) if sharing else members
@@ -129,6 +146,36 @@ def item_pairs(members: DataFrame) -> DataFrame:
     return pairs.where("item_id <= other_item_id")
 
 
+def count_pairs(members: DataFrame, spare_giants: bool = False) -> tuple[DataFrame, Giants | None]:
+    """Count the ``n_groups`` behind each pair of items, the smaller first or both the same.
+
+    With ``spare_giants``, the counts leave out the giant groups, which are returned beside them.
+    """
+    distinct, giants = distinct_sets(members, spare_giants)
+    return summarize(item_pairs(distinct), *ITEM_PAIR, n_groups="sum(weight)"), giants
+
+
+def distinct_sets(
+    members: DataFrame, spare_giants: bool = False
+) -> tuple[DataFrame, Giants | None]:
+    """Keep one group for each set of items, with the number of such groups as its ``weight``.
+
+    Sets are compared by their size and an order-free hash of 128 bits. Both add up before the
+    shuffle, so neither a huge group nor a huge class of copies meets in one task.
+    """
+    members, giants = materialize(members), None
+    groups = summarize(members, "group_id", **SET_DIGEST)
+    classes = summarize(groups, *SET_DIGEST, group_id="min(group_id)", weight="count(*)")
+    classes, seen = materialize_with(classes["group_id", "weight", "n"], {"largest": "max(n)"})
+    if spare_giants and (seen["largest"] or 0) > PAIR_TILE_SIDE.get(members.sparkSession):
+        giants = _giants_among(_large(project(groups, "group_id", "n")), members)
+    if giants:
+        # Equal sets have equal costs, so a class is set aside as a whole.
+        classes = materialize(drop_matching(classes, project(giants.members, group_id="giant")))
+    kept = lookup(members, project(classes, "group_id", "weight"), "group_id")
+    return no_larger_than(members, kept) if known_to_fit(classes) else materialize(kept), giants
+
+
 def mirror(pairs: DataFrame) -> DataFrame:
     """Turn a table with one row per unordered item pair into one with a row per direction."""
     return (

@@ -6,9 +6,14 @@ from itertools import combinations
 
 import pytest
 
-from shelfmate.operators.cooccurrence import nearest_neighbours, similar_items_cosine
+from shelfmate.operators.cooccurrence import (
+    cooccurrence_counts,
+    nearest_neighbours,
+    similar_items_cosine,
+)
 from shelfmate.operators.pairs import (
     count_partners,
+    distinct_sets,
     frequent_sets,
     item_pairs,
     mirror,
@@ -35,6 +40,25 @@ def test_mirrored_pairs_are_all_ordered_pairs_of_each_group(session):
     assert rows(mirror(item_pairs(member_table(session, members)))) == Counter(expected)
 
 
+@pytest.mark.parametrize("n_items", [20, 600])
+def test_ten_thousand_copies_of_an_account_cost_the_pairs_of_one(spark, n_items):
+    copies = spark.range(10_000 * n_items).selectExpr("id % 10000", "id DIV 10000")
+    ratings = copies.union(spark.range(2).selectExpr("-1", "id")).toDF("user_id", "item_id")
+    distinct, _ = distinct_sets(ratings.toDF("group_id", "item_id"), spare_giants=True)
+    assert item_pairs(distinct).count() == n_items * (n_items + 1) // 2 + 3
+    items = range(n_items)
+    expected = Counter((i, j, 10_000 + (max(i, j) < 2)) for i in items for j in items)
+    assert rows(cooccurrence_counts(ratings)) == expected
+
+
+def test_sets_that_differ_in_any_way_are_paired_separately(session):
+    sets = [items for size in range(1, 8) for items in combinations(range(-3, 4), size)]
+    members = [(f"g{n}", item) for n, items in enumerate(sets + sets[::3]) for item in items]
+    distinct, _ = distinct_sets(member_table(session, members))
+    weights = {row.group_id: row.weight for row in distinct.collect()}
+    assert Counter(weights.values()) == {1: len(sets) - len(sets[::3]), 2: len(sets[::3])}
+
+
 @pytest.mark.parametrize("n_large", [1, 3, 70])
 def test_top_partners_with_giant_groups(cramped, n_large):
     members = made_up_members(n_large)
