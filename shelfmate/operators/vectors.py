@@ -1,8 +1,8 @@
 """Sparse vectors: long tables packed into aligned lists, one row per user or item, and back.
 
 A whole vector must fit in one row. Where a user or item may be too large for that, pass
-``piece_size``: its vector is then spread over several rows, told apart by a ``piece`` column.
-Unpacking treats both forms alike.
+``piece_size``. Every row then has a ``piece``, from 0, and its vector's ``n_pieces``, however short
+the vector is. In that order the pieces make up the whole. Unpacking treats both forms alike.
 """
 
 from pyspark.sql import DataFrame
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from shelfmate.functions.keys import hash_bucket
 from shelfmate.operators.joins import Keys, key_list, lookup
+from shelfmate.operators.windows import with_preceding
 from shelfmate.sources.scratch import materialize
-from shelfmate.sources.sizes import having, summarize
+from shelfmate.sources.sizes import having, most_rows, summarize
 
 # A suitable number of entries for one piece of a stored vector.
 VECTOR_PIECE = 50_000
@@ -23,19 +24,44 @@ COUNTS = {"other_item_id": "other_item_ids", "n_users": "n_users"}
 
 
 def pack(
-    rows: DataFrame, key: Keys, lists: dict[str, str], piece_size: int | None = None
+    rows: DataFrame,
+    key: Keys,
+    lists: dict[str, str],
+    piece_size: int | None = None,
+    n_tasks: int | None = None,
 ) -> DataFrame:
-    """Gather the columns named by the keys of ``lists`` into lists, sorted by the first of them."""
-    keys = key_list(key)
+    """Gather the columns named by the keys of ``lists`` into lists, sorted by the first of them.
+
+    With ``n_tasks``, the result is partitioned like a table with that many buckets.
+    """
+    keys, totals = key_list(key), []
     if piece_size:
-        rows = materialize(rows)
-        sizes = summarize(rows, *keys, n_pieces=f"ceil(count(*) / {piece_size})")
-        large = having(sizes, "n_pieces > 1")
-        piece = hash_bucket(F.coalesce("n_pieces", F.lit(1)), next(iter(lists)))
-        rows, keys = lookup(rows, large, keys, "left").withColumn("piece", piece), [*keys, "piece"]
+        rows = in_pieces(rows, *keys, next(iter(lists)), piece_size)
+        keys, totals = [*keys, "piece"], ["n_pieces"]
+    placed = rows.repartition(n_tasks, *keys) if n_tasks else rows
     entries = F.sort_array(F.collect_list(F.struct(*lists)))
-    packed = rows.groupBy(*keys).agg(entries.alias("entries"))
-    return packed.select(*keys, *(F.col("entries")[c].alias(name) for c, name in lists.items()))
+    packed = placed.groupBy(*keys, *totals).agg(entries.alias("entries"))
+    gathered = (F.col("entries")[column].alias(name) for column, name in lists.items())
+    return packed.select(*keys, *totals, *gathered)
+
+
+def in_pieces(rows: DataFrame, key: str, order: str, piece_size: int) -> DataFrame:
+    """Add ``piece`` and ``n_pieces``, cutting each key's rows into runs along a numeric column."""
+    # Spark would drop a literal zero from the keys of a join, and so lose sight of the buckets.
+    rows, whole = materialize(rows), {"piece": hash_bucket(1, key), "n_pieces": F.lit(1)}
+    sizes = summarize(rows, key, n_pieces=f"int(ceil(count(*) / {piece_size}))")
+    large = having(sizes, "n_pieces > 1")
+    if most_rows(rows) <= piece_size or large.isEmpty():
+        return rows.withColumns(whole)
+    large = materialize(large)
+    long = with_preceding(materialize(lookup(rows, large, key)), key, order, "sum", F.lit(1), "_n")
+    cut = long.withColumn("piece", F.expr(f"int(coalesce(_n, 0) DIV {piece_size})")).drop("_n")
+    return lookup(rows, large, key, "left_anti").withColumns(whole).unionByName(cut)
+
+
+def row_key(key: str, piece_size: int | None) -> list[str]:
+    """Name the columns that identify a row of a table of vectors."""
+    return [key, "piece"] if piece_size else [key]
 
 
 def unpack(vectors: DataFrame, key: Keys, lists: dict[str, str]) -> DataFrame:
@@ -43,9 +69,11 @@ def unpack(vectors: DataFrame, key: Keys, lists: dict[str, str]) -> DataFrame:
     return vectors.select(*key_list(key), F.inline(F.arrays_zip(*lists.values())).alias(*lists))
 
 
-def user_vectors(ratings: DataFrame, piece_size: int | None = None) -> DataFrame:
+def user_vectors(
+    ratings: DataFrame, piece_size: int | None = None, n_tasks: int | None = None
+) -> DataFrame:
     """Pack ratings as ``(user_id, item_ids, ratings)``."""
-    return pack(ratings, "user_id", RATED_ITEMS, piece_size)
+    return pack(ratings, "user_id", RATED_ITEMS, piece_size, n_tasks)
 
 
 def transpose_ratings(vectors: DataFrame) -> DataFrame:
@@ -53,28 +81,38 @@ def transpose_ratings(vectors: DataFrame) -> DataFrame:
     return unpack(vectors, "user_id", RATED_ITEMS).select("item_id", "user_id", "rating")
 
 
-def cooccurrence_vectors(counts: DataFrame, piece_size: int | None = None) -> DataFrame:
+def cooccurrence_vectors(
+    counts: DataFrame, piece_size: int | None = None, n_tasks: int | None = None
+) -> DataFrame:
     """Pack co-occurrence counts as ``(item_id, other_item_ids, n_users)``."""
-    return pack(counts, "item_id", COUNTS, piece_size)
+    return pack(counts, "item_id", COUNTS, piece_size, n_tasks)
 
 
 def union_item_records(count_vectors: DataFrame, item_ratings: DataFrame) -> DataFrame:
-    """Put count vectors and item ratings in one table, each row tagged with its ``kind``."""
+    """Put count vectors and item ratings in one table, each row tagged with its ``kind``.
+
+    Vectors in pieces keep their ``piece`` and ``n_pieces``, which are null for a rating.
+    """
     ratings = item_ratings.select("item_id", F.lit("rating").alias("kind"), *RATERS)
-    counts = count_vectors.select("item_id", F.lit("counts").alias("kind"), *COUNTS.values())
+    counts = count_vectors.withColumn("kind", F.lit("counts"))
     return ratings.unionByName(counts, allowMissingColumns=True)
 
 
 def item_profiles(
-    item_ratings: DataFrame, count_vectors: DataFrame, piece_size: int | None = None
+    item_ratings: DataFrame,
+    count_vectors: DataFrame,
+    piece_size: int | None = None,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """Put each item's raters and ratings beside its count vector. A missing side has empty lists.
 
-    ``piece_size`` must be given exactly if the count vectors are in pieces.
+    ``piece_size`` must be given exactly if the count vectors are in pieces; the profiles then have
+    a ``piece`` as well. If the vectors are stored in ``n_buckets`` by their ``row_key``, the
+    ratings are sent to those buckets, and the far larger vectors stay where they are.
     """
-    keys = ["item_id", "piece"] if piece_size else ["item_id"]
-    profiles = pack(item_ratings, "item_id", RATERS, piece_size).join(count_vectors, keys, "full")
-    lists = [*RATERS.values(), *COUNTS.values()]
+    keys, lists = row_key("item_id", piece_size), [*RATERS.values(), *COUNTS.values()]
+    raters = pack(item_ratings, "item_id", RATERS, piece_size, n_buckets)
+    profiles = raters.join(count_vectors, keys, "full")
     return profiles.select(*keys, *(F.coalesce(name, F.array()).alias(name) for name in lists))
 
 

@@ -19,7 +19,13 @@ from shelfmate.session import parallelism
 from shelfmate.sources.folders import Folder
 from shelfmate.sources.scratch import materialize_with, scratch_scope
 from shelfmate.sources.sizes import Known, remember, size_of
-from shelfmate.sources.text import MAX_PARTS, key_position, scan_text_lines, write_sorted_lines
+from shelfmate.sources.text import (
+    MAX_PARTS,
+    key_position,
+    read_finished_lines,
+    scan_text_lines,
+    write_sorted_lines,
+)
 
 # One order in this many helps to choose where the output files begin.
 ORDERS_PER_SAMPLE = 200
@@ -32,7 +38,7 @@ def enrich_order_files(
 ) -> None:
     """Write every order of a mixed feed with the last name and price listed for its product.
 
-    The output folder must not exist, and appears only if the job succeeds. If ``strict``, an
+    The output folder must not exist, and is finished only if the job succeeds. If ``strict``, an
     invalid product id or an order without a product fails the job; if not, the line is skipped.
     The feed is read once for the products and once for the orders, which are joined once.
     """
@@ -50,10 +56,10 @@ def write_enriched_orders(enriched: DataFrame, path: str, bounds: Sequence[float
 
 
 def read_enriched_orders(spark: SparkSession, path: str) -> DataFrame:
-    """Read the job's output as ``(product_key, line)``."""
-    product_id = F.split("value", " ")[ENRICHED_FIELDS.index("product_id")]
-    lines = spark.read.text(path)
-    return lines.select(product_id.cast("int").alias("product_key"), F.col("value").alias("line"))
+    """Read the job's output as ``(product_key, line)``, refusing one that is not finished."""
+    product_id = F.split("line", " ")[ENRICHED_FIELDS.index("product_id")]
+    lines = read_finished_lines(spark, path)
+    return lines.select(product_id.cast("int").alias("product_key"), "line")
 
 
 def _catalogue_and_bounds(lines: DataFrame, strict: bool) -> tuple[DataFrame, list[float]]:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from shelfmate.operators.ingest import ingest_ratings
 from shelfmate.operators.ratings import latest_ratings
-from shelfmate.operators.scoring import LIST_LENGTH, format_recommendations, recommend_lists
+from shelfmate.operators.scoring import LIST_LENGTH, format_recommendations, ranked_lists, recommend
 from shelfmate.sources.folders import Folder
 from shelfmate.sources.scratch import materialize, scratch_scope
-from shelfmate.sources.text import scan_text_lines, write_sorted_lines
+from shelfmate.sources.text import read_finished_lines, scan_text_lines, write_sorted_lines
 
 
 def recommend_from_files(
@@ -21,13 +21,13 @@ def recommend_from_files(
 ) -> None:
     """Write each user's ``k`` best items by co-occurrence, from ``user,item,rating`` files.
 
-    The output folder must not exist, and appears only if the job succeeds. Intermediate tables go
-    to a folder of their own under ``scratch_path``. If ``strict``, an invalid line fails the job.
+    The output folder must not exist, and is finished only if the job succeeds. Intermediate tables
+    go to a folder of their own under ``scratch_path``. If ``strict``, an invalid line fails it.
     """
     Folder(spark, output_path).refuse_existing()
     with scratch_scope(spark, scratch_path):
         ratings = read_rating_files(spark, input_path, strict)
-        write_recommendations(recommend_lists(ratings, k), output_path)
+        write_recommendations(ranked_lists(recommend(ratings, k)), output_path)
 
 
 def read_rating_files(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
@@ -44,5 +44,8 @@ def write_recommendations(ranked: DataFrame, path: str) -> None:
 
 
 def read_recommendations(spark: SparkSession, path: str) -> DataFrame:
-    """Read the job's output as ``(user_id, recommendations)``."""
-    return spark.read.csv(path, "user_id bigint, recommendations string", sep="\t", mode="FAILFAST")
+    """Read the job's output as ``(user_id, recommendations)``, refusing an unfinished one."""
+    return read_finished_lines(spark, path).selectExpr(
+        r"bigint(substring_index(line, '\t', 1)) AS user_id",
+        r"substring_index(line, '\t', -1) AS recommendations",
+    )

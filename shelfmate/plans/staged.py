@@ -1,7 +1,8 @@
 """Recommendation as five jobs that hand stored tables to each other.
 
 Each stage can be run by itself. ``StagedRecommendation`` runs them all, and can be restarted
-without redoing the ones that finished.
+without redoing the ones that finished. Vectors and profiles are stored in sorted buckets of their
+key, so the count vectors, by far the largest table, are shuffled only when they are made.
 """
 
 import logging
@@ -14,19 +15,24 @@ from shelfmate.operators import vectors
 from shelfmate.operators.cooccurrence import cooccurrence_counts
 from shelfmate.operators.scoring import LIST_LENGTH, best_items, ranked_lists
 from shelfmate.plans.recommendation import read_rating_files, write_recommendations
-from shelfmate.session import HOT_KEY_ROWS
+from shelfmate.session import HOT_KEY_ROWS, parallelism
 from shelfmate.sources.folders import Folder
 from shelfmate.sources.scratch import scratch_scope
-from shelfmate.sources.stages import is_complete, persist_stage, read_stage
+from shelfmate.sources.stages import Buckets, buckets_of, is_complete, persist_stage, read_stage
 from shelfmate.sources.text import files_digest
 
 log = logging.getLogger(__name__)
 
 
-def _run_stage(spark: SparkSession, output_path: str, build: Callable[[], DataFrame]) -> DataFrame:
+def _run_stage(
+    spark: SparkSession,
+    output_path: str,
+    build: Callable[[], DataFrame],
+    buckets: Buckets | None = None,
+) -> DataFrame:
     Folder(spark, output_path).refuse_existing()
     with scratch_scope(spark):
-        return persist_stage(build(), output_path)
+        return persist_stage(build(), output_path, buckets)
 
 
 def store_user_vectors(
@@ -37,23 +43,27 @@ def store_user_vectors(
     piece_size: int | None = None,
 ) -> DataFrame:
     """Turn rating files into a stored table of sparse rating vectors per user."""
+    buckets = Buckets(vectors.row_key("user_id", piece_size), parallelism(spark))
 
     def build() -> DataFrame:
-        return vectors.user_vectors(read_rating_files(spark, input_path, strict), piece_size)
+        ratings = read_rating_files(spark, input_path, strict)
+        return vectors.user_vectors(ratings, piece_size, buckets.number)
 
-    return _run_stage(spark, output_path, build)
+    return _run_stage(spark, output_path, build, buckets)
 
 
 def store_count_vectors(
     spark: SparkSession, user_vectors_path: str, output_path: str, piece_size: int | None = None
 ) -> DataFrame:
     """Turn stored user vectors into a stored table of co-occurrence vectors per item."""
+    buckets = Buckets(vectors.row_key("item_id", piece_size), parallelism(spark))
 
     def build() -> DataFrame:
         ratings = vectors.transpose_ratings(read_stage(spark, user_vectors_path))
-        return vectors.cooccurrence_vectors(cooccurrence_counts(ratings), piece_size)
+        counts = cooccurrence_counts(ratings)
+        return vectors.cooccurrence_vectors(counts, piece_size, buckets.number)
 
-    return _run_stage(spark, output_path, build)
+    return _run_stage(spark, output_path, build, buckets)
 
 
 def store_item_ratings(spark: SparkSession, user_vectors_path: str, output_path: str) -> DataFrame:
@@ -69,13 +79,17 @@ def store_item_profiles(
     output_path: str,
     piece_size: int | None = None,
 ) -> DataFrame:
-    """Combine stored count vectors and item ratings into a stored table of item profiles."""
+    """Combine stored count vectors and item ratings into a stored table of item profiles.
+
+    The profiles take over the buckets of the vectors, which are read and written bucket by bucket.
+    """
+    buckets = buckets_of(spark, count_vectors_path)
 
     def build() -> DataFrame:
-        ratings = read_stage(spark, item_ratings_path)
-        return vectors.item_profiles(ratings, read_stage(spark, count_vectors_path), piece_size)
+        ratings, counts = (read_stage(spark, p) for p in (item_ratings_path, count_vectors_path))
+        return vectors.item_profiles(ratings, counts, piece_size, buckets and buckets.number)
 
-    return _run_stage(spark, output_path, build)
+    return _run_stage(spark, output_path, build, buckets)
 
 
 def store_lists(

@@ -8,7 +8,7 @@ from shelfmate.operators import ingest, scoring, validation, vectors
 from shelfmate.operators.ratings import latest_ratings
 from shelfmate.plans import loading, recommendation, staged
 from shelfmate.queries.common import RATING_LINES_CTE, numbered_lines, scoring_cte, text_folder
-from shelfmate.session import HOT_KEY_ROWS, side_by_side
+from shelfmate.session import HOT_KEY_ROWS, parallelism, side_by_side
 from shelfmate.sources import stages
 from shelfmate.sources.scratch import scratch_path
 from shelfmate.sources.text import scan_text_lines
@@ -21,6 +21,10 @@ def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_ratings(ingest.ingest_ratings(lines, strict=False))
 
 
+def _ranked_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.ranked_lists(scoring.recommend(_ratings(spark, data_dir)))
+
+
 def _stored_user_vectors(spark: SparkSession, data_dir: str, whole: bool = False) -> str:
     """Store the user vectors; in bounded pieces, unless they are needed ``whole``."""
     source, path = text_folder(spark, data_dir, "rating_lines"), scratch_path(spark, "user_vectors")
@@ -52,14 +56,13 @@ def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render every user's list as ``item:score`` entries, without touching any text file."""
-    return scoring.format_recommendations(scoring.recommend_lists(_ratings(spark, data_dir)))
+    return scoring.format_recommendations(_ranked_lists(spark, data_dir))
 
 
 def write_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export lists made from the archive as sorted text files, and read them back."""
     output = scratch_path(spark, "recommendations")
-    lists = scoring.recommend_lists(_ratings(spark, data_dir))
-    recommendation.write_recommendations(lists, output)
+    recommendation.write_recommendations(_ranked_lists(spark, data_dir), output)
     return recommendation.read_recommendations(spark, output)
 
 
@@ -107,20 +110,36 @@ def user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.read_stage(spark, _stored_user_vectors(spark, data_dir, whole=True))
 
 
+USER_VECTORS_SQL = f"""
+WITH {RATING_LINES_CTE}
+SELECT user_id, list(item_id ORDER BY item_id) AS item_ids, list(rating ORDER BY item_id) AS ratings
+FROM ratings GROUP BY user_id"""
+
+
 def persist_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store user vectors made from the archive as a stage table, and load them again.
+    """Store user vectors made from the archive in sorted buckets, and load them again.
 
-    A user with more than ``VECTOR_PIECE`` ratings has several rows, each with a share of them.
+    Each row tells its ``piece``, from 0, and how many ``n_pieces`` the user's vector has.
     """
-    path, ratings = scratch_path(spark, "user_vectors"), _ratings(spark, data_dir)
-    stages.persist_stage(vectors.user_vectors(ratings, vectors.VECTOR_PIECE), path)
-    return stages.read_stage(spark, path).drop("piece")
+    path, size = scratch_path(spark, "user_vectors"), vectors.VECTOR_PIECE
+    buckets = stages.Buckets(vectors.row_key("user_id", size), parallelism(spark))
+    pieces = vectors.user_vectors(_ratings(spark, data_dir), size, buckets.number)
+    return stages.persist_stage(pieces, path, buckets)
 
 
-USER_VECTORS_SQL = f"""
+def _pieces_sql(rows: str, key: str, order: str) -> str:
+    size, vector = vectors.VECTOR_PIECE, f"PARTITION BY {key}"
+    return f"""
+    SELECT *, ((row_number() OVER ({vector} ORDER BY {order}) - 1) // {size})::INT AS piece,
+           ceil(count(*) OVER ({vector}) / {size})::INT AS n_pieces
+    FROM {rows}"""
+
+
+USER_VECTOR_PIECES_SQL = f"""
 WITH {RATING_LINES_CTE}
-SELECT user_id, list(item_id ORDER BY item_id) AS item_ids, list(rating ORDER BY item_id) AS ratings
-FROM ratings GROUP BY user_id"""
+SELECT user_id, piece, n_pieces, list(item_id ORDER BY item_id) AS item_ids,
+       list(rating ORDER BY item_id) AS ratings
+FROM ({_pieces_sql("ratings", "user_id", "item_id")}) GROUP BY ALL"""
 
 
 def cooccurrence_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +167,7 @@ ITEM_RATINGS_SQL = f"WITH {RATING_LINES_CTE} SELECT item_id, user_id, rating FRO
 def union_item_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the stored count vectors and item ratings in one table, tagged by origin.
 
-    A count vector with more than ``VECTOR_PIECE`` entries is spread over several records.
+    Each record of counts tells its ``piece``, from 0, and how many ``n_pieces`` its vector has.
     """
     paths = _stored_counts_and_ratings(spark, data_dir, vectors.VECTOR_PIECE)
     return vectors.union_item_records(*(stages.read_stage(spark, path) for path in paths))
@@ -156,7 +175,12 @@ def union_item_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ITEM_RECORDS_SQL = f"""
 SELECT item_id, 'rating' AS kind, user_id, rating FROM ({ITEM_RATINGS_SQL})
-UNION ALL BY NAME SELECT *, 'counts' AS kind FROM ({COUNT_VECTORS_SQL})"""
+UNION ALL BY NAME (
+    WITH {SCORING_CTE}
+    SELECT item_id, 'counts' AS kind, piece, n_pieces,
+           list(other_item_id ORDER BY other_item_id) AS other_item_ids,
+           list(n_users ORDER BY other_item_id) AS n_users
+    FROM ({_pieces_sql("counts", "item_id", "other_item_id")}) GROUP BY ALL)"""
 
 
 def item_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

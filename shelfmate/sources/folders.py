@@ -1,10 +1,19 @@
 """Folders on any file system that Spark can reach."""
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# The note that makes a folder count as finished. It is always the last thing to be written.
+FINISHED = "_SUCCESS"
+
+
+def unmarked(table: DataFrame) -> DataFrameWriter:
+    """Start a write that leaves it to the caller to declare the folder finished."""
+    return table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
 
 
 class Folder:
@@ -22,6 +31,10 @@ class Folder:
     def uri(self) -> str:
         return self._files.makeQualified(self._path).toUri().toString()
 
+    def qualified(self) -> str:
+        """Return the absolute path with its scheme, without escaping any character."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -36,6 +49,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
         return sorted(name for name in names if name.startswith(prefix))
 
+    def usage(self) -> tuple[int, int]:
+        """Return the number of files below the folder, and their bytes."""
+        summary = self._files.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
     def create_until_exit(self) -> "Folder":
         """Make the folder, which must be new, and have it removed when the application ends."""
         self.refuse_existing()
@@ -52,6 +70,15 @@ class Folder:
         if not moved or (target / self._path.getName()).exists():
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def copy_into(self, parent: "Folder") -> None:
+        """Copy a small folder into another, over what an earlier attempt may have left there."""
+        if not parent._files.mkdirs(parent._path):
+            raise OSError(f"could not create {parent.path}")
+        tools = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        settings = self.spark._jsc.hadoopConfiguration()
+        if not tools.copy(self._files, self._path, parent._files, parent._path, False, settings):
+            raise OSError(f"could not copy {self.path} into {parent.path}")
+
     def write_bytes(self, name: str, content: bytes) -> None:
         stream = self._files.create((self / name)._path, False)
         try:
@@ -60,7 +87,13 @@ class Folder:
             stream.close()
 
     def write_note(self, name: str, text: str) -> None:
-        self.write_bytes(name, text.encode())
+        """Create a small file that appears whole or not at all, even on an object store."""
+        partial = f"_partial-{uuid.uuid4().hex}"
+        try:
+            self.write_bytes(partial, text.encode())
+            (self / partial).move_to(self / name)
+        finally:
+            (self / partial).remove()
 
     def read_note(self, name: str) -> str:
         stream = self._files.open((self / name)._path)
@@ -82,11 +115,25 @@ class Folder:
         finally:
             child.remove()
 
+    def finish(self, **facts) -> None:
+        """Declare the folder finished, noting any facts that its readers need."""
+        self.write_note(FINISHED, json.dumps(facts))
+
+    def is_finished(self) -> bool:
+        return (self / FINISHED).exists()
+
+    def facts(self) -> dict:
+        """Return what ``finish`` has noted, refusing a folder that is missing or half written."""
+        if not self.is_finished():
+            raise FileNotFoundError(f"{self.path} holds no finished output")
+        return json.loads(self.read_note(FINISHED) or "{}")
+
     @contextmanager
     def publishing(self) -> Iterator["Folder"]:
-        """Name a draft folder for the block to fill, then rename the draft to this folder.
+        """Name a draft folder for the block to fill, then move the draft to this folder.
 
-        Readers see all of the output or none of it, and a failed run can simply be repeated.
+        If the block fails, nothing is left. Object stores move a folder file by file, so a reader
+        should trust it only once the caller has gone on to ``finish`` it.
         """
         self.refuse_existing()
         parent = Folder(self.spark, self._files.makeQualified(self._path).getParent().toString())

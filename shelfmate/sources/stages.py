@@ -1,47 +1,109 @@
-"""Stage tables: results that are written once and handed from one job to the next."""
+"""Stage tables: results that are written once and handed from one job to the next.
 
-from collections.abc import Mapping
+A stage can be stored in buckets, each sorted by the table's key. The layout is noted in its folder,
+so any later session can enter it in its own catalogue, and needs no shared metastore. Spark then
+joins and groups the table by that key without shuffling it.
+"""
+
+import uuid
+from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelfmate.session import side_by_side
-from shelfmate.sources.folders import Folder
+from shelfmate.sources.folders import Folder, unmarked
 from shelfmate.sources.scratch import read_written
+from shelfmate.sources.sizes import Known, remember
+
+
+class Buckets(NamedTuple):
+    """The columns that a stage is hashed and sorted by, and the number of its files."""
 
-COMPLETE_MARKER = "_SUCCESS"
+    key: Sequence[str]
+    number: int
 
 
-def persist_stage(table: DataFrame, path: str) -> DataFrame:
-    """Store a table under a new path, all or nothing, and return the stored copy."""
-    spark = table.sparkSession
-    with Folder(spark, path).publishing() as draft:
-        _write_complete(table, draft)
-    return read_written(spark, path, table.schema)
+def persist_stage(table: DataFrame, path: str, buckets: Buckets | None = None) -> DataFrame:
+    """Store a table under a new path, all or nothing, and return the stored copy.
+
+    The key of ``buckets`` should be unique, or nearly: all rows of one key go to one task.
+    """
+    folder = Folder(table.sparkSession, path)
+    with folder.publishing() as draft:
+        _write(table, draft, buckets)
+    _finish(table, folder, buckets)
+    return read_stage(table.sparkSession, path)
+
+
+def persist_tables(tables: Mapping[str, DataFrame], path: str) -> None:
+    """Store tables that belong together under one new path. None is finished before all exist."""
+    folder = Folder(next(iter(tables.values())).sparkSession, path)
+    with folder.publishing() as draft:
+        writes = [partial(_write, table, draft / name, None) for name, table in tables.items()]
+        side_by_side(folder.spark, writes)
+    for name, table in tables.items():
+        _finish(table, folder / name, None)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Tell whether a table was written to its end."""
-    return Folder(spark, f"{path}/{COMPLETE_MARKER}").exists()
+    return Folder(spark, path).is_finished()
+
+
+def buckets_of(spark: SparkSession, path: str) -> Buckets | None:
+    """Tell how a stage table is bucketed, if it is."""
+    noted = Folder(spark, path).facts().get("buckets")
+    return noted and Buckets(*noted)
 
 
 def read_stage(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stage table, refusing one that is missing or half written."""
-    if not is_complete(spark, path):
-        raise FileNotFoundError(f"{path} holds no complete stage table")
-    return read_written(spark, path)
+    """Read a stage table with its buckets, refusing one that is missing or half written."""
+    if not buckets_of(spark, path):
+        return read_written(spark, path, _schema_of(spark, path))
+    name = _unused_name()
+    try:
+        return register_stage(spark, path, name)
+    finally:
+        # The DataFrame keeps the layout, and the files stay, since the table is an external one.
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def persist_tables(tables: Mapping[str, DataFrame], path: str) -> None:
-    """Store tables that belong together under one new path, all or nothing."""
-    spark = next(iter(tables.values())).sparkSession
-    with Folder(spark, path).publishing() as draft:
-        writes = [partial(_write_complete, table, draft / name) for name, table in tables.items()]
-        side_by_side(spark, writes)
-
-
-def _write_complete(table: DataFrame, folder: Folder) -> None:
-    """Write a table and mark it as complete, also on clusters whose committer leaves no marker."""
-    table.write.parquet(folder.path)
-    if not is_complete(folder.spark, folder.path):
-        folder.write_note(COMPLETE_MARKER, "")
+def register_stage(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Enter a stage in the session's catalogue as an external table, so that SQL can use it."""
+    schema, buckets = _schema_of(spark, path), buckets_of(spark, path)
+    layout = ""
+    if buckets:
+        key = ", ".join(f"`{column.replace('`', '``')}`" for column in buckets.key)
+        layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets.number} BUCKETS"
+    columns = f"({schema.toDDL()})" if schema else ""
+    location = Folder(spark, path).qualified().replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {name} {columns} USING parquet {layout} LOCATION '{location}'")
+    return remember(spark.table(name), Known(stored=True))
+
+
+def _write(table: DataFrame, folder: Folder, buckets: Buckets | None) -> None:
+    if not buckets:
+        return unmarked(table).parquet(folder.path)
+    # A task that holds exactly one bucket writes one file, which keeps the bucket sorted.
+    key, name = list(buckets.key), _unused_name()
+    writer = unmarked(table.repartition(buckets.number, *key)).bucketBy(buckets.number, key)
+    try:
+        writer.sortBy(key).saveAsTable(name, "parquet", path=folder.qualified())
+    finally:
+        folder.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _finish(table: DataFrame, folder: Folder, buckets: Buckets | None) -> None:
+    folder.finish(schema=table.schema.toNullable().jsonValue(), buckets=buckets)
+
+
+def _schema_of(spark: SparkSession, path: str) -> StructType | None:
+    noted = Folder(spark, path).facts().get("schema")
+    return noted and StructType.fromJson(noted)
+
+
+def _unused_name() -> str:
+    return f"shelfmate_stage_{uuid.uuid4().hex}"

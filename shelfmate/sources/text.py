@@ -11,7 +11,7 @@ from shelfmate.functions.keys import hash_fraction
 from shelfmate.operators.joins import lookup
 from shelfmate.operators.windows import ROW_NUMBER_BITS
 from shelfmate.session import parallelism
-from shelfmate.sources.folders import Folder
+from shelfmate.sources.folders import FINISHED, Folder, unmarked
 from shelfmate.sources.scratch import materialize
 from shelfmate.sources.sizes import summarize
 
@@ -76,7 +76,13 @@ def write_sorted_lines(rows: DataFrame, key: str, path: str, bounds: Sequence[fl
 
     ``bounds`` are ascending values of ``key_position`` at which a new file starts. Without them,
     Spark computes the rows an extra time to choose its own.
+
+    The files are written in place, since object stores cannot rename a folder. All rows have been
+    computed and shuffled by the time that the folder appears, so bad input leaves none. The output
+    counts as finished from the moment that its last note exists, which records its size.
     """
+    folder = Folder(rows.sparkSession, path)
+    folder.refuse_existing()
     if bounds:
         cutter = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="at", outputCol="part")
         placed = cutter.transform(rows.select(key, "line", key_position(key, "line").alias("at")))
@@ -84,8 +90,21 @@ def write_sorted_lines(rows: DataFrame, key: str, path: str, bounds: Sequence[fl
         ordered = parts.sortWithinPartitions(key, "line")
     else:
         ordered = order_by_key(rows, key, "line")
-    with Folder(rows.sparkSession, path).publishing() as draft:
-        ordered.select("line").write.text(draft.path)
+    unmarked(ordered.select("line")).text(path)
+    folder.finish(parts=folder.usage())
+
+
+def read_finished_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read the ``line`` column that ``write_sorted_lines`` wrote.
+
+    A folder is refused if its writer died, or if it has gained or lost files or bytes since.
+    """
+    folder = Folder(spark, path)
+    written = folder.facts().get("parts")
+    found = [total - own for total, own in zip(folder.usage(), (folder / FINISHED).usage())]
+    if written not in (None, found):
+        raise OSError(f"{path} was finished with {written} files and bytes, but has {found}")
+    return spark.read.text(path).toDF("line")
 
 
 def restore_line_files(archive: DataFrame, path: str, keep_names: bool = False) -> None:
