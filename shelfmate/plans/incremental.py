@@ -1,6 +1,6 @@
 """Stored vectors, counts and top lists that follow batches of rating events.
 
-A batch reads the partitions of the users and items that it touches, and only those are paired,
+A batch reads the buckets of the users and items that it touches, and only those are paired,
 scored and rewritten. Events that are replayed or out of date change nothing.
 """
 
@@ -19,7 +19,7 @@ from shelfmate.operators.cooccurrence import (
 from shelfmate.operators.joins import drop_matching, join_unique, keep_matching
 from shelfmate.operators.pairs import ITEM_PAIR, Giants, find_giants, mirror
 from shelfmate.operators.ratings import PAIR, latest_ratings, usable_events
-from shelfmate.operators.scoring import LIST_LENGTH, best_items
+from shelfmate.operators.scoring import LIST_LENGTH, best_items, partial_scores
 from shelfmate.operators.vectors import RATED_ITEMS, VECTOR_PIECE, pack, unpack
 from shelfmate.plans.store import Change, MaintainedTables
 from shelfmate.plans.upserts import newer_rows
@@ -83,9 +83,10 @@ class StoredCooccurrence(MaintainedTables):
 
     def counts_with_growth(self, since: int) -> DataFrame:
         """Return the whole matrix, and in ``n_added`` what each count gained after a commit."""
-        increments = self.store.written_since("counts", since)
-        added = increments.groupBy(*ITEM_PAIR).agg(F.sum("n_users").alias("n_added"))
-        return mirror(self.counts().join(added, ITEM_PAIR, "left").fillna({"n_added": 0}))
+        now = self.counts()
+        before = self.store.read("counts", like=now, as_of=since).toDF(*ITEM_PAIR, "n_before")
+        grown = now.join(before, ITEM_PAIR, "left")
+        return mirror(grown.selectExpr(*now.columns, "n_users - coalesce(n_before, 0) AS n_added"))
 
 
 class StoredModel(MaintainedTables):
@@ -113,17 +114,26 @@ class StoredModel(MaintainedTables):
         self, users: DataFrame, k: int = LIST_LENGTH, pending: Mapping[str, Change] | None = None
     ) -> DataFrame:
         """List the best items of ``users``, from the stored tables and any ``pending`` changes."""
-        pending, commit = pending or {}, self.store.last_commit()
+        rated, counts, giants = self._needed_for(users, pending or {})
+        return best_items(rated, counts, k, giants=giants)
+
+    def terms(self, users: DataFrame) -> DataFrame:
+        """Spell out every term of every score of ``users``, as ``partial_scores`` does."""
+        return partial_scores(*self._needed_for(users, {}))
+
+    def _needed_for(
+        self, users: DataFrame, pending: Mapping[str, Change]
+    ) -> tuple[DataFrame, DataFrame, Giants | None]:
+        """Read the ratings of ``users``, only the count rows of their items, and the giants."""
+        commit = self.store.last_commit()
 
         def read(name: str, matching: DataFrame | None = None) -> DataFrame:
-            rows = self.store.read(name, matching, as_of=commit, pending=pending.get(name))
-            return materialize(rows)
+            return self.store.read(name, matching, as_of=commit, pending=pending.get(name))
 
-        rated = read("ratings", project(users, "user_id"))
-        giants = None
+        rated, giants = materialize(read("ratings", project(users, "user_id"))), None
         if self.store.has("giants") or "giants" in pending:
-            giants = Giants(project(read("giants"), giant="user_id", item_id="item_id"))
-        return best_items(rated, read("counts", project(rated, "item_id")), k, giants=giants)
+            giants = Giants(materialize(read("giants").selectExpr("user_id AS giant", "item_id")))
+        return rated, read("counts", project(rated, "item_id")), giants
 
     def _grown(self, earlier: DataFrame, fresh: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """Return what fresh ratings add to the unordered counts, and to the giants' items.
@@ -199,6 +209,9 @@ class StoredRecommendations(StoredModel):
         The successor has no history, so none of its files holds their rows; removing this store's
         folder completes the erasure. It appears all at once, so a stopped run can be repeated. If
         none of the users is known, nothing is written and these tables are returned.
+
+        A stream that feeds these tables must be stopped first. The successor takes over its
+        position, so that resuming it there does not deliver the erased ratings again.
         """
         spark = self.store.spark
         successor = type(self)(spark, path, self.k)
@@ -210,7 +223,10 @@ class StoredRecommendations(StoredModel):
             gone = materialize(self.store.read("ratings", matching=project(users, "user_id")))
             if not size_of(gone).rows:
                 return self
-            successor.store.commit(self._remainder(project(gone, *PAIR), successor))
+            if self.checkpoint.exists():
+                self.checkpoint.copy_into(successor.store.folder)
+            remainder = self._remainder(project(gone, *PAIR), successor)
+            successor.store.commit(remainder, self.store.last_batch())
         return successor
 
     def _remainder(self, gone: DataFrame, successor: StoredModel) -> dict[str, Change]:

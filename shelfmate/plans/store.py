@@ -1,14 +1,18 @@
 """Parquet tables that change batch by batch.
 
-A commit is one folder holding only the changed rows of each table. It is published by a rename,
-so the tables of a store change together or not at all, and nothing is ever overwritten.
-A keyed table is partitioned by a hash of its first key column, so a batch reads and merges only
-the partitions of its own keys.
+A keyed table is partitioned into buckets by a hash of its first key column, and sorted by its key
+within each. A batch reads the buckets of its own keys, merges itself into them with a join or an
+aggregation, and writes them anew. A table without a key only ever gains files.
+
+Nothing is overwritten or moved. A commit becomes visible with one small note that names the current
+folders, so the tables of a store change together or not at all, also on an object store.
 """
 
 import json
+import math
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -17,17 +21,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmate.functions.keys import hash_bucket
-from shelfmate.operators.joins import keep_matching, lookup
-from shelfmate.session import STORE_BUCKETS, side_by_side
-from shelfmate.sources.folders import Folder
-from shelfmate.sources.scratch import scratch_scope
-from shelfmate.sources.sizes import summarize
-
-COMMIT = "commit-{:010d}"
-MANIFEST = "_manifest.json"
-MERGED = "-merged"
-BOOKKEEPING = ["_effect", "_commit"]
+from shelfmate.operators.joins import drop_matching, keep_matching
+from shelfmate.session import BUCKET_BYTES, side_by_side
+from shelfmate.sources.folders import Folder, unmarked
+from shelfmate.sources.scratch import materialize, scratch_scope
+from shelfmate.sources.sizes import concatenate, project, summarize
+
+NOTE = "{:010d}.json"
 BUCKET = "_bucket"
+# The commit that last wrote a row.
+WRITTEN = "_commit"
+# Bounds the list of folders. The buckets of a still larger table grow instead.
+MAX_BUCKETS = 100_000
+# Up to this many wanted keys are fetched and handed to the Parquet reader as a filter.
+MAX_FILTER_KEYS = 200
 
 
 class Change(NamedTuple):
@@ -44,71 +51,69 @@ class Change(NamedTuple):
     increments: DataFrame | None = None
     removed: DataFrame | None = None
 
-    def rows(self, commit: int) -> DataFrame:
-        parts = [
-            rows.withColumns({"_effect": F.lit(effect), "_commit": F.lit(commit)})
-            for effect, rows in self._asdict().items()
-            if isinstance(rows, DataFrame)
-        ]
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    def stored(self) -> "Change":
+        return Change(self.key, *(rows and materialize(rows) for rows in self[1:]))
 
+    def keys(self, *parts: DataFrame | None) -> DataFrame | None:
+        keys = [project(rows, *self.key) for rows in parts if rows]
+        return concatenate(*keys) if keys else None
 
-class Layout(NamedTuple):
-    """Where a table's rows are: for each partition, its runs from the oldest to the newest.
+    def applied_to(self, rows: DataFrame | None, commit: int) -> DataFrame:
+        """Merge the change into stored rows, if there are any."""
+        if rows and (gone := self.keys(self.upserted, self.removed)):
+            rows = drop_matching(rows, gone)
+        added = (self.upserted, self.appended, self.increments)
+        parts = [rows, *(part and part.withColumn(WRITTEN, F.lit(commit)) for part in added)]
+        merged = reduce(DataFrame.unionByName, filter(None, parts))
+        if not self.increments:
+            return merged
+        sums = {name: f"sum({name})" for name in merged.drop(*self.key, WRITTEN).columns}
+        totals = summarize(merged, *self.key, **sums, **{WRITTEN: f"max({WRITTEN})"})
+        return totals.where(" OR ".join(f"{name} != 0" for name in sums))
 
-    A run is the number of the commit that wrote it, and how many commits' rows it holds.
-    """
+
+class Layout(NamedTuple):
+    """Where a table is: in one folder per bucket, none for an empty one, or else one per batch."""
 
     schema: dict
     key: list[str]
-    is_totals: bool
-    runs: list[list[tuple[int, int]]]
+    folders: list[str | None]
+    n_bytes: int = 0
+
+    def first_key(self) -> Column:
+        return F.col(self.key[0]).try_cast(StructType.fromJson(self.schema)[self.key[0]].dataType)
 
     def bucket(self) -> Column:
-        kind = StructType.fromJson(self.schema)[self.key[0]].dataType
-        return hash_bucket(len(self.runs), F.col(self.key[0]).cast(kind)).alias(BUCKET)
-
-    def in_force(self, history: DataFrame, since: int = 0) -> DataFrame:
-        """Add up totals, or drop the rows that a commit after ``since`` replaces or removes."""
-        if self.is_totals:
-            sums = {name: f"sum({name})" for name in history.drop(*self.key, *BOOKKEEPING).columns}
-            totals = summarize(history, *self.key, **sums, _commit="max(_commit)")
-            totals = totals.where(" OR ".join(f"{name} != 0" for name in sums))
-            return totals.withColumn("_effect", F.lit("increments"))
-        replacing = history.where(f"_commit > {since} AND _effect != 'appended'")
-        replaced = summarize(replacing, *self.key, _replaced_at="max(_commit)")
-        dated = lookup(history, replaced, self.key, "left")
-        return dated.where("_commit >= coalesce(_replaced_at, 0)").select(*history.columns)
+        return hash_bucket(len(self.folders), self.first_key()).alias(BUCKET)
+
+    def buckets_of(self, keys: DataFrame) -> list[int]:
+        if len(self.folders) == 1:
+            return [0]
+        return [row[0] for row in keys.select(self.bucket()).distinct().collect()]
 
 
 class TableStore:
     """A group of tables under one folder, with one writer at a time.
 
-    When a partition has ``fan_in`` runs of like size after its first, they are merged into one, so
-    reads stay cheap and no table is ever rewritten whole. A table without a key is only appended
-    to. New tables get ``n_buckets`` partitions, by default as the session's setting says.
+    A table gets more buckets whenever they average over twice the session's bucket size, so the
+    cost of a small batch does not grow with the table.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, fan_in: int = 8, n_buckets: int | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.fan_in = fan_in
-        cores = spark.sparkContext.defaultParallelism
-        self.n_buckets = n_buckets or STORE_BUCKETS.get(spark) or cores
+        self._notes = self.folder / "_commits"
 
     def has(self, name: str) -> bool:
         return name in self._layouts()
 
     def last_commit(self) -> int:
         """Return the number of the last commit. They count from 1."""
-        names = self.folder.names("commit-")
-        return int(names[-1].removeprefix("commit-")) if names else 0
+        return max((int(name.removesuffix(".json")) for name in self._notes.names("0")), default=0)
 
     def last_batch(self) -> int:
         """Return the id of the last streaming batch that was committed, or -1."""
-        return self._manifest()["batch"]
+        return self._note()["batch"]
 
     def read(
         self,
@@ -121,37 +126,28 @@ class TableStore:
         """Read the rows of a table as of a commit, by default the last, and a ``pending`` change.
 
         ``matching`` keeps the rows that agree with one of its rows on all its columns, which must
-        be part of the key and include its first. A table that was never written reads as empty with
-        the columns of ``like``.
+        be part of the key and include its first. Only their buckets are opened, and if the keys are
+        few, only the row groups and pages that can hold them. A table that was never written reads
+        as empty with the columns of ``like``.
         """
-        number = self.last_commit() if as_of is None else as_of
-        layout = self._layouts(number).get(name) or (pending and self._new_layout(pending))
-        if layout is None:
+        layout = self._layouts(as_of).get(name)
+        if not layout and not pending:
             if like is None:
                 raise FileNotFoundError(f"{self.folder.path} holds no table {name!r}")
             return like.limit(0)
-        buckets = range(len(layout.runs))
-        if matching is not None and any(layout.runs):
-            buckets = [row[0] for row in matching.select(layout.bucket()).distinct().collect()]
-        runs = {bucket: layout.runs[bucket] for bucket in buckets}
-        rows = self._scan(layout, self._paths(name, runs))
-        if pending:
-            rows = rows.union(pending.rows(number + 1).to(rows.schema))
-        if matching is not None:
-            rows = keep_matching(rows, matching)
-        if layout.key and any(len(own) + bool(pending) > 1 for own in runs.values()):
-            rows = layout.in_force(rows, min(own[0][0] for own in runs.values() if own))
-        return rows.where("_effect != 'removed'").drop(*BOOKKEEPING)
+        rows = layout and self._scan_for(layout, matching)
+        rows = pending.applied_to(rows, 0) if pending else rows
+        return (keep_matching(rows, matching) if matching else rows).drop(WRITTEN)
 
     def written_since(self, name: str, commit: int) -> DataFrame:
-        """Read the rows that later commits upserted, appended or incremented by."""
-        later = (self._commit_folder(n) / name for n in range(commit + 1, self.last_commit() + 1))
-        rows = self._scan(self._layouts()[name], [part.path for part in later if part.exists()])
-        return rows.where("_effect != 'removed'").drop(*BOOKKEEPING)
+        """Read those current rows of a table that a later commit wrote or changed."""
+        layout, earlier = self._layouts()[name], self._layouts(commit).get(name)
+        fresh = set(layout.folders) - set(earlier.folders if earlier else ())
+        return self._scan(layout, fresh).where(F.col(WRITTEN) > commit).drop(WRITTEN)
 
     def empty(self, name: str) -> DataFrame:
         """Return no rows, with the columns of a table."""
-        return self.written_since(name, self.last_commit())
+        return self._scan(self._layouts()[name], []).drop(WRITTEN)
 
     def commit(
         self, changes: Mapping[str, Change], batch: int | None = None, after: int | None = None
@@ -165,90 +161,109 @@ class TableStore:
         if not changes:
             return after
         layouts, number = self._layouts(after), after + 1
-        with self._commit_folder(number).publishing() as draft:
-            writes = [
-                partial(self._write, name, layouts.get(name), change, number, draft)
-                for name, change in changes.items()
-            ]
+        home, note = f"commit-{number:010d}-{uuid.uuid4().hex[:12]}", NOTE.format(number)
+        writes = [
+            partial(self._write, layouts.get(name), change, number, f"{home}/{name}")
+            for name, change in changes.items()
+        ]
+        try:
             layouts.update(zip(changes, side_by_side(self.spark, writes)))
-            manifest = {
-                "batch": self.last_batch() if batch is None else batch,
-                "tables": {name: layout._asdict() for name, layout in layouts.items()},
-            }
-            draft.write_note(MANIFEST, json.dumps(manifest))
+            (self._notes / note).refuse_existing()
+        except Exception:
+            (self.folder / home).remove()
+            raise
+        tables = {name: layout._asdict() for name, layout in layouts.items()}
+        batch = self._note(after)["batch"] if batch is None else batch
+        self._notes.write_note(note, json.dumps({"batch": batch, "tables": tables}))
         return number
 
     def obsolete_paths(self) -> list[str]:
-        """List the commits that no current row depends on, for a retention job to remove."""
-        runs = (run for layout in self._layouts().values() for own in layout.runs for run in own)
-        numbers = {self.last_commit(), *(number for number, _ in runs)}
-        needed = {self._commit_folder(number).path for number in numbers}
-        paths = ((self.folder / name).path for name in self.folder.names("commit-"))
-        return [path for path in paths if path not in needed]
-
-    def _write(
-        self, name: str, layout: Layout | None, change: Change, number: int, draft: Folder
-    ) -> Layout:
+        """List the folders that hold no current row, for a retention job to remove."""
+        current = {folder for layout in self._layouts().values() for folder in layout.folders}
+        above = {folder.rsplit("/", n)[0] for folder in filter(None, current) for n in (1, 2)}
+
+        def unused(path: str) -> list[str]:
+            if path in above:
+                inside = (f"{path}/{name}" for name in (self.folder / path).names())
+                return [found for child in inside for found in unused(child)]
+            return [] if path in current else [(self.folder / path).path]
+
+        under_way = f"commit-{self.last_commit() + 1:010d}"
+        homes = (home for home in self.folder.names("commit-") if home < under_way)
+        return [found for home in homes for found in unused(home)]
+
+    def _write(self, layout: Layout | None, change: Change, number: int, path: str) -> Layout:
         """Write one table's part of a commit, and return the table's new layout."""
-        layout, folder = layout or self._new_layout(change), draft / name
-        self._write_buckets(change.rows(number), layout, folder.path)
-        runs, merging = [list(own) for own in layout.runs], {}
-        for bucket in (int(entry.partition("=")[2]) for entry in folder.names(BUCKET)):
-            kept, size = self._merge_point(runs[bucket]) if layout.key else (len(runs[bucket]), 1)
-            if size > 1:
-                merging[bucket] = runs[bucket][kept:]
-            runs[bucket][kept:] = [(number, size)]
-        if merging:
-            fresh = [f"{folder.path}/{BUCKET}={bucket}" for bucket in merging]
-            history = self._scan(layout, self._paths(name, merging) + fresh)
-            self._write_buckets(layout.in_force(history), layout, folder.path + MERGED)
-        return layout._replace(runs=runs)
-
-    def _new_layout(self, change: Change) -> Layout:
-        schema = change.rows(0).schema.toNullable().jsonValue()
-        runs = [[] for _ in range(self.n_buckets if change.key else 1)]
-        return Layout(schema, list(change.key), change.increments is not None, runs)
-
-    def _merge_point(self, runs: list[tuple[int, int]]) -> tuple[int, int]:
-        """Add a run as a counter carries. Returns how many runs stay, and the new one's size."""
-        kept, size, carry = len(runs), 1, self.fan_in - 1
-        while kept > carry > 0 and runs[kept - carry][1] <= size:
-            size += sum(n_commits for _, n_commits in runs[kept - carry : kept])
-            kept -= carry
-        return kept, size
-
-    @staticmethod
-    def _write_buckets(rows: DataFrame, layout: Layout, path: str) -> None:
+        touched, stored = [0], None
+        if layout and layout.key:
+            change = change.stored()
+            touched = layout.buckets_of(change.keys(*change[1:]))
+            stored = self._scan(layout, (layout.folders[bucket] for bucket in touched))
+        rows = change.applied_to(stored, number)
+        key, schema = list(change.key), rows.schema.toNullable().jsonValue()
+        layout = layout or Layout(schema, key, [None] if key else [])
         rows = rows.to(StructType.fromJson(layout.schema))
-        if layout.key:
-            placed = rows.select("*", layout.bucket()).hint("rebalance", BUCKET)
-            placed.write.partitionBy(BUCKET).parquet(path)
-        else:
-            rows.write.parquet(f"{path}/{BUCKET}=0")
-
-    def _commit_folder(self, number: int) -> Folder:
-        return self.folder / COMMIT.format(number)
+        if not layout.key:
+            unmarked(rows).parquet((self.folder / path).path)
+            return layout._replace(folders=[*layout.folders, path])
+
+        layout = self._replace_buckets(layout, touched, rows, path)
+        n_wanted = min(math.ceil(layout.n_bytes / BUCKET_BYTES.get(self.spark)), MAX_BUCKETS)
+        if n_wanted <= 2 * len(layout.folders):
+            return layout
+        rows = self._scan(layout, layout.folders)
+        wider = Layout(layout.schema, layout.key, [None] * n_wanted)
+        wider = self._replace_buckets(wider, [], rows, f"{path}-{n_wanted}")
+        (self.folder / path).remove()
+        return wider
+
+    def _replace_buckets(
+        self, layout: Layout, buckets: list[int], rows: DataFrame, path: str
+    ) -> Layout:
+        """Write rows in place of some buckets. A hot bucket is written by several tasks."""
+        folder, folders = self.folder / path, list(layout.folders)
+        placed = rows.select("*", layout.bucket()).hint("rebalance", BUCKET)
+        writer = unmarked(placed.sortWithinPartitions(BUCKET, *layout.key)).partitionBy(BUCKET)
+        writer.parquet(folder.path)
+        n_bytes = layout.n_bytes + folder.usage()[1]
+        for bucket in filter(folders.__getitem__, buckets):
+            n_bytes -= (self.folder / folders[bucket]).usage()[1]
+            folders[bucket] = None
+        for name in folder.names(BUCKET):
+            folders[int(name.partition("=")[2])] = f"{path}/{name}"
+        return layout._replace(folders=folders, n_bytes=n_bytes)
+
+    def _scan_for(self, layout: Layout, keys: DataFrame | None) -> DataFrame:
+        """Scan as little of a table as is sure to hold the rows with these keys."""
+        if keys is None or len(layout.folders) == 1:
+            return self._scan(layout, layout.folders)
+        wanted = keys.select(layout.first_key(), layout.bucket()).distinct()
+        few = dict(wanted.limit(MAX_FILTER_KEYS + 1).collect())
+        if len(few) > MAX_FILTER_KEYS:
+            return self._scan(layout, (layout.folders[n] for n in layout.buckets_of(keys)))
+        rows = self._scan(layout, {layout.folders[n] for n in few.values()})
+        return rows.where(_any_of([F.col(layout.key[0]) == key for key in few]))
+
+    def _scan(self, layout: Layout, folders: Iterable[str | None]) -> DataFrame:
+        paths = [f"{self.folder.path}/{folder}" for folder in sorted(filter(None, folders))]
+        reader = self.spark.read.schema(StructType.fromJson(layout.schema))
+        return reader.parquet(*paths, recursiveFileLookup=True)
 
-    def _manifest(self, number: int | None = None) -> dict:
+    def _note(self, number: int | None = None) -> dict:
         number = self.last_commit() if number is None else number
         if not number:
             return {"batch": -1, "tables": {}}
-        return json.loads(self._commit_folder(number).read_note(MANIFEST))
+        return json.loads(self._notes.read_note(NOTE.format(number)))
 
     def _layouts(self, number: int | None = None) -> dict[str, Layout]:
-        return {name: Layout(**entry) for name, entry in self._manifest(number)["tables"].items()}
-
-    def _paths(self, name: str, runs: Mapping[int, Sequence[tuple[int, int]]]) -> list[str]:
-        root = self.folder.path
-        return [
-            f"{root}/{COMMIT.format(number)}/{name}{MERGED if size > 1 else ''}/{BUCKET}={bucket}"
-            for bucket, own in runs.items()
-            for number, size in own
-        ]
+        return {name: Layout(**entry) for name, entry in self._note(number)["tables"].items()}
 
-    def _scan(self, layout: Layout, paths: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(layout.schema))
-        return reader.parquet(*paths, recursiveFileLookup=True)
+
+def _any_of(tests: list[Column]) -> Column:
+    """Join tests by ``OR`` in a shallow tree. With ``IN``, Parquet skips no page between keys."""
+    if len(tests) < 2:
+        return tests[0] if tests else F.lit(False)
+    return _any_of(tests[::2]) | _any_of(tests[1::2])
 
 
 class MaintainedTables(ABC):
@@ -256,6 +271,8 @@ class MaintainedTables(ABC):
 
     def __init__(self, spark: SparkSession, path: str):
         self.store = TableStore(spark, path)
+        # Where a stream that feeds the tables keeps its position. Neither is of use alone.
+        self.checkpoint = self.store.folder / "checkpoint"
 
     @abstractmethod
     def changes(self, batch: DataFrame) -> dict[str, Change]:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmate.operators import evaluation, graph, pruning, scoring
-from shelfmate.operators.cooccurrence import cooccurrence_counts, nearest_neighbours
+from shelfmate.operators.cooccurrence import counts_and_giants, nearest_neighbours
+from shelfmate.plans.incremental import StoredModel
 from shelfmate.queries.common import (
     HOLD_OUT_CTE,
     RATINGS_CTE,
@@ -33,10 +34,25 @@ SCORE_TERMS_SQL = f"""
 WITH {SCORING_CTE} SELECT * EXCLUDE (n_users) FROM terms SEMI JOIN lists USING (user_id, item_id)"""
 
 
+def requested_partial_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store ratings and counts, then spell out every term of every score of the users who asked.
+
+    Which count rows are read is decided at run time, by the items that those users have rated.
+    """
+    model = StoredModel(spark, scratch_path(spark, "model"))
+    model.apply(read_table(spark, data_dir, "rating_log"))
+    return model.terms(_requests(spark, data_dir))
+
+
+REQUESTED_TERMS_SQL = f"""
+WITH {SCORING_CTE} SELECT * EXCLUDE (n_users) FROM terms SEMI JOIN score_requests USING (user_id)"""
+
+
 def sum_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every user's score for every candidate item."""
     ratings = materialize(current_ratings(spark, data_dir))
-    return scoring.all_scores(ratings, cooccurrence_counts(ratings))
+    counts, giants = counts_and_giants(ratings)
+    return scoring.all_scores(ratings, counts, giants=giants)
 
 
 ALL_SCORES_SQL = f"WITH {SCORING_CTE} FROM scores"
@@ -52,7 +68,7 @@ TOP_LISTS_SQL = f"WITH {SCORING_CTE} FROM lists"
 
 def ranked_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every user's ten best items as one row, ready to serve."""
-    return scoring.recommend_lists(current_ratings(spark, data_dir))
+    return scoring.ranked_lists(scoring.recommend(current_ratings(spark, data_dir)))
 
 
 RANKED_LISTS_SQL = f"WITH {SCORING_CTE} FROM ranked"

@@ -16,6 +16,8 @@ STARTUP_CONFIG = {
     "spark.ui.enabled": "false",
     # Recording a call site for every column expression slows iterative jobs down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has more than the default hundred pieces of generated code, and loops use them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 SESSION_DEFAULTS = {"spark.sql.session.timeZone": "UTC"}
 
@@ -42,8 +44,8 @@ HOT_KEY_ROWS = Setting("spark.shelfmate.hotKeyRows", 50_000)
 PAIR_TILE_SIDE = Setting("spark.shelfmate.pairTileSide", 512)
 # About how many matrix entries one task holds while multiplying.
 MATRIX_TILE_ENTRIES = Setting("spark.shelfmate.matrixTileEntries", 4_000_000)
-# The partitions of a new stored table; zero stands for one per core of the cluster.
-STORE_BUCKETS = Setting("spark.shelfmate.storeBuckets", 0)
+# About how much disk one bucket of a stored table takes.
+BUCKET_BYTES = Setting("spark.shelfmate.bucketBytes", 64 * 1024 * 1024)
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -1,7 +1,9 @@
 """Feeding a stream into stored tables, exactly once."""
 
+from threading import Lock
+
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfmate.plans.store import MaintainedTables
 from shelfmate.sources.scratch import materialize_with, scratch_scope
@@ -11,6 +13,26 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+class OnDiskStateWriter(DataStreamWriter):
+    """Starts a query with its state in RocksDB, unless the session names a state store itself.
+
+    A query copies the session's settings as it starts, so they are put back straight afterwards.
+    """
+
+    _starting = Lock()
+
+    def start(self, *arguments, **options) -> StreamingQuery:
+        settings = self._spark.conf
+        with self._starting:
+            if settings.get(STATE_STORE, None) is not None:
+                return super().start(*arguments, **options)
+            settings.set(STATE_STORE, ON_DISK)
+            try:
+                return super().start(*arguments, **options)
+            finally:
+                settings.unset(STATE_STORE)
+
+
 def maintain(
     stream: DataFrame,
     tables: MaintainedTables,
@@ -20,10 +42,8 @@ def maintain(
     """Return a writer that applies each micro-batch to ``tables``; set a trigger and start it.
 
     A commit records its batch id, so a batch that Spark repeats after a crash is recognised and
-    skipped. The checkpoint lives beside the tables, because neither is of use without the other.
-    ``once_per`` names an id column by which rows that the source delivers again are dropped; unless
-    the session names a state store, it is given RocksDB for those ids. The batches of a ``costly``
-    stream are written down, so that they are computed only once.
+    skipped. ``once_per`` names an id column by which rows that the source delivers again are
+    dropped. The batches of a ``costly`` stream are written down, so they are computed only once.
     """
     spark = tables.store.spark
 
@@ -35,11 +55,9 @@ def maintain(
             if batch_id > tables.store.last_batch():
                 tables.apply(batch, batch_id)
 
+    if tables.store.last_batch() >= 0 and not tables.checkpoint.exists():
+        raise FileNotFoundError(f"{tables.checkpoint.path} is gone, so batch ids would start again")
+    writer = stream.writeStream
     if once_per:
-        if stream.sparkSession.conf.get(STATE_STORE, None) is None:
-            stream.sparkSession.conf.set(STATE_STORE, ON_DISK)
-        stream = stream.dropDuplicates([once_per])
-    checkpoint = tables.store.folder / "checkpoint"
-    if tables.store.last_batch() >= 0 and not checkpoint.exists():
-        raise FileNotFoundError(f"{checkpoint.path} is gone, so batch ids would start again")
-    return stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", checkpoint.path)
+        writer = OnDiskStateWriter(stream.dropDuplicates([once_per]))
+    return writer.foreachBatch(apply_once).option("checkpointLocation", tables.checkpoint.path)

@@ -12,9 +12,9 @@ def spark(tmp_path_factory):
     config = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     # A failed task is tried once more, as it would be on a cluster.
     started = settings.build_session("tests", "local[*,2]", config)
@@ -33,6 +33,7 @@ def cramped(spark):
     other.conf.set(settings.HOT_KEY_ROWS.key, 6)
     other.conf.set(settings.PAIR_TILE_SIDE.key, 6)
     other.conf.set(settings.MATRIX_TILE_ENTRIES.key, 400)
+    other.conf.set(settings.BUCKET_BYTES.key, 2000)
     return other
 
 

@@ -1,10 +1,21 @@
 """Tables kept current batch by batch equal a fresh run, and a repeated batch changes nothing."""
 
+import shutil
+import sys
 from collections import Counter
 
-from shelfmate.plans.incremental import StoredCooccurrence, StoredRecommendations, StoredUserVectors
+import pytest
+
+from shelfmate.operators.scoring import partial_scores
+from shelfmate.plans.incremental import (
+    StoredCooccurrence,
+    StoredModel,
+    StoredRecommendations,
+    StoredUserVectors,
+)
 from shelfmate.plans.order_book import OrderBook, shop_feed
 from shelfmate.plans.upserts import CurrentProducts, CurrentRatings
+from shelfmate.sources.folders import Folder
 from shelfmate.sources.tables import PRODUCT_RECORDS
 from tests.helpers import (
     best_per_group,
@@ -17,6 +28,7 @@ from tests.helpers import (
     snapshot,
     table,
 )
+from tests.test_store import with_buckets_of
 
 LOG = made_up_events()
 UPDATES = made_up_events(seed=5, n_events=60, first_seq=340)
@@ -120,6 +132,58 @@ def test_erased_users_leave_no_trace_in_the_successor(spark, tmp_path):
     assert snapshot(tmp_path) == before
 
 
+def users_in_files(spark, folder):
+    files = [str(file) for file in folder.rglob("part-*.parquet")]
+    return {user for (user,) in rows(spark.read.schema("user_id long").parquet(*files).dropna())}
+
+
+def test_an_erasure_that_stops_at_either_step_can_be_finished(spark, tmp_path, monkeypatch):
+    old, new, users = tmp_path / "old", tmp_path / "new", table(spark, [(1,)], "user_id bigint")
+    stored = StoredRecommendations(spark, str(old))
+    stored.apply(event_table(spark, [(1, 1, 8, 2.0), (2, 2, 8, 3.0)]))
+    stored.apply(event_table(spark, [(3, 1, 9, 4.0)]))
+
+    def erase():
+        return StoredRecommendations(spark, str(old)).without_users(users, str(new))
+
+    with monkeypatch.context() as patched, pytest.raises(SystemExit):
+        patched.setattr(Folder, "write_note", lambda *_: sys.exit())
+        erase()
+    erase()
+    assert (users_in_files(spark, old), users_in_files(spark, new)) == ({1, 2}, {2})
+    # The owner is stopped midway through removing the old folder, and starts all over again.
+    shutil.rmtree(max(old.glob("commit-*")))
+    erase()
+    shutil.rmtree(old)
+    assert rows(erase().lists()) == {(2, 1, 8, 3.0): 1} and users_in_files(spark, tmp_path) == {2}
+
+
+def test_terms_of_requested_users_by_hand(giant_prone, tmp_path):
+    # With the giant account 9, the counts are C(8, 8) = 3, C(8, 5) = 2 and 1 for its other items.
+    events = [(1, 1, 8, 2.0), (2, 2, 8, 0.5), (3, 2, 5, 1.0), (4, 3, 99, 4.0)]
+    events += [(10 + item, 9, item, 1.0) for item in range(20)]
+    model = StoredModel(giant_prone, str(tmp_path))
+    model.apply(event_table(giant_prone, events))
+    got = model.terms(table(giant_prone, [(1,), (1,), (3,), (77,), (None,)], "user_id bigint"))
+    expected = [(1, 8, item, {8: 6.0, 5: 4.0}.get(item, 2.0)) for item in range(20)]
+    assert model.store.has("giants") and rows(got) == Counter([*expected, (3, 99, 99, 4.0)])
+
+
+def test_terms_open_only_the_count_buckets_of_the_requested_items(spark, tmp_path, monkeypatch):
+    spark, opened = with_buckets_of(spark, 5000), []
+    events = "id AS seq", "id DIV 3 AS user_id", "xxhash64(id) AS item_id", "2D AS rating"
+    model = StoredModel(spark, str(tmp_path))
+    model.apply(spark.range(9000).selectExpr(*events))
+
+    def spy(ratings, counts, giants):
+        opened.extend(uri for uri in counts.inputFiles() if "/counts" in uri)
+        return partial_scores(ratings, counts, giants)
+
+    monkeypatch.setattr("shelfmate.plans.incremental.partial_scores", spy)
+    assert model.terms(table(spark, [(5,)], "user_id bigint")).count() == 9
+    assert 0 < len(opened) <= 3 and len(model.store.read("counts").inputFiles()) > 30
+
+
 def test_catalogue_changes_correct_and_admit_orders(spark, tmp_path):
     book = OrderBook(spark, str(tmp_path))
     orders = [("a", 1), ("a", 1), ("b", 2), ("c", 3), ("d", 4), ("e", None), ("f", 5)]

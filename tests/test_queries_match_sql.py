@@ -42,7 +42,7 @@ STATEMENTS = {
     rating_files.validate_rating_files: rating_files.RATING_FILE_REPORT_SQL,
     rating_files.ingest_ratings: rating_files.VALID_RATING_LINES_SQL,
     rating_files.user_vectors: rating_files.USER_VECTORS_SQL,
-    rating_files.persist_stage: rating_files.USER_VECTORS_SQL,
+    rating_files.persist_stage: rating_files.USER_VECTOR_PIECES_SQL,
     rating_files.cooccurrence_vectors: rating_files.COUNT_VECTORS_SQL,
     rating_files.transpose_ratings: rating_files.ITEM_RATINGS_SQL,
     rating_files.union_item_records: rating_files.ITEM_RECORDS_SQL,
@@ -70,6 +70,7 @@ STATEMENTS = {
     items.user_scoring_load: items.SCORING_LOAD_SQL,
     items.approx_frequent_pairs: items.FREQUENT_PAIRS_SQL,
     lists.partial_scores: lists.SCORE_TERMS_SQL,
+    lists.requested_partial_scores: lists.REQUESTED_TERMS_SQL,
     lists.sum_scores: lists.ALL_SCORES_SQL,
     lists.top_k_per_user: lists.TOP_LISTS_SQL,
     lists.ranked_lists: lists.RANKED_LISTS_SQL,

@@ -1,5 +1,6 @@
 """Stored tables change all at once or not at all, and scratch space is used with care."""
 
+import sys
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,6 +9,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from shelfmate.plans.store import Change, TableStore
+from shelfmate.session import BUCKET_BYTES
+from shelfmate.sources.folders import Folder
 from shelfmate.sources.scratch import LoopState, materialize, scratch_path, scratch_scope
 from shelfmate.sources.sizes import size_of
 from shelfmate.sources.stages import read_stage
@@ -18,9 +21,29 @@ def pairs(spark, *records):
     return table(spark, records, "key int, value bigint")
 
 
-@pytest.mark.parametrize("fan_in", [8, 2])
-def test_upserts_appends_and_removals_with_and_without_merging(spark, tmp_path, fan_in):
-    store = TableStore(spark, str(tmp_path), fan_in, n_buckets=fan_in - 1)
+def with_buckets_of(spark, n_bytes):
+    session = spark.newSession()
+    session.conf.set(BUCKET_BYTES.key, n_bytes)
+    return session
+
+
+def scanned(frame):
+    """Run a query, and return how many rows its Parquet readers handed over."""
+    frame.collect()
+    nodes, n_rows = [frame._jdf.queryExecution().executedPlan().executedPlan()], 0
+    for node in nodes:
+        children = node.children()
+        nodes += [children.apply(n) for n in range(children.size())]
+        nodes += [node.plan()] if node.nodeName().endswith("QueryStage") else []
+        if node.nodeName().startswith("Scan parquet"):
+            n_rows += node.metrics().apply("numOutputRows").value()
+    return n_rows
+
+
+@pytest.mark.parametrize("bucket_bytes", [10**6, 200])
+def test_upserts_appends_and_removals_in_one_bucket_and_in_many(spark, tmp_path, bucket_bytes):
+    spark = with_buckets_of(spark, bucket_bytes)
+    store = TableStore(spark, str(tmp_path))
     key, two = ["key"], pairs(spark, (2, 0)).select("key")
     changes = [
         Change(key, appended=pairs(spark, (1, 1), (1, 1), (2, 2), (None, 0))),
@@ -40,40 +63,67 @@ def test_upserts_appends_and_removals_with_and_without_merging(spark, tmp_path,
         store.commit({"table": change})
     for number, expected in enumerate(states, 1):
         assert rows(store.read("table", as_of=number)) == Counter([*expected, (None, 0)])
-    assert rows(store.written_since("table", 2)) == Counter([(1, 7), (2, 8), (1, 9)])
-    assert len(store.obsolete_paths()) == (3 if fan_in == 2 else 0)
+    assert rows(store.written_since("table", 2)) == {(1, 9): 1}
+    in_use = {uri.removeprefix("file://") for uri in store.read("table").inputFiles()}
+    obsolete = {file for path in store.obsolete_paths() for file in Path(path).rglob("part-*")}
+    assert {str(file) for file in set(tmp_path.rglob("part-*")) - obsolete} == in_use
 
 
-@pytest.mark.parametrize("fan_in", [8, 2])
-def test_increments_add_up(spark, tmp_path, fan_in):
-    store = TableStore(spark, str(tmp_path), fan_in)
+@pytest.mark.parametrize("bucket_bytes", [10**6, 200])
+def test_increments_add_up(spark, tmp_path, bucket_bytes):
+    spark = with_buckets_of(spark, bucket_bytes)
+    store = TableStore(spark, str(tmp_path))
     for n in range(1, 5):
         store.commit({"totals": Change(["key"], increments=pairs(spark, (0, n), (n, 1)))})
     assert dict(store.read("totals").collect()) == {0: 10, 1: 1, 2: 1, 3: 1, 4: 1}
     assert rows(store.read("totals", matching=pairs(spark, (0, 0)).select("key"))) == {(0, 10): 1}
 
 
-def test_one_key_reads_writes_and_merges_only_its_partition(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path), fan_in=2, n_buckets=16)
-    store.commit({"table": Change(["key"], pairs(spark, *((key, 0) for key in range(300))))})
-    for value in (1, 2):
-        store.commit({"table": Change(["key"], pairs(spark, (7, value)))})
-    found = store.read("table", matching=table(spark, [(7,)], "key bigint"))
-    assert rows(found) == {(7, 2): 1}
-    assert len(list(tmp_path.glob("commit-*1/table/_bucket=*"))) == 16
-    touched = {Path(uri).parent.name for uri in found.inputFiles()}
-    assert len(touched) == 1
-    assert {folder.name for folder in tmp_path.glob("commit-*[23]/*/_bucket=*")} == touched
-
-
-@pytest.mark.parametrize("key", [[], ["key"]])
-def test_an_append_only_table_is_never_rewritten_whole(spark, tmp_path, key):
-    store = TableStore(spark, str(tmp_path), fan_in=2, n_buckets=1)
+def test_twenty_keys_read_and_rewrite_a_small_share_of_a_large_table(spark, tmp_path):
+    spark, n_rows = with_buckets_of(spark, 100_000), 2_000_000
+    spark.conf.set("parquet.page.row.count.limit", 500)
+    store = TableStore(spark, str(tmp_path))
+    everything = spark.range(n_rows).selectExpr("int(id) AS key", "xxhash64(id) AS value")
+    store.commit({"table": Change(["key"], everything)})
+    n_buckets = len(list(tmp_path.glob("commit-*/*/_bucket=*")))
+    batch = pairs(spark, *((99_991 * n, n) for n in range(20)))
+    store.commit({"table": Change(["key"], batch)})
+
+    found = store.read("table", matching=batch.selectExpr("bigint(key) AS key"))
+    assert rows(found) == rows(batch) and store.read("table").count() == n_rows
+    assert n_buckets > 200 and len(list(tmp_path.glob("commit-0000000002-*/*/_bucket=*"))) <= 20
+    assert len(found.inputFiles()) <= 20 and 0 < scanned(found) <= n_rows / 200
+
+
+def test_a_table_gets_more_buckets_as_it_grows_and_many_keys_still_find_their_rows(spark, tmp_path):
+    spark = with_buckets_of(spark, 20_000)
+    store, n_files = TableStore(spark, str(tmp_path)), []
+    for start, end in [(0, 10), (10, 20_000)]:
+        batch = spark.range(start, end).selectExpr("id AS key", "xxhash64(id) AS value")
+        store.commit({"table": Change(["key"], batch)})
+        n_files.append(len(store.read("table").inputFiles()))
+    assert n_files[0] == 1 and n_files[1] > 8
+    assert store.read("table", matching=spark.range(-50, 5000).toDF("key")).count() == 5000
+
+
+def test_a_table_without_a_key_is_never_rewritten(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
     for value in range(6):
-        store.commit({"log": Change(key, appended=pairs(spark, (1, value)))})
+        store.commit({"log": Change(appended=pairs(spark, (1, value)))})
     assert rows(store.read("log")) == Counter((1, value) for value in range(6))
-    on_disk = spark.read.parquet(str(tmp_path), recursiveFileLookup=True)
-    assert on_disk.where("value = 0").count() == 1 and on_disk.count() == (12 if key else 6)
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 6
+    assert store.obsolete_paths() == []
+
+
+def test_a_writer_that_dies_before_its_note_leaves_only_unused_files(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path))
+    store.commit({"table": Change(["key"], pairs(spark, (1, 1)))})
+    with monkeypatch.context() as patched, pytest.raises(SystemExit):
+        patched.setattr(Folder, "move_to", lambda *_: sys.exit())
+        store.commit({"table": Change(["key"], pairs(spark, (1, 2)))})
+    assert rows(store.read("table")) == {(1, 1): 1}
+    store.commit({"table": Change(["key"], pairs(spark, (1, 3)))})
+    assert rows(store.read("table")) == {(1, 3): 1} and len(store.obsolete_paths()) == 2
 
 
 def test_a_loop_keeps_only_its_latest_state(spark, tmp_path):
@@ -92,7 +142,7 @@ def test_a_commit_that_fails_midway_changes_no_table(spark, tmp_path):
     with pytest.raises(PySparkException, match="lost"):
         store.commit({"a": Change(["key"], pairs(spark, (1, 2))), "b": Change(["key"], failing)})
     assert rows(store.read("a")) == rows(store.read("b")) == {(1, 1): 1}
-    assert len(list(tmp_path.iterdir())) == 1
+    assert len(list(tmp_path.glob("commit-*"))) == 1
 
 
 def test_changes_worked_out_from_an_older_commit_are_refused(spark, tmp_path):

@@ -7,7 +7,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfmate.plans.incremental import StoredModel
+from shelfmate.plans.incremental import StoredModel, StoredRecommendations
 from shelfmate.plans.order_book import OrderBook
 from shelfmate.sources.tables import RATING_EVENTS, SCHEMAS
 from shelfmate.streaming.activity import RatingSessions, TrendingItems, track_events
@@ -15,7 +15,7 @@ from shelfmate.streaming.attribution import Attributions, attribute_ratings
 from shelfmate.streaming.orders import DailyRevenue, enrich_order_stream
 from shelfmate.streaming.ratings import RatingInbox, RequestLog, serve_requests
 from shelfmate.streaming.replay import replay, watch_folder
-from shelfmate.streaming.sink import maintain
+from shelfmate.streaming.sink import STATE_STORE, maintain
 from tests.helpers import NEW_YEAR, event_table, rows, table
 
 NUMBERED_LINES = "seq bigint, line string"
@@ -119,6 +119,15 @@ def test_requests_are_answered_once_from_stored_paths_alone(spark, giant_prone,
     expected = [(1, 1, (8, 1, 2), (4.0, 2.0, 2.0)), (2, None, (), ()), (3, 99, (), ())]
     assert rows(log.answers()) == Counter(expected)
     assert "RocksDB" in (tmp_path / "store" / "checkpoint" / "offsets" / "0").read_text()
+    assert spark.conf.get(STATE_STORE, None) is None
+
+
+def test_an_erased_user_stays_absent_when_the_stream_resumes(spark, tmp_path, deliver):
+    stored = StoredRecommendations(spark, str(tmp_path / "old"))
+    deliver(partial(maintain, tables=stored), RATING_EVENTS, [(1, 1, 8, 2.0), (2, 2, 8, 3.0)])
+    successor = stored.without_users(table(spark, [(1,)], "user_id bigint"), str(tmp_path / "new"))
+    deliver(partial(maintain, tables=successor), RATING_EVENTS, [(3, 3, 8, 1.0)])
+    assert rows(successor.lists()) == {(2, 1, 8, 6.0): 1, (3, 1, 8, 2.0): 1}
 
 
 def test_a_late_request_corrects_the_ratings_that_followed_it(spark, tmp_path):
