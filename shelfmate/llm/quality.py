@@ -4,9 +4,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmate.llm.examples import labelled_examples
 from shelfmate.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
 from shelfmate.llm.text_statistics import TextStatistics, text_statistics
-from shelfmate.operators.windows import hash_sample
 
 # The most labelled documents that a model is fitted on; their statistics take 7 MB.
 MAX_EXAMPLES = 50_000
@@ -29,11 +29,8 @@ def train_quality_model(
     than 0 and 1, or without a document, are ignored. Repeated rows count once, and an id that has
     both labels counts for both. With no examples at all, every document scores one half.
     """
-    usable = labels.where(F.col("quality").isin(0, 1) & F.isnotnull("doc_id") & ~held_out())
-    chosen = hash_sample(usable.select("doc_id", "quality"), "doc_id", max_examples)
     examples = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
+        labelled_examples(docs, labels.where(~held_out()), max_examples)
         .select("doc_id", "quality", text_statistics("text").alias("statistics"))
         .distinct()
         .orderBy(F.xxhash64("doc_id"), "quality", "statistics")
@@ -53,5 +50,8 @@ def quality_score(text: Column | str, model: RuleEnsemble) -> Column:
 def drop_low_quality(
     docs: DataFrame, model: RuleEnsemble, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """Keep the rows that reach ``min_score``, with all their columns unchanged."""
+    """Keep the rows that reach ``min_score``, with all their columns unchanged.
+
+    Each row is scored by itself, repeated ones included, and an empty table stays empty.
+    """
     return docs.where(quality_score("text", model) >= min_score)
