@@ -1,11 +1,17 @@
-"""Ready-made queries over the corpus tables. Each takes ``(spark, data_dir)``."""
+"""Ready-made queries over the corpus tables, and reports that sum up results in checksums.
+
+A query takes ``(spark, data_dir)``, and a report takes the table that it is about.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmate.llm import exact_dedup, packing, quality, simhash
+from shelfmate.llm import exact_dedup, packing, quality, quality_rules, simhash
 from shelfmate.llm.byte_bpe import bpe_round_trip
+from shelfmate.llm.digests import EMPTY_SHA256, joined_sha256
 from shelfmate.llm.html_text import main_text
+from shelfmate.llm.prefix_trie import build_prefix_trie
+from shelfmate.llm.repair import FAULTS, repair_conversations
 from shelfmate.llm.tables import read_documents, read_labels, read_pages
 from shelfmate.llm.token_files import read_token_files, write_token_files
 from shelfmate.llm.tokens import ids_crc32, vocabulary_file
@@ -93,3 +99,53 @@ SELECT doc_id,
 FROM digests
 WINDOW copies AS (PARTITION BY text_sha256)
 """
+
+
+def judge_by_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every document's words and repeats, and keep it if rules and n-gram model agree."""
+    docs = read_documents(spark, data_dir)
+    model = quality_rules.train_ngram_model(docs, read_labels(spark, data_dir))
+    return quality_rules.apply_quality_rules(docs, model)
+
+
+def repair_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Report the faults and the repair of each ``conv_id`` in ``conversations``.
+
+    ``repaired_sha256`` covers one ``role:text`` line per repaired turn. A conversation without rows
+    has no faults, no cost, an empty audit and the hash of the empty text.
+    """
+    repair, line = repair_conversations(turns), F.concat_ws(":", "role", "text")
+    digests = joined_sha256(repair.turns, "conv_id", "turn", line, "\n")
+    report = (
+        conversations.select("conv_id")
+        .dropna()
+        .distinct()
+        .join(repair.report.hint("merge"), "conv_id", "left")
+        .join(digests.toDF("conv_id", "repaired_sha256").hint("merge"), "conv_id", "left")
+    )
+    nothing = dict.fromkeys([*FAULTS, "illegal", "cost"], 0) | {"repaired_sha256": EMPTY_SHA256}
+    counted = report.withColumn("gaps", F.expr("if(audit IS NULL, 0, gaps)"))
+    return counted.fillna(nothing | {"audit": ""})
+
+
+def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Describe each node of the prefix trie by its smallest member and its depth.
+
+    ``ends_sha256`` covers the ids of the conversations that end there, ascending and comma-joined.
+    """
+    trie = build_prefix_trie(turns, conversations)
+    # Ids are first joined in bounded runs, so that many tasks share the work of a crowded node.
+    runs = trie.members.where("ends").groupBy("node", F.shiftright("conv_id", 12).alias("run"))
+    ids = F.sort_array(F.collect_list("conv_id")).cast("array<string>")
+    listed = runs.agg(F.array_join(ids, ",").alias("ids"))
+    digests = joined_sha256(listed, "node", "run", F.col("ids"), ",")
+    return trie.nodes.join(digests.hint("merge"), "node", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_tokens",
+        F.coalesce("sha256", F.lit(EMPTY_SHA256)).alias("ends_sha256"),
+    )

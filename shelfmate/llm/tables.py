@@ -16,3 +16,9 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read ``page_id``, ``url`` and ``html``."""
     return spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", "html")
+
+
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read ``conv_id``, ``turn``, ``role`` and ``text``: one row for each turn."""
+    turns = spark.read.parquet(f"{data_dir}/conversations.parquet")
+    return turns.select("conv_id", "turn", "role", "text")

@@ -36,14 +36,19 @@ def whole_text(text: Column | str) -> Column:
 
 def per_text(function: Callable[[str], Any], result_type: str, text: Column | str) -> Column:
     """Apply a function to each whole text."""
+    return per_value(function, result_type, whole_text(text))
+
+
+def per_value(function: Callable[[Any], Any], result_type: str, values: Column | str) -> Column:
+    """Apply a function to each value of a column, as a Python object."""
     prepare_workers()
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     @F.arrow_udf(result_type)
-    def each_text(texts: pa.Array) -> pa.Array:
-        return pa.array([function(value.as_py()) for value in texts], arrow_type)
+    def each_value(batch: pa.Array) -> pa.Array:
+        return pa.array([function(value.as_py()) for value in batch], arrow_type)
 
-    return each_text(whole_text(text))
+    return each_value(values)
 
 
 def per_chunk(function: Callable[[pa.Array], pa.Array], result_type: str, values: Column) -> Column:

@@ -16,6 +16,7 @@ from tests.helpers import table
 CLASHING = [
     "row", "key", "rank", "winner", "fingerprint", "text_sha256", "token_ids", "score", "quality",
     "shard", "root", "length", "start", "verdict", "host", "resource", "a.b", "with `space`",
+    "stretch", "tiebreak", "digest", "depth", "node", "index", "measured", "kept",
 ]
 AWKWARD_TEXTS = [
     None,
