@@ -107,8 +107,10 @@ def _split_at_centroids(nodes: DataFrame, paths: DataFrame, values: Sequence[str
     steps = project(paths, "path", centroid="parent", branch="node")
     branches = materialize(lookup(steps, project(centroids, "centroid"), "centroid", "left_semi"))
     placed = lookup(lookup(nodes, centroids, "component"), branches, ["path", "centroid"], "left")
-    placed, is_centroid = materialize(placed), F.col("node") == F.col("centroid")
+    # The path of a node above the centroid may well go on through it.
+    placed = materialize(placed.withColumn("branch", F.when(~on_path, F.col("branch"))))
 
+    is_centroid = F.col("node") == F.col("centroid")
     below = having(placed, is_centroid | F.isnotnull("branch"))
     sums = summarize(below, "component", **{f"sum_{name}": f"sum({name})" for name in values})
     lightened = F.col("load") - F.when(on_path, F.col("removed")).otherwise(0)

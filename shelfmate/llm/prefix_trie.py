@@ -64,6 +64,7 @@ def build_prefix_trie(
             "parent",
             "depth",
             conv_id="min(conv_id)",
+            component=ROOT,
             n_convs="count(*)",
             n_tokens="max(n_tokens)",
             n_leaves="bigint(max(length) = depth)",
@@ -72,14 +73,14 @@ def build_prefix_trie(
             load="sum(length - depth + 1)",
         )
     )
-    forest = project(nodes, "*", path="conv_id", component=ROOT)
+    forest = project(nodes, "*", path="conv_id")
     paths = project(steps, "node", "parent", path="conv_id")
     totals = subtree_totals(forest, paths, SUBTREE_TOTALS, task_load)
 
     parents = project(nodes, parent="node", parent_conv_id="conv_id")
     families = summarize(nodes, "parent", n_children="count(*)").toDF("node", "n_children")
     described = (
-        lookup(nodes.drop("load", *SUBTREE_TOTALS), parents, "parent", "left")
+        lookup(nodes.drop("component", "load", *SUBTREE_TOTALS), parents, "parent", "left")
         .join(totals.hint("merge"), "node")
         .join(families.hint("merge"), "node", "left")
         .fillna({"n_children": 0})
