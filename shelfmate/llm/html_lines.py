@@ -6,6 +6,7 @@ Pages are often minified, so a line ends where a browser would end it: at a bloc
 import re
 from collections import defaultdict
 from dataclasses import dataclass
+from enum import IntEnum
 from html.parser import HTMLParser
 
 # HTML elements by the part they play.
@@ -22,6 +23,8 @@ TEXT_BLOCKS = set(
     "p pre summary table tbody tfoot th thead tr ul".split()
 )
 BLOCKS = CONTAINERS | HEADINGS | TEXT_BLOCKS
+# The elements whose names are cues. That of a heading is usually made from its words.
+NAMED = BLOCKS - HEADINGS - {"body", "html", "main"}
 # An element whose end tag may be left out, and the elements that then end it.
 ENDED_BY = {
     "p": BLOCKS,
@@ -36,12 +39,21 @@ ENDED_BY = {
 SCOPES = ("button", "noscript", "object", "template")
 # Words in a class, id or role by which pages name what surrounds an article.
 FURNITURE_WORDS = set(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner "
-    "breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
-    "copyright dialog disclaimer discussion disqus footer gdpr header login masthead menu menubar "
-    "modal nav navbar navigation newsletter notice notices pager pagination popup promo "
-    "recommended related replies reply respond search share sharing sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget widgets".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alertdialog banner breadcrumb "
+    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
+    "dialog disclaimer disqus footer gdpr header login masthead menu menubar modal nav navbar "
+    "navigation newsletter notice notices pager pagination popup promo recommended related replies "
+    "reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar "
+    "widget widgets".split()
+)
+# Words that by themselves name a part of an article just as often.
+AMBIGUOUS_WORDS = set("alert discussion search".split())
+# Words that say where or what shape a thing is. Any other word in a name may be its topic.
+LAYOUT_WORDS = set(
+    "area article articles author bar block body bottom box button buttons container content entry "
+    "form global inline inner item items js left link links list main mobile page panel post posts "
+    "primary reader right secondary section side site slot sticky stories text thread top unit "
+    "user wrap wrapper".split()
 )
 # A name with one of these words, as in "has-sidebar", describes the layout or the topic instead.
 DESCRIBING_WORDS = set("category has no tag with without".split())
@@ -55,19 +67,28 @@ MARKUP_START = re.compile(r"<[a-zA-Z/!?]")
 RAW_TEXT_TAG = re.compile(r"<(?:/(?=[a-z]+\s*>))?(iframe|textarea|title)[\s>]", re.IGNORECASE)
 
 
+class Cue(IntEnum):
+    """How strongly an element's tag or name suggests that it is no part of the article."""
+
+    NONE, DOUBT, FURNITURE = range(3)
+
+
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element and the lines that it spans. ``block`` and ``container`` are those around it."""
+    """An element and the lines that it spans. ``block`` and ``container`` are those around it.
+
+    Its parts are its own lines, and the blocks right inside it that have any.
+    """
 
     tag: str
     names: str = ""
     block: "Element | None" = None
     container: "Element | None" = None
     unseen: bool = False
-    furniture: bool = False
+    cue: Cue = Cue.NONE
     first: int = 0
     end: int = 0
-    has_end_tag: bool = False
+    n_parts: int = 0
 
     @property
     def lines(self) -> slice:
@@ -142,7 +163,6 @@ class LineReader(TolerantParser):
         self._n_tags += 1
         if self._by_tag[tag]:
             element = self._by_tag[tag].pop()
-            element.has_end_tag = True
             # The end of an inline element, as in <b><p></b>, leaves the blocks in it open.
             if tag in BLOCKS or element.unseen or element.block is self._block():
                 self._close(element)
@@ -160,12 +180,14 @@ class LineReader(TolerantParser):
     def _element(self, tag: str, attrs: dict[str, str | None], parent: Element) -> Element:
         names = " ".join(filter(None, map(attrs.get, ("class", "id", "role"))))
         # By the HTML standard, an article inside an article is a comment on it.
-        furniture = tag in FURNITURE or (tag == "article" and bool(self._by_tag[tag]))
-        furniture = furniture or (tag not in ("html", "body", "main") and _names_furniture(names))
+        if tag in FURNITURE or (tag == "article" and self._by_tag[tag]):
+            cue = Cue.FURNITURE
+        else:
+            cue = max(map(_cue_of, names.split()), default=Cue.NONE) if tag in NAMED else Cue.NONE
         hidden = "hidden" in attrs or bool(HIDING_STYLE.search(attrs.get("style") or ""))
-        unseen = parent.unseen or hidden or tag in UNSEEN or (furniture and tag not in BLOCKS)
+        unseen = parent.unseen or hidden or tag in UNSEEN
         container = parent if parent.tag in CONTAINERS else parent.container
-        return Element(tag, names, self._block(), container, unseen, furniture)
+        return Element(tag, names, self._block(), container, unseen, cue)
 
     def _block(self) -> Element:
         innermost = self._open[-1]
@@ -186,6 +208,7 @@ class LineReader(TolerantParser):
             element.end = len(self.lines)
             if element.end > element.first:
                 self.blocks.append(element)
+                (element.block or element).n_parts += 1
         if element in self._by_tag[element.tag][-1:]:
             self._by_tag[element.tag].pop()
         return self._open.pop()
@@ -195,13 +218,15 @@ class LineReader(TolerantParser):
             text = " ".join("".join(self._parts).split())
             link_share = self._n_linked / self._n_chars
             self.lines.append(Line(text, self._n_tags, link_share, self._block()))
+            self._block().n_parts += 1
             self._n_tags = self._n_chars = self._n_linked = 0
         self._parts.clear()
 
 
-def _names_furniture(names: str) -> bool:
-    for name in names.split():
-        words = {word.lower() for word in NAME_WORD.findall(name)}
-        if words & FURNITURE_WORDS and not words & DESCRIBING_WORDS:
-            return True
-    return False
+def _cue_of(name: str) -> Cue:
+    """Tell a name such as ``cookie-bar`` from one such as ``chocolate-chip-cookies``."""
+    words = {word.lower() for word in NAME_WORD.findall(name)}
+    if words & DESCRIBING_WORDS or not (words & FURNITURE_WORDS or words & AMBIGUOUS_WORDS):
+        return Cue.NONE
+    topical = words <= AMBIGUOUS_WORDS or words - FURNITURE_WORDS - AMBIGUOUS_WORDS - LAYOUT_WORDS
+    return Cue.DOUBT if topical else Cue.FURNITURE

@@ -1,21 +1,19 @@
 """The main text of web pages, by text-to-tag ratios (Weninger, Hsu and Han, 2010).
 
-Each line's ratio of characters to tags is smoothed with a Gaussian, and two-means clustering sets
-the threshold between content and clutter. What the markup itself calls a menu, an advert or a
-comment counts as tags without text, as does all that lies outside a marked article. The lines above
-the threshold then select regions: the elements that hold them, so that a short paragraph or a
-heading stays with its article. They do so inside an article element too, where ratios weigh more
-and what is marked up as a paragraph, heading, list or table always counts as content.
+Each line gets its ratio of characters to tags, lowered where the markup suggests a menu, an advert
+or a comment. The ratios are smoothed with a Gaussian, and two-means clustering sets the threshold
+between content and clutter. A dense line lends its level to its region, which is the element that
+holds it and the way to the next dense line, so headings and short paragraphs stay with their
+article. Every line whose level reaches the threshold is kept, in however many regions.
 """
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable
-from itertools import compress, takewhile
 
 import numpy as np
 from pyspark.sql import Column
 
-from shelfmate.llm.html_lines import CONTAINERS, HEADINGS, Element, LineReader
+from shelfmate.llm.html_lines import CONTAINERS, HEADINGS, Cue, Element, LineReader
 from shelfmate.llm.workers import per_text
 
 # The width of the Gaussian, in lines.
@@ -23,26 +21,28 @@ SIGMA = 1.0
 KERNEL = np.exp(-0.5 * np.square(np.arange(-3, 4) / SIGMA))
 # From this many characters per tag a line is plainly prose, and longer ones count no more.
 PROSE_RATIO = 30
-# Inside an article element a ratio counts this many times, so that verse and the like is content.
+# Nor do further tags, so that a paragraph stays prose however richly it is marked up.
+MAX_TAGS = 8
+# Clustering divides any page in two, even one that is all prose or all clutter.
+MIN_THRESHOLD, MAX_THRESHOLD = 0.1, 10
+# What a ratio is multiplied by under each kind of cue, and inside the page's own article element.
+WEIGHTS = {Cue.DOUBT: 0.85, Cue.FURNITURE: 0.002}
 ARTICLE_WEIGHT = 5
 # A line with more of its text in links than this is navigation, unless it lies amid content.
 MAX_LINK_SHARE = 0.8
-# Article elements without a main heading are teasers if they hold less of the text than this.
-MIN_ARTICLE_SHARE = 0.25
-# The region right below the main heading wins unless another has this many times its text.
-TITLE_ADVANTAGE = 10
+# The line that names the author of a comment is shorter than this.
+BYLINE_CHARS = 60
 # Elements that may wrap a whole page, whatever they are or are called.
 WRAPPERS = {"article", "div", "form", "section"}
-# Elements that say nothing about the text in them.
-BOXES = {"center", "div", "section"}
 
 
 def main_text(html: Column | str) -> Column:
     """Return a page's article: its blocks in page order, joined by blank lines.
 
     Character references are decoded, and white space inside a block becomes one space. A page
-    that is null, empty or without an article gives an empty text. Broken markup is tolerated; as
-    in a browser, a tag or comment that never ends hides the rest of the page.
+    that is null, empty or without an article gives an empty text. Pages of any length are read
+    whole, each row by itself, so repeated rows repeat and an empty table stays empty. Broken markup
+    is tolerated; as in a browser, a tag or comment that never ends hides the rest of the page.
     """
     return per_text(extract, "string", html)
 
@@ -58,30 +58,22 @@ def extract(html: str) -> str:
     headings = np.array([line.element.tag in HEADINGS for line in page.lines])
     titles = np.array([line.element.tag == "h1" for line in page.lines])
     prose = n_chars * np.where(headings, 1, 1 - link_share)
+    weights, in_article = _markup_weights(page, prose, titles, headings)
 
-    eligible = ~_furniture(page, prose, titles, headings)
-    articles = _marked_articles(page, prose * eligible, titles & eligible)
-    eligible &= _lines_of(articles, page) if articles else True
-    prose, titles = prose * eligible, titles & eligible
-    if not prose.any():
-        return ""
-
-    ratios = np.log1p(np.minimum(prose / np.maximum(n_tags, 1), PROSE_RATIO))
+    ratios = prose / n_tags.clip(1, MAX_TAGS) * np.where(in_article, ARTICLE_WEIGHT, 1)
+    ratios = np.minimum(ratios, PROSE_RATIO) * weights
     smoothed = gaussian_smooth(ratios)
-    threshold = min(two_means_threshold(smoothed), ratios.max())
-    dense = np.maximum(ratios, smoothed) >= threshold
-    seeds = dense & (prose > 0)
-    chosen = [block for block in articles if block.tag == "article" and seeds[block.lines].any()]
-    if chosen:
-        weighted = np.log1p(ARTICLE_WEIGHT * np.expm1(ratios))
-        marked_up = np.array([line.element.tag not in BOXES for line in page.lines])
-        content = eligible & (dense | (weighted >= threshold) | marked_up)
-        regions = _article_regions(page, chosen, content)
-    else:
-        regions = _unmarked_article(page, seeds, prose, titles)
-    navigation = (link_share > MAX_LINK_SHARE) & ~dense & ~headings
-    kept = np.flatnonzero(_with_title(regions & eligible & ~navigation, titles))
-    return "\n\n".join(page.lines[number].text for number in kept)
+    density = np.minimum(ratios, smoothed)
+    threshold = max(min(two_means_threshold(smoothed), density.max(), MAX_THRESHOLD), MIN_THRESHOLD)
+
+    above, below = np.maximum.accumulate(density), np.maximum.accumulate(density[::-1])[::-1]
+    on_the_way = np.minimum(above, below)
+    levels = np.maximum(np.where(titles, below, on_the_way), _best_in_holder(page, density))
+    links = (link_share > MAX_LINK_SHARE) & ~headings
+    levels[links] = np.minimum(on_the_way, _least_in_run(smoothed, links))[links]
+    # What a region lends to furniture is lowered just as its own ratio was.
+    levels *= np.minimum(weights / WEIGHTS[Cue.DOUBT], 1)
+    return "\n\n".join(page.lines[number].text for number in np.flatnonzero(levels >= threshold))
 
 
 def gaussian_smooth(values: np.ndarray) -> np.ndarray:
@@ -100,113 +92,61 @@ def two_means_threshold(values: np.ndarray) -> float:
     return ordered[1 + np.argmax(np.square(excess) / (n_low * n_low[::-1]))]
 
 
-def _furniture(
+def _markup_weights(
     page: LineReader, prose: np.ndarray, titles: np.ndarray, headings: np.ndarray
-) -> np.ndarray:
-    """Mark the lines of menus, adverts and the like, but not an article that one of them wraps."""
-    marked, most = np.zeros(len(page.lines), bool), prose.sum() / 2
-    central = titles | _lines_of((block for block in page.blocks if block.tag == "main"), page)
-    for block in (block for block in page.blocks if block.furniture):
+) -> tuple[np.ndarray, np.ndarray]:
+    """Weigh each line by the strongest cue around it, and mark the lines of a titled article."""
+    mains = _lines_of((block for block in page.blocks if block.tag == "main"), page)
+    central, body = titles | mains, prose * ~headings
+    weights = np.where(_lines_of(_posts(page), page), WEIGHTS[Cue.FURNITURE], 1.0)
+    for block in (block for block in page.blocks if block.cue):
         lines = block.lines
-        if block.tag in WRAPPERS and central[lines].any():
-            if prose[lines][~headings[lines]].sum() > most:
-                continue
+        if block.tag in WRAPPERS and central[lines].any() and 2 * body[lines].sum() > prose.sum():
+            continue
         header = block.tag == "header" or "header" in block.names
         heads_article = header and block.container.tag in ("article", "main", "section")
-        marked[lines] |= ~headings[lines] if heads_article else True
-    return marked
-
-
-def _marked_articles(page: LineReader, prose: np.ndarray, titles: np.ndarray) -> list[Element]:
-    """Return the elements that the page itself declares to be its article, if that is credible."""
-    articles, mains = (
-        [block for block in page.blocks if block.tag == tag and prose[block.lines].any()]
-        for tag in ("article", "main")
-    )
-    if titled := [block for block in articles if titles[block.lines].any()]:
-        return titled
-    teasers = prose[_lines_of(articles, page)].sum() <= MIN_ARTICLE_SHARE * prose.sum()
-    return mains if teasers else articles
-
-
-def _article_regions(page: LineReader, articles: list[Element], content: np.ndarray) -> np.ndarray:
-    """Mark each article from its first to its last content, and the containers that hold any."""
-    selected = np.zeros(len(page.lines), bool)
-    for article in articles:
-        first, last = article.first + np.flatnonzero(content[article.lines])[[0, -1]]
-        holders = [_holder(line.element) for line in page.lines[article.lines]]
-        regions = {article, *compress(holders, content[article.lines])}
-        selected[article.lines] |= [holder in regions for holder in holders]
-        selected[first : last + 1] = True
-    return selected
-
-
-def _unmarked_article(
-    page: LineReader, seeds: np.ndarray, prose: np.ndarray, titles: np.ndarray
-) -> np.ndarray:
-    """Mark the container with the most dense text, and those that continue it."""
-    runs = _unclosed_runs(page)
-    holders = [runs.get(line.element) or _holder(line.element) for line in page.lines]
-    weights: Counter[Element] = Counter()
-    for seed in np.flatnonzero(seeds).tolist():
-        weights[holders[seed]] += prose[seed]
-    body = seeds & ~titles & (titles.cumsum() == titles.sum())
-    titled = holders[body.argmax()] if titles.any() and body.any() else None
-    best = max(weights, key=lambda each: weights[each] * (TITLE_ADVANTAGE if each is titled else 1))
-
-    parts = _like_parts(best, page, Counter(compress(holders, prose)))
-    first, last = np.flatnonzero(seeds & [holder in parts for holder in holders])[[0, -1]]
-    shapes = {_shape(line.element) for line in page.lines[first : last + 1]}
-    selected = [
-        holder in parts and (_is_paragraph(line.element, holder) or _shape(line.element) in shapes)
-        for line, holder in zip(page.lines, holders)
-    ]
-    selected[first : last + 1] = [True] * (last + 1 - first)
-    return np.array(selected)
-
-
-def _like_parts(best: Element, page: LineReader, plain: Counter[Element]) -> set[Element]:
-    """Add to a container its namesakes; if it is nameless, its neighbours that are plain text."""
-    alike = [block for block in page.blocks if block.container is best.container]
-    alike = [block for block in alike if (block.tag, block.names) == (best.tag, best.names)]
-    if best.names:
-        return set(alike)
-
-    def is_plain(block: Element) -> bool:
-        return plain[block] == block.end - block.first
-
-    place = alike.index(best)
-    sides = alike[place + 1 :], reversed(alike[:place])
-    return {best}.union(*(takewhile(is_plain, side) for side in sides))
-
-
-def _unclosed_runs(page: LineReader) -> dict[Element, Element]:
-    """Map boxed paragraphs that nest only because their end tags are missing to the first one."""
-    firsts: dict[Element, Element] = {}
+        spared = headings[lines] & heads_article
+        weights[lines] = np.minimum(weights[lines], np.where(spared, 1, WEIGHTS[block.cue]))
+
+    credible = weights > WEIGHTS[Cue.FURNITURE]
+    articles = (block for block in page.blocks if block.tag == "article")
+    titles = titles & credible
+    titled = _lines_of((block for block in articles if titles[block.lines].any()), page)
+    for marked in (titled, mains):
+        if (body * credible)[marked].any():
+            weights[~marked & ~(titles & ~titled.any())] = WEIGHTS[Cue.FURNITURE]
+            break
+    return weights, titled
+
+
+def _posts(page: LineReader) -> list[Element]:
+    """Find comments by their form: boxes alike and side by side that open with a linked byline."""
+    threads = defaultdict(list)
+    for block in page.blocks:
+        opening = page.lines[block.first]
+        boxed = opening.element.tag in CONTAINERS or opening.element is block
+        byline = boxed and 0 < opening.link_share < 1 and len(opening.text) < BYLINE_CHARS
+        if byline and block.n_parts > 1:
+            threads[block.block, block.tag].append(block)
+    return [block for thread in threads.values() if len(thread) > 1 for block in thread]
+
+
+def _best_in_holder(page: LineReader, values: np.ndarray) -> np.ndarray:
+    """Give each line the best value in the innermost container of which it is one of the parts."""
+    holders: dict[Element, Element] = {}
     for block in reversed(page.blocks):
-        around = block.container
-        if not around or block.has_end_tag or block.first != around.first + 1:
-            continue
-        if (block.tag, block.names) == (around.tag, around.names):
-            firsts[block] = firsts.get(around, around)
-    return firsts
-
-
-def _holder(element: Element) -> Element:
-    """Return the innermost container in which a line is one among several."""
-    while element.container and (element.tag not in CONTAINERS or element.end - element.first == 1):
-        element = element.container
-    return element
-
+        holds = not block.block or (block.tag in CONTAINERS and block.n_parts > 1)
+        holders[block] = block if holds else holders[block.block]
+    best: dict[Element, float] = defaultdict(float)
+    for line, value in zip(page.lines, values.tolist()):
+        best[holders[line.element]] = max(best[holders[line.element]], value)
+    return np.array([best[holders[line.element]] for line in page.lines])
 
-def _is_paragraph(element: Element, holder: Element) -> bool:
-    """Tell whether a line stands in its holder without a box of its own."""
-    return element is holder or (element.tag not in CONTAINERS and element.container is holder)
 
-
-def _shape(element: Element) -> tuple[str, ...]:
-    around = element.container or element
-    return element.tag, element.names, around.tag, around.names
+def _least_in_run(values: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Give each line the least value among its neighbours with the same mark."""
+    opens = np.append(True, marks[1:] != marks[:-1])
+    return np.minimum.reduceat(values, np.flatnonzero(opens))[opens.cumsum() - 1]
 
 
 def _lines_of(blocks: Iterable[Element], page: LineReader) -> np.ndarray:
@@ -214,11 +154,3 @@ def _lines_of(blocks: Iterable[Element], page: LineReader) -> np.ndarray:
     for block in blocks:
         marked[block.lines] = True
     return marked
-
-
-def _with_title(kept: np.ndarray, titles: np.ndarray) -> np.ndarray:
-    """Add the nearest main heading above the kept lines, if they have none."""
-    above = np.flatnonzero(titles[: kept.argmax()])
-    if len(above) and not (kept & titles).any():
-        kept[above[-1]] = True
-    return kept

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfmate.llm import queries
+from shelfmate.llm import html_text, queries
 from shelfmate.llm.html_text import extract, gaussian_smooth, main_text, two_means_threshold
 from tests.helpers import rows
 from tests.llm.helpers import made_up_prose, sample, with_clashing_columns
@@ -43,7 +43,8 @@ LAYOUTS = {
     + "</div><div>Imprint</div>",
     "in sections": f"<div>{LINKS}</div><div><div>{TITLE}{BODY.replace('<h2>', '</div><div><h2>')}"
     "</div></div>",
-    "long nameless thread": f"<div><div>{TITLE}{BODY}</div>{LINKS}</div><div>{f'<p>{NOISE}' * 9}",
+    "long nameless thread": f"<div><div>{TITLE}{BODY}</div>{LINKS}</div><div>{COMMENTS * 9}",
+    "thread in the article": f"<article>{TITLE}{BODY}<div>{COMMENTS * 3}</div></article>",
     "teasers": f"<div>{TITLE}{BODY}</div><div><article><a href=/x>Other</a> story</article></div>",
     "clutter inside": f"<article><header>{TITLE}<p>By somebody</p></header>"
     f'<div class="ad">{NOISE}</div>{BODY}<form><label>Mail</label><input></form>{LINKS}'
@@ -76,6 +77,49 @@ def test_small_pages_by_hand(page, text):
     assert extract(page) == text
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<article>{TITLE}<p>{A}<section id="related-work"><h2>Related work</h2><p>{B}</section>'
+        f'<section id="discussion"><h2>Discussion</h2><p>{C}</section></article>',
+        f'{TITLE}<article id="chocolate-chip-cookies">{BODY}</article>',
+        f'{TITLE}<article class="post comments-open">{BODY}</article>',
+        f'<article>{TITLE}<p>{A}<h2 id="binary-search">Binary search</h2><p>{B}</article>',
+        f'<article>{TITLE}<p>Do <strong class="alert">not</strong> mix <i class=ad>it</i>',
+        f'{TITLE}<div class="lead"><p>{A}<p>{B}</div><div class="body">{f"<p>{C}" * 10}</div>',
+        f'<div>{TITLE}{f"<p>{A}" * 200}</div><hr><div><p>{B}<p>{C}</div>',
+    ],
+    ids=range(7),
+)
+def test_no_text_is_lost_for_its_name_or_for_the_size_of_its_box(page):
+    assert extract(page).split() == re.sub("<[^>]*>", " ", page).split()
+
+
+def test_every_dense_region_is_kept_even_beyond_a_list_of_links():
+    page = f"<div><div>{TITLE}{BODY}</div>{LINKS}</div><div>{f'<p>{NOISE}' * 9}"
+    assert extract(page).split("\n\n") == [*BLOCKS, *[NOISE] * 9]
+
+
+def test_smoothing_keeps_a_link_amid_prose_and_drops_a_slogan_amid_links(monkeypatch):
+    menu = f"<div>{LINKS}<p>The best stories from all over the world</p>{LINKS}</div>"
+    page = f"{menu}<div><p>{A}<p><a href=/paper>The paper</a><p>{B}</div>"
+    assert extract(page).split("\n\n") == [A, "The paper", B]
+    monkeypatch.setattr(html_text, "gaussian_smooth", lambda ratios: ratios)
+    assert "best stories" in extract(page) and "The paper" not in extract(page)
+
+
+@pytest.mark.parametrize("fixed", [0, 3, 10])
+def test_no_fixed_threshold_could_replace_the_clustering(monkeypatch, fixed):
+    pages = [
+        "".join(f"<div>{f'<p>{word}</p>' * 9}</div>" for word in ("Violet", "Rose", "1")),
+        f"<div>{f'<p>{A}' * 5}</div>{LINKS}<div>{'<p>Imprint</p>' * 9}</div>",
+    ]
+    expected = ["\n\n".join(["Violet"] * 9 + ["Rose"] * 9), "\n\n".join([A] * 5)]
+    assert list(map(extract, pages)) == expected
+    monkeypatch.setattr(html_text, "two_means_threshold", lambda smoothed: fixed)
+    assert list(map(extract, pages)) != expected
+
+
 def test_ratios_drop_nameless_clutter_inside_a_marked_article():
     counters = "<div>" + "<div><span><i></i><b>12</b></span></div>" * 4 + "</div>"
     page = f"<article>{TITLE}{BODY}<p>{A}</p>{counters}</article>"
