@@ -8,12 +8,13 @@ headers are that response's, updated as a cache would update them (RFC 9111, 3.2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmate.functions.parsing import once
 from shelfmate.llm.urls import canonical_url
 from shelfmate.llm.warc import header, header_values
 from shelfmate.operators.joins import fits_broadcast, lookup
 from shelfmate.operators.windows import with_preceding
-from shelfmate.sources.scratch import materialize, materialize_with
-from shelfmate.sources.sizes import Known, Size, having, remember, size_of, summarize
+from shelfmate.sources.scratch import materialize
+from shelfmate.sources.sizes import Known, having, project, remember, size_of, summarize
 
 NOT_MODIFIED_PROFILE = "/revisit/server-not-modified"
 # Headers that a 304 never updates: those about one connection, and those about the stored bytes.
@@ -33,57 +34,61 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     - ``resolved``: ``headers`` and ``payload`` are the page as it stood. Otherwise they are null.
     - ``validator_mismatch``: the entity tags, or failing those the modification dates, differ.
-    - ``unverifiable``: there are validators, but none of a kind that both records have.
+    - ``unverifiable``: there are validators, but none of a kind that both records have, or the
+      headers of either record are null, as unreadable ones are.
     - ``no_earlier_response``: also the outcome for a revisit without a URL or a date.
 
     ``original_id`` and ``original_date`` name the latest strictly earlier full response; among
     those of one date the greatest id wins. Repeated revisits are all returned, repeated responses
-    count once, and null headers or a null payload count as empty.
+    count once, a null payload counts as empty, and an empty table gives no rows.
 
-    The as-of join moves dates alone and cuts a hot URL into stretches. A payload is shuffled once.
+    The records are computed once. The as-of join moves dates alone and cuts a hot URL into
+    stretches. A payload is shuffled at most once.
     """
     full = (F.col("type") == "response") & (F.col("status") == 200)
     said_so = F.col("profile").endswith(NOT_MODIFIED_PROFILE) | (F.col("status") == 304)
     payload = F.coalesce("payload", F.lit(b""))
-    payload_key = F.unhex(F.sha2(payload, 256))
-    index, seen = materialize_with(
-        records.where(full | ((F.col("type") == "revisit") & said_so)).select(
+    # The hash settles ties the same way in every run, and the stored row number finds the payload.
+    payload_key = F.struct(F.xxhash64(payload), F.monotonically_increasing_id())
+    stored = materialize(
+        records.withColumn("full", once(full))
+        .where(F.col("full") | ((F.col("type") == "revisit") & said_so))
+        .select(
             "record_id",
             "url",
             "date",
-            F.coalesce("headers", F.array()).alias("headers"),
+            "headers",
             canonical_url("url").alias("resource"),
             F.unix_micros("date").alias("moment"),
-            F.when(full, payload_key).alias("payload_key"),
-            F.when(full, F.length(payload)).alias("payload_bytes"),
-        ),
-        {"payload_bytes": "coalesce(sum(payload_bytes), 0)"},
+            F.when(F.col("full"), payload_key).alias("payload_key"),
+            F.when(F.col("full"), payload).alias("payload"),
+        )
     )
-    judged = materialize(_judge(_with_originals(index)))
-
-    payloads = records.where(full).select(payload_key, payload).toDF("payload_key", "payload")
-    wanted = summarize(having(judged, "payload_key IS NOT NULL"), "payload_key")
-    if fits_broadcast(wanted):
-        payloads = payloads.join(F.broadcast(wanted), "payload_key", "left_semi")
-    # The index has measured the payloads, which spares shuffling them just to learn their size.
-    size = Size(size_of(index).rows, size_of(index).bytes + seen["payload_bytes"])
-    payloads = remember(payloads.distinct(), Known(size, exact=True))
-    resolved = lookup(having(judged, "payload_key IS NOT NULL"), payloads, "payload_key")
+    judged = materialize(_judge(_with_originals(stored.drop("payload"))))
+
+    resolved = having(judged, "payload_key IS NOT NULL")
+    payloads = project(stored, "payload_key", "payload")
+    if fits_broadcast(wanted := summarize(resolved, "payload_key")):
+        # The size of all payloads is known, which spares reading them to learn that of these.
+        needed = payloads.join(F.broadcast(wanted), "payload_key", "left_semi")
+        payloads = remember(needed, Known(size_of(payloads), exact=True))
+    found = lookup(resolved, payloads, "payload_key")
     unresolved = judged.where("payload_key IS NULL")
-    return resolved.unionByName(unresolved, allowMissingColumns=True).drop("payload_key")
+    return found.unionByName(unresolved, allowMissingColumns=True).drop("payload_key")
 
 
 def validators_agree(stored: Column, fresh: Column) -> Column:
     """Tell whether a 304's headers confirm a stored response's; null if they cannot be compared.
 
     A strong entity tag confirms only the same strong tag, and a weak one any tag with its value.
-    Two responses without any validator agree.
+    Two responses without any validator agree, provided that the headers of both could be read.
     """
     old_tag, new_tag = header(stored, "etag"), header(fresh, "etag")
     old_date, new_date = header(stored, "last-modified"), header(fresh, "last-modified")
     tags_agree = (new_tag == old_tag) | (new_tag == F.concat(F.lit("W/"), old_tag))
     none = F.coalesce(old_tag, new_tag, old_date, new_date).isNull()
-    return F.coalesce(tags_agree, old_date == new_date, F.when(none, True))
+    readable = stored.isNotNull() & fresh.isNotNull()
+    return F.coalesce(tags_agree, old_date == new_date, F.when(none & readable, True))
 
 
 def merge_headers(stored: Column, fresh: Column) -> Column:

@@ -19,7 +19,10 @@ from shelfmate.sources.sizes import size_of
 # Leads into every record but the first of a file. A payload may contain it as well.
 RECORD_START = b"\nWARC/"
 CONTENT_LENGTH = re.compile(rb"content-length:\s*([0-9]{1,18})\s*", re.IGNORECASE)
-BLANK_LINE = "\r\n\r\n"
+# A head runs through its first blank line. Many servers end their lines with a bare line feed.
+HEAD = r"(?s)\A.*?(?:\n\r?\n|\z)"
+# A bare carriage return, or a line without a colon in a head that has no end.
+GARBLED = r"\r(?!\n)|(?s:\A(?!.*\n\r?\n\z).*\n[^:\r\n]+\r?(?:\n|\z))"
 # Headers are looked for in this many leading bytes first, and in the whole record only if need be.
 USUAL_HEAD_BYTES = 1024
 
@@ -52,17 +55,18 @@ def parse_records(records: DataFrame) -> DataFrame:
 
     Returns ``record_id``, ``type``, ``url``, ``date`` and ``profile`` from the WARC header, and
     ``status``, ``headers`` (names and values, in order) and ``payload`` from the HTTP response.
-    A block that is no HTTP response is the payload itself. What is missing or unreadable is null.
+    A block that is no HTTP response is the payload itself. What is missing or unreadable is null,
+    garbled headers included. Lines may end with or without a carriage return.
     """
     outer = records.select("record", once(_head(F.col("record"))).alias("head"))
     outer = outer.withColumn("warc", once(_as_text(F.col("head"))))
     length = F.coalesce(_warc_field("content-length").try_cast("int"), F.length("record"))
-    block = F.substring("record", F.length("head") + len(BLANK_LINE) + 1, length)
+    block = F.substring("record", F.length("head") + 1, length)
     inner = outer.select("warc", once(block).alias("block"))
     is_http = F.substring("block", 1, 5) == F.lit(b"HTTP/")
     inner = inner.withColumn("head", once(F.when(is_http, _head(F.col("block")))))
     inner = inner.withColumn("http", once(_as_text(F.col("head"))))
-    body_start = F.coalesce(F.length("head") + len(BLANK_LINE) + 1, F.lit(1))
+    body_start = F.coalesce(F.length("head") + 1, F.lit(1))
     return inner.select(
         _warc_field("warc-record-id").alias("record_id"),
         F.lower(_warc_field("warc-type")).alias("type"),
@@ -70,7 +74,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         _warc_field("warc-date").try_cast("timestamp").alias("date"),
         _warc_field("warc-profile").alias("profile"),
         F.regexp_extract("http", r"^\S+ +([0-9]{3})", 1).try_cast("int").alias("status"),
-        _fields(F.col("http")).alias("headers"),
+        F.when(~F.col("http").rlike(GARBLED), _fields(F.col("http"))).alias("headers"),
         F.substring("block", body_start, F.length("block")).alias("payload"),
     )
 
@@ -86,26 +90,27 @@ def header(headers: Column | str, name: str) -> Column:
 
 
 def _head(message: Column) -> Column:
-    """Return what precedes the first blank line, with one character for each byte."""
+    """Return a message up to the end of its first blank line, with one character for each byte."""
     start = F.decode(F.substring(message, 1, USUAL_HEAD_BYTES), "ISO-8859-1")
-    enough = F.when(start.contains(BLANK_LINE), start).otherwise(F.decode(message, "ISO-8859-1"))
-    return F.substring_index(enough, BLANK_LINE, 1)
+    ended = start.contains("\n\r\n") | start.contains("\n\n")
+    enough = F.when(ended, start).otherwise(F.decode(message, "ISO-8859-1"))
+    return F.regexp_extract(enough, HEAD, 0)
 
 
 def _as_text(head: Column) -> Column:
     """Read a head's bytes as UTF-8, and join its folded lines."""
     text = F.make_valid_utf8(F.encode(head, "ISO-8859-1").cast("string"))
-    return F.regexp_replace(text, r"\r\n[ \t]+", " ")
+    return F.regexp_replace(text, r"\r?\n[ \t]+", " ")
 
 
 def _warc_field(name: str) -> Column:
-    value = F.get(F.regexp_extract_all("warc", F.lit(rf"\n(?i:{name}):([^\r]*)")), 0)
+    value = F.get(F.regexp_extract_all("warc", F.lit(rf"\n(?i:{name}):([^\r\n]*)")), 0)
     return F.btrim(value, F.lit(" \t"))
 
 
 def _fields(head: Column) -> Column:
     """Return the ``name: value`` lines after a head's first line."""
-    lines = F.split(head, r"\r\n")
+    lines = F.split(head, r"\r?\n")
 
     def field(line: Column) -> Column:
         value = F.substring(line, F.instr(line, ":") + 1, F.length(line))
