@@ -5,7 +5,8 @@ remains is packed. Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir``
 the corpus tables. All but the last return some of their rows with all columns unchanged.
 
 A null text counts as empty, a null id loses to any other, one of several repeated rows stays, and
-an empty table passes through as an empty table.
+an empty table passes through as an empty table. Very long texts are judged and compared whole, and
+are cut into pieces only for packing.
 
     python corpus_pipeline.py TABLES OUTPUT
 """

@@ -29,7 +29,8 @@ def bpe_encode(text: Column | str, ranks_path: str) -> Column:
     """Encode whole texts as ``ids``, with the ``offsets`` at which they start in the UTF-8 bytes.
 
     There are no special tokens. A null or empty text gives empty lists. Every executor must be
-    able to open the path.
+    able to open the path. Each row is encoded by itself, so repeated rows give equal ids and an
+    empty table gives none.
     """
     return per_chunk(lambda texts: _codec(ranks_path).encode(texts), ENCODING, whole_text(text))
 

@@ -74,7 +74,7 @@ def pack_documents(
 ) -> DataFrame:
     """Encode each document, append ``end_id``, and pack the ids as ``pack_token_ids`` does.
 
-    A null or empty text becomes a piece that holds the end id alone.
+    A null or empty text becomes a piece with the end id alone. An empty table gives no pieces.
     """
     encoded = docs.select("doc_id", token_ids("text", tokenizer_path, end_id).alias("token_ids"))
     return pack_token_ids(encoded, capacity, rule)

@@ -181,7 +181,7 @@ def _labelled_vectors(examples: DataFrame, ngrams: HashedNgrams) -> DataFrame:
         owners, features, values = ngrams.vectors(texts, Words.of(texts))
         offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
         sparse, size = np.zeros(len(texts), np.int8), np.full(len(texts), 2**ngrams.bits, np.int32)
-        lists = (pa.ListArray.from_arrays(offsets, each) for each in (features.astype("i4"), values))
+        lists = (pa.ListArray.from_arrays(offsets, each) for each in (features, values))
         return pa.StructArray.from_arrays([sparse, size, *lists], [field.name for field in fields])
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -38,7 +38,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, aliases: DataFrame) -> DataFr
     ``blocked_alias`` then names the smallest such address; otherwise it is allowed. A null URL, or
     one without ``://``, has an empty host and path, which no rule fits. Repeated pages are judged
     alike. Links with a null or empty end are ignored, as are rules without a host or a known
-    verdict; a rule with a null path fits every path.
+    verdict; a rule with a null path fits every path. Without pages the result is empty; without
+    rules everything is allowed.
     """
     pages = pages.select("page_id", "url")
     aliases = materialize(aliases.select("url", "target").where("url != '' AND target != ''"))
@@ -73,7 +74,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, aliases: DataFrame) -> DataFr
 def declared_aliases(pages: DataFrame) -> DataFrame:
     """Link each page's ``url`` to the targets of the canonical link and refresh in its ``html``.
 
-    Relative targets are resolved. A page without a URL or without markup declares nothing.
+    Relative targets are resolved. A page without a URL or without markup declares nothing. Pages of
+    any length are read whole, repeated ones repeat their links, and an empty table gives none.
     """
 
     @F.arrow_udf("array<string>")

@@ -46,7 +46,8 @@ class Winnowing:
         """Return the kept ``hashes`` of a whole text and their ``positions``, in code points.
 
         A text shorter than ``k`` is hashed as one run, and one with fewer hashes than a window is
-        one window. A null or empty text has no hashes. Nothing is normalised.
+        one window. A null or empty text has no hashes. Nothing is normalised. Each row is taken by
+        itself, so repeated rows give equal fingerprints and an empty table gives none.
         """
         return per_text(self.select, FINGERPRINT, text)
 

@@ -26,7 +26,8 @@ def made_up_turns(seed=0, n_conversations=120, longest=150):
             role = draw.choice(ROLES) if draw.random() < 0.3 else ROLES[turn % 2]
             text = draw.choice(texts) if draw.random() < 0.3 else f"Turn {turn}."
             records.append((conv_id, number, role, text))
-    records += draw.sample(records, 20) + [(9, None, "user", "Again")] * 40 + [(None, 0, "user", "?")]
+    records += draw.sample(records, 20) + [(9, None, "user", "Again")] * 40
+    records.append((None, 0, "user", "Whose turn?"))
     draw.shuffle(records)
     return records
 
@@ -46,7 +47,11 @@ def faults_of(turns):
     faults, seen = [], set()
     for _, role, text in turns:
         ending = text.rstrip(" \t\n\x0b\x0c\r")[-1:]
-        tests = {"blank": not ending, "duplicate": (role, text) in seen, "truncated": ending not in ".!?"}
+        tests = {
+            "blank": not ending,
+            "duplicate": (role, text) in seen,
+            "truncated": ending not in ".!?",
+        }
         faults.append(next((fault for fault, found in tests.items() if found), None))
         seen.add((role, text))
     return faults

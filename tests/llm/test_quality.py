@@ -100,6 +100,14 @@ def test_held_out_labels_repeats_and_odd_labels_have_no_influence(spark):
     assert ids == {n for n, label in labels if label}
 
 
+def test_labels_without_documents_take_no_places_among_the_examples(spark):
+    records, labels = labelled_records()
+    docs, own = with_clashing_columns(spark, records), table(spark, labels, LABELS)
+    elsewhere = spark.range(1000, 500_000).selectExpr("id", "int(id % 2)")
+    model = train_quality_model(docs, own, max_examples=100)
+    assert model.weights and train_quality_model(docs, own.union(elsewhere), 100) == model
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(1, 1)], 0.75)])
 def test_without_both_labels_every_text_gets_the_prior(spark, labels, score):
     docs = with_clashing_columns(spark, odd_records())

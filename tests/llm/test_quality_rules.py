@@ -33,7 +33,8 @@ def counts_of(text):
     lines = [line for line in (text or "").split("\n") if WORD.search(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = {n + step for n, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    starts = [n for n, window in enumerate(windows) if seen[window] > 1]
+    repeated = {start + step for start in starts for step in range(3)}
     n_symbols = sum(map((text or "").count, "#*$%&|<>"))
     return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 

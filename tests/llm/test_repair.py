@@ -36,7 +36,7 @@ def all_repairs(symbols, costs):
             yield sum(prices), "".join(edits)
 
 
-@pytest.mark.parametrize("costs", [EditCosts(), EditCosts(rerole=2, delete=2, insert=1, truncated=0)])
+@pytest.mark.parametrize("costs", [EditCosts(), EditCosts(2, 2, insert=1, truncated=0)])
 def test_the_chart_finds_the_least_of_all_repairs(costs):
     short = ["".join(row) for length in range(3) for row in product(SYMBOLS, repeat=length)]
     for symbols in [*short, "sua", "uuu", "sss", "aUx", "SAo", "xsA"]:

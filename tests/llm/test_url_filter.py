@@ -94,3 +94,12 @@ def test_pages_declare_canonical_links_and_refreshes(spark):
     assert rows(declared_aliases(pages)) == Counter(
         [(page, "http://a.test/x?a=1&b=2"), (page, "http://b.test/new"), (page, None)]
     )
+
+
+def test_aliases_of_very_long_pages_clashing_columns_and_empty_tables(spark):
+    page = ("http://a.test/", "<meta name=x>" * 100_000 + "<link rel=canonical href=/end>")
+    found, none = (
+        rows(declared_aliases(with_clashing_columns(spark, records, "url string, html string")))
+        for records in ([page] * 2, [])
+    )
+    assert found == {("http://a.test/", "http://a.test/end"): 2} and not none
