@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmate.operators import evaluation, graph, pruning, scoring
+from shelfmate.operators import allocation, evaluation, graph, pruning, scoring
 from shelfmate.operators.cooccurrence import counts_and_giants, nearest_neighbours
 from shelfmate.plans.incremental import StoredModel
 from shelfmate.queries.common import (
@@ -183,6 +183,12 @@ SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, use
 FROM unrated_scores QUALIFY rank <= 10"""
 
 
+def allocate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish lists of unrated items in which no item appears more often than it was rated."""
+    lists = allocation.allocate_recommendations(current_ratings(spark, data_dir))
+    return persist_stage(lists, scratch_path(spark, "campaign"))
+
+
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit how often each item is recommended, and how often to users who already rated it."""
     ratings = materialize(current_ratings(spark, data_dir))
