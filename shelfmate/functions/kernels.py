@@ -40,9 +40,10 @@ def multiply_tile(records: pa.Table) -> Iterator[pa.RecordBatch]:
         keys, cell_of = _distinct(origins.repeat(counts) + columns[terms])
         with np.errstate(over="ignore", invalid="ignore"):
             values = np.bincount(cell_of, factors[first:end].repeat(counts) * weights[terms])
-        row = keys // len(column_ids)
-        column = column_ids.to_numpy()[keys - row * len(column_ids)]
-        yield pa.record_batch({"row": row_ids[rows[first] + row], "column": column, "value": values})
+        down = keys // len(column_ids)
+        across = keys - down * len(column_ids)
+        ids = {"row": row_ids[rows[first] + down], "column": column_ids.to_numpy()[across]}
+        yield pa.record_batch({**ids, "value": values})
 
 
 def best_of_rows(cells: pa.RecordBatch, k: int, decimals: int | None = None) -> pa.RecordBatch:

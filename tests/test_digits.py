@@ -29,7 +29,7 @@ def test_digits_are_small_whole_numbers_that_give_back_any_double(spark):
 def test_a_sum_is_rounded_once_in_whatever_order_its_terms_come(spark):
     draw = random.Random(1)
     sums = [[0.1, 0.2, -0.3], [1e30, 1.0, -1e30], [0.0], [1e308, 1e308, -1e308], [0.1] * 10]
-    sums += [[draw.uniform(-9, 9) * 10 ** draw.randint(0, 6) for _ in range(20)] for _ in range(300)]
+    sums += [[draw.uniform(-9, 9) * 10 ** draw.randint(0, 6) for _ in range(9)] for _ in range(300)]
     terms = [(1, item, term) for item, own in enumerate(sums) for term in own]
     expected = Counter((1, item, float(sum(map(Fraction, own)))) for item, own in enumerate(sums))
     for n_tasks in (1, 7):

@@ -33,7 +33,7 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-def test_each_bucket_is_one_sorted_file_that_another_session_joins_in_place(spark, cramped, tmp_path):
+def test_buckets_are_sorted_files_that_another_session_joins_in_place(spark, cramped, tmp_path):
     path = tmp_path / "it's a stage+1%"
     numbers = spark.range(500).selectExpr("hash(id) AS key", "id AS value").repartition(5)
     assert rows(persist_stage(numbers, str(path), Buckets(["key"], 3))) == rows(numbers)
@@ -86,7 +86,8 @@ def test_item_profiles_read_the_stored_count_vectors_without_an_exchange(
 
 def test_a_vector_just_over_the_piece_size_comes_back_in_numbered_pieces(spark, tmp_path):
     size = vectors.VECTOR_PIECE
-    lines = "id AS seq", "'a.txt' AS file_name", f"concat(if(id > {size}, 8, 7), ',', id, ',2') line"
+    user = f"if(id > {size}, 8, 7)"
+    lines = "id AS seq", "'a.txt' AS file_name", f"concat({user}, ',', id, ',2') AS line"
     spark.range(size + 2).selectExpr(*lines).write.parquet(f"{tmp_path}/rating_lines.parquet")
     got = rating_files.persist_stage(spark, str(tmp_path))
     assert sorted(got.select("user_id", "piece", "n_pieces", "item_ids").collect()) == [

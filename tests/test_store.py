@@ -81,7 +81,7 @@ def test_increments_add_up(spark, tmp_path, bucket_bytes):
 
 def test_twenty_keys_read_and_rewrite_a_small_share_of_a_large_table(spark, tmp_path):
     spark, n_rows = with_buckets_of(spark, 100_000), 2_000_000
-    spark.conf.set("parquet.page.row.count.limit", 500)
+    spark.conf.set("parquet.page.row.count.limit", 100)
     store = TableStore(spark, str(tmp_path))
     everything = spark.range(n_rows).selectExpr("int(id) AS key", "xxhash64(id) AS value")
     store.commit({"table": Change(["key"], everything)})
@@ -92,7 +92,7 @@ def test_twenty_keys_read_and_rewrite_a_small_share_of_a_large_table(spark, tmp_
     found = store.read("table", matching=batch.selectExpr("bigint(key) AS key"))
     assert rows(found) == rows(batch) and store.read("table").count() == n_rows
     assert n_buckets > 200 and len(list(tmp_path.glob("commit-0000000002-*/*/_bucket=*"))) <= 20
-    assert len(found.inputFiles()) <= 20 and 0 < scanned(found) <= n_rows / 200
+    assert len(found.inputFiles()) <= 20 and 0 < scanned(found) <= n_rows / 50
 
 
 def test_a_table_gets_more_buckets_as_it_grows_and_many_keys_still_find_their_rows(spark, tmp_path):

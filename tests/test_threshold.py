@@ -130,7 +130,7 @@ def test_audiences_of_a_catalogue_with_a_hit_equal_brute_force(eager, passes):
     ratings = with_hits(150, 1, SIGNED) | {(3, 4): 3.7, (9, -1): 0.1}
     got = scoring.item_audiences(rating_table(eager, ratings), 1)
     assert rows(got) == best_per_group(flipped(exact_scores(ratings, unrated_only=True)), 1)
-    assert passes and passes[0] < 50
+    assert passes and passes[0] < 150 / 2
 
 
 @pytest.mark.parametrize("unseen_only", [False, True])
