@@ -12,10 +12,11 @@ exactly one stays. A null text equals the empty one, and an empty table gives an
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmate.operators.joins import fits_broadcast
 from shelfmate.operators.windows import top_k
 from shelfmate.session import parallelism
 from shelfmate.sources.scratch import materialize
-from shelfmate.sources.sizes import size_of
+from shelfmate.sources.sizes import size_of, summarize
 
 # Runs of white space other than a lone space, which needs no replacing.
 UNEVEN_SPACE = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))"
@@ -39,13 +40,7 @@ def exact_duplicates(docs: DataFrame, counters: int | None = None) -> DataFrame:
     Texts are read once and never shuffled. ``counters`` sizes the summary; it changes no result.
     """
     digests = _digests(docs)
-    heavy = F.broadcast(_heavy_winners(digests, counters))
-    group = Window.partitionBy("text_sha256")
-    others = digests.join(heavy, "text_sha256", "left_anti").withColumns(
-        {"winner": F.min(_precedence()).over(group), "group_size": F.count("*").over(group)}
-    )
-    labelled = digests.join(heavy, "text_sha256").unionByName(others)
-    return labelled.selectExpr(
+    return _with_winners(digests, _heavy_winners(digests, counters)).selectExpr(
         "doc_id",
         "winner.doc_id AS keep_id",
         "group_size",
@@ -55,11 +50,28 @@ def exact_duplicates(docs: DataFrame, counters: int | None = None) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame, counters: int | None = None) -> DataFrame:
-    """Keep one row of every text, with all its columns unchanged."""
-    heavy = F.broadcast(_heavy_winners(_digests(docs), counters))
+    """Keep one row of every text, with all its columns unchanged.
+
+    The choice is made on digests. If the list of losers measures small enough to broadcast, texts
+    stay where they are. Otherwise all but the copies of frequent texts are shuffled once.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("key")
+    digests = _digests(docs, key)
+    heavy = _heavy_winners(digests, counters)
+    losers = _with_winners(digests, heavy).where("row_key != winner.row_key")
+    # A row that repeats the winner cannot be told from it by its key.
+    losers = materialize(summarize(losers, "key", repeated="bool_or(key = winner.key)"))
+    if fits_broadcast(losers):
+        rows = docs.select(F.struct("*").alias("row"), key)
+        kept = rows.join(F.broadcast(losers), "key", "left_anti").select("row.*")
+        if losers.where("repeated").isEmpty():
+            return kept
+        repeated = rows.join(F.broadcast(losers.where("repeated")), "key", "left_semi")
+        return kept.union(top_k(repeated, "key", [F.col("key")], 1).select("row.*"))
+
     digest = text_digest("text").alias("text_sha256")
     rows = docs.select(F.struct("*").alias("row"), "doc_id", digest)
-    contenders = rows.join(heavy, "text_sha256", "left").where(
+    contenders = rows.join(F.broadcast(heavy), "text_sha256", "left").where(
         "winner IS NULL OR doc_id <=> winner.doc_id"
     )
     return top_k(contenders, "text_sha256", [F.asc_nulls_last("doc_id")], 1).select("row.*")
@@ -84,14 +96,23 @@ def frequent_values(rows: DataFrame, column: str, counters: int) -> DataFrame:
     return listed.select(F.col("item").alias(column))
 
 
-def _digests(docs: DataFrame) -> DataFrame:
+def _digests(docs: DataFrame, *carried: Column) -> DataFrame:
     """Store each row's digest, with a ``row_key`` that tells repeated rows apart."""
-    digest, row_key = text_digest("text"), F.monotonically_increasing_id()
-    return materialize(docs.select("doc_id", digest.alias("text_sha256"), row_key.alias("row_key")))
+    row_key, digest = F.monotonically_increasing_id().alias("row_key"), text_digest("text")
+    return materialize(docs.select("doc_id", row_key, *carried, digest.alias("text_sha256")))
 
 
-def _precedence() -> Column:
-    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")
+def _precedence(digests: DataFrame) -> Column:
+    return F.struct(F.isnull("doc_id").alias("unnamed"), *digests.drop("text_sha256").columns)
+
+
+def _with_winners(digests: DataFrame, heavy: DataFrame) -> DataFrame:
+    """Add each digest's ``winner`` and ``group_size``. Only those not ``heavy`` are shuffled."""
+    heavy, group = F.broadcast(heavy), Window.partitionBy("text_sha256")
+    others = digests.join(heavy, "text_sha256", "left_anti").withColumns(
+        {"winner": F.min(_precedence(digests)).over(group), "group_size": F.count("*").over(group)}
+    )
+    return digests.join(heavy, "text_sha256").unionByName(others)
 
 
 def _heavy_winners(digests: DataFrame, counters: int | None) -> DataFrame:
@@ -102,6 +123,6 @@ def _heavy_winners(digests: DataFrame, counters: int | None) -> DataFrame:
     verified = (
         digests.join(F.broadcast(candidates), "text_sha256", "left_semi")
         .groupBy("text_sha256")
-        .agg(F.min(_precedence()).alias("winner"), F.count("*").alias("group_size"))
+        .agg(F.min(_precedence(digests)).alias("winner"), F.count("*").alias("group_size"))
     )
     return materialize(verified.where(F.col("group_size") > max(1, n_rows // counters)))

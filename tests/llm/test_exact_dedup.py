@@ -32,9 +32,9 @@ def test_white_space_runs_are_equal_but_not_trimmed(spark):
 
 
 @pytest.mark.parametrize("counters", [1, 32, None])
-def test_odd_rows_and_heavy_groups(spark, counters):
+def test_odd_rows_and_heavy_groups(session, counters):
     records = with_heavy_groups()
-    docs, expected = with_clashing_columns(spark, records), by_sql(records)
+    docs, expected = with_clashing_columns(session, records), by_sql(records)
     assert rows(exact_duplicates(docs, counters)) == expected
 
     kept = drop_exact_duplicates(docs, counters)
@@ -47,6 +47,13 @@ def test_odd_rows_and_heavy_groups(spark, counters):
     )
 
 
+def test_texts_are_neither_shuffled_nor_digested_again_to_drop_a_few_losers(spark, data_root):
+    kept = drop_exact_duplicates(spark.read.parquet(f"{data_root}/sf0.01/documents.parquet"))
+    assert "hashpartitioning" not in plan_of(kept) and "sha2" not in plan_of(kept)
+    expected = by_sql(sample(data_root, "documents", "doc_id", "text"))
+    assert rows(kept.select("doc_id")) == Counter(row[:1] for row in expected if row[3])
+
+
 def test_the_summary_is_bounded_and_misses_no_frequent_value(spark):
     with_idle_tasks = spark.newSession()
     with_idle_tasks.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
