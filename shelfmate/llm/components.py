@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,24 +31,33 @@ def connected_components(links: DataFrame, block_links: int = BLOCK_LINKS) -> Da
         F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     )
     ordered = materialize(ordered.distinct())
-
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = []
-        for batch in batches:
-            block.append(batch)
-            if sum(map(len, block)) >= block_links:
-                yield _stars(block)
-                block = []
-        if block:
-            yield _stars(block)
-
     prepare_workers()
     n_blocks = max(1, math.ceil(size_of(ordered).rows / block_links))
     blocks = ordered.repartitionByRange(n_blocks, "low", "high")
+    contract = partial(contract_links, block_links=block_links)
     stars = collapse_to_stars(blocks.mapInArrow(contract, ordered.schema))
     return project(stars, node="high", root="low")
 
 
+def contract_links(
+    batches: Iterator[pa.RecordBatch], block_links: int = BLOCK_LINKS
+) -> Iterator[pa.RecordBatch]:
+    """Replace a stream of ``(high, low)`` links by stars that connect the same nodes.
+
+    The stars so far are merged with each new block, and passed on only when they outgrow a block.
+    """
+    block, n_new = [], 0
+    for batch in batches:
+        block.append(batch)
+        n_new += len(batch)
+        if n_new >= block_links:
+            block, n_new = [_stars(block)], 0
+            if len(block[0]) > block_links:
+                yield block.pop()
+    if block:
+        yield _stars(block)
+
+
 def smallest_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Label the nodes ``0 .. n_nodes - 1`` of a small graph with the smallest node they reach."""
     roots = np.arange(n_nodes)

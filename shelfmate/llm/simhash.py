@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from shelfmate.llm.components import connected_components, smallest_reachable
+from shelfmate.llm.components import connected_components, contract_links, smallest_reachable
 from shelfmate.llm.workers import per_text, prepare_workers
 from shelfmate.operators.joins import fan_out_tasks, lookup
 from shelfmate.operators.windows import top_k
@@ -34,6 +34,7 @@ MAX_DISTANCE = 3
 # The most fingerprints that one task compares with each other. At the default distance no cell
 # exceeds it after the third cut, when eight bits and three wildcards are all that can vary.
 CELL_SIZE = 2048
+SMALL_CELL = 16
 HASHES_PER_STEP = 1 << 15
 SEGMENT_VALUE = ["value", "segment", "scope"]
 
@@ -56,7 +57,8 @@ def near_duplicates(
     """Return ``doc_id``, ``fingerprint`` and ``component_id`` for every row, repeated ones too.
 
     ``component_id`` is the smallest id reachable over links of at most ``max_distance`` bits. A row
-    with a null id links like any other, and the result is null only if no id is reachable.
+    with a null id links like any other, and the result is null only if no id is reachable. An empty
+    table gives an empty result.
     """
     prints = materialize(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
     grouped = _with_roots(prints, max_distance)
@@ -177,17 +179,25 @@ def _segment(number: int, low: int, high: int) -> Column:
 def _spanning_links(
     batches: Iterator[pa.RecordBatch], max_distance: int
 ) -> Iterator[pa.RecordBatch]:
-    """Verify each cell, and link its fingerprints to the smallest they reach inside it."""
-    for batch in batches:
-        links = [np.empty((2, 0), np.int64)]
-        for cell in batch[0]:
-            members = np.sort(cell.values.to_numpy())
-            unsigned = members.view(np.uint64)
-            close = np.bitwise_count(unsigned[:, None] ^ unsigned) <= max_distance
-            if np.count_nonzero(close) > len(members):
-                roots = members[smallest_reachable(len(members), *np.nonzero(close))]
-                links.append(np.stack([members, roots])[:, members != roots])
-        yield pa.record_batch(list(np.hstack(links)), ["fingerprint", "linked"])
+    """Verify the cells, and merge what they link, since a close pair meets in many of them."""
+    links = (found for batch in batches for found in _cell_links(batch[0], max_distance))
+    for stars in contract_links(pa.record_batch(ends, ["high", "low"]) for ends in links):
+        yield stars.rename_columns(["fingerprint", "linked"])
+
+
+def _cell_links(cells: pa.ListArray, max_distance: int) -> Iterator[list[np.ndarray]]:
+    """Yield the two ends of links that connect what is close within each cell."""
+    members, sizes = cells.flatten().to_numpy(), cells.value_lengths().to_numpy()
+    bits, ends = members.view(np.uint64), sizes.cumsum()
+    # All small cells at once: each member meets the next one, then the next but one, and so on.
+    places, own_end = np.flatnonzero((sizes <= SMALL_CELL).repeat(sizes)), ends.repeat(sizes)
+    for step in range(1, SMALL_CELL):
+        places = places[places + step < own_end[places]]
+        close = places[np.bitwise_count(bits[places] ^ bits[places + step]) <= max_distance]
+        yield [members[close], members[close + step]]
+    for cell in map(slice, (ends - sizes)[sizes > SMALL_CELL], ends[sizes > SMALL_CELL]):
+        close = np.bitwise_count(bits[cell, None] ^ bits[cell]) <= max_distance
+        yield [members[cell], members[cell][smallest_reachable(len(close), *np.nonzero(close))]]
 
 
 def _fingerprint(text: str, shingle_words: int) -> int:

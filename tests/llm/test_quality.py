@@ -95,7 +95,7 @@ def test_held_out_labels_repeats_and_odd_labels_have_no_influence(spark):
     scores = [row[0] for row in docs.select(quality_score("text", model)).collect()]
     assert len(scores) == docs.count() and all(0 <= score <= 1 for score in scores)
     kept = drop_low_quality(docs, model)
-    assert kept.columns == docs.columns and plan_of(kept).count("each_text") == 1
+    assert kept.columns == docs.columns and plan_of(kept).count("each_value") == 1
     ids = {row.doc_id for row in kept.where("doc_id BETWEEN 100 AND 249").collect()}
     assert ids == {n for n, label in labels if label}
 

@@ -121,3 +121,12 @@ def test_the_query_equals_comparing_all_pairs(spark, data_root):
     groups = expected_groups(sample(data_root, "documents", "doc_id", "text"))
     expected = Counter((doc_id, f"{value:016x}", root) for doc_id, value, root in groups)
     assert rows(queries.near_duplicates(spark, f"{data_root}/sf0.01")) == expected
+
+
+def test_a_crowd_gives_fewer_links_than_fingerprints_in_each_task(spark):
+    draw = random.Random(0)
+    flips = (draw.sample(range(63), draw.randint(1, 4)) for _ in range(3000))
+    crowd = {sum(1 << bit for bit in bits) for bits in flips}
+    links = fingerprint_links(table(spark, [(value,) for value in crowd], "fingerprint bigint"))
+    per_task = rows(links.selectExpr("spark_partition_id()"))
+    assert 0 < max(per_task.values()) < len(crowd)
