@@ -62,7 +62,8 @@ class Workload(NamedTuple):
     """The ``rows`` of a product, each with ``n_factors``, ``n_terms`` and ``noise``, and totals.
 
     ``noise`` bounds the rounding errors of a row's sums. A row is ``plain`` if it has none and fits
-    in one block, so that a tile can rank its cells.
+    in one block, so that a tile can rank its cells. A row with noise is ``positive`` if all its
+    factors exceed that noise.
     """
 
     rows: DataFrame
@@ -129,7 +130,7 @@ def measure_rows(factors: Factors, exact: bool = False) -> Workload:
             "n_factors",
             "n_terms",
             f"if({exact} OR {EXACT}, 0D, {noise}) AS noise",
-            "least > noise AS positive",
+            "noise > 0 AND least > noise AS positive",
             f"{exact} OR n_factors <= {block_entries(rows)} AS fits",
             "fits AND noise = 0 AS plain",
         )

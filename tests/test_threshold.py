@@ -156,3 +156,10 @@ def test_a_pass_settles_only_rows_whose_best_cells_it_has(spark, unseen_only):
     assert got.items() <= cells.items() and 0 < len(unsettled) < 2000
     settled = {cell: value for cell, value in cells.items() if cell[0] not in unsettled}
     assert best_per_group(got, 2) == best_per_group(settled, 2)
+
+
+def test_negative_weights_cannot_pass_for_a_tie_with_the_tail(spark):
+    flat, against = {(0, column): 1.0 for column in range(40)}, {(1, n): -1.0 for n in range(3)}
+    factors = Factors.of(tables(spark, {(5, 0): 1.0, (5, 1): 1.0}, flat | against))
+    found, rest = threshold.threshold_pass(factors, threshold.measure_rows(factors), k=2, depth=3)
+    assert found.isEmpty() and rest.n_plain == 1
