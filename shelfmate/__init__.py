@@ -1,3 +1,3 @@
 """Order enrichment and item-to-item recommendation on Spark."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -161,17 +161,21 @@ def distinct_sets(
     """Keep one group for each set of items, with the number of such groups as its ``weight``.
 
     Sets are compared by their size and an order-free hash of 128 bits. Both add up before the
-    shuffle, so neither a huge group nor a huge class of copies meets in one task.
+    shuffle, so neither a huge group nor a huge class of copies meets in one task. If the copies
+    have too few pairs to be worth a join, they all stay, with a weight of one.
     """
     members, giants = materialize(members), None
     groups = summarize(members, "group_id", **SET_DIGEST)
     classes = summarize(groups, *SET_DIGEST, group_id="min(group_id)", weight="count(*)")
-    classes, seen = materialize_with(classes["group_id", "weight", "n"], {"largest": "max(n)"})
+    totals = {"largest": "max(n)", "n_copied_pairs": "sum(pow(n, 2) * (weight - 1))"}
+    classes, seen = materialize_with(classes["group_id", "weight", "n"], totals)
     if spare_giants and (seen["largest"] or 0) > PAIR_TILE_SIDE.get(members.sparkSession):
         giants = _giants_among(_large(project(groups, "group_id", "n")), members)
     if giants:
         # Equal sets have equal costs, so a class is set aside as a whole.
         classes = materialize(drop_matching(classes, project(giants.members, group_id="giant")))
+    elif (seen["n_copied_pairs"] or 0) <= size_of(members).rows:
+        return project(members, "*", weight="1L"), None
     kept = lookup(members, project(classes, "group_id", "weight"), "group_id")
     return no_larger_than(members, kept) if known_to_fit(classes) else materialize(kept), giants
 

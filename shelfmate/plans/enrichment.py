@@ -1,6 +1,5 @@
 """The order enrichment job, from a folder of text to a folder of text."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +14,12 @@ from shelfmate.operators.ingest import (
     ingest_products,
 )
 from shelfmate.operators.orders import ENRICHED_FIELDS, format_enriched_orders, join_orders_products
-from shelfmate.session import parallelism
 from shelfmate.sources.folders import Folder
-from shelfmate.sources.scratch import materialize_with, scratch_scope
+from shelfmate.sources.scratch import scratch_scope
 from shelfmate.sources.sizes import Known, remember, size_of
 from shelfmate.sources.text import (
-    MAX_PARTS,
     key_position,
+    materialize_with_bounds,
     read_finished_lines,
     scan_text_lines,
     write_sorted_lines,
@@ -29,8 +27,6 @@ from shelfmate.sources.text import (
 
 # One order in this many helps to choose where the output files begin.
 ORDERS_PER_SAMPLE = 200
-# A file needs this many sampled orders for its size to be predictable.
-SAMPLES_PER_FILE = 20
 
 
 def enrich_order_files(
@@ -64,20 +60,11 @@ def read_enriched_orders(spark: SparkSession, path: str) -> DataFrame:
 
 def _catalogue_and_bounds(lines: DataFrame, strict: bool) -> tuple[DataFrame, list[float]]:
     """Find in one pass the latest products, and bounds that divide the orders evenly by key."""
-    n_files = min(parallelism(lines.sparkSession), MAX_PARTS)
     sampled = hash_bucket(ORDERS_PER_SAMPLE, "seq.row") == 0
     kept = derive_join_key(classify_records(lines).where((F.col("kind") == "product") | sampled))
     position = F.when(F.col("kind") == "order", key_position("product_key", "line"))
-    shares = ", ".join(f"{(n + 1) / n_files}D" for n in range(n_files))
-    stored, seen = materialize_with(
-        kept.select("seq", "line", position.alias("position")),
-        {
-            "n_samples": "count(position)",
-            "ends": f"percentile_approx(position, array({shares}), {10 * n_files})",
-        },
-    )
-    step = math.ceil(n_files * SAMPLES_PER_FILE / max(seen["n_samples"], 1))
-    bounds = sorted(set((seen["ends"] or [])[step - 1 : -1 : step]))
+    lines = kept.select("seq", "line", position.alias("position"))
+    stored, bounds = materialize_with_bounds(lines, "position")
     products = latest_products(ingest_products(stored.drop("position"), strict))
     # The catalogue is no larger than the lines that it comes from.
     return remember(products, Known(size_of(stored))), bounds

@@ -1,5 +1,7 @@
 """The recommendation job, from a folder of text to a folder of text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,15 @@ from shelfmate.operators.ratings import latest_ratings
 from shelfmate.operators.scoring import LIST_LENGTH, format_recommendations, ranked_lists, recommend
 from shelfmate.sources.folders import Folder
 from shelfmate.sources.scratch import materialize, scratch_scope
-from shelfmate.sources.text import read_finished_lines, scan_text_lines, write_sorted_lines
+from shelfmate.sources.text import (
+    materialize_with_bounds,
+    read_finished_lines,
+    scan_text_lines,
+    write_sorted_lines,
+)
+
+# One rating in this many helps to choose where the output files begin.
+RATINGS_PER_SAMPLE = 200
 
 
 def recommend_from_files(
@@ -27,7 +37,9 @@ def recommend_from_files(
     Folder(spark, output_path).refuse_existing()
     with scratch_scope(spark, scratch_path):
         ratings = read_rating_files(spark, input_path, strict)
-        write_recommendations(ranked_lists(recommend(ratings, k)), output_path)
+        sampled = f"if(hash(user_id, item_id) % {RATINGS_PER_SAMPLE} = 0, double(user_id), NULL)"
+        ratings, bounds = materialize_with_bounds(ratings, sampled)
+        write_recommendations(ranked_lists(recommend(ratings, k)), output_path, bounds)
 
 
 def read_rating_files(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
@@ -35,12 +47,12 @@ def read_rating_files(spark: SparkSession, path: str, strict: bool = True) -> Da
     return latest_ratings(ingest_ratings(scan_text_lines(spark, path), strict))
 
 
-def write_recommendations(ranked: DataFrame, path: str) -> None:
+def write_recommendations(ranked: DataFrame, path: str, bounds: Sequence[float] = ()) -> None:
     """Write one ``user<TAB>item:score item:score ...`` line per user, ascending across files."""
     line = F.concat_ws("\t", "user_id", "recommendations").alias("line")
-    # Sorting samples its input before it reads it, which must not repeat the ranking.
-    lines = materialize(format_recommendations(ranked).select("user_id", line))
-    write_sorted_lines(lines, "user_id", path)
+    lines = format_recommendations(ranked).select("user_id", line)
+    # Without bounds, sorting samples its input before it reads it, which must not repeat the work.
+    write_sorted_lines(lines if bounds else materialize(lines), "user_id", path, bounds)
 
 
 def read_recommendations(spark: SparkSession, path: str) -> DataFrame:

@@ -15,7 +15,7 @@ from shelfmate.operators import vectors
 from shelfmate.operators.cooccurrence import cooccurrence_counts
 from shelfmate.operators.scoring import LIST_LENGTH, best_items, ranked_lists
 from shelfmate.plans.recommendation import read_rating_files, write_recommendations
-from shelfmate.session import HOT_KEY_ROWS, parallelism
+from shelfmate.session import HOT_KEY_ROWS
 from shelfmate.sources.folders import Folder
 from shelfmate.sources.scratch import scratch_scope
 from shelfmate.sources.stages import Buckets, buckets_of, is_complete, persist_stage, read_stage
@@ -43,7 +43,7 @@ def store_user_vectors(
     piece_size: int | None = None,
 ) -> DataFrame:
     """Turn rating files into a stored table of sparse rating vectors per user."""
-    buckets = Buckets(vectors.row_key("user_id", piece_size), parallelism(spark))
+    buckets = Buckets.per_task(spark, vectors.row_key("user_id", piece_size))
 
     def build() -> DataFrame:
         ratings = read_rating_files(spark, input_path, strict)
@@ -56,7 +56,7 @@ def store_count_vectors(
     spark: SparkSession, user_vectors_path: str, output_path: str, piece_size: int | None = None
 ) -> DataFrame:
     """Turn stored user vectors into a stored table of co-occurrence vectors per item."""
-    buckets = Buckets(vectors.row_key("item_id", piece_size), parallelism(spark))
+    buckets = Buckets.per_task(spark, vectors.row_key("item_id", piece_size))
 
     def build() -> DataFrame:
         ratings = vectors.transpose_ratings(read_stage(spark, user_vectors_path))

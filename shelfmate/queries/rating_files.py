@@ -8,7 +8,7 @@ from shelfmate.operators import ingest, scoring, validation, vectors
 from shelfmate.operators.ratings import latest_ratings
 from shelfmate.plans import loading, recommendation, staged
 from shelfmate.queries.common import RATING_LINES_CTE, numbered_lines, scoring_cte, text_folder
-from shelfmate.session import HOT_KEY_ROWS, parallelism, side_by_side
+from shelfmate.session import HOT_KEY_ROWS, side_by_side
 from shelfmate.sources import stages
 from shelfmate.sources.scratch import scratch_path
 from shelfmate.sources.text import scan_text_lines
@@ -122,7 +122,7 @@ def persist_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     Each row tells its ``piece``, from 0, and how many ``n_pieces`` the user's vector has.
     """
     path, size = scratch_path(spark, "user_vectors"), vectors.VECTOR_PIECE
-    buckets = stages.Buckets(vectors.row_key("user_id", size), parallelism(spark))
+    buckets = stages.Buckets.per_task(spark, vectors.row_key("user_id", size))
     pieces = vectors.user_vectors(_ratings(spark, data_dir), size, buckets.number)
     return stages.persist_stage(pieces, path, buckets)
 

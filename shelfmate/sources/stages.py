@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfmate.session import side_by_side
+from shelfmate.session import parallelism, side_by_side
 from shelfmate.sources.folders import Folder, unmarked
 from shelfmate.sources.scratch import read_written
 from shelfmate.sources.sizes import Known, remember
@@ -25,6 +25,12 @@ class Buckets(NamedTuple):
     key: Sequence[str]
     number: int
 
+    @classmethod
+    def per_task(cls, spark: SparkSession, key: Sequence[str]) -> "Buckets":
+        """Choose one bucket for each task of a large stage, as far as Spark allows."""
+        most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        return cls(key, min(parallelism(spark), most))
+
 
 def persist_stage(table: DataFrame, path: str, buckets: Buckets | None = None) -> DataFrame:
     """Store a table under a new path, all or nothing, and return the stored copy.

@@ -12,11 +12,13 @@ from shelfmate.operators.joins import lookup
 from shelfmate.operators.windows import ROW_NUMBER_BITS
 from shelfmate.session import parallelism
 from shelfmate.sources.folders import FINISHED, Folder, unmarked
-from shelfmate.sources.scratch import materialize
+from shelfmate.sources.scratch import materialize, materialize_with
 from shelfmate.sources.sizes import summarize
 
 # Part files are numbered with five digits, so the names of any more would not sort in order.
 MAX_PARTS = 100_000
+# A file needs this many sampled rows for its size to be predictable.
+SAMPLES_PER_FILE = 20
 BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -67,10 +69,23 @@ def order_by_key(rows: DataFrame, key: str, *tiebreak: str) -> DataFrame:
 
 
 def key_position(key: str, *salt: str) -> Column:
-    """Spread the rows of a 32-bit key over half a unit, so that a range can end amid them."""
+    """Spread the rows of an integer key over half a unit, so that a range can end amid them."""
     return F.col(key) + hash_fraction(*salt, F.spark_partition_id()) / 2
 
 
+def materialize_with_bounds(rows: DataFrame, position: str) -> tuple[DataFrame, list[float]]:
+    """Store a table, and find on the way bounds that divide a sample evenly among output files.
+
+    ``position`` is SQL for a sampled row's place among the keys, and null for the other rows.
+    """
+    n_files = min(parallelism(rows.sparkSession), MAX_PARTS)
+    shares = ", ".join(f"{(n + 1) / n_files}D" for n in range(n_files))
+    ends = f"percentile_approx({position}, array({shares}), {10 * n_files})"
+    stored, seen = materialize_with(rows, {"n_samples": f"count({position})", "ends": ends})
+    step = math.ceil(n_files * SAMPLES_PER_FILE / max(seen["n_samples"], 1))
+    return stored, sorted(set((seen["ends"] or [])[step - 1 : -1 : step]))
+
+
 def write_sorted_lines(rows: DataFrame, key: str, path: str, bounds: Sequence[float] = ()) -> None:
     """Write the ``line`` column to a new folder, ascending by ``key`` across the files.
 

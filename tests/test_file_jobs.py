@@ -125,6 +125,15 @@ def test_each_user_gets_one_line_of_best_items(session, tmp_path, output):
     assert [path.name for path in snapshot(scratch)] == ["keep.txt"]
 
 
+def test_users_of_any_size_ascend_across_several_files(spark, tmp_path, output):
+    starts = -(2**63), -500, 2**53 - 2000, 2**63 - 5000
+    users = [start + n for start in starts for n in range(5000)]
+    source = write_files(tmp_path / "in", all=[f"{user},{user % 7},2" for user in users[::-1]])
+    recommend_from_files(spark, source, output)
+    assert [int(line.split("\t")[0]) for line in read_parts(output)] == users
+    assert len(list((tmp_path / "out").glob("part-*"))) > 2
+
+
 def test_a_strict_recommendation_run_fails_without_output(spark, tmp_path, output):
     source = write_files(tmp_path / "in", header=["user,item,rating"], **RATINGS)
     with pytest.raises(PySparkException, match="invalid rating line: user,item,rating"):
