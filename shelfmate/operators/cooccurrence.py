@@ -19,13 +19,14 @@ from shelfmate.operators.pairs import (
     count_pairs,
     count_partners,
     describe_both,
+    distinct_sets,
     frequent_sets,
-    item_pairs,
     mirror,
     set_giants_aside,
     top_partners,
+    weighted_pairs,
 )
-from shelfmate.operators.ratings import PAIR, rater_counts
+from shelfmate.operators.ratings import rater_counts
 from shelfmate.operators.windows import top_k
 from shelfmate.sources.scratch import materialize
 from shelfmate.sources.sizes import concatenate, having, project, size_of, summarize
@@ -57,28 +58,38 @@ def counts_and_giants(
     if items is None:
         counts, giants = count_pairs(rating_members(ratings), spare_giants=True)
         return mirror(counts.toDF(*ITEM_PAIR, "n_users")), giants
-    members, giants = set_giants_aside(rating_members(ratings))
+    ordinary, giants = set_giants_aside(rating_members(ratings))
+    members, _ = distinct_sets(ordinary)
     wanted = keep_matching(members, project(items, "item_id"))
     others = project(members, "group_id", other_item_id="item_id")
     return _count_users(pair_join(wanted, others, "group_id", "item_id")), giants
 
 
 def added_counts(earlier: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Return what ``unordered_counts`` gains when ``fresh`` ratings join ``earlier`` ones.
+    """Return what ``unordered_counts`` gains when ``fresh`` ratings join ``earlier`` ones."""
+    return _count_users(added_pairs(earlier, fresh))
+
+
+def added_pairs(earlier: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Return the item pairs that ``fresh`` ratings make, each for ``weight`` users.
 
     The work is the number of fresh ratings times their users' items, not the square of the latter.
+    Users who had the same items and add the same ones are paired once for all of them.
     """
-    others = concatenate(
-        project(earlier, "user_id", other_item_id="item_id", is_fresh="false"),
-        project(fresh, "user_id", other_item_id="item_id", is_fresh="true"),
-    )
-    pairs = pair_join(project(fresh, *PAIR), others, "user_id", "item_id")
-    return _count_users(
-        pairs.where("NOT is_fresh OR item_id <= other_item_id").selectExpr(
-            "least(item_id, other_item_id) AS item_id",
-            "greatest(item_id, other_item_id) AS other_item_id",
+    members, _ = distinct_sets(
+        concatenate(
+            project(earlier, "item_id", group_id="user_id", is_fresh="false"),
+            project(fresh, "item_id", group_id="user_id", is_fresh="true"),
         )
     )
+    added = project(having(members, "is_fresh"), "group_id", "item_id", "weight")
+    others = project(members, "group_id", "is_fresh", other_item_id="item_id")
+    pairs = pair_join(added, others, "group_id", "item_id")
+    return pairs.where("NOT is_fresh OR item_id <= other_item_id").selectExpr(
+        "least(item_id, other_item_id) AS item_id",
+        "greatest(item_id, other_item_id) AS other_item_id",
+        "weight",
+    )
 
 
 def strongest_partners(ratings: DataFrame, k: int = 10) -> DataFrame:
@@ -99,8 +110,8 @@ def similar_items_cosine(ratings: DataFrame, k: int = 10) -> DataFrame:
     ratings = materialize(ratings)
     norms = having(summarize(ratings, "item_id", norm="sqrt(sum(rating * rating))"), "norm > 0")
     members, giants = set_giants_aside(rating_members(ratings, "rating"), few_kinds=True)
-    sums = {"n_users": "count(*)", "dot": "sum(rating * other_rating)"}
-    products = mirror(summarize(item_pairs(members), *ITEM_PAIR, **sums))
+    sums = {"n_users": "sum(weight)", "dot": "sum(rating * other_rating * weight)"}
+    products = mirror(summarize(weighted_pairs(members), *ITEM_PAIR, **sums))
     if giants:
         extra = giants.pairs_with(_cosine_front(giants, norms, k)).selectExpr("*", "0L", "0D")
         products = summarize(products.union(extra), *ITEM_PAIR, n="sum(n_users)", dot="sum(dot)")
@@ -233,7 +244,7 @@ def user_scoring_load(ratings: DataFrame) -> DataFrame:
 
 
 def _count_users(pairs: DataFrame) -> DataFrame:
-    return summarize(pairs, *ITEM_PAIR, n_users="count(*)")
+    return summarize(pairs, *ITEM_PAIR, n_users="sum(weight)")
 
 
 def _n_users(ratings: DataFrame) -> int:

@@ -30,12 +30,12 @@ from shelfmate.sources.scratch import materialize, materialize_with
 from shelfmate.sources.sizes import concatenate, having, no_larger_than, project, size_of, summarize
 
 ITEM_PAIR = ["item_id", "other_item_id"]
-# The aggregates that identify a set of items.
+# The aggregates that identify a set of members, given the columns that describe one.
 SET_DIGEST = {
     "n": "count(*)",
-    "first_hash": "bit_xor(xxhash64(item_id))",
-    "second_hash": "sum(hash(item_id))",
-    "third_hash": "sum(shiftright(xxhash64(0, item_id), 32))",
+    "first_hash": "bit_xor(xxhash64({}))",
+    "second_hash": "sum(hash({}))",
+    "third_hash": "sum(shiftright(xxhash64(0, {}), 32))",
 }
 
 
@@ -146,6 +146,11 @@ def item_pairs(members: DataFrame) -> DataFrame:
     return pairs.where("item_id <= other_item_id")
 
 
+def weighted_pairs(members: DataFrame) -> DataFrame:
+    """Return the ``item_pairs`` of each distinct set, with its number of groups as ``weight``."""
+    return item_pairs(distinct_sets(members)[0])
+
+
 def count_pairs(members: DataFrame, spare_giants: bool = False) -> tuple[DataFrame, Giants | None]:
     """Count the ``n_groups`` behind each pair of items, the smaller first or both the same.
 
@@ -163,9 +168,13 @@ def distinct_sets(
     Sets are compared by their size and an order-free hash of 128 bits. Both add up before the
     shuffle, so neither a huge group nor a huge class of copies meets in one task. If the copies
     have too few pairs to be worth a join, they all stay, with a weight of one.
+
+    Further columns, such as a rating, are kept. Groups are copies only if they agree in those too.
     """
     members, giants = materialize(members), None
-    groups = summarize(members, "group_id", **SET_DIGEST)
+    member = ", ".join(name for name in members.columns if name != "group_id")
+    digest = {name: sql.format(member) for name, sql in SET_DIGEST.items()}
+    groups = summarize(members, "group_id", **digest)
     classes = summarize(groups, *SET_DIGEST, group_id="min(group_id)", weight="count(*)")
     totals = {"largest": "max(n)", "n_copied_pairs": "sum(pow(n, 2) * (weight - 1))"}
     classes, seen = materialize_with(classes["group_id", "weight", "n"], totals)
@@ -211,12 +220,11 @@ def contending_pairs(
 
     Those are all pairs within ordinary groups. Items that lie in the same giants gain the same
     from them, so a giant's members are paired only with the front runners among such items, which
-    ``front_of`` picks from the holders. ``counted`` are the unordered pairs of further groups.
+    ``front_of`` picks from the holders. ``counted`` are the weighted pairs of further groups.
     """
     ordinary, giants = set_giants_aside(members, few_kinds=True)
-    pairs = item_pairs(ordinary).select(*ITEM_PAIR)
-    pairs = pairs if counted is None else pairs.union(counted)
-    counts = mirror(summarize(pairs, *ITEM_PAIR, n_groups="count(*)"))
+    pairs = weighted_pairs(ordinary).select(*ITEM_PAIR, "weight")
+    counts = _count_both_ways(pairs if counted is None else pairs.union(counted))
     if giants:
         extra = giants.pairs_with(front_of(giants.holders)).selectExpr("*", "0")
         counts = summarize(counts.union(extra), *ITEM_PAIR, n_groups="sum(n_groups)")
@@ -232,28 +240,39 @@ def top_partners(members: DataFrame, k: int) -> DataFrame:
     """
     large = large_keys(members, "group_id", PAIR_TILE_SIDE.get(members.sparkSession))
     if size_of(large).rows:
-        listed = _pairs_from_lists(lookup(members, large, "group_id", "left_anti"))
+        listed = pairs_from_lists(lookup(members, large, "group_id", "left_anti"))
         joined = lookup(members, large, "group_id", "left_semi").distinct()
         smallest = partial(top_k, by="giants", order=[F.asc("item_id")], k=k + 1)
         pairs = contending_pairs(joined, smallest, listed)
     else:
-        pairs = mirror(summarize(_pairs_from_lists(members), *ITEM_PAIR, n_groups="count(*)"))
+        pairs = _count_both_ways(pairs_from_lists(members))
     return top_k(pairs, "item_id", [F.desc("n_groups"), F.asc("other_item_id")], k)
 
 
-def _pairs_from_lists(members: DataFrame) -> DataFrame:
-    """Match each item with every greater item of its group. Aggregate the result straight away."""
-    gathered = members.repartition(fan_out_tasks(members), "group_id").groupBy("group_id")
+def _count_both_ways(pairs: DataFrame) -> DataFrame:
+    return mirror(summarize(pairs, *ITEM_PAIR, n_groups="sum(weight)"))
+
+
+def pairs_from_lists(members: DataFrame) -> DataFrame:
+    """Match each item with every greater one in each distinct set, which has ``weight`` groups.
+
+    Every group must be small enough for a list. Aggregate the result straight away.
+    """
+    tasks = fan_out_tasks(members)
+    gathered = members.repartition(tasks, "group_id").groupBy("group_id")
     lists = gathered.agg(F.sort_array(F.collect_set("item_id")).alias("items"))
-    return lists.selectExpr("items", "posexplode(items) AS (place, other_item_id)").selectExpr(
-        "explode(slice(items, 1, place)) AS item_id", "other_item_id"
+    distinct = summarize(lists.where("array_size(items) > 1"), "items", weight="count(*)")
+    return (
+        distinct.repartition(tasks, "items")
+        .selectExpr("*", "posexplode(items) AS (place, other_item_id)")
+        .selectExpr("explode(slice(items, 1, place)) AS item_id", "other_item_id", "weight")
     )
 
 
 def count_partners(members: DataFrame) -> DataFrame:
     """Count as ``n_partners`` the items that each shares a group with, itself included."""
     ordinary, giants = set_giants_aside(members, few_kinds=True)
-    partners = mirror(summarize(item_pairs(ordinary), *ITEM_PAIR)).withColumn("n", F.lit(1))
+    partners = mirror(summarize(weighted_pairs(ordinary), *ITEM_PAIR)).withColumn("n", F.lit(1))
     if giants:
         partners = giants.add_to(partners, "n").where("n = 1")
         partners = partners.select("item_id", "n").union(giants.reach())
@@ -271,12 +290,13 @@ def frequent_sets(members: DataFrame, min_groups: int, max_size: int) -> DataFra
         raise ValueError("min_groups must be at least 1 and max_size at least 2")
     members = _without_rare_items(materialize(members), min_groups)
     ordinary, giants = set_giants_aside(members, most=min_groups - 1)
+    distinct, _ = distinct_sets(ordinary)
     if giants:
-        held = lookup(ordinary, giants.holders, "item_id", "left")
-        held = held.selectExpr("group_id", "item_id AS item_1", "giants")
+        held = lookup(distinct, giants.holders, "item_id", "left")
+        held = held.selectExpr("group_id", "weight", "item_id AS item_1", "giants")
     else:
-        held = project(ordinary, "group_id", item_1="item_id")
-    n_groups = "count(*) + coalesce(max(array_size(giants)), 0)" if giants else "count(*)"
+        held = project(distinct, "group_id", "weight", item_1="item_id")
+    n_groups = "sum(weight) + coalesce(max(array_size(giants)), 0)" if giants else "sum(weight)"
 
     found = []
     for size in range(2, max_size + 1):
@@ -310,5 +330,5 @@ def _extend_sets(held: DataFrame, items: list[str]) -> DataFrame:
     return (
         pair_join(held, others, ["group_id", *prefix], [*prefix, last])
         .where(f"{last} < {added}")
-        .selectExpr("group_id", *items, *shared)
+        .selectExpr("group_id", "weight", *items, *shared)
     )

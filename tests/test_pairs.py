@@ -7,7 +7,10 @@ from itertools import combinations
 import pytest
 
 from shelfmate.operators.cooccurrence import (
+    added_counts,
+    added_pairs,
     cooccurrence_counts,
+    counts_and_giants,
     nearest_neighbours,
     similar_items_cosine,
 )
@@ -17,8 +20,10 @@ from shelfmate.operators.pairs import (
     frequent_sets,
     item_pairs,
     mirror,
+    pairs_from_lists,
     set_giants_aside,
     top_partners,
+    weighted_pairs,
 )
 from tests.helpers import best_per_group, count_pairs, groups_of, rating_table, rows, table
 
@@ -59,6 +64,51 @@ def test_sets_that_differ_in_any_way_are_paired_separately(session):
     assert Counter(weights.values()) == {1: len(sets) - len(sets[::3]), 2: len(sets[::3])}
 
 
+def test_copied_baskets_and_copied_batches_cost_the_pairs_of_one(spark):
+    copies = spark.range(10_000 * 20).selectExpr("id % 10000 AS user_id", "id DIV 10000 AS item_id")
+    listed = pairs_from_lists(copies.toDF("group_id", "item_id"))
+    assert rows(listed) == Counter((i, j, 10_000) for i, j in combinations(range(20), 2))
+    added = added_pairs(copies.where("item_id < 18"), copies.where("item_id >= 18"))
+    assert rows(added) == Counter((i, j, 10_000) for j in (18, 19) for i in range(j + 1))
+
+
+def test_copies_count_in_partners_bundles_and_chosen_rows(session):
+    sets = [(1, 2, 3, 4)] * 9 + [(2, 3, 5)] * 4 + [(1, 5), (4, 5, 6), (7,), (7,)]
+    members = [(f"g{n}", item) for n, items in enumerate(sets) for item in items]
+    frame, counts = member_table(session, members), count_pairs(members)
+    partners = top_partners(frame, 2).select("item_id", "rank", "other_item_id", "n_groups")
+    assert rows(partners) == best_per_group({p: n for p, n in counts.items() if p[0] != p[1]}, 2)
+
+    bundles = Counter(s for items in sets for n in (2, 3) for s in combinations(items, n))
+    assert rows(frequent_sets(frame, 4, 3)) == Counter(b for b in bundles.items() if b[1] >= 4)
+
+    chosen = table(session, [(2,), (7,)], "item_id bigint")
+    got, _ = counts_and_giants(frame.toDF("user_id", "item_id"), chosen)
+    assert rows(got) == Counter((i, j, n) for (i, j), n in counts.items() if i in (2, 7))
+
+
+def test_accounts_that_end_up_equal_add_only_their_own_fresh_pairs(session):
+    everything = [(user, item) for user in range(12) for item in range(4)]
+    earlier = [(user, item) for user, item in everything if item < user % 3]
+    fresh = [pair for pair in everything if pair not in earlier]
+    gained = count_pairs(everything) - count_pairs(earlier)
+    batches = (table(session, part, "user_id bigint, item_id bigint") for part in (earlier, fresh))
+    expected = Counter((i, j, n) for (i, j), n in gained.items() if i <= j)
+    assert rows(added_counts(*batches)) == expected
+
+
+def test_accounts_with_the_same_items_are_copies_only_if_their_ratings_agree(spark):
+    accounts = [(1.0, 2.0)] * 6 + [(2.0, 1.0)] * 3 + [(2.0, -1.0)]
+    ratings = {(user, item): r for user, own in enumerate(accounts) for item, r in enumerate(own)}
+    frame = rating_table(spark, ratings)
+    pairs = weighted_pairs(frame.withColumnRenamed("user_id", "group_id"))
+    across = pairs.where("item_id < other_item_id").select("rating", "other_rating", "weight")
+    assert rows(across) == Counter([(1.0, 2.0, 6), (2.0, 1.0, 3), (2.0, -1.0, 1)])
+    # The dot product is 12 + 6 - 2, and the squared norms are 6 + 12 + 4 and 24 + 3 + 1.
+    got = similar_items_cosine(frame).select("n_users", "cosine").collect()
+    assert got == [(10, pytest.approx(16 / (22 * 28) ** 0.5))] * 2
+
+
 @pytest.mark.parametrize("n_large", [1, 3, 70])
 def test_top_partners_with_giant_groups(cramped, n_large):
     members = made_up_members(n_large)
