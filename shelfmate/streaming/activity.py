@@ -1,9 +1,11 @@
 """Streaming jobs on when ratings happen: trending items, and users' sittings.
 
-Events can be weeks late and all of them count, so there is no watermark. Spark's state holds only
-the ``seq`` values seen; the windows and sessions live in tables, where late events correct them.
+Events can be weeks late and all of them count, so event time has no watermark. Spark's state holds
+only the ``seq`` values seen; windows and sessions live in tables, where late events correct them.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -18,9 +20,15 @@ from shelfmate.sources.sizes import project, summarize
 from shelfmate.streaming.sink import maintain
 
 
-def track_events(events: DataFrame, tables: MaintainedTables) -> DataStreamWriter:
-    """Feed each timed rating event to ``tables`` once, however often it is delivered."""
-    return maintain(timed_events(events), tables, once_per="seq")
+def track_events(
+    events: DataFrame, tables: MaintainedTables, remember_for: timedelta | None = None
+) -> DataStreamWriter:
+    """Feed each timed rating event to ``tables`` once, however often it is delivered.
+
+    If the source repeats an event only within some period, pass that as ``remember_for`` to keep
+    the state bounded.
+    """
+    return maintain(timed_events(events), tables, once_per="seq", remember_for=remember_for)
 
 
 class TrendingItems(MaintainedTables):

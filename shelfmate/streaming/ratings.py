@@ -1,5 +1,7 @@
 """Streaming jobs that load rating lines and answer requests for recommendations."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -55,6 +57,11 @@ class RequestLog(MaintainedTables):
         return self.store.read("answers")
 
 
-def serve_requests(requests: DataFrame, log: RequestLog) -> DataStreamWriter:
-    """Answer each request once, however often and however late it is delivered again."""
-    return maintain(requests, log, once_per="request_id")
+def serve_requests(
+    requests: DataFrame, log: RequestLog, remember_for: timedelta | None = None
+) -> DataStreamWriter:
+    """Answer each request once, however often and however late it is delivered again.
+
+    With ``remember_for`` the state is bounded, and only repeats within that period are sure to go.
+    """
+    return maintain(requests, log, once_per="request_id", remember_for=remember_for)

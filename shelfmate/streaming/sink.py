@@ -1,14 +1,16 @@
 """Feeding a stream into stored tables, exactly once."""
 
+from datetime import timedelta
 from threading import Lock
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfmate.plans.store import MaintainedTables
 from shelfmate.sources.scratch import materialize_with, scratch_scope
 
-# The ids that a stream has seen never expire, so they belong on disk and not on the heap.
+# The ids that a stream has seen may be kept for ever, so they belong on disk and not on the heap.
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -33,17 +35,37 @@ class OnDiskStateWriter(DataStreamWriter):
                 settings.unset(STATE_STORE)
 
 
+def first_deliveries(stream: DataFrame, key: str, remember_for: timedelta | None) -> DataFrame:
+    """Drop the rows whose ``key`` the stream has delivered before.
+
+    Without ``remember_for`` the state grows with every key. With it, a key is kept for at least
+    that long after it first arrived, and the state holds about twice that period's keys. A copy
+    that comes after its key is forgotten counts again. Only the time of arrival matters, so no row
+    is ever dropped for being late. Keep the choice for as long as the stream's checkpoint lasts.
+    """
+    if remember_for is None:
+        return stream.dropDuplicates([key])
+    milliseconds = remember_for // timedelta(milliseconds=1)
+    if milliseconds < 1:
+        raise ValueError("remember_for must be at least a millisecond")
+    stamped = stream.select(F.struct("*"), key, F.current_timestamp()).toDF("row", "id", "arrival")
+    recent = stamped.withWatermark("arrival", f"{milliseconds} milliseconds")
+    return recent.dropDuplicatesWithinWatermark(["id"]).select("row.*")
+
+
 def maintain(
     stream: DataFrame,
     tables: MaintainedTables,
     once_per: str | None = None,
     costly: bool = False,
+    remember_for: timedelta | None = None,
 ) -> DataStreamWriter:
     """Return a writer that applies each micro-batch to ``tables``; set a trigger and start it.
 
     A commit records its batch id, so a batch that Spark repeats after a crash is recognised and
     skipped. ``once_per`` names an id column by which rows that the source delivers again are
-    dropped. The batches of a ``costly`` stream are written down, so they are computed only once.
+    dropped, and ``remember_for`` lets those ids expire, as ``first_deliveries`` describes. The
+    batches of a ``costly`` stream are written down, so they are computed only once.
     """
     spark = tables.store.spark
 
@@ -59,5 +81,5 @@ def maintain(
         raise FileNotFoundError(f"{tables.checkpoint.path} is gone, so batch ids would start again")
     writer = stream.writeStream
     if once_per:
-        writer = OnDiskStateWriter(stream.dropDuplicates([once_per]))
+        writer = OnDiskStateWriter(first_deliveries(stream, once_per, remember_for))
     return writer.foreachBatch(apply_once).option("checkpointLocation", tables.checkpoint.path)

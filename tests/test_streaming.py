@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from shelfmate.plans.incremental import StoredModel, StoredRecommendations
 from shelfmate.plans.order_book import OrderBook
+from shelfmate.plans.store import Change, MaintainedTables
 from shelfmate.sources.tables import RATING_EVENTS, SCHEMAS
 from shelfmate.streaming.activity import RatingSessions, TrendingItems, track_events
 from shelfmate.streaming.attribution import Attributions, attribute_ratings
@@ -65,6 +66,25 @@ def test_a_crash_neither_loses_nor_doubles_revenue(spark, tmp_path, deliver, mon
     assert rows(revenue.days()) == Counter(expected)
 
 
+class EventLog(MaintainedTables):
+    def changes(self, batch):
+        return {"events": Change(appended=batch)}
+
+
+@pytest.mark.parametrize(
+    "period, n_counted", [(timedelta(days=1), 1), (timedelta(milliseconds=1), 2)]
+)
+def test_seen_ids_expire_by_arrival_and_late_events_stay(
+    spark, tmp_path, deliver, period, n_counted
+):
+    log = EventLog(spark, str(tmp_path / "store"))
+    run = partial(deliver, partial(track_events, tables=log, remember_for=period), RATING_EVENTS)
+    run([event(1, 8, days=300), event(1, 8, days=300)])
+    run([event(2, 9, days=0)])
+    run([event(1, 8, days=300)])
+    assert rows(log.store.read("events").select("seq", "item_id")) == {(1, 8): n_counted, (2, 9): 1}
+
+
 def test_events_seen_in_a_crashed_batch_still_count_once(spark, tmp_path, deliver, monkeypatch):
     trending = TrendingItems(spark, str(tmp_path / "store"), n_days=2, k=1)
     run = partial(deliver, partial(track_events, tables=trending), RATING_EVENTS)
