@@ -7,13 +7,13 @@ not seen. Scoring is one pass over Arrow batches, without a shuffle.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -22,6 +22,7 @@ from shelfmate.functions.keys import hash_bucket
 from shelfmate.llm.examples import labelled_examples
 from shelfmate.llm.ngrams import HashedNgrams, Words, base_counts
 from shelfmate.llm.workers import chunks, offsets_of, per_chunk, prepare_workers, whole_text
+from shelfmate.sources.folders import Folder, unmarked
 from shelfmate.sources.scratch import materialize_with
 
 # The most labels that a model learns from. Only the margins of a fifth of them reach the driver.
@@ -59,6 +60,26 @@ class NgramModel:
         margins = self.intercept + np.bincount(owners, self.weights[features] * values, len(texts))
         return self.slope * margins + self.offset
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder, so that every shard of a corpus is judged alike."""
+        folder = Folder(spark, path)
+        folder.refuse_existing()
+        weights = pa.table({"bucket": np.arange(len(self.weights)), "weight": self.weights})
+        unmarked(spark.createDataFrame(weights)).parquet(path)
+        line = {"intercept": self.intercept, "slope": self.slope, "offset": self.offset}
+        folder.finish(ngrams=astuple(self.ngrams), **line)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "NgramModel":
+        """Read what ``save`` stored, refusing a folder that was never finished."""
+        facts = Folder(spark, path).facts()
+        word_lengths, character_lengths, bits = facts.pop("ngrams")
+        ngrams = HashedNgrams(tuple(word_lengths), tuple(character_lengths), bits)
+        weights = spark.read.parquet(path).toArrow().sort_by("bucket")["weight"].to_numpy()
+        if len(weights) != 2**bits:
+            raise OSError(f"{path} has {len(weights)} weights instead of {2**bits}")
+        return cls(ngrams, weights, **facts)
+
 
 def train_ngram_model(
     docs: DataFrame,
