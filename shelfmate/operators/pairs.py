@@ -13,6 +13,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmate.functions.keys import hash_bucket
 from shelfmate.operators.joins import (
     drop_matching,
     fan_out_tasks,
@@ -254,18 +255,18 @@ def _count_both_ways(pairs: DataFrame) -> DataFrame:
 
 
 def pairs_from_lists(members: DataFrame) -> DataFrame:
-    """Match each item with every greater one in each distinct set, which has ``weight`` groups.
+    """Match each item with every greater item of its group. Aggregate the result straight away.
 
-    Every group must be small enough for a list. Aggregate the result straight away.
+    Every group must be small enough for a list. A task pairs equal lists once, with their number as
+    the ``weight``. Shuffling the lists to merge them across tasks would cost more than it saves.
     """
     tasks = fan_out_tasks(members)
-    gathered = members.repartition(tasks, "group_id").groupBy("group_id")
+    placed = members.withColumn("task", hash_bucket(tasks, "group_id"))
+    gathered = placed.repartitionById(tasks, "task").groupBy("task", "group_id")
     lists = gathered.agg(F.sort_array(F.collect_set("item_id")).alias("items"))
-    distinct = summarize(lists.where("array_size(items) > 1"), "items", weight="count(*)")
-    return (
-        distinct.repartition(tasks, "items")
-        .selectExpr("*", "posexplode(items) AS (place, other_item_id)")
-        .selectExpr("explode(slice(items, 1, place)) AS item_id", "other_item_id", "weight")
+    distinct = summarize(lists.where("array_size(items) > 1"), "task", "items", weight="count(*)")
+    return distinct.selectExpr("*", "posexplode(items) AS (place, other_item_id)").selectExpr(
+        "explode(slice(items, 1, place)) AS item_id", "other_item_id", "weight"
     )
 
 

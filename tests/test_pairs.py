@@ -14,6 +14,7 @@ from shelfmate.operators.cooccurrence import (
     nearest_neighbours,
     similar_items_cosine,
 )
+from shelfmate.operators.joins import fan_out_tasks
 from shelfmate.operators.pairs import (
     count_partners,
     distinct_sets,
@@ -64,10 +65,18 @@ def test_sets_that_differ_in_any_way_are_paired_separately(session):
     assert Counter(weights.values()) == {1: len(sets) - len(sets[::3]), 2: len(sets[::3])}
 
 
-def test_copied_baskets_and_copied_batches_cost_the_pairs_of_one(spark):
-    copies = spark.range(10_000 * 20).selectExpr("id % 10000 AS user_id", "id DIV 10000 AS item_id")
-    listed = pairs_from_lists(copies.toDF("group_id", "item_id"))
-    assert rows(listed) == Counter((i, j, 10_000) for i, j in combinations(range(20), 2))
+def test_each_task_pairs_a_copied_basket_once_without_a_further_shuffle(spark):
+    copies = spark.range(200_000).selectExpr("id % 10000 AS group_id", "id DIV 10000 AS item_id")
+    listed = pairs_from_lists(copies)
+    assert listed._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    totals = listed.groupBy("item_id", "other_item_id").agg({"weight": "sum", "*": "count"})
+    got = totals.select("item_id", "other_item_id", "sum(weight)", "count(1)")
+    n_tasks = fan_out_tasks(copies)
+    assert rows(got) == Counter((i, j, 10_000, n_tasks) for i, j in combinations(range(20), 2))
+
+
+def test_ten_thousand_equal_updates_cost_the_pairs_of_one(spark):
+    copies = spark.range(200_000).selectExpr("id % 10000 AS user_id", "id DIV 10000 AS item_id")
     added = added_pairs(copies.where("item_id < 18"), copies.where("item_id >= 18"))
     assert rows(added) == Counter((i, j, 10_000) for j in (18, 19) for i in range(j + 1))
 
