@@ -15,6 +15,7 @@ from shelfmate.functions.keys import RANKING_DECIMALS, hash_bucket
 from shelfmate.operators.cooccurrence import counts_and_giants
 from shelfmate.operators.digits import add_digits, split_digits
 from shelfmate.operators.joins import fan_out_tasks, join_unique, keep_matching, lookup, pair_join
+from shelfmate.operators.leaders import leader_pass
 from shelfmate.operators.matrix import Factors, Product, block_entries, multiply_top_k
 from shelfmate.operators.pairs import ITEM_PAIR, Giants
 from shelfmate.operators.ratings import PAIR, rater_counts, with_popularity_rank
@@ -159,12 +160,14 @@ def recommend_from_neighbours(
 def item_audiences(ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Rank for each item the ``k`` users who score it highest and have not rated it.
 
-    This is the transposed product, whose long rows are the raters of the hits.
+    This is the transposed product, whose long rows are the raters of the hits. They are read only
+    as far as a user's rating of each hit, or their total for all hits, leaves a ranking in doubt.
     """
     ratings = materialize(ratings)
     counts, giants = counts_and_giants(ratings)
     plain, others = _plain_factors_and_other_scores(ratings, counts, True, giants)
-    cells = find_contenders(plain.transposed(), k, exact=True).cells.toDF("column", "row", "value")
+    found = find_contenders(plain.transposed(), k, exact=True, other_passes=[leader_pass])
+    cells = found.cells.toDF("column", "row", "value")
     scores = concatenate(cells.select(*score_columns(ratings)), *others)
     best = top_k(scores, "item_id", [F.desc("score"), F.asc("user_id")], k)
     return best.select("item_id", "rank", "user_id", "score")

@@ -15,6 +15,7 @@ Once a pass would cost more than multiplying out the rows that are left, they ar
 The depths therefore decide the work, and never the result.
 """
 
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -96,6 +97,10 @@ class Contenders(NamedTuple):
     unsettled: DataFrame | None
 
 
+# Given ``k`` and a depth, a pass returns the cells of the rows that it settles, and the other rows.
+Pass = Callable[[Factors, Workload, int, int], tuple[DataFrame, Workload]]
+
+
 def outline(factors: Factors) -> Outline:
     """Size up a whole product in one job, without joining its matrices."""
     uses = factors.left.selectExpr(*LINK, "1D AS n_uses", "0 AS length", "0D AS peak")
@@ -137,11 +142,14 @@ def measure_rows(factors: Factors, exact: bool = False) -> Workload:
     )
 
 
-def find_contenders(factors: Factors, k: int, exact: bool = False) -> Contenders:
+def find_contenders(
+    factors: Factors, k: int, exact: bool = False, other_passes: Sequence[Pass] = ()
+) -> Contenders:
     """Narrow each row of a product down to cells that include its ``k`` largest.
 
     Of equal cells, the one in the smaller column is larger. The right entries must be whole
-    numbers, none negative, unless the caller knows that all sums are ``exact``.
+    numbers, none negative, unless the caller knows that all sums are ``exact``. At each depth, the
+    ``other_passes`` try their bounds on the rows that the heads have left in doubt.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -157,8 +165,10 @@ def find_contenders(factors: Factors, k: int, exact: bool = False) -> Contenders
     work = measure_rows(factors, exact)
     any_others = work.n_others > 0
     while worth_a_pass(work.cost, work.n_factors):
-        found, work = threshold_pass(factors, work, k, depth)
-        settled.append(found)
+        for one_pass in (threshold_pass, *other_passes):
+            if worth_a_pass(work.cost, work.n_factors):
+                found, work = one_pass(factors, work, k, depth)
+                settled.append(found)
         depth *= DEEPENING
 
     cells = [found.where("plain").drop("plain") for found in settled]
@@ -185,8 +195,7 @@ def threshold_pass(
     heads, long_rows, uses = _cut_long_rows(factors, depth)
     ranked = materialize(rank_cells(heads.cells(best=depth + 1), depth + 1))
 
-    # Structs of a gain and the complement of a column sort as the cells do.
-    runners_up = ranked.where(f"rank > {depth}").selectExpr("row", f"{_merit('value')} runner_up")
+    runners_up = ranked.where(f"rank > {depth}").selectExpr("row", f"{merit('value')} runner_up")
     bars = materialize(
         rows.join(_bounds_of_tails(uses), "row", "left").join(runners_up, "row", "left")
     )
@@ -194,7 +203,7 @@ def threshold_pass(
     scored = _look_up_tails(shortlists, uses, long_rows).join(bars, "row")
     # Where no term is negative, rounding can neither take a sum below zero nor make it zero.
     floor = "if(positive AND shortfall = 0, greatest(gain - noise, 0D), gain - noise)"
-    beats = f"({_merit(floor)} > greatest(runner_up, unseen)) IS NOT FALSE"
+    beats = f"({merit(floor)} > greatest(runner_up, unseen)) IS NOT FALSE"
     whole_row = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     by_gain = f"OVER (PARTITION BY row ORDER BY gain DESC {whole_row})"
     judged = materialize(
@@ -211,20 +220,30 @@ def threshold_pass(
     complete = "runner_up IS NULL AND unseen IS NULL"
     verdicts = bars.join(certain, "row", "left")
     done = verdicts.where(f"noise < double('inf') AND (n_certain >= {k} OR {complete})")
+    return settle(judged, done, work)
+
+
+def settle(cells: DataFrame, done: DataFrame, work: Workload) -> tuple[DataFrame, Workload]:
+    """Return the cells of the rows that are ``done``, and the work without those rows."""
     done = materialize(done.select("row"))
-    found = lookup(judged, done, "row", "left_semi").select(*CELL, "value", "plain")
+    found = lookup(cells, done, "row", "left_semi").select(*CELL, "value", "plain")
     return found, Workload.of(join_unique(work.rows, done, "row", "left_anti"))
 
 
+def long_links(factors: Factors, depth: int) -> DataFrame:
+    """List the right rows that are worth cutting at this depth, with their ``length``."""
+    lengths = summarize(factors.right, *LINK, length="count(*)")
+    return lengths.where(F.col("length") > LONG_ROW * depth)
+
+
 def _cut_long_rows(factors: Factors, depth: int) -> tuple[Factors, DataFrame, DataFrame]:
     """Return the product with heads for long rows, those rows, and the left entries that use them.
 
     Each use tells the ``next`` entry after its head, and the ``base``: the weight that bounds every
     column outside the head, even one that the row lacks. Heads hold what exceeds that base.
     """
-    lengths = summarize(factors.right, *LINK, length="count(*)")
     n_columns = factors.right.select(F.count_distinct("column")).scalar()
-    long = lengths.where(F.col("length") > LONG_ROW * depth)
+    long = long_links(factors, depth)
     long = materialize(long.select(*LINK, (F.col("length") == n_columns).alias("full")))
     long_rows = materialize(lookup(factors.right, long, LINK, "left_semi"))
     uses = lookup(factors.left, long, LINK).withColumn("sign", F.expr("int(signum(factor))"))
@@ -258,7 +277,7 @@ def _bounds_of_tails(uses: DataFrame) -> DataFrame:
     Such a cell uses up the slack only if it ties with the next entry of every binding tail, and so
     comes after all of those. If no tail binds, it is no better than the best next entry.
     """
-    following = _merit("factor * (next_weight - base) + 0D", "next_column")
+    following = merit("factor * (next_weight - base) + 0D", "next_column")
     unseen = f"coalesce(min(if(binding, {following}, NULL)), max({following}))"
     slack = "sum(factor * base)"
     return uses.groupBy("row").agg(F.expr(f"{slack} AS slack"), F.expr(f"{unseen} AS unseen"))
@@ -268,12 +287,13 @@ def _look_up_tails(shortlists: DataFrame, uses: DataFrame, long_rows: DataFrame)
     """Lower the bounds of cells to their ``gain``, by the ``shortfall`` of their tail entries."""
     wanted = lookup(uses, project(shortlists, *CELL), "row")
     terms = lookup(wanted, long_rows, [*LINK, "column"], "left")
-    in_head = f"{_merit('sign * weight')} > {_merit('sign * next_weight', 'next_column')}"
+    in_head = f"{merit('sign * weight')} > {merit('sign * next_weight', 'next_column')}"
     lacking = f"if(weight IS NOT NULL AND {in_head}, 0D, factor * (base - coalesce(weight, 0)))"
     bounds = shortlists.selectExpr(*CELL, "value", "0D AS lacking")
     both = bounds.union(terms.selectExpr(*CELL, "0D", lacking))
     return summarize(both, *CELL, gain="sum(value) - sum(lacking)", shortfall="sum(lacking)")
 
 
-def _merit(value: str, column: str = "column") -> str:
+def merit(value: str, column: str = "column") -> str:
+    """Return SQL for a struct that sorts as cells do: by value, and then the smaller column."""
     return f"struct({value} AS value, ~{column} AS precedence)"

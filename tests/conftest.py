@@ -5,6 +5,8 @@ import os
 import pytest
 
 from shelfmate import session as settings
+from shelfmate.operators import threshold
+from shelfmate.operators.matrix import Factors
 
 
 @pytest.fixture(scope="session")
@@ -57,3 +59,40 @@ def data_root():
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture
+def terms(monkeypatch):
+    """Record how many terms each product hands to its tiles. No product has more cells."""
+    recorded, cells = [], Factors.cells
+
+    def spy(factors, *arguments, **options):
+        recorded.append(threshold.outline(factors).n_terms)
+        return cells(factors, *arguments, **options)
+
+    monkeypatch.setattr(Factors, "cells", spy)
+    return recorded
+
+
+@pytest.fixture
+def passes(monkeypatch):
+    """Make passes worthwhile on a few rows, and record the rows that each leaves unsettled."""
+    left, one_pass = [], threshold.threshold_pass
+
+    def spy(*arguments):
+        found, work = one_pass(*arguments)
+        left.append(work.n_plain + work.n_others)
+        return found, work
+
+    for name, value in dict(threshold_pass=spy, ROW_COST=2, LONG_ROW=2, DEEPENING=3).items():
+        monkeypatch.setattr(threshold, name, value)
+    return left
+
+
+@pytest.fixture(scope="module")
+def eager(giant_prone):
+    """A session with giants, in which a few hundred users need more than one tile."""
+    session = giant_prone.newSession()
+    session.conf.set("spark.shelfmate.pairTileSide", 10)
+    session.conf.set("spark.shelfmate.matrixTileEntries", 5000)
+    return session
