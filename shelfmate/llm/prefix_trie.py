@@ -2,7 +2,7 @@
 
 A node is identified by 128 bits: the XOR, over the turns of its prefix, of a hash of each turn's
 depth, role and text. XOR can be accumulated stretch by stretch and undone for the parent, so the
-parent edges need no pass per level. Texts are hashed where they lie and never shuffled.
+parent edges need no pass per level. To build the trie, texts are hashed where they lie.
 """
 
 from typing import NamedTuple
@@ -28,8 +28,8 @@ class PrefixTrie(NamedTuple):
     ``n_convs`` members; ``n_children``; and the ``n_tokens`` of its last turn. Over its subtree,
     itself included, it has ``n_leaves``, and the ``saved_tokens`` of storing each turn only once.
 
-    A member has the ``depth`` and ``node``, its own number for that ``turn``, by which to find the
-    text, and whether it ``ends`` there.
+    A member has the ``depth`` and ``node``, its own number for that ``turn``, and whether it
+    ``ends`` there. ``shared_turns`` finds the texts of the nodes.
     """
 
     nodes: DataFrame
@@ -89,6 +89,30 @@ def build_prefix_trie(
     return PrefixTrie(described, members.select("conv_id", "depth", "node", "turn", ends))
 
 
+def shared_turns(trie: PrefixTrie, turns: DataFrame) -> DataFrame:
+    """Give each ``node`` but the root its ``parent``, ``depth``, ``role`` and ``text``.
+
+    ``turns`` are those that the trie was built from. A turn that conversations share is returned
+    once. It is found by its place in the smallest member, so turn numbers may repeat or be null. A
+    null role or text is empty, a text of any length stays whole, and an empty trie gives no rows.
+    """
+    stretches = Stretches.of(turns)
+    placed = stretches.accumulate(stretches.rows, "sum", depth="1L")
+    owned = placed.join(trie.nodes.hint("merge"), ["conv_id", "depth"])
+    return owned.select("node", "parent", "depth", "role", "text")
+
+
+def restore_conversations(members: DataFrame, shared: DataFrame) -> DataFrame:
+    """Undo ``shared_turns``: give each member's ``conv_id``, ``turn``, ``role`` and ``text``.
+
+    Filter the members to restore only some conversations, or only their beginnings. Repeated rows
+    come back as often as they went in, and a conversation without turns has no rows.
+    """
+    texts = materialize(project(shared, "node", "role", "text"))
+    restored = lookup(members.where("depth > 0").select("conv_id", "turn", "node"), texts, "node")
+    return restored.select("conv_id", "turn", "role", "text")
+
+
 def _steps(turns: DataFrame, n_tokens: Column) -> DataFrame:
     """Give each turn its ``depth``, ``node`` and ``parent``, and its conversation's ``length``."""
     stretches = Stretches.of(turns)
