@@ -4,6 +4,7 @@ import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,19 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TERMS_PER_BATCH = 100_000
+# Right rows of this length that begin in the same column are a panel. In the columns that this
+# share of them have, they are added up as dense vectors, which is about that many times faster.
+PANEL_LENGTH = 256
+PANEL_FILL = 0.5
+PANEL_SPEEDUP = 5
+
+
+class _Panel(NamedTuple):
+    """Right rows as dense matrices over their ``columns``: where they have entries, and which."""
+
+    columns: np.ndarray
+    present: np.ndarray
+    weights: list[np.ndarray]
 
 
 def multiply_tile(
@@ -22,41 +36,52 @@ def multiply_tile(
     """Yield the ``(row, column, value)`` cells of a tile in order, some whole rows at a time.
 
     Each record is a left column, ``rows`` and ``factors``, beside the matching right row,
-    ``columns`` and ``weights``. Terms are added as if the records were sorted by ``order``. Any
-    ``twin_factors`` and ``twin_weights`` are multiplied alongside, and give a ``twin_value``.
+    ``columns`` and ``weights``. Terms are added as if the records were sorted by ``order``, those
+    of panels last. Any ``twin_factors`` and ``twin_weights`` give a ``twin_value`` in the same way.
     """
     tile = _unpack(records.to_batches() if isinstance(records, pa.Table) else records, order)
     if not tile:
         return
     column_ids, columns, lengths = tile["column_ids"], tile["columns"], tile["n_columns"]
-    prefixes = [name.removesuffix("factors") for name in tile if name.endswith("factors")]
-    starts, ends = lengths.cumsum() - lengths, tile["n_rows"].cumsum()
-
-    links = np.lexsort([np.arange(len(ends)), *(tile.pop(name) for name in reversed(order))])
-    by_row = ranges((ends - tile["n_rows"])[links], tile["n_rows"][links])
+    prefixes = [prefix for prefix in ("", "twin_") if f"{prefix}factors" in tile]
+    weights = [tile[f"{prefix}weights"] for prefix in prefixes]
+    starts, heights = lengths.cumsum() - lengths, tile["n_rows"]
+    panels, panel_of, slot_of, n_loose = _panels(columns, weights, starts, lengths)
+
+    links = np.lexsort([np.arange(len(starts)), *(tile.pop(name) for name in reversed(order))])
+    links = links[np.argsort(panel_of[links], kind="stable")]
+    by_row = ranges((heights.cumsum() - heights)[links], heights[links]).astype(np.int32)
     by_row = by_row[np.argsort(tile["rows"][by_row], kind="stable")]
     rows = tile.pop("rows")[by_row]
-    links = np.arange(len(ends), dtype=np.int32).repeat(tile["n_rows"])[by_row]
+    links = np.arange(len(starts), dtype=np.int32).repeat(heights)[by_row]
     is_first = np.append(True, rows[1:] != rows[:-1])
     firsts = np.flatnonzero(is_first)
 
-    n_terms = np.add.reduceat(lengths[links], firsts)
-    batch_of = (n_terms.cumsum() - n_terms) // TERMS_PER_BATCH
+    work = np.add.reduceat((n_loose + (lengths - n_loose) // PANEL_SPEEDUP)[links], firsts)
+    batch_of = (work.cumsum() - work) // TERMS_PER_BATCH
     for first, end in pairwise([*firsts[np.diff(batch_of, prepend=-1) > 0], len(rows)]):
-        counts, opens = lengths[links[first:end]], is_first[first:end]
-        terms = ranges(starts[links[first:end]], counts)
+        link, opens = links[first:end], is_first[first:end]
+        factors = [tile[f"{prefix}factors"][by_row[first:end]].astype(float) for prefix in prefixes]
+        row, panel, counts = opens.cumsum() - 1, panel_of[link], n_loose[link]
+        terms = ranges(starts[link], counts)
+        runs = np.flatnonzero(np.append(opens | (np.diff(panel, prepend=-1) != 0), True))
+        dense = np.flatnonzero(panel[runs[:-1]] >= 0)
+        with np.errstate(over="ignore", invalid="ignore"):
+            products = (f.repeat(counts) * w[terms] for f, w in zip(factors, weights))
+            parts = [(columns[terms], *products)]
+            for a, b in zip(runs[dense].tolist(), runs[dense + 1].tolist()):
+                own = [f[a:b] for f in factors]
+                parts.append(_add_rows(panels[panel[a]], slot_of[link[a:b]], own))
+        across, *products = map(np.concatenate, zip(*parts))
+        counts = np.append(counts, np.array([len(part[0]) for part in parts[1:]], np.int64))
         # Numbering only the columns in use keeps the cells dense however wide the tile is.
-        used, places = _distinct(columns[terms].astype(np.intp))
-        keys, cell_of = _distinct(((opens.cumsum() - 1) * len(used)).repeat(counts) + places)
+        used, places = _distinct(across.astype(np.intp))
+        origins = np.append(row, row[runs[dense]]) * len(used)
+        keys, cell_of = _distinct(origins.repeat(counts) + places)
         down = keys // len(used)
-        across = used[keys - down * len(used)]
-        cells = {"row": rows[first:end][opens][down], "column": column_ids[across]}
-        for prefix in prefixes:
-            products = tile[f"{prefix}factors"][by_row[first:end]].astype(float).repeat(counts)
-            with np.errstate(over="ignore", invalid="ignore"):
-                products *= tile[f"{prefix}weights"][terms]
-                cells[f"{prefix}value"] = np.bincount(cell_of, products)
-        yield pa.record_batch(cells)
+        ids = [rows[first:end][opens][down], column_ids[used][keys - down * len(used)]]
+        values = [np.bincount(cell_of, summands) for summands in products]
+        yield pa.record_batch(ids + values, ["row", "column", *(f"{p}value" for p in prefixes)])
 
 
 def best_of_rows(cells: pa.RecordBatch, k: int, decimals: int | None = None) -> pa.RecordBatch:
@@ -80,6 +105,55 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - lengths.cumsum() + lengths, lengths) + np.arange(lengths.sum())
 
 
+def _panels(
+    columns: np.ndarray, weights: list[np.ndarray], starts: np.ndarray, lengths: np.ndarray
+) -> tuple[list[_Panel], np.ndarray, np.ndarray, np.ndarray]:
+    """Return the panels, and for each right row its panel or else -1, and its place there.
+
+    A row's entries outside its panel are moved to its front, and their number is returned last.
+    """
+    panels, n_loose, (panel_of, slot_of) = [], lengths.copy(), np.full((2, len(lengths)), -1)
+    alike = defaultdict(list)
+    # Weights that need a whole double would round differently in another order of the terms.
+    for link in np.flatnonzero((lengths >= PANEL_LENGTH) & (weights[0].dtype == np.float32)):
+        entries = slice(starts[link], starts[link] + lengths[link])
+        alike[columns[entries].min()].append((link, entries))
+    for members in (members for members in alike.values() if len(members) > 1):
+        tally = pa.chunked_array([columns[entries] for _, entries in members]).value_counts()
+        seen, counts = (field.to_numpy() for field in tally.flatten())
+        used = np.sort(seen[counts >= PANEL_FILL * len(members)])
+        if len(used) < PANEL_FILL * PANEL_LENGTH:
+            continue
+        shape = len(members), len(used)
+        panel = _Panel(used, np.zeros(shape, bool), [np.zeros(shape, w.dtype) for w in weights])
+        for slot, (link, entries) in enumerate(members):
+            places = used.searchsorted(columns[entries]).clip(max=len(used) - 1)
+            inside = used[places] == columns[entries]
+            panel.present[slot, places[inside]] = True
+            # A row that names a column twice does not fit a dense vector.
+            if panel.present[slot].sum() == inside.sum():
+                panel_of[link], slot_of[link], n_loose[link] = len(panels), slot, (~inside).sum()
+                for matrix, values in zip(panel.weights, weights):
+                    matrix[slot, places[inside]] = values[entries][inside]
+                for values in (columns, *weights):
+                    values[entries][: n_loose[link]] = values[entries][~inside]
+        panels.append(panel)
+    return panels, panel_of, slot_of, n_loose
+
+
+def _add_rows(panel: _Panel, slots: np.ndarray, factors: list[np.ndarray]) -> list[np.ndarray]:
+    """Return the columns that some rows of a panel reach, and their weighted sums there."""
+    present = panel.present[slots]
+    reached, sums = present.any(axis=0), []
+    for matrix, own in zip(panel.weights, factors):
+        terms = matrix[slots].astype(float, copy=False)
+        terms *= own[:, None]
+        if not np.isfinite(own.sum()):
+            terms[~present] = 0
+        sums.append(terms.sum(axis=0)[reached])
+    return [panel.columns[reached], *sums]
+
+
 def _unpack(batches: Iterable[pa.RecordBatch], scalars: Sequence[str]) -> dict[str, np.ndarray]:
     """Copy records into flat, narrow arrays as they arrive, so that no batch has to be kept.
 

@@ -21,13 +21,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmate.functions.kernels import PANEL_FILL, PANEL_LENGTH, PANEL_SPEEDUP
 from shelfmate.operators.digits import FRACTION_BITS
 from shelfmate.operators.joins import join_unique, lookup
 from shelfmate.operators.matrix import CELL, LEFT, LINK, RIGHT, Factors, block_entries, rank_cells
 from shelfmate.operators.windows import top_k
 from shelfmate.session import MATRIX_TILE_ENTRIES
 from shelfmate.sources.scratch import materialize, materialize_with
-from shelfmate.sources.sizes import concatenate, having, project, summarize
+from shelfmate.sources.sizes import concatenate, having, project, size_of, summarize
 
 # The first heads and shortlists hold this many times k entries, and each pass multiplies that.
 FIRST_DEPTH = 4
@@ -160,7 +161,10 @@ def find_contenders(
         return cost > max(one_tile, ROW_COST * depth * n_factors)
 
     whole = outline(factors)
-    if (exact or whole.plain) and not worth_a_pass(whole.n_terms, whole.n_factors):
+    if (exact or whole.plain) and not (
+        worth_a_pass(whole.n_terms, whole.n_factors)
+        and worth_a_pass(whole.n_terms - _saved_by_panels(factors), whole.n_factors)
+    ):
         return Contenders(factors.cells(best=k), None, None)
     work = measure_rows(factors, exact)
     any_others = work.n_others > 0
@@ -236,6 +240,24 @@ def long_links(factors: Factors, depth: int) -> DataFrame:
     return lengths.where(F.col("length") > LONG_ROW * depth)
 
 
+def _saved_by_panels(factors: Factors) -> float:
+    """Tell how many terms' worth of work the tiles save by adding long rows as dense vectors."""
+    rows = summarize(factors.right, *LINK, length="count(*)", panel="min(column)")
+    long = materialize(rows.where(F.col("length") >= PANEL_LENGTH))
+    if not size_of(long).rows:
+        return 0
+    entries, place = lookup(factors.right, long, LINK), ["panel", "column"]
+    heights = having(summarize(long, "panel", height="count(*)"), "height > 1")
+    columns = lookup(summarize(entries, *place, n="count(*)"), heights, "panel")
+    columns = materialize(columns.where(f"n >= {PANEL_FILL} * height").select(*place))
+    widths = summarize(columns, "panel", width="count(*)")
+    dense = summarize(lookup(entries, columns, place), *LINK, "panel", length="count(*)")
+    dense = materialize(dense.join(widths.where(f"width >= {PANEL_FILL * PANEL_LENGTH}"), "panel"))
+    saved = f"greatest(sum(length - length / {PANEL_SPEEDUP}) - max(width), 0)"
+    uses = summarize(lookup(factors.left, dense, LINK), "row", "panel", saved=saved)
+    return uses.agg(F.sum("saved")).first()[0] or 0
+
+
 def _cut_long_rows(factors: Factors, depth: int) -> tuple[Factors, DataFrame, DataFrame]:
     """Return the product with heads for long rows, those rows, and the left entries that use them.
 
