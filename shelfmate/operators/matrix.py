@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from shelfmate.functions import kernels
 from shelfmate.functions.keys import hash_bucket
 from shelfmate.operators.joins import fits_broadcast, keep_matching, lookup, pair_join
+from shelfmate.operators.locality import neighbourhoods
 from shelfmate.operators.windows import top_k
 from shelfmate.session import MATRIX_TILE_ENTRIES, side_by_side
 from shelfmate.sources.scratch import materialize
@@ -37,6 +38,8 @@ CELL = ["row", "column"]
 STRIPE_TO_BLOCK_RATIO = 4
 # One task copies the slices of a much used right row to this many blocks.
 SLICES_PER_TASK = 16
+# From this many left entries on, it pays to look for blocks that need few of the right rows.
+MIN_ARRANGED_ENTRIES = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -106,7 +109,8 @@ class Factors:
 
         left, right = self._spoilt(project(self.left, *labels, *LEFT), project(self.right, *RIGHT))
         schema = "row bigint, column bigint, value double" + "".join(f", {n} int" for n in labels)
-        tiles = _tiles(left, right, *_grid(left, right, labels)).groupBy("tile", *labels)
+        blocked, *grid = _grid(left, right, labels)
+        tiles = _tiles(blocked, right, *grid).groupBy("tile", *labels)
         cells = tiles.applyInArrow(cells_of_tile, schema)
         return cells.where("NOT isnan(value)") if self.excluded else cells
 
@@ -165,18 +169,16 @@ def _entries(matrix: DataFrame, number: int, *names: str) -> DataFrame:
 
 
 def _tiles(
-    left: DataFrame, right: DataFrame, n_blocks: int, n_stripes: int, gather: bool = True
+    blocked: DataFrame, right: DataFrame, n_blocks: int, n_stripes: int, gather: bool = True
 ) -> DataFrame:
     """Pair slices of the matrices up by ``tile``, and ``gather`` each tile in a task of its own."""
-    labels = [name for name in left.columns if name not in (*LEFT, "twin_factor")]
-    blocked = left.withColumn("block", hash_bucket(n_blocks, "row", *labels))
     striped = right.withColumn("stripe", hash_bucket(n_stripes, "column"))
     stripes = _slices(striped, "column", "weight")
     if n_stripes == 1 and fits_broadcast(right):
-        blocks = _slices(blocked.repartitionById(n_blocks, "block"), "row", "factor")
-        return blocks.join(F.broadcast(stripes), LINK).withColumnRenamed("block", "tile")
+        blocks = blocked.withColumnRenamed("block", "tile").repartitionById(n_blocks, "tile")
+        return _slices(blocks, "row", "factor").join(F.broadcast(stripes), LINK)
     writes = [partial(materialize, side) for side in (_slices(blocked, "row", "factor"), stripes)]
-    blocks, stripes = side_by_side(left.sparkSession, writes)
+    blocks, stripes = side_by_side(right.sparkSession, writes)
     tiles = pair_join(blocks, stripes, LINK, ["inner", "block"], SLICES_PER_TASK).selectExpr(
         "*", f"block * {n_stripes} + stripe AS tile"
     )
@@ -192,21 +194,38 @@ def _slices(entries: DataFrame, place: str, value: str) -> DataFrame:
     return complete.groupBy(*(name for name in entries.columns if name not in listed)).agg(*lists)
 
 
-def _grid(left: DataFrame, right: DataFrame, labels: list[str]) -> tuple[int, int]:
-    """Choose enough blocks and stripes for every tile to fit a task and every core to have one."""
-    spark = left.sparkSession
+def _grid(left: DataFrame, right: DataFrame, labels: list[str]) -> tuple[DataFrame, int, int]:
+    """Choose enough blocks and stripes for every tile to fit a task and every core to have one.
+
+    Returns the left entries with their ``block``, and the two numbers. Stripes cut short right rows
+    into crumbs, so a large product first tries blocks of similar rows, and then smaller blocks.
+    """
+    spark, names, dealt_by = left.sparkSession, left.columns, "row"
     capacity = MATRIX_TILE_ENTRIES.get(spark)
     n_blocks = max(1, math.ceil(most_rows(left) / block_entries(left)))
     heaviest = most_rows(right)
     if n_blocks > 1 and heaviest > capacity:
         lengths = materialize(summarize(right, *LINK, n="count(*)"))
-        block = hash_bucket(n_blocks, "row", *labels).alias("block")
-        wanted = left.select(*LINK, block).distinct()
-        loads = summarize(lookup(wanted, lengths, LINK), "block", load="sum(n)")
-        heaviest = loads.agg(F.max("load")).first()[0] or 0
+        if large := most_rows(left) >= MIN_ARRANGED_ENTRIES:
+            rows = neighbourhoods(left, "row", "inner", block_entries(left))
+            dealt_by = "neighbourhood"
+            left = materialize(lookup(left, project(rows, "row", dealt_by), "row"))
+
+        def heaviest_of(n: int) -> int:
+            wanted = left.select(*LINK, hash_bucket(n, dealt_by, *labels).alias("block")).distinct()
+            loads = summarize(lookup(wanted, lengths, LINK), "block", load="sum(n)")
+            return loads.agg(F.max("load")).first()[0] or 0
+
+        heaviest = heaviest_of(n_blocks)
+        n_finer = 2 * n_blocks * math.ceil(heaviest / capacity)
+        if large and heaviest > capacity and (lighter := heaviest_of(n_finer)) <= capacity:
+            n_blocks, heaviest = n_finer, lighter
     n_stripes = max(1, math.ceil(heaviest / capacity))
     cores = spark.sparkContext.defaultParallelism
     if n_stripes > n_blocks:
-        return n_blocks, max(n_stripes, math.ceil(cores / n_blocks))
-    # A multiple of the block count divides the measured blocks, so no tile can grow.
-    return n_blocks * math.ceil(cores / (n_blocks * n_stripes)), n_stripes
+        n_stripes = max(n_stripes, math.ceil(cores / n_blocks))
+    else:
+        # A multiple of the block count divides the measured blocks, so no tile can grow.
+        n_blocks *= math.ceil(cores / (n_blocks * n_stripes))
+    block = hash_bucket(n_blocks, dealt_by, *labels).alias("block")
+    return left.select(*names, block), n_blocks, n_stripes
