@@ -13,14 +13,17 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.operators.joins import lookup, pair_join
+from shelfmate.operators.joins import fan_out_tasks, lookup, pair_join
 from shelfmate.sources.scratch import materialize
-from shelfmate.sources.sizes import having, project, summarize
+from shelfmate.sources.sizes import having, no_larger_than, project, summarize
 
 # The accepted chance of missing a pair that lies exactly at the threshold. Closer pairs do better.
 MISS_RATE = 0.005
 # Spark stops compiling an aggregation that is much wider than this.
 HASHES_PER_ROW = 16
+# Each element of a set flips one bit of these words. Two sets differ in at least as many elements
+# as their words do in bits (Sandes, Teodoro and Melo, 2020), which rules most chance pairs out.
+PARITIES = ["parity_0", "parity_1"]
 
 # Takes ``(set_id, size, element)`` rows and the threshold. Returns each set's ``bucket`` rows for
 # when it is the smaller of a pair, with the number ``needed`` in common, and for when the larger.
@@ -65,7 +68,7 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int, keys: Filt
     )
     leaders = materialize(sets.groupBy("fingerprint", "size").agg(F.min("set_id").alias("leader")))
     elements = lookup(members, project(leaders, "size", set_id="leader"), "set_id")
-    proposed = _proposals(*keys(elements, threshold), threshold)
+    proposed = _proposals(*keys(no_larger_than(members, elements), threshold), threshold)
     similar = _checked(materialize(proposed), members).where(F.col("jaccard") >= threshold)
 
     alike = similar.union(leaders.select("leader", "leader", "size", F.lit(1.0)))
@@ -123,9 +126,12 @@ def _agreeing_bands_needed(threshold: float, band_width: int, n_bands: int) -> i
 
 def _proposals(smaller: DataFrame, larger: DataFrame, threshold: float) -> DataFrame:
     """Return the pairs whose sizes are close and that share enough buckets, the smaller first."""
-    others = project(larger, "bucket", other_set_id="set_id", other_size="size")
+    words = {f"other_{name}": name for name in PARITIES if name in larger.columns}
+    others = project(larger, "bucket", other_set_id="set_id", other_size="size", **words)
+    apart = " + ".join(["0", *(f"bit_count({own} ^ {other})" for other, own in words.items())])
     return (
         pair_join(smaller, others, "bucket", "set_id")
+        .where(f"{apart} <= (size + other_size) * {(1 - threshold) / (1 + threshold)}D + 1e-6")
         .where("size < other_size OR (size = other_size AND set_id < other_set_id)")
         .where(F.col("size") / F.col("other_size") >= threshold)
         .groupBy("set_id", "other_set_id", F.expr("size + other_size").alias("sizes"), "needed")
@@ -143,12 +149,19 @@ def _buckets(elements: DataFrame, band_width: int, n_bands: int) -> DataFrame:
         hashes = (f"min(xxhash64(seed, {band * band_width + n}))" for n in range(band_width))
         return f"xxhash64({', '.join(hashes)})"
 
+    bit = f"int(pmod(xxhash64(element), {64 * len(PARITIES)}))"
+    parities = (
+        F.expr(f"bit_xor(if({bit} DIV 64 = {n}, shiftleft(1L, {bit} % 64), 0L)) AS {name}")
+        for n, name in enumerate(PARITIES)
+    )
+    # Sets are brought together first: an element is far smaller than its hashes.
     return (
-        elements.selectExpr("*", f"explode(sequence(1, {n_bands // per_sheet})) AS sheet")
+        elements.repartition(fan_out_tasks(elements), "set_id")
+        .selectExpr("*", f"explode(sequence(1, {n_bands // per_sheet})) AS sheet")
         .withColumn("seed", F.xxhash64("element", "sheet"))
         .groupBy("set_id", "size", "sheet")
-        .agg(F.expr(f"array({', '.join(map(bucket, range(per_sheet)))}) AS buckets"))
-        .select("set_id", "size", F.explode("buckets").alias("bucket"))
+        .agg(F.expr(f"array({', '.join(map(bucket, range(per_sheet)))}) AS buckets"), *parities)
+        .select("set_id", "size", *PARITIES, F.explode("buckets").alias("bucket"))
     )
 
 
