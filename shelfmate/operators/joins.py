@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from shelfmate.functions.keys import hash_bucket
 from shelfmate.session import BROADCAST_BYTES, HOT_KEY_ROWS, PAIR_TILE_SIDE, parallelism
 from shelfmate.sources.scratch import materialize
-from shelfmate.sources.sizes import known, size_of, summarize
+from shelfmate.sources.sizes import known, most_rows, size_of, summarize
 
 # Bounds the broadcast list of keys to split. Any further key holds under a hundred-thousandth of
 # the work, and is joined whole.
@@ -56,6 +56,16 @@ def fan_out_tasks(table: DataFrame) -> int:
     return min(cores * waves, MAX_PARTS_PER_TASK * parallelism(spark))
 
 
+def spread_by(rows: DataFrame, keys: Keys, sized_like: DataFrame | None = None) -> DataFrame:
+    """Partition rows by their number, or by that of a table that is cheaper to measure.
+
+    Grouping by the keys then needs no shuffle, and no more memory per task as the table grows.
+    """
+    measured = sized_like or rows
+    most_rows(measured)
+    return rows.repartition(fan_out_tasks(measured), *key_list(keys))
+
+
 def hot_keys(rows: DataFrame, keys: Keys) -> DataFrame:
     """Find the keys with too many rows for one task, with an estimate of their ``n_rows``."""
     threshold = HOT_KEY_ROWS.get(rows.sparkSession)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from shelfmate.functions.keys import month_of
 from shelfmate.functions.parsing import once, parse_day, parse_price, parse_quantity
-from shelfmate.operators.joins import lookup
+from shelfmate.operators.joins import drop_matching, hot_keys, keep_matching, lookup, spread_by
 from shelfmate.operators.windows import top_k
 from shelfmate.sources.scratch import materialize, materialize_with
-from shelfmate.sources.sizes import summarize
+from shelfmate.sources.sizes import concatenate, project, size_of, summarize
 
 MONEY = "decimal(38,2)"
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -47,8 +47,23 @@ def monthly_top_products(orders: DataFrame, products: DataFrame, k: int = 10) ->
 
 
 def order_totals(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Total each order, and count the rows that could not be priced."""
-    sales = _sales(orders.where("order_id IS NOT NULL"), price_list(products), F.col("order_id"))
+    """Total each order, and count the rows that could not be priced.
+
+    Most orders have a few rows, so adding up before the shuffle would only fill memory. Their rows
+    are moved as they are. Only orders that are too large for one task are added up in parts.
+    """
+    prices = price_list(products)
+    rows = orders.where("order_id IS NOT NULL").select("order_id", "product_key", "quantity")
+    huge, totals = project(hot_keys(rows, "order_id"), "order_id"), []
+    if size_of(huge).rows:
+        totals.append(_per_order(_sales(keep_matching(rows, huge), prices, F.col("order_id"))))
+        rows = drop_matching(rows, huge)
+    priced = spread_by(lookup(rows, prices, "product_key", "left"), "order_id", sized_like=rows)
+    units = _units_per_product(priced, F.col("order_id"), F.col("unit_price"))
+    return concatenate(_per_order(_priced(units)), *totals)
+
+
+def _per_order(sales: DataFrame) -> DataFrame:
     return sales.groupBy("order_id").agg(
         F.sum("n_rows").alias("n_rows"),
         F.count("product_key").alias("n_products"),

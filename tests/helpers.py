@@ -3,7 +3,9 @@
 import math
 import random
 from collections import Counter, defaultdict
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import pyarrow as pa
@@ -131,3 +133,10 @@ def best_per_group(values, k=10):
         for group, members in groups_of(values).items()
         for rank, member in enumerate(sorted(members, key=lambda m: (-values[group, m], m))[:k], 1)
     )
+
+
+def plan_tree(frame):
+    """Return the operators of a DataFrame's plan, the last one first."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue().split("\n\n")[0]
