@@ -4,36 +4,92 @@ The greedy choice takes pairs by descending score while they fit, one after the
 are dealt at random into blocks, and each block makes that choice with its share of every item's
 room. Blocks are alike, so they stop taking an item at about the same score, as one greedy pass
 would. The room that is left over is shared out again, until no pair fits.
+
+Users times hits are too many offers to store. A trial among some users tells at about which score
+each hit runs out. Everybody is then scored in full, but only their best offers that reach those
+scores leave the matrix tiles. That is repeated for the users and items that still have room, and
+the last round offers all pairs that are left, so the trial cannot make the lists miss one.
 """
 
 import math
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import replace
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.functions.keys import hash_bucket
+from shelfmate.functions.keys import hash_bucket, hash_fraction
 from shelfmate.operators.cooccurrence import counts_and_giants
-from shelfmate.operators.joins import join_unique, lookup
+from shelfmate.operators.joins import join_unique, keep_matching, lookup
+from shelfmate.operators.matrix import Factors, rank_cells
 from shelfmate.operators.ratings import PAIR
-from shelfmate.operators.scoring import LIST_LENGTH, all_scores, top_k_per_user
+from shelfmate.operators.scoring import (
+    LIST_LENGTH,
+    all_scores,
+    ratings_of,
+    score_columns,
+    score_factors,
+    scores_of,
+    top_k_per_user,
+)
+from shelfmate.operators.threshold import measure_rows, outline
 from shelfmate.sources.scratch import LoopState, materialize
 from shelfmate.sources.sizes import concatenate, having, project, size_of, summarize
 
 BLOCK_OFFERS = 300_000
-
-
-def allocate_recommendations(ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+# Scores with this many terms in all are offered whole. A trial takes about as many.
+TRIAL_TERMS = 40_000_000
+# A round offers each user this many times the length of a list.
+SHORTLIST = 3
+# A trial reports on at most this many items, those with the most room. Others are open to all.
+MAX_CUTOFFS = 100_000
+# A cutoff that is too high costs score, and one that is too low only costs work. So each is lowered
+# by this share, divided by the root of the number of users behind it.
+CUTOFF_MARGIN = 0.7
+
+
+def allocate_recommendations(
+    ratings: DataFrame, k: int = LIST_LENGTH, trial_terms: int = TRIAL_TERMS
+) -> DataFrame:
     """List up to ``k`` unrated items per user, none of them for more users than have rated it.
 
-    Every candidate with a positive score is on offer, so the work is that of ``all_scores``.
+    Every candidate with a positive score is eligible, and in the end no further one fits.
     """
-    ratings = materialize(ratings)
+    ratings = materialize(project(ratings, *PAIR, "rating"))
     counts, giants = counts_and_giants(ratings)
-    offers = all_scores(ratings, counts, unrated_only=True, giants=giants).where("score > 0")
-    return allocate(materialize(offers), summarize(ratings, "item_id", capacity="count(*)"), k)
+    counts = all_counts = materialize(counts)
+    depth = SHORTLIST * k
+    users = materialize(summarize(ratings, "user_id", user_room=f"max({k})"))
+    items = materialize(summarize(ratings, "item_id", item_room="count(*)"))
+    chosen = [project(having(ratings, "false"), *PAIR, score="0D")]
+    while True:
+        factors = score_factors(ratings, counts, giants, unrated_only=True)
+        work = outline(factors)
+        if work.n_terms <= max(trial_terms, SHORTLIST * work.n_factors):
+            break
+        factors = _without_closed(factors, items, concatenate(*chosen))
+        cutoffs = _cutoffs(factors, users, items, min(0.5, trial_terms / work.n_terms), len(chosen))
+        offers = materialize(_shortlists(factors, cutoffs, depth).select(*score_columns(ratings)))
+        if not work.plain:
+            rounded = project(having(measure_rows(factors).rows, "NOT plain"), user_id="row")
+            redone = scores_of(keep_matching(offers, rounded)[PAIR], ratings, all_counts, giants)
+            kept = lookup(offers, rounded, "user_id", "left_anti")
+            offers = materialize(kept.union(redone.where("score > 0")))
+        taken = _fill(_with_rooms(offers, users, items), BLOCK_OFFERS)
+        if not taken:
+            break
+        chosen += taken
+        users = materialize(_lowered(users, concatenate(*taken), "user_id", "user_room"))
+        items = materialize(_lowered(items, concatenate(*taken), "item_id", "item_room"))
+        ratings = ratings_of(ratings, users)
+        counts = materialize(keep_matching(counts, project(items, other_item_id="item_id")))
+    rest = materialize(all_scores(ratings, counts, True, giants).where("score > 0"))
+    rest = join_unique(rest, project(concatenate(*chosen), *PAIR), PAIR, "left_anti")
+    chosen += _fill(_with_rooms(rest, users, items), BLOCK_OFFERS)
+    return top_k_per_user(concatenate(*chosen), k)
 
 
 def allocate(
@@ -46,13 +102,62 @@ def allocate(
     """
     rooms = having(project(items, "item_id", item_room="capacity"), "item_room > 0")
     pairs = lookup(offers.select(*PAIR, "score", F.lit(k).alias("user_room")), rooms, "item_id")
-    loop, chosen = LoopState(offers.sparkSession), [offers.select(*PAIR, "score").limit(0)]
+    nothing = offers.select(*PAIR, "score").limit(0)
+    return top_k_per_user(concatenate(nothing, *_fill(pairs, block_offers)), k)
+
+
+def _without_closed(factors: Factors, items: DataFrame, taken: DataFrame) -> Factors:
+    """Leave out the pairs that are taken, and all columns but the ``items`` that have room."""
+    if not size_of(taken).rows:
+        return factors
+    columns = project(items, column="bigint(item_id)")
+    cells = project(taken, row="bigint(user_id)", column="bigint(item_id)")
+    excluded = materialize(keep_matching(concatenate(factors.excluded, cells), columns))
+    right = materialize(keep_matching(factors.right, columns))
+    return replace(factors, right=right, excluded=excluded)
+
+
+def _cutoffs(
+    factors: Factors, users: DataFrame, items: DataFrame, share: float, seed: int
+) -> pa.Table:
+    """Give a share of the users that share of all room, and tell at which score items run out."""
+    drawn = having(users, hash_fraction(F.lit(seed), "user_id") < share)
+    cells = factors.of_rows(project(drawn, row="user_id")).cells().where("value > 0")
+    rooms = project(items, "item_id", item_room=f"greatest(1, bigint(item_room * {share}D + 0.5))")
+    pairs = materialize(_with_rooms(materialize(cells.toDF(*PAIR, "score")), drawn, rooms))
+    taken = _choose_in_blocks(project(pairs, "*", block="0"), 1)
+    cutoff = f"min(score) * (1 - {CUTOFF_MARGIN}D / sqrt(count(*)))"
+    lasts = summarize(taken, "item_id", n="count(*)", cutoff=cutoff).join(items, "item_id")
+    full = lasts.where(f"item_room * {share}D BETWEEN 1 AND n + 0.5")
+    largest = full.orderBy(F.desc("item_room"), "item_id").limit(MAX_CUTOFFS)
+    return largest.select("item_id", "cutoff").toArrow()
+
+
+def _shortlists(factors: Factors, cutoffs: pa.Table, depth: int) -> DataFrame:
+    """Return each row's ``depth`` best positive cells among those that reach their cutoff."""
+
+    def within_reach(cells: pa.RecordBatch) -> pa.RecordBatch:
+        places = pc.index_in(cells["column"], cutoffs["item_id"].combine_chunks())
+        least = cutoffs["cutoff"].combine_chunks().take(places).fill_null(0).to_numpy()
+        values = cells["value"].to_numpy()
+        return cells.filter((values > 0) & (values >= least))
+
+    return rank_cells(factors.cells(best=depth, keep=within_reach), depth)
+
+
+def _with_rooms(offers: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+    return lookup(lookup(offers, items, "item_id"), users, "user_id")
+
+
+def _fill(pairs: DataFrame, block_offers: int) -> list[DataFrame]:
+    """Take offers that bear their rooms until no further one fits. Returns each round's choice."""
+    loop, chosen = LoopState(pairs.sparkSession), []
     while True:
         pairs, _ = loop.advance(pairs, {})
         n_blocks = math.ceil(size_of(pairs).rows / block_offers)
         if not n_blocks:
-            return top_k_per_user(concatenate(*chosen), k)
-        dealt = pairs.withColumn("block", hash_bucket(n_blocks, "user_id", F.lit(len(chosen))))
+            return chosen
+        dealt = pairs.withColumn("block", hash_bucket(n_blocks, "user_id", F.lit(len(chosen) + 1)))
         chosen.append(materialize(_choose_in_blocks(dealt, n_blocks)))
         pairs = _still_open(pairs, chosen[-1])
 
@@ -96,7 +201,12 @@ def _choose_in_blocks(pairs: DataFrame, n_blocks: int) -> DataFrame:
 def _still_open(pairs: DataFrame, taken: DataFrame) -> DataFrame:
     """Lower the rooms by the pairs just taken, and keep the other pairs that still fit."""
     for key, room in (("user_id", "user_room"), ("item_id", "item_room")):
-        used = lookup(pairs, summarize(taken, key, n_used="count(*)"), key, "left")
-        lowered = used.withColumn(room, F.expr(f"{room} - coalesce(n_used, 0)"))
-        pairs = lowered.where(f"{room} > 0").drop("n_used")
+        pairs = _lowered(pairs, taken, key, room)
     return join_unique(pairs, project(taken, *PAIR), PAIR, "left_anti")
+
+
+def _lowered(rows: DataFrame, taken: DataFrame, key: str, room: str) -> DataFrame:
+    """Lower the ``room`` of each ``key`` by the pairs just taken, and drop those left without."""
+    used = lookup(rows, summarize(taken, key, n_used="count(*)"), key, "left")
+    lowered = used.withColumn(room, F.expr(f"{room} - coalesce(n_used, 0)"))
+    return lowered.where(f"{room} > 0").drop("n_used")

@@ -100,20 +100,26 @@ def contending_scores(
     rest leaves a list in doubt.
     """
     rated = materialize(_rating_matrix(ratings))
-    factors = _factors(rated, counts, giants, unrated_only)
+    factors = score_factors(rated, counts, giants, unrated_only)
     found = find_contenders(factors, k)
     user, item, score = score_columns(ratings)
     scores = [found.cells.select(user, item, score)]
     if found.shortlisted:
-        targets = materialize(found.shortlisted.select(user, item))
-        digits = split_digits(rated, "rating")
-        terms = terms_behind(targets, digits, _stored_counts(factors), giants, "place")
-        scores.append(sum_scores(terms))
+        targets = found.shortlisted.select(user, item)
+        scores.append(scores_of(targets, rated, _stored_counts(factors), giants))
     if found.unsettled:
         scores.append(_scores_by_digits(rated, found.unsettled, factors, giants))
     return concatenate(*scores)
 
 
+def scores_of(
+    targets: DataFrame, ratings: DataFrame, counts: DataFrame, giants: Giants | None
+) -> DataFrame:
+    """Return the rows of ``all_scores`` for ``(user_id, item_id)`` targets, a few per user."""
+    digits = split_digits(ratings, "rating")
+    return sum_scores(terms_behind(materialize(targets), digits, counts, giants, "place"))
+
+
 def recommend(
     ratings: DataFrame,
     k: int = LIST_LENGTH,
@@ -291,7 +297,7 @@ def giant_products(rated: DataFrame, giants: Giants | None) -> list[Product]:
     return [(totals_per_giant(rated, giants), project(giants.members, "giant", "item_id", one="1"))]
 
 
-def _factors(
+def score_factors(
     rated: DataFrame, counts: DataFrame, giants: Giants | None, unrated_only: bool = False
 ) -> Factors:
     """Express the scores as a sum of products, the first of which is with the counts."""
@@ -309,7 +315,7 @@ def _plain_factors_and_other_scores(
 ) -> tuple[Factors, list[DataFrame]]:
     """Return the factors of the users whom a tile scores exactly, and all scores of any others."""
     rated = materialize(_rating_matrix(ratings))
-    factors = _factors(rated, counts, giants, unrated_only)
+    factors = score_factors(rated, counts, giants, unrated_only)
     if outline(factors).plain:
         return factors, []
     work = measure_rows(factors)
@@ -328,7 +334,7 @@ def _scores_by_digits(
     own = lookup(rated, users, "user_id")
     parts = own.select(*PAIR, "rating", hash_bucket(F.col("n_parts"), "item_id").alias("part"))
     digits = materialize(split_digits(parts, "rating"))
-    cells = _factors(digits, _stored_counts(factors), giants).cells()
+    cells = score_factors(digits, _stored_counts(factors), giants).cells()
     user, item, _ = score_columns(rated)
     scores = sum_scores(cells.select(user, item, "place", F.col("value").alias("partial_score")))
     return join_unique(scores, rated, PAIR, "left_anti") if factors.excluded else scores

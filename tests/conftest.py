@@ -7,6 +7,8 @@ import pytest
 from shelfmate import session as settings
 from shelfmate.operators import threshold
 from shelfmate.operators.matrix import Factors
+from shelfmate.sources import scratch
+from shelfmate.sources.sizes import size_of
 
 
 @pytest.fixture(scope="session")
@@ -96,3 +98,17 @@ def eager(giant_prone):
     session.conf.set("spark.shelfmate.pairTileSide", 10)
     session.conf.set("spark.shelfmate.matrixTileEntries", 5000)
     return session
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """Record the number of rows of each intermediate table."""
+    recorded, write = [], scratch._write
+
+    def spy(*arguments):
+        stored, seen = write(*arguments)
+        recorded.append(size_of(stored).rows)
+        return stored, seen
+
+    monkeypatch.setattr(scratch, "_write", spy)
+    return recorded

@@ -5,8 +5,8 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from shelfmate.operators.allocation import allocate
-from shelfmate.queries import lists
+from shelfmate.operators.allocation import allocate, allocate_recommendations
+from shelfmate.queries import common, lists
 from tests.helpers import best_per_group, current_ratings, rows, score_all, table
 
 OFFERS, ITEMS = "user_id bigint, item_id bigint, score double", "item_id bigint, capacity int"
@@ -63,3 +63,10 @@ def test_many_small_blocks_lose_little(spark, campaign):
     listed = table(spark, [(*pair, score) for pair, score in offers.items()], OFFERS)
     got = allocate(listed, table(spark, capacities.items(), ITEMS), 10, block_offers=10_000)
     assert_fits_is_full_and_nearly_greedy(rows(got), *campaign)
+
+
+def test_a_large_campaign_never_stores_most_of_its_offers(spark, data_root, campaign, written):
+    ratings = common.current_ratings(spark, f"{data_root}/sf0.01")
+    got = allocate_recommendations(ratings, trial_terms=300_000)
+    assert_fits_is_full_and_nearly_greedy(rows(got), *campaign)
+    assert max(written) < len(campaign[0]) / 2
