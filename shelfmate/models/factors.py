@@ -3,10 +3,16 @@
 Each user's or item's normal equations are plain sums, so Spark combines them before the shuffle
 and a popular item costs no more memory than any other. MLlib's ALS would hold all of that item's
 ratings in one task, has no biases, and takes only 32-bit ids.
+
+Ratings are stored once, in blocks of whole users with similar items. A sweep fits a block's users
+for all models where they are, so only the items travel. If an account is too large for a block,
+both sides are summed up by Spark instead, with a row for each rating and model.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -14,12 +20,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.functions import dense
+from shelfmate.functions import dense, sweeps
 from shelfmate.functions.keys import hash_bucket, hash_fraction
 from shelfmate.models.base import TableModel
-from shelfmate.operators.joins import fan_out_tasks, lookup
+from shelfmate.operators.joins import fan_out_tasks, join_unique, lookup
+from shelfmate.operators.locality import UserBlocks
 from shelfmate.operators.ratings import PAIR
+from shelfmate.session import MATRIX_TILE_ENTRIES
 from shelfmate.sources.scratch import materialize, materialize_with
+from shelfmate.sources.sizes import project
 
 
 class Settings(NamedTuple):
@@ -62,7 +71,18 @@ def fit_factors(
     ratings: DataFrame, settings: Settings = Settings(), n_sweeps: int = 4
 ) -> FactorModel:
     """Fit one model to ratings."""
-    return _fit_together(ratings.withColumn("model", F.lit(0)), [settings], n_sweeps)
+    _check([settings], n_sweeps)
+    ratings = materialize(ratings)
+    blocks = UserBlocks.of(project(ratings, *PAIR, rating="double(rating)", fold="0"))
+    if not blocks:
+        return _fit_together(ratings.withColumn("model", F.lit(0)), [settings], n_sweeps)
+    means = materialize(ratings.selectExpr("0 AS model", "coalesce(avg(rating), 0D) AS mean"))
+    trials = [sweeps.Trial(1 + settings.dimension, settings.regularisation, means.first().mean, -1)]
+    before, items = _sweep_blocks(blocks, trials, n_sweeps)
+    schema = f"user_id {dict(ratings.dtypes)['user_id']}, vector array<double>"
+    users = materialize(blocks.apply(partial(sweeps.user_vectors, trials=trials), before, schema))
+    items = project(items, "0 AS model", "item_id", vector="values")
+    return FactorModel(means, project(users, "0 AS model", "*"), items)
 
 
 def cross_validate(
@@ -73,15 +93,28 @@ def cross_validate(
     Every combination of settings and fold is a model of its own, and they all share each pass.
     """
     models = [settings for settings in grid for _ in range(n_folds)]
+    _check(models, n_sweeps)
     ratings = materialize(ratings)
-    spread = ratings.repartitionByRange(fan_out_tasks(ratings), *PAIR)
-    copies = spread.selectExpr("*", f"explode(sequence(0, {len(models) - 1})) AS model")
-    tested = hash_bucket(n_folds, *PAIR) == F.lit(list(range(n_folds)) * len(grid))[F.col("model")]
-    fitted = _fit_together(copies.where(~tested), models, n_sweeps)
-    predictions = fitted.predict(copies.where(tested))
-    error = F.col("prediction") - F.col("rating")
-    return predictions.groupBy(*(_setting(models, name) for name in Settings._fields)).agg(
-        F.count("*").alias("n_ratings"), F.sqrt(F.avg(error * error)).alias("rmse")
+    fold = f"int(pmod(xxhash64(user_id, item_id), {n_folds}))"
+    folded = project(ratings, *PAIR, rating="double(rating)", fold=fold)
+    if blocks := UserBlocks.of(folded):
+        means = (f"coalesce(avg(if(fold = {n}, NULL, rating)), 0D)" for n in range(n_folds))
+        means = list(enumerate(folded.selectExpr(*means).first()))
+        trials = [sweeps.Trial(1 + d, penalty, mean, n) for d, penalty in grid for n, mean in means]
+        before, items = _sweep_blocks(blocks, trials, n_sweeps)
+        finals = project(items, "item_id", final="values")
+        both = materialize(join_unique(before, finals, "item_id"))
+        schema = "model bigint, n bigint, squares double"
+        errors = blocks.apply(partial(sweeps.fold_errors, trials=trials), both, schema)
+    else:
+        spread = folded.repartitionByRange(fan_out_tasks(ratings), *PAIR)
+        copies = spread.selectExpr("*", f"explode(sequence(0, {len(models) - 1})) AS model")
+        tested = F.col("fold") == F.lit(list(range(n_folds)) * len(grid))[F.col("model")]
+        fitted = _fit_together(copies.where(~tested), models, n_sweeps)
+        predictions = fitted.predict(copies.where(tested))
+        errors = predictions.selectExpr("model", "1L n", "pow(prediction - rating, 2) squares")
+    return errors.groupBy(*(_setting(models, name) for name in Settings._fields)).agg(
+        F.sum("n").alias("n_ratings"), F.sqrt(F.sum("squares") / F.sum("n")).alias("rmse")
     )
 
 
@@ -101,10 +134,39 @@ def _setting(models: Sequence[Settings], name: str) -> Column:
     return F.lit([getattr(settings, name) for settings in models])[F.col("model")].alias(name)
 
 
-def _fit_together(ratings: DataFrame, models: Sequence[Settings], n_sweeps: int) -> FactorModel:
-    """Fit ``models[n]`` to the ratings whose ``model`` column is ``n``."""
+def _check(models: Sequence[Settings], n_sweeps: int) -> None:
     if n_sweeps < 1 or min(settings.regularisation for settings in models) <= 0:
         raise ValueError("n_sweeps and regularisation must be positive")
+
+
+def _sweep_blocks(
+    blocks: UserBlocks, trials: Sequence[sweeps.Trial], n_sweeps: int
+) -> tuple[DataFrame, DataFrame]:
+    """Return the items' ``values`` before the last sweep, which decide the users, and after it."""
+
+    def merge(shares: pa.Table) -> pa.Table:
+        return sweeps.merge_shares(shares, trials)
+
+    places = F.lit([n for trial in trials for n in range(trial.width)])
+    start = F.transform(places, lambda n: (hash_fraction("item_id", n) - 0.5) * F.signum(n))
+    items = materialize(blocks.stock.select("item_id").distinct().withColumn("values", start))
+    key = f"item_id {dict(items.dtypes)['item_id']}"
+    schema = f"{key}, whole boolean, values array<double>"
+    for _ in range(n_sweeps):
+        swept = blocks.apply(partial(sweeps.sweep, trials=trials), items, schema)
+        swept, seen = materialize_with(swept, {"n_shared": "sum(if(whole, 0, size(values)))"})
+        before, items = items, project(swept, "item_id", "values")
+        if seen["n_shared"]:
+            n_lots = math.ceil(seen["n_shared"] / MATRIX_TILE_ENTRIES.get(items.sparkSession))
+            shares = swept.where("NOT whole").withColumn("lot", hash_bucket(n_lots, "item_id"))
+            lots = shares.repartitionById(n_lots, "lot").groupBy("lot")
+            merged = lots.applyInArrow(merge, f"{key}, values array<double>")
+            items = materialize(swept.where("whole").drop("whole").union(merged))
+    return before, items
+
+
+def _fit_together(ratings: DataFrame, models: Sequence[Settings], n_sweeps: int) -> FactorModel:
+    """Fit ``models[n]`` to the ratings whose ``model`` column is ``n``."""
     ratings, means = materialize_with(
         ratings.select("model", "user_id", "item_id", "rating"),
         {str(n): f"avg(if(model = {n}, rating, NULL))" for n in range(len(models))},

@@ -5,14 +5,24 @@ with the lowest hash among their items and among those of the users who share on
 decide which task does the work, and never a result.
 """
 
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shelfmate.functions.keys import hash_bucket
 from shelfmate.operators.joins import lookup
+from shelfmate.session import MATRIX_TILE_ENTRIES
 from shelfmate.sources.scratch import materialize
-from shelfmate.sources.sizes import project, summarize
+from shelfmate.sources.sizes import project, size_of, summarize
 
 # A block is made of at least about this many neighbourhoods, which evens the blocks out.
 NEIGHBOURHOODS_PER_BLOCK = 32
+# The room that a rating takes while a model is fitted to it, in matrix entries.
+ENTRIES_PER_RATING = 32
 
 
 def neighbourhoods(entries: DataFrame, key: str, member: str, block_size: int) -> DataFrame:
@@ -26,3 +36,53 @@ def neighbourhoods(entries: DataFrame, key: str, member: str, block_size: int) -
     crowds = materialize(summarize(keys, "label", n_parts=n_parts).where("n_parts > 1"))
     place = f"hash(label, pmod(xxhash64({key}), coalesce(n_parts, 1))) AS neighbourhood"
     return materialize(lookup(keys, crowds, "label", "left").selectExpr(key, "n_entries", place))
+
+
+@dataclass(frozen=True)
+class UserBlocks:
+    """Ratings in blocks of whole users, for jobs that go from items to users and back many times.
+
+    ``slices`` has a row per ``block`` and ``item_id``, with aligned lists for the ratings' other
+    columns. ``stock`` has the same rows, and tells if the block holds the ``whole`` of the item.
+    """
+
+    slices: DataFrame
+    stock: DataFrame
+    n_blocks: int
+
+    @classmethod
+    def of(cls, ratings: DataFrame) -> "UserBlocks | None":
+        """Store ratings without nulls in blocks, unless an account is too large for one."""
+        ratings = materialize(ratings)
+        size = max(1, MATRIX_TILE_ENTRIES.get(ratings.sparkSession) // ENTRIES_PER_RATING)
+        n_blocks = max(1, math.ceil(size_of(ratings).rows / size))
+        placed = project(ratings, "*", neighbourhood="user_id")
+        if n_blocks > 1:
+            users = neighbourhoods(ratings, "user_id", "item_id", size)
+            if not users.where(F.col("n_entries") > size).isEmpty():
+                return None
+            placed = lookup(ratings, project(users, "user_id", "neighbourhood"), "user_id")
+        dealt = placed.withColumn("block", hash_bucket(n_blocks, "neighbourhood"))
+        lists = [F.collect_list(name).alias(name) for name in ratings.columns if name != "item_id"]
+        complete = dealt.where(" AND ".join(f"{name} IS NOT NULL" for name in ratings.columns))
+        grouped = complete.repartitionById(n_blocks, "block").groupBy("block", "item_id")
+        slices = materialize(grouped.agg(*lists))
+        whole = "count(*) OVER (PARTITION BY item_id) = 1 AS whole"
+        return cls(slices, materialize(slices.selectExpr("block", "item_id", whole)), n_blocks)
+
+    def apply(
+        self,
+        function: Callable[[pa.Table, pa.Table], pa.Table],
+        items: DataFrame,
+        schema: str,
+    ) -> DataFrame:
+        """Call a function with each block's slices, and beside them their rows of ``items``."""
+
+        def aligned(slices: pa.Table, stock: pa.Table) -> pa.Table:
+            return function(slices.sort_by("item_id"), stock.sort_by("item_id"))
+
+        slices, stock = (
+            table.repartitionById(self.n_blocks, "block").groupBy("block")
+            for table in (self.slices, lookup(self.stock, items, "item_id"))
+        )
+        return slices.cogroup(stock).applyInArrow(aligned, schema)
