@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.operators.joins import fits_broadcast, lookup, pair_join
-from shelfmate.operators.pairs import ITEM_PAIR, frequent_sets, top_partners
+from shelfmate.operators.joins import fan_out_tasks, fits_broadcast, lookup
+from shelfmate.operators.pairs import frequent_sets, top_partners
+from shelfmate.operators.vectors import pack
 from shelfmate.operators.windows import top_k
 from shelfmate.sources.scratch import materialize
 
@@ -37,12 +38,18 @@ def bought_together(orders: DataFrame, products: DataFrame, k: int = 10) -> Data
 def basket_suggestions(orders: DataFrame, n_partners: int = 10) -> DataFrame:
     """Suggest for each order the missing product that its products' top partners vote for most."""
     members = baskets(orders)
-    partners = materialize(top_partners(members, n_partners))
+    # A product's votes travel as one row, and are only spelt out in the task that adds them up.
+    lists = {"other_item_id": "others", "n_groups": "counts"}
+    ballots = materialize(pack(top_partners(members, n_partners), "item_id", lists))
+    spread = fan_out_tasks(members), "group_id"
+    if fits_broadcast(ballots):
+        cast = lookup(members.repartition(*spread), ballots, "item_id")
+    else:
+        cast = lookup(members, ballots, "item_id").repartition(*spread)
     # Each product also "votes" for itself without a count, which marks it as already held.
-    marks = partners.where(F.col("rank") == 1).select("item_id", "item_id", F.lit(None))
-    votes = partners.select(*ITEM_PAIR, "n_groups").union(marks)
+    votes = "inline(arrays_zip(array_append(others, item_id), counts)) AS (other_item_id, n_groups)"
     candidates = (
-        pair_join(members, votes, "item_id", "group_id")
+        cast.selectExpr("group_id", votes)
         .groupBy("group_id", "other_item_id")
         .agg(F.sum("n_groups").alias("score"), F.bool_or(F.isnull("n_groups")).alias("held"))
         .where(~F.col("held"))
