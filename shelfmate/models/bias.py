@@ -1,15 +1,19 @@
 """A rating as the overall mean, plus how generous the user is and how well liked the item."""
 
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.models.base import TableModel
 from shelfmate.operators.joins import lookup
+from shelfmate.operators.locality import UserBlocks
 from shelfmate.operators.solver import solve_symmetric
 from shelfmate.sources.scratch import materialize
-from shelfmate.sources.sizes import summarize
+from shelfmate.sources.sizes import project, summarize
 
 
 @dataclass(frozen=True)
@@ -35,6 +39,39 @@ def fit_biases(ratings: DataFrame, penalty: float = 5.0, tolerance: float = 1e-6
     """
     ratings = materialize(ratings)
     mean = materialize(ratings.agg(F.avg("rating").alias("mean")))
+    blocks = UserBlocks.of(project(ratings, "user_id", "item_id"))
+    # A single block would leave all the work to one task.
+    if not blocks or blocks.n_blocks == 1:
+        return _solve_both_sides(ratings, mean, penalty, tolerance)
+
+    def best_users(excesses: DataFrame) -> DataFrame:
+        bias = f"sum(excess) / (count(*) + {penalty}D)"
+        return materialize(summarize(excesses, "user_id", user_bias=bias))
+
+    def through_users(slices: pa.Table, items: pa.Table) -> pa.Table:
+        raters = slices["user_id"].combine_chunks()
+        item = raters.value_parent_indices().to_numpy()
+        user = raters.flatten().dictionary_encode().indices.to_numpy()
+        shifts = np.bincount(user, items["value"].to_numpy()[item]) / (np.bincount(user) + penalty)
+        return pa.table({"item_id": items["item_id"], "value": -np.bincount(item, shifts[user])})
+
+    # A user's bias follows from those of their items, so only the items are unknowns.
+    excesses = ratings.withColumn("excess", F.col("rating") - mean.scalar())
+    unexplained = lookup(excesses, best_users(excesses), "user_id")
+    equations = {"diagonal": f"count(*) + {penalty}D", "target": "sum(excess - user_bias)"}
+    schema = f"item_id {dict(ratings.dtypes)['item_id']}, value double"
+    reaction = partial(blocks.apply, through_users, schema=schema)
+    unknowns = summarize(unexplained, "item_id", **equations)
+    solved = solve_symmetric(unknowns, reaction, tolerance * penalty)
+    items = project(solved, "item_id", item_bias="x")
+    rest = lookup(excesses, items, "item_id").withColumn("excess", F.expr("excess - item_bias"))
+    return BiasModel(mean, best_users(rest), items)
+
+
+def _solve_both_sides(
+    ratings: DataFrame, mean: DataFrame, penalty: float, tolerance: float
+) -> BiasModel:
+    """Shuffle every rating in each step, which copes with accounts of any size."""
     ends = ratings.selectExpr(
         "stack(2, true, user_id, item_id, false, item_id, user_id) AS (is_user, id, other_id)",
         "rating",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from shelfmate.sources.scratch import LoopState, materialize
 from shelfmate.sources.sizes import project, summarize
 
-# Multiplies a vector by a matrix without its diagonal. Both tables have the key columns and
+# Multiplies a vector by a matrix less the given diagonal. Both tables have the key columns and
 # ``value``; in the result, a key may have any number of rows, which are added up.
 OffDiagonal = Callable[[DataFrame], DataFrame]
 
