@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfmate.functions.keys import utc_day
-from shelfmate.operators.joins import lookup
+from shelfmate.operators.joins import lookup, spread_by
 from shelfmate.operators.ratings import timed_events
 from shelfmate.operators.windows import top_k
 from shelfmate.plans.store import Change, MaintainedTables
 from shelfmate.sources.scratch import materialize
-from shelfmate.sources.sizes import project, summarize
+from shelfmate.sources.sizes import concatenate, project, summarize
 from shelfmate.streaming.sink import maintain
 
 
@@ -51,7 +51,8 @@ class TrendingItems(MaintainedTables):
             starts.distinct().withColumn("day", _days_around("window_start", 0, reach))
         )
         stored = self.store.read("daily", matching=project(windows, "day"), like=added)
-        days = lookup(stored.union(added), windows, "day")
+        # Counts take so little disk that a single task would read, and multiply, most of them.
+        days = lookup(spread_by(concatenate(stored, added), "item_id"), windows, "day")
         totals = summarize(days, "window_start", "item_id", n_events="sum(n_events)")
         charts = top_k(totals, "window_start", [F.desc("n_events"), F.asc("item_id")], self.k)
         return {
