@@ -7,10 +7,10 @@ to tell whose lists can be trusted, and give only the other users the full treat
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.operators.cooccurrence import counts_and_giants
+from shelfmate.operators.cooccurrence import counts_and_giants, rating_members
 from shelfmate.operators.joins import join_unique, keep_matching, lookup
 from shelfmate.operators.matrix import multiply_top_k
-from shelfmate.operators.pairs import ITEM_PAIR
+from shelfmate.operators.pairs import ITEM_PAIR, mirror, repeated_pairs
 from shelfmate.operators.ratings import PAIR
 from shelfmate.operators.scoring import (
     LIST_LENGTH,
@@ -33,8 +33,8 @@ def recommend_sparse(ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     most that. So a list that holds only the user's own items is already the true one.
     """
     ratings = materialize(ratings)
-    counts, giants = counts_and_giants(ratings)
-    repeated = counts.where("n_users > 1").withColumn("n_users", F.col("n_users") - 1)
+    counts, giants = repeated_pairs(rating_members(ratings))
+    repeated = mirror(counts.selectExpr(*ITEM_PAIR, "n_groups - 1 AS n_users"))
     lists = materialize(best_items(ratings, repeated, k, giants=giants))
 
     own = join_unique(having(lists, "score > 0"), project(ratings, *PAIR), PAIR, "left_semi")
