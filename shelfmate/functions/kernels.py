@@ -2,13 +2,13 @@
 
 import sys
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # These routines travel with their tasks, so executors need no copy of the package.
@@ -21,6 +21,9 @@ PANEL_LENGTH = 256
 PANEL_FILL = 0.5
 PANEL_SPEEDUP = 5
 
+# Takes the sums of some rows and the ids of their columns, and marks those that may be wanted.
+Sieve = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 class _Panel(NamedTuple):
     """Right rows as dense matrices over their ``columns``: where they have entries, and which."""
@@ -31,13 +34,16 @@ class _Panel(NamedTuple):
 
 
 def multiply_tile(
-    records: pa.Table | Iterable[pa.RecordBatch], order: Sequence[str] = ()
+    records: pa.Table | Iterable[pa.RecordBatch],
+    order: Sequence[str] = (),
+    sieve: Sieve | None = None,
 ) -> Iterator[pa.RecordBatch]:
     """Yield the ``(row, column, value)`` cells of a tile in order, some whole rows at a time.
 
     Each record is a left column, ``rows`` and ``factors``, beside the matching right row,
     ``columns`` and ``weights``. Terms are added as if the records were sorted by ``order``, those
     of panels last. Any ``twin_factors`` and ``twin_weights`` give a ``twin_value`` in the same way.
+    A sum whose terms all lie in one panel becomes a cell only if it passes the ``sieve``.
     """
     tile = _unpack(records.to_batches() if isinstance(records, pa.Table) else records, order)
     if not tile:
@@ -45,43 +51,67 @@ def multiply_tile(
     column_ids, columns, lengths = tile["column_ids"], tile["columns"], tile["n_columns"]
     prefixes = [prefix for prefix in ("", "twin_") if f"{prefix}factors" in tile]
     weights = [tile[f"{prefix}weights"] for prefix in prefixes]
-    starts, heights = lengths.cumsum() - lengths, tile["n_rows"]
+    starts = lengths.cumsum() - lengths
     panels, panel_of, slot_of, n_loose = _panels(columns, weights, starts, lengths)
+    in_panel = np.zeros(len(column_ids), bool)
+    for panel in panels:
+        in_panel[panel.columns] = True
+
+    in_order = np.lexsort([*(tile.pop(name) for name in reversed(order)), panel_of])
+    widths = np.array([*(len(panel.columns) for panel in panels), 0])
+    costs = 1 + n_loose + widths[panel_of] // PANEL_SPEEDUP
+    heights, work, links, *values = _by_row(tile, prefixes, in_order, costs)
+    offsets = np.append(0, heights.cumsum())
+    # The sums of a panel take room too, however few terms they have.
+    work += widths[panel_of[links[offsets[1:] - 1]]]
 
-    links = np.lexsort([np.arange(len(starts)), *(tile.pop(name) for name in reversed(order))])
-    links = links[np.argsort(panel_of[links], kind="stable")]
-    by_row = ranges((heights.cumsum() - heights)[links], heights[links]).astype(np.int32)
-    by_row = by_row[np.argsort(tile["rows"][by_row], kind="stable")]
-    rows = tile.pop("rows")[by_row]
-    links = np.arange(len(starts), dtype=np.int32).repeat(heights)[by_row]
-    is_first = np.append(True, rows[1:] != rows[:-1])
-    firsts = np.flatnonzero(is_first)
-
-    work = np.add.reduceat((n_loose + (lengths - n_loose) // PANEL_SPEEDUP)[links], firsts)
-    batch_of = (work.cumsum() - work) // TERMS_PER_BATCH
-    for first, end in pairwise([*firsts[np.diff(batch_of, prepend=-1) > 0], len(rows)]):
-        link, opens = links[first:end], is_first[first:end]
-        factors = [tile[f"{prefix}factors"][by_row[first:end]].astype(float) for prefix in prefixes]
-        row, panel, counts = opens.cumsum() - 1, panel_of[link], n_loose[link]
-        terms = ranges(starts[link], counts)
-        runs = np.flatnonzero(np.append(opens | (np.diff(panel, prepend=-1) != 0), True))
-        dense = np.flatnonzero(panel[runs[:-1]] >= 0)
+    for some in _stretches(work):
+        entries = slice(offsets[some.start], offsets[some.stop])
+        link, factors = links[entries], [own[entries].astype(float) for own in values]
+        row, panel = np.arange(some.stop - some.start).repeat(heights[some]), panel_of[link]
         with np.errstate(over="ignore", invalid="ignore"):
-            products = (f.repeat(counts) * w[terms] for f, w in zip(factors, weights))
-            parts = [(columns[terms], *products)]
-            for a, b in zip(runs[dense].tolist(), runs[dense + 1].tolist()):
-                own = [f[a:b] for f in factors]
-                parts.append(_add_rows(panels[panel[a]], slot_of[link[a:b]], own))
-        across, *products = map(np.concatenate, zip(*parts))
-        counts = np.append(counts, np.array([len(part[0]) for part in parts[1:]], np.int64))
+            parts = [_loose_terms(row, starts[link], n_loose[link], factors, columns, weights)]
+            numbers = np.unique(panel[panel >= 0])
+            if sieve and len(numbers):
+                overlap = np.flatnonzero(in_panel.take(parts[0][1]))
+                loose = [axis[overlap] for axis in parts[0][:2]]
+                crosses = (np.diff(row) == 0) & (np.diff(panel) != 0) & (panel[:-1] >= 0)
+                alone = np.bincount(row[1:][crosses], minlength=row[-1] + 1) == 0
+            for number in numbers:
+                own, across = panel == number, panels[number].columns
+                chosen = row[own], slot_of[link[own]], [f[own] for f in factors]
+                down, reached, *sums = _add_rows(panels[number], *chosen)
+                if sieve:
+                    whole = reached & alone[down, None] & ~_marked(down, across, *loose)
+                    merit = np.where(whole & ~np.isnan(sums[0]), sums[0], -np.inf)
+                    reached &= ~whole | sieve(merit, column_ids[across])
+                cells = np.divmod(np.flatnonzero(reached), len(across))
+                parts.append([down[cells[0]], across[cells[1]], *(total[cells] for total in sums)])
+        down, across, *products = map(np.concatenate, zip(*parts))
+        if not len(down):
+            continue
         # Numbering only the columns in use keeps the cells dense however wide the tile is.
         used, places = _distinct(across.astype(np.intp))
-        origins = np.append(row, row[runs[dense]]) * len(used)
-        keys, cell_of = _distinct(origins.repeat(counts) + places)
+        keys, cell_of = _distinct(down * len(used) + places)
         down = keys // len(used)
-        ids = [rows[first:end][opens][down], column_ids[used][keys - down * len(used)]]
-        values = [np.bincount(cell_of, summands) for summands in products]
-        yield pa.record_batch(ids + values, ["row", "column", *(f"{p}value" for p in prefixes)])
+        ids = [tile["row_ids"][some][down], column_ids[used][keys - down * len(used)]]
+        totals = [np.bincount(cell_of, summands) for summands in products]
+        yield pa.record_batch(ids + totals, ["row", "column", *(f"{p}value" for p in prefixes)])
+
+
+def row_sieve(k: int, decimals: int | None = None) -> Sieve:
+    """Return a sieve that lets through all that ``best_of_rows`` could keep."""
+
+    def sieve(sums: np.ndarray, _: np.ndarray) -> np.ndarray:
+        merit, place = sums if decimals is None else sums.round(decimals), -min(k, sums.shape[1])
+        bars = np.partition(merit, place)[:, place, None]
+        close = merit >= bars
+        if np.count_nonzero(close) > 2 * k * len(close):
+            # Fewer than k sums beat the bar, so the first k ties are among the first 2k.
+            close &= (merit > bars) | (close.cumsum(axis=1) <= 2 * k) | np.isneginf(bars)
+        return close
+
+    return sieve
 
 
 def best_of_rows(cells: pa.RecordBatch, k: int, decimals: int | None = None) -> pa.RecordBatch:
@@ -141,44 +171,157 @@ def _panels(
     return panels, panel_of, slot_of, n_loose
 
 
-def _add_rows(panel: _Panel, slots: np.ndarray, factors: list[np.ndarray]) -> list[np.ndarray]:
-    """Return the columns that some rows of a panel reach, and their weighted sums there."""
-    present = panel.present[slots]
-    reached, sums = present.any(axis=0), []
-    for matrix, own in zip(panel.weights, factors):
-        terms = matrix[slots].astype(float, copy=False)
-        terms *= own[:, None]
-        if not np.isfinite(own.sum()):
-            terms[~present] = 0
-        sums.append(terms.sum(axis=0)[reached])
-    return [panel.columns[reached], *sums]
+def _add_rows(
+    panel: _Panel, row: np.ndarray, slots: np.ndarray, factors: list[np.ndarray]
+) -> list[np.ndarray]:
+    """Return the left rows that use a panel, the columns that each reaches, and its sums there."""
+    firsts = np.flatnonzero(np.diff(row, prepend=-1))
+    shape = len(firsts), len(panel.columns)
+    reached, sums = np.zeros(shape, bool), [np.zeros(shape) for _ in factors]
+    finite, step = np.isfinite(factors).all(), max(1, TERMS_PER_BATCH // shape[1])
+    for n, (first, end) in enumerate(pairwise([*firsts.tolist(), len(row)])):
+        for start in range(first, end, step):
+            some = slice(start, min(start + step, end))
+            present = panel.present.take(slots[some], axis=0)
+            reached[n] |= present.any(axis=0)
+            for total, matrix, own in zip(sums, panel.weights, factors):
+                terms = matrix.take(slots[some], axis=0).astype(float, copy=False)
+                terms *= own[some, None]
+                if not finite:
+                    terms[~present] = 0
+                if start > first:
+                    terms[0] += total[n]
+                terms.sum(axis=0, out=total[n])
+    return [row[firsts], reached, *sums]
+
+
+def _loose_terms(
+    row: np.ndarray,
+    starts: np.ndarray,
+    counts: np.ndarray,
+    factors: list[np.ndarray],
+    columns: np.ndarray,
+    weights: list[np.ndarray],
+) -> list[np.ndarray]:
+    """Return the rows, columns and values of the terms outside panels.
+
+    A row with more terms than a batch comes by itself, and is added up a batch at a time.
+    """
+
+    def spell_out(some: slice) -> list[np.ndarray]:
+        terms = ranges(starts[some], counts[some])
+        products = (f[some].repeat(counts[some]) * w[terms] for f, w in zip(factors, weights))
+        return [columns[terms], *products]
+
+    if row[-1] or counts.sum() <= TERMS_PER_BATCH:
+        return [row.repeat(counts), *spell_out(slice(None))]
+    width = int(columns.max()) + 1
+    reached, sums = np.zeros(width, bool), np.zeros((len(factors), width))
+    for across, *products in map(spell_out, _stretches(counts)):
+        reached[across] = True
+        for total, terms in zip(sums, products):
+            np.add.at(total, across, terms)
+    across = np.flatnonzero(reached)
+    return [np.zeros_like(across), across, *sums[:, across]]
+
+
+def _marked(
+    down: np.ndarray, across: np.ndarray, rows: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
+    """Mark those of some cells that lie in the grid of two sorted axes."""
+    i, j = down[:-1].searchsorted(rows), across[:-1].searchsorted(columns)
+    inside = (down[i] == rows) & (across[j] == columns)
+    grid = np.zeros((len(down), len(across)), bool)
+    grid[i[inside], j[inside]] = True
+    return grid
+
+
+def _stretches(sizes: np.ndarray) -> Iterator[slice]:
+    """Cut a list into stretches of about a batch in size. What exceeds a batch stands alone."""
+    batch_of = (sizes.cumsum() - sizes) // TERMS_PER_BATCH
+    firsts = np.flatnonzero((np.diff(batch_of, prepend=-1) > 0) | (sizes > TERMS_PER_BATCH))
+    return (slice(*ends) for ends in pairwise([*firsts.tolist(), len(sizes)]))
+
+
+def _by_row(
+    tile: dict[str, np.ndarray], prefixes: list[str], in_order: np.ndarray, costs: np.ndarray
+) -> list[np.ndarray]:
+    """Take the left entries out of a tile, and deal them to their rows a batch at a time.
+
+    Returns each row's number of entries and the total of their records' ``costs``, then each
+    entry's record and factors. Within a row, the records are ``in_order``.
+    """
+    rows, counts = tile.pop("rows"), tile.pop("n_rows")
+    factors = [tile.pop(f"{prefix}factors") for prefix in prefixes]
+    heights, work = np.zeros((2, len(tile["row_ids"])), np.int64)
+    for start in range(0, len(rows), TERMS_PER_BATCH):
+        np.add.at(heights, rows[start : start + TERMS_PER_BATCH], 1)
+    free, starts = heights.cumsum() - heights, counts.cumsum() - counts
+    links, dealt = np.empty(len(rows), _index_type(len(counts))), list(map(np.empty_like, factors))
+    for some in _stretches(counts[in_order]):
+        link = in_order[some]
+        entries = ranges(starts[link], counts[link])
+        by_row = np.argsort(rows[entries], kind="stable")
+        link, entries = link.repeat(counts[link])[by_row], entries[by_row]
+        row, firsts, n = np.unique(rows[entries], return_index=True, return_counts=True)
+        places = ranges(free[row], n)
+        free[row] += n
+        work[row] += np.add.reduceat(costs[link], firsts)
+        links[places] = link
+        for target, source in zip(dealt, factors):
+            target[places] = source[entries]
+    return [heights, work, links, *dealt]
 
 
 def _unpack(batches: Iterable[pa.RecordBatch], scalars: Sequence[str]) -> dict[str, np.ndarray]:
     """Copy records into flat, narrow arrays as they arrive, so that no batch has to be kept.
 
-    ``columns`` become places among the sorted ``column_ids``.
+    ``rows`` and ``columns`` become places among the sorted ``row_ids`` and ``column_ids``.
     """
-    parts, seen = defaultdict(list), []
-    for batch in filter(len, batches):
-        for name in scalars:
-            parts[name].append(batch[name].to_numpy().copy())
-        for name in ("rows", "columns"):
-            parts[f"n_{name}"].append(pc.list_value_length(batch[name]).to_numpy().astype(np.int64))
+    parts = defaultdict(list)
+    for pieces in map(partial(_pieces, scalars=scalars), batches):
+        for name, piece in pieces:
+            parts[name].append(piece)
+        pieces.clear()
+    if not parts:
+        return {}
+    tile = {}
+    for axis in ("row", "column"):
+        seen, coded = parts.pop(f"{axis}_ids"), parts[f"{axis}s"]
+        tile[f"{axis}_ids"] = ids = reduce(_merged, seen)
+        for n in reversed(range(len(coded))):
+            coded[n] = ids.searchsorted(seen.pop()).astype(_index_type(len(ids)))[coded[n]]
+    return tile | {name: np.concatenate(parts.pop(name)) for name in list(parts)}
+
+
+def _pieces(batch: pa.RecordBatch, scalars: Sequence[str]) -> list[tuple[str, np.ndarray]]:
+    """Copy a batch in small pieces, since a few thousand records may hold most of a tile."""
+    if not len(batch):
+        return []
+    pieces = [(name, batch[name].to_numpy().copy()) for name in scalars]
+    sizes = [np.diff(batch[name].offsets).astype(np.int64) for name in ("rows", "columns")]
+    pieces += zip(("n_rows", "n_columns"), sizes)
+    for some in _stretches(sum(sizes)):
         for name in batch.schema.names:
             if name.endswith(("factors", "weights")):
-                parts[name].append(_narrowed(batch[name].flatten().to_numpy()))
-        parts["rows"].append(batch["rows"].flatten().to_numpy().copy())
-        coded = batch["columns"].flatten().dictionary_encode()
-        seen.append(coded.dictionary.to_numpy().copy())
-        parts["columns"].append(coded.indices.to_numpy().copy())
-    if not seen:
-        return {}
-    column_ids = pa.chunked_array(seen).unique().sort().to_numpy()
-    for codes in reversed(parts["columns"]):
-        codes[:] = column_ids.searchsorted(seen.pop()).astype(np.int32)[codes]
-    flat = {name: np.concatenate(parts.pop(name)) for name in list(parts)}
-    return flat | {"column_ids": column_ids}
+                pieces.append((name, _narrowed(batch[name][some].flatten().to_numpy())))
+        for axis in ("row", "column"):
+            coded = batch[f"{axis}s"][some].flatten().dictionary_encode()
+            ids, places = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+            codes = places.astype(_index_type(len(ids))).take(coded.indices.to_numpy())
+            pieces += [(f"{axis}_ids", ids), (f"{axis}s", codes)]
+    return pieces
+
+
+def _merged(ids: np.ndarray, more: np.ndarray) -> np.ndarray:
+    """Merge two sorted lists of distinct ids into one."""
+    places = ids.searchsorted(more)
+    new = places == ids.searchsorted(more, "right")
+    return np.insert(ids, places[new], more[new])
+
+
+def _index_type(n: int) -> type:
+    return np.uint16 if n <= 2**16 else np.int32
 
 
 def _narrowed(values: np.ndarray) -> np.ndarray:

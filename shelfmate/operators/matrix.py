@@ -103,7 +103,8 @@ class Factors:
         def cells_of_tile(
             key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
         ) -> Iterator[pa.RecordBatch]:
-            for cells in kernels.multiply_tile(batches, LINK):
+            sieve = kernels.row_sieve(best, decimals) if best and not keep else None
+            for cells in kernels.multiply_tile(batches, LINK, sieve):
                 cells = keep(cells) if keep else cells
                 if best and len(cells):
                     cells = kernels.best_of_rows(cells, best, decimals)

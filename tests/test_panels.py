@@ -4,6 +4,8 @@ import math
 import random
 from collections import Counter
 
+import pytest
+
 from shelfmate.functions import kernels
 from shelfmate.operators import threshold
 from shelfmate.operators.matrix import Factors
@@ -30,3 +32,31 @@ def test_a_dense_core_is_multiplied_out_instead_of_joined(spark, monkeypatch):
     right = spark.range(20 * 500).selectExpr("id % 20 AS a", "id DIV 20 AS b", "id DIV 20 AS v")
     found = threshold.find_contenders(Factors.of((left, right)), k=10).cells
     assert sorted(found.collect()) == [(r, c, 20 * c) for r in range(1000) for c in range(490, 500)]
+
+
+def overlapping_panels():
+    """Return a tile with two panels, short rows that reach into them, ties and infinite sums."""
+    draw = random.Random(1)
+    right = {
+        (inner, inner % 2 + column): draw.choice(VALUES)
+        for inner in range(12)
+        for column in (0, *draw.sample(range(1, 40), 34 if inner < 8 else 3))
+    }
+    values = [*VALUES, *VALUES, 3.7, math.inf]
+    left = {(r, i): draw.choice(values) for r in range(600) for i in draw.sample(range(12), r % 4)}
+    return tile_of(left, right)
+
+
+def printed(batches):
+    return sorted(str(cell) for batch in batches for cell in batch.to_pylist())
+
+
+@pytest.mark.parametrize("k, decimals, batch_size", [(1, None, 10_000), (3, 0, 500), (3, None, 40)])
+def test_a_sieve_spares_cells_but_none_of_the_best(monkeypatch, k, decimals, batch_size):
+    monkeypatch.setattr(kernels, "PANEL_LENGTH", 20)
+    whole = list(kernels.multiply_tile(overlapping_panels()))
+    monkeypatch.setattr(kernels, "TERMS_PER_BATCH", batch_size)
+    sifted = list(kernels.multiply_tile(overlapping_panels(), sieve=kernels.row_sieve(k, decimals)))
+    got, expected = ([kernels.best_of_rows(b, k, decimals) for b in bs] for bs in (sifted, whole))
+    assert printed(got) == printed(expected)
+    assert sum(map(len, sifted)) < 0.8 * sum(map(len, whole))
