@@ -19,7 +19,7 @@ from shelfmate.operators.cooccurrence import (
 from shelfmate.operators.joins import drop_matching, join_unique, keep_matching
 from shelfmate.operators.pairs import ITEM_PAIR, Giants, find_giants, mirror
 from shelfmate.operators.ratings import PAIR, latest_ratings, usable_events
-from shelfmate.operators.scoring import LIST_LENGTH, best_items, partial_scores
+from shelfmate.operators.scoring import LIST_LENGTH, best_items, partial_scores, ratings_of
 from shelfmate.operators.vectors import RATED_ITEMS, VECTOR_PIECE, pack, unpack
 from shelfmate.plans.store import Change, MaintainedTables
 from shelfmate.plans.upserts import newer_rows
@@ -101,14 +101,15 @@ class StoredModel(MaintainedTables):
         if not self.store.has("ratings"):
             counts, giants = counts_and_giants(changed)
             held = giants and project(giants.members, user_id="giant", item_id="item_id")
-            return self._model_changes(changed, changed, counts, held)
+            return self._first_changes(changed, counts, held)
         earlier = materialize(self.store.read("ratings", matching=project(changed, "user_id")))
         changed = materialize(newer_rows(changed, earlier, PAIR))
         if not size_of(changed).rows:
             return {}
         fresh = project(having(changed, "previous IS NULL"), *PAIR)
         counts, held = self._grown(project(earlier, *PAIR), fresh)
-        return self._model_changes(project(changed, *earlier.columns), fresh, mirror(counts), held)
+        added = Change(ITEM_PAIR, increments=materialize(mirror(counts)))
+        return self._model_changes(project(changed, *earlier.columns), fresh, added, held)
 
     def score(
         self, users: DataFrame, k: int = LIST_LENGTH, pending: Mapping[str, Change] | None = None
@@ -159,14 +160,22 @@ class StoredModel(MaintainedTables):
         held.append(project(promoted.members, user_id="giant", item_id="item_id"))
         return counts.union(_negated_counts(keep_matching(earlier, users))), concatenate(*held)
 
+    @classmethod
+    def _first_changes(
+        cls, ratings: DataFrame, counts: DataFrame, held: DataFrame | None
+    ) -> dict[str, Change]:
+        """Fill an empty store. The counts are totals already, so they are not added up again."""
+        totals = Change(ITEM_PAIR, upserted=materialize(counts))
+        return cls._model_changes(ratings, ratings, totals, held)
+
     @staticmethod
     def _model_changes(
-        changed: DataFrame, fresh: DataFrame, counts: DataFrame, held: DataFrame | None
+        changed: DataFrame, fresh: DataFrame, counts: Change, held: DataFrame | None
     ) -> dict[str, Change]:
         changes = {
             "ratings": Change(PAIR, upserted=changed),
             "raters": Change(["item_id"], appended=project(fresh, "item_id", "user_id")),
-            "counts": Change(ITEM_PAIR, increments=materialize(counts)),
+            "counts": counts,
         }
         return changes | ({"giants": Change(["user_id"], appended=held)} if held else {})
 
@@ -185,11 +194,13 @@ class StoredRecommendations(StoredModel):
         changes = super().changes(batch)
         if not changes:
             return {}
+        if not self.store.has("ratings"):
+            lists = self._first_lists(changes["ratings"].upserted, changes)
+            return changes | {"lists": Change(["user_id"], lists)}
         users = project(changes["ratings"].upserted, "user_id")
-        if self.store.has("ratings"):
-            fresh = project(changes["raters"].appended, *PAIR)
-            earlier = self.store.read("ratings", matching=project(fresh, "user_id"))
-            users = materialize(users.union(self._raters_of(earlier.select(*PAIR).union(fresh))))
+        fresh = project(changes["raters"].appended, *PAIR)
+        earlier = self.store.read("ratings", matching=project(fresh, "user_id"))
+        users = materialize(users.union(self._raters_of(earlier.select(*PAIR).union(fresh))))
         return changes | {"lists": Change(["user_id"], self.score(users, self.k, changes))}
 
     def lists(self) -> DataFrame:
@@ -225,11 +236,10 @@ class StoredRecommendations(StoredModel):
                 return self
             if self.checkpoint.exists():
                 self.checkpoint.copy_into(successor.store.folder)
-            remainder = self._remainder(project(gone, *PAIR), successor)
-            successor.store.commit(remainder, self.store.last_batch())
+            successor.store.commit(self._remainder(project(gone, *PAIR)), self.store.last_batch())
         return successor
 
-    def _remainder(self, gone: DataFrame, successor: StoredModel) -> dict[str, Change]:
+    def _remainder(self, gone: DataFrame) -> dict[str, Change]:
         erased = materialize(summarize(gone, "user_id"))
         ratings = materialize(drop_matching(self.store.read("ratings"), erased))
         paired, held = gone, None
@@ -238,12 +248,19 @@ class StoredRecommendations(StoredModel):
             held = materialize(drop_matching(self.store.read("giants"), erased))
         parts = self.store.read("counts").union(mirror(_negated_counts(paired)))
         counts = summarize(parts, *ITEM_PAIR, n_users="sum(n_users)").where("n_users > 0")
-        changes = self._model_changes(ratings, ratings, counts, held)
+        changes = self._first_changes(ratings, counts, held)
         affected = materialize(self._raters_of(gone))
-        rescored = successor.score(affected, self.k, changes)
+        rescored = self._first_lists(ratings_of(ratings, affected), changes)
         lists = drop_matching(self.lists(), affected).union(rescored)
         return changes | {"lists": Change(["user_id"], lists)}
 
+    def _first_lists(self, ratings: DataFrame, changes: Mapping[str, Change]) -> DataFrame:
+        """Score ``ratings`` by the changes that fill an empty store, which are the whole model."""
+        held = changes.get("giants")
+        members = held and materialize(project(held.appended, giant="user_id", item_id="item_id"))
+        giants = members and Giants(members)
+        return best_items(ratings, changes["counts"].upserted, self.k, giants=giants)
+
     def _raters_of(self, rows: DataFrame) -> DataFrame:
         items = materialize(summarize(rows, "item_id"))
         return summarize(self.store.read("raters", matching=items), "user_id")

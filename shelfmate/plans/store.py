@@ -25,7 +25,7 @@ from shelfmate.operators.joins import drop_matching, keep_matching
 from shelfmate.session import BUCKET_BYTES, side_by_side
 from shelfmate.sources.folders import Folder, unmarked
 from shelfmate.sources.scratch import materialize, scratch_scope
-from shelfmate.sources.sizes import concatenate, project, summarize
+from shelfmate.sources.sizes import concatenate, known, project, summarize
 
 NOTE = "{:010d}.json"
 BUCKET = "_bucket"
@@ -35,13 +35,15 @@ WRITTEN = "_commit"
 MAX_BUCKETS = 100_000
 # Up to this many wanted keys are fetched and handed to the Parquet reader as a filter.
 MAX_FILTER_KEYS = 200
+# Rows take about this many times less room on disk than they measure in memory.
+COMPRESSION = 3
 
 
 class Change(NamedTuple):
     """What one commit does to a table that is keyed by ``key``.
 
     ``upserted`` rows replace all earlier rows with their key, ``removed`` keys lose their earlier
-    rows, and ``appended`` rows join whatever is there. A table of totals takes only
+    rows, and ``appended`` rows join whatever is there. Once filled, a table of totals takes only
     ``increments``, which are added to the row with their key; a row whose totals reach zero goes.
     """
 
@@ -201,14 +203,14 @@ class TableStore:
             stored = self._scan(layout, (layout.folders[bucket] for bucket in touched))
         rows = change.applied_to(stored, number)
         key, schema = list(change.key), rows.schema.toNullable().jsonValue()
-        layout = layout or Layout(schema, key, [None] if key else [])
+        layout = layout or Layout(schema, key, [None] * self._first_buckets(change) if key else [])
         rows = rows.to(StructType.fromJson(layout.schema))
         if not layout.key:
             unmarked(rows).parquet((self.folder / path).path)
             return layout._replace(folders=[*layout.folders, path])
 
         layout = self._replace_buckets(layout, touched, rows, path)
-        n_wanted = min(math.ceil(layout.n_bytes / BUCKET_BYTES.get(self.spark)), MAX_BUCKETS)
+        n_wanted = self._buckets_for(layout.n_bytes)
         if n_wanted <= 2 * len(layout.folders):
             return layout
         rows = self._scan(layout, layout.folders)
@@ -217,6 +219,15 @@ class TableStore:
         (self.folder / path).remove()
         return wider
 
+    def _buckets_for(self, n_bytes: float) -> int:
+        return min(math.ceil(n_bytes / BUCKET_BYTES.get(self.spark)), MAX_BUCKETS)
+
+    def _first_buckets(self, change: Change) -> int:
+        """Size a new table by its measured rows, so that a large one is not written twice."""
+        added = filter(None, (change.upserted, change.appended, change.increments))
+        measured = sum(facts.ceiling.bytes for facts in map(known, added) if facts.exact)
+        return max(1, self._buckets_for(measured / COMPRESSION))
+
     def _replace_buckets(
         self, layout: Layout, buckets: list[int], rows: DataFrame, path: str
     ) -> Layout:
