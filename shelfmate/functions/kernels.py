@@ -20,6 +20,8 @@ TERMS_PER_BATCH = 100_000
 PANEL_LENGTH = 256
 PANEL_FILL = 0.5
 PANEL_SPEEDUP = 5
+# Once the best cells of a tile's columns are more than this, they are handed over and it goes on.
+MOST_LEADERS = 500_000
 
 # Takes the sums of some rows and the ids of their columns, and marks those that may be wanted.
 Sieve = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -130,6 +132,51 @@ def best_of_rows(cells: pa.RecordBatch, k: int, decimals: int | None = None) ->
     return cells.take(order[np.arange(len(order)) - rows[order].searchsorted(rows[order]) < k])
 
 
+class ColumnLeaders:
+    """Finds each column's ``k`` largest cells in a tile, as ``best_of_rows`` does for a row."""
+
+    def __init__(self, k: int, decimals: int | None = None):
+        self._k, self._decimals = k, decimals
+        # The columns that have their ``k`` cells, and the merit of the worst of them.
+        self._columns, self._bars = np.empty(0, np.int64), np.empty(0)
+
+    def sieve(self, sums: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """Mark the sums that ``k`` earlier cells of their column do not beat."""
+        if not len(self._columns):
+            return np.ones(sums.shape, bool)
+        places = self._columns[:-1].searchsorted(columns)
+        return (self._merit(sums) >= self._bars[places]) | (self._columns[places] != columns)
+
+    def pick(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Yield cells that include the best of each column; only those, if they are few enough."""
+        held, n_new, n_leading = [], 0, 0
+        for cells in batches:
+            close = self.sieve(cells["value"].to_numpy(), cells["column"].to_numpy())
+            held.append(cells.filter(close))
+            n_new += len(held[-1])
+            if n_new > max(TERMS_PER_BATCH, n_leading // 2):
+                held, n_new = [self._best(held)], 0
+                if (n_leading := len(held[0])) > MOST_LEADERS:
+                    yield held.pop()
+                    n_leading = 0
+        if any(map(len, held)):
+            yield self._best(held)
+
+    def _best(self, held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        cells = pa.concat_batches(held)
+        held.clear()
+        columns, values = cells["column"].to_numpy(), cells["value"].to_numpy()
+        # The sort is stable, and equal cells of a column are held in the order of their rows.
+        order = np.lexsort((np.isnan(values), -self._merit(values), columns))
+        places = np.arange(len(order)) - columns[order].searchsorted(columns[order])
+        lasts = order[places == self._k - 1]
+        self._columns, self._bars = columns[lasts], self._merit(values[lasts])
+        return cells.take(order[places < self._k])
+
+    def _merit(self, values: np.ndarray) -> np.ndarray:
+        return np.fmax(values if self._decimals is None else values.round(self._decimals), -np.inf)
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Return the ranges with these starts and lengths, end to end."""
     return np.repeat(starts - lengths.cumsum() + lengths, lengths) + np.arange(lengths.sum())

@@ -91,11 +91,13 @@ class Factors:
         best: int | None = None,
         decimals: int | None = None,
         keep: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None,
+        per: Literal["row", "column"] = "row",
     ) -> DataFrame:
         """Return ``(row, column, value)`` for every cell with a term, even if the sum is zero.
 
         With ``best``, a tile gives only that many cells of each row: the largest after rounding to
         ``decimals``, ties to the smaller column. A row may span tiles, so rank them afterwards.
+        ``per`` column, a tile gives at least the best of each column, ties to the smaller row.
         ``keep`` filters the cells inside their tile, before the best are picked.
         """
         labels = [name for name in self.left.columns if name not in LEFT]
@@ -103,11 +105,15 @@ class Factors:
         def cells_of_tile(
             key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
         ) -> Iterator[pa.RecordBatch]:
-            sieve = kernels.row_sieve(best, decimals) if best and not keep else None
-            for cells in kernels.multiply_tile(batches, LINK, sieve):
-                cells = keep(cells) if keep else cells
-                if best and len(cells):
-                    cells = kernels.best_of_rows(cells, best, decimals)
+            leaders = kernels.ColumnLeaders(best, decimals) if best and per == "column" else None
+            sieve = leaders.sieve if leaders else kernels.row_sieve(best, decimals)
+            found = kernels.multiply_tile(batches, LINK, sieve if best and not keep else None)
+            found = filter(len, map(keep, found)) if keep else found
+            if leaders:
+                found = leaders.pick(found)
+            elif best:
+                found = (kernels.best_of_rows(cells, best, decimals) for cells in found)
+            for cells in found:
                 for name, label in zip(labels, key[1:]):
                     cells = cells.append_column(name, pa.repeat(label, len(cells)))
                 yield cells

@@ -19,7 +19,7 @@ from shelfmate.operators.leaders import leader_pass
 from shelfmate.operators.matrix import Factors, Product, block_entries, multiply_top_k
 from shelfmate.operators.pairs import ITEM_PAIR, Giants
 from shelfmate.operators.ratings import PAIR, rater_counts, with_popularity_rank
-from shelfmate.operators.threshold import find_contenders, measure_rows, outline
+from shelfmate.operators.threshold import column_contenders, find_contenders, measure_rows, outline
 from shelfmate.operators.vectors import pack
 from shelfmate.operators.windows import top_k
 from shelfmate.session import HOT_KEY_ROWS
@@ -166,14 +166,14 @@ def recommend_from_neighbours(
 def item_audiences(ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Rank for each item the ``k`` users who score it highest and have not rated it.
 
-    This is the transposed product, whose long rows are the raters of the hits. They are read only
-    as far as a user's rating of each hit, or their total for all hits, leaves a ranking in doubt.
+    Users are scored in blocks, each of which gives its best for every item. Where hits make that
+    costly, their raters are read only as far as a user's rating of each hit, or their total for all
+    hits, leaves a ranking in doubt.
     """
     ratings = materialize(ratings)
     counts, giants = counts_and_giants(ratings)
     plain, others = _plain_factors_and_other_scores(ratings, counts, True, giants)
-    found = find_contenders(plain.transposed(), k, exact=True, other_passes=[leader_pass])
-    cells = found.cells.toDF("column", "row", "value")
+    cells = column_contenders(plain, k, other_passes=[leader_pass])
     scores = concatenate(cells.select(*score_columns(ratings)), *others)
     best = top_k(scores, "item_id", [F.desc("score"), F.asc("user_id")], k)
     return best.select("item_id", "rank", "user_id", "score")

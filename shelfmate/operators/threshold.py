@@ -143,37 +143,18 @@ def measure_rows(factors: Factors, exact: bool = False) -> Workload:
     )
 
 
-def find_contenders(
-    factors: Factors, k: int, exact: bool = False, other_passes: Sequence[Pass] = ()
-) -> Contenders:
+def find_contenders(factors: Factors, k: int) -> Contenders:
     """Narrow each row of a product down to cells that include its ``k`` largest.
 
     Of equal cells, the one in the smaller column is larger. The right entries must be whole
-    numbers, none negative, unless the caller knows that all sums are ``exact``. At each depth, the
-    ``other_passes`` try their bounds on the rows that the heads have left in doubt.
+    numbers, none negative.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    one_tile = MATRIX_TILE_ENTRIES.get(factors.left.sparkSession)
-    depth, settled = FIRST_DEPTH * k, []
-
-    def worth_a_pass(cost: float, n_factors: int) -> bool:
-        return cost > max(one_tile, ROW_COST * depth * n_factors)
-
     whole = outline(factors)
-    if (exact or whole.plain) and not (
-        worth_a_pass(whole.n_terms, whole.n_factors)
-        and worth_a_pass(whole.n_terms - _saved_by_panels(factors), whole.n_factors)
-    ):
+    if whole.plain and not _worth_passes(factors, whole, k):
         return Contenders(factors.cells(best=k), None, None)
-    work = measure_rows(factors, exact)
+    work = measure_rows(factors)
     any_others = work.n_others > 0
-    while worth_a_pass(work.cost, work.n_factors):
-        for one_pass in (threshold_pass, *other_passes):
-            if worth_a_pass(work.cost, work.n_factors):
-                found, work = one_pass(factors, work, k, depth)
-                settled.append(found)
-        depth *= DEEPENING
+    settled, work = _run_passes(factors, work, k, [threshold_pass])
 
     cells = [found.where("plain").drop("plain") for found in settled]
     if work.n_plain or not cells:
@@ -186,6 +167,25 @@ def find_contenders(
     )
 
 
+def column_contenders(factors: Factors, k: int, other_passes: Sequence[Pass] = ()) -> DataFrame:
+    """Return cells that include the ``k`` largest of each column. All sums must be exact.
+
+    Of equal cells, the one in the smaller row is larger. Passes run on the transposed product; at
+    each depth, the ``other_passes`` try their bounds on what the heads have left in doubt. What is
+    multiplied out keeps its blocks of left rows, since every block of the transposed product would
+    need its own copy of the long left columns.
+    """
+    if not _worth_passes(factors, outline(factors), k):
+        return factors.cells(best=k, per="column")
+    transposed = factors.transposed()
+    work = measure_rows(transposed, exact=True)
+    settled, work = _run_passes(transposed, work, k, [threshold_pass, *other_passes])
+    cells = [found.selectExpr("column AS row", "row AS column", "value") for found in settled]
+    if work.n_plain or not cells:
+        cells.append(transposed.of_rows(work.rows).transposed().cells(best=k, per="column"))
+    return concatenate(*cells)
+
+
 def threshold_pass(
     factors: Factors, work: Workload, k: int, depth: int
 ) -> tuple[DataFrame, Workload]:
@@ -240,6 +240,36 @@ def long_links(factors: Factors, depth: int) -> DataFrame:
     return lengths.where(F.col("length") > LONG_ROW * depth)
 
 
+def _first_depth(k: int) -> int:
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    return FIRST_DEPTH * k
+
+
+def _cost_of_pass(factors: Factors, depth: int, n_factors: int) -> int:
+    return max(MATRIX_TILE_ENTRIES.get(factors.left.sparkSession), ROW_COST * depth * n_factors)
+
+
+def _worth_passes(factors: Factors, whole: Outline, k: int) -> bool:
+    """Tell whether a first pass costs less than multiplying the whole product out."""
+    cost = _cost_of_pass(factors, _first_depth(k), whole.n_factors)
+    return whole.n_terms > cost and whole.n_terms - _saved_by_panels(factors) > cost
+
+
+def _run_passes(
+    factors: Factors, work: Workload, k: int, passes: Sequence[Pass]
+) -> tuple[list[DataFrame], Workload]:
+    """Run ever deeper passes while they pay. Returns what each has settled, and the other rows."""
+    depth, settled = _first_depth(k), []
+    while work.cost > _cost_of_pass(factors, depth, work.n_factors):
+        for one_pass in passes:
+            if work.cost > _cost_of_pass(factors, depth, work.n_factors):
+                found, work = one_pass(factors, work, k, depth)
+                settled.append(found)
+        depth *= DEEPENING
+    return settled, work
+
+
 def _saved_by_panels(factors: Factors) -> float:
     """Tell how many terms' worth of work the tiles save by adding long rows as dense vectors."""
     rows = summarize(factors.right, *LINK, length="count(*)", panel="min(column)")
