@@ -15,6 +15,7 @@ from tests.test_queries_match_sql import STATEMENTS, in_order
 QUERIES = [
     "stream_attribute_ratings",
     "explain_recommendations",
+    "recommend_resume",
 ]
 
 
