@@ -16,6 +16,7 @@ QUERIES = [
     "stream_attribute_ratings",
     "explain_recommendations",
     "recommend_resume",
+    "recommendation_exposure",
 ]
 
 
