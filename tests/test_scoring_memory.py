@@ -17,6 +17,7 @@ QUERIES = [
     "explain_recommendations",
     "recommend_resume",
     "recommendation_exposure",
+    "ranked_lists",
 ]
 
 
