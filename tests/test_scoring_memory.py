@@ -18,6 +18,7 @@ QUERIES = [
     "recommend_resume",
     "recommendation_exposure",
     "ranked_lists",
+    "recommend_with_fallback",
 ]
 
 
