@@ -19,6 +19,7 @@ QUERIES = [
     "recommendation_exposure",
     "ranked_lists",
     "recommend_with_fallback",
+    "format_recommendations",
 ]
 
 
