@@ -20,6 +20,7 @@ QUERIES = [
     "ranked_lists",
     "recommend_with_fallback",
     "format_recommendations",
+    "recommend_from_profiles",
 ]
 
 
